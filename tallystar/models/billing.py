@@ -71,6 +71,7 @@ def billing_model(endpoint_key: str = "endpoint_id") -> Model:
         comment="Usage records with their price and the compute they ran on, as it was then.",
         time=USAGE_TIME,
         date="usage_date",
+        grain=("record_id",),
         edges=(shared.WORKSPACE, PRICE, CLUSTER, WAREHOUSE, POOL, JOB, PIPELINE, served),
         optional_edges=("pipeline", "served"),
         dimensions=(

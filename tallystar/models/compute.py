@@ -24,6 +24,7 @@ NODE_TIMELINE = Model(
     name="node_timeline",
     comment="One sample per machine and minute, with its hardware and its cluster at the time.",
     time="start_time",
+    grain=("workspace_id", "cluster_id", "instance_id", "start_time"),
     edges=(shared.WORKSPACE, shared.cluster_at("start_time"), NODE),
     dimensions=(
         attribute("start_time", "Start of the sampled minute."),
@@ -117,6 +118,7 @@ WAREHOUSE_EVENTS = Model(
     name="warehouse_events",
     comment="Starts, stops and resizes of SQL warehouses, with their settings at the time.",
     time="event_time",
+    grain=("workspace_id", "warehouse_id", "event_time", "event_type"),
     edges=(shared.WORKSPACE, shared.warehouse_at("event_time")),
     dimensions=(
         shared.EVENT_TIME,
@@ -143,6 +145,7 @@ QUERY_HISTORY = Model(
     name="query_history",
     comment="SQL statements, with the warehouse or cluster they ran on as it was configured then.",
     time="start_time",
+    grain=("statement_id",),
     edges=(
         shared.WORKSPACE,
         shared.warehouse_at("start_time", "compute.warehouse_id"),

@@ -43,6 +43,7 @@ TABLE_LINEAGE = Model(
     comment="Reads and writes of tables, with the statement behind each.",
     time="event_time",
     date="event_date",
+    grain=("record_id",),
     edges=(shared.WORKSPACE, STATEMENT),
     dimensions=(
         *_EVENT_FIELDS,
@@ -67,6 +68,7 @@ COLUMN_LINEAGE = Model(
     comment="Reads and writes of single columns, with the statement behind each.",
     time="event_time",
     date="event_date",
+    grain=("record_id",),
     edges=(shared.WORKSPACE, STATEMENT),
     dimensions=(
         *_EVENT_FIELDS,

@@ -49,6 +49,7 @@ JOB_RUNS = Model(
     name="job_run_timeline",
     comment="Periods of job runs, with the job as it was defined when each period began.",
     time=PERIOD_START,
+    grain=("workspace_id", "run_id", PERIOD_START),
     edges=(shared.WORKSPACE, shared.job_at(PERIOD_START)),
     dimensions=(
         *_PERIOD_FIELDS,
@@ -83,6 +84,7 @@ TASK_RUNS = Model(
     name="job_task_run_timeline",
     comment="Periods of task runs, with the job and the task as they were defined then.",
     time=PERIOD_START,
+    grain=("workspace_id", "run_id", PERIOD_START),
     edges=(
         shared.WORKSPACE,
         shared.job_at(PERIOD_START),
@@ -121,6 +123,7 @@ PIPELINE_UPDATES = Model(
     name="pipeline_update_timeline",
     comment="Periods of managed ETL updates, with the flow as it was defined then.",
     time=PERIOD_START,
+    grain=("workspace_id", "update_id", PERIOD_START),
     edges=(shared.WORKSPACE, shared.pipeline_at(PERIOD_START)),
     dimensions=(
         *_PERIOD_FIELDS,

@@ -64,6 +64,7 @@ GATEWAY_USAGE = Model(
     name="gateway_usage",
     comment="Requests passed on by the inference gateway.",
     time="event_time",
+    grain=("invocation_id",),
     edges=(shared.WORKSPACE,),
     dimensions=(
         shared.EVENT_TIME,
@@ -93,6 +94,7 @@ EXTERNAL_MODEL_SPEND = Model(
     comment="Estimated hourly spend with outside model providers.",
     time="usage_start_time",
     date="usage_date",
+    grain=("record_id",),
     edges=(shared.WORKSPACE,),
     dimensions=(
         attribute("usage_date", "Day that the spend is booked on.", DAY),

@@ -17,7 +17,7 @@ def weekly_trend_forecast(
     keys: Sequence[str],
     day: str,
     value: str,
-    calendar: tuple[date, date],
+    calendar: tuple[date, date] | None,
     horizon: int,
 ) -> DataFrame:
     """Forecast each key's daily total of ``value`` for ``horizon`` days after the calendar.
@@ -29,7 +29,7 @@ def weekly_trend_forecast(
 
     Returns the keys, ``forecast_date``, ``forecast`` and ``daily_trend``.
     """
-    first, last = calendar
+    first, last = calendar or (date.min, date.min)
     length = (last - first).days + 1
     if length < SHORTEST_CALENDAR:
         nothing = ["DATE(NULL) AS forecast_date", "0D AS forecast", "0D AS daily_trend"]

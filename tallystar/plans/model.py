@@ -33,14 +33,16 @@ class Model:
     """The fact table ``name`` and all that can be asked of it.
 
     ``time`` is the column that says when a row happened, and ``date`` a stored day column if
-    the table has one. ``details`` are the joined columns of the row-level output. The first
-    measure counts fact rows.
+    the table has one. ``grain`` are the columns that should identify a row, where that is known;
+    they lead the row-level output, and ``details`` are its joined columns. ``optional_edges``
+    name edges whose table a platform may not have. The first measure counts fact rows.
     """
 
     name: str
     comment: str
     time: str
     date: str | None = None
+    grain: Sequence[str] = ()
     edges: Sequence[Edge] = ()
     dimensions: Sequence[Dimension]
     measures: Sequence[Measure]
@@ -130,7 +132,7 @@ class Model:
         ``columns`` may name fact columns, details and dimensions. The default is the fact's
         columns and all details, less those of optional edges whose table is absent.
         """
-        own = {name: quoted(name) for name in tables[self.name].columns}
+        own = {name: quoted(name) for name in (*self.grain, *tables[self.name].columns)}
         if columns is None:
             columns = [*own, *self.available(tables, self.details)]
         plain = {**own, **self.details}
@@ -141,8 +143,8 @@ class Model:
     def roll_up(
         self,
         result: DataFrame,
-        dimensions: Sequence[str],
-        measures: Sequence[str],
+        dimensions: Sequence[str | Dimension],
+        measures: Sequence[str | Measure],
         count_as: str | None = None,
     ) -> DataFrame:
         """Sum a finer ``result`` of this model to coarser groups, without going back to the fact.
@@ -156,7 +158,11 @@ class Model:
             raise NotAdditiveError(f"{', '.join(refused)} cannot be summed across groups")
         groups = [self.dimension(name) for name in dimensions]
         keys = [group.name if group.name in result.columns else group.column() for group in groups]
-        sums = [replace(value, expression=f"sum({value.name})").column() for value in values]
+        types = dict(result.dtypes)
+        sums = [
+            replace(value, expression=f"CAST(sum({value.name}) AS {types[value.name]})").column()
+            for value in values
+        ]
         counted = [F.count("*").alias(count_as)] if count_as else []
         return result.groupBy(*keys).agg(*counted, *sums)
 
