@@ -1,13 +1,14 @@
 """Evidence for edges: how many fact rows have a key, find a match, or find several.
 
 Matches are counted and never produced, so measuring a many-to-many edge costs no more than
-measuring a sound one. Any number of edges take one scan of each fact and one join in all.
+measuring a sound one. Edges are measured together: one join serves all those into small
+dimensions, without shuffling any fact, and one more all those into large ones.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from tallystar.operators.frames import fits_broadcast, literal_rows, stack, summ
 from tallystar.operators.matching import VALID_FROM, VALID_TO, attach_matches, can_match
 from tallystar.operators.slices import TimeSlices
 from tallystar.plans.edges import Edge, Interval, Lookup, star_join
-from tallystar.plans.model import Model
 from tallystar.sources.tables import Tables
 
 _COUNTS = {
@@ -73,22 +73,6 @@ def relationships(table: str, edges: Sequence[Edge]) -> list[Relationship]:
     ]
 
 
-def model_relationships(models: Iterable[Model]) -> list[Relationship]:
-    """The edges from each model's fact to its dimensions."""
-    return [found for model in models for found in relationships(model.name, model.edges)]
-
-
-def snowflake_relationships(models: Iterable[Model]) -> list[Relationship]:
-    """The edges between dimensions, each once however many models use it."""
-
-    def below(edges: Sequence[Edge]) -> Iterator[Relationship]:
-        for edge in edges:
-            yield from relationships(edge.table, edge.children)
-            yield from below(edge.children)
-
-    return list({found.name: found for model in models for found in below(model.edges)}.values())
-
-
 def edge_evidence(
     tables: Tables, candidates: Sequence[Relationship], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -100,28 +84,52 @@ def edge_evidence(
     ``keyed_match_rate``; and a ``status`` of "validated", "many-to-many", or "invalid" if nothing
     matches at all. Keys are compared as text.
     """
+    groups = defaultdict(list)
+    for candidate in candidates:
+        groups[fits_broadcast(tables[candidate.edge.table])].append(candidate)
+    return stack(_measured(tables, group, by, small) for small, group in groups.items())
+
+
+def parent_load(tables: Tables, candidates: Sequence[Relationship]) -> DataFrame:
+    """How many fact rows hang on one dimension row, at most and on average, which shows skew."""
+
+    def profile(candidate: Relationship) -> DataFrame:
+        edge = candidate.edge
+        fact = star_join(tables[candidate.fact_table], candidate.via, tables, edge.inputs)
+        parents = edge.dimension(tables)
+        if isinstance(edge, Lookup):
+            parents = parents.select(*edge.row_key).distinct()
+        keyed = fact.where(can_match(edge.on, edge.when))
+        joined = edge.join(keyed, parents, columns=edge.row_key).where(f"{edge.name} IS NOT NULL")
+        parent = [f"{edge.name}.{column}" for column in edge.row_key]
+        return summarize(joined, parent, children="count(*)").selectExpr(
+            f"{text(candidate.name)} AS edge",
+            f"{text(edge.table)} AS dimension_table",
+            "coalesce(sum(children), 0) AS matched_rows",
+            "count(*) AS parents_used",
+            "max(children) AS max_children",
+            "avg(children) AS avg_children",
+        )
+
+    return stack(map(profile, candidates))
+
+
+def _measured(
+    tables: Tables, candidates: Sequence[Relationship], by: Sequence[str], small: bool
+) -> DataFrame:
+    """Join the probes of all candidates to the coverage of all their dimensions, and count."""
     keys = [f"_part_{index}" for index in range(max(len(c.edge.keys) for c in candidates))]
+    on = ["_side", *keys]
     sides = [_dimension_side(candidate.edge) for candidate in candidates]
-    dimensions = {sides.index(side): side.dimension(tables) for side in sides}
-    coverages = {
-        number: sides[number].coverage(dimension).selectExpr(
-            f"{number} AS _side",
-            *(f"{part} AS {key}" for key, part in zip(keys, _as_text(sides[number].keys, keys))),
-            "matches",
-            VALID_FROM,
-            VALID_TO,
-        )
-        for number, dimension in dimensions.items()
-    }
+    side_numbers = [sides.index(side) for side in sides]
+    coverages = {n: _coverage(tables, sides[n], n, keys) for n in dict.fromkeys(side_numbers)}
 
-    probes = _probes(tables, candidates, [sides.index(side) for side in sides], keys, by)
-    small = fits_broadcast(*dimensions.values())
+    probes = _probes(tables, candidates, side_numbers, keys, by)
     if small:
         probes = probes.withColumn("_rows", F.lit(1))
     else:
         probes = summarize(probes, probes.columns, _rows="count(*)")
 
-    on = ["_side", *keys]
     ranged = [rows for number, rows in coverages.items() if isinstance(sides[number], Interval)]
     slices = TimeSlices.find(stack(ranged), on, VALID_FROM, probes) if ranged else None
     coverage = stack(coverages.values())
@@ -129,8 +137,8 @@ def edge_evidence(
         probes, coverage, "_found", on, ["matches"], broadcast=small, at="_at", slices=slices
     )
     if not by:
-        no_rows = ({"_edge": number, "_rows": 0} for number in range(len(candidates)))
-        matched = stack([matched, literal_rows(tables.spark, no_rows, "_edge int, _rows int")])
+        weightless = ({"_edge": number, "_rows": 0} for number in range(len(candidates)))
+        matched = stack([matched, literal_rows(tables.spark, weightless, "_edge int, _rows int")])
 
     described = (
         f"elt(_edge + 1, {', '.join(text(c.description[name]) for c in candidates)}) AS {name}"
@@ -141,28 +149,10 @@ def edge_evidence(
     return counted.selectExpr(*described, *by, *_COUNTS, *verdicts)
 
 
-def parent_load(tables: Tables, candidates: Sequence[Relationship]) -> DataFrame:
-    """How many fact rows hang on one dimension row, at most and on average: cardinality and skew."""
-
-    def profile(candidate: Relationship) -> DataFrame:
-        edge = candidate.edge
-        fact = star_join(tables[candidate.fact_table], candidate.via, tables, edge.inputs)
-        parents = edge.dimension(tables)
-        if isinstance(edge, Lookup):
-            parents = parents.select(*edge.row_key).distinct()
-        keyed = fact.where(can_match(edge.on, edge.when))
-        joined = edge.join(keyed, parents, columns=edge.row_key).where(f"{edge.name} IS NOT NULL")
-        parent = [f"{edge.name}.{column}" for column in edge.row_key]
-        return summarize(joined, parent, children="count(*)").selectExpr(
-            f"{text(candidate.name)} AS edge",
-            f"{text(edge.table)} AS dimension_table",
-            "coalesce(sum(children), 0) AS matched_rows",
-            "count(*) AS parents_used",
-            "max(children) AS max_children",
-            "avg(children) AS avg_children",
-        )
-
-    return stack(map(profile, candidates))
+def _coverage(tables: Tables, side: Edge, number: int, keys: Sequence[str]) -> DataFrame:
+    parts = (f"{part} AS {key}" for key, part in zip(keys, _as_text(side.keys, keys)))
+    covered = side.coverage(side.dimension(tables))
+    return covered.selectExpr(f"{number} AS _side", *parts, "matches", VALID_FROM, VALID_TO)
 
 
 def _dimension_side(edge: Edge) -> Edge:

@@ -7,10 +7,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tallystar.audits.evidence import edge_evidence, model_relationships
+from tallystar.audits.evidence import edge_evidence, relationships
 from tallystar.audits.identity import row_identity
 from tallystar.functions.calendar import TimeWindow
-from tallystar.operators.frames import literal_rows, stack
+from tallystar.operators.frames import literal_rows, no_rows, stack
 from tallystar.plans.model import Model
 from tallystar.session import materialize, run_side_by_side
 from tallystar.sources.schemas import SchemaMismatchError
@@ -34,7 +34,6 @@ def validate_models(
     points to a join that keeps every row only because it never matches. A model whose tables
     are missing or malformed does not pass, says why in ``error``, and stops no other.
     """
-    no_rows = literal_rows(tables.spark, [], REPORT_SCHEMA)
 
     def validate(model: Model) -> DataFrame:
         try:
@@ -44,7 +43,8 @@ def validate_models(
             return literal_rows(tables.spark, [failure], REPORT_SCHEMA)
 
     reports = run_side_by_side(tables.spark, validate, models, at_once)
-    return stack([no_rows, *reports]).select(*no_rows.columns)
+    layout = no_rows(tables.spark, REPORT_SCHEMA)
+    return stack([layout, *reports]).select(*layout.columns)
 
 
 def _report(tables: Tables, model: Model, window: TimeWindow | None) -> DataFrame:
@@ -53,5 +53,5 @@ def _report(tables: Tables, model: Model, window: TimeWindow | None) -> DataFram
     if not model.edges:
         return identity
     in_window = tables.replace(**{model.name: model.fact(tables, window)})
-    evidence = edge_evidence(in_window, model_relationships([model]))
-    return evidence.withColumnRenamed("fact_table", "model").drop("extra_rows").join(identity, "model")
+    evidence = edge_evidence(in_window, relationships(model.name, model.edges)).drop("extra_rows")
+    return evidence.withColumnRenamed("fact_table", "model").join(identity, "model")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,13 @@ from pyspark.sql import functions as F
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        (only,) = frames
+        return only
+    # Spark analyzes both sides of every union again, so halves are much quicker than a chain.
+    half = len(frames) // 2
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def summarize(frame: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
@@ -29,11 +34,15 @@ def literal_rows(
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
-def fits_broadcast(*frames: DataFrame) -> bool:
-    """Whether Spark sizes the frames, taken together, within the session's broadcast threshold."""
-    settings = frames[0].sparkSession._jsparkSession.sessionState().conf()
-    plans = (frame._jdf.queryExecution().optimizedPlan() for frame in frames)
-    size = sum(plan.stats().sizeInBytes() for plan in plans)
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that Spark knows to be empty, so that joins to it cost nothing."""
+    return spark.sql(f"SELECT none.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS none) LIMIT 0")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark sizes ``frame`` within the session's broadcast threshold."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= settings.autoBroadcastJoinThreshold()
 
 

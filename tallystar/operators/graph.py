@@ -1,20 +1,23 @@
 """Reachability in a directed graph, from many origins at once.
 
 Edges are rows of ``source`` and ``target``, of any one orderable type. The search is breadth
-first and exact at any depth; cycles end by themselves. Origins travel as bits, 64 to a row
-(Then et al., "The More the Merrier", VLDB 2014), so a hub that many origins pass through costs
-up to 64 times less than a list of pairs would.
+first and exact at any depth; cycles end by themselves. Its state has one row per ``node`` and
+``block`` of origins: the origins ``seen`` there as bits, those that are ``fresh`` from the last
+hop, and the ``hops`` after which the last of them arrived.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import stack
+from tallystar.operators.frames import stack, summarize
 from tallystar.session import materialize
 
 BLOCK_BITS = 64
+HOPS_PER_CHECKPOINT = 4
 
 
 def distinct_edges(pairs: DataFrame) -> DataFrame:
@@ -23,18 +26,26 @@ def distinct_edges(pairs: DataFrame) -> DataFrame:
 
 
 def reach_counts(edges: DataFrame) -> DataFrame:
-    """For every ``node``: how many others it feeds ``direct``ly, how many are ``reachable`` at
-    any depth, and ``max_hops``, the distance to the farthest. The pairs are never listed."""
+    """Per ``node``: its ``direct`` targets, all it can reach, and ``max_hops`` to the farthest.
+
+    Only counts are wanted, so pairs are never listed. Every node travels up the edges as one
+    bit, 64 to a row (Then et al., "The More the Merrier", VLDB 2014), which makes a hub or a
+    large cycle up to 64 times cheaper. Sorting lets related names share their blocks.
+    """
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    backwards = edges.selectExpr("target AS source", "source AS target")
-    return (
-        _arrivals(_numbered(nodes), backwards)
-        .groupBy("node")
-        .agg(
-            F.expr("sum(IF(hops = 1, bit_count(bits), 0)) AS direct"),
-            F.expr("sum(IF(hops > 0, bit_count(bits), 0)) AS reachable"),
-            F.expr("max(hops) AS max_hops"),
-        )
+    numbered = nodes.orderBy("node").withColumn("number", F.monotonically_increasing_id())
+    origins = materialize(numbered).selectExpr(
+        "node",
+        f"number DIV {BLOCK_BITS} AS block",
+        f"shiftleft(1L, CAST(number % {BLOCK_BITS} AS INT)) AS seen",
+    )
+    reached = _search(origins, edges.selectExpr("target AS source", "source AS target"))
+    return summarize(
+        stack([reached, edges.selectExpr("source AS node", "target")]),
+        ["node"],
+        direct="count(target)",
+        reachable="sum(bit_count(seen)) - 1",
+        max_hops="max(hops)",
     )
 
 
@@ -44,42 +55,41 @@ def root_paths(edges: DataFrame) -> DataFrame:
     A root has outgoing edges and no incoming one.
     """
     ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, fed)")
-    unfed = ends.groupBy("node").agg(F.expr("bool_or(fed) AS fed")).where("NOT fed")
-    roots = _numbered(unfed.select("node"))
-    every_bit = f"transform(sequence(0, {BLOCK_BITS - 1}), place -> shiftleft(1L, place))"
-    pairs = (
-        _arrivals(roots, edges)
-        .where("hops > 0")
-        .withColumn("bits", F.expr(f"explode(filter({every_bit}, one -> (bits & one) <> 0))"))
+    roots = summarize(ends, ["node"], fed="bool_or(fed)").where("NOT fed")
+    reached = _search(roots.selectExpr("node", "node AS block", "1L AS seen"), edges)
+    return reached.where("hops > 0").selectExpr("node", "block AS root", "hops")
+
+
+def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
+    """Spread until nothing is fresh. Finished blocks are set aside, so late hops move few rows."""
+    state = origins.selectExpr("*", "seen AS fresh", "0 AS hops")
+    finished = []
+    for hop in count(1):
+        state = _advance(state, edges, hop)
+        if hop % HOPS_PER_CHECKPOINT == 0:
+            state = materialize(state)
+            moving = state.where("fresh <> 0").select("block")
+            if moving.isEmpty():
+                break
+            finished.append(state.join(moving, "block", "left_anti"))
+            state = state.join(moving, "block", "left_semi")
+    return stack([*finished, state]).drop("fresh")
+
+
+def _advance(state: DataFrame, edges: DataFrame, hop: int) -> DataFrame:
+    """Each row stays, and offers its fresh origins along its edges.
+
+    ``state`` is used once, so that several hops chain into one plan without being recomputed.
+    """
+    messages = state.join(edges, F.expr("node = source AND fresh <> 0"), "left").selectExpr(
+        "block",
+        "stack(2, node, seen, 0L, hops, target, 0L, fresh, 0) AS (node, held, offered, hops)",
     )
-    names = roots.withColumnRenamed("node", "root")
-    return pairs.join(names, ["block", "bits"]).select("node", "root", "hops")
-
-
-def _numbered(origins: DataFrame) -> DataFrame:
-    """Give each origin its own bit in a block. Sorting lets related names share their blocks."""
-    numbered = origins.orderBy("node").withColumn("number", F.monotonically_increasing_id())
-    return materialize(
-        numbered.selectExpr(
-            "node",
-            f"number DIV {BLOCK_BITS} AS block",
-            f"shiftleft(1L, CAST(number % {BLOCK_BITS} AS INT)) AS bits",
-        )
+    fresh = "(bit_or(offered) & ~bit_or(held))"
+    return summarize(
+        messages.where("node IS NOT NULL"),
+        ["node", "block"],
+        seen="bit_or(held) | bit_or(offered)",
+        fresh=fresh,
+        hops=f"IF({fresh} <> 0, {hop}, max(hops))",
     )
-
-
-def _arrivals(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per ``node``, ``block`` and ``hops``: the ``bits`` of the origins at exactly that distance."""
-    levels = [origins.withColumn("hops", F.lit(0))]
-    while not levels[-1].isEmpty():
-        moved = levels[-1].join(edges, F.expr("node = source"))
-        offers = moved.selectExpr("target AS node", "block", "bits AS offered", "0L AS seen")
-        known = stack(levels).selectExpr("node", "block", "0L AS offered", "bits AS seen")
-        news = (
-            offers.unionByName(known)
-            .groupBy("node", "block")
-            .agg(F.expr("bit_or(offered) & ~bit_or(seen) AS bits"))
-            .where("bits <> 0")
-        )
-        levels.append(materialize(news).withColumn("hops", F.lit(len(levels))))
-    return stack(levels)

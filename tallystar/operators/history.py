@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import quoted
+from tallystar.operators.frames import summarize
 from tallystar.operators.slices import SLICE, TimeSlices
 
 CHANGE_TIME = "change_time"
@@ -109,13 +110,15 @@ def greatest_rows(
     however many rows a key has.
     """
     others = [quoted(name) for name in frame.columns if name not in keys]
-    order = ", ".join([*first_by, *_tie_order(frame, [*keys, *first_by])])
-    aggregates = [F.expr("count(*) AS _rows")]
-    if others:
-        aggregates.append(F.expr(f"max_by(struct({', '.join(others)}), struct({order})) AS _row"))
+    order = [*map(quoted, first_by), *_tie_order(frame, [*keys, *first_by])]
+    aggregates = {"_rows": "count(*)"}
+    if set(order) != set(others):
+        aggregates["_row"] = f"max_by(struct({', '.join(others)}), struct({', '.join(order)}))"
+    elif others:
+        aggregates["_row"] = f"max(struct({', '.join(order)}))"
     columns = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in frame.columns]
     counted = [f"_rows AS {count_as}"] if count_as else []
-    return frame.groupBy(*keys).agg(*aggregates).selectExpr(*columns, *counted)
+    return summarize(frame, keys, **aggregates).selectExpr(*columns, *counted)
 
 
 def _with_next_change(history: DataFrame, keys: Sequence[str], change_time: str) -> DataFrame:

@@ -2,28 +2,34 @@
 
 A range join compares each fact row with every version of its key, and a window function sorts
 all versions of a key in one task. Both are cheap for the usual handful of versions and ruinous
-for an entity that is rewritten every few seconds. Such a key is cut at the quantiles of its own
-change times, and ``(key, slice)`` then takes the place of the key. All other keys keep slice 0.
+for an entity that is rewritten every few seconds. The lifetime of such a key is cut into equal
+slices of a few versions each, and slices that hold a burst are cut again. ``(key, slice)`` then
+takes the place of the key. Any slicing gives the same results; it only spreads the work.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import input_bytes
+from tallystar.operators.frames import input_bytes, summarize
 from tallystar.session import materialize
 
 SLICE = "_slice"
 
 LONG_HISTORY_ROWS = 256
-SLICES_PER_KEY = 1024
+ROWS_PER_SLICE = 8
 
-# The cuts of one key take 8 KB at most, so this many keys make a broadcast of at most 32 MB.
-BROADCAST_KEYS = 4096
+# Each level of cuts adds 20 bits to the slice number, which keeps slices in order of time.
+_LEVELS = 3
+_SLICES_PER_LEVEL = 2**20
+
+# A level is one row of a key and four numbers per long history, so this many take a few megabytes.
+BROADCAST_ROWS = 50_000
 
 # Pairing a megabyte with a megabyte takes less time than the job that looks for long histories.
 HARMLESS_BYTE_PAIRS = 2**20 * 2**20
@@ -31,13 +37,13 @@ HARMLESS_BYTE_PAIRS = 2**20 * 2**20
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """The ascending cut points (``_cuts``) of each long history (``_long_0``, ``_long_1``, ...)."""
+    """For each level of cuts, the time span and slice count of every group that it cuts."""
 
-    cuts: DataFrame
+    levels: tuple[DataFrame, ...] = ()
 
-    @classmethod
+    @staticmethod
     def find(
-        cls, history: DataFrame, keys: Sequence[str], time: str, matched_with: DataFrame
+        history: DataFrame, keys: Sequence[str], time: str, matched_with: DataFrame
     ) -> TimeSlices | None:
         """Slices for the long histories, or None if there are none worth splitting.
 
@@ -45,48 +51,63 @@ class TimeSlices:
         """
         if input_bytes(history) * input_bytes(matched_with) <= HARMLESS_BYTE_PAIRS:
             return None
-        times = history.select(*keys, time).dropna()
-        long_keys = times.groupBy(*keys).agg(F.count(time).alias("_versions"))
-        long_keys = materialize(long_keys.where(F.col("_versions") > LONG_HISTORY_ROWS))
-        key_count = long_keys.count()
-        if key_count == 0:
-            return None
-
-        def sized(per_key: DataFrame) -> DataFrame:
-            return F.broadcast(per_key) if key_count <= BROADCAST_KEYS else per_key
-
-        shares = ", ".join(f"{cut / SLICES_PER_KEY}D" for cut in range(1, SLICES_PER_KEY))
-        cuts = (
-            times.join(sized(long_keys), list(keys), "left_semi")
-            .groupBy(*(F.col(key).alias(f"_long_{index}") for index, key in enumerate(keys)))
-            .agg(F.expr(f"array_distinct(percentile_approx({time}, array({shares}))) AS _cuts"))
-        )
-        return cls(sized(materialize(cuts)))
+        slices = _cut_long_histories(history, tuple(keys), time)
+        return slices if slices.levels else None
 
     def place(self, frame: DataFrame, keys: Iterable[str], time: str) -> DataFrame:
-        """Add the slice that holds each row's ``time``."""
-        return _search(self._with_cuts(frame, keys), time, SLICE).drop("_cuts")
+        """Add the slice that holds each row's ``time``; 0 for keys that are not cut."""
+        return self._descend(frame, list(keys), _bucket(time))
 
     def cover(self, frame: DataFrame, keys: Iterable[str], start: str, end: str) -> DataFrame:
         """Repeat each window ``[start, end)`` once for every slice that it reaches into."""
-        bounded = _search(_search(self._with_cuts(frame, keys), start, "_first"), end, "_last")
-        last = f"greatest(_first, IF({end} IS NULL, array_size(_cuts), _last))"
-        repeated = bounded.withColumn(SLICE, F.expr(f"explode(sequence(_first, {last}))"))
-        return repeated.drop("_cuts", "_first", "_last")
-
-    def _with_cuts(self, frame: DataFrame, keys: Iterable[str]) -> DataFrame:
-        pairs = {f"_long_{index}": key for index, key in enumerate(keys)}
-        same_key = " AND ".join(f"({key}) = {name}" for name, key in pairs.items())
-        return frame.join(self.cuts, F.expr(same_key), "left").drop(*pairs)
-
-
-def _search(frame: DataFrame, time: str, name: str) -> DataFrame:
-    """Count the cuts at or before ``time``, by a binary search that stays in generated code."""
-    frame = frame.withColumn(name, F.lit(0))
-    step = SLICES_PER_KEY // 2
-    while step:
-        further = f"{name} + {step}"
-        found = f"IF(try_element_at(_cuts, {further}) <= {time}, {further}, {name})"
-        frame = frame.withColumn(name, F.expr(found))
-        step //= 2
-    return frame
+        first = _bucket(start)
+        last = f"greatest({first}, IF({end} IS NULL, _count + 1, {_bucket(end)}))"
+        return self._descend(frame, list(keys), f"explode(sequence({first}, {last}))")
+
+    def _descend(self, frame: DataFrame, keys: list[str], buckets: str) -> DataFrame:
+        group = _group_columns(keys)
+        same_group = F.expr(" AND ".join(f"({key}) = {name}" for name, key in group.items()))
+        frame = frame.withColumn(SLICE, F.expr("0L"))
+        for level in self.levels:
+            frame = (
+                frame.join(level, same_group, "left")
+                .withColumn("_bucket", F.expr(buckets))
+                .withColumn(SLICE, F.expr(f"{SLICE} * {_SLICES_PER_LEVEL} + _bucket"))
+                .drop("_bucket", *level.columns)
+            )
+        return frame
+
+
+@lru_cache(maxsize=32)
+def _cut_long_histories(history: DataFrame, keys: tuple[str, ...], time: str) -> TimeSlices:
+    """Remembered per DataFrame, as one job often joins the same history in several roles."""
+    times = history.select(*keys, time).dropna()
+    slices = TimeSlices()
+    while len(slices.levels) < _LEVELS:
+        groups = summarize(
+            slices.place(times, keys, time),
+            [f"{key} AS {name}" for name, key in _group_columns(keys).items()],
+            _rows="count(*)",
+            _count=f"least(count(*) DIV {ROWS_PER_SLICE} + 1, {_SLICES_PER_LEVEL - 2})",
+            _earliest=f"min({_moment(time)})",
+            _latest=f"max({_moment(time)})",
+        )
+        too_long = groups.where(f"_rows > {LONG_HISTORY_ROWS}").drop("_rows")
+        level = materialize(too_long.where("_earliest < _latest") if slices.levels else too_long)
+        size = level.count()
+        if size == 0:
+            break
+        slices = TimeSlices((*slices.levels, F.broadcast(level) if size <= BROADCAST_ROWS else level))
+    return slices
+
+
+def _group_columns(keys: Sequence[str]) -> dict[str, str]:
+    return {f"_group_{index}": key for index, key in enumerate([*keys, SLICE])}
+
+
+def _moment(time: str) -> str:
+    return f"CAST(CAST({time} AS TIMESTAMP) AS DOUBLE)"
+
+
+def _bucket(time: str) -> str:
+    return f"coalesce(width_bucket({_moment(time)}, _earliest, _latest, _count), 0)"

@@ -211,19 +211,23 @@ def star_join(
     """
     for edge, paths in _in_use(edges, names_in(expressions)):
         dimension = edge.dimension(tables)
-        children = [child for child, _ in _in_use(edge.children, paths)]
-        read = paths | names_in(expression for child in children for expression in child.inputs)
-        heads = {path.partition(".")[0] for path in read}
+        read = columns_read(edge.children, paths)
         fact = edge.join(
             fact,
             dimension,
             when=edge.when,
-            columns=[name for name in dimension.columns if name in heads or "" in paths],
-            extend=partial(star_join, edges=children, tables=tables, expressions=paths),
+            columns=[name for name in dimension.columns if name in read or "" in paths],
+            extend=partial(star_join, edges=edge.children, tables=tables, expressions=paths),
         )
     return fact
 
 
+def columns_read(edges: Sequence[Edge], names: set[str]) -> set[str]:
+    """The top-level names that ``names`` and the edges they use take from the left side."""
+    inputs = (expression for edge, _ in _in_use(edges, names) for expression in edge.inputs)
+    return {name.partition(".")[0] for name in names | names_in(inputs)}
+
+
 def walk(edges: Sequence[Edge], prefix: str = "") -> Iterator[tuple[str, Edge]]:
     """Every edge and descendant with its dotted path, parents first."""
     for edge in edges:

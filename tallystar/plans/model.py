@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.functions.names import names_in, quoted
-from tallystar.plans.edges import Edge, star_join
+from tallystar.plans.edges import Edge, columns_read, star_join
 from tallystar.plans.fields import Dimension, Field, Measure
 from tallystar.sources.tables import Tables
 
@@ -181,6 +181,16 @@ class Model:
         """The fact with a struct column for each edge that ``expressions`` use."""
         return star_join(self.fact(tables, window), self.edges, tables, expressions)
 
+    def narrowed(self, fact: DataFrame, names: Sequence[str]) -> DataFrame:
+        """``fact`` with only the columns that the named columns, details or fields depend on.
+
+        Spark does this by itself, except across the boundary between a stream and its batches.
+        """
+        fields = ((f.name, f.expression) for f in (*self.dimensions, *self.measures))
+        used = [value for name, value in (*fields, *self.details.items()) if name in names]
+        read = columns_read(self.edges, names_in([*names, *used]))
+        return fact.selectExpr(*(quoted(name) for name in fact.columns if name in read))
+
     def edges_present(self, tables: Tables) -> list[Edge]:
         """The edges, less the ``optional_edges`` whose table this source does not have."""
         return [e for e in self.edges if e.name not in self.optional_edges or e.table in tables]

@@ -12,7 +12,7 @@ from tallystar.models import CORE_MODELS
 from tallystar.models.billing import BILLING_USAGE
 from tallystar.models.governance import DATA_CLASSIFICATION, TABLE_HEALTH
 from tallystar.operators.combine import drill_across
-from tallystar.operators.frames import literal_rows, stack
+from tallystar.operators.frames import literal_rows, no_rows, stack
 from tallystar.session import fresh_folder
 from tallystar.sinks.export import describe_columns, export_result
 from tallystar.sinks.publish import DAY_COLUMN, FolderTarget, PublishError, Target, publish
@@ -55,7 +55,7 @@ def published_contents(spark: SparkSession, target: Target, names: Sequence[str]
             f"count(DISTINCT {DAY_COLUMN}) AS day_count",
         )
 
-    return stack([literal_rows(spark, [], _CONTENTS), *map(contents, names)])
+    return stack([no_rows(spark, _CONTENTS), *map(contents, names)])
 
 
 def export_annotated_metrics(

@@ -24,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every dimension partition measures less than this, hash it instead of sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One audit generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs several JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

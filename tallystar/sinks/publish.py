@@ -7,14 +7,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import utc_day
 from tallystar.plans.model import Model
 from tallystar.session import run_side_by_side
-from tallystar.sinks.stored_table import partitioned_writer
-from tallystar.sources.files import Location
+from tallystar.sinks.layout import fills_daily_folders, partitioned_writer
 from tallystar.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -35,7 +34,7 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class FolderTarget:
-    """Parquet tables in subfolders of ``folder``, partitioned by day.
+    """Parquet tables in subfolders of ``folder``.
 
     Spark clears the old copy when the write starts, and commits no file of a write that fails.
     """
@@ -43,12 +42,8 @@ class FolderTarget:
     folder: str
 
     def write(self, name: str, rows: DataFrame) -> None:
-        path = f"{self.folder}/{name}"
-        writer = partitioned_writer(rows, DAY_COLUMN).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(path)
-        if not Location(rows.sparkSession, path).has(f"{DAY_COLUMN}=*"):
-            # No rows means no partitions, and then nothing would record the table's schema.
-            rows.where("false").write.mode("append").parquet(path)
+        writer = _writer(rows).option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.folder}/{name}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{name}")
@@ -62,8 +57,7 @@ class CatalogTarget:
     table_format: str = "parquet"
 
     def write(self, name: str, rows: DataFrame) -> None:
-        writer = partitioned_writer(rows, DAY_COLUMN).format(self.table_format)
-        writer.mode("overwrite").saveAsTable(f"{self.namespace}.{name}")
+        _writer(rows).format(self.table_format).saveAsTable(f"{self.namespace}.{name}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(f"{self.namespace}.{name}")
@@ -151,3 +145,9 @@ def publish(
     if any(outcome.error for outcome in outcomes):
         raise PublishError(outcomes)
     return outcomes
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Large tables are partitioned by day. Small ones have the same column, but no folders."""
+    writer = partitioned_writer(rows, DAY_COLUMN) if fills_daily_folders(rows) else rows.write
+    return writer.mode("overwrite")

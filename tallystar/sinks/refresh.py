@@ -32,12 +32,12 @@ _PRICED_USAGE = {
 class PricedUsage:
     """Every usage record once, with its cost, stored under the day of its usage."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, monthly: bool = False):
         schema = ", ".join(map(" ".join, _PRICED_USAGE.items()))
-        self._table = StoredTable(spark, path, schema, ["record_id"], "usage_date")
+        self._table = StoredTable(spark, path, schema, ["record_id"], "usage_date", monthly)
 
     def refresh(self, landed: DataFrame, tables: Tables) -> None:
-        """Price newly landed records and upsert them. Late and replayed ones need no special care."""
+        """Price newly landed records and upsert them, late and replayed ones like any other."""
         priced = BILLING_USAGE.rows(tables.replace(billing_usage=landed), list(_PRICED_USAGE))
         self._table.upsert(priced)
 
@@ -51,8 +51,9 @@ class VersionWindows:
 
     def __init__(self, spark: SparkSession, path: str, history: str):
         self._entity = list(ENTITY_KEYS[history])
-        schema = f"{DIMENSION_TABLES[history]}, {NEXT_CHANGE_TIME} timestamp, change_month date"
-        self._table = StoredTable(spark, path, schema, [*self._entity, CHANGE_TIME], "change_month")
+        schema = f"{DIMENSION_TABLES[history]}, {NEXT_CHANGE_TIME} timestamp, change_date date"
+        keys = [*self._entity, CHANGE_TIME]
+        self._table = StoredTable(spark, path, schema, keys, "change_date", monthly=True)
 
     def merge(self, versions: DataFrame) -> None:
         """Add versions of any age, shortening the stored windows that they fall into.
@@ -65,9 +66,8 @@ class VersionWindows:
         arrived = versions.select(*stored.columns)
         affected = arrived.unionByName(stored.join(arrived, self._entity, "left_semi"))
         windows = validity_windows(dedupe_versions(affected, self._entity), self._entity)
-        month = F.expr(f"trunc({utc_day(CHANGE_TIME)}, 'MONTH')")
-        self._table.upsert(windows.withColumn("change_month", month))
+        self._table.upsert(windows.withColumn("change_date", F.expr(utc_day(CHANGE_TIME))))
 
     def read(self) -> DataFrame:
         """The stored versions with their ``next_change_time``."""
-        return self._table.read().drop("change_month")
+        return self._table.read().drop("change_date")

@@ -10,19 +10,23 @@ from __future__ import annotations
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.operators.frames import literal_rows
+from tallystar.operators.frames import no_rows
 from tallystar.operators.history import greatest_rows
 from tallystar.session import materialize
+from tallystar.sinks.layout import partitioned_writer
 from tallystar.sources.files import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+MONTH_FOLDER = "filed_month"
+
 _STAGED = "_staged-"
 _APPLIED = "_applied-"
 
@@ -31,14 +35,16 @@ _APPLIED = "_applied-"
 class StoredTable:
     """One row per ``keys`` in the folder ``path``.
 
-    ``partition`` is a column with few values, such as a date, that never changes for a key.
+    ``day`` is a date column that never changes for a key. The table is partitioned by it or, if
+    ``monthly``, by its month, which suits small tables. An existing table keeps its layout.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    partition: str
+    day: str
+    monthly: bool = False
 
     @cached_property
     def columns(self) -> list[str]:
@@ -47,34 +53,32 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All stored rows; none before the first write."""
-        if not Location(self.spark, self.path).exists():
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._scan().selectExpr(*self.columns)
 
     def insert(self, rows: DataFrame) -> None:
         """Append one row for each key that is not stored yet. Doing it twice changes nothing."""
         self.recover()
         rows = materialize(greatest_rows(rows, self.keys))
-        self._append(self._without_keys_of(rows, self._partitions_of(rows)))
+        self._append(self._without_keys_of(rows, self._stored_beside(rows)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace changed rows. Doing it twice changes nothing.
 
-        New rows are appended, so a late record does not cause its day to be rewritten. Only
-        partitions in which a stored row differs are. Of several rows for one key the greatest wins.
+        New rows are appended, so a late record does not cause its day to be rewritten; only a
+        row that differs from the stored one does. Of several rows for one key the greatest wins.
         """
         self.recover()
         rows = materialize(greatest_rows(rows, self.keys))
-        whole_row = f"struct({', '.join(rows.columns)})"
-        stored = self._partitions_of(rows).selectExpr(f"{whole_row} AS _other")
+        whole_row = f"struct({', '.join(self.columns)})"
+        stored = self._stored_beside(rows).selectExpr(f"{whole_row} AS _other")
         news = materialize(
             rows.join(stored, self._same_key(), "left")
             .where(f"_other IS DISTINCT FROM {whole_row}")
-            .selectExpr("* EXCEPT (_other)", "_other IS NOT NULL AS _known")
+            .selectExpr(*self.columns, "_other IS NOT NULL AS _known")
         )
         changed, added = (news.where(test).drop("_known") for test in ("_known", "NOT _known"))
         if not changed.isEmpty():
-            kept = self._without_keys_of(self._partitions_of(changed), changed)
+            kept = self._without_keys_of(self._stored_beside(changed), changed)
             self._overwrite(kept.unionByName(changed), "upsert")
         if not added.isEmpty():
             self._append(added)
@@ -87,7 +91,7 @@ class StoredTable:
         """
         if self.recover() != str(batch_id):
             rows = materialize(rows)
-            self._overwrite(combine(self._partitions_of(rows), rows), str(batch_id))
+            self._overwrite(combine(self._stored_beside(rows), rows), str(batch_id))
 
     def recover(self) -> str | None:
         """Finish an overwrite that was cut short, and return the id of the last one applied."""
@@ -98,14 +102,38 @@ class StoredTable:
             self._apply(staged[0])
         return next(iter(applied + staged), None)
 
+    @cached_property
+    def _partition(self) -> str:
+        folder = Location(self.spark, self.path)
+        wanted, other = (MONTH_FOLDER, self.day) if self.monthly else (self.day, MONTH_FOLDER)
+        return other if folder.has(f"{other}=*") else wanted
+
     @property
     def _staging_path(self) -> str:
         return f"{self.path}/_merge/staged"
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        if self._partition == self.day:
+            return rows
+        return rows.selectExpr("*", f"trunc({self.day}, 'MONTH') AS {MONTH_FOLDER}")
+
+    def _scan(self) -> DataFrame:
+        schema = self.schema + ("" if self._partition == self.day else f", {MONTH_FOLDER} date")
+        if not Location(self.spark, self.path).has(f"{self._partition}=*"):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into; no other file is opened."""
+        partitions = self._filed(rows).select(self._partition).distinct()
+        dates: list[date | None] = [value for (value,) in partitions.collect()]
+        tests = [f"{self._partition} <=> " + (f"DATE '{d}'" if d else "NULL") for d in dates]
+        return self._scan().where(" OR ".join(tests) or "false").selectExpr(*self.columns)
+
     def _append(self, rows: DataFrame) -> None:
         # Under the default id, files left by a killed job would be committed with this one's.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        writer = partitioned_writer(rows, self.partition).options(**attempt)
+        writer = partitioned_writer(self._filed(rows), self._partition).options(**attempt)
         writer.mode("append").parquet(self.path)
 
     def _overwrite(self, partitions: DataFrame, change_id: str) -> None:
@@ -115,24 +143,13 @@ class StoredTable:
 
     def _apply(self, change_id: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staging_path)
-        writer = partitioned_writer(staged, self.partition).mode("overwrite")
+        writer = partitioned_writer(self._filed(staged), self._partition).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         Location(self.spark, self._staging_path).rename(_STAGED + change_id, _APPLIED + change_id)
 
-    def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; no other file is opened."""
-        values = [value for (value,) in rows.select(self.partition).distinct().collect()]
-        wanted = F.col(self.partition).isin(values)
-        return self.read().where(wanted | F.isnull(self.partition) if None in values else wanted)
-
     def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.selectExpr(f"struct({', '.join(self.keys)}) AS _other")
         return rows.join(keys, self._same_key(), "left_anti")
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"{key} <=> _other.{key}" for key in self.keys))
-
-
-def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
-    """A writer that makes few, large files: small partitions share a task, big ones are split."""
-    return rows.hint("rebalance", partition).write.partitionBy(partition)

@@ -36,29 +36,32 @@ _FROM_STATEMENT = {
 }
 
 
-def enrich_usage(usage: DataFrame, tables: Tables, path: str) -> StreamJob:
+def enrich_usage(usage: DataFrame, tables: Tables, path: str, monthly: bool = False) -> StreamJob:
     """Price and attribute usage records as they land, and append each ``record_id`` once.
 
     Copies of a record share its usage date, so a batch is compared with those days only, and a
     repeat is caught however late it comes.
     """
-    table = StoredTable(tables.spark, path, ENRICHED_USAGE, ["record_id"], "usage_date")
+    table = StoredTable(tables.spark, path, ENRICHED_USAGE, ["record_id"], "usage_date", monthly)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.insert(BILLING_USAGE.rows(tables.replace(billing_usage=batch), table.columns))
 
-    return StreamJob(usage, table, apply)
+    return StreamJob(BILLING_USAGE.narrowed(usage, table.columns), table, apply)
 
 
-def link_lineage(lineage: DataFrame, statements: DataFrame, path: str) -> StreamJob:
+def link_lineage(
+    lineage: DataFrame, statements: DataFrame, path: str, monthly: bool = False
+) -> StreamJob:
     """Attach its statement to each lineage record, whichever arrives first and by any margin.
 
     A record is stored at once, matched or not, and is corrected when its statement turns up.
     Both logs run as one query, so there is one writer and one record of progress.
     """
     spark = lineage.sparkSession
-    table = StoredTable(spark, path, LINKED_LINEAGE, ["record_id"], "event_date")
-    seen = StoredTable(spark, f"{path}/_seen/rows", SEEN_STATEMENTS, _STATEMENT_KEY, "start_date")
+    table = StoredTable(spark, path, LINKED_LINEAGE, ["record_id"], "event_date", monthly)
+    seen_path = f"{path}/_seen/statements"
+    seen = StoredTable(spark, seen_path, SEEN_STATEMENTS, _STATEMENT_KEY, "start_date", monthly)
     own_columns = [name for name in table.columns if name not in _FROM_STATEMENT]
 
     def linked(records: DataFrame, known: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.schemas import declared_schema
 
 
-def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(
+    spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(declared_schema(table))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -36,7 +38,6 @@ class StreamJob:
         writer = self.stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.table.path}/_progress").start()
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has landed, stop, and return the stored table."""
+    def catch_up(self) -> None:
+        """Process all that has landed, then stop."""
         self.start(availableNow=True).awaitTermination()
-        return self.table.read()

@@ -17,7 +17,7 @@ from tallystar.streaming.job import StreamJob
 
 DAILY_COST = (
     "usage_date date, workspace_id string, billing_origin_product string, usage_records bigint, "
-    "usage_quantity decimal(29,6), list_cost_usd decimal(38,12), usage_month date"
+    "usage_quantity decimal(29,6), list_cost_usd decimal(38,12)"
 )
 HOURLY_UTILIZATION = (
     "workspace_id string, cluster_id string, hour_start timestamp, node_minutes bigint, "
@@ -34,7 +34,7 @@ RUN_STATE = (
 def daily_cost(usage: DataFrame, tables: Tables, path: str) -> StreamJob:
     """Keep the billing model's additive measures current per day, workspace and product."""
     keys = ["usage_date", "workspace_id", "billing_origin_product"]
-    table = StoredTable(tables.spark, path, DAILY_COST, keys, "usage_month")
+    table = StoredTable(tables.spark, path, DAILY_COST, keys, "usage_date", monthly=True)
     sums = {
         "usage_records": "sum(usage_records)",
         "usage_quantity": "CAST(sum(usage_quantity) AS DECIMAL(29,6))",
@@ -43,19 +43,20 @@ def daily_cost(usage: DataFrame, tables: Tables, path: str) -> StreamJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         totals = BILLING_USAGE.query(tables.replace(billing_usage=batch), keys, list(sums))
-        filed = totals.withColumn("usage_month", F.trunc("usage_date", "month"))
-        table.merge(filed, _regrouped([*keys, "usage_month"], **sums), batch_id)
+        table.merge(totals, _regrouped(keys, **sums), batch_id)
 
-    return StreamJob(usage, table, apply)
+    return StreamJob(BILLING_USAGE.narrowed(usage, table.columns), table, apply)
 
 
-def cluster_utilization(samples: DataFrame, tables: Tables, path: str) -> StreamJob:
+def cluster_utilization(
+    samples: DataFrame, tables: Tables, path: str, monthly: bool = False
+) -> StreamJob:
     """Keep each cluster's hourly load and capacity current.
 
     The sum and count behind the mean are stored with it, so a late sample has its proper weight.
     """
     keys = ["workspace_id", "cluster_id", "hour_start"]
-    table = StoredTable(tables.spark, path, HOURLY_UTILIZATION, keys, "sample_date")
+    table = StoredTable(tables.spark, path, HOURLY_UTILIZATION, keys, "sample_date", monthly)
     combine = _regrouped(
         [*keys, "sample_date"],
         node_minutes="sum(node_minutes)",
@@ -79,17 +80,18 @@ def cluster_utilization(samples: DataFrame, tables: Tables, path: str) -> Stream
         filed = hours.withColumn("sample_date", F.expr(utc_day("hour_start")))
         table.merge(filed, combine, batch_id)
 
-    return StreamJob(samples, table, apply)
+    sampled = ["workspace_id", "cluster_id", "start_time", "cpu_user_percent", "mem_used_percent"]
+    return StreamJob(NODE_TIMELINE.narrowed(samples, [*sampled, "core_count"]), table, apply)
 
 
-def job_run_state(periods: DataFrame, path: str) -> StreamJob:
+def job_run_state(periods: DataFrame, path: str, monthly: bool = False) -> StreamJob:
     """Fold periods into one row per run, whose state is that of its latest period.
 
     A run stays filed under the day on which it was first stored, even if an earlier period
     turns up, so only the days of changed runs are rewritten.
     """
     keys = ["workspace_id", "run_id"]
-    table = StoredTable(periods.sparkSession, path, RUN_STATE, keys, "filed_on")
+    table = StoredTable(periods.sparkSession, path, RUN_STATE, keys, "filed_on", monthly)
     fold = {
         "job_id": "max_by(job_id, last_start_time)",
         "run_periods": "sum(run_periods)",
