@@ -43,13 +43,15 @@ _VERDICTS = {
 class Relationship:
     """An edge to be measured from ``fact_table``, which may itself be a dimension.
 
-    ``via`` are edges whose columns this one takes its key from.
+    ``via`` are edges whose columns this one takes its key from. ``variant`` tells apart several
+    ways of measuring the same relationship.
     """
 
     name: str
     fact_table: str
     edge: Edge
     via: Sequence[Edge] = ()
+    variant: str = "as declared"
 
     @property
     def description(self) -> dict[str, str]:
@@ -57,6 +59,7 @@ class Relationship:
         scope = f"; only where {self.edge.when}" if self.edge.when else ""
         return {
             "edge": self.name,
+            "variant": self.variant,
             "fact_table": self.fact_table,
             "fact_key": ", ".join(self.edge.keys.values()),
             "dimension_table": self.edge.table,

@@ -166,6 +166,15 @@ class Model:
         counted = [F.count("*").alias(count_as)] if count_as else []
         return result.groupBy(*keys).agg(*counted, *sums)
 
+    def prejoin(self, tables: Tables) -> DataFrame:
+        """The fact with everything joined that any field or detail reads, for storing."""
+        fields = {f"field {f.name}": f.expression for f in (*self.dimensions, *self.measures)}
+        return self.joined(tables, self.available(tables, {**fields, **self.details}).values())
+
+    def prejoined(self) -> Model:
+        """This model for a fact that ``prejoin`` has produced: the same fields, with no join."""
+        return replace(self, edges=())
+
     def fact(self, tables: Tables, window: TimeWindow | None = None) -> DataFrame:
         """The bare fact rows.
 
@@ -246,4 +255,5 @@ def _mentioned(condition: str | Column, dimensions: Iterable[Dimension]) -> dict
 def _keep_rows(rows: DataFrame, condition: str | Column, visible: Mapping[str, str]) -> DataFrame:
     """Filter on dimensions only, so that one can share its name with an unrelated fact column."""
     named = (f"{expression} AS {quoted(alias)}" for alias, expression in visible.items())
-    return rows.selectExpr("struct(*) AS _row", *named).where(condition).select("_row.*")
+    exposed = rows.selectExpr("struct(*) AS _row", *named).alias("dimensions")
+    return exposed.where(condition).select("_row.*")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.calendar import SECONDS_PER_HOUR, hour_start
 from tallystar.models.billing import BILLING_USAGE
 from tallystar.models.platform import PLATFORM
+from tallystar.models.runs import JOB_RUNS
 from tallystar.operators.combine import allocate, top_per_group
 from tallystar.operators.frames import summarize
 from tallystar.operators.joins import latest_version_join
@@ -18,12 +20,19 @@ from tallystar.sources.tables import Source, open_tables
 _USAGE = PLATFORM.models["billing_usage"]
 _STATEMENTS = PLATFORM.models["query_history"]
 
+_OF_A_JOB = "workspace_id IS NOT NULL AND job_id IS NOT NULL"
+
 
 def cost_by_cluster_hardware(spark: SparkSession, source: Source) -> DataFrame:
     """Cost by the size of a cluster's workers, its driver node and its workers' pool."""
     return BILLING_USAGE.query(
         open_tables(spark, source),
-        ["cluster_worker_cores", "cluster_worker_gpus", "cluster_driver_cores", "worker_pool_cores"],
+        [
+            "cluster_worker_cores",
+            "cluster_worker_gpus",
+            "cluster_driver_cores",
+            "worker_pool_cores",
+        ],
         ["usage_records", "list_cost_usd"],
     )
 
@@ -46,9 +55,7 @@ def top_jobs_by_cost(spark: SparkSession, source: Source, count: int = 5) -> Dat
     """The most expensive jobs of each workspace, under their newest names, deleted or not."""
     tables = open_tables(spark, source)
     job = ENTITY_KEYS["jobs"]
-    costs = _USAGE.query(
-        tables, job, ["list_cost_usd"], where="workspace_id IS NOT NULL AND job_id IS NOT NULL"
-    )
+    costs = _USAGE.query(tables, job, ["list_cost_usd"], where=_OF_A_JOB)
     top = top_per_group(
         costs.where("list_cost_usd IS NOT NULL"),
         ["workspace_id"],
@@ -108,3 +115,40 @@ def warehouse_cost_by_user(spark: SparkSession, source: Source) -> DataFrame:
         share_as="allocated_cost_usd",
     )
     return shares.withColumnRenamed("activity_date", "usage_date")
+
+
+def job_run_cost(spark: SparkSession, source: Source) -> DataFrame:
+    """The cost of each single run.
+
+    Usage records name a job but no run. So a job's cost in each hour (by when the usage began)
+    is shared among its runs by the seconds they ran in that hour. Cost from hours without any
+    run stays under a null ``run_id``, and the rows add up to the jobs' whole cost.
+    """
+    tables = open_tables(spark, source)
+    job = ENTITY_KEYS["jobs"]
+    hour = Dimension("hour", f"unix_seconds({hour_start(BILLING_USAGE.time)})")
+    costs = _USAGE.query(tables, [*job, hour], ["list_cost_usd"], where=_OF_A_JOB)
+    periods = JOB_RUNS.fact(tables).where(f"{_OF_A_JOB} AND period_start_time < period_end_time")
+    spans = periods.selectExpr(
+        *job,
+        "run_id",
+        "unix_seconds(period_start_time) AS began",
+        "unix_seconds(period_end_time) AS ended",
+        f"unix_seconds({hour_start('period_start_time')}) AS first_hour",
+    )
+    claims = summarize(
+        spans.selectExpr("*", f"explode(sequence(first_hour, ended, {SECONDS_PER_HOUR})) AS hour"),
+        [*job, "hour", "run_id"],
+        seconds=f"sum(least(ended, hour + {SECONDS_PER_HOUR}) - greatest(began, hour))",
+    )
+    shares = allocate(
+        costs.where("list_cost_usd IS NOT NULL"),
+        claims.where("seconds > 0"),
+        [*job, "hour"],
+        amount="list_cost_usd",
+        weight="seconds",
+        share_as="share",
+    )
+    return summarize(
+        shares, [*job, "run_id"], costed_seconds="sum(seconds)", allocated_cost_usd="sum(share)"
+    )

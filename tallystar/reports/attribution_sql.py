@@ -68,3 +68,25 @@ SELECT workspace_id, warehouse_id, usage_date, executed_by_user_id, coalesce(ms,
        AS allocated_cost_usd
 FROM costs LEFT JOIN users USING (workspace_id, warehouse_id, usage_date)
 """
+
+JOB_RUN_COST = f"""
+WITH hours AS (
+    SELECT workspace_id, job_id, date_trunc('hour', usage_start_time) AS opens,
+           opens + INTERVAL 1 HOUR AS closes, sum(cost)::DOUBLE AS spent
+    FROM {PRICED_USAGE}
+    WHERE workspace_id IS NOT NULL AND job_id IS NOT NULL AND cost IS NOT NULL GROUP BY ALL
+), claims AS (
+    SELECT h.*, run_id,
+           date_diff('second', greatest(period_start_time, opens), least(period_end_time, closes))
+               AS took
+    FROM hours h JOIN job_run_timeline USING (workspace_id, job_id)
+    WHERE period_end_time IS NOT NULL AND took > 0
+)
+SELECT workspace_id, job_id, run_id, coalesce(sum(took), 0)::BIGINT AS costed_seconds,
+       sum(spent * coalesce(share, 1)) AS allocated_cost_usd
+FROM (
+    SELECT *, took / sum(took) OVER (PARTITION BY workspace_id, job_id, opens) AS share
+    FROM hours NATURAL LEFT JOIN claims
+)
+GROUP BY ALL
+"""

@@ -13,9 +13,18 @@ from tallystar.operators.forecast import weekly_trend_forecast
 from tallystar.operators.frames import summarize
 from tallystar.plans.fields import Dimension, row_count
 from tallystar.reports.periods import CLOSED_MONTH, REPORTING_DAY
-from tallystar.sources.tables import Source, open_tables
+from tallystar.session import fresh_folder
+from tallystar.sinks.layout import daily_writer
+from tallystar.sources.tables import Source, Tables, open_tables
 
 ADDITIVE_MEASURES = ("usage_records", "usage_quantity", "list_cost_usd")
+BY_CONFIGURATION = (
+    "usage_month",
+    "billing_origin_product",
+    "dbr_version",
+    "warehouse_size",
+    "pool_node_cores",
+)
 
 
 def list_cost_trailing_days(
@@ -43,16 +52,27 @@ def billing_grand_total(spark: SparkSession, source: Source) -> DataFrame:
 
 def billing_usage_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Usage and cost by month, product, and the runtime, warehouse size and pool size in force."""
-    return BILLING_USAGE.query(
-        open_tables(spark, source),
-        ["usage_month", "billing_origin_product", "dbr_version", "warehouse_size", "pool_node_cores"],
-    )
+    return BILLING_USAGE.query(open_tables(spark, source), BY_CONFIGURATION)
+
+
+def billing_metrics_from_prejoined(
+    spark: SparkSession, source: Source, folder: str | None = None
+) -> DataFrame:
+    """Store usage with all its joins done in a new ``folder``, and answer from that copy.
+
+    Where histories are too large to broadcast, every join shuffles the fact. Paying for that
+    once turns each later query into a scan of just the columns it names.
+    """
+    folder = folder or fresh_folder(spark, "prejoined-usage")
+    daily_writer(BILLING_USAGE.prejoin(open_tables(spark, source)), "usage_date").parquet(folder)
+    stored = Tables.from_frames(spark, billing_usage=spark.read.parquet(folder))
+    return BILLING_USAGE.prejoined().query(stored, BY_CONFIGURATION)
 
 
 def billing_usage_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Each usage record with its price, cost, workspace, and its compute and job as they were."""
-    rows = BILLING_USAGE.rows(open_tables(spark, source))
-    return rows.drop("cloud", "usage_metadata", "ingestion_date")
+    core = open_tables(spark, source).without("pipelines", "served_entities")
+    return BILLING_USAGE.rows(core).drop("cloud", "usage_metadata", "ingestion_date")
 
 
 def billing_etl_and_serving_usage(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,6 +102,17 @@ def closed_month_cost(
     return statement.withColumnRenamed("sku", "sku_name")
 
 
+def usage_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """How many days after their usage records land, and so when a window may be called closed."""
+    lag = Dimension("lag_days", "datediff(ingestion_date, usage_date)", "Days until it landed.")
+    per_lag = BILLING_USAGE.query(
+        open_tables(spark, source), ["usage_month", lag], ["usage_records", "list_cost_usd"]
+    )
+    month = Window.partitionBy("usage_month")
+    landed = F.sum("usage_records").over(month.orderBy("lag_days"))
+    return per_lag.withColumn("share_landed", landed / F.sum("usage_records").over(month))
+
+
 def monthly_cost_from_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly usage and cost per product, summed from the daily result per workspace."""
     daily = BILLING_USAGE.query(

@@ -1,9 +1,12 @@
 """The billing reports in plain DuckDB SQL."""
 
 from tallystar.reports.common_sql import (
+    ENDPOINT_VERSIONS,
+    FLOW_VERSIONS,
     JOIN_WORKSPACE,
     PRICED_USAGE,
     USAGE_TOTALS,
+    in_force,
     join_cluster,
     join_job,
     join_pool,
@@ -35,6 +38,8 @@ FROM {PRICED_USAGE} f
 GROUP BY ALL
 """
 
+BILLING_METRICS_FROM_PREJOINED = BILLING_USAGE_METRICS
+
 BILLING_USAGE_ROWS = f"""
 SELECT record_id, f.account_id, f.workspace_id, sku_name, billing_origin_product, usage_start_time,
        usage_end_time, usage_date, usage_unit, usage_quantity, custom_tags, price AS list_price_usd,
@@ -49,6 +54,19 @@ FROM {PRICED_USAGE} f
 {join_job("f.job_id", "usage_start_time")}
 """
 
+BILLING_ETL_AND_SERVING_USAGE = f"""
+SELECT billing_origin_product, flow.name AS flow_name, served_entity_id, count(*) AS usage_records,
+       sum(usage_quantity) AS usage_quantity
+FROM (
+    SELECT *, IF(billing_origin_product = 'DLT', usage_metadata.dlt_pipeline_id, NULL) AS flow_id,
+           usage_metadata.endpoint_id
+    FROM billing_usage
+) f
+{in_force(FLOW_VERSIONS, "flow", "pipeline_id", "flow_id", "usage_start_time")}
+{in_force(ENDPOINT_VERSIONS, "served", "endpoint_id", "f.endpoint_id", "usage_start_time")}
+GROUP BY ALL
+"""
+
 CLOSED_MONTH_COST = f"""
 SELECT f.workspace_id, sku_name, usage_unit, workspace_name, {USAGE_TOTALS},
        count(*) - count(cost) AS uncosted_records
@@ -57,6 +75,16 @@ WHERE usage_start_time >= '2026-06-01' AND usage_start_time < '2026-07-01'
 GROUP BY ALL
 """
 
+USAGE_ARRIVAL_LAG = f"""
+SELECT usage_month, lag_days, count(*) AS usage_records, sum(cost) AS list_cost_usd, share_landed
+FROM (
+    SELECT {month("usage_date")} AS usage_month, (ingestion_date - usage_date)::INT AS lag_days,
+           cost, cume_dist() OVER (PARTITION BY usage_month ORDER BY lag_days) AS share_landed
+    FROM {PRICED_USAGE}
+)
+GROUP BY ALL
+"""
+
 MONTHLY_COST_FROM_DAILY = f"""
 SELECT {month("usage_date")} AS usage_month, billing_origin_product,
        count(DISTINCT (usage_date, workspace_id)) AS daily_groups, {USAGE_TOTALS}

@@ -59,3 +59,13 @@ def warehouse_event_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """How often and how far warehouses scaled, by day, tier and size."""
     dimensions = ["event_date", "warehouse_type", "warehouse_size"]
     return WAREHOUSE_EVENTS.query(open_tables(spark, source), dimensions)
+
+
+def instance_event_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Each machine event with its workspace, its hardware, and its pool and cluster at the time."""
+    return INSTANCE_EVENTS.rows(open_tables(spark, source))
+
+
+def warehouse_event_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Each warehouse event with its workspace and the warehouse's settings at the time."""
+    return WAREHOUSE_EVENTS.rows(open_tables(spark, source))

@@ -1,6 +1,12 @@
 """The machine utilization reports in plain DuckDB SQL."""
 
-from tallystar.reports.common_sql import JOIN_NODE, JOIN_WORKSPACE, join_cluster
+from tallystar.reports.common_sql import (
+    JOIN_NODE,
+    JOIN_WORKSPACE,
+    join_cluster,
+    join_pool,
+    join_warehouse,
+)
 
 _SAMPLES = f"node_timeline f {join_cluster('f.cluster_id', 'start_time')}"
 
@@ -38,3 +44,37 @@ SELECT driver_pool_name, driver_pool_core_count AS driver_pool_cores, count(*) A
 FROM {_SAMPLES} WHERE driver
 GROUP BY ALL
 """
+
+_MACHINE_EVENTS = f"""instance_events f {JOIN_WORKSPACE} {JOIN_NODE}
+{join_cluster("f.cluster_id", "event_time")} {join_pool("f.instance_pool_id", "event_time")}"""
+
+INSTANCE_EVENT_METRICS = f"""
+SELECT state, instance_pool_name, pn.core_count AS pool_node_cores,
+       worker_pool_name AS cluster_worker_pool_name, count(*) AS event_count,
+       count(DISTINCT instance_id) AS distinct_instances,
+       count(*) FILTER (availability_type = 'SPOT') AS spot_events,
+       count(*) FILTER (availability_type = 'ON_DEMAND') AS on_demand_events
+FROM {_MACHINE_EVENTS} GROUP BY ALL
+"""
+
+INSTANCE_EVENT_ROWS = f"""
+SELECT f.*, workspace_name, instance_pool_name, cluster_name, owned_by AS cluster_owner,
+       n.core_count, n.memory_mb, n.gpu_count
+FROM {_MACHINE_EVENTS}
+"""
+
+_WAREHOUSE_EVENTS = f"""warehouse_events f {JOIN_WORKSPACE}
+{join_warehouse("f.warehouse_id", "event_time")}"""
+
+WAREHOUSE_EVENT_METRICS = f"""
+SELECT event_time::DATE AS event_date, warehouse_type, warehouse_size, count(*) AS event_count,
+       count(DISTINCT f.warehouse_id) AS distinct_warehouses,
+       avg(cluster_count) AS avg_active_clusters, max(cluster_count) AS max_active_clusters,
+       count(*) FILTER (event_type = 'SCALED_UP') AS scale_up_events,
+       count(*) FILTER (event_type = 'SCALED_DOWN') AS scale_down_events
+FROM {_WAREHOUSE_EVENTS} GROUP BY ALL
+"""
+
+WAREHOUSE_EVENT_ROWS = f"""
+SELECT f.*, workspace_name, warehouse_name, warehouse_type, warehouse_size FROM {_WAREHOUSE_EVENTS}
+"""

@@ -90,3 +90,32 @@ SELECT 'job' AS panel, activity_month, job_name, sum(cost) AS list_cost_usd,
        {_RUNS} AS distinct_runs, {_FAILED_RUNS} AS failed_runs
 FROM activity WHERE fact IN ('usage', 'runs') GROUP BY ALL
 """
+
+MAINTENANCE_USAGE_VS_BILLING = f"""
+SELECT unnest(k), operations, reported_quantity, billed_quantity, list_cost_usd,
+       billed_quantity - reported_quantity AS quantity_gap
+FROM (
+    SELECT struct_pack(workspace_id, activity_date := start_time::DATE, usage_unit) AS k,
+           count(*) AS operations, sum(usage_quantity) AS reported_quantity
+    FROM table_maintenance GROUP BY ALL
+)
+FULL JOIN (
+    SELECT struct_pack(workspace_id, activity_date := usage_date, usage_unit) AS k,
+           sum(usage_quantity) AS billed_quantity, sum(cost) AS list_cost_usd
+    FROM {PRICED_USAGE} WHERE billing_origin_product = 'PREDICTIVE_OPTIMIZATION' GROUP BY ALL
+) USING (k)
+"""
+
+INGEST_STREAM_COMMIT_TOTALS = """
+SELECT unnest(k), * EXCLUDE (k)
+FROM (
+    SELECT struct_pack(workspace_id, stream_id) AS k, count(*) AS stream_events,
+           min(event_time) AS first_event_time
+    FROM ingest_streams GROUP BY ALL
+)
+FULL JOIN (
+    SELECT struct_pack(workspace_id, stream_id) AS k, count(*) AS commits,
+           max(commit_time) AS last_commit_time, sum(committed_bytes) AS committed_bytes
+    FROM ingest_commits GROUP BY ALL
+) USING (k)
+"""

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.audits import profiles
+from tallystar.audits.discovery import candidate_references, orphan_causes
 from tallystar.audits.evidence import Relationship, edge_evidence, parent_load, relationships
 from tallystar.audits.identity import grouped_identity, row_identity
 from tallystar.audits.ledger import write_ledger
@@ -26,6 +27,12 @@ from tallystar.sources.tables import Source, open_tables
 CORE_HISTORIES = ("clusters", "instance_pools", "warehouses", "jobs")
 CORE_LOOKUPS = ("list_prices", "node_types", "workspaces_latest")
 CORE_TABLES = (*(model.name for model in CORE_MODELS), *CORE_HISTORIES, *CORE_LOOKUPS)
+CORE_EDGES = tuple(
+    found
+    for model in CORE_MODELS
+    for found in relationships(model.name, model.edges)
+    if found.edge.table in CORE_TABLES
+)
 
 # The true grain of each table, and the shorter keys that are easily mistaken for it.
 CANDIDATE_KEYS = (
@@ -62,7 +69,7 @@ _MATCH_COUNTS = ("fact_rows", "keyed_rows", "matched_rows", "orphan_rows")
 
 
 def load_source_tables(spark: SparkSession, source: Source) -> DataFrame:
-    """Open every core table, check it against its schema, and count each column's rows and nulls."""
+    """Open every core table, check its schema, and count each column's rows and nulls."""
     return profiles.null_profile(open_tables(spark, source), CORE_TABLES)
 
 
@@ -91,26 +98,33 @@ def array_key_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def edge_match_rates(spark: SparkSession, source: Source) -> DataFrame:
     """For every edge between core tables, how many fact rows have a key, match, or are orphans."""
-    edges = [
-        found
-        for model in CORE_MODELS
-        for found in relationships(model.name, model.edges)
-        if found.edge.table in CORE_TABLES
-    ]
-    return edge_evidence(open_tables(spark, source), edges).select(
+    return edge_evidence(open_tables(spark, source), CORE_EDGES).select(
         "fact_table", "dimension_table", *_MATCH_COUNTS, "match_rate", "keyed_match_rate"
     )
 
 
+def usage_orphan_causes(spark: SparkSession, source: Source) -> DataFrame:
+    """Why usage records fail to match each dimension: wrong time, wrong workspace or unknown id."""
+    edges = [found for found in CORE_EDGES if found.fact_table == "billing_usage"]
+    return orphan_causes(open_tables(spark, source), edges)
+
+
+def foreign_key_candidates(spark: SparkSession, source: Source) -> DataFrame:
+    """The fact columns whose values occur as some dimension's ids: edges worth measuring."""
+    ids = {found.edge.table: list(found.edge.keys)[-1] for found in CORE_EDGES}
+    facts = [model.name for model in CORE_MODELS]
+    return candidate_references(open_tables(spark, source), facts, ids)
+
+
 def edge_match_multiplicity(spark: SparkSession, source: Source) -> DataFrame:
     """How many dimension rows one usage record matches, with and without the time condition."""
     edges = [
-        Relationship(rule, "billing_usage", variant)
+        Relationship(edge.name, "billing_usage", measured, variant=rule)
         for edge in (billing.PRICE, *_USAGE_HISTORIES)
-        for rule, variant in (("timed", edge), ("keys_only", edge.untimed()))
+        for rule, measured in (("timed", edge), ("keys_only", edge.untimed()))
     ]
     return edge_evidence(open_tables(spark, source), edges).selectExpr(
-        "dimension_table", "edge AS join_rule", "max_matches", "rows_multi", "total_matches"
+        "dimension_table", "variant AS join_rule", "max_matches", "rows_multi", "total_matches"
     )
 
 
@@ -161,7 +175,7 @@ def row_identity_audit(
 ) -> DataFrame:
     """Whether each core model's joins keep its rows.
 
-    A control joins clusters without regard to time. It should fail, which shows that the audit can.
+    A control joins clusters without regard to time. It should fail, to show that the audit can.
     """
     workspace, cluster, node = NODE_TIMELINE.edges
     control = replace(NODE_TIMELINE, edges=(workspace, cluster.untimed(), node))

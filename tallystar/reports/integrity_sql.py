@@ -223,3 +223,51 @@ GROUPED_IDENTITY_AUDIT = _union(
         )"""
     for fact in ("billing_usage", "node_timeline", "query_history")
 )
+
+_USAGE_EDGES = ("workspace", "price", "cluster", "pool", "warehouse", "job")
+
+USAGE_ORPHAN_CAUSES = _union(
+    f"""SELECT 'billing_usage.{edge}' AS edge, '{dimension}' AS dimension_table,
+               count(*) AS keyed_rows, count(*) FILTER (hits = 0) AS orphan_rows,
+               count(*) FILTER (hits = 0 AND by_key > 0) AS wrong_time_rows,
+               count(*) FILTER (by_key = 0 AND by_id > 0) AS wrong_scope_rows,
+               count(*) FILTER (by_id = 0) AS unknown_id_rows
+        FROM (
+            SELECT hits, {_hits(dimension, timed=False)} AS by_key,
+                   {_hits(dimension, timed=False, keys=_KEYS[dimension][-1:])} AS by_id
+            FROM {_probed(_FACTS["billing_usage"], dimension)} f WHERE keyed
+        )"""
+    for edge, dimension in zip(_USAGE_EDGES, _EDGES["billing_usage"])
+)
+
+_NESTED = {"billing_usage": ", usage_metadata.*", "query_history": ", compute.*"}
+
+_USED_VALUES = _union(
+    f"""SELECT '{fact}' AS fact_table, name, value
+        FROM (SELECT COLUMNS('_(id|name|type)$') FROM (SELECT *{_NESTED.get(fact, "")} FROM {fact}))
+        UNPIVOT (value FOR name IN (COLUMNS(*)))"""
+    for fact in _FACTS
+)
+_KNOWN_IDS = _union(
+    f"""SELECT DISTINCT '{table}' AS dimension_table, '{keys[-1]}' AS dimension_column,
+               {keys[-1]} AS value FROM {table}"""
+    for table, keys in _KEYS.items()
+)
+
+FOREIGN_KEY_CANDIDATES = f"""
+WITH used AS ({_USED_VALUES}), totals AS (
+    SELECT fact_table, name, count(*) AS filled_rows, count(DISTINCT value) AS distinct_values
+    FROM used GROUP BY ALL
+)
+SELECT fact_table,
+       CASE WHEN fact_table = 'query_history' AND name IN ('cluster_id', 'warehouse_id')
+            THEN 'compute.'
+            WHEN fact_table = 'billing_usage'
+             AND name NOT IN ('record_id', 'account_id', 'workspace_id', 'sku_name')
+            THEN 'usage_metadata.' ELSE '' END || name AS fact_column,
+       dimension_table, dimension_column, filled_rows, distinct_values, count(*) AS known_rows,
+       count(DISTINCT value) AS known_values, count(*) / max(filled_rows) AS known_share
+FROM used JOIN ({_KNOWN_IDS}) USING (value) JOIN totals USING (fact_table, name)
+WHERE dimension_table != fact_table
+GROUP BY ALL
+"""

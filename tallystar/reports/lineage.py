@@ -54,3 +54,8 @@ def column_root_sources(spark: SparkSession, source: Source) -> DataFrame:
     return root_paths(distinct_edges(flows)).selectExpr(
         "node.*", "root.table_name AS root_table", "root.column_name AS root_column", "hops"
     )
+
+
+def table_lineage_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Each table lineage record with its workspace and the statement behind it."""
+    return TABLE_LINEAGE.rows(open_tables(spark, source))

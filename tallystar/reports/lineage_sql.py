@@ -24,6 +24,21 @@ SELECT f.* EXCLUDE (event_date), workspace_name, statement_type,
 FROM column_lineage f {JOIN_WORKSPACE} {JOIN_STATEMENT}
 """
 
+TABLE_LINEAGE_METRICS = f"""
+SELECT workspace_name, statement_type AS query_statement_type, executed_by AS query_executed_by,
+       count(*) AS lineage_events, count(DISTINCT source_table_full_name) AS distinct_source_tables,
+       count(DISTINCT target_table_full_name) AS distinct_target_tables,
+       count(DISTINCT f.statement_id) AS distinct_statements
+FROM table_lineage f {JOIN_WORKSPACE} {JOIN_STATEMENT}
+GROUP BY ALL
+"""
+
+TABLE_LINEAGE_ROWS = f"""
+SELECT f.*, workspace_name, statement_type, execution_status AS query_execution_status,
+       executed_by AS query_executed_by, start_time AS query_start_time
+FROM table_lineage f {JOIN_WORKSPACE} {JOIN_STATEMENT}
+"""
+
 _SHORTEST_PATHS = """paths(origin, node, hops) USING KEY (origin, node) AS (
     SELECT node, node, 0 FROM origins
     UNION ALL

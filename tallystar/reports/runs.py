@@ -66,3 +66,13 @@ def etl_update_metrics(spark: SparkSession, source: Source) -> DataFrame:
     return PIPELINE_UPDATES.query(open_tables(spark, source), dimensions).withColumnsRenamed(
         {"pipeline_name": "flow_name", "distinct_pipelines": "distinct_flows"}
     )
+
+
+def task_run_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Each task run period with its workspace, and its job and task as they were defined then."""
+    return TASK_RUNS.rows(open_tables(spark, source))
+
+
+def etl_update_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Each update period with its workspace and its ETL flow as it was defined then."""
+    return PIPELINE_UPDATES.rows(open_tables(spark, source))

@@ -1,6 +1,14 @@
 """The job run reports in plain DuckDB SQL."""
 
-from tallystar.reports.common_sql import JOIN_WORKSPACE, join_cluster, join_job, month
+from tallystar.reports.common_sql import (
+    FLOW_VERSIONS,
+    JOIN_WORKSPACE,
+    TASK_VERSIONS,
+    in_force,
+    join_cluster,
+    join_job,
+    month,
+)
 
 JOB_RUN_METRICS = f"""
 SELECT {month("period_start_time")} AS period_month, workspace_name, j.name AS job_name,
@@ -43,3 +51,42 @@ FROM (
 ) f
 {join_cluster("f.cluster_id", "period_start_time")}
 """
+
+_TASK_PERIODS = f"""job_task_run_timeline f {JOIN_WORKSPACE}
+{join_job("f.job_id", "period_start_time")}
+{in_force(TASK_VERSIONS, "t", "job_id", "f.job_id", "period_start_time")}
+    AND t.task_key = f.task_key"""
+
+TASK_RUN_METRICS = f"""
+SELECT j.name AS job_name, f.task_key, timeout_seconds AS task_timeout_seconds,
+       count(*) AS task_run_periods, count(DISTINCT run_id) AS distinct_task_runs,
+       count(DISTINCT f.job_id) AS distinct_jobs,
+       count(DISTINCT IF(result_state = 'SUCCEEDED', run_id, NULL)) AS success_task_runs,
+       count(DISTINCT IF(result_state = 'FAILED', run_id, NULL)) AS failed_task_runs,
+       avg(execution_duration_seconds) AS avg_execution_duration_s,
+       sum(execution_duration_seconds) AS total_execution_duration_s
+FROM {_TASK_PERIODS} GROUP BY ALL
+"""
+
+TASK_RUN_ROWS = f"""
+SELECT f.*, workspace_name, j.name AS job_name, j.run_as AS job_run_as,
+       depends_on_keys AS task_depends_on_keys, timeout_seconds AS task_timeout_seconds
+FROM {_TASK_PERIODS}
+"""
+
+_UPDATE_PERIODS = f"""pipeline_update_timeline f {JOIN_WORKSPACE}
+{in_force(FLOW_VERSIONS, "flow", "pipeline_id", "f.pipeline_id", "period_start_time")}"""
+
+ETL_UPDATE_METRICS = f"""
+SELECT workspace_name, flow.name AS flow_name, update_type, count(*) AS update_periods,
+       count(DISTINCT update_id) AS distinct_updates, count(DISTINCT f.pipeline_id) AS distinct_flows,
+       count(DISTINCT IF(result_state = 'COMPLETED', update_id, NULL)) AS completed_updates,
+       count(DISTINCT IF(result_state = 'FAILED', update_id, NULL)) AS failed_updates
+FROM {_UPDATE_PERIODS} GROUP BY ALL
+"""
+
+ETL_UPDATE_ROWS = f"""
+SELECT f.*, workspace_name, flow.name AS pipeline_name, pipeline_type,
+       created_by AS pipeline_created_by, run_as AS pipeline_run_as
+FROM {_UPDATE_PERIODS}
+"""

@@ -130,3 +130,13 @@ def data_classification_metrics(spark: SparkSession, source: Source) -> DataFram
     """Findings of sensitive data, with tables and kinds affected, by catalog and schema."""
     dimensions = ["catalog_name", "schema_name"]
     return governance.DATA_CLASSIFICATION.query(open_tables(spark, source), dimensions)
+
+
+def endpoint_usage_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Each serving request with its workspace and what was being served at the time."""
+    return serving.ENDPOINT_USAGE.rows(open_tables(spark, source))
+
+
+def experiment_point_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Each logged value with its workspace, its run and its experiment."""
+    return serving.EXPERIMENT_POINTS.rows(open_tables(spark, source))

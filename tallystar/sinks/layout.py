@@ -18,3 +18,8 @@ def fills_daily_folders(rows: DataFrame) -> bool:
 def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
     """A writer in which small partitions share a task and large ones are split among many."""
     return rows.hint("rebalance", partition).write.partitionBy(partition)
+
+
+def daily_writer(rows: DataFrame, day: str) -> DataFrameWriter:
+    """A writer that partitions by ``day`` if there is enough data. Readers need not know."""
+    return partitioned_writer(rows, day) if fills_daily_folders(rows) else rows.write

@@ -7,13 +7,13 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import utc_day
 from tallystar.plans.model import Model
 from tallystar.session import run_side_by_side
-from tallystar.sinks.layout import fills_daily_folders, partitioned_writer
+from tallystar.sinks.layout import daily_writer
 from tallystar.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ class FolderTarget:
     folder: str
 
     def write(self, name: str, rows: DataFrame) -> None:
-        writer = _writer(rows).option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.folder}/{name}")
+        writer = daily_writer(rows, DAY_COLUMN).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(f"{self.folder}/{name}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{name}")
@@ -57,7 +57,8 @@ class CatalogTarget:
     table_format: str = "parquet"
 
     def write(self, name: str, rows: DataFrame) -> None:
-        _writer(rows).format(self.table_format).saveAsTable(f"{self.namespace}.{name}")
+        writer = daily_writer(rows, DAY_COLUMN).format(self.table_format)
+        writer.mode("overwrite").saveAsTable(f"{self.namespace}.{name}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(f"{self.namespace}.{name}")
@@ -145,9 +146,3 @@ def publish(
     if any(outcome.error for outcome in outcomes):
         raise PublishError(outcomes)
     return outcomes
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Large tables are partitioned by day. Small ones have the same column, but no folders."""
-    writer = partitioned_writer(rows, DAY_COLUMN) if fills_daily_folders(rows) else rows.write
-    return writer.mode("overwrite")

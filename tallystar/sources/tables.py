@@ -70,6 +70,10 @@ class Tables:
         """These tables with some added or swapped, for example by a filtered or renamed view."""
         return Tables(self.spark, lambda name: frames[name] if name in frames else self._find(name))
 
+    def without(self, *names: str) -> Tables:
+        """These tables as if the named ones did not exist."""
+        return Tables(self.spark, lambda name: None if name in names else self._find(name))
+
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
 

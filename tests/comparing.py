@@ -31,8 +31,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """Same columns and same rows in any order. Only floats get any tolerance."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """Same columns and rows in any order, with tolerance for floats only. Returns the row count."""
     expected = run_sql(folder, sql)
     assert sorted(result.columns) == sorted(expected.column_names)
     exact_first = sorted(result.columns, key=lambda name: dict(result.dtypes)[name] == "double")
@@ -40,6 +40,7 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
         _sorted_rows(result.toArrow().select(exact_first)),
         _sorted_rows(expected.select(exact_first)),
     )
+    return expected.num_rows
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
