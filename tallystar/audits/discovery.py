@@ -85,7 +85,8 @@ def orphan_causes(tables: Tables, candidates: Sequence[Relationship]) -> DataFra
 
     evidence = edge_evidence(tables, [loose for c in candidates for loose in loosened(c)])
     full, untimed, by_id = (
-        f"max(orphan_rows) FILTER (WHERE variant = '{name}')" for name in ("full", "untimed", "by_id")
+        f"max(orphan_rows) FILTER (WHERE variant = '{name}')"
+        for name in ("full", "untimed", "by_id")
     )
     return summarize(
         evidence,

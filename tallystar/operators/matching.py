@@ -74,8 +74,8 @@ def attach_matches(
         slot = SLICE
     if slices or not broadcast:
         scattered = f"-1 - pmod(hash({spread_by or at or 0}), {UNMATCHED_SLOTS})"
-        # A bare constant would be folded into the condition and drop out of the join key.
-        helpers["_slot"] = f"IF({can_match(list(pairs), None)}, {slot}, NULL)"
+        # This adds zero, but a bare constant would be folded and so drop out of the join key.
+        helpers["_slot"] = f"{slot} + pmod(hash({', '.join(pairs)}), 1)"
         conditions.append(f"IF({can_match(pairs, when)}, {slot}, {scattered}) = _slot")
 
     members = ", ".join(map(quoted, fields)) or "true AS matched"

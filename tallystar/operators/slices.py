@@ -97,7 +97,8 @@ def _cut_long_histories(history: DataFrame, keys: tuple[str, ...], time: str) ->
         size = level.count()
         if size == 0:
             break
-        slices = TimeSlices((*slices.levels, F.broadcast(level) if size <= BROADCAST_ROWS else level))
+        sized = F.broadcast(level) if size <= BROADCAST_ROWS else level
+        slices = TimeSlices((*slices.levels, sized))
     return slices
 
 

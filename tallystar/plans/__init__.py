@@ -1 +1 @@
-"""The semantic layer: declarations of facts, joins and fields, and the DataFrames they stand for."""
+"""The semantic layer: declared facts, joins and fields, and the DataFrames they stand for."""

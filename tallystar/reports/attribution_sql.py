@@ -28,7 +28,8 @@ GROUP BY ALL
 
 TOP_JOBS_BY_COST = f"""
 SELECT workspace_id,
-       (row_number() OVER (PARTITION BY workspace_id ORDER BY spent DESC, job_id))::INT AS cost_rank,
+       (row_number() OVER (PARTITION BY workspace_id ORDER BY spent DESC, job_id))::INT
+           AS cost_rank,
        job_id, j.name AS job_name, spent AS list_cost_usd
 FROM (
     SELECT workspace_id, job_id, sum(cost) AS spent FROM {PRICED_USAGE}

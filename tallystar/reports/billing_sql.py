@@ -21,8 +21,8 @@ GROUP BY ALL ORDER BY list_cost_usd DESC NULLS LAST
 """
 
 BILLING_GRAND_TOTAL = f"""
-SELECT {USAGE_TOTALS},
-       count(DISTINCT workspace_id) AS distinct_workspaces, count(DISTINCT sku_name) AS distinct_skus
+SELECT {USAGE_TOTALS}, count(DISTINCT workspace_id) AS distinct_workspaces,
+       count(DISTINCT sku_name) AS distinct_skus
 FROM {PRICED_USAGE}
 """
 

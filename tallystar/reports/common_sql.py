@@ -5,7 +5,9 @@ def _winning_versions(table: str, entity: str, others: str) -> str:
     order = ", ".join(f"{column} DESC NULLS LAST" for column in [*others.split(), "delete_time"])
     return f"""(
     SELECT * FROM {table}
-    QUALIFY row_number() OVER (PARTITION BY workspace_id, {entity}, change_time ORDER BY {order}) = 1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY workspace_id, {entity}, change_time ORDER BY {order}
+    )
 )"""
 
 
@@ -22,8 +24,12 @@ WAREHOUSE_VERSIONS = _winning_versions(
     "warehouses", "warehouse_id", "warehouse_name warehouse_type warehouse_size"
 )
 JOB_VERSIONS = _winning_versions("jobs", "job_id", "name creator_id run_as description")
-TASK_VERSIONS = _winning_versions("job_tasks", "job_id, task_key", "depends_on_keys timeout_seconds")
-FLOW_VERSIONS = _winning_versions("pipelines", "pipeline_id", "name pipeline_type created_by run_as")
+TASK_VERSIONS = _winning_versions(
+    "job_tasks", "job_id, task_key", "depends_on_keys timeout_seconds"
+)
+FLOW_VERSIONS = _winning_versions(
+    "pipelines", "pipeline_id", "name pipeline_type created_by run_as"
+)
 _SERVED = "endpoint_name served_entity_name entity_type entity_name entity_version"
 ENTITY_VERSIONS = _winning_versions("served_entities", "served_entity_id", f"endpoint_id {_SERVED}")
 ENDPOINT_VERSIONS = _winning_versions(

@@ -23,12 +23,13 @@ COST_PER_RUN = Field(
 )
 
 _JOB_RUNS = "job_run_timeline.distinct_runs"
+_LINEAGE = "column_lineage.lineage_events"
 
 # The panels of the platform dashboard: shared dimensions, and measures of the facts that have them.
 DASHBOARD_PANELS = {
     "workspace": (
         ["workspace_id", "workspace_name"],
-        ["list_cost_usd", _JOB_RUNS, "node_minutes", "query_count", "column_lineage.lineage_events"],
+        ["list_cost_usd", _JOB_RUNS, "node_minutes", "query_count", _LINEAGE],
     ),
     "cluster_hardware": (
         ["cluster_worker_cores", "worker_pool_cores"],
@@ -36,7 +37,7 @@ DASHBOARD_PANELS = {
     ),
     "warehouse": (
         ["warehouse_size"],
-        ["list_cost_usd", "query_count", "avg_total_duration_ms", "column_lineage.lineage_events"],
+        ["list_cost_usd", "query_count", "avg_total_duration_ms", _LINEAGE],
     ),
     "job": (["job_name"], ["list_cost_usd", _JOB_RUNS, "failed_runs"]),
 }
@@ -63,18 +64,9 @@ def workspace_daily_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Cost, job runs, machine time, statements and lineage per workspace and day."""
     tables = open_tables(spark, source)
     keys = ["workspace_id", "activity_date"]
-    days = PLATFORM.query(
-        tables,
-        keys,
-        [
-            "usage_records",
-            "list_cost_usd",
-            _JOB_RUNS,
-            "node_minutes",
-            "query_count",
-            "column_lineage.lineage_events",
-        ],
-    )
+    usage = ["usage_records", "list_cost_usd"]
+    activity = [_JOB_RUNS, "node_minutes", "query_count", _LINEAGE]
+    days = PLATFORM.query(tables, keys, usage + activity)
     name = shared.WORKSPACE_NAME
     named = star_join(days, [shared.WORKSPACE], tables, [name.expression])
     return named.select(*keys, name.column(), *days.drop(*keys).columns)
@@ -117,7 +109,9 @@ def maintenance_usage_vs_billing(spark: SparkSession, source: Source) -> DataFra
     unit = BILLING_USAGE.dimension("usage_unit")
     reported = TABLE_MAINTENANCE.query(
         tables, ["workspace_id", "start_date", unit], ["operations", "total_usage_quantity"]
-    ).withColumnsRenamed({"start_date": "activity_date", "total_usage_quantity": "reported_quantity"})
+    ).withColumnsRenamed(
+        {"start_date": "activity_date", "total_usage_quantity": "reported_quantity"}
+    )
     billed = BILLING_USAGE.query(
         tables,
         ["workspace_id", "usage_date", unit],
@@ -136,6 +130,8 @@ def ingest_stream_commit_totals(spark: SparkSession, source: Source) -> DataFram
     first_event = Measure("first_event_time", "min(event_time)", "When the stream first appears.")
     last_commit = Measure("last_commit_time", "max(commit_time)", "When it last committed.")
     events = INGEST_STREAMS.query(tables, stream, ["stream_events", first_event])
-    commits = INGEST_COMMITS.query(tables, stream, ["commits", last_commit, "total_committed_bytes"])
+    commits = INGEST_COMMITS.query(
+        tables, stream, ["commits", last_commit, "total_committed_bytes"]
+    )
     both = drill_across([events, commits], stream)
     return both.withColumnRenamed("total_committed_bytes", "committed_bytes")

@@ -65,8 +65,9 @@ GROUP BY ALL
 
 MULTI_FACT_METRIC_QUERY = f"""
 WITH activity AS (
-    SELECT f.*, {month("day")} AS activity_month, workspace_name, warehouse_size, j.name AS job_name,
-           worker_core_count AS cluster_worker_cores, worker_pool_core_count AS worker_pool_cores
+    SELECT f.*, {month("day")} AS activity_month, workspace_name, warehouse_size,
+           j.name AS job_name, worker_core_count AS cluster_worker_cores,
+           worker_pool_core_count AS worker_pool_cores
     FROM {_ACTIVITY} f {JOIN_WORKSPACE} {join_cluster("f.cluster_id", "seen")}
     {join_warehouse("f.warehouse_id", "seen")} {join_job("f.job_id", "seen")}
 )

@@ -27,7 +27,8 @@ _EDGES = {
     "column_lineage": ["workspaces_latest", "query_history"],
 }
 _IN_WINDOW = "seen >= '2026-05-01' AND seen < '2026-07-31'"
-_MATCH_COUNTS = """count(*) FILTER (keyed) AS keyed_rows, count(*) FILTER (hits > 0) AS matched_rows,
+_MATCH_COUNTS = """count(*) FILTER (keyed) AS keyed_rows,
+    count(*) FILTER (hits > 0) AS matched_rows,
     count(*) FILTER (hits > 0) / nullif(count(*) FILTER (keyed), 0) AS keyed_match_rate"""
 _MATCH_RATE = "count(*) FILTER (hits > 0) / nullif(count(*), 0) AS match_rate"
 _ORPHANS = "count(*) FILTER (keyed AND hits = 0) AS orphan_rows"
@@ -217,8 +218,8 @@ GROUPED_IDENTITY_AUDIT = _union(
     f"""SELECT *, base_rows = grouped_rows AS passed FROM (
             SELECT '{fact}' AS model,
                    (SELECT count(*) FROM {_FACTS[fact]} WHERE {_IN_WINDOW}) AS base_rows,
-                   count(DISTINCT [worker_pool_core_count]) AS group_count, count(*) AS grouped_rows,
-                   count(worker_pool_core_count) AS resolved_rows
+                   count(DISTINCT [worker_pool_core_count]) AS group_count,
+                   count(*) AS grouped_rows, count(worker_pool_core_count) AS resolved_rows
             FROM {_FACTS[fact]} f {join_cluster("f.cluster_id", "seen")} WHERE {_IN_WINDOW}
         )"""
     for fact in ("billing_usage", "node_timeline", "query_history")

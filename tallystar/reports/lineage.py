@@ -33,8 +33,8 @@ def lineage_downstream_impact(spark: SparkSession, source: Source) -> DataFrame:
     flows = COLUMN_LINEAGE.fact(open_tables(spark, source)).selectExpr(
         "source_table_full_name AS source", "target_table_full_name AS target"
     )
-    return reach_counts(distinct_edges(flows)).selectExpr(
-        "node AS table_name", "direct AS direct_tables", "reachable AS downstream_tables", "max_hops"
+    return reach_counts(distinct_edges(flows)).withColumnsRenamed(
+        {"node": "table_name", "direct": "direct_tables", "reachable": "downstream_tables"}
     )
 
 

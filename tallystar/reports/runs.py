@@ -26,9 +26,8 @@ def job_success_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each job's runs that succeeded, however many periods they were logged in."""
     runs, successes = JOB_RUNS.measure("distinct_runs"), JOB_RUNS.measure("success_runs")
     rate = ratio("success_rate", successes, runs, "Successful runs over all, unfinished included.")
-    return JOB_RUNS.query(
-        open_tables(spark, source), ["workspace_id", "job_id"], [runs, successes, "failed_runs", rate]
-    )
+    measures = [runs, successes, "failed_runs", rate]
+    return JOB_RUNS.query(open_tables(spark, source), ["workspace_id", "job_id"], measures)
 
 
 def run_cluster_bridge(spark: SparkSession, source: Source) -> DataFrame:

@@ -79,7 +79,8 @@ _UPDATE_PERIODS = f"""pipeline_update_timeline f {JOIN_WORKSPACE}
 
 ETL_UPDATE_METRICS = f"""
 SELECT workspace_name, flow.name AS flow_name, update_type, count(*) AS update_periods,
-       count(DISTINCT update_id) AS distinct_updates, count(DISTINCT f.pipeline_id) AS distinct_flows,
+       count(DISTINCT update_id) AS distinct_updates,
+       count(DISTINCT f.pipeline_id) AS distinct_flows,
        count(DISTINCT IF(result_state = 'COMPLETED', update_id, NULL)) AS completed_updates,
        count(DISTINCT IF(result_state = 'FAILED', update_id, NULL)) AS failed_updates
 FROM {_UPDATE_PERIODS} GROUP BY ALL

@@ -139,7 +139,7 @@ FROM dq_monitoring LEFT JOIN table_owners USING (table_id) GROUP BY ALL
 """
 
 DATA_CLASSIFICATION_METRICS = """
-SELECT catalog_name, schema_name, count(*) AS detections, count(DISTINCT table_id) AS distinct_tables,
-       count(DISTINCT class_tag) AS distinct_class_tags
+SELECT catalog_name, schema_name, count(*) AS detections,
+       count(DISTINCT table_id) AS distinct_tables, count(DISTINCT class_tag) AS distinct_class_tags
 FROM data_classification GROUP BY ALL
 """

@@ -20,13 +20,15 @@ SELECT {month("start_time")} AS start_month, statement_type, compute_type, wareh
        avg(f.total_duration_ms) AS avg_total_duration_ms,
        sum(f.total_duration_ms)::BIGINT AS total_duration_ms,
        avg(execution_duration_ms) AS avg_execution_duration_ms,
-       sum(read_bytes)::BIGINT AS total_read_bytes, sum(produced_rows)::BIGINT AS total_produced_rows
+       sum(read_bytes)::BIGINT AS total_read_bytes,
+       sum(produced_rows)::BIGINT AS total_produced_rows
 FROM {_STATEMENTS}
 GROUP BY ALL
 """
 
 QUERY_HISTORY_ROWS = f"""
-SELECT f.* EXCLUDE (compute, warehouse_id, cluster_id, from_result_cache, cache_origin_statement_id),
+SELECT f.* EXCLUDE (compute, warehouse_id, cluster_id, from_result_cache,
+                    cache_origin_statement_id),
        workspace_name, warehouse_name, warehouse_type, warehouse_size, cluster_name,
        owned_by AS cluster_owner
 FROM {_STATEMENTS}

@@ -63,6 +63,8 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
+    if isinstance(value, list) and all(isinstance(entry, tuple) for entry in value):
+        return sorted(value)  # Arrow gives a map as pairs, whose order means nothing.
     return value
 
 

@@ -49,7 +49,8 @@ def test_the_window_does_not_cut_off_older_versions(spark, frame):
         spark,
         node_timeline=frame(f"{entity}, start_time timestamp", *samples),
         clusters=frame(
-            f"{entity}, owned_by string, change_time timestamp", ("w", "c", "x", datetime(2020, 1, 1))
+            f"{entity}, owned_by string, change_time timestamp",
+            ("w", "c", "x", datetime(2020, 1, 1)),
         ),
     )
     june = TimeWindow(date(2026, 6, 1), date(2026, 7, 1))
@@ -104,7 +105,8 @@ def test_the_release_check_covers_every_model_and_edge(spark, awkward, tmp_path)
 @pytest.mark.parametrize("missing", ["audit", "workspaces_latest"])
 def test_a_missing_table_fails_only_its_own_models(awkward, missing):
     models = [MODELS["audit"], MODELS["dq_monitoring"]]
-    assert rows_of(validate_models(awkward.without(missing), models), "model", "passed", "error") == [
+    report = validate_models(awkward.without(missing), models)
+    assert rows_of(report, "model", "passed", "error") == [
         ("audit", False, f"source table {missing} was not found"),
         ("dq_monitoring", True, None),
     ]

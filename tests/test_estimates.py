@@ -27,7 +27,7 @@ def test_forecast_equals_least_squares(frame, length):
     chance = random.Random(length)
     observations = [("busy", chance.randrange(length), chance.uniform(-5, 90)) for _ in range(200)]
     observations += [("once", 3, 12.5), ("unpriced", 5, None)]
-    design = np.array([[n, *(n % 7 == weekday for weekday in range(7))] for n in range(length + 14)])
+    design = np.array([[n, *(n % 7 == day for day in range(7))] for n in range(length + 14)])
     result = rows_of(forecast(frame, observations, length))
     for key in ("busy", "once", "unpriced"):
         totals = np.zeros(length)

@@ -63,4 +63,5 @@ def test_origins_numbered_in_several_partitions_do_not_collide(frame, configure)
         }
     )
     counts = reach_counts(distinct_edges(frame("source int, target int", *GRAPHS["hub"])))
-    assert rows_of(counts.where("node IN (0, 1, 70)")) == [(0, 70, 70, 1), (1, 1, 71, 2), (70, 0, 0, 0)]
+    hub_and_spokes = counts.where("node IN (0, 1, 70)")
+    assert rows_of(hub_and_spokes) == [(0, 70, 70, 1), (1, 1, 71, 2), (70, 0, 0, 0)]

@@ -82,9 +82,8 @@ def test_a_long_history_is_cut_small_despite_an_outlier(spark, monkeypatch, broa
 def test_running_values_carry_across_slices(frame, strategy, function):
     values = random.Random(2).choices(range(-9, 60), k=40)
     rows = [("a", day(number**2), value) for number, value in enumerate(values)]
-    running = over_earlier_rows(
-        frame("id string, at timestamp, value bigint", *rows), ["id"], "at", function.__name__, "value"
-    )
+    log = frame("id string, at timestamp, value bigint", *rows)
+    running = over_earlier_rows(log, ["id"], "at", function.__name__, "value")
     earlier = [None, *accumulate(values, lambda *pair: function(pair))]
     assert rows_of(running) == [(*row, before) for row, before in zip(rows, earlier)]
 

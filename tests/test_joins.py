@@ -50,7 +50,7 @@ def test_point_in_time_takes_the_version_in_force(frame, strategy):
     fact = frame(FACT, *((row, *values) for row, (values, _) in enumerate(cases)))
     joined = point_in_time_join(fact, history, "version", KEYS, at="at")
     assert joined.columns == [*fact.columns, "version"]
-    assert rows_of(joined, "row", "version.name") == [(n, name) for n, (_, name) in enumerate(cases)]
+    assert rows_of(joined, "row", "version.name") == list(enumerate(name for _, name in cases))
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -67,7 +67,7 @@ def test_point_in_time_equals_brute_force(frame, strategy, seed):
     facts = [(row, chance.choice("abc"), moment()) for row in range(300)]
 
     def in_force(key: str, at: datetime) -> tuple:
-        earlier = in_order(version for version in versions if version[0] == key and version[1] <= at)
+        earlier = in_order(row for row in versions if row[0] == key and row[1] <= at)
         return earlier[-1][2:] if earlier else (None, None)
 
     joined = point_in_time_join(
@@ -110,7 +110,8 @@ def test_scope_and_nested_keys_leave_other_rows_unmatched(frame, strategy):
         lookup_join(fact, history, **options),
         point_in_time_join(fact, history, at="at", **options),
     ):
-        assert rows_of(joined, "row", "found.name") == [(0, "name"), (1, None), (2, None), (3, None)]
+        names = rows_of(joined, "row", "found.name")
+        assert names == [(0, "name"), (1, None), (2, None), (3, None)]
 
 
 def test_interval_join_equals_brute_force(frame, strategy):

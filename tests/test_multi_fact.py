@@ -61,7 +61,9 @@ def test_drill_across_matches_null_with_null(frame):
 
 
 def test_top_per_group_numbers_without_gaps(frame):
-    scores = frame("team string, id int, score int", ("a", 1, 5), ("a", 2, 9), ("a", 3, 5), ("b", 4, 0))
+    scores = frame(
+        "team string, id int, score int", ("a", 1, 5), ("a", 2, 9), ("a", 3, 5), ("b", 4, 0)
+    )
     top = top_per_group(scores, ["team"], [F.desc("score"), F.asc("id")], 2, "place")
     assert rows_of(top, "team", "place", "id") == [("a", 1, 2), ("a", 2, 1), ("b", 1, 4)]
 
@@ -69,7 +71,10 @@ def test_top_per_group_numbers_without_gaps(frame):
 def test_allocations_add_up_to_the_amounts(frame):
     amounts = frame("key string, amount double", ("shared", 8.0), ("unclaimed", -3.0))
     claims = frame(
-        "key string, who string, weight int", ("shared", "x", 3), ("shared", None, 1), ("free", "x", 1)
+        "key string, who string, weight int",
+        ("shared", "x", 3),
+        ("shared", None, 1),
+        ("free", "x", 1),
     )
     assert rows_of(allocate(amounts, claims, ["key"], "amount", "weight", "share")) == [
         ("shared", None, 1, 2.0),

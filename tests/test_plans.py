@@ -79,7 +79,8 @@ def test_a_key_with_a_third_of_all_rows_is_split(spark, configure, plan_of, join
         "id AS key", "timestamp_seconds(0) AS change_time", "TIMESTAMP(NULL) AS delete_time"
     )
     timed = {"at": "at"} if join is point_in_time_join else {}
-    matched = join(fact, history, "v", ["key"], **timed).selectExpr("count(v)", "count(at)", "max(at)")
+    joined = join(fact, history, "v", ["key"], **timed)
+    matched = joined.selectExpr("count(v)", "count(at)", "max(at)")
     assert matched.collect()[0][:2] == (150_000, 150_000)
     assert "skew=true" in plan_of(matched)
 
@@ -100,7 +101,8 @@ def test_a_hot_key_with_a_long_history_is_not_compared_pair_by_pair(spark, plan_
     )
     joined = point_in_time_join(fact, history, "version", ["key"], at="at")
     assert slices.SLICE in plan_of(joined)
-    assert rows_of(joined, "count(*)", "count_if(version.number = id DIV 3)") == [(600_000, 600_000)]
+    right = "count_if(version.number = id DIV 3)"
+    assert rows_of(joined, "count(*)", right) == [(600_000, 600_000)]
 
 
 def test_a_top_list_is_cut_before_the_shuffle(spark, awkward, plan_of):

@@ -115,5 +115,6 @@ def test_tiny_costs_keep_all_their_digits(spark, awkward):
     prices = awkward["list_prices"].withColumn(
         "pricing", F.col("pricing").withField("default", (tiny * 7).cast("decimal(18,6)"))
     )
-    rows = billing.billing_usage_rows(spark, awkward.replace(billing_usage=usage, list_prices=prices))
+    tables = awkward.replace(billing_usage=usage, list_prices=prices)
+    rows = billing.billing_usage_rows(spark, tables)
     assert (Decimal("0.000000000007"),) in rows_of(rows, "list_cost_usd")

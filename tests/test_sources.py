@@ -13,7 +13,7 @@ from tests.comparing import rows_of
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_a_table_may_be_a_partitioned_folder_with_more_columns(spark, awkward, tmp_path, file_format):
+def test_a_table_may_be_partitioned_and_have_more_columns(spark, awkward, tmp_path, file_format):
     usage = awkward["billing_usage"]
     writer = usage.withColumn("extra", F.lit(1)).write.partitionBy("usage_date")
     writer.format(file_format).save(str(tmp_path / "billing_usage"))

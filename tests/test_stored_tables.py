@@ -21,7 +21,8 @@ MAY, JUNE = date(2026, 5, 9), date(2026, 6, 9)
 
 @pytest.fixture(params=["daily", "monthly"])
 def table(request, spark, tmp_path) -> StoredTable:
-    return StoredTable(spark, str(tmp_path / "t"), SCHEMA, ["id"], "day", request.param == "monthly")
+    monthly = request.param == "monthly"
+    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], "day", monthly)
 
 
 def data_files(table: StoredTable, partitions: str = "*") -> set[Path]:
@@ -115,7 +116,8 @@ def test_merged_windows_equal_those_built_at_once(spark, awkward, frame, tmp_pat
     windows = VersionWindows(spark, str(tmp_path), "jobs")
     for delivery in (versions[:15], versions[15:35], versions[35:]):
         windows.merge(frame(jobs.schema.toDDL(), *delivery))
-    assert rows_of(windows.read()) == rows_of(validity_windows(dedupe_versions(jobs, entity), entity))
+    at_once = validity_windows(dedupe_versions(jobs, entity), entity)
+    assert rows_of(windows.read()) == rows_of(at_once)
     files = set(tmp_path.rglob("*.parquet"))
     windows.merge(jobs)
     assert set(tmp_path.rglob("*.parquet")) == files
