@@ -1,33 +1,34 @@
 """Evidence for edges: how many fact rows have a key, find a match, or find several.
 
-Matches are counted and never produced, so measuring a many-to-many edge costs no more than
-measuring a sound one. Edges are measured together: one join serves all those into small
-dimensions, without shuffling any fact, and one more all those into large ones.
+Each dimension is first reduced to the number of rows it offers per key and time. Matches are thus
+counted and never produced, and measuring a many-to-many edge costs no more than a sound one.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallystar.functions.names import text
-from tallystar.operators.frames import fits_broadcast, literal_rows, stack, summarize
-from tallystar.operators.matching import VALID_FROM, VALID_TO, attach_matches, can_match
-from tallystar.operators.slices import TimeSlices
-from tallystar.plans.edges import Edge, Interval, Lookup, star_join
+from tallystar.functions.names import quoted, text
+from tallystar.operators.frames import fits_broadcast, stack, summarize
+from tallystar.operators.matching import attach_matches, can_match
+from tallystar.plans.edges import Edge, Lookup, star_join
 from tallystar.sources.tables import Tables
 
+# Many more joins in one stage would generate a method too long for the JVM to compile.
+EDGES_PER_SCAN = 8
+
 _COUNTS = {
     "fact_rows": "sum(_rows)",
-    "keyed_rows": "sum(IF(_side IS NULL, 0, _rows))",
-    "matched_rows": "sum(IF(_found.matches > 0, _rows, 0))",
-    "rows_multi": "sum(IF(_found.matches > 1, _rows, 0))",
-    "total_matches": "coalesce(sum(_found.matches * _rows), 0)",
-    "max_matches": "coalesce(max(_found.matches), 0)",
+    "keyed_rows": "sum(IF({keyed}, _rows, 0))",
+    "matched_rows": "sum(IF({matches} > 0, _rows, 0))",
+    "rows_multi": "sum(IF({matches} > 1, _rows, 0))",
+    "total_matches": "sum({matches} * _rows)",
+    "max_matches": "max({matches})",
 }
 _VERDICTS = {
     "orphan_rows": "keyed_rows - matched_rows",
@@ -85,12 +86,14 @@ def edge_evidence(
     whole key; ``matched_rows`` and ``orphan_rows`` among them; ``rows_multi``, ``max_matches``
     and ``total_matches``; the ``extra_rows`` that a plain left join would add; ``match_rate`` and
     ``keyed_match_rate``; and a ``status`` of "validated", "many-to-many", or "invalid" if nothing
-    matches at all. Keys are compared as text.
+    matches at all. The edges of one fact share a scan of it.
     """
-    groups = defaultdict(list)
+    per_fact = defaultdict(list)
     for candidate in candidates:
-        groups[fits_broadcast(tables[candidate.edge.table])].append(candidate)
-    return stack(_measured(tables, group, by, small) for small, group in groups.items())
+        per_fact[candidate.fact_table].append(candidate)
+    scans = (scan for group in per_fact.values() for scan in batched(group, EDGES_PER_SCAN))
+    counted = stack(_count_matches(tables, scan, by) for scan in scans)
+    return counted.selectExpr("*", *(f"{value} AS {name}" for name, value in _VERDICTS.items()))
 
 
 def parent_load(tables: Tables, candidates: Sequence[Relationship]) -> DataFrame:
@@ -98,11 +101,10 @@ def parent_load(tables: Tables, candidates: Sequence[Relationship]) -> DataFrame
 
     def profile(candidate: Relationship) -> DataFrame:
         edge = candidate.edge
-        fact = star_join(tables[candidate.fact_table], candidate.via, tables, edge.inputs)
         parents = edge.dimension(tables)
         if isinstance(edge, Lookup):
             parents = parents.select(*edge.row_key).distinct()
-        keyed = fact.where(can_match(edge.on, edge.when))
+        keyed = _fact_of(tables, [candidate]).where(can_match(edge.on, edge.when))
         joined = edge.join(keyed, parents, columns=edge.row_key).where(f"{edge.name} IS NOT NULL")
         parent = [f"{edge.name}.{column}" for column in edge.row_key]
         return summarize(joined, parent, children="count(*)").selectExpr(
@@ -117,82 +119,49 @@ def parent_load(tables: Tables, candidates: Sequence[Relationship]) -> DataFrame
     return stack(map(profile, candidates))
 
 
-def _measured(
-    tables: Tables, candidates: Sequence[Relationship], by: Sequence[str], small: bool
+def _fact_of(tables: Tables, candidates: Sequence[Relationship]) -> DataFrame:
+    """The candidates' common fact, with any edges that their keys come through."""
+    via = {edge.name: edge for candidate in candidates for edge in candidate.via}
+    inputs = (value for candidate in candidates for value in candidate.edge.inputs)
+    return star_join(tables[candidates[0].fact_table], list(via.values()), tables, inputs)
+
+
+def _count_matches(
+    tables: Tables, candidates: Sequence[Relationship], by: Sequence[str]
 ) -> DataFrame:
-    """Join the probes of all candidates to the coverage of all their dimensions, and count."""
-    keys = [f"_part_{index}" for index in range(max(len(c.edge.keys) for c in candidates))]
-    on = ["_side", *keys]
-    sides = [_dimension_side(candidate.edge) for candidate in candidates]
-    side_numbers = [sides.index(side) for side in sides]
-    coverages = {n: _coverage(tables, sides[n], n, keys) for n in dict.fromkeys(side_numbers)}
-
-    probes = _probes(tables, candidates, side_numbers, keys, by)
-    if small:
-        probes = probes.withColumn("_rows", F.lit(1))
+    edges = [candidate.edge for candidate in candidates]
+    dimensions = [edge.dimension(tables) for edge in edges]
+    coverages = [edge.coverage(dimension) for edge, dimension in zip(edges, dimensions)]
+    small = [fits_broadcast(coverage) for coverage in coverages]
+
+    # Only keys, times and scopes matter. Before any shuffle, rows equal in those become one.
+    used = dict.fromkeys(v for e in edges for v in (*e.keys.values(), e.time, e.when or "true"))
+    probe = {value: f"_probe_{index}" for index, value in enumerate(used)}
+    columns = [*map(quoted, by), *(f"{value} AS {name}" for value, name in probe.items())]
+    fact = _fact_of(tables, candidates)
+    if all(small):
+        rows = fact.selectExpr(*columns, "1L AS _rows")
     else:
-        probes = summarize(probes, probes.columns, _rows="count(*)")
-
-    ranged = [rows for number, rows in coverages.items() if isinstance(sides[number], Interval)]
-    slices = TimeSlices.find(stack(ranged), on, VALID_FROM, probes) if ranged else None
-    coverage = stack(coverages.values())
-    matched = attach_matches(
-        probes, coverage, "_found", on, ["matches"], broadcast=small, at="_at", slices=slices
-    )
-    if not by:
-        weightless = ({"_edge": number, "_rows": 0} for number in range(len(candidates)))
-        matched = stack([matched, literal_rows(tables.spark, weightless, "_edge int, _rows int")])
-
-    described = (
-        f"elt(_edge + 1, {', '.join(text(c.description[name]) for c in candidates)}) AS {name}"
-        for name in candidates[0].description
-    )
-    verdicts = (f"{verdict} AS {name}" for name, verdict in _VERDICTS.items())
-    counted = summarize(matched, ["_edge", *by], **_COUNTS)
-    return counted.selectExpr(*described, *by, *_COUNTS, *verdicts)
-
-
-def _coverage(tables: Tables, side: Edge, number: int, keys: Sequence[str]) -> DataFrame:
-    parts = (f"{part} AS {key}" for key, part in zip(keys, _as_text(side.keys, keys)))
-    covered = side.coverage(side.dimension(tables))
-    return covered.selectExpr(f"{number} AS _side", *parts, "matches", VALID_FROM, VALID_TO)
-
-
-def _dimension_side(edge: Edge) -> Edge:
-    """An edge without its fact's part, so that edges into the same rows compare equal."""
-    untied = {"at": ""} if hasattr(edge, "at") else {}
-    return replace(edge, name="", on=list(edge.keys), when=None, children=(), **untied)
-
-
-def _as_text(parts: Iterable[str], keys: Sequence[str]) -> list[str]:
-    """Key columns as text, padded so that keys of any length fit the same columns."""
-    written = [f"CAST({part} AS STRING)" for part in parts]
-    return written + ["''"] * (len(keys) - len(written))
-
-
-def _probes(
-    tables: Tables,
-    candidates: Sequence[Relationship],
-    sides: Sequence[int],
-    keys: Sequence[str],
-    by: Sequence[str],
-) -> DataFrame:
-    """One narrow row per fact row and edge. Rows that cannot match are all null, so they merge."""
-    per_fact = defaultdict(dict)
-    for number, candidate in enumerate(candidates):
-        per_fact[candidate.fact_table][number] = candidate
-
-    def probe(number: int, edge: Edge) -> str:
-        parts = [sides[number], *_as_text(edge.keys.values(), keys), f"TIMESTAMP({edge.time})"]
-        keyed = can_match(edge.on, edge.when)
-        return ", ".join([str(number), *(f"IF({keyed}, {part}, NULL)" for part in parts)])
-
-    def scan(table: str, group: dict[int, Relationship]) -> DataFrame:
-        via = {edge.name: edge for candidate in group.values() for edge in candidate.via}
-        inputs = (value for candidate in group.values() for value in candidate.edge.inputs)
-        fact = star_join(tables[table], list(via.values()), tables, inputs)
-        rows = ", ".join(probe(number, candidate.edge) for number, candidate in group.items())
-        columns = ", ".join(["_edge", "_side", *keys, "_at"])
-        return fact.selectExpr(*by, f"stack({len(group)}, {rows}) AS ({columns})")
-
-    return stack(scan(table, group) for table, group in per_fact.items())
+        rows = summarize(fact, columns, _rows="count(*)")
+
+    results = []
+    for index, (candidate, edge) in enumerate(zip(candidates, edges)):
+        keys = {column: probe[value] for column, value in edge.keys.items()}
+        when, found = probe[edge.when or "true"], f"_found_{index}"
+        rows = attach_matches(
+            rows,
+            coverages[index],
+            found,
+            keys,
+            ["matches"],
+            broadcast=small[index],
+            when=when,
+            at=probe[edge.time],
+            slices=edge.coverage_slices(dimensions[index], fact),
+        )
+        terms = {"keyed": can_match(keys, when), "matches": f"{found}.matches"}
+        fields = {name: text(value) for name, value in candidate.description.items()}
+        fields |= {name: f"coalesce({count.format(**terms)}, 0)" for name, count in _COUNTS.items()}
+        results.append(f"struct({', '.join(f'{v} AS {name}' for name, v in fields.items())})")
+    totals = summarize(rows, by, _edges=f"array({', '.join(results)})")
+    return totals.selectExpr(*by, "inline(_edges)")

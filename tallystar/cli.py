@@ -7,6 +7,7 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.audits.release import validate_models
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.run(options)
-    except (ValueError, MissingTableError) as error:
+    except (ValueError, MissingTableError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
 

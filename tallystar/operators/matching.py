@@ -58,6 +58,8 @@ def attach_matches(
     With ``at``, a row matches only while ``[_valid_from, _valid_to)`` holds that time.
     ``broadcast`` is the outcome of the caller's size check.
     """
+    if name in fact.columns:
+        raise ValueError(f"the join {name} needs another name: the fact has such a column")
     pairs = key_pairs(on)
     helpers = {f"_key_{index}": column for index, column in enumerate(pairs)}
     conditions = [f"({pairs[column]}) = {helper}" for helper, column in helpers.items()]

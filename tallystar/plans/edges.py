@@ -27,6 +27,7 @@ from tallystar.operators.joins import (
     point_in_time_join,
 )
 from tallystar.operators.matching import VALID_FROM, VALID_TO, Keys, key_pairs
+from tallystar.operators.slices import TimeSlices
 from tallystar.sources.tables import Tables
 
 # The one instant at which edges without a time are matched and at which their rows begin.
@@ -92,6 +93,10 @@ class Edge(ABC):
     def coverage(self, dimension: DataFrame) -> DataFrame:
         """How many rows match each key (``matches``), over disjoint windows of time."""
 
+    def coverage_slices(self, dimension: DataFrame, fact: DataFrame) -> TimeSlices | None:
+        """Slices for joining ``fact`` to the coverage, where a key can have many windows."""
+        return None
+
     def _covered(
         self, rows: DataFrame, matches: str, start: str = TIMELESS, end: str = "NULL"
     ) -> DataFrame:
@@ -200,6 +205,9 @@ class Interval(Edge):
         depths = validity_windows(window_depth(dimension, keys, self.start, self.end), keys)
         return self._covered(depths, "depth", CHANGE_TIME, NEXT_CHANGE_TIME)
 
+    def coverage_slices(self, dimension: DataFrame, fact: DataFrame) -> TimeSlices | None:
+        return TimeSlices.find(dimension, list(self.keys), self.start, matched_with=fact)
+
 
 def star_join(
     fact: DataFrame, edges: Sequence[Edge], tables: Tables, expressions: Iterable[str]

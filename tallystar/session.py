@@ -27,6 +27,9 @@ DEFAULT_SETTINGS = {
     # One audit generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, and a long chain of joins can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Let Spark drop the checkpoints of finished batches, which a stream would otherwise pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs several JVM calls for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
