@@ -17,15 +17,15 @@ from tallystar.plans.edges import Lookup
 from tallystar.sources.tables import Tables
 
 # Columns whose names end like this may refer to another table.
-REFERENCE_SUFFIXES = ("_id", "_name", "_type")
+KEY_SUFFIXES = ("_id", "_name", "_type")
 
 
-def candidate_references(
+def candidate_foreign_keys(
     tables: Tables, facts: Sequence[str], dimension_ids: Mapping[str, str]
 ) -> DataFrame:
     """Which columns of the facts hold values of which ``{dimension: id column}``.
 
-    Every text column with a name like a reference is tried, nested ones too, against every
+    Every text column with a name like a key is tried, nested ones too, against every
     dimension. A pair with anything in common gives a row: its ``filled_rows`` and
     ``distinct_values``, how many of each are ``known`` to the dimension, and the ``known_share``
     of rows. All values go through one join, once per column they occur in, so the work grows
@@ -39,7 +39,7 @@ def candidate_references(
         )
 
     column = ["table_name", "column_name"]
-    used = stack(values(name, list(_reference_paths(tables[name].schema))) for name in facts)
+    used = stack(values(name, list(_key_like_columns(tables[name].schema))) for name in facts)
     used = summarize(used.where("value IS NOT NULL"), [*column, "value"], uses="count(*)")
     ids = stack(values(name, [key]) for name, key in dimension_ids.items())
     # A value has at most one owner per dimension, so this list is as short as dimension_ids.
@@ -98,9 +98,9 @@ def orphan_causes(tables: Tables, candidates: Sequence[Relationship]) -> DataFra
     )
 
 
-def _reference_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
+def _key_like_columns(schema: StructType, prefix: str = "") -> Iterator[str]:
     for field in schema:
         if isinstance(field.dataType, StructType):
-            yield from _reference_paths(field.dataType, f"{prefix}{field.name}.")
-        elif isinstance(field.dataType, StringType) and field.name.endswith(REFERENCE_SUFFIXES):
+            yield from _key_like_columns(field.dataType, f"{prefix}{field.name}.")
+        elif isinstance(field.dataType, StringType) and field.name.endswith(KEY_SUFFIXES):
             yield prefix + field.name

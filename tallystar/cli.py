@@ -1,11 +1,11 @@
-"""The command line: describe, query, report, publish and validate."""
+"""The command line: describe, query, report, publish, validate and stream."""
 
 from __future__ import annotations
 
 import argparse
 import sys
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from tallystar.sinks.publish import (
     select_models,
 )
 from tallystar.sources.tables import MissingTableError, Tables
+from tallystar.streaming.catalog import STREAM_INPUTS, build_job
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -79,7 +80,12 @@ def _report(options: argparse.Namespace) -> int:
 
 
 def _publish(options: argparse.Namespace) -> int:
-    target = options.to_folder or options.to_catalog
+    if options.to_folder:
+        target = FolderTarget(options.to_folder, options.since)
+    elif options.since:
+        raise ValueError("--since needs --to-folder")
+    else:
+        target = CatalogTarget(options.to_catalog)
     try:
         outcomes = publish(
             _tables(options), MODELS.values(), target, only=options.only, dry_run=options.dry_run
@@ -98,6 +104,13 @@ def _validate(options: argparse.Namespace) -> int:
     return int(not report.where("NOT passed").isEmpty())
 
 
+def _stream(options: argparse.Namespace) -> int:
+    job = build_job(options.name, _tables(options), options.landing, options.table, options.monthly)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job.start(**trigger).awaitTermination()
+    return 0
+
+
 def _tables(options: argparse.Namespace) -> Tables:
     spark = SparkSession.getActiveSession() or create_session()
     if options.folder:
@@ -156,9 +169,17 @@ def _parser() -> argparse.ArgumentParser:
 
     publisher = command(_publish, "store each model's enriched rows", source, only)
     target = publisher.add_mutually_exclusive_group(required=True)
-    target.add_argument("--to-folder", type=FolderTarget, help="folder for Parquet tables")
-    target.add_argument("--to-catalog", type=CatalogTarget, help="existing catalog namespace")
+    target.add_argument("--to-folder", help="folder for Parquet tables")
+    target.add_argument("--to-catalog", help="existing catalog namespace")
+    publisher.add_argument("--since", type=date.fromisoformat, help="keep the days before this")
     publisher.add_argument("--dry-run", action="store_true", help="only list the target tables")
 
     command(_validate, "check that joins keep every fact row once", source, only, window, output)
+
+    stream = command(_stream, "keep a stored table current from landing files", source)
+    stream.add_argument("name", choices=STREAM_INPUTS)
+    stream.add_argument("--landing", required=True, help="folder with a subfolder for each log")
+    stream.add_argument("--table", required=True, help="folder of the stored table")
+    stream.add_argument("--monthly", action="store_true", help="partition a new table by month")
+    stream.add_argument("--every", help="interval, such as '10 minutes'; default: catch up, stop")
     return parser

@@ -24,7 +24,7 @@ from tallystar.plans.model import Model
 
 USAGE_TIME = "usage_start_time"
 
-# The products for which each id in usage_metadata is a real reference.
+# The products for which each id in usage_metadata really is a foreign key.
 CLUSTER_PRODUCTS = "billing_origin_product IN ('JOBS', 'ALL_PURPOSE', 'DLT')"
 JOB_PRODUCTS = "billing_origin_product = 'JOBS'"
 PIPELINE_PRODUCTS = "billing_origin_product = 'DLT'"

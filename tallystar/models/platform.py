@@ -59,7 +59,7 @@ def conform(model: Model) -> Model:
 
 
 def _entity_id(edge: Edge, id_column: str) -> Dimension:
-    """The id on the fact row itself, which needs no join, wherever it is a real reference."""
+    """The id on the fact row itself, which needs no join, wherever it really is a foreign key."""
     value = edge.keys[id_column]
     scoped = f"IF({edge.when}, {value}, NULL)" if edge.when else value
     return Dimension(id_column, scoped, f"Id of the {edge.name}, known to its table or not.")

@@ -9,8 +9,8 @@ share these arguments:
 ``columns``
     The dimension columns to carry; all by default.
 ``when``
-    A condition on the fact. Other rows stay, unmatched: use it where a key is only a real
-    reference for some kinds of row.
+    A condition on the fact. Other rows stay, unmatched: use it where a key is only
+    valid for some kinds of row.
 ``extend``
     Enriches the dimension rows before they meet the fact, which is how snowflake chains are
     built. The columns it adds are carried too, and the fact is still joined only once.

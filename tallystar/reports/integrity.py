@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.audits import profiles
-from tallystar.audits.discovery import candidate_references, orphan_causes
+from tallystar.audits.discovery import candidate_foreign_keys, orphan_causes
 from tallystar.audits.evidence import Relationship, edge_evidence, parent_load, relationships
 from tallystar.audits.identity import grouped_identity, row_identity
 from tallystar.audits.ledger import write_ledger
@@ -113,7 +113,7 @@ def foreign_key_candidates(spark: SparkSession, source: Source) -> DataFrame:
     """The fact columns whose values occur as some dimension's ids: edges worth measuring."""
     ids = {found.edge.table: list(found.edge.keys)[-1] for found in CORE_EDGES}
     facts = [model.name for model in CORE_MODELS]
-    return candidate_references(open_tables(spark, source), facts, ids)
+    return candidate_foreign_keys(open_tables(spark, source), facts, ids)
 
 
 def edge_match_multiplicity(spark: SparkSession, source: Source) -> DataFrame:

@@ -24,12 +24,12 @@ _OUTCOMES = "model string, target_table string, status string, error string"
 _CONTENTS = "target_table string, row_count bigint, named_rows bigint, day_count bigint"
 
 
-def publish_models(spark: SparkSession, source: Source, target: Target | None = None) -> DataFrame:
-    """Publish the core and data governance models; report each one's status and stored contents.
+def publish_models(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
+    """Publish the core and governance models to ``folder``; report their status and contents.
 
     A model that fails, say for want of its source, has an ``error`` here and no counts.
     """
-    target = target or FolderTarget(fresh_folder(spark, "published"))
+    target = FolderTarget(folder or fresh_folder(spark, "published"))
     try:
         outcomes = publish(open_tables(spark, source), PUBLISHED_MODELS, target)
     except PublishError as failure:

@@ -18,15 +18,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every dimension partition measures less than this, hash it instead of sorting the fact.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # One audit generates more classes than the default cache of 100 holds.
+    # Compile generated code once: across stages, queries and the sessions that streams run in.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles a longer method, and a long chain of joins can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Let Spark drop the checkpoints of finished batches, which a stream would otherwise pile up.
@@ -35,6 +37,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local session runs many tiny tasks, and each would otherwise clear pages of up to 64 MB.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,7 +50,7 @@ def create_session(
     """Start a session with the defaults above. Results do not depend on any of them."""
     builder = SparkSession.builder.appName("tallystar")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -54,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallystar-")
     if not context.getCheckpointDir():
@@ -80,3 +88,7 @@ def run_side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from tallystar.functions.calendar import utc_day
 from tallystar.plans.model import Model
 from tallystar.session import run_side_by_side
-from tallystar.sinks.layout import daily_writer
+from tallystar.sinks.layout import daily_writer, partitioned_writer
+from tallystar.sources.files import Location
 from tallystar.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -37,13 +39,21 @@ class FolderTarget:
     """Parquet tables in subfolders of ``folder``.
 
     Spark clears the old copy when the write starts, and commits no file of a write that fails.
+    With ``since``, a table that is already partitioned by day has only the days from then on
+    read, joined and replaced, and keeps its old copy if that fails.
     """
 
     folder: str
+    since: date | None = None
 
     def write(self, name: str, rows: DataFrame) -> None:
-        writer = daily_writer(rows, DAY_COLUMN).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(f"{self.folder}/{name}")
+        path = f"{self.folder}/{name}"
+        if self.since and Location(rows.sparkSession, path).has(f"{DAY_COLUMN}=*"):
+            recent = rows.where(F.col(DAY_COLUMN) >= self.since)
+            writer, scope = partitioned_writer(recent, DAY_COLUMN), "dynamic"
+        else:
+            writer, scope = daily_writer(rows, DAY_COLUMN), "static"
+        writer.option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{name}")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.schemas import DIMENSION_TABLES, ENTITY_KEYS
 from tallystar.sources.tables import Tables
 
+_LANDED = "ingestion_date"
 _PRICED_USAGE = {
     "record_id": "string",
     "usage_date": "date",
@@ -29,6 +34,11 @@ _PRICED_USAGE = {
 }
 
 
+def first_of_month(day: date) -> date:
+    """The batch of a landing day, where usage is applied month by month."""
+    return day.replace(day=1)
+
+
 class PricedUsage:
     """Every usage record once, with its cost, stored under the day of its usage."""
 
@@ -41,9 +51,24 @@ class PricedUsage:
         priced = BILLING_USAGE.rows(tables.replace(billing_usage=landed), list(_PRICED_USAGE))
         self._table.upsert(priced)
 
+    def catch_up(self, tables: Tables, batch_of: Callable[[date], date] = first_of_month) -> None:
+        """Apply the usage that has landed since the last run, oldest batch first.
+
+        ``batch_of`` maps a landing day to the first day of its batch. The table itself records
+        how far the last run came. Its newest batch is applied again, because that may have been
+        cut short or have grown since.
+        """
+        self._table.recover()
+        usage = BILLING_USAGE.fact(tables)
+        (newest,) = self.read().agg(F.max(_LANDED)).first()
+        pending = usage.where(F.col(_LANDED) >= batch_of(newest)) if newest else usage
+        days = sorted(day for (day,) in pending.select(_LANDED).distinct().collect())
+        for _, batch in groupby(days, batch_of):
+            self.refresh(usage.where(F.col(_LANDED).isin(list(batch))), tables)
+
     def read(self) -> DataFrame:
         """The stored records."""
-        return self._table.read().select(*_PRICED_USAGE)
+        return self._table.read()
 
 
 class VersionWindows:

@@ -1,11 +1,13 @@
 """The command line."""
 
 import shlex
+import shutil
 
 import pytest
 
 from tallystar import MODELS, Tables
 from tallystar.cli import main
+from tallystar.streaming.catalog import STREAM_INPUTS
 from tests.comparing import rows_of
 
 
@@ -55,3 +57,12 @@ def test_exit_codes(run, tmp_path):
     assert code == 1 and "ok      job_run_timeline_metrics" in text
     assert run("validate --only job_run_timeline")[0] == 0
     assert run("validate --only audit")[0] == 1
+
+
+@pytest.mark.parametrize("name", STREAM_INPUTS)
+def test_stream_catches_up_and_stops(run, spark, sample_folder, tmp_path, name):
+    for log in STREAM_INPUTS[name]:
+        (tmp_path / log).mkdir()
+        shutil.copy(f"{sample_folder}/{log}.parquet", tmp_path / log)
+    assert run(f"stream {name} --landing {tmp_path} --table {tmp_path}/stored --monthly")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/stored").count() > 0

@@ -1,5 +1,6 @@
 """Publishing models and exporting annotated results."""
 
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -53,6 +54,18 @@ def test_a_selection_replaces_its_tables_and_touches_no_other(spark, awkward, tm
     assert data_files(tmp_path / "job_run_timeline_metrics") == untouched
 
 
+def test_recent_days_can_be_republished_alone(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "DAILY_FOLDER_BYTES", 0)
+    target = FolderTarget(str(tmp_path), since=date(2026, 7, 1))
+    earlier = awkward["audit"].where("event_time < '2026-07-20' OR event_time IS NULL")
+    publish(awkward.replace(audit=earlier), SOME, target, only="audit")
+    june = set(tmp_path.glob("*/activity_date=2026-06*/*.parquet"))
+    publish(awkward, SOME, target, only="audit")
+    assert june and june < data_files(tmp_path)
+    stored = target.read(spark, "audit_metrics").drop("activity_date")
+    assert rows_of(stored) == rows_of(MODELS["audit"].rows(awkward))
+
+
 @pytest.mark.parametrize("only", ["unknown", "", " , "])
 def test_an_empty_selection_is_an_error(awkward, tmp_path, only):
     with pytest.raises(ValueError, match="matches no model"):
@@ -79,7 +92,7 @@ def test_failures_leave_no_table_and_are_raised_after_all_were_tried(awkward, tm
 
 
 def test_the_status_report_describes_what_was_stored(spark, sample_folder, tmp_path):
-    report = publishing.publish_models(spark, sample_folder, FolderTarget(str(tmp_path)))
+    report = publishing.publish_models(spark, sample_folder, str(tmp_path))
     times = {
         "billing_usage": "usage_start_time",
         "job_run_timeline": "period_start_time",

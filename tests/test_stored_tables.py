@@ -109,6 +109,22 @@ def test_priced_usage_does_not_depend_on_how_batches_are_cut(spark, awkward, tmp
     assert rows_of(stored) == rows_of(BILLING_USAGE.rows(awkward, stored.columns).distinct())
 
 
+def test_catching_up_resumes_with_the_batch_that_was_cut_short(spark, awkward, tmp_path):
+    usage = awkward["billing_usage"]
+    stopped = PricedUsage(spark, str(tmp_path), monthly=True)
+    stopped.refresh(usage.where("ingestion_date <= '2026-06-01'"), awkward)
+
+    class Recording(PricedUsage):
+        def refresh(self, landed, tables):
+            months.extend(rows_of(landed.selectExpr("month(ingestion_date)").distinct()))
+            super().refresh(landed, tables)
+
+    months = []
+    Recording(spark, str(tmp_path)).catch_up(awkward)
+    assert months == [(6,), (7,)]
+    assert rows_of(stopped.read(), "record_id") == rows_of(usage.select("record_id").distinct())
+
+
 def test_merged_windows_equal_those_built_at_once(spark, awkward, frame, tmp_path):
     jobs, entity = awkward["jobs"], ["workspace_id", "job_id"]
     versions = rows_of(jobs)

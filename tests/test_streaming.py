@@ -97,3 +97,14 @@ def test_lineage_finds_its_statement_whichever_comes_first(streamed, awkward_fol
                   statement_type AS query_statement_type, executed_by AS query_executed_by
            FROM column_lineage LEFT JOIN query_history USING (workspace_id, statement_id)""",
     )
+
+
+def test_a_model_enriches_a_stream_directly(spark, awkward, tmp_path):
+    awkward["billing_usage"].write.parquet(str(tmp_path / "landed"))
+    usage = read_stream(spark, "billing_usage", str(tmp_path / "landed"))
+    columns = ["record_id", "list_cost_usd", "job_name"]
+    writer = BILLING_USAGE.rows(awkward.replace(billing_usage=usage), columns).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/rows").awaitTermination()
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    assert rows_of(stored) == rows_of(BILLING_USAGE.rows(awkward, columns))
