@@ -106,8 +106,10 @@ def _validate(options: argparse.Namespace) -> int:
 
 def _stream(options: argparse.Namespace) -> int:
     job = build_job(options.name, _tables(options), options.landing, options.table, options.monthly)
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.start(**trigger).awaitTermination()
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
     return 0
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT none.* FROM (SELECT CAST(NULL AS STRUCT<{schema}>) AS none) LIMIT 0")
 
 
+def days_in(frame: DataFrame, day: str) -> set[date | None]:
+    """The different values of a date expression. The calendar bounds them, whatever the data."""
+    return {value for (value,) in frame.selectExpr(day).distinct().collect()}
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark sizes ``frame`` within the session's broadcast threshold."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()

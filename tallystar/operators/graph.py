@@ -61,16 +61,21 @@ def root_paths(edges: DataFrame) -> DataFrame:
 
 
 def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Spread until nothing is fresh. Finished blocks are set aside, so late hops move few rows."""
+    """Spread until nothing is fresh.
+
+    Each time the depth has doubled, finished blocks are set aside, so late hops move few rows.
+    """
     state = origins.selectExpr("*", "seen AS fresh", "0 AS hops")
     finished = []
     for hop in count(1):
         state = _advance(state, edges, hop)
-        if hop % HOPS_PER_CHECKPOINT == 0:
-            state = materialize(state)
-            moving = state.where("fresh <> 0").select("block")
-            if moving.isEmpty():
-                break
+        if hop % HOPS_PER_CHECKPOINT:
+            continue
+        state = materialize(state)
+        moving = state.where("fresh <> 0").select("block")
+        if moving.isEmpty():
+            break
+        if hop == HOPS_PER_CHECKPOINT * 2 ** len(finished):
             finished.append(state.join(moving, "block", "left_anti"))
             state = state.join(moving, "block", "left_semi")
     return stack([*finished, state]).drop("fresh")

@@ -31,7 +31,7 @@ _SLICES_PER_LEVEL = 2**20
 # A level is one row of a key and four numbers per long history, so this many take a few megabytes.
 BROADCAST_ROWS = 50_000
 
-# Pairing a megabyte with a megabyte takes less time than the job that looks for long histories.
+# Pairing a megabyte with a megabyte takes seconds at the very worst: too little to run a job for.
 HARMLESS_BYTE_PAIRS = 2**20 * 2**20
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import utc_day
 from tallystar.models.billing import BILLING_USAGE
+from tallystar.operators.frames import days_in
 from tallystar.operators.history import (
     CHANGE_TIME,
     NEXT_CHANGE_TIME,
@@ -62,8 +63,7 @@ class PricedUsage:
         usage = BILLING_USAGE.fact(tables)
         (newest,) = self.read().agg(F.max(_LANDED)).first()
         pending = usage.where(F.col(_LANDED) >= batch_of(newest)) if newest else usage
-        days = sorted(day for (day,) in pending.select(_LANDED).distinct().collect())
-        for _, batch in groupby(days, batch_of):
+        for _, batch in groupby(sorted(days_in(pending, _LANDED)), batch_of):
             self.refresh(usage.where(F.col(_LANDED).isin(list(batch))), tables)
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ new contents are therefore staged in full first, and the next run finishes what
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.operators.frames import no_rows
+from tallystar.operators.frames import days_in, no_rows
 from tallystar.operators.history import greatest_rows
 from tallystar.session import materialize
 from tallystar.sinks.layout import partitioned_writer
@@ -55,6 +55,16 @@ class StoredTable:
         """All stored rows; none before the first write."""
         return self._scan().selectExpr(*self.columns)
 
+    def read_days(self, days: Iterable[date | None]) -> DataFrame:
+        """The rows of the partitions that hold these days; no other file is opened."""
+        by_month = self._partition == MONTH_FOLDER
+        wanted = {day.replace(day=1) if day and by_month else day for day in days}
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(wanted - {None})) or "NULL"
+        chosen = f"{self._partition} IN ({listed})"
+        if None in wanted:
+            chosen += f" OR {self._partition} IS NULL"
+        return self._scan().where(chosen).selectExpr(*self.columns)
+
     def insert(self, rows: DataFrame) -> None:
         """Append one row for each key that is not stored yet. Doing it twice changes nothing."""
         self.recover()
@@ -124,11 +134,7 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into; no other file is opened."""
-        partitions = self._filed(rows).select(self._partition).distinct()
-        dates: list[date | None] = [value for (value,) in partitions.collect()]
-        tests = [f"{self._partition} <=> " + (f"DATE '{d}'" if d else "NULL") for d in dates]
-        return self._scan().where(" OR ".join(tests) or "false").selectExpr(*self.columns)
+        return self.read_days(days_in(rows, self.day))
 
     def _append(self, rows: DataFrame) -> None:
         # Under the default id, files left by a killed job would be committed with this one's.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import utc_day
 from tallystar.models.billing import BILLING_USAGE
-from tallystar.operators.frames import stack
+from tallystar.operators.frames import days_in, stack
 from tallystar.operators.joins import lookup_join
+from tallystar.session import materialize
 from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.tables import Tables
 from tallystar.streaming.job import StreamJob
@@ -28,6 +31,8 @@ LINKED_LINEAGE = (
     "query_executed_by string, event_date date"
 )
 
+BATCHES_PER_SWEEP = 100
+
 _STATEMENT_KEY = ["workspace_id", "statement_id"]
 _FROM_STATEMENT = {
     "matched": "query IS NOT NULL",
@@ -56,6 +61,9 @@ def link_lineage(
     """Attach its statement to each lineage record, whichever arrives first and by any margin.
 
     A record is stored at once, matched or not, and is corrected when its statement turns up.
+    However late either arrives, the two nearly always carry about the same date, so a batch
+    looks only at the stored days around its own. The rare pair that is dated further apart is
+    found by a sweep of both whole tables, every ``BATCHES_PER_SWEEP`` and after catching up.
     Both logs run as one query, so there is one writer and one record of progress.
     """
     spark = lineage.sparkSession
@@ -71,12 +79,23 @@ def link_lineage(
         found = {name: F.expr(value) for name, value in _FROM_STATEMENT.items()}
         return joined.withColumns(found).select(*table.columns)
 
+    def resolved(stored: DataFrame, known: DataFrame) -> DataFrame:
+        return linked(stored.where("NOT matched"), known).where("matched")
+
+    def sweep() -> None:
+        stragglers = materialize(resolved(table.read(), seen.read()))
+        if not stragglers.isEmpty():
+            table.upsert(stragglers)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
+        days = days_in(batch, "coalesce(event_date, start_date)") - {None}
+        nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
         arrived = batch.where("is_statement").select(*seen.columns)
         seen.insert(arrived)
-        waiting = table.read().where("NOT matched AND statement_id IS NOT NULL")
-        resolved = linked(waiting, arrived).where("matched")
-        table.upsert(linked(batch.where("NOT is_statement"), seen.read()).unionByName(resolved))
+        records = linked(batch.where("NOT is_statement"), seen.read_days(nearby))
+        table.upsert(records.unionByName(resolved(table.read_days(nearby), arrived)))
+        if (batch_id + 1) % BATCHES_PER_SWEEP == 0:
+            sweep()
 
     dated = statements.selectExpr("*", f"{utc_day('start_time')} AS start_date")
     both = stack(
@@ -85,4 +104,4 @@ def link_lineage(
             dated.selectExpr(*seen.columns, "true AS is_statement"),
         ]
     )
-    return StreamJob(both, table, apply)
+    return StreamJob(both, table, apply, settle=sweep)

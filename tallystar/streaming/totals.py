@@ -88,7 +88,8 @@ def job_run_state(periods: DataFrame, path: str, monthly: bool = False) -> Strea
     """Fold periods into one row per run, whose state is that of its latest period.
 
     A run stays filed under the day on which it was first stored, even if an earlier period
-    turns up, so only the days of changed runs are rewritten.
+    turns up, so only the days of changed runs are rewritten. A repair can come at any time, so
+    finding those days takes a scan of the table's two key columns.
     """
     keys = ["workspace_id", "run_id"]
     table = StoredTable(periods.sparkSession, path, RUN_STATE, keys, "filed_on", monthly)

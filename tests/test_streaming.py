@@ -3,6 +3,7 @@
 import random
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,6 +100,29 @@ def test_lineage_finds_its_statement_whichever_comes_first(streamed, awkward_fol
     )
 
 
+@pytest.mark.parametrize("batches_per_sweep, far_matched", [(100, False), (2, True)])
+def test_batches_link_nearby_days_and_sweeps_link_the_rest(
+    spark, frame, tmp_path, monkeypatch, batches_per_sweep, far_matched
+):
+    monkeypatch.setattr("tallystar.streaming.enrichment.BATCHES_PER_SWEEP", batches_per_sweep)
+    key = "workspace_id string, statement_id string"
+    records = frame(
+        f"record_id string, {key}, event_date date",
+        ("far", "w", "s", date(2026, 7, 1)),
+        ("near", "w", "s", date(2026, 5, 2)),
+    )
+    statement = frame(f"{key}, start_time timestamp", ("w", "s", datetime(2026, 5, 1, 23)))
+    folders = {log: str(tmp_path / log) for log in ("column_lineage", "query_history")}
+    for delivery in ((records, statement.limit(0)), (records.limit(0), statement)):
+        for rows, folder in zip(delivery, folders.values()):
+            rows.write.mode("append").parquet(folder)
+        logs = (read_stream(spark, log, folder) for log, folder in folders.items())
+        job = link_lineage(*logs, str(tmp_path / "stored"))
+        job.start(availableNow=True).awaitTermination()
+    stored = rows_of(job.table.read(), "record_id", "matched")
+    assert stored == [("far", far_matched), ("near", True)]
+
+
 def test_a_model_enriches_a_stream_directly(spark, awkward, tmp_path):
     awkward["billing_usage"].write.parquet(str(tmp_path / "landed"))
     usage = read_stream(spark, "billing_usage", str(tmp_path / "landed"))
