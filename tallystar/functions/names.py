@@ -24,6 +24,11 @@ def qualified_name(table: str, column: str) -> str:
     return f"concat({table}, '.', {column})"
 
 
+def without_literals(expression: str) -> str:
+    """An expression less its string literals, whose words name no column."""
+    return _STRING_LITERAL.sub("", expression)
+
+
 def names_in(expressions: Iterable[str]) -> set[str]:
     """Every plain or dotted name that the expressions mention.
 
@@ -32,5 +37,5 @@ def names_in(expressions: Iterable[str]) -> set[str]:
     return {
         name
         for expression in expressions
-        for name in _DOTTED_NAME.findall(_STRING_LITERAL.sub("", expression).replace("`", ""))
+        for name in _DOTTED_NAME.findall(without_literals(expression).replace("`", ""))
     }

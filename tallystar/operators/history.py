@@ -42,15 +42,15 @@ def version_windows(
 ) -> DataFrame:
     """The validity windows that are not empty: one row per entity and change time.
 
-    With ``slices``, no task sorts more than one slice of a long history; the last version in a
-    slice ends where the entity's next slice begins.
+    With ``slices``, the versions of a long history are sorted slice by slice. The last one in a
+    slice ends where the next slice begins, so only those start times are ordered per entity.
     """
     if slices is None:
         windows = _with_next_change(history, keys, change_time)
         return windows.where(f"{NEXT_CHANGE_TIME} IS DISTINCT FROM {change_time}")
     versions = slices.place(dedupe_versions(history, keys, change_time), keys, change_time)
-    slice_starts = versions.groupBy(F.struct(*keys).alias("_entity"), F.col(SLICE).alias("_own"))
-    slice_starts = slice_starts.agg(F.min(change_time).alias("_start"))
+    per_slice = [f"struct({', '.join(keys)}) AS _entity", f"{SLICE} AS _own"]
+    slice_starts = summarize(versions, per_slice, _start=f"min({change_time})")
     following = F.lead("_start").over(Window.partitionBy("_entity").orderBy("_own"))
     slice_ends = slice_starts.select("_entity", "_own", following.alias("_end")).dropna()
     same_slice = (F.struct(*keys) == F.col("_entity")) & (F.col(SLICE) == F.col("_own"))
@@ -112,7 +112,8 @@ def greatest_rows(
     others = [quoted(name) for name in frame.columns if name not in keys]
     order = [*map(quoted, first_by), *_tie_order(frame, [*keys, *first_by])]
     aggregates = {"_rows": "count(*)"}
-    if set(order) != set(others):
+    holds_maps = set(order) != set(others)
+    if holds_maps:
         aggregates["_row"] = f"max_by(struct({', '.join(others)}), struct({', '.join(order)}))"
     elif others:
         aggregates["_row"] = f"max(struct({', '.join(order)}))"

@@ -24,9 +24,9 @@ SLICE = "_slice"
 LONG_HISTORY_ROWS = 256
 ROWS_PER_SLICE = 8
 
-# Each level of cuts adds 20 bits to the slice number, which keeps slices in order of time.
+# Each level of cuts appends its bits to the slice number, which keeps slices in order of time.
 _LEVELS = 3
-_SLICES_PER_LEVEL = 2**20
+_LEVEL_BITS = 20
 
 # A level is one row of a key and four numbers per long history, so this many take a few megabytes.
 BROADCAST_ROWS = 50_000
@@ -72,7 +72,7 @@ class TimeSlices:
             frame = (
                 frame.join(level, same_group, "left")
                 .withColumn("_bucket", F.expr(buckets))
-                .withColumn(SLICE, F.expr(f"{SLICE} * {_SLICES_PER_LEVEL} + _bucket"))
+                .withColumn(SLICE, F.expr(f"shiftleft({SLICE}, {_LEVEL_BITS}) | _bucket"))
                 .drop("_bucket", *level.columns)
             )
         return frame
@@ -88,7 +88,7 @@ def _cut_long_histories(history: DataFrame, keys: tuple[str, ...], time: str) ->
             slices.place(times, keys, time),
             [f"{key} AS {name}" for name, key in _group_columns(keys).items()],
             _rows="count(*)",
-            _count=f"least(count(*) DIV {ROWS_PER_SLICE} + 1, {_SLICES_PER_LEVEL - 2})",
+            _count=f"least(count(*) DIV {ROWS_PER_SLICE} + 1, {2**_LEVEL_BITS - 2})",
             _earliest=f"min({_moment(time)})",
             _latest=f"max({_moment(time)})",
         )
@@ -111,4 +111,5 @@ def _moment(time: str) -> str:
 
 
 def _bucket(time: str) -> str:
+    """1 to ``_count`` within a group's span, 0 before it and ``_count + 1`` from its end on."""
     return f"coalesce(width_bucket({_moment(time)}, _earliest, _latest, _count), 0)"

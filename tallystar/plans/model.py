@@ -6,19 +6,16 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
-from tallystar.functions.names import names_in, quoted
+from tallystar.functions.names import names_in, quoted, without_literals
 from tallystar.plans.edges import Edge, columns_read, star_join
 from tallystar.plans.fields import Dimension, Field, Measure
 from tallystar.sources.tables import Tables
 
-AnyField = TypeVar("AnyField", bound=Field)
-
 
 class UnknownFieldError(ValueError):
     """A query names a dimension or measure that its model does not have."""
@@ -134,7 +131,8 @@ class Model:
         """
         own = {name: quoted(name) for name in (*self.grain, *tables[self.name].columns)}
         if columns is None:
-            columns = [*own, *self.available(tables, self.details)]
+            details = [n for n, value in self.details.items() if self._can_read(tables, value)]
+            columns = [*own, *details]
         plain = {**own, **self.details}
         chosen = {name: plain.get(name) or self.dimension(name).expression for name in columns}
         joined = self.joined(tables, chosen.values(), window)
@@ -168,8 +166,9 @@ class Model:
 
     def prejoin(self, tables: Tables) -> DataFrame:
         """The fact with everything joined that any field or detail reads, for storing."""
-        fields = {f"field {f.name}": f.expression for f in (*self.dimensions, *self.measures)}
-        return self.joined(tables, self.available(tables, {**fields, **self.details}).values())
+        fields = (*self.dimensions, *self.measures)
+        wanted = [*(member.expression for member in fields), *self.details.values()]
+        return self.joined(tables, [value for value in wanted if self._can_read(tables, value)])
 
     def prejoined(self) -> Model:
         """This model for a fact that ``prejoin`` has produced: the same fields, with no join."""
@@ -204,17 +203,12 @@ class Model:
         """The edges, less the ``optional_edges`` whose table this source does not have."""
         return [e for e in self.edges if e.name not in self.optional_edges or e.table in tables]
 
-    def available(self, tables: Tables, expressions: Mapping[str, str]) -> dict[str, str]:
-        """The named ``expressions``, less those that need an edge that is not present."""
+    def _can_read(self, tables: Tables, expression: str) -> bool:
         absent = set(self.optional_edges) - {edge.name for edge in self.edges_present(tables)}
-        return {
-            name: expression
-            for name, expression in expressions.items()
-            if absent.isdisjoint(path.partition(".")[0] for path in names_in([expression]))
-        }
+        return absent.isdisjoint(columns_read(self.edges, names_in([expression])))
 
 
-def find_field(name: str | AnyField, fields: Sequence[AnyField], kind: str) -> AnyField:
+def find_field[Kind: Field](name: str | Kind, fields: Sequence[Kind], role: str) -> Kind:
     """The field with this name or label. A field object stands for itself."""
     if isinstance(name, Field):
         return name
@@ -222,7 +216,7 @@ def find_field(name: str | AnyField, fields: Sequence[AnyField], kind: str) -> A
         if name in (candidate.name, candidate.label):
             return candidate
     choices = ", ".join(candidate.name for candidate in fields)
-    raise UnknownFieldError(f"{name!r} is not a {kind}; choose from {choices}")
+    raise UnknownFieldError(f"{name!r} is not a {role}; choose from {choices}")
 
 
 def present(
@@ -243,12 +237,12 @@ def present(
 
 def _mentioned(condition: str | Column, dimensions: Iterable[Dimension]) -> dict[str, str]:
     """The expression behind each dimension name or label that occurs in ``condition``."""
-    written = str(condition).lower()
+    written = without_literals(condition) if isinstance(condition, str) else str(condition)
     return {
         alias: dimension.expression
         for dimension in dimensions
         for alias in (dimension.name.lower(), dimension.label.lower())
-        if re.search(rf"(?<!\w){re.escape(alias)}(?!\w)", written)
+        if re.search(rf"(?<!\w){re.escape(alias)}(?!\w)", written, re.IGNORECASE)
     }
 
 

@@ -129,7 +129,8 @@ def test_wrong_requests_are_rejected(awkward):
 def test_only_the_tables_of_the_chosen_fields_are_needed(spark, awkward):
     alone = Tables.from_frames(spark, billing_usage=awkward["billing_usage"])
     harmless = Dimension("note", "'cluster.owned_by'")
-    assert BILLING_USAGE.query(alone, [harmless], ["usage_records"]).count() == 1
+    result = BILLING_USAGE.query(alone, [harmless], ["usage_records"], where="sku <> 'Job Name'")
+    assert result.count() == 1
     with pytest.raises(MissingTableError, match="list_prices"):
         BILLING_USAGE.query(alone, [], ["list_cost_usd"])
 
