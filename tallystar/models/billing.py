@@ -43,11 +43,17 @@ PRICE = Interval(
     end="price_end_time",
     source=_unit_prices,
 )
-CLUSTER = shared.cluster_at(USAGE_TIME, "usage_metadata.cluster_id", when=CLUSTER_PRODUCTS)
-WAREHOUSE = shared.warehouse_at(USAGE_TIME, "usage_metadata.warehouse_id")
-POOL = shared.pool_at(USAGE_TIME, "usage_metadata.instance_pool_id")
-JOB = shared.job_at(USAGE_TIME, "usage_metadata.job_id", when=JOB_PRODUCTS)
-PIPELINE = shared.pipeline_at(USAGE_TIME, "usage_metadata.dlt_pipeline_id", when=PIPELINE_PRODUCTS)
+
+# A record names only the few resources that it used, so all these edges are sparse.
+CLUSTER = shared.cluster_at(
+    USAGE_TIME, "usage_metadata.cluster_id", when=CLUSTER_PRODUCTS, sparse=True
+)
+WAREHOUSE = shared.warehouse_at(USAGE_TIME, "usage_metadata.warehouse_id", sparse=True)
+POOL = shared.pool_at(USAGE_TIME, "usage_metadata.instance_pool_id", sparse=True)
+JOB = shared.job_at(USAGE_TIME, "usage_metadata.job_id", when=JOB_PRODUCTS, sparse=True)
+PIPELINE = shared.pipeline_at(
+    USAGE_TIME, "usage_metadata.dlt_pipeline_id", when=PIPELINE_PRODUCTS, sparse=True
+)
 
 RECORD_COST = list_cost("usage_quantity", "price.list_price_usd")
 
@@ -65,6 +71,7 @@ def billing_model(endpoint_key: str = "endpoint_id") -> Model:
         shared.in_workspace(**{endpoint_key: "usage_metadata.endpoint_id"}),
         at=USAGE_TIME,
         tie_break=("served_entity_id",),
+        sparse=True,
     )
     return Model(
         name="billing_usage",

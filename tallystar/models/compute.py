@@ -76,7 +76,12 @@ INSTANCE_EVENTS = Model(
     name="instance_events",
     comment="State changes of machines, with their pool and cluster at the time.",
     time="event_time",
-    edges=(shared.WORKSPACE, shared.pool_at("event_time"), shared.cluster_at("event_time"), NODE),
+    edges=(
+        shared.WORKSPACE,
+        shared.pool_at("event_time", sparse=True),
+        shared.cluster_at("event_time", sparse=True),
+        NODE,
+    ),
     dimensions=(
         shared.EVENT_TIME,
         shared.EVENT_DATE,
@@ -149,7 +154,7 @@ QUERY_HISTORY = Model(
     edges=(
         shared.WORKSPACE,
         shared.warehouse_at("start_time", "compute.warehouse_id"),
-        shared.cluster_at("start_time", "compute.cluster_id"),
+        shared.cluster_at("start_time", "compute.cluster_id", sparse=True),
     ),
     dimensions=(
         attribute("start_time", "When the statement was submitted."),

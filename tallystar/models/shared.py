@@ -35,35 +35,34 @@ WORKSPACE = Lookup("workspace", "workspaces_latest", ["workspace_id"])
 CLUSTER_CHILDREN = (*_cluster_role("worker"), *_cluster_role("driver"))
 
 
-def cluster_at(time: str, cluster_id: str = "cluster_id", when: str | None = None) -> PointInTime:
+def cluster_at(time: str, cluster_id: str = "cluster_id", **options) -> PointInTime:
     """The cluster as it was configured at ``time``, with its hardware and pools."""
     keys = in_workspace(cluster_id=cluster_id)
-    return PointInTime("cluster", "clusters", keys, at=time, when=when, children=CLUSTER_CHILDREN)
+    return PointInTime("cluster", "clusters", keys, at=time, children=CLUSTER_CHILDREN, **options)
 
 
-def pool_at(time: str, pool_id: str = "instance_pool_id") -> PointInTime:
+def pool_at(time: str, pool_id: str = "instance_pool_id", **options) -> PointInTime:
     """The instance pool as it was configured at ``time``, with its hardware."""
     keys = in_workspace(instance_pool_id=pool_id)
     children = (hardware("node", "node_type"),)
-    return PointInTime("pool", "instance_pools", keys, at=time, children=children)
+    return PointInTime("pool", "instance_pools", keys, at=time, children=children, **options)
 
 
-def warehouse_at(time: str, warehouse_id: str = "warehouse_id") -> PointInTime:
+def warehouse_at(time: str, warehouse_id: str = "warehouse_id", **options) -> PointInTime:
     """The SQL warehouse as it was configured at ``time``."""
-    return PointInTime("warehouse", "warehouses", in_workspace(warehouse_id=warehouse_id), at=time)
+    keys = in_workspace(warehouse_id=warehouse_id)
+    return PointInTime("warehouse", "warehouses", keys, at=time, **options)
 
 
-def job_at(time: str, job_id: str = "job_id", when: str | None = None) -> PointInTime:
+def job_at(time: str, job_id: str = "job_id", **options) -> PointInTime:
     """The job as it was defined at ``time``."""
-    return PointInTime("job", "jobs", in_workspace(job_id=job_id), at=time, when=when)
+    return PointInTime("job", "jobs", in_workspace(job_id=job_id), at=time, **options)
 
 
-def pipeline_at(
-    time: str, pipeline_id: str = "pipeline_id", when: str | None = None
-) -> PointInTime:
+def pipeline_at(time: str, pipeline_id: str = "pipeline_id", **options) -> PointInTime:
     """The managed ETL flow as it was defined at ``time``."""
     keys = in_workspace(pipeline_id=pipeline_id)
-    return PointInTime("pipeline", "pipelines", keys, at=time, when=when)
+    return PointInTime("pipeline", "pipelines", keys, at=time, **options)
 
 
 def day_of(name: str, timestamp: str) -> Dimension:

@@ -124,7 +124,8 @@ def greatest_rows(
 
 def _with_next_change(history: DataFrame, keys: Sequence[str], change_time: str) -> DataFrame:
     order = ", ".join([change_time, *_tie_order(history, [*keys, change_time])])
-    following = f"lead({change_time}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    entity = ", ".join(reversed(keys))
+    following = f"lead({change_time}) OVER (PARTITION BY {entity} ORDER BY {order})"
     return history.withColumn(NEXT_CHANGE_TIME, F.expr(following))
 
 

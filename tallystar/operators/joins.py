@@ -139,7 +139,6 @@ def latest_version_join(
     columns: Sequence[str] | None = None,
     when: str | None = None,
     extend: Transform | None = None,
-    spread_by: str | None = None,
 ) -> DataFrame:
     """Attach the entity's current version: the fallback for facts without a usable time.
 
@@ -155,9 +154,7 @@ def latest_version_join(
         newest = latest_versions(versions, keys, change_time)
     rows, fields = _extended(newest, carried, extend)
     small = fits_broadcast(history)
-    return attach_matches(
-        fact, rows, name, on, fields, broadcast=small, when=when, spread_by=spread_by
-    )
+    return attach_matches(fact, rows, name, on, fields, broadcast=small, when=when)
 
 
 def array_bridge(fact: DataFrame, ids: str, position_as: str, id_as: str) -> DataFrame:

@@ -61,7 +61,8 @@ def attach_matches(
     if name in fact.columns:
         raise ValueError(f"the join {name} needs another name: the fact has such a column")
     pairs = key_pairs(on)
-    helpers = {f"_key_{index}": column for index, column in enumerate(pairs)}
+    # Keys are declared from the widest scope to the id itself. Sorts are quicker id first.
+    helpers = {f"_key_{index}": column for index, column in enumerate(reversed(pairs))}
     conditions = [f"({pairs[column]}) = {helper}" for helper, column in helpers.items()]
     if when:
         conditions.append(f"({when})")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import names_in
+from tallystar.operators.frames import fits_broadcast, stack
 from tallystar.operators.history import (
     CHANGE_TIME,
     DELETE_TIME,
@@ -26,13 +27,16 @@ from tallystar.operators.joins import (
     lookup_join,
     point_in_time_join,
 )
-from tallystar.operators.matching import VALID_FROM, VALID_TO, Keys, key_pairs
+from tallystar.operators.matching import VALID_FROM, VALID_TO, Keys, can_match, key_pairs
 from tallystar.operators.slices import TimeSlices
 from tallystar.sources.tables import Tables
 
 # The one instant at which edges without a time are matched and at which their rows begin.
 TIMELESS = "timestamp_seconds(0)"
 
+# Each bypass of a join doubles the scans of the fact, so only this many are worth taking.
+MOST_BYPASSES = 2
+
 
 @dataclass(frozen=True)
 class Edge(ABC):
@@ -40,7 +44,8 @@ class Edge(ABC):
 
     ``when`` limits the fact rows that may match. ``children`` are edges from this dimension to
     further ones. ``source`` reshapes the table first, in place of a helper view. An edge may use
-    the columns of the edges declared before it.
+    the columns of the edges declared before it. ``sparse`` says that about half of all fact rows
+    or more have no key for this edge; it changes no result.
     """
 
     name: str
@@ -50,6 +55,7 @@ class Edge(ABC):
     when: str | None = None
     children: Sequence[Edge] = ()
     source: Transform | None = None
+    sparse: bool = False
 
     @property
     def keys(self) -> dict[str, str]:
@@ -112,14 +118,8 @@ class Edge(ABC):
 class Lookup(Edge):
     """To a table with one row per key. See ``lookup_join``."""
 
-    spread_by: str | None = None
-
-    @property
-    def inputs(self) -> list[str]:
-        return [*super().inputs, self.spread_by or ""]
-
     def join(self, fact: DataFrame, dimension: DataFrame, **options) -> DataFrame:
-        return lookup_join(fact, dimension, self.name, self.on, spread_by=self.spread_by, **options)
+        return lookup_join(fact, dimension, self.name, self.on, **options)
 
     def coverage(self, dimension: DataFrame) -> DataFrame:
         copies = dimension.groupBy(*self.keys).agg(F.expr("count(*) AS _copies"))
@@ -216,17 +216,24 @@ def star_join(
 
     Edges match at most once, so leaving one out changes no other value. Spark cannot know that
     and would run every join, which is why the choice is made here.
+
+    A large dimension means shuffling the fact. If its edge is sparse, the rows without a key
+    bypass the join: a second scan costs far less than shuffling and sorting them.
     """
+    bypasses = 0
     for edge, paths in _in_use(edges, names_in(expressions)):
         dimension = edge.dimension(tables)
         read = columns_read(edge.children, paths)
-        fact = edge.join(
-            fact,
-            dimension,
-            when=edge.when,
-            columns=[name for name in dimension.columns if name in read or "" in paths],
-            extend=partial(star_join, edges=edge.children, tables=tables, expressions=paths),
-        )
+        columns = [name for name in dimension.columns if name in read or "" in paths]
+        children = partial(star_join, edges=edge.children, tables=tables, expressions=paths)
+        options = {"when": edge.when, "columns": columns, "extend": children}
+        if edge.sparse and bypasses < MOST_BYPASSES and not fits_broadcast(dimension):
+            keyed = can_match(edge.on, edge.when)
+            matched = edge.join(fact.where(keyed), dimension, **options)
+            fact = stack([matched, fact.where(f"({keyed}) IS NOT TRUE")])
+            bypasses += 1
+        else:
+            fact = edge.join(fact, dimension, **options)
     return fact
 
 

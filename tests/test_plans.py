@@ -57,10 +57,22 @@ def test_joins_are_keyed_native_and_broadcast_only_within_the_threshold(
 ):
     plan = plan_of(model.query(awkward, model.dimensions))
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
-    assert plan.count(f"/{model.name}.parquet") == 1
+    with_bypasses = {"billing_usage": 4, "query_history": 2, "column_lineage": 2}
+    scans = with_bypasses.get(model.name, 1) if strategy == "shuffled" else 1
+    assert plan.count(f"/{model.name}.parquet") == scans
     assert ("SortMergeJoin" if strategy == "broadcast" else "Broadcast") not in plan
 
 
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+def test_only_rows_with_a_key_are_shuffled_for_a_sparse_edge(awkward, plan_of, strategy):
+    lines = plan_of(MODELS["billing_usage"].rows(awkward, ["job_name"])).splitlines()
+    joined, bypassing = (line for line in lines if "/billing_usage.parquet" in line)
+    assert "IsNotNull(usage_metadata.job_id)" in joined
+    assert "EqualTo(billing_origin_product,JOBS)" in joined
+    after_the_join = lines[lines.index(scan_of("\n".join(lines), "jobs")) + 1 :]
+    assert bypassing in after_the_join and not any("Exchange" in line for line in after_the_join)
+
+
 @pytest.mark.parametrize("join", [lookup_join, point_in_time_join, latest_version_join])
 def test_a_key_with_a_third_of_all_rows_is_split(spark, configure, plan_of, join):
     configure(

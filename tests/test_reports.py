@@ -80,6 +80,15 @@ def test_on_the_paths_for_large_data(spark, awkward_folder, strategy, name):
     assert_matches_sql(REPORTS[name](spark, awkward_folder), awkward_folder, TWINS[name])
 
 
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+@pytest.mark.parametrize(
+    "name",
+    ["billing_usage_rows", "query_history_rows", "column_lineage_rows", "row_identity_audit"],
+)
+def test_with_nothing_broadcast(spark, awkward_folder, strategy, name):
+    assert_matches_sql(REPORTS[name](spark, awkward_folder), awkward_folder, TWINS[name])
+
+
 @pytest.mark.parametrize("zone", ["Asia/Kathmandu", "America/Los_Angeles"])
 @pytest.mark.parametrize(
     "name", ["closed_month_cost", "monthly_cost_change", "job_run_metrics", "job_run_cost"]
