@@ -14,7 +14,7 @@ _CSV = {"header": True, "escape": '"', "multiLine": True}
 
 
 def write_ledger(tables: Tables, candidates: Sequence[Relationship], folder: str) -> DataFrame:
-    """Measure the candidates, write one CSV file into a new ``folder``, and read it back."""
+    """Measure the candidates, write a CSV line for each into a new ``folder``, and read it."""
     evidence = edge_evidence(tables, candidates).drop("variant")
     evidence.repartition(1).sortWithinPartitions("edge").write.options(**_CSV).csv(folder)
     return tables.spark.read.schema(evidence.schema).options(**_CSV).csv(folder)

@@ -33,15 +33,12 @@ CORE_EDGES = tuple(
     for found in relationships(model.name, model.edges)
     if found.edge.table in CORE_TABLES
 )
+USAGE_EDGES = tuple(found for found in CORE_EDGES if found.fact_table == "billing_usage")
 
 # The true grain of each table, and the shorter keys that are easily mistaken for it.
 CANDIDATE_KEYS = (
-    ("billing_usage", ["record_id"]),
-    ("column_lineage", ["record_id"]),
-    ("query_history", ["statement_id"]),
+    *((model.name, model.grain) for model in CORE_MODELS),
     ("job_run_timeline", ["workspace_id", "run_id"]),
-    ("job_run_timeline", ["workspace_id", "run_id", "period_start_time"]),
-    ("node_timeline", ["workspace_id", "cluster_id", "instance_id", "start_time"]),
     ("clusters", ["workspace_id", "cluster_id"]),
     ("clusters", ["workspace_id", "cluster_id", "change_time"]),
     ("node_types", ["node_type"]),
@@ -105,8 +102,13 @@ def edge_match_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def usage_orphan_causes(spark: SparkSession, source: Source) -> DataFrame:
     """Why usage records fail to match each dimension: wrong time, wrong workspace or unknown id."""
-    edges = [found for found in CORE_EDGES if found.fact_table == "billing_usage"]
-    return orphan_causes(open_tables(spark, source), edges)
+    return orphan_causes(open_tables(spark, source), USAGE_EDGES)
+
+
+def daily_usage_match_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """How well usage matches each dimension day by day, which shows when a feed fell behind."""
+    evidence = edge_evidence(open_tables(spark, source), USAGE_EDGES, by=["usage_date"])
+    return evidence.select("usage_date", "dimension_table", *_MATCH_COUNTS, "keyed_match_rate")
 
 
 def foreign_key_candidates(spark: SparkSession, source: Source) -> DataFrame:
@@ -203,4 +205,5 @@ def validate_all_models(
 ) -> DataFrame:
     """Run the release check on all models, and record its evidence in a new ``folder``."""
     report = validate_models(open_tables(spark, source), list(MODELS.values()), window)
-    return export_result(report.repartition(1), folder or fresh_folder(spark, "release-check"))
+    one_file = report.repartition(1)  # There is a row per declared edge, whatever the data.
+    return export_result(one_file, folder or fresh_folder(spark, "release-check"))

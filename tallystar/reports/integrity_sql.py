@@ -241,6 +241,13 @@ USAGE_ORPHAN_CAUSES = _union(
     for edge, dimension in zip(_USAGE_EDGES, _EDGES["billing_usage"])
 )
 
+DAILY_USAGE_MATCH_RATES = _union(
+    f"""SELECT usage_date, '{dimension}' AS dimension_table, count(*) AS fact_rows,
+               {_MATCH_COUNTS}, {_ORPHANS}
+        FROM {_probed(_FACTS["billing_usage"], dimension)} GROUP BY usage_date"""
+    for dimension in _EDGES["billing_usage"]
+)
+
 _NESTED = {"billing_usage": ", usage_metadata.*", "query_history": ", compute.*"}
 
 _USED_VALUES = _union(

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import month_start
+from tallystar.models import shared
 from tallystar.models.compute import QUERY_HISTORY
 from tallystar.operators.sketches import distinct_estimate, distinct_sketch, quantiles
+from tallystar.plans.edges import Lookup
+from tallystar.plans.fields import row_count, total
 from tallystar.session import fresh_folder
 from tallystar.sinks.export import export_result
 from tallystar.sources.tables import Source, Tables, open_tables
@@ -45,6 +48,26 @@ def query_slice_by_joined_filter(spark: SparkSession, source: Source) -> DataFra
     )
 
 
+def result_cache_savings(spark: SparkSession, source: Source) -> DataFrame:
+    """The time and I/O that cached results saved, going by the statements that filled the cache.
+
+    The query log refers to itself here. An edge is followed once, so that cannot loop.
+    """
+    filled_by = shared.in_workspace(statement_id="cache_origin_statement_id")
+    with_origin = QUERY_HISTORY.extend(edges=[Lookup("origin", "query_history", filled_by)])
+    return with_origin.query(
+        open_tables(spark, source),
+        ["start_month", "workspace_id"],
+        [
+            row_count("cache_hits", "Statements answered from the cache."),
+            row_count("traced_hits", "Origin still logged.", where="origin.start_time IS NOT NULL"),
+            total("saved_ms", "origin.total_duration_ms - total_duration_ms", "Waiting saved."),
+            total("saved_read_bytes", "origin.read_bytes - read_bytes", "Scanning saved."),
+        ],
+        where="from_result_cache",
+    )
+
+
 def query_latency_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate median and tail latency per workspace and kind of compute."""
     keys = ["workspace_id", "compute_type"]

@@ -43,3 +43,15 @@ WHERE (warehouse_size IN ('MEDIUM', 'LARGE', 'X_LARGE') OR cluster_name IS NOT N
   AND execution_status != 'CANCELED' AND from_result_cache = false
 GROUP BY ALL
 """
+
+RESULT_CACHE_SAVINGS = f"""
+SELECT {month("f.start_time")} AS start_month, f.workspace_id, count(*) AS cache_hits,
+       count(o.statement_id) AS traced_hits,
+       sum(o.total_duration_ms - f.total_duration_ms)::BIGINT AS saved_ms,
+       sum(o.read_bytes - f.read_bytes)::BIGINT AS saved_read_bytes
+FROM query_history f
+LEFT JOIN query_history o
+    ON o.workspace_id = f.workspace_id AND o.statement_id = f.cache_origin_statement_id
+WHERE f.from_result_cache
+GROUP BY ALL
+"""
