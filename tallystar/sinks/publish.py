@@ -48,12 +48,16 @@ class FolderTarget:
 
     def write(self, name: str, rows: DataFrame) -> None:
         path = f"{self.folder}/{name}"
-        if self.since and Location(rows.sparkSession, path).has(f"{DAY_COLUMN}=*"):
+        folder = Location(rows.sparkSession, path)
+        if self.since and folder.has(f"{DAY_COLUMN}=*"):
             recent = rows.where(F.col(DAY_COLUMN) >= self.since)
             writer, scope = partitioned_writer(recent, DAY_COLUMN), "dynamic"
         else:
             writer, scope = daily_writer(rows, DAY_COLUMN), "static"
         writer.option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
+        if not folder.has("[^_.]*"):
+            # Without rows there are no partitions, and no file would record the table's columns.
+            rows.where("false").write.mode("append").parquet(path)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{name}")

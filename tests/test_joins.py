@@ -148,6 +148,19 @@ def test_lookup_does_not_hide_a_repeated_key(frame):
     assert rows_of(lookup_join(fact, dimension, "d", "id"), "d.name") == [("one",), ("two",)]
 
 
+def test_a_join_may_not_take_the_name_of_a_fact_column(frame):
+    table = frame("id string", ("a",))
+    with pytest.raises(ValueError, match="needs another name"):
+        lookup_join(table, table, "id", ["id"])
+
+
+def test_keys_of_different_types_match_under_every_strategy(frame, strategy):
+    fact = frame("id int, at date", (1, day(3).date()), (2, day(3).date()))
+    history = frame("id bigint, change_time timestamp", *((1, day(n)) for n in range(6)))
+    joined = point_in_time_join(fact, history, "v", ["id"], at="at")
+    assert rows_of(joined, "id", "v.change_time") == [(1, day(3)), (2, None)]
+
+
 def test_a_table_can_be_looked_up_from_itself(frame):
     statements = frame("id string, origin string", ("a", None), ("b", "a"), ("c", "b"))
     joined = lookup_join(statements, statements, "cached", {"id": "origin"})

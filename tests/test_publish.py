@@ -91,6 +91,25 @@ def test_failures_leave_no_table_and_are_raised_after_all_were_tried(awkward, tm
     assert {o.status for o in publish(awkward, SOME, FolderTarget(str(tmp_path)))} == {"ok"}
 
 
+def test_a_failed_catalog_table_is_absent_and_can_be_published_later(spark, awkward):
+    spark.sql("CREATE DATABASE published")
+    target = CatalogTarget("published")
+    unreadable = awkward["audit"].withColumn("audit_level", F.raise_error("bad").cast("string"))
+    with pytest.raises(PublishError):
+        publish(awkward.replace(audit=unreadable), SOME, target, only="audit")
+    assert spark.catalog.tableExists("published.audit_metrics") is False
+    publish(awkward, SOME, target, only="audit")
+    assert target.read(spark, "audit_metrics").count() == awkward["audit"].count()
+
+
+def test_a_partitioned_table_without_rows_can_be_read(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "DAILY_FOLDER_BYTES", 0)
+    target = FolderTarget(str(tmp_path))
+    publish(awkward.replace(audit=awkward["audit"].where("false")), SOME, target, only="audit")
+    stored = target.read(spark, "audit_metrics")
+    assert stored.isEmpty() and "workspace_name" in stored.columns
+
+
 def test_the_status_report_describes_what_was_stored(spark, sample_folder, tmp_path):
     report = publishing.publish_models(spark, sample_folder, str(tmp_path))
     times = {
