@@ -8,10 +8,9 @@ from dataclasses import KW_ONLY, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.functions.names import names_in
-from tallystar.operators.frames import fits_broadcast, stack
+from tallystar.operators.frames import fits_broadcast, stack, summarize
 from tallystar.operators.history import (
     CHANGE_TIME,
     DELETE_TIME,
@@ -122,8 +121,7 @@ class Lookup(Edge):
         return lookup_join(fact, dimension, self.name, self.on, **options)
 
     def coverage(self, dimension: DataFrame) -> DataFrame:
-        copies = dimension.groupBy(*self.keys).agg(F.expr("count(*) AS _copies"))
-        return self._covered(copies, "_copies")
+        return self._covered(summarize(dimension, self.keys, _copies="count(*)"), "_copies")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -171,7 +169,7 @@ class PointInTime(Edge):
         return point_in_time_join(fact, dimension, self.name, self.on, **options)
 
     def coverage(self, dimension: DataFrame) -> DataFrame:
-        born = dimension.groupBy(*self.keys).agg(F.expr(f"min({self.change_time}) AS _born"))
+        born = summarize(dimension, self.keys, _born=f"min({self.change_time})")
         return self._covered(born, "1", start="_born")
 
 

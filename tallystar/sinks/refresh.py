@@ -18,6 +18,7 @@ from tallystar.operators.history import (
     dedupe_versions,
     validity_windows,
 )
+from tallystar.session import materialize
 from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.schemas import DIMENSION_TABLES, ENTITY_KEYS
 from tallystar.sources.tables import Tables
@@ -91,7 +92,8 @@ class VersionWindows:
         arrived = versions.select(*stored.columns)
         affected = arrived.unionByName(stored.join(arrived, self._entity, "left_semi"))
         windows = validity_windows(dedupe_versions(affected, self._entity), self._entity)
-        self._table.upsert(windows.withColumn("change_date", F.expr(utc_day(CHANGE_TIME))))
+        dated = windows.withColumn("change_date", F.expr(utc_day(CHANGE_TIME)))
+        self._table.upsert(materialize(dated))
 
     def read(self) -> DataFrame:
         """The stored versions with their ``next_change_time``."""

@@ -27,6 +27,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 MONTH_FOLDER = "filed_month"
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STAGED = "_staged-"
 _APPLIED = "_applied-"
 
@@ -37,6 +38,7 @@ class StoredTable:
 
     ``day`` is a date column that never changes for a key. The table is partitioned by it or, if
     ``monthly``, by its month, which suits small tables. An existing table keeps its layout.
+    A batch's days are read before its rows, so its source must not change in between.
     """
 
     spark: SparkSession
@@ -53,23 +55,20 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All stored rows; none before the first write."""
-        return self._scan().selectExpr(*self.columns)
+        return self._read_partitions("*")
 
     def read_days(self, days: Iterable[date | None]) -> DataFrame:
-        """The rows of the partitions that hold these days; no other file is opened."""
+        """The rows of the partitions that hold these days; no other folder is even listed."""
         by_month = self._partition == MONTH_FOLDER
         wanted = {day.replace(day=1) if day and by_month else day for day in days}
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(wanted - {None})) or "NULL"
-        chosen = f"{self._partition} IN ({listed})"
-        if None in wanted:
-            chosen += f" OR {self._partition} IS NULL"
-        return self._scan().where(chosen).selectExpr(*self.columns)
+        values = sorted(str(day or _NULL_FOLDER) for day in wanted)
+        return self._read_partitions("{" + ",".join(values) + "}")
 
     def insert(self, rows: DataFrame) -> None:
         """Append one row for each key that is not stored yet. Doing it twice changes nothing."""
         self.recover()
-        rows = materialize(greatest_rows(rows, self.keys))
-        self._append(self._without_keys_of(rows, self._stored_beside(rows)))
+        stored = self._stored_beside(rows)
+        self._append(self._without_keys_of(greatest_rows(rows, self.keys), stored))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace changed rows. Doing it twice changes nothing.
@@ -78,11 +77,11 @@ class StoredTable:
         row that differs from the stored one does. Of several rows for one key the greatest wins.
         """
         self.recover()
-        rows = materialize(greatest_rows(rows, self.keys))
         whole_row = f"struct({', '.join(self.columns)})"
         stored = self._stored_beside(rows).selectExpr(f"{whole_row} AS _other")
         news = materialize(
-            rows.join(stored, self._same_key(), "left")
+            greatest_rows(rows, self.keys)
+            .join(stored, self._same_key(), "left")
             .where(f"_other IS DISTINCT FROM {whole_row}")
             .selectExpr(*self.columns, "_other IS NOT NULL AS _known")
         )
@@ -127,11 +126,12 @@ class StoredTable:
             return rows
         return rows.selectExpr("*", f"trunc({self.day}, 'MONTH') AS {MONTH_FOLDER}")
 
-    def _scan(self) -> DataFrame:
-        schema = self.schema + ("" if self._partition == self.day else f", {MONTH_FOLDER} date")
-        if not Location(self.spark, self.path).has(f"{self._partition}=*"):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+    def _read_partitions(self, values: str) -> DataFrame:
+        pattern = f"{self._partition}={values}"
+        if not Location(self.spark, self.path).has(pattern):
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(f"{self.path}/{pattern}").selectExpr(*self.columns)
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         return self.read_days(days_in(rows, self.day))

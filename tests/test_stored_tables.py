@@ -52,6 +52,13 @@ def test_upsert_appends_new_rows_and_rewrites_only_where_one_changed(spark, tabl
     assert data_files(table) == all_files
 
 
+def test_reading_some_days_lists_only_their_folders(table, frame):
+    table.insert(frame(SCHEMA, ("a", 1, MAY), ("b", 2, JUNE)))
+    june = table.read_days([JUNE, date(2030, 1, 1)])
+    assert rows_of(june) == [("b", 2, JUNE)] and len(june.inputFiles()) == 1
+    assert table.read_days([]).isEmpty()
+
+
 def test_insert_keeps_the_stored_row_and_the_stored_layout(table, frame):
     table.insert(frame(SCHEMA, ("a", 1, MAY), ("a", 1, MAY)))
     reopened = replace(table, monthly=not table.monthly)
