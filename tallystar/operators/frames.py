@@ -9,6 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.names import quoted
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
@@ -45,11 +47,13 @@ def days_in(frame: DataFrame, day: str) -> set[date | None]:
     return {value for (value,) in frame.selectExpr(day).distinct().collect()}
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark sizes ``frame`` within the session's broadcast threshold."""
+def fits_broadcast(frame: DataFrame, *columns: str) -> bool:
+    """Whether Spark sizes ``frame``, or just these columns, within its broadcast threshold."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= settings.autoBroadcastJoinThreshold()
+    if size <= settings.autoBroadcastJoinThreshold():
+        return True
+    return bool(columns) and fits_broadcast(frame.selectExpr(*map(quoted, set(columns))))
 
 
 def input_bytes(frame: DataFrame) -> int:

@@ -55,8 +55,9 @@ def lookup_join(
     The key is trusted to be unique; the audits check that, and nothing is hidden by dropping
     duplicates here. If many keys are null, name a varied fact column in ``spread_by``.
     """
-    rows, fields = _extended(dimension, _carried(dimension, columns), extend)
-    small = fits_broadcast(dimension)
+    carried = _carried(dimension, columns)
+    rows, fields = _extended(dimension, carried, extend)
+    small = fits_broadcast(dimension, *key_pairs(on), *carried)
     return attach_matches(
         fact, rows, name, on, fields, broadcast=small, when=when, spread_by=spread_by
     )
@@ -88,7 +89,7 @@ def point_in_time_join(
         "*", f"{change_time} AS {VALID_FROM}", f"{NEXT_CHANGE_TIME} AS {VALID_TO}"
     )
     rows, fields = _extended(windows, carried, extend)
-    small = fits_broadcast(history)
+    small = fits_broadcast(history, *keys, change_time, *carried)
     return attach_matches(
         fact, rows, name, on, fields, broadcast=small, when=when, at=at, slices=slices
     )
@@ -116,7 +117,7 @@ def interval_join(
     keys = list(key_pairs(on))
     carried = _carried(dimension, columns)
     slices = TimeSlices.find(dimension, keys, start, matched_with=fact)
-    small = fits_broadcast(dimension)
+    small = fits_broadcast(dimension, *keys, start, end, *carried)
     windows = _deciding_columns(dimension, [*keys, start, end], carried).selectExpr(
         "*", f"{start} AS {VALID_FROM}", f"{end} AS {VALID_TO}"
     )
@@ -153,7 +154,7 @@ def latest_version_join(
         versions = _deciding_columns(history, [*keys, change_time], carried)
         newest = latest_versions(versions, keys, change_time)
     rows, fields = _extended(newest, carried, extend)
-    small = fits_broadcast(history)
+    small = fits_broadcast(history, *keys, change_time, *carried)
     return attach_matches(fact, rows, name, on, fields, broadcast=small, when=when)
 
 

@@ -225,7 +225,8 @@ def star_join(
         columns = [name for name in dimension.columns if name in read or "" in paths]
         children = partial(star_join, edges=edge.children, tables=tables, expressions=paths)
         options = {"when": edge.when, "columns": columns, "extend": children}
-        if edge.sparse and bypasses < MOST_BYPASSES and not fits_broadcast(dimension):
+        may_bypass = edge.sparse and bypasses < MOST_BYPASSES
+        if may_bypass and not fits_broadcast(dimension, *edge.row_key, *columns):
             keyed = can_match(edge.on, edge.when)
             matched = edge.join(fact.where(keyed), dimension, **options)
             fact = stack([matched, fact.where(f"({keyed}) IS NOT TRUE")])

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +64,16 @@ def test_joins_are_keyed_native_and_broadcast_only_within_the_threshold(
     assert ("SortMergeJoin" if strategy == "broadcast" else "Broadcast") not in plan
 
 
+def test_a_dimension_is_sized_by_the_columns_that_are_carried(
+    awkward, awkward_folder, configure, plan_of
+):
+    stored = Path(awkward_folder, "query_history.parquet").stat().st_size
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(stored // 3)})
+    sides = (awkward["column_lineage"], awkward["query_history"], "query", ["statement_id"])
+    assert "BroadcastHashJoin" in plan_of(lookup_join(*sides, columns=["statement_type"]))
+    assert "Broadcast" not in plan_of(lookup_join(*sides))
+
+
 @pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
 def test_only_rows_with_a_key_are_shuffled_for_a_sparse_edge(awkward, plan_of, strategy):
     lines = plan_of(MODELS["billing_usage"].rows(awkward, ["job_name"])).splitlines()
