@@ -21,6 +21,8 @@ def resolve_overlaps(
     An earlier window resumes when a later one ends before it. Gaps stay gaps. There are at
     most twice as many pieces as windows.
     """
+    if slices:
+        windows = _close_superseded(windows, keys, slices)
     bounds = windows.selectExpr(*keys, f"explode(array({VALID_FROM}, {VALID_TO})) AS _bound")
     pieces = version_windows(bounds.where("_bound IS NOT NULL"), keys, "_bound", slices)
     values = [name for name in windows.columns if name not in (*keys, VALID_FROM, VALID_TO)]
@@ -86,3 +88,13 @@ def over_earlier_rows(
         .where("_own")
         .drop(SLICE, "_value", "_own")
     )
+
+
+def _close_superseded(windows: DataFrame, keys: Sequence[str], slices: TimeSlices) -> DataFrame:
+    """End each open window where the next open one starts, since it can never win again.
+
+    In a long history whose windows are never closed, all would otherwise overlap each other.
+    """
+    unending = version_windows(windows.where(f"{VALID_TO} IS NULL"), keys, VALID_FROM, slices)
+    closed = unending.withColumn(VALID_TO, F.col(NEXT_CHANGE_TIME)).drop(NEXT_CHANGE_TIME)
+    return windows.where(f"{VALID_TO} IS NOT NULL").unionByName(closed)

@@ -114,12 +114,13 @@ def test_scope_and_nested_keys_leave_other_rows_unmatched(frame, strategy):
         assert names == [(0, "name"), (1, None), (2, None), (3, None)]
 
 
-def test_interval_join_equals_brute_force(frame, strategy):
+@pytest.mark.parametrize("left_open", [{44}, {8, 21, 44}], ids=["one open", "several open"])
+def test_interval_join_equals_brute_force(frame, strategy, left_open):
     chance = random.Random(3)
     windows = [
-        (key, day(start), None if start == 44 else day(start + chance.randint(-1, 9)), start)
+        (key, day(start), None if start in left_open else day(start + chance.randint(-1, 9)), start)
         for key in "ab"
-        for start in {44, *chance.sample(range(50), 14)}
+        for start in {*left_open, *chance.sample(range(50), 14)}
     ]
     facts = [(key, day(number / 2)) for key in "abc" for number in range(-2, 130)]
 

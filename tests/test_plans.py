@@ -9,7 +9,12 @@ import pytest
 from tallystar import MODELS, TimeWindow
 from tallystar.models import CORE_MODELS
 from tallystar.operators import slices
-from tallystar.operators.joins import latest_version_join, lookup_join, point_in_time_join
+from tallystar.operators.joins import (
+    interval_join,
+    latest_version_join,
+    lookup_join,
+    point_in_time_join,
+)
 from tallystar.reports import attribution, billing
 from tests.comparing import rows_of
 
@@ -128,6 +133,15 @@ def test_a_hot_key_with_a_long_history_is_not_compared_pair_by_pair(spark, plan_
     assert rows_of(joined, "count(*)", right) == [(600_000, 600_000)]
 
 
+def test_windows_that_are_never_closed_are_not_paired_with_each_other(spark):
+    fact = spark.range(300_000).selectExpr("'sku' AS key", "id", "timestamp_seconds(id) AS at")
+    prices = spark.range(100_000).selectExpr(
+        "'sku' AS key", "id AS price", "timestamp_seconds(id * 3) AS a", "TIMESTAMP(NULL) AS b"
+    )
+    joined = interval_join(fact, prices, "p", ["key"], at="at", start="a", end="b")
+    assert rows_of(joined, "count(*)", "count_if(p.price = id DIV 3)") == [(300_000, 300_000)]
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(attribution.top_jobs_by_cost(spark, awkward))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
