@@ -13,6 +13,10 @@ class Location:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which means the same place in every process."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
@@ -29,6 +33,14 @@ class Location:
         """The names of the entries in this folder that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]
 
+    def write(self, content: bytes) -> None:
+        """Store a small file here."""
+        stream = self._files.create(self._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def touch(self, name: str) -> None:
         """Create an empty file in this folder."""
         self._files.create(self._path_type(self._path, name)).close()
