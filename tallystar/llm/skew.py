@@ -1,0 +1,80 @@
+"""Joins and running sums that stay spread out when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallystar.session import materialize
+
+ROWS_PER_SALT = 256
+SALTS_PER_PARTITION = 4
+MOST_SALTED_KEYS = 10_000
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one row per ``key``, splitting the frequent keys.
+
+    The rows of a frequent key are dealt out by ``spread_by``, and its lookup row is copied to each
+    share. Only hashes of the ``MOST_SALTED_KEYS`` most frequent keys are broadcast. Any other key
+    holds less than that fraction of the rows and is joined as it is. ``counts`` (``key``,
+    ``count``) saves a pass over ``rows`` where their frequencies are already known.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.select(key, F.lit(1).alias("count")) if counts is None else counts
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(SALTS_PER_PARTITION * partitions))
+    frequent = F.broadcast(
+        counted.groupBy(F.xxhash64(key).alias("_frequent"))
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_frequent")
+        .limit(MOST_SALTED_KEYS)
+        .select("_frequent", salts.alias("_salts"))
+    )
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(frequent, F.xxhash64(key) == F.col("_frequent"), "left")
+        return marked.withColumn("_salt", salt).drop("_frequent", "_salts")
+
+    shares = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), shares))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def in_range_blocks(frame: DataFrame, *order: str) -> DataFrame:
+    """Add ``block``, which cuts the rows into runs of about equal length along ``order``."""
+    return materialize(frame.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+
+
+def with_sums_before(
+    frame: DataFrame, within: Sequence[str], order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Add, for each named value, its sum over the earlier rows of the same ``within`` group.
+
+    Rows are ordered by their ``block`` column and then by ``order``. A task sorts single blocks,
+    and only the blocks' totals are summed across a group. Null is a group like any other.
+    ``frame`` is read twice, so it should be stored or cheap.
+    """
+    blocked = frame.withColumn("_block", F.struct(*within, "block"))
+    across = Window.partitionBy(*(f"_block.{name}" for name in within)).orderBy("_block.block")
+    inside = Window.partitionBy("_block").orderBy(*order)
+
+    def before(value: Column, window) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    totals = blocked.groupBy("_block").agg(*(F.sum(v).alias(name) for name, v in values.items()))
+    carried = F.struct(*(before(F.col(name), across).alias(name) for name in values))
+    sums = {name: F.col(f"_carried.{name}") + before(v, inside) for name, v in values.items()}
+    joined = blocked.join(totals.select("_block", carried.alias("_carried")), "_block")
+    return joined.withColumns(sums).drop("_block", "_carried")
