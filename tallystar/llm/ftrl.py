@@ -54,12 +54,12 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log loss on examples that training did not see.
 
-    Targets are smoothed as if each class had been seen once more, so that a sample without a single
-    error does not ask for infinite confidence.
+    A weak prior around 1 keeps a sample without a single error from asking for infinite
+    confidence, and decides where there is no sample at all.
     """
-    if not len(labels):
-        return 1.0
-    count, classes = logits.shape
-    targets = (np.eye(classes)[labels] * count + 1) / (count + classes)
-    losses = [-(targets * np.log(softmax(logits / t) + 1e-300)).sum() for t in TEMPERATURES]
-    return float(TEMPERATURES[np.argmin(losses)])
+
+    def loss(temperature: float) -> float:
+        right = softmax(logits / temperature)[np.arange(len(labels)), labels]
+        return np.log(temperature) ** 2 / 2 - np.log(right + 1e-300).sum()
+
+    return float(min(TEMPERATURES, key=loss)) if len(labels) else 1.0
