@@ -84,7 +84,7 @@ def mix(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
         .withColumn("first", first_of_equals)
         .where("first")
     )
-    return rows.join(draws, "row_key").orderBy("position", "row_key").select("row.*")
+    return rows.join(draws, "row_key").orderBy("position", "row.doc_id", "row_key").select("row.*")
 
 
 def _plan(documents: DataFrame, curriculum: Curriculum) -> DataFrame:
