@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.skew import with_sums_before
 from tallystar.llm.text import row_digest, text_or_empty
+from tallystar.operators.skew import with_sums_before
 from tallystar.session import materialize
 
 TURNS_PER_PART = 4096

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.skew import salted_join
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 

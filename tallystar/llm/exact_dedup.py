@@ -26,10 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.cuckoo import CuckooFilter
-from tallystar.llm.skew import salted_join
 from tallystar.llm.text import row_digest, text_or_empty
 from tallystar.llm.workers import map_cogroups, map_partitions
 from tallystar.operators.frames import literal_rows, no_rows
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 KEYS_PER_SHARD = 1 << 20

@@ -25,9 +25,9 @@ from xxhash import xxh3_128_digest
 from tallystar.llm import tiles
 from tallystar.llm.components import connected_components
 from tallystar.llm.shingles import BAND_MASK, Similarity
-from tallystar.llm.skew import salted_join
 from tallystar.llm.text import WORD, row_digest, text_or_empty
 from tallystar.llm.workers import map_texts
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 _SHINGLED_SCHEMA = "doc_id long, size long, digest binary, shingles binary"

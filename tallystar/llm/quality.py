@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.quantiles import quantiles, sketch
-from tallystar.llm.skew import salted_join
 from tallystar.llm.text import WORD, text_or_empty, using, words_of
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 FEWEST_WORDS = 10

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.framing import frame, unframe
-from tallystar.llm.skew import with_sums_before
 from tallystar.llm.text import text_or_empty
 from tallystar.llm.tokens import Vocabulary
 from tallystar.llm.workers import binary_runs, map_partitions, offsets_of, text_slices
+from tallystar.operators.skew import with_sums_before
 from tallystar.session import materialize
 from tallystar.sources.files import Location
 

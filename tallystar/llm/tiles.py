@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.shingles import BAND_MASK, Similarity
-from tallystar.llm.skew import salted_join
 from tallystar.llm.workers import map_groups, map_partitions, offsets_of
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 SHINGLES_PER_BLOCK = 1 << 20

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.components import connected_components
 from tallystar.llm.page_links import declared_aliases
-from tallystar.llm.skew import salted_join
 from tallystar.llm.text import ascii_lower, using
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)([^#]*)"
