@@ -113,8 +113,8 @@ class DigestIndex:
         Only the filters are probed, and only the content of their hits is compared.
         """
         probes = self._keyed(documents)
-        filters = self.state.select("shard", "filter")
-        hits = materialize(map_cogroups(self._tallied(probes), filters, "shard", _probe, "key long"))
+        keys, filters = self._tallied(probes), self.state.select("shard", "filter")
+        hits = materialize(map_cogroups(keys, filters, "shard", _probe, "key long"))
         groups = _verified_groups(salted_join(self.content, hits, "key", "doc_id", "left_semi"))
         found = salted_join(probes.select("doc_id", _sha256()), groups, "text_sha256", "doc_id")
         return found.where("group_size > 0").select("doc_id", "keep_id")
@@ -191,7 +191,7 @@ class _Shard:
         )
 
     def apply(self, keys: np.ndarray, changes: np.ndarray) -> None:
-        """Change the copies of sorted, distinct keys, which enter and leave the filter with them."""
+        """Change the copies of sorted, distinct keys. Only keys with copies are in the filter."""
         known = self.filter.hits(keys)
         places = np.searchsorted(self.keys, keys[known])
         real = self.keys.take(places, mode="clip") == keys[known]

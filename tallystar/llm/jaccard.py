@@ -55,7 +55,9 @@ def similar_pairs(
     """
     members, sets = _classes(documents, similarity)
     pairs = tiles.all_links(sets, similarity).selectExpr(
-        "least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id", "similarity"
+        "least(left_id, right_id) AS left_id",
+        "greatest(left_id, right_id) AS right_id",
+        "similarity",
     )
     return pairs.where("left_id < right_id"), members
 

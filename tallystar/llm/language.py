@@ -128,7 +128,8 @@ def _idf(labelled: DataFrame, documents: int, grams: CharacterGrams) -> np.ndarr
 def _sample(labelled: DataFrame, texts: dict[str, int], training: Training) -> DataFrame:
     """Per language, the different texts with the lowest hashes. A filter thins them out first."""
     wanted = training.sample_per_language
-    shares = F.map_from_arrays(F.lit(list(texts)), F.lit([1.5 * wanted / n for n in texts.values()]))
+    generous = [1.5 * wanted / count for count in texts.values()]
+    shares = F.map_from_arrays(F.lit(list(texts)), F.lit(generous))
     by_lot = Window.partitionBy("lang").orderBy("lot")
     return materialize(
         labelled.withColumn("lot", F.xxhash64("text"))
@@ -143,7 +144,8 @@ def _fit(examples: DataFrame, model: LanguageModel, training: Training) -> np.nd
     state = np.zeros((2, *model.weights.shape), np.float32)
     for epoch in range(training.epochs):
         order = F.xxhash64(F.lit(epoch), "lang", "lot")
-        dealt = examples.withColumns({"order": order, "shard": F.pmod(order, F.lit(training.shards))})
+        shard = F.pmod(order, F.lit(training.shards))
+        dealt = examples.withColumns({"order": order, "shard": shard})
         learn = partial(_learn_shard, training.optimizer, _shared(examples, (model, state)))
         steps = map_groups(dealt, ["shard"], learn, "cell long, step float")
         totals = steps.groupBy("cell").sum("step").toArrow()

@@ -146,7 +146,8 @@ def _targets(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
 
 
 def _at_least_two_weights(schedule: Column) -> Column:
-    weights = F.when(F.size(schedule) > 1, schedule).otherwise(F.array_repeat(F.get(schedule, 0), 2))
+    constant = F.array_repeat(F.get(schedule, 0), 2)
+    weights = F.when(F.size(schedule) > 1, schedule).otherwise(constant)
     return F.transform(weights, lambda weight: F.greatest(weight, F.lit(0.0)))
 
 

@@ -36,9 +36,9 @@ from tallystar.sources.files import Location
 FILE_BYTES = 256 << 20
 RECORDS_PER_BATCH = 512
 
-_ENTRY_SCHEMA = "doc_id long, block int, file string, byte_offset long, byte_length long, n_tokens long"
-_ENTRY_TYPES = (pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.int64())
-_ENTRY_NAMES = [column.split()[0] for column in _ENTRY_SCHEMA.split(",")]
+_ENTRY_SCHEMA = (
+    "doc_id long, block long, file string, byte_offset long, byte_length long, n_tokens long"
+)
 
 
 def write_records(
@@ -89,13 +89,14 @@ def _write_range(
 ) -> Iterator[pa.RecordBatch]:
     written = _write_files(uri, _numbered_records(vocabulary, file_bytes, batches))
     for entries in batched(written, RECORDS_PER_BATCH):
-        yield pa.record_batch(list(map(pa.array, zip(*entries), _ENTRY_TYPES)), names=_ENTRY_NAMES)
+        batch = pa.RecordBatch.from_pylist(entries)
+        yield batch.set_column(0, "doc_id", batch["doc_id"].cast(pa.int64()))
 
 
 def _numbered_records(
     vocabulary: Vocabulary, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, int | None, bytes, int]]:
-    """Per document: the number of its file within the task, its id, its record and its ids' count."""
+    """Per document: its file's number within the task, its id, its record and its length."""
     total = 0
     for batch in text_slices(batches):
         ids, offsets = vocabulary.encode(batch["text"])
@@ -105,7 +106,7 @@ def _numbered_records(
             total += len(record)
 
 
-def _write_files(uri: str, records: Iterator[tuple]) -> Iterator[tuple]:
+def _write_files(uri: str, records: Iterator[tuple]) -> Iterator[dict]:
     task = TaskContext.get()
     files, folder = FileSystem.from_uri(uri)
     for number, of_file in groupby(records, itemgetter(0)):
@@ -114,7 +115,14 @@ def _write_files(uri: str, records: Iterator[tuple]) -> Iterator[tuple]:
         files.create_dir(folder)
         with files.open_output_stream(unfinished, buffer_size=1 << 20) as stream:
             for _, doc_id, record, n_tokens in of_file:
-                yield doc_id, task.partitionId(), name, stream.tell(), len(record), n_tokens
+                yield {
+                    "doc_id": doc_id,
+                    "block": task.partitionId(),
+                    "file": name,
+                    "byte_offset": stream.tell(),
+                    "byte_length": len(record),
+                    "n_tokens": n_tokens,
+                }
                 stream.write(record)
         files.move(unfinished, f"{folder}/{name}")
 

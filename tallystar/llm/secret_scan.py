@@ -31,7 +31,8 @@ Span = tuple[str, int, int]
 KNOWN_KINDS = {
     "assign": (
         re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+            "(password|passwd|secret|token|api_?key)"
+            r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
             re.ASCII | re.IGNORECASE,
         ),
         6,
@@ -150,7 +151,8 @@ def _sensitive(words: tuple[str, ...]) -> re.Pattern:
 
 @lru_cache(maxsize=4)
 def _compressor(identifiers: tuple[str, ...]) -> zstandard.ZstdCompressor:
-    styles = ("_".join(identifiers), "_".join(identifiers).upper(), "".join(map(str.title, identifiers)))
+    snake_case = "_".join(identifiers)
+    styles = (snake_case, snake_case.upper(), snake_case.title().replace("_", ""))
     primer = zstandard.ZstdCompressionDict(
         "\n".join(styles).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )

@@ -1,4 +1,4 @@
-"""The arithmetic of one shingle set or one tile of sets. A set is a sorted array of 64-bit hashes."""
+"""The arithmetic of one shingle set, a sorted array of 64-bit hashes, and of one tile of sets."""
 
 from __future__ import annotations
 

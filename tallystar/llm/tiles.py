@@ -116,7 +116,7 @@ def _largest_label_passive(members: DataFrame) -> DataFrame:
 def _compare(
     members: DataFrame, sets: DataFrame, similarity: Similarity, every_pair: bool
 ) -> DataFrame:
-    """Links within each tile, found in tasks of two blocks. Passive sets need not meet each other."""
+    """Links within each tile, two blocks at a time. Passive sets need not meet each other."""
     sized = materialize(members.join(sets.select("set_id", "size"), "set_id"))
     weight = (F.col("size") + SET_WEIGHT) / SHINGLES_PER_BLOCK
     tiles = sized.groupBy("tile").agg(
@@ -132,7 +132,7 @@ def _compare(
         .selectExpr("*", "explode(sequence(0L, if(passive, active_blocks, blocks) - 1)) AS other")
         .where("other != block OR blocks = 1")
         .selectExpr(
-            "set_id", "label", "tile", "least(block, other) AS low", "greatest(block, other) AS high"
+            "set_id", "label", "tile", "least(block, other) low", "greatest(block, other) high"
         )
     )
     loaded = meetings.join(sets.select("set_id", "doc_id", "shingles"), "set_id")
@@ -144,7 +144,9 @@ def _arrays(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(stored, "<u8") for stored in column.to_pylist()]
 
 
-def _cut_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_sets(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield parts_batch(similarity, batch["set_id"].to_pylist(), _arrays(batch["shingles"]))
 

@@ -21,14 +21,16 @@ from pyspark.sql import functions as F
 
 from tallystar.llm.components import connected_components
 from tallystar.llm.page_links import declared_aliases
-from tallystar.llm.text import ascii_lower, using
+from tallystar.llm.text import ascii_lower, text_or_empty, using
 from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 _ADDRESS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``alias_rule``.
 
     A rule fits its host and all subdomains where the path starts with its own, and the longest
@@ -40,7 +42,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
     ends = links.select(_address("url").alias("one"), _address("target").alias("other"))
-    aliases = connected_components(ends.where("one.host != '' AND other.host != ''"), "one", "other")
+    hosted = ends.where("one.host != '' AND other.host != ''")
+    aliases = connected_components(hosted, "one", "other")
 
     located = pages.select("page_id", _address("url").alias("node"))
     fitting = _rules_by_host(located.select("node").union(aliases.select("node")), rules)
@@ -57,7 +60,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def _address(url: str) -> Column:
-    host, path, query = (F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, n) for n in (1, 2, 3))
+    host, path, query = (F.regexp_extract(text_or_empty(url), _ADDRESS, n) for n in (1, 2, 3))
     return F.struct(ascii_lower(host).alias("host"), path.alias("path"), query.alias("query"))
 
 

@@ -14,7 +14,8 @@ SHORT = ChatTemplate("<s>", "</s>")
 
 @pytest.fixture
 def turns(frame, cluttered):
-    return lambda *rows: cluttered(frame("conv_id long, turn long, role string, text string", *rows))
+    schema = "conv_id long, turn long, role string, text string"
+    return lambda *rows: cluttered(frame(schema, *rows))
 
 
 @pytest.mark.parametrize("turns_per_part", [2, 4096])

@@ -68,7 +68,8 @@ def test_bounds_never_rule_out_a_link(shared, only_left, only_right, percent):
     if alike:
         band = min(set.intersection(*(set(similarity.bands(len(one))) for one in sets)))
         left, right = (similarity.part_keys(one, band) for one in sets)
-        assert all((left != right).sum() < similarity.parts_needed(len(s)) <= len(left) for s in sets)
+        for one in sets:
+            assert (left != right).sum() < similarity.parts_needed(len(one)) <= len(left)
 
 
 def test_the_sample_equals_all_pairs(spark, sample_folder, sample_documents):

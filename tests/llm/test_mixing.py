@@ -32,7 +32,8 @@ def assert_sound(plan, rows):
     for row in plan:
         members[row.source].append(row)
         assert row.taken == row.size * len(row.positions) <= 2 * row.size
-    assert Counter((r.doc_id, r.size) for r in plan) == Counter((r[0], len(words(r[1]))) for r in rows)
+    given = Counter((row[0], len(words(row[1]))) for row in rows)
+    assert Counter((row.doc_id, row.size) for row in plan) == given
     for source, target in reshared(sizes).items():
         own = members[source]
         assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in own)
@@ -68,7 +69,8 @@ def test_each_stretch_of_training_follows_the_schedules(documents):
 def test_the_mix_is_the_plan_in_order_with_all_columns(documents):
     rows = [(n, prose(n, 5 + n % 9), "en", f"s{n % 4}") for n in range(60)]
     given = documents(*rows, rows[0], (None, "no id", None, None), (99, None))
-    draws = [(at, row.doc_id) for row in plan_mix(given, CURRICULUM).collect() for at in row.positions]
+    plan = plan_mix(given, CURRICULUM).collect()
+    draws = [(at, row.doc_id) for row in plan for at in row.positions]
     mixed = mix(given, CURRICULUM)
     assert mixed.columns == given.columns
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in sorted(draws)]

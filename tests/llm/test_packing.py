@@ -52,7 +52,7 @@ def test_complements_beat_best_fit_alone():
     assert len(best_fit(lengths, 10)) == 70
 
 
-def test_the_sample_needs_hardly_more_than_the_least(spark, sample_folder, sample_documents, encode):
+def test_the_sample_needs_about_the_fewest_possible(spark, sample_folder, sample_documents, encode):
     packed = packed_pieces(spark, sample_folder)
     expected = [
         (document["doc_id"], *piece[:3], zlib.crc32(piece[3]))
@@ -71,8 +71,8 @@ def test_odd_rows_come_back_from_the_sequences(documents, vocabulary, encode, sh
     packed = pack_pieces(cut_pieces(documents(*rows), vocabulary, 64), 64, shards)
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     found = [
-        (r.doc_id, r.piece, r.start, r.length, sequences[r.sequence_id][4 * r.offset :][: 4 * r.length])
-        for r in packed.collect()
+        (*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)])
+        for row in packed.collect()
     ]
     expected = [(key, *piece) for key, text in rows for piece in pieces_by_hand(encode(text), 64)]
     assert in_order(found) == in_order(expected)

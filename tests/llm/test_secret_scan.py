@@ -11,8 +11,8 @@ from tallystar.llm.secret_scan import find_secrets
 from tests.comparing import in_order, rows_of
 from tests.llm.by_hand import prose
 
-ASSIGNMENT = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-SHAPES = (("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24))
+ASSIGN = r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+SHAPES = (("assign", ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24))
 
 
 def made_up_key(seed: int, length: int) -> str:

@@ -84,7 +84,8 @@ def test_tags_are_read_as_a_browser_would(pages):
         canonical("http://[broken"): None,
     }
     given = pages(*((n, f"http://a.test/d/{n}", html) for n, html in enumerate(cases)))
-    assert [row[1] for row in rows_of(declared_aliases(given))] == list(filter(None, cases.values()))
+    targets = [target for _, target in rows_of(declared_aliases(given))]
+    assert targets == list(filter(None, cases.values()))
 
 
 def test_no_pages_give_no_rows_and_no_rules_block_nothing(pages, rules):
