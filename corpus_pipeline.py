@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every draw with their ids and checksum, placed in training sequences."""
     packed = pack_documents(docs, production_vocabulary(spark), SEQUENCE_LENGTH)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    piece = ("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packed.select(*piece, "sequence_id", "offset", "ids")
 
 
 STAGES = [
@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, with each result stored as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
     folder = fresh_folder(spark, "corpus")
     docs = open_tables(spark, sf_dir)["documents"]
     for name, stage in STAGES:
