@@ -1,9 +1,8 @@
 """Reachability in a directed graph, from many origins at once.
 
 Edges are rows of ``source`` and ``target``, of any one orderable type. The search is breadth
-first and exact at any depth; cycles end by themselves. Its state has one row per ``node`` and
-``block`` of origins: the origins ``seen`` there as bits, those that are ``fresh`` from the last
-hop, and the ``hops`` after which the last of them arrived.
+first and exact at any depth; cycles end by themselves. It only ever appends rows: the origins of
+one ``block``, as bits, that were first ``seen`` at a ``node`` after so many ``hops``.
 """
 
 from __future__ import annotations
@@ -13,11 +12,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import stack, summarize
+from tallystar.operators.frames import fits_broadcast, stack, summarize
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 BLOCK_BITS = 64
-HOPS_PER_CHECKPOINT = 4
+HOPS_PER_COMPACTION = 16
 
 
 def distinct_edges(pairs: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def reach_counts(edges: DataFrame) -> DataFrame:
     """
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     numbered = nodes.orderBy("node").withColumn("number", F.monotonically_increasing_id())
-    origins = materialize(numbered).selectExpr(
+    origins = numbered.selectExpr(
         "node",
         f"number DIV {BLOCK_BITS} AS block",
         f"shiftleft(1L, CAST(number % {BLOCK_BITS} AS INT)) AS seen",
@@ -61,40 +61,38 @@ def root_paths(edges: DataFrame) -> DataFrame:
 
 
 def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """Spread until nothing is fresh.
+    """Offer the frontier's origins along its edges until no node sees a new one.
 
-    Each time the depth has doubled, finished blocks are set aside, so late hops move few rows.
+    Only the frontier meets the edges, and a hub's edges are dealt out over many tasks. Where the
+    offers are few enough to broadcast, just the visited rows that they touch are shuffled.
     """
-    state = origins.selectExpr("*", "seen AS fresh", "0 AS hops")
-    finished = []
+    degrees = None if fits_broadcast(edges, edges.count()) else _out_degrees(edges)
+    frontier = materialize(origins.selectExpr("*", "0 AS hops"))
+    visited = [frontier]
     for hop in count(1):
-        state = _advance(state, edges, hop)
-        if hop % HOPS_PER_CHECKPOINT:
-            continue
-        state = materialize(state)
-        moving = state.where("fresh <> 0").select("block")
-        if moving.isEmpty():
-            break
-        if hop == HOPS_PER_CHECKPOINT * 2 ** len(finished):
-            finished.append(state.join(moving, "block", "left_anti"))
-            state = state.join(moving, "block", "left_semi")
-    return stack([*finished, state]).drop("fresh")
-
-
-def _advance(state: DataFrame, edges: DataFrame, hop: int) -> DataFrame:
-    """Each row stays, and offers its fresh origins along its edges.
-
-    ``state`` is used once, so that several hops chain into one plan without being recomputed.
-    """
-    messages = state.join(edges, F.expr("node = source AND fresh <> 0"), "left").selectExpr(
-        "block",
-        "stack(2, node, seen, 0L, hops, target, 0L, fresh, 0) AS (node, held, offered, hops)",
-    )
-    fresh = "(bit_or(offered) & ~bit_or(held))"
-    return summarize(
-        messages.where("node IS NOT NULL"),
-        ["node", "block"],
-        seen="bit_or(held) | bit_or(offered)",
-        fresh=fresh,
-        hops=f"IF({fresh} <> 0, {hop}, max(hops))",
-    )
+        sending = frontier.selectExpr("node AS source", "block", "seen AS offered")
+        if degrees is None:
+            sent = sending.join(F.broadcast(edges), "source")
+        else:
+            sent = salted_join(edges, sending, "source", "target", "inner", counts=degrees)
+        offers = sent.selectExpr("target AS node", "block", "offered")
+        offer_count = offers.count()
+        if not offer_count:
+            return stack(visited)
+        known = stack(visited)
+        touched = offers.select(F.xxhash64("node", "block").alias("place"))
+        if fits_broadcast(touched, offer_count):
+            same_place = F.xxhash64("node", "block") == F.col("place")
+            known = known.join(F.broadcast(touched), same_place, "left_semi")
+        news = "bit_or(offered) & ~nvl(bit_or(seen), 0)"
+        arrivals = summarize(stack([offers, known]), ["node", "block"], seen=news)
+        frontier = materialize(arrivals.where("seen <> 0")).withColumn("hops", F.lit(hop))
+        visited.append(frontier)
+        if hop % HOPS_PER_COMPACTION == 0:
+            recent = stack(visited[-HOPS_PER_COMPACTION:])
+            merged = summarize(recent, ["node", "block"], seen="bit_or(seen)", hops="max(hops)")
+            visited[-HOPS_PER_COMPACTION:] = [materialize(merged)]
+
+
+def _out_degrees(edges: DataFrame) -> DataFrame:
+    return materialize(edges.groupBy("source").count())

@@ -22,9 +22,9 @@ def salted_join(
     how: str = "left",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per ``key``, splitting the frequent keys.
+    """Join ``rows`` to a ``lookup`` on ``key``, splitting the keys that are frequent in ``rows``.
 
-    The rows of a frequent key are dealt out by ``spread_by``, and its lookup row is copied to each
+    The rows of a frequent key are dealt out by ``spread_by``, and its lookup rows go to each
     share. Only hashes of the ``MOST_SALTED_KEYS`` most frequent keys are broadcast. Any other key
     holds less than that fraction of the rows and is joined as it is. ``counts`` (``key``,
     ``count``) saves a pass over ``rows`` where their frequencies are already known.

@@ -7,12 +7,13 @@ from itertools import pairwise
 import pytest
 
 from tallystar.operators.graph import distinct_edges, reach_counts, root_paths
+from tallystar.operators.skew import salted_join
 from tests.comparing import in_order, rows_of
 
 _chance = random.Random(11)
 GRAPHS = {
     "random": [(_chance.randrange(150), _chance.randrange(150)) for _ in range(190)],
-    "chain": list(pairwise(range(14))),
+    "chain": list(pairwise(range(20))),
     "hub": [(n, 0) for n in range(1, 70)] + [(0, n) for n in range(70, 140)],
     "cycles": [(0, 1), (0, 1), (1, 2), (2, 1), (3, 4), (4, 3), (5, 5), (None, 0), (6, None)],
 }
@@ -65,3 +66,24 @@ def test_origins_numbered_in_several_partitions_do_not_collide(frame, configure)
     counts = reach_counts(distinct_edges(frame("source int, target int", *GRAPHS["hub"])))
     hub_and_spokes = counts.where("node IN (0, 1, 70)")
     assert rows_of(hub_and_spokes) == [(0, 70, 70, 1), (1, 1, 71, 2), (70, 0, 0, 0)]
+
+
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark, configure, monkeypatch):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    joins = []
+
+    def recorded(*sides, **options):
+        joins.append(salted_join(*sides, **options))
+        return joins[-1]
+
+    monkeypatch.setattr("tallystar.operators.graph.salted_join", recorded)
+    edges = distinct_edges(spark.range(1, 32_001).selectExpr("0L AS source", "id AS target"))
+    assert rows_of(root_paths(edges), "count(*)", "max(hops)") == [(32_000, 1)]
+    sizes = joins[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(sizes, "sum(count)", "max(count) < 6000") == [(32_000, True)]
