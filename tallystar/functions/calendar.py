@@ -54,6 +54,12 @@ class TimeWindow:
         if _instant(self.end) < _instant(self.start):
             raise ValueError(f"the window ends ({self.end}) before it starts ({self.start})")
 
+    @classmethod
+    def last_month(cls) -> TimeWindow:
+        """The latest calendar month that has ended."""
+        end = datetime.now(timezone.utc).date().replace(day=1)
+        return cls((end - timedelta(days=1)).replace(day=1), end)
+
     def holds(self, timestamp: str) -> str:
         """True where the timestamp lies inside the window."""
         start, end = (f"TIMESTAMP '{_instant(at).isoformat()}'" for at in (self.start, self.end))

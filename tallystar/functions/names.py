@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 
 _STRING_LITERAL = re.compile(r"'(?:[^'\\]|\\.)*'" r'|"(?:[^"\\]|\\.)*"')
 _DOTTED_NAME = re.compile(r"[A-Za-z_]\w*(?:\.\w+)*")
@@ -29,6 +29,15 @@ def without_literals(expression: str) -> str:
     return _STRING_LITERAL.sub("", expression)
 
 
+def prefixed(expression: str, prefix: str, columns: Container[str]) -> str:
+    """An expression with ``prefix`` before each name that starts with one of the ``columns``."""
+
+    def renamed(match: re.Match) -> str:
+        return prefix + match[0] if match[0].partition(".")[0] in columns else match[0]
+
+    return re.sub(f"{_STRING_LITERAL.pattern}|{_DOTTED_NAME.pattern}", renamed, expression)
+
+
 def names_in(expressions: Iterable[str]) -> set[str]:
     """Every plain or dotted name that the expressions mention.
 

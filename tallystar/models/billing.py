@@ -16,7 +16,7 @@ from tallystar.plans.fields import (
     Dimension,
     attribute,
     decimals,
-    distinct_count,
+    few_distinct,
     row_count,
     total,
 )
@@ -24,6 +24,9 @@ from tallystar.plans.model import Model
 
 USAGE_TIME = "usage_start_time"
 
+# The histories that only platforms with managed ETL or model serving have.
+OPTIONAL_TABLES = ("pipelines", "served_entities")
+
 # The products for which each id in usage_metadata really is a foreign key.
 CLUSTER_PRODUCTS = "billing_origin_product IN ('JOBS', 'ALL_PURPOSE', 'DLT')"
 JOB_PRODUCTS = "billing_origin_product = 'JOBS'"
@@ -46,13 +49,13 @@ PRICE = Interval(
 
 # A record names only the few resources that it used, so all these edges are sparse.
 CLUSTER = shared.cluster_at(
-    USAGE_TIME, "usage_metadata.cluster_id", when=CLUSTER_PRODUCTS, sparse=True
+    USAGE_TIME, "usage_metadata.cluster_id", when=CLUSTER_PRODUCTS, keyed_share=0.5
 )
-WAREHOUSE = shared.warehouse_at(USAGE_TIME, "usage_metadata.warehouse_id", sparse=True)
-POOL = shared.pool_at(USAGE_TIME, "usage_metadata.instance_pool_id", sparse=True)
-JOB = shared.job_at(USAGE_TIME, "usage_metadata.job_id", when=JOB_PRODUCTS, sparse=True)
+WAREHOUSE = shared.warehouse_at(USAGE_TIME, "usage_metadata.warehouse_id", keyed_share=0.15)
+POOL = shared.pool_at(USAGE_TIME, "usage_metadata.instance_pool_id", keyed_share=0.2)
+JOB = shared.job_at(USAGE_TIME, "usage_metadata.job_id", when=JOB_PRODUCTS, keyed_share=0.4)
 PIPELINE = shared.pipeline_at(
-    USAGE_TIME, "usage_metadata.dlt_pipeline_id", when=PIPELINE_PRODUCTS, sparse=True
+    USAGE_TIME, "usage_metadata.dlt_pipeline_id", when=PIPELINE_PRODUCTS, keyed_share=0.1
 )
 
 RECORD_COST = list_cost("usage_quantity", "price.list_price_usd")
@@ -71,7 +74,7 @@ def billing_model(endpoint_key: str = "endpoint_id") -> Model:
         shared.in_workspace(**{endpoint_key: "usage_metadata.endpoint_id"}),
         at=USAGE_TIME,
         tie_break=("served_entity_id",),
-        sparse=True,
+        keyed_share=0.15,
     )
     return Model(
         name="billing_usage",
@@ -128,9 +131,10 @@ def billing_model(endpoint_key: str = "endpoint_id") -> Model:
                 "Quantity times the price when the usage began. Unpriced records add nothing.",
                 USD,
             ),
-            distinct_count("distinct_workspaces", "workspace_id", "Workspaces with any usage."),
-            distinct_count("distinct_skus", "sku_name", "Price list items with any usage."),
+            few_distinct("distinct_workspaces", "workspace_id", "Workspaces with any usage."),
+            few_distinct("distinct_skus", "sku_name", "Price list items with any usage."),
         ),
+        reshaped={"cloud": None, "usage_metadata": None, "ingestion_date": None},
         details={
             "list_price_usd": "price.list_price_usd",
             "list_cost_usd": RECORD_COST,

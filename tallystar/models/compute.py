@@ -78,8 +78,8 @@ INSTANCE_EVENTS = Model(
     time="event_time",
     edges=(
         shared.WORKSPACE,
-        shared.pool_at("event_time", sparse=True),
-        shared.cluster_at("event_time", sparse=True),
+        shared.pool_at("event_time", keyed_share=0.5),
+        shared.cluster_at("event_time", keyed_share=0.5),
         NODE,
     ),
     dimensions=(
@@ -154,7 +154,7 @@ QUERY_HISTORY = Model(
     edges=(
         shared.WORKSPACE,
         shared.warehouse_at("start_time", "compute.warehouse_id"),
-        shared.cluster_at("start_time", "compute.cluster_id", sparse=True),
+        shared.cluster_at("start_time", "compute.cluster_id", keyed_share=0.2),
     ),
     dimensions=(
         attribute("start_time", "When the statement was submitted."),
@@ -183,5 +183,10 @@ QUERY_HISTORY = Model(
         total("total_read_bytes", "read_bytes", "Data scanned."),
         total("total_produced_rows", "produced_rows", "Rows returned."),
     ),
+    reshaped={
+        "compute": "compute_type",
+        "from_result_cache": None,
+        "cache_origin_statement_id": None,
+    },
     details={**shared.WORKSPACE_DETAILS, **shared.WAREHOUSE_DETAILS, **shared.CLUSTER_DETAILS},
 )

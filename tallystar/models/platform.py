@@ -1,7 +1,8 @@
 """The whole platform as one model: every fact on one set of conformed dimensions.
 
-All facts share the calendar. A fact shares an entity's dimensions if it has an edge to that
-entity; lineage reaches warehouses and clusters through its statement.
+All facts share the calendar, and all that name one the account. A fact shares an entity's
+dimensions if it has an edge to that entity. Lineage shares those of statements, and reaches
+warehouses and clusters, through its statement.
 """
 
 from __future__ import annotations
@@ -9,16 +10,21 @@ from __future__ import annotations
 from dataclasses import replace
 
 from tallystar.functions.calendar import month_start
+from tallystar.functions.names import names_in
 from tallystar.models import MODELS, shared
+from tallystar.models.compute import QUERY_HISTORY
 from tallystar.models.lineage import STATEMENT
 from tallystar.plans.edges import Edge
-from tallystar.plans.fields import DAY, MONTH, Dimension
+from tallystar.plans.fields import DAY, MONTH, WHOLE, Dimension
 from tallystar.plans.model import Model
 from tallystar.plans.multi_fact import MultiFactModel
+from tallystar.sources.schemas import FACT_TABLES
+
+_NODE_CORES = Dimension("node_cores", "node.core_count", "Cores per machine.", WHOLE)
 
 # For each edge name: the entity's id column and the dimensions that come with it.
 _ENTITIES = {
-    "workspace": ("workspace_id", (shared.WORKSPACE_NAME, shared.ACCOUNT_ID)),
+    "workspace": ("workspace_id", (shared.WORKSPACE_NAME,)),
     "cluster": (
         "cluster_id",
         (
@@ -35,6 +41,30 @@ _ENTITIES = {
     "warehouse": ("warehouse_id", (shared.WAREHOUSE_NAME, shared.WAREHOUSE_SIZE)),
     "job": ("job_id", (shared.JOB_NAME,)),
     "pipeline": ("pipeline_id", (shared.PIPELINE_NAME,)),
+    "node": ("node_type", (_NODE_CORES,)),
+}
+
+# Dimensions that each fact reaches in its own way: the comment, and the expression per model.
+_REACHED = {
+    "endpoint_name": (
+        "The serving endpoint's name at the time.",
+        {
+            "billing_usage": "served.endpoint_name",
+            "endpoint_usage": "served.endpoint_name",
+            "gateway_usage": "endpoint_name",
+        },
+    ),
+    **{
+        name: (
+            QUERY_HISTORY.dimension(name).comment,
+            {
+                "query_history": name,
+                "column_lineage": f"query.{name}",
+                "table_lineage": f"query.{name}",
+            },
+        )
+        for name in ("statement_type", "execution_status", "executed_by")
+    },
 }
 
 _THROUGH_STATEMENT = (
@@ -55,6 +85,11 @@ def conform(model: Model) -> Model:
         if edge.name in _ENTITIES:
             id_column, attributes = _ENTITIES[edge.name]
             dimensions += [_entity_id(edge, id_column), *attributes]
+    for name, (comment, expressions) in _REACHED.items():
+        if model.name in expressions:
+            dimensions.append(Dimension(name, expressions[model.name], comment))
+    if shared.ACCOUNT_ID.name in names_in([FACT_TABLES.get(model.name, "")]):
+        dimensions.append(shared.ACCOUNT_ID)
     return replace(model, dimensions=tuple(dimensions))
 
 

@@ -71,6 +71,7 @@ JOB_RUNS = Model(
         total("total_run_duration_s", "run_duration_seconds", "Seconds that runs lasted."),
         average("avg_queue_duration_s", "queue_duration_seconds", "Mean seconds spent queued."),
     ),
+    reshaped={"compute_ids": None},
     details={
         **shared.WORKSPACE_DETAILS,
         "job_name": "job.name",

@@ -9,8 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.names import quoted
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null in its rows."""
@@ -47,16 +45,24 @@ def days_in(frame: DataFrame, day: str) -> set[date | None]:
     return {value for (value,) in frame.selectExpr(day).distinct().collect()}
 
 
-def fits_broadcast(frame: DataFrame, *columns: str) -> bool:
-    """Whether Spark sizes ``frame``, or just these columns, within its broadcast threshold."""
+def fits_broadcast(frame: DataFrame, rows: int | None = None) -> bool:
+    """Whether ``frame``, with this many ``rows`` or else its estimate, is within the threshold."""
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    rows = estimated_rows(frame) if rows is None else rows
+    return rows * _row_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def estimated_rows(frame: DataFrame) -> int:
+    """The rows that Spark's own estimate of a frame's size stands for."""
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size <= settings.autoBroadcastJoinThreshold():
-        return True
-    return bool(columns) and fits_broadcast(frame.selectExpr(*map(quoted, set(columns))))
+    return -(-size // _row_bytes(frame))
 
 
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of all that ``frame`` reads. An input of unknown size counts as huge."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def _row_bytes(frame: DataFrame) -> int:
+    return 8 + frame._jdf.schema().defaultSize()

@@ -29,7 +29,7 @@ def validity_windows(
     The last window is open (null). Repeats and rows that lose a tie get an empty window.
     Deleting an entity closes no window.
     """
-    slices = TimeSlices.find(history, keys, change_time, matched_with=history)
+    slices = TimeSlices.find(history, keys, change_time)
     if slices is None:
         return _with_next_change(history, keys, change_time)
     winners = version_windows(history, keys, change_time, slices)

@@ -14,7 +14,7 @@ from tallystar.operators.slices import SLICE, TimeSlices
 
 
 def resolve_overlaps(
-    windows: DataFrame, keys: Sequence[str], *, broadcast: bool, slices: TimeSlices | None
+    windows: DataFrame, keys: Sequence[str], *, most_rows: int, slices: TimeSlices | None
 ) -> DataFrame:
     """Cut overlapping windows into disjoint pieces, each held by the window that started last.
 
@@ -32,9 +32,10 @@ def resolve_overlaps(
         "_window",
         keys,
         [VALID_FROM, *values],
-        broadcast=broadcast,
+        most_rows=most_rows,
         at="_bound",
         slices=slices,
+        overlapping=True,
     )
     piece = [*keys, "_bound", NEXT_CHANGE_TIME]
     candidates = covering.where("_window IS NOT NULL").selectExpr(*piece, "_window.*")
@@ -75,7 +76,7 @@ def over_earlier_rows(
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.expr(f"{function}({column})").over(before)
 
-    slices = TimeSlices.find(frame, keys, time, matched_with=frame)
+    slices = TimeSlices.find(frame, keys, time)
     if slices is None:
         return frame.withColumn("earlier", running(value, keys, time, value))
     sliced = slices.place(frame, keys, time).withColumn("_value", F.col(value))

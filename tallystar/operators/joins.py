@@ -14,6 +14,9 @@ share these arguments:
 ``extend``
     Enriches the dimension rows before they meet the fact, which is how snowflake chains are
     built. The columns it adds are carried too, and the fact is still joined only once.
+``spread_by``
+    Fact columns whose values vary, separated by commas. Where the fact has to be shuffled, rows
+    without a key are scattered by them instead of piling up in one task.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallystar.functions.names import quoted
-from tallystar.operators.frames import fits_broadcast
+from tallystar.operators.frames import estimated_rows
 from tallystar.operators.history import (
     CHANGE_TIME,
     DELETE_TIME,
@@ -53,14 +56,12 @@ def lookup_join(
     """Attach the dimension row with the same key. The dimension may be another large fact.
 
     The key is trusted to be unique; the audits check that, and nothing is hidden by dropping
-    duplicates here. If many keys are null, name a varied fact column in ``spread_by``.
+    duplicates here.
     """
     carried = _carried(dimension, columns)
     rows, fields = _extended(dimension, carried, extend)
-    small = fits_broadcast(dimension, *key_pairs(on), *carried)
-    return attach_matches(
-        fact, rows, name, on, fields, broadcast=small, when=when, spread_by=spread_by
-    )
+    options = {"most_rows": estimated_rows(dimension), "when": when, "spread_by": spread_by}
+    return attach_matches(fact, rows, name, on, fields, **options)
 
 
 def point_in_time_join(
@@ -75,6 +76,7 @@ def point_in_time_join(
     columns: Sequence[str] | None = None,
     when: str | None = None,
     extend: Transform | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Attach the version in force at the fact's time ``at``: the last change at or before it.
 
@@ -83,16 +85,14 @@ def point_in_time_join(
     """
     keys = list(key_pairs(on))
     carried = _carried(history, columns)
-    slices = TimeSlices.find(history, keys, change_time, matched_with=fact)
+    slices = TimeSlices.find(history, keys, change_time)
     versions = _deciding_columns(history, [*keys, change_time, *tie_break], carried)
     windows = version_windows(versions, keys, change_time, slices).selectExpr(
         "*", f"{change_time} AS {VALID_FROM}", f"{NEXT_CHANGE_TIME} AS {VALID_TO}"
     )
     rows, fields = _extended(windows, carried, extend)
-    small = fits_broadcast(history, *keys, change_time, *carried)
-    return attach_matches(
-        fact, rows, name, on, fields, broadcast=small, when=when, at=at, slices=slices
-    )
+    options = {"most_rows": estimated_rows(history), "when": when, "spread_by": spread_by}
+    return attach_matches(fact, rows, name, on, fields, at=at, slices=slices, **options)
 
 
 def interval_join(
@@ -108,6 +108,7 @@ def interval_join(
     columns: Sequence[str] | None = None,
     when: str | None = None,
     extend: Transform | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Attach the row whose own window ``[start, end)`` holds ``at``; a null end is open.
 
@@ -116,16 +117,18 @@ def interval_join(
     """
     keys = list(key_pairs(on))
     carried = _carried(dimension, columns)
-    slices = TimeSlices.find(dimension, keys, start, matched_with=fact)
-    small = fits_broadcast(dimension, *keys, start, end, *carried)
+    slices = TimeSlices.find(dimension, keys, start)
+    most_rows = estimated_rows(dimension)
     windows = _deciding_columns(dimension, [*keys, start, end], carried).selectExpr(
         "*", f"{start} AS {VALID_FROM}", f"{end} AS {VALID_TO}"
     )
     if not every_match:
-        windows = resolve_overlaps(windows, keys, broadcast=small, slices=slices)
+        windows = resolve_overlaps(windows, keys, most_rows=most_rows, slices=slices)
+        most_rows *= 2
     rows, fields = _extended(windows, carried, extend)
+    options = {"most_rows": most_rows, "when": when, "spread_by": spread_by}
     return attach_matches(
-        fact, rows, name, on, fields, broadcast=small, when=when, at=at, slices=slices
+        fact, rows, name, on, fields, at=at, slices=slices, overlapping=every_match, **options
     )
 
 
@@ -140,6 +143,7 @@ def latest_version_join(
     columns: Sequence[str] | None = None,
     when: str | None = None,
     extend: Transform | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Attach the entity's current version: the fallback for facts without a usable time.
 
@@ -154,8 +158,8 @@ def latest_version_join(
         versions = _deciding_columns(history, [*keys, change_time], carried)
         newest = latest_versions(versions, keys, change_time)
     rows, fields = _extended(newest, carried, extend)
-    small = fits_broadcast(history, *keys, change_time, *carried)
-    return attach_matches(fact, rows, name, on, fields, broadcast=small, when=when)
+    options = {"most_rows": estimated_rows(history), "when": when, "spread_by": spread_by}
+    return attach_matches(fact, rows, name, on, fields, **options)
 
 
 def array_bridge(fact: DataFrame, ids: str, position_as: str, id_as: str) -> DataFrame:

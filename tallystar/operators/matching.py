@@ -1,7 +1,7 @@
 """The one left join behind every enrichment, and the choices that keep it balanced.
 
-* A dimension that Spark sizes within the broadcast threshold is broadcast. The fact then stays
-  where it is, and its hot keys do not matter.
+* A dimension is broadcast if what would be sent, with its children's columns and its slices, is
+  within the threshold. The fact then stays where it is, and its hot keys do not matter.
 * Otherwise both sides are shuffled by key and slot. Rows that cannot match (null key, out of
   scope) are scattered over slots instead of piling up on the null key. The slot also gives the
   dimension a shuffle of its own, without which adaptive execution would not split the
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import quoted
+from tallystar.operators.frames import fits_broadcast
 from tallystar.operators.slices import SLICE, TimeSlices
 
 VALID_FROM = "_valid_from"
@@ -47,16 +48,19 @@ def attach_matches(
     on: Keys,
     fields: Sequence[str],
     *,
-    broadcast: bool,
+    most_rows: int,
     when: str | None = None,
     at: str | None = None,
     slices: TimeSlices | None = None,
+    overlapping: bool = False,
     spread_by: str | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` and add their ``fields`` as one struct column, null without a match.
 
-    With ``at``, a row matches only while ``[_valid_from, _valid_to)`` holds that time.
-    ``broadcast`` is the outcome of the caller's size check.
+    With ``at``, a row matches only while ``[_valid_from, _valid_to)`` holds that time, and
+    ``overlapping`` says that several rows of a key may do so at once.
+    ``most_rows`` estimates the length of ``rows``, which Spark cannot do once they come from a
+    join. Rows that cannot match are scattered by ``at`` and by the fact columns ``spread_by``.
     """
     if name in fact.columns:
         raise ValueError(f"the join {name} needs another name: the fact has such a column")
@@ -70,22 +74,25 @@ def attach_matches(
         helpers |= {"_from": VALID_FROM, "_to": VALID_TO}
         conditions.append(f"({at}) >= _from AND (({at}) < _to OR _to IS NULL)")
 
+    members = ", ".join(map(quoted, fields)) or "true AS matched"
+    sent = [f"{column} AS {helper}" for helper, column in helpers.items()]
+    sent.append(f"struct({members}) AS {quoted(name)}")
+    most_rows += slices.most_repeats(most_rows if overlapping else 1) if slices else 0
+    broadcast = fits_broadcast(rows.selectExpr(*sent), most_rows)
+
     slot = "0"
     if slices:
         fact = slices.place(fact, pairs.values(), at)
         rows = slices.cover(rows, pairs, VALID_FROM, VALID_TO)
         slot = SLICE
     if slices or not broadcast:
-        scattered = f"-1 - pmod(hash({spread_by or at or 0}), {UNMATCHED_SLOTS})"
+        varied = ", ".join(filter(None, (at, spread_by))) or "0"
+        scattered = f"-1 - pmod(hash({varied}), {UNMATCHED_SLOTS})"
         # This adds zero, but a bare constant would be folded and so drop out of the join key.
-        helpers["_slot"] = f"{slot} + pmod(hash({', '.join(pairs)}), 1)"
+        sent.append(f"{slot} + pmod(hash({', '.join(pairs)}), 1) AS _slot")
         conditions.append(f"IF({can_match(pairs, when)}, {slot}, {scattered}) = _slot")
 
-    members = ", ".join(map(quoted, fields)) or "true AS matched"
-    right = rows.selectExpr(
-        *(f"{column} AS {helper}" for helper, column in helpers.items()),
-        f"struct({members}) AS {quoted(name)}",
-    )
+    right = rows.selectExpr(*sent)
     condition = F.expr(" AND ".join(conditions))
     joined = fact.join(F.broadcast(right) if broadcast else right, condition, "left")
-    return joined.drop(*helpers, SLICE)
+    return joined.drop(*helpers, "_slot", SLICE)

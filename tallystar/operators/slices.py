@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +30,9 @@ _LEVEL_BITS = 20
 # A level is one row of a key and four numbers per long history, so this many take a few megabytes.
 BROADCAST_ROWS = 50_000
 
-# Pairing a megabyte with a megabyte takes seconds at the very worst: too little to run a job for.
-HARMLESS_BYTE_PAIRS = 2**20 * 2**20
+# One job often joins a history in several roles, and later jobs join it again.
+REMEMBERED_HISTORIES = 64
+_remembered: dict[tuple, TimeSlices] = {}
 
 
 @dataclass(frozen=True)
@@ -40,20 +40,24 @@ class TimeSlices:
     """For each level of cuts, the time span and slice count of every group that it cuts."""
 
     levels: tuple[DataFrame, ...] = ()
+    cuts: int = 0
 
     @staticmethod
-    def find(
-        history: DataFrame, keys: Sequence[str], time: str, matched_with: DataFrame
-    ) -> TimeSlices | None:
-        """Slices for the long histories, or None if there are none worth splitting.
-
-        ``matched_with`` is the other side of the work to come; only its size is looked at.
-        """
-        if input_bytes(history) * input_bytes(matched_with) <= HARMLESS_BYTE_PAIRS:
-            return None
-        slices = _cut_long_histories(history, tuple(keys), time)
+    def find(history: DataFrame, keys: Sequence[str], time: str) -> TimeSlices | None:
+        """Slices for the keys with more than ``LONG_HISTORY_ROWS`` rows, or None without any."""
+        times = history.select(*keys, time).dropna()
+        session = history.sparkSession.sparkContext.applicationId
+        identity = (session, times.semanticHash(), input_bytes(times), LONG_HISTORY_ROWS)
+        slices = _remembered.get(identity) or _cut_long_histories(times, keys, time)
+        if len(_remembered) >= REMEMBERED_HISTORIES:
+            _remembered.clear()
+        _remembered[identity] = slices
         return slices if slices.levels else None
 
+    def most_repeats(self, open_at_once: int) -> int:
+        """A bound on the rows that ``cover`` adds: one for each cut and window open there."""
+        return self.cuts * open_at_once
+
     def place(self, frame: DataFrame, keys: Iterable[str], time: str) -> DataFrame:
         """Add the slice that holds each row's ``time``; 0 for keys that are not cut."""
         return self._descend(frame, list(keys), _bucket(time))
@@ -78,10 +82,7 @@ class TimeSlices:
         return frame
 
 
-@lru_cache(maxsize=32)
-def _cut_long_histories(history: DataFrame, keys: tuple[str, ...], time: str) -> TimeSlices:
-    """Remembered per DataFrame, as one job often joins the same history in several roles."""
-    times = history.select(*keys, time).dropna()
+def _cut_long_histories(times: DataFrame, keys: Sequence[str], time: str) -> TimeSlices:
     slices = TimeSlices()
     while len(slices.levels) < _LEVELS:
         groups = summarize(
@@ -93,12 +94,13 @@ def _cut_long_histories(history: DataFrame, keys: tuple[str, ...], time: str) ->
             _latest=f"max({_moment(time)})",
         )
         too_long = groups.where(f"_rows > {LONG_HISTORY_ROWS}").drop("_rows")
-        level = materialize(too_long.where("_earliest < _latest") if slices.levels else too_long)
-        size = level.count()
+        too_long = too_long.where("_earliest < _latest") if slices.levels else too_long
+        size, cuts = too_long.selectExpr("count(*)", "sum(_count + 1)").first()
         if size == 0:
             break
+        level = materialize(too_long)
         sized = F.broadcast(level) if size <= BROADCAST_ROWS else level
-        slices = TimeSlices((*slices.levels, sized))
+        slices = TimeSlices((*slices.levels, sized), slices.cuts + cuts)
     return slices
 
 

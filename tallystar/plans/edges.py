@@ -5,11 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import partial
+from functools import partial, reduce
+from math import prod
 
 from pyspark.sql import DataFrame
 
-from tallystar.functions.names import names_in
+from tallystar.functions.names import names_in, quoted
 from tallystar.operators.frames import fits_broadcast, stack, summarize
 from tallystar.operators.history import (
     CHANGE_TIME,
@@ -33,9 +34,6 @@ from tallystar.sources.tables import Tables
 # The one instant at which edges without a time are matched and at which their rows begin.
 TIMELESS = "timestamp_seconds(0)"
 
-# Each bypass of a join doubles the scans of the fact, so only this many are worth taking.
-MOST_BYPASSES = 2
-
 
 @dataclass(frozen=True)
 class Edge(ABC):
@@ -43,8 +41,8 @@ class Edge(ABC):
 
     ``when`` limits the fact rows that may match. ``children`` are edges from this dimension to
     further ones. ``source`` reshapes the table first, in place of a helper view. An edge may use
-    the columns of the edges declared before it. ``sparse`` says that about half of all fact rows
-    or more have no key for this edge; it changes no result.
+    the columns of the edges declared before it. ``keyed_share`` is roughly the share of fact
+    rows that have a key for this edge; it guides the plan and changes no result.
     """
 
     name: str
@@ -54,7 +52,7 @@ class Edge(ABC):
     when: str | None = None
     children: Sequence[Edge] = ()
     source: Transform | None = None
-    sparse: bool = False
+    keyed_share: float = 1.0
 
     @property
     def keys(self) -> dict[str, str]:
@@ -76,6 +74,11 @@ class Edge(ABC):
         """In words, which of the rows with an equal key match."""
         return "equal keys"
 
+    @property
+    def condition(self) -> str:
+        """In words, the rule and the fact rows that it applies to."""
+        return f"{self.rule}; only where {self.when}" if self.when else self.rule
+
     @property
     def row_key(self) -> list[str]:
         """The dimension columns that tell one matched row from another."""
@@ -98,7 +101,7 @@ class Edge(ABC):
     def coverage(self, dimension: DataFrame) -> DataFrame:
         """How many rows match each key (``matches``), over disjoint windows of time."""
 
-    def coverage_slices(self, dimension: DataFrame, fact: DataFrame) -> TimeSlices | None:
+    def coverage_slices(self, dimension: DataFrame) -> TimeSlices | None:
         """Slices for joining ``fact`` to the coverage, where a key can have many windows."""
         return None
 
@@ -203,37 +206,60 @@ class Interval(Edge):
         depths = validity_windows(window_depth(dimension, keys, self.start, self.end), keys)
         return self._covered(depths, "depth", CHANGE_TIME, NEXT_CHANGE_TIME)
 
-    def coverage_slices(self, dimension: DataFrame, fact: DataFrame) -> TimeSlices | None:
-        return TimeSlices.find(dimension, list(self.keys), self.start, matched_with=fact)
+    def coverage_slices(self, dimension: DataFrame) -> TimeSlices | None:
+        return TimeSlices.find(dimension, list(self.keys), self.start)
 
 
 def star_join(
-    fact: DataFrame, edges: Sequence[Edge], tables: Tables, expressions: Iterable[str]
+    fact: DataFrame,
+    edges: Sequence[Edge],
+    tables: Tables,
+    expressions: Iterable[str],
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join just the edges, children and columns that ``expressions`` mention.
 
     Edges match at most once, so leaving one out changes no other value. Spark cannot know that
     and would run every join, which is why the choice is made here.
 
-    A large dimension means shuffling the fact. If its edge is sparse, the rows without a key
-    bypass the join: a second scan costs far less than shuffling and sorting them.
+    Each large dimension means shuffling the fact. So the fact is split once, and the rows that
+    have no key for the sparsest such edges bypass them all: a second scan costs far less than
+    those shuffles. Small dimensions come last, so that their columns are not shuffled along.
     """
-    bypasses = 0
-    for edge, paths in _in_use(edges, names_in(expressions)):
+    used = _in_use(edges, names_in(expressions))
+    joins, large = {}, []
+    for edge, paths in used:
         dimension = edge.dimension(tables)
         read = columns_read(edge.children, paths)
         columns = [name for name in dimension.columns if name in read or "" in paths]
-        children = partial(star_join, edges=edge.children, tables=tables, expressions=paths)
-        options = {"when": edge.when, "columns": columns, "extend": children}
-        may_bypass = edge.sparse and bypasses < MOST_BYPASSES
-        if may_bypass and not fits_broadcast(dimension, *edge.row_key, *columns):
-            keyed = can_match(edge.on, edge.when)
-            matched = edge.join(fact.where(keyed), dimension, **options)
-            fact = stack([matched, fact.where(f"({keyed}) IS NOT TRUE")])
-            bypasses += 1
-        else:
-            fact = edge.join(fact, dimension, **options)
-    return fact
+        below = {"edges": edge.children, "expressions": paths, "spread_by": ", ".join(edge.row_key)}
+        joins[edge.name] = partial(
+            edge.join,
+            dimension=dimension,
+            when=edge.when,
+            columns=columns,
+            extend=partial(star_join, tables=tables, **below),
+            spread_by=spread_by,
+        )
+        if not fits_broadcast(dimension.selectExpr(*map(quoted, {*edge.row_key, *columns}))):
+            large.append(edge)
+
+    def joined(rows: DataFrame, some: Iterable[Edge]) -> DataFrame:
+        return reduce(lambda left, edge: joins.pop(edge.name)(left), some, rows)
+
+    chosen = [edge for edge, _ in used]
+    if bypassed := _worth_bypassing([edge for edge in large if not feeders(edge, chosen)]):
+        keyed = " OR ".join(can_match(edge.on, edge.when) for edge in bypassed)
+        matched = joined(fact.where(keyed), _with_dependents(bypassed, chosen))
+        fact = stack([matched, fact.where(f"({keyed}) IS NOT TRUE")])
+    early = [edge for edge, _ in _in_use(chosen, {edge.name for edge in large})]
+    return joined(fact, (edge for edge in (*early, *chosen) if edge.name in joins))
+
+
+def feeders(edge: Edge, siblings: Sequence[Edge]) -> list[Edge]:
+    """The edges through whose columns this one finds its match."""
+    heads = {name.partition(".")[0] for name in names_in(edge.inputs)}
+    return [sibling for sibling in siblings if sibling.name in heads]
 
 
 def columns_read(edges: Sequence[Edge], names: set[str]) -> set[str]:
@@ -259,3 +285,22 @@ def _in_use(edges: Sequence[Edge], names: set[str]) -> list[tuple[Edge, set[str]
             used.append((edge, paths))
             names = names | names_in(edge.inputs)
     return used[::-1]
+
+
+def _worth_bypassing(edges: Sequence[Edge]) -> list[Edge]:
+    """As many of the sparsest edges as save most: their number times the rows that skip them."""
+    ranked = sorted(edges, key=lambda edge: edge.keyed_share)
+    choices = (ranked[:count] for count in range(len(ranked) + 1))
+    return max(choices, key=lambda some: len(some) * prod(1 - edge.keyed_share for edge in some))
+
+
+def _with_dependents(bypassed: Sequence[Edge], edges: Sequence[Edge]) -> list[Edge]:
+    """Add the edges that have a column of a bypassed one as a key, and so cannot match without."""
+    names = {edge.name for edge in bypassed}
+    for edge in edges:
+        paths = names_in(edge.keys.values()) & set(edge.keys.values())
+        if any(path.partition(".")[0] in names for path in paths):
+            names.add(edge.name)
+    together = [edge for edge in edges if edge.name in names]
+    needed = {feeder.name for edge in together for feeder in feeders(edge, edges)}
+    return together if needed <= names else list(bypassed)

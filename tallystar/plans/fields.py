@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -86,9 +86,13 @@ class Dimension(Field):
 
 @dataclass(frozen=True)
 class Measure(Field):
-    """An aggregate over fact rows. It is ``additive`` if group values sum to the overall value."""
+    """An aggregate over fact rows. It is ``additive`` if group values sum to the overall value.
+
+    ``counts_few`` is the expression whose distinct values it counts, where those are few.
+    """
 
     additive: bool = False
+    counts_few: str | None = None
 
 
 def attribute(name: str, comment: str, format: Format | None = None) -> Dimension:
@@ -109,6 +113,11 @@ def distinct_count(name: str, value: str, comment: str, *, where: str | None = N
     return Measure(name, _filtered(f"count(DISTINCT {value})", where), comment, WHOLE)
 
 
+def few_distinct(name: str, value: str, comment: str) -> Measure:
+    """A ``distinct_count`` of a value so repetitive that grouping by it first pays."""
+    return replace(distinct_count(name, value, comment), counts_few=value)
+
+
 def total(name: str, value: str, comment: str, format: Format = WHOLE, label: str = "") -> Measure:
     """The sum over fact rows, null without values. A joined value counts once per fact row."""
     return Measure(name, f"sum({value})", comment, format, label, additive=True)

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
-from tallystar.functions.names import names_in, quoted, without_literals
+from tallystar.functions.names import names_in, quoted, text, without_literals
 from tallystar.plans.edges import Edge, columns_read, star_join
 from tallystar.plans.fields import Dimension, Field, Measure
 from tallystar.sources.tables import Tables
 
+# The dimensions and the measures of one query.
+Panel = tuple[Sequence[str | Dimension], Sequence[str | Measure]]
+
 
 class UnknownFieldError(ValueError):
     """A query names a dimension or measure that its model does not have."""
@@ -31,8 +34,10 @@ class Model:
 
     ``time`` is the column that says when a row happened, and ``date`` a stored day column if
     the table has one. ``grain`` are the columns that should identify a row, where that is known;
-    they lead the row-level output, and ``details`` are its joined columns. ``optional_edges``
-    name edges whose table a platform may not have. The first measure counts fact rows.
+    they lead the row-level output, and ``details`` are its joined columns. ``reshaped`` maps the
+    fact columns that it leaves out to the dimension shown in their place, if any.
+    ``optional_edges`` name edges whose table a platform may not have. The first measure counts
+    fact rows.
     """
 
     name: str
@@ -43,6 +48,7 @@ class Model:
     edges: Sequence[Edge] = ()
     dimensions: Sequence[Dimension]
     measures: Sequence[Measure]
+    reshaped: Mapping[str, str | None] = field(default_factory=dict)
     details: Mapping[str, str] = field(default_factory=dict)
     optional_edges: Sequence[str] = ()
 
@@ -110,12 +116,29 @@ class Model:
         rows = self.joined(tables, expressions, window)
         if where is not None:
             rows = _keep_rows(rows, where, filtered)
-        keys = [group.column() for group in groups]
-        if values:
-            result = rows.groupBy(*keys).agg(*(value.column() for value in values))
-        else:
-            result = rows.select(*keys).distinct()
-        return present(result, groups + values, order_by, labels)
+        return present(_aggregate(rows, groups, values), groups + values, order_by, labels)
+
+    def panels(self, tables: Tables, panels: Mapping[str, Panel]) -> DataFrame:
+        """Several queries from one pass over the fact, as grouping sets.
+
+        ``panel`` names the query that a row belongs to. Fields that it did not ask for are null.
+        """
+        asked = {
+            panel: [*map(self.dimension, dimensions), *map(self.measure, measures)]
+            for panel, (dimensions, measures) in panels.items()
+        }
+        fields = list(dict.fromkeys(chosen for some in asked.values() for chosen in some))
+
+        def masked(chosen: Field) -> Field:
+            users = ", ".join(text(panel) for panel in asked if chosen in asked[panel])
+            return replace(chosen, expression=f"IF(panel IN ({users}), {chosen.expression}, NULL)")
+
+        rows = self.joined(tables, [chosen.expression for chosen in fields])
+        return (
+            rows.withColumn("panel", F.explode(F.lit(list(panels))))
+            .groupBy("panel", *(masked(f).column() for f in fields if isinstance(f, Dimension)))
+            .agg(*(masked(f).column() for f in fields if isinstance(f, Measure)))
+        )
 
     def rows(
         self,
@@ -127,16 +150,23 @@ class Model:
         """The row-level output: exactly one row per fact row.
 
         ``columns`` may name fact columns, details and dimensions. The default is the fact's
-        columns and all details, less those of optional edges whose table is absent.
+        columns as ``reshaped`` and all details, less those of optional edges whose table is absent.
+        A column that equals a dimension carries its label, comment and format.
         """
         own = {name: quoted(name) for name in (*self.grain, *tables[self.name].columns)}
         if columns is None:
-            details = [n for n, value in self.details.items() if self._can_read(tables, value)]
-            columns = [*own, *details]
+            details = [n for n, value in self.details.items() if self.can_read(tables, value)]
+            columns = [*filter(None, (self.reshaped.get(name, name) for name in own)), *details]
         plain = {**own, **self.details}
         chosen = {name: plain.get(name) or self.dimension(name).expression for name in columns}
         joined = self.joined(tables, chosen.values(), window)
-        return joined.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in chosen.items()))
+        described = {dimension.expression: dimension.metadata for dimension in self.dimensions}
+        return joined.select(
+            [
+                F.expr(value).alias(name, metadata=described.get(value.strip("`")))
+                for name, value in chosen.items()
+            ]
+        )
 
     def roll_up(
         self,
@@ -156,11 +186,7 @@ class Model:
             raise NotAdditiveError(f"{', '.join(refused)} cannot be summed across groups")
         groups = [self.dimension(name) for name in dimensions]
         keys = [group.name if group.name in result.columns else group.column() for group in groups]
-        types = dict(result.dtypes)
-        sums = [
-            replace(value, expression=f"CAST(sum({value.name}) AS {types[value.name]})").column()
-            for value in values
-        ]
+        sums = [_summed_again(value, result) for value in values]
         counted = [F.count("*").alias(count_as)] if count_as else []
         return result.groupBy(*keys).agg(*counted, *sums)
 
@@ -168,7 +194,7 @@ class Model:
         """The fact with everything joined that any field or detail reads, for storing."""
         fields = (*self.dimensions, *self.measures)
         wanted = [*(member.expression for member in fields), *self.details.values()]
-        return self.joined(tables, [value for value in wanted if self._can_read(tables, value)])
+        return self.joined(tables, [value for value in wanted if self.can_read(tables, value)])
 
     def prejoined(self) -> Model:
         """This model for a fact that ``prejoin`` has produced: the same fields, with no join."""
@@ -187,7 +213,9 @@ class Model:
         self, tables: Tables, expressions: Iterable[str], window: TimeWindow | None = None
     ) -> DataFrame:
         """The fact with a struct column for each edge that ``expressions`` use."""
-        return star_join(self.fact(tables, window), self.edges, tables, expressions)
+        fact = self.fact(tables, window)
+        spread_by = self.time if self.time in fact.columns else None
+        return star_join(fact, self.edges, tables, expressions, spread_by)
 
     def narrowed(self, fact: DataFrame, names: Sequence[str]) -> DataFrame:
         """``fact`` with only the columns that the named columns, details or fields depend on.
@@ -199,13 +227,10 @@ class Model:
         read = columns_read(self.edges, names_in([*names, *used]))
         return fact.selectExpr(*(quoted(name) for name in fact.columns if name in read))
 
-    def edges_present(self, tables: Tables) -> list[Edge]:
-        """The edges, less the ``optional_edges`` whose table this source does not have."""
-        return [e for e in self.edges if e.name not in self.optional_edges or e.table in tables]
-
-    def _can_read(self, tables: Tables, expression: str) -> bool:
-        absent = set(self.optional_edges) - {edge.name for edge in self.edges_present(tables)}
-        return absent.isdisjoint(columns_read(self.edges, names_in([expression])))
+    def can_read(self, tables: Tables, expression: str) -> bool:
+        """Whether an expression does without the ``optional_edges`` whose table is absent."""
+        used = columns_read(self.edges, names_in([expression])) & set(self.optional_edges)
+        return all(edge.table in tables for edge in self.edges if edge.name in used)
 
 
 def find_field[Kind: Field](name: str | Kind, fields: Sequence[Kind], role: str) -> Kind:
@@ -235,6 +260,35 @@ def present(
     return result
 
 
+def _aggregate(
+    rows: DataFrame, groups: Sequence[Dimension], values: Sequence[Measure]
+) -> DataFrame:
+    """Spark copies every row for each distinct count, so rows are folded first if they can be."""
+    keys = [group.column() for group in groups]
+    if not values:
+        return rows.select(*keys).distinct()
+    counted = [value for value in values if value.counts_few]
+    summed = [value for value in values if value.additive]
+    if len(counted) < 2 or not summed or len(counted) + len(summed) < len(values):
+        return rows.groupBy(*keys).agg(*(value.column() for value in values))
+    finer = (F.expr(value.counts_few).alias(value.name) for value in counted)
+    folded = rows.groupBy(*keys, *finer).agg(*(value.column() for value in summed))
+
+    def finished(value: Measure) -> Column:
+        if value.counts_few:
+            return replace(value, expression=f"count(DISTINCT {quoted(value.name)})").column()
+        return _summed_again(value, folded)
+
+    return folded.groupBy(*(quoted(group.name) for group in groups)).agg(*map(finished, values))
+
+
+def _summed_again(value: Measure, result: DataFrame) -> Column:
+    """The sum of a result's measure, in the same type. A count stays 0 where there are no rows."""
+    stored = result.schema[value.name]
+    total = f"CAST(sum({quoted(value.name)}) AS {stored.dataType.simpleString()})"
+    return replace(value, expression=total if stored.nullable else f"nvl({total}, 0)").column()
+
+
 def _mentioned(condition: str | Column, dimensions: Iterable[Dimension]) -> dict[str, str]:
     """The expression behind each dimension name or label that occurs in ``condition``."""
     written = without_literals(condition) if isinstance(condition, str) else str(condition)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 
@@ -67,12 +67,7 @@ class MultiFactModel:
         """
         if not measures:
             raise ValueError("a query over several facts needs a measure")
-        found = [self.measure(name) for name in measures]
-        uses = Counter(measure.name for _, measure in found)
-        chosen = [
-            (model.name, _prefixed(model, measure) if uses[measure.name] > 1 else measure)
-            for model, measure in found
-        ]
+        chosen = list(self._owned(measures).values())
         models = [self.models[name] for name in dict(chosen)]
         results = [
             model.query(
@@ -91,6 +86,32 @@ class MultiFactModel:
         )
         return present(result, [*fields, *derived], order_by, labels)
 
+    def panels(
+        self, tables: Tables, panels: Mapping[str, tuple[Sequence[str], Sequence[str]]]
+    ) -> DataFrame:
+        """Several named pairs of dimensions and measures, from one pass over each fact.
+
+        ``panel`` names the pair that a row belongs to. Fields that it did not ask for are null.
+        """
+        owned = self._owned([name for _, measures in panels.values() for name in measures])
+        asked = defaultdict(dict)
+        for panel, (dimensions, measures) in panels.items():
+            for owner, measure in map(owned.get, measures):
+                asked[owner].setdefault(panel, (dimensions, []))[1].append(measure)
+        results = [self.models[owner].panels(tables, some) for owner, some in asked.items()]
+        values = [measure.name for _, measure in owned.values()]
+        keys = dict.fromkeys(key for result in results for key in result.drop(*values).columns)
+        return drill_across(results, list(keys)).select(*keys, *values)
+
+    def _owned(self, measures: Sequence[str]) -> dict[str, tuple[str, Measure]]:
+        """Each measure with its model's name, which prefixes measures of equal name."""
+        found = {name: self.measure(name) for name in measures}
+        uses = Counter(measure.name for _, measure in found.values())
+        return {
+            name: (model.name, _prefixed(model, measure) if uses[measure.name] > 1 else measure)
+            for name, (model, measure) in found.items()
+        }
+
 
 def _prefixed(model: Model, measure: Measure) -> Measure:
     return replace(measure, name=f"{model.name}_{measure.name}", label="")

@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -81,7 +83,6 @@ def strategy(request, configure, monkeypatch) -> str:
     if "shuffled" in request.param:
         configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     if "sliced" in request.param:
-        monkeypatch.setattr(slices, "HARMLESS_BYTE_PAIRS", -1)
         monkeypatch.setattr(slices, "LONG_HISTORY_ROWS", 2)
         monkeypatch.setattr(slices, "ROWS_PER_SLICE", 2)
     return request.param

@@ -62,19 +62,19 @@ def test_a_history_of_keys_alone_can_be_deduplicated(frame):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
 def test_a_long_history_is_cut_small_despite_an_outlier(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(slices, "HARMLESS_BYTE_PAIRS", -1)
+    monkeypatch.setattr(slices, "_remembered", {})
     monkeypatch.setattr(slices, "BROADCAST_ROWS", broadcast_rows)
     changes = spark.range(30_000).selectExpr(
         "IF(id < 10000, 'hot', CAST(id DIV 4 AS STRING)) AS key",
         "timestamp_seconds(IF(id = 0, 0, 1780000000 + id)) AS change_time",
     )
-    cuts = slices.TimeSlices.find(changes, ["key"], "change_time", matched_with=changes)
+    cuts = slices.TimeSlices.find(changes, ["key"], "change_time")
     sizes = cuts.place(changes, ["key"], "change_time").groupBy("key", slices.SLICE).count()
     assert rows_of(sizes, "sum(count)", f"max(count) <= {slices.LONG_HISTORY_ROWS}") == [
         (30_000, True)
     ]
     usual = changes.where("key <> 'hot'")
-    assert slices.TimeSlices.find(usual, ["key"], "change_time", matched_with=usual) is None
+    assert slices.TimeSlices.find(usual, ["key"], "change_time") is None
 
 
 @WHOLE_AND_SLICED

@@ -40,8 +40,8 @@ def test_every_field_works_and_no_row_is_gained_or_lost(awkward, model):
     assert finest.column_names == names
     assert sum(finest[model.measures[0].name].to_pylist()) == fact_rows
     assert [name for name in names if finest[name].null_count == finest.num_rows] == []
-    own_columns = awkward[model.name].columns
-    assert rows_of(model.rows(awkward), *own_columns) == rows_of(awkward[model.name])
+    own_columns = [name for name in awkward[model.name].columns if name not in model.reshaped]
+    assert rows_of(model.rows(awkward), *own_columns) == rows_of(awkward[model.name], *own_columns)
 
 
 def test_labels_follow_from_names():
@@ -135,8 +135,8 @@ def test_only_the_tables_of_the_chosen_fields_are_needed(spark, awkward):
         BILLING_USAGE.query(alone, [], ["list_cost_usd"])
 
 
-def test_row_output_leaves_out_optional_edges_without_a_table(spark, awkward, sample_folder):
-    without = BILLING_USAGE.rows(Tables.from_folder(spark, sample_folder)).columns
+def test_row_output_leaves_out_optional_edges_without_a_table(awkward):
+    without = BILLING_USAGE.rows(awkward.without("pipelines", "served_entities")).columns
     optional = ["pipeline_name", "endpoint_name", "served_entity_name"]
     assert BILLING_USAGE.rows(awkward).columns == without + optional
 

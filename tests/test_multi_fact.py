@@ -20,6 +20,23 @@ def test_all_facts_side_by_side_keep_their_own_totals(awkward):
     assert {"column_lineage_lineage_events", "usage_records"} <= set(result.column_names)
 
 
+@pytest.mark.parametrize(
+    ("dimensions", "facts"),
+    [
+        (["endpoint_name"], ["billing_usage", "endpoint_usage", "gateway_usage"]),
+        (["statement_type", "executed_by"], ["query_history", "column_lineage", "table_lineage"]),
+        (["account_id"], ["billing_usage", "replication_states"]),
+        (["node_type", "node_cores"], ["node_timeline", "instance_events"]),
+    ],
+)
+def test_facts_keep_their_totals_on_each_shared_dimension(awkward, dimensions, facts):
+    counts = [f"{fact}.{MODELS[fact].measures[0].name}" for fact in facts]
+    result = PLATFORM.query(awkward, dimensions, counts)
+    totals = rows_of(result, *(f"sum({name})" for name in result.drop(*dimensions).columns))
+    assert totals == [tuple(awkward[fact].count() for fact in facts)]
+    assert not result.dropna().isEmpty()
+
+
 def test_filter_and_window_reach_every_fact(awkward):
     options = {
         "where": "cluster_worker_cores > 2",

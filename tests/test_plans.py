@@ -1,12 +1,13 @@
 """What the physical plans must look like for the library to hold up on large tables."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tallystar import MODELS, TimeWindow
+from tallystar import MODELS, PLATFORM, TimeWindow
 from tallystar.models import CORE_MODELS
 from tallystar.operators import slices
 from tallystar.operators.joins import (
@@ -15,7 +16,7 @@ from tallystar.operators.joins import (
     lookup_join,
     point_in_time_join,
 )
-from tallystar.reports import attribution, billing
+from tallystar.reports import attribution, billing, cross_fact, integrity
 from tests.comparing import rows_of
 
 
@@ -35,7 +36,7 @@ def scan_of(plan: str, table: str) -> str:
 
 
 def test_a_query_scans_only_the_tables_and_columns_it_uses(spark, sample_folder, plan_of):
-    plan = plan_of(billing.list_cost_trailing_week(spark, sample_folder))
+    plan = plan_of(billing.list_cost_trailing_days(spark, sample_folder, date(2026, 7, 31)))
     assert set(re.findall(r"/(\w+)\.parquet", plan)) == {"billing_usage", "list_prices"}
     usage = scan_of(plan, "billing_usage")
     assert "GreaterThanOrEqual(usage_date,2026-07-24)" in usage
@@ -63,12 +64,37 @@ def test_joins_are_keyed_native_and_broadcast_only_within_the_threshold(
 ):
     plan = plan_of(model.query(awkward, model.dimensions))
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
-    with_bypasses = {"billing_usage": 4, "query_history": 2, "column_lineage": 2}
+    with_bypasses = {"billing_usage": 2, "query_history": 2, "column_lineage": 2}
     scans = with_bypasses.get(model.name, 1) if strategy == "shuffled" else 1
     assert plan.count(f"/{model.name}.parquet") == scans
     assert ("SortMergeJoin" if strategy == "broadcast" else "Broadcast") not in plan
 
 
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+@pytest.mark.parametrize(
+    "report",
+    [billing.billing_usage_rows, cross_fact.multi_fact_metric_query, integrity.row_identity_audit],
+)
+def test_usage_is_scanned_twice_at_most(spark, awkward, plan_of, strategy, report):
+    assert plan_of(report(spark, awkward)).count("/billing_usage.parquet") <= 2
+
+
+def test_usage_is_folded_before_it_is_copied_for_distinct_counts(awkward, plan_of):
+    below_the_copying = plan_of(MODELS["billing_usage"].query(awkward)).partition("Expand")[2]
+    assert "HashAggregate" in below_the_copying.partition("Join")[0]
+
+
+def test_columns_added_by_children_count_against_the_threshold(spark, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    sides = (spark.range(10**6), spark.range(1000), "found", ["id"])
+
+    def widened(rows):
+        return rows.selectExpr("*", *(f"STRING(id + {n}) AS added_{n}" for n in range(10)))
+
+    assert "BroadcastHashJoin" in plan_of(lookup_join(*sides))
+    assert "Broadcast" not in plan_of(lookup_join(*sides, extend=widened))
+
+
 def test_a_dimension_is_sized_by_the_columns_that_are_carried(
     awkward, awkward_folder, configure, plan_of
 ):
@@ -122,6 +148,36 @@ def test_rows_without_a_key_are_spread_even_without_adaptive_execution(spark, co
     assert rows_of(sizes, "sum(count)", "max(count) < 11000") == [(40_000, True)]
 
 
+@pytest.mark.parametrize("keyed_share", [0.5, 1.0])
+def test_lineage_without_statements_is_spread(spark, awkward, configure, keyed_share):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    rows = spark.range(0, 32_000, 1, 16).selectExpr("id", "'w0' AS workspace_id")
+    tables = awkward.replace(
+        column_lineage=rows.selectExpr(
+            "workspace_id",
+            "IF(id % 2 = 0, NULL, STRING(id)) AS statement_id",
+            "timestamp_seconds(id) AS event_time",
+        ),
+        query_history=rows.selectExpr(
+            "workspace_id",
+            "STRING(id) AS statement_id",
+            "timestamp_seconds(id) AS start_time",
+            "struct(STRING(id % 999) AS warehouse_id) AS compute",
+        ),
+    )
+    model = PLATFORM.models["column_lineage"]
+    model = replace(model, edges=[replace(edge, keyed_share=keyed_share) for edge in model.edges])
+    tasks = model.rows(tables, ["warehouse_size"]).selectExpr("spark_partition_id() AS task")
+    sizes = tasks.groupBy("task").count()
+    assert rows_of(sizes, "sum(count)", "max(count) < 4000") == [(32_000, True)]
+
+
 def test_a_hot_key_with_a_long_history_is_not_compared_pair_by_pair(spark, plan_of):
     fact = spark.range(600_000).selectExpr("'hot' AS key", "id", "timestamp_seconds(id) AS at")
     history = spark.range(200_000).selectExpr(
