@@ -8,20 +8,28 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.names import text
-from tallystar.models import CORE_MODELS
-from tallystar.models.billing import BILLING_USAGE
+from tallystar.models import CORE_MODELS, MODELS
+from tallystar.models.billing import BILLING_USAGE, OPTIONAL_TABLES
 from tallystar.models.governance import DATA_CLASSIFICATION, TABLE_HEALTH
 from tallystar.operators.combine import drill_across
 from tallystar.operators.frames import literal_rows, no_rows, stack
-from tallystar.session import fresh_folder
+from tallystar.plans.model import Model
+from tallystar.session import fresh_folder, run_side_by_side
 from tallystar.sinks.export import describe_columns, export_result
-from tallystar.sinks.publish import DAY_COLUMN, FolderTarget, PublishError, Target, publish
-from tallystar.sources.tables import Source, open_tables
+from tallystar.sinks.publish import Content, Outcome, PublishError, publish, target_table
+from tallystar.sinks.semantic import open_published, semantic_rows
+from tallystar.sinks.targets import DAY_COLUMN, FolderTarget, Target
+from tallystar.sources.tables import Source, Tables, open_tables
 
 PUBLISHED_MODELS = (*CORE_MODELS, TABLE_HEALTH, DATA_CLASSIFICATION)
 
 _OUTCOMES = "model string, target_table string, status string, error string"
 _CONTENTS = "target_table string, row_count bigint, named_rows bigint, day_count bigint"
+_LIVE = "model string, row_count bigint, last_time timestamp"
+_FIELDS = (
+    "model string, status string, field string, kind string, label string, comment string, "
+    "format_type string, decimal_places int, total double, error string"
+)
 
 
 def publish_models(spark: SparkSession, source: Source, folder: str | None = None) -> DataFrame:
@@ -30,10 +38,8 @@ def publish_models(spark: SparkSession, source: Source, folder: str | None = Non
     A model that fails, say for want of its source, has an ``error`` here and no counts.
     """
     target = FolderTarget(folder or fresh_folder(spark, "published"))
-    try:
-        outcomes = publish(open_tables(spark, source), PUBLISHED_MODELS, target)
-    except PublishError as failure:
-        outcomes = failure.outcomes
+    core = open_tables(spark, source).without(*OPTIONAL_TABLES)
+    outcomes = _outcomes(core, PUBLISHED_MODELS, target, Model.rows)
     statuses = literal_rows(spark, map(asdict, outcomes), _OUTCOMES)
     stored = [outcome.target_table for outcome in outcomes if outcome.status == "ok"]
     report = drill_across([statuses, published_contents(spark, target, stored)], ["target_table"])
@@ -42,6 +48,54 @@ def publish_models(spark: SparkSession, source: Source, folder: str | None = Non
     )
 
 
+def publish_semantic_layer(
+    spark: SparkSession, source: Source, folder: str | None = None
+) -> DataFrame:
+    """Publish all models with their definitions, and list the fields that the copies offer.
+
+    All of it is read back in a new session, which also computes each measure's ``total`` from the
+    copy alone. A model that could not be published has one row, with its ``error``.
+    """
+    target = FolderTarget(folder or fresh_folder(spark, "semantic-layer"))
+    outcomes = _outcomes(open_tables(spark, source), list(MODELS.values()), target, semantic_rows)
+    reader = spark.newSession()
+
+    def offered(outcome: Outcome) -> list[dict]:
+        if outcome.error:
+            return [asdict(outcome)]
+        model, stored = open_published(reader, target, outcome.model)
+        totals = model.query(stored).first().asDict()
+        return [
+            asdict(outcome)
+            | field.metadata
+            | {"field": field.name, "kind": type(field).__name__.lower()}
+            | ({} if totals.get(field.name) is None else {"total": float(totals[field.name])})
+            for field in (*model.dimensions, *model.measures)
+        ]
+
+    described = run_side_by_side(spark, offered, outcomes, at_once=4)
+    return literal_rows(spark, (row for rows in described for row in rows), _FIELDS)
+
+
+def release_models(
+    tables: Tables, models: Sequence[Model], target: Target, content: Content = Model.rows
+) -> DataFrame:
+    """Publish over live tables; report each model's status, and the rows and last time now live."""
+    spark, outcomes = tables.spark, _outcomes(tables, models, target, content)
+    statuses = literal_rows(spark, map(asdict, outcomes), _OUTCOMES)
+    live = (
+        target.read(spark, target_table(model)).selectExpr(
+            f"{text(model.name)} AS model",
+            "count(*) AS row_count",
+            f"max({model.time}) AS last_time",
+        )
+        for model in models
+        if target.has(spark, target_table(model))
+    )
+    report = drill_across([statuses, stack([no_rows(spark, _LIVE), *live])], ["model"])
+    return report.select("model", "status", "row_count", "last_time", "error")
+
+
 def published_contents(spark: SparkSession, target: Target, names: Sequence[str]) -> DataFrame:
     """Read published tables back: their rows, those with a workspace name, and their days."""
 
@@ -69,3 +123,12 @@ def export_annotated_metrics(
         labels=True,
     )
     return describe_columns(export_result(costs, folder or fresh_folder(spark, "export")))
+
+
+def _outcomes(
+    tables: Tables, models: Sequence[Model], target: Target, content: Content
+) -> list[Outcome]:
+    try:
+        return publish(tables, models, target, content=content)
+    except PublishError as failure:
+        return failure.outcomes

@@ -1,25 +1,34 @@
-"""Writing few, large files."""
+"""How tables are cut into folders. A layout is always chosen, never inferred from a size."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tallystar.operators.frames import input_bytes
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+DEFAULT_BUCKETS = 32
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Each row lies in ``<folder>=<value>``, where ``value`` is an expression over its columns."""
+
+    folder: str
+    value: str
 
-# Under a gigabyte, a folder per day would hold files too small to be worth opening.
-DAILY_FOLDER_BYTES = 2**30
 
+def by_date(day: str, monthly: bool = False) -> Layout:
+    """A folder for each value of a date column or, if ``monthly``, for each of its months."""
+    return Layout("filed_month", f"trunc({day}, 'MONTH')") if monthly else Layout(day, day)
 
-def fills_daily_folders(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from enough data to be partitioned by day."""
-    return input_bytes(rows) >= DAILY_FOLDER_BYTES
+
+def by_key(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Layout:
+    """A fixed number of folders, so that a key says which one to read whatever its dates are."""
+    return Layout("key_bucket", f"pmod(hash({', '.join(keys)}), {buckets})")
 
 
 def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
     """A writer in which small partitions share a task and large ones are split among many."""
     return rows.hint("rebalance", partition).write.partitionBy(partition)
-
-
-def daily_writer(rows: DataFrame, day: str) -> DataFrameWriter:
-    """A writer that partitions by ``day`` if there is enough data. Readers need not know."""
-    return partitioned_writer(rows, day) if fills_daily_folders(rows) else rows.write

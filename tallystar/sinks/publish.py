@@ -3,94 +3,29 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import utc_day
 from tallystar.plans.model import Model
 from tallystar.session import run_side_by_side
-from tallystar.sinks.layout import daily_writer, partitioned_writer
-from tallystar.sources.files import Location
+from tallystar.sinks.targets import DAY_COLUMN, RejectedCopyError, Target
 from tallystar.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 TABLE_SUFFIX = "_metrics"
-DAY_COLUMN = "activity_date"
 
-
-class Target(Protocol):
-    """Where published tables go."""
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Store ``rows`` as the table ``name``, in place of its old copy."""
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The table ``name`` as it is stored."""
-
-
-@dataclass(frozen=True)
-class FolderTarget:
-    """Parquet tables in subfolders of ``folder``.
-
-    Spark clears the old copy when the write starts, and commits no file of a write that fails.
-    With ``since``, a table that is already partitioned by day has only the days from then on
-    read, joined and replaced, and keeps its old copy if that fails.
-    """
-
-    folder: str
-    since: date | None = None
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        path = f"{self.folder}/{name}"
-        folder = Location(rows.sparkSession, path)
-        if self.since and folder.has(f"{DAY_COLUMN}=*"):
-            recent = rows.where(F.col(DAY_COLUMN) >= self.since)
-            writer, scope = partitioned_writer(recent, DAY_COLUMN), "dynamic"
-        else:
-            writer, scope = daily_writer(rows, DAY_COLUMN), "static"
-        writer.option("partitionOverwriteMode", scope).mode("overwrite").parquet(path)
-        if not folder.has("[^_.]*"):
-            # Without rows there are no partitions, and no file would record the table's columns.
-            rows.where("false").write.mode("append").parquet(path)
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/{name}")
-
-
-@dataclass(frozen=True)
-class CatalogTarget:
-    """Tables in an existing catalog namespace. A transactional format replaces them atomically."""
-
-    namespace: str
-    table_format: str = "parquet"
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        writer = daily_writer(rows, DAY_COLUMN).format(self.table_format)
-        writer.mode("overwrite").saveAsTable(f"{self.namespace}.{name}")
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.table(f"{self.namespace}.{name}")
-
-
-class ViewTarget:
-    """Views of the current session, for SQL over the models without storing anything."""
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        rows.createOrReplaceTempView(name)
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.table(name)
+# What is stored for a model: one row per fact row, with the model's time column among the rest.
+Content = Callable[[Model, Tables], DataFrame]
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one model: "ok", "failed" with an ``error``, or "planned" in a dry run."""
+    """What became of one model: "ok", "planned", or "failed" or "rejected" with an ``error``."""
 
     model: str
     target_table: str
@@ -131,15 +66,17 @@ def publish(
     models: Iterable[Model],
     target: Target,
     *,
+    content: Content = Model.rows,
     only: str | None = None,
     dry_run: bool = False,
     at_once: int = 4,
 ) -> list[Outcome]:
     """Write the row-level output of the selected models, and leave all other tables alone.
 
-    Rows are stored, not totals, because distinct counts and means cannot be summed later. Every
-    model is tried before ``PublishError`` is raised for those that failed. Tables are replaced
-    whole, so after a stop it is safe to simply run again.
+    Rows are stored, not totals, because distinct counts and means cannot be summed later. A model
+    that cannot be read or written has "failed", and one whose new copy does not have its fact's
+    number of rows is "rejected". Either way its table stays as it was, or absent. Every model is
+    tried before ``PublishError`` is raised for those. After a stop it is safe to simply run again.
     """
     chosen = select_models(models, only)
     if dry_run:
@@ -149,7 +86,10 @@ def publish(
         name = target_table(model)
         try:
             day = F.expr(utc_day(model.time))
-            target.write(name, model.rows(tables).withColumn(DAY_COLUMN, day))
+            frames = (content(model, tables), model.fact(tables))
+            target.release(name, *(frame.withColumn(DAY_COLUMN, day) for frame in frames))
+        except RejectedCopyError as error:
+            return Outcome(model.name, name, "rejected", str(error))
         except Exception as error:
             logger.warning("could not publish %s: %s", name, error)
             reason = str(error).partition("\n")[0]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +17,11 @@ class Location:
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> Location:
+        entry = copy(self)
+        entry._path = self._path_type(self._path, name)
+        return entry
+
     def uri(self) -> str:
         """The full address, which means the same place in every process."""
         return self._files.makeQualified(self._path).toUri().toString()
@@ -33,6 +42,34 @@ class Location:
         """The names of the entries in this folder that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matching(pattern)]
 
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How much this folder holds."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
+        self._files.mkdirs(self._path)
+
+    @contextmanager
+    def made_for_now(self) -> Iterator[Location]:
+        """Create this folder, which must be new, and remove it again unless it has been moved."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self.make_folder()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._path, True)
+
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, content: bytes) -> None:
         """Store a small file here."""
         stream = self._files.create(self._path)
@@ -47,9 +84,13 @@ class Location:
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry of this folder another name."""
-        paths = (self._path_type(self._path, name) for name in (old, new))
-        if not self._files.rename(*paths):
-            raise OSError(f"could not rename {old} to {new} in {self._path}")
+        (self / old).move_to(self / new)
+
+    def move_to(self, other: Location) -> None:
+        """Move to an unused place on the same file system."""
+        self._files.mkdirs(other._path.getParent())
+        if other.exists() or not self._files.rename(self._path, other._path):
+            raise OSError(f"could not move {self.uri()} to {other.uri()}")
 
     def _matching(self, pattern: str):
         return self._files.globStatus(self._path_type(self._path, pattern)) or ()

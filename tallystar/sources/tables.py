@@ -23,9 +23,15 @@ class Tables:
     so all parts of one job see the same files. Reading drops and repairs nothing.
     """
 
-    def __init__(self, spark: SparkSession, find: Callable[[str], DataFrame | None]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        find: Callable[[str], DataFrame | None],
+        forget: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self._find = cache(find)
+        self._forget = forget
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Tables:
@@ -50,6 +56,11 @@ class Tables:
         cls, spark: SparkSession, namespace: str, names: Mapping[str, str] | None = None
     ) -> Tables:
         """Catalog tables called ``<namespace>.<name>``, unless ``names`` gives their full name."""
+        opened = set()
+
+        def forget() -> None:
+            while opened:
+                spark.catalog.refreshTable(opened.pop())
 
         def find(name: str) -> DataFrame | None:
             full_name = (names or {}).get(name, f"{namespace}.{name}")
@@ -57,9 +68,10 @@ class Tables:
                 return None
             table = spark.table(full_name)
             check_schema(name, table.schema)
+            opened.add(full_name)
             return table
 
-        return cls(spark, find)
+        return cls(spark, find, forget)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> Tables:
@@ -68,11 +80,20 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some added or swapped, for example by a filtered or renamed view."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self._find(name))
+        return self._view(lambda name: frames[name] if name in frames else self._find(name))
 
     def without(self, *names: str) -> Tables:
         """These tables as if the named ones did not exist."""
-        return Tables(self.spark, lambda name: None if name in names else self._find(name))
+        return self._view(lambda name: None if name in names else self._find(name))
+
+    def reopen(self) -> None:
+        """Open each table afresh on its next use, so that rows added meanwhile are seen."""
+        self._find.cache_clear()
+        if self._forget:
+            self._forget()
+
+    def _view(self, find: Callable[[str], DataFrame | None]) -> Tables:
+        return Tables(self.spark, find, self.reopen)
 
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None

@@ -7,19 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar import MODELS
-from tallystar.reports import publishing
-from tallystar.sinks import layout
-from tallystar.sinks.publish import (
-    CatalogTarget,
-    FolderTarget,
-    Outcome,
-    PublishError,
-    ViewTarget,
-    publish,
-)
-from tests.comparing import assert_matches_sql, rows_of
-
+from tallystar import MODELS, Tables
+from tallystar.reports import billing, compute, lineage, publishing, runs, statements
+from tallystar.sinks.publish import Outcome, PublishError, publish
+from tallystar.sinks.semantic import open_published, semantic_rows
+from tallystar.sinks.targets import CatalogTarget, FolderTarget, ViewTarget
+from tallystar.sources.files import Location
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+
+JULY = date(2026, 7, 1)
 SOME = [MODELS[name] for name in ("audit", "job_run_timeline", "dq_monitoring")]
 
 
@@ -27,20 +23,52 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("kind", ["folder", "daily folders", "catalog", "views"])
-def test_published_rows_read_back_equal_however_often_it_runs(
-    spark, awkward, tmp_path, monkeypatch, kind
-):
-    if kind == "daily folders":
-        monkeypatch.setattr(layout, "DAILY_FOLDER_BYTES", 0)
+def unreadable(tables: Tables) -> Tables:
+    failing = F.expr("IF(audit_level = 'alpha', raise_error('bad block'), audit_level)")
+    return tables.replace(audit=tables["audit"].withColumn("audit_level", failing))
+
+
+@pytest.fixture(params=["folder", "catalog"])
+def target(request, tmp_path):
     others = {"catalog": CatalogTarget("default"), "views": ViewTarget()}
-    target = others.get(kind, FolderTarget(str(tmp_path)))
+    return others.get(request.param, FolderTarget(str(tmp_path)))
+
+
+@pytest.mark.parametrize("target", ["folder", "catalog", "views"], indirect=True)
+def test_published_rows_read_back_equal_however_often_it_runs(spark, awkward, target):
     for _ in range(2):
         assert {outcome.status for outcome in publish(awkward, SOME, target)} == {"ok"}
     for model in SOME:
         stored = target.read(spark, f"{model.name}_metrics")
         assert rows_of(stored.drop("activity_date")) == rows_of(model.rows(awkward))
-    assert any(tmp_path.glob("*/activity_date=*")) == (kind == "daily folders")
+    assert target.read(spark, "audit_metrics").schema["workspace_name"].metadata["comment"]
+
+
+def test_every_kind_of_failure_keeps_the_last_good_copy(spark, awkward, target):
+    publish(awkward, SOME, target, only="audit")
+    good = rows_of(target.read(spark, "audit_metrics"))
+    workspaces = awkward["workspaces_latest"]
+    for broken, status in (
+        (awkward.without("audit"), "failed"),
+        (unreadable(awkward), "failed"),
+        (awkward.replace(workspaces_latest=workspaces.union(workspaces)), "rejected"),
+    ):
+        report = publishing.release_models(broken, [MODELS["audit"]], target)
+        assert rows_of(report, "status", "row_count", "error <> ''") == [(status, len(good), True)]
+        assert rows_of(target.read(spark, "audit_metrics")) == good
+
+
+@pytest.mark.parametrize("name", ["billing_usage", "audit"])
+def test_a_new_session_answers_from_the_published_definitions(spark, awkward, target, name):
+    publish(awkward, [MODELS[name]], target, content=semantic_rows)
+    model, stored = open_published(spark.newSession(), target, name)
+    labels = [dimension.label for dimension in MODELS[name].dimensions]
+    for dimensions in (labels, labels[3:4]):
+        options = {"where": "workspace_name IS NOT NULL", "labels": True}
+        answer = model.query(stored, dimensions, **options)
+        expected = MODELS[name].query(awkward, dimensions, **options)
+        assert_same_rows(rows_of(answer), rows_of(expected))
+        assert [f.metadata for f in answer.schema] == [f.metadata for f in expected.schema]
 
 
 def test_a_selection_replaces_its_tables_and_touches_no_other(spark, awkward, tmp_path):
@@ -54,16 +82,33 @@ def test_a_selection_replaces_its_tables_and_touches_no_other(spark, awkward, tm
     assert data_files(tmp_path / "job_run_timeline_metrics") == untouched
 
 
-def test_recent_days_can_be_republished_alone(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "DAILY_FOLDER_BYTES", 0)
-    target = FolderTarget(str(tmp_path), since=date(2026, 7, 1))
-    earlier = awkward["audit"].where("event_time < '2026-07-20' OR event_time IS NULL")
-    publish(awkward.replace(audit=earlier), SOME, target, only="audit")
-    june = set(tmp_path.glob("*/activity_date=2026-06*/*.parquet"))
+@pytest.mark.parametrize("moves_before_a_stop", [None, 1, 2, 3])
+def test_since_keeps_earlier_days_that_the_source_no_longer_has(
+    spark, awkward, tmp_path, monkeypatch, moves_before_a_stop
+):
+    target, audit = FolderTarget(str(tmp_path), since=JULY), awkward["audit"]
     publish(awkward, SOME, target, only="audit")
+    june = set(tmp_path.glob("*/activity_date=2026-06*/*.parquet"))
+    recent = awkward.replace(audit=audit.where("event_time >= '2026-07-20'"))
+    if moves_before_a_stop:
+        moves = iter([Location.move_to] * moves_before_a_stop)
+        with monkeypatch.context() as patch, pytest.raises(PublishError):
+            patch.setattr(Location, "move_to", lambda *places: next(moves)(*places))
+            publish(recent, SOME, target, only="audit")
+    publish(recent, SOME, target, only="audit")
+
     assert june and june < data_files(tmp_path)
+    left = audit.where("(event_time >= '2026-07-01' AND event_time < '2026-07-20') IS NOT TRUE")
     stored = target.read(spark, "audit_metrics").drop("activity_date")
-    assert rows_of(stored) == rows_of(MODELS["audit"].rows(awkward))
+    assert rows_of(stored) == rows_of(MODELS["audit"].rows(awkward.replace(audit=left)))
+
+
+def test_since_refuses_a_table_that_it_cannot_extend(awkward, tmp_path):
+    awkward["audit"].write.parquet(f"{tmp_path}/audit_metrics")
+    before = data_files(tmp_path)
+    with pytest.raises(PublishError) as failure:
+        publish(awkward, SOME, FolderTarget(str(tmp_path), since=JULY), only="audit")
+    assert "no folders by day" in failure.value.outcomes[0].error and data_files(tmp_path) == before
 
 
 @pytest.mark.parametrize("only", ["unknown", "", " , "])
@@ -79,31 +124,27 @@ def test_a_dry_run_lists_targets_and_writes_nothing(awkward, tmp_path):
 
 
 def test_failures_leave_no_table_and_are_raised_after_all_were_tried(awkward, tmp_path):
-    unreadable = F.expr("IF(audit_level = 'alpha', raise_error('bad block'), audit_level)")
-    broken = awkward.without("jobs").replace(
-        audit=awkward["audit"].withColumn("audit_level", unreadable)
-    )
+    broken = unreadable(awkward).without("jobs")
     with pytest.raises(PublishError, match="2 of 3 models failed") as failure:
         publish(broken, SOME, FolderTarget(str(tmp_path)), at_once=1)
     audit, runs, health = failure.value.outcomes
     assert "bad block" in audit.error and "jobs" in runs.error and health.status == "ok"
-    assert {path.parent.name for path in data_files(tmp_path)} == {"dq_monitoring_metrics"}
+    assert {path.parents[1].name for path in data_files(tmp_path)} == {"dq_monitoring_metrics"}
     assert {o.status for o in publish(awkward, SOME, FolderTarget(str(tmp_path)))} == {"ok"}
 
 
 def test_a_failed_catalog_table_is_absent_and_can_be_published_later(spark, awkward):
     spark.sql("CREATE DATABASE published")
     target = CatalogTarget("published")
-    unreadable = awkward["audit"].withColumn("audit_level", F.raise_error("bad").cast("string"))
     with pytest.raises(PublishError):
-        publish(awkward.replace(audit=unreadable), SOME, target, only="audit")
-    assert spark.catalog.tableExists("published.audit_metrics") is False
+        publish(unreadable(awkward), SOME, target, only="audit")
+    assert not spark.catalog.listTables("published", "audit_metrics_*")
+    assert not target.has(spark, "audit_metrics")
     publish(awkward, SOME, target, only="audit")
     assert target.read(spark, "audit_metrics").count() == awkward["audit"].count()
 
 
-def test_a_partitioned_table_without_rows_can_be_read(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "DAILY_FOLDER_BYTES", 0)
+def test_a_partitioned_table_without_rows_can_be_read(spark, awkward, tmp_path):
     target = FolderTarget(str(tmp_path))
     publish(awkward.replace(audit=awkward["audit"].where("false")), SOME, target, only="audit")
     stored = target.read(spark, "audit_metrics")
@@ -131,6 +172,17 @@ def test_the_status_report_describes_what_was_stored(spark, sample_folder, tmp_p
         ("data_classification", None, True),
         ("dq_monitoring", None, True),
     ]
+    row_reports = (
+        billing.billing_usage_rows,
+        runs.job_run_rows,
+        compute.node_timeline_rows,
+        statements.query_history_rows,
+        lineage.column_lineage_rows,
+    )
+    for fact, row_report in zip(times, row_reports):
+        stored = spark.read.parquet(f"{tmp_path}/{fact}_metrics").drop("activity_date")
+        reported = row_report(spark, sample_folder)
+        assert stored.dtypes == reported.dtypes and rows_of(stored) == rows_of(reported)
 
 
 def test_an_export_keeps_labels_comments_and_formats_but_rounds_nothing(spark, awkward, tmp_path):
