@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import utc_day
-from tallystar.models.billing import BILLING_USAGE
+from tallystar.models.billing import BILLING_USAGE, USAGE_TIME
 from tallystar.operators.frames import days_in
 from tallystar.operators.history import (
     CHANGE_TIME,
@@ -19,8 +19,9 @@ from tallystar.operators.history import (
     validity_windows,
 )
 from tallystar.session import materialize
+from tallystar.sinks.layout import DEFAULT_BUCKETS, by_date, by_key
 from tallystar.sinks.stored_table import StoredTable
-from tallystar.sources.schemas import DIMENSION_TABLES, ENTITY_KEYS
+from tallystar.sources.schemas import DIMENSION_TABLES, ENTITY_KEYS, declared_schema
 from tallystar.sources.tables import Tables
 
 _LANDED = "ingestion_date"
@@ -34,6 +35,22 @@ _PRICED_USAGE = {
     "usage_quantity": "decimal(19,6)",
     "list_cost_usd": "decimal(38,12)",
 }
+_ATTRIBUTED_BY = (
+    "record_id",
+    "usage_date",
+    "workspace_id",
+    "sku_name",
+    "billing_origin_product",
+    USAGE_TIME,
+    "usage_quantity",
+    "usage_metadata",
+)
+# Each value that is stored with a record: the billing model's name for it, and its type.
+_ATTRIBUTION = {
+    "cost_usd": ("list_cost_usd", "decimal(38,12)"),
+    "owner": ("cluster_owner", "string"),
+    "flow_name": ("pipeline_name", "string"),
+}
 
 
 def first_of_month(day: date) -> date:
@@ -46,7 +63,8 @@ class PricedUsage:
 
     def __init__(self, spark: SparkSession, path: str, monthly: bool = False):
         schema = ", ".join(map(" ".join, _PRICED_USAGE.items()))
-        self._table = StoredTable(spark, path, schema, ["record_id"], "usage_date", monthly)
+        layout = by_date("usage_date", monthly)
+        self._table = StoredTable(spark, path, schema, ["record_id"], layout)
 
     def refresh(self, landed: DataFrame, tables: Tables) -> None:
         """Price newly landed records and upsert them, late and replayed ones like any other."""
@@ -72,29 +90,77 @@ class PricedUsage:
         return self._table.read()
 
 
+class AttributedUsage:
+    """Every usage record once with its cost, owner and flow, corrected when dimensions land late.
+
+    A record is stored with all that its attribution depends on, so restating needs no usage log.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, monthly: bool = False):
+        declared = declared_schema(BILLING_USAGE.name)
+        columns = [f"{name} {declared[name].dataType.simpleString()}" for name in _ATTRIBUTED_BY]
+        columns += [f"{name} {data_type}" for name, (_, data_type) in _ATTRIBUTION.items()]
+        schema = ", ".join([*columns, "start_date date"])
+        layout = by_date("start_date", monthly)
+        self._table = StoredTable(spark, path, schema, ["record_id"], layout)
+
+    def add(self, landed: DataFrame, tables: Tables) -> None:
+        """Attribute records by the dimensions as they are known now, and store the new ones."""
+        dated = landed.selectExpr(*_ATTRIBUTED_BY, f"{utc_day(USAGE_TIME)} AS start_date")
+        self._table.insert(materialize(_attributed(dated, tables).select(*self._table.columns)))
+
+    def restate(self, tables: Tables, since: date | None = None) -> DataFrame:
+        """Attribute the stored records again, and return the old and new values of those changed.
+
+        ``since`` is the first UTC day on which any late price or version holds. Nothing before it
+        can change, so earlier days are not read. Only days with a change are rewritten.
+        """
+        self._table.recover()
+        stored = self.read().withColumnsRenamed({name: f"old_{name}" for name in _ATTRIBUTION})
+        if since:
+            stored = stored.where(F.col("start_date") >= since)
+        differs = " OR ".join(f"{name} IS DISTINCT FROM old_{name}" for name in _ATTRIBUTION)
+        changes = materialize(_attributed(stored, tables).where(differs))
+        self._table.upsert(changes.select(*self._table.columns))
+        pairs = (value for name in _ATTRIBUTION for value in (f"old_{name}", f"{name} new_{name}"))
+        return changes.selectExpr("record_id", "usage_date", *pairs)
+
+    def read(self) -> DataFrame:
+        """The stored records."""
+        return self._table.read()
+
+
+def _attributed(usage: DataFrame, tables: Tables) -> DataFrame:
+    names = {modelled: name for name, (modelled, _) in _ATTRIBUTION.items()}
+    rows = BILLING_USAGE.rows(tables.replace(billing_usage=usage), [*usage.columns, *names])
+    return rows.withColumnsRenamed(names)
+
+
 class VersionWindows:
     """The validity windows of one of the declared histories, one row per entity and instant."""
 
-    def __init__(self, spark: SparkSession, path: str, history: str):
+    def __init__(
+        self, spark: SparkSession, path: str, history: str, buckets: int = DEFAULT_BUCKETS
+    ):
         self._entity = list(ENTITY_KEYS[history])
-        schema = f"{DIMENSION_TABLES[history]}, {NEXT_CHANGE_TIME} timestamp, change_date date"
+        schema = f"{DIMENSION_TABLES[history]}, {NEXT_CHANGE_TIME} timestamp"
         keys = [*self._entity, CHANGE_TIME]
-        self._table = StoredTable(spark, path, schema, keys, "change_date", monthly=True)
+        self._table = StoredTable(spark, path, schema, keys, by_key(self._entity, buckets))
 
     def merge(self, versions: DataFrame) -> None:
         """Add versions of any age, shortening the stored windows that they fall into.
 
-        Only the entities in ``versions`` are worked on. Whole rows are stored, so a tie with a
-        stored version ends as it would have if both had come together.
+        Only the buckets of the entities in ``versions`` are read. Whole rows are stored, so a tie
+        with a stored version ends as it would have if both had come together.
         """
         self._table.recover()
-        stored = self.read().drop(NEXT_CHANGE_TIME)
+        stored = self._table.read_beside(versions).drop(NEXT_CHANGE_TIME)
         arrived = versions.select(*stored.columns)
-        affected = arrived.unionByName(stored.join(arrived, self._entity, "left_semi"))
+        entities = arrived.select(*self._entity).distinct()
+        affected = arrived.unionByName(stored.join(entities, self._entity, "left_semi"))
         windows = validity_windows(dedupe_versions(affected, self._entity), self._entity)
-        dated = windows.withColumn("change_date", F.expr(utc_day(CHANGE_TIME)))
-        self._table.upsert(materialize(dated))
+        self._table.upsert(materialize(windows))
 
     def read(self) -> DataFrame:
         """The stored versions with their ``next_change_time``."""
-        return self._table.read().drop("change_date")
+        return self._table.read()

@@ -7,27 +7,28 @@ new contents are therefore staged in full first, and the next run finishes what
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.operators.frames import days_in, no_rows
+from tallystar.operators.frames import no_rows
 from tallystar.operators.history import greatest_rows
 from tallystar.session import materialize
-from tallystar.sinks.layout import partitioned_writer
+from tallystar.sinks.layout import NULL_FOLDER, Layout, partitioned_writer
 from tallystar.sources.files import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-MONTH_FOLDER = "filed_month"
+# A partition is rewritten once it has this many more files than its size calls for.
+SPARE_FILES = 32
+FULL_FILE_BYTES = 16 << 20
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STAGED = "_staged-"
 _APPLIED = "_applied-"
 
@@ -36,17 +37,17 @@ _APPLIED = "_applied-"
 class StoredTable:
     """One row per ``keys`` in the folder ``path``.
 
-    ``day`` is a date column that never changes for a key. The table is partitioned by it or, if
-    ``monthly``, by its month, which suits small tables. An existing table keeps its layout.
-    A batch's days are read before its rows, so its source must not change in between.
+    A key has to stay in one partition of the ``layout``, and an existing table keeps its own. A
+    batch lists, reads and rewrites only the partitions that its rows fall into, and appending
+    compacts those that have gathered many small files. A batch's partitions are read before its
+    rows, so its source must not change in between.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    day: str
-    monthly: bool = False
+    layout: Layout
 
     @cached_property
     def columns(self) -> list[str]:
@@ -55,20 +56,18 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """All stored rows; none before the first write."""
-        return self._read_partitions("*")
+        return self._read_partitions(["*"])
 
-    def read_days(self, days: Iterable[date | None]) -> DataFrame:
-        """The rows of the partitions that hold these days; no other folder is even listed."""
-        by_month = self._partition == MONTH_FOLDER
-        wanted = {day.replace(day=1) if day and by_month else day for day in days}
-        values = sorted(str(day or _NULL_FOLDER) for day in wanted)
-        return self._read_partitions("{" + ",".join(values) + "}")
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` would fall into."""
+        return self._read_partitions(self._partitions_of(rows))
 
     def insert(self, rows: DataFrame) -> None:
         """Append one row for each key that is not stored yet. Doing it twice changes nothing."""
         self.recover()
-        stored = self._stored_beside(rows)
-        self._append(self._without_keys_of(greatest_rows(rows, self.keys), stored))
+        if touched := self._partitions_of(rows):
+            stored = self._read_partitions(touched)
+            self._append(self._without_keys_of(greatest_rows(rows, self.keys), stored), touched)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace changed rows. Doing it twice changes nothing.
@@ -78,7 +77,8 @@ class StoredTable:
         """
         self.recover()
         whole_row = f"struct({', '.join(self.columns)})"
-        stored = self._stored_beside(rows).selectExpr(f"{whole_row} AS _other")
+        touched = self._partitions_of(rows)
+        stored = self._read_partitions(touched).selectExpr(f"{whole_row} AS _other")
         news = materialize(
             greatest_rows(rows, self.keys)
             .join(stored, self._same_key(), "left")
@@ -87,10 +87,10 @@ class StoredTable:
         )
         changed, added = (news.where(test).drop("_known") for test in ("_known", "NOT _known"))
         if not changed.isEmpty():
-            kept = self._without_keys_of(self._stored_beside(changed), changed)
+            kept = self._without_keys_of(self.read_beside(changed), changed)
             self._overwrite(kept.unionByName(changed), "upsert")
         if not added.isEmpty():
-            self._append(added)
+            self._append(added, touched)
 
     def merge(self, rows: DataFrame, combine: Combine, batch_id: int) -> None:
         """Replace the partitions that ``rows`` fall into with ``combine(stored, rows)``.
@@ -100,7 +100,7 @@ class StoredTable:
         """
         if self.recover() != str(batch_id):
             rows = materialize(rows)
-            self._overwrite(combine(self._stored_beside(rows), rows), str(batch_id))
+            self._overwrite(combine(self.read_beside(rows), rows), str(batch_id))
 
     def recover(self) -> str | None:
         """Finish an overwrite that was cut short, and return the id of the last one applied."""
@@ -112,35 +112,46 @@ class StoredTable:
         return next(iter(applied + staged), None)
 
     @cached_property
-    def _partition(self) -> str:
+    def _layout(self) -> Layout:
         folder = Location(self.spark, self.path)
-        wanted, other = (MONTH_FOLDER, self.day) if self.monthly else (self.day, MONTH_FOLDER)
-        return other if folder.has(f"{other}=*") else wanted
+        if not folder.has("_layout"):
+            if folder.names("*=*") != folder.names(f"{self.layout.folder}=*"):
+                raise ValueError(f"{self.path} is not laid out by {self.layout.folder}")
+            (folder / "_layout.new").write(json.dumps(asdict(self.layout)).encode())
+            folder.rename("_layout.new", "_layout")
+        return Layout(**json.loads((folder / "_layout").read()))
 
     @property
     def _staging_path(self) -> str:
         return f"{self.path}/_merge/staged"
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        if self._partition == self.day:
-            return rows
-        return rows.selectExpr("*", f"trunc({self.day}, 'MONTH') AS {MONTH_FOLDER}")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        filed = rows.withColumn(self._layout.folder, F.expr(self._layout.value))
+        return partitioned_writer(filed, self._layout.folder)
 
-    def _read_partitions(self, values: str) -> DataFrame:
-        pattern = f"{self._partition}={values}"
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The calendar or the number of buckets bounds these, whatever the data."""
+        values = rows.selectExpr(f"CAST({self._layout.value} AS STRING)").distinct()
+        return sorted(value or NULL_FOLDER for (value,) in values.collect())
+
+    def _pattern(self, values: Iterable[str]) -> str:
+        return f"{self._layout.folder}={{{','.join(values)}}}"
+
+    def _read_partitions(self, values: Iterable[str]) -> DataFrame:
+        pattern = self._pattern(values)
         if not Location(self.spark, self.path).has(pattern):
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(f"{self.path}/{pattern}").selectExpr(*self.columns)
 
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        return self.read_days(days_in(rows, self.day))
-
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, touched: Sequence[str]) -> None:
+        folder = Location(self.spark, self.path)
+        grown = folder.names(self._pattern(touched))
         # Under the default id, files left by a killed job would be committed with this one's.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        writer = partitioned_writer(self._filed(rows), self._partition).options(**attempt)
-        writer.mode("append").parquet(self.path)
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        if crowded := [name.partition("=")[2] for name in grown if _is_crowded(folder / name)]:
+            self._overwrite(self._read_partitions(crowded), "compaction")
 
     def _overwrite(self, partitions: DataFrame, change_id: str) -> None:
         partitions.write.mode("overwrite").parquet(self._staging_path)
@@ -149,7 +160,7 @@ class StoredTable:
 
     def _apply(self, change_id: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staging_path)
-        writer = partitioned_writer(self._filed(staged), self._partition).mode("overwrite")
+        writer = self._writer(staged).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         Location(self.spark, self._staging_path).rename(_STAGED + change_id, _APPLIED + change_id)
 
@@ -159,3 +170,8 @@ class StoredTable:
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"{key} <=> _other.{key}" for key in self.keys))
+
+
+def _is_crowded(partition: Location) -> bool:
+    files, size = partition.files_and_bytes()
+    return files > SPARE_FILES + size // FULL_FILE_BYTES

@@ -4,5 +4,5 @@ Operational logs arrive weeks late, and every record must count. A watermark wou
 stragglers, and streaming state without one would grow for ever. So the stored table is the
 state: each micro-batch is reduced on its own and merged into just the partitions it touches.
 Every job takes the ``path`` of its table, and ``monthly`` where that may be too small for a
-folder per day (see ``StoredTable``).
+folder per day (see ``StoredTable``). Dimensions are opened afresh for every batch.
 """

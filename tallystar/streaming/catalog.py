@@ -17,14 +17,16 @@ STREAM_INPUTS = {
 }
 
 
-def build_job(name: str, tables: Tables, landing: str, path: str, monthly: bool) -> StreamJob:
+def build_job(
+    name: str, tables: Tables, landing: str, path: str, monthly: bool, buckets: int
+) -> StreamJob:
     """The named job, fed from ``<landing>/<log>`` and storing its table at ``path``."""
     logs = [read_stream(tables.spark, log, f"{landing}/{log}") for log in STREAM_INPUTS[name]]
     builders = {
         "enrich_usage": lambda: enrich_usage(*logs, tables, path, monthly),
-        "daily_cost": lambda: daily_cost(*logs, tables, path),
+        "daily_cost": lambda: daily_cost(*logs, tables, path, monthly),
         "cluster_utilization": lambda: cluster_utilization(*logs, tables, path, monthly),
-        "job_run_state": lambda: job_run_state(*logs, path, monthly),
-        "link_lineage": lambda: link_lineage(*logs, path, monthly),
+        "job_run_state": lambda: job_run_state(*logs, path, monthly, buckets),
+        "link_lineage": lambda: link_lineage(*logs, path, monthly, buckets),
     }
     return builders[name]()

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.calendar import utc_day
 from tallystar.models.billing import BILLING_USAGE
-from tallystar.operators.frames import days_in, stack
+from tallystar.operators.frames import stack
+from tallystar.operators.history import greatest_rows
 from tallystar.operators.joins import lookup_join
 from tallystar.session import materialize
+from tallystar.sinks.layout import DEFAULT_BUCKETS, by_date, by_key
 from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.tables import Tables
 from tallystar.streaming.job import StreamJob
@@ -22,8 +21,7 @@ ENRICHED_USAGE = (
     "list_cost_usd decimal(38,12), cluster_owner string, usage_date date"
 )
 SEEN_STATEMENTS = (
-    "workspace_id string, statement_id string, statement_type string, executed_by string, "
-    "start_date date"
+    "workspace_id string, statement_id string, statement_type string, executed_by string"
 )
 LINKED_LINEAGE = (
     "record_id string, workspace_id string, statement_id string, source_table_full_name string, "
@@ -31,8 +29,6 @@ LINKED_LINEAGE = (
     "query_executed_by string, event_date date"
 )
 
-BATCHES_PER_SWEEP = 100
-
 _STATEMENT_KEY = ["workspace_id", "statement_id"]
 _FROM_STATEMENT = {
     "matched": "query IS NOT NULL",
@@ -47,29 +43,35 @@ def enrich_usage(usage: DataFrame, tables: Tables, path: str, monthly: bool = Fa
     Copies of a record share its usage date, so a batch is compared with those days only, and a
     repeat is caught however late it comes.
     """
-    table = StoredTable(tables.spark, path, ENRICHED_USAGE, ["record_id"], "usage_date", monthly)
+    layout = by_date("usage_date", monthly)
+    table = StoredTable(tables.spark, path, ENRICHED_USAGE, ["record_id"], layout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        tables.reopen()
         table.insert(BILLING_USAGE.rows(tables.replace(billing_usage=batch), table.columns))
 
     return StreamJob(BILLING_USAGE.narrowed(usage, table.columns), table, apply)
 
 
 def link_lineage(
-    lineage: DataFrame, statements: DataFrame, path: str, monthly: bool = False
+    lineage: DataFrame,
+    statements: DataFrame,
+    path: str,
+    monthly: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamJob:
-    """Attach its statement to each lineage record, whichever arrives first and by any margin.
+    """Attach its statement to each lineage record, in the batch that brings the later of the two.
 
-    A record is stored at once, matched or not, and is corrected when its statement turns up.
-    However late either arrives, the two nearly always carry about the same date, so a batch
-    looks only at the stored days around its own. The rare pair that is dated further apart is
-    found by a sweep of both whole tables, every ``BATCHES_PER_SWEEP`` and after catching up.
-    Both logs run as one query, so there is one writer and one record of progress.
+    A record is stored at once, matched or not. The statements seen and the records that still wait
+    for one are kept in ``buckets`` by statement, so dates play no part and a batch reads only the
+    buckets of its own keys. Both logs run as one query, so there is one writer and one record of
+    progress.
     """
     spark = lineage.sparkSession
-    table = StoredTable(spark, path, LINKED_LINEAGE, ["record_id"], "event_date", monthly)
-    seen_path = f"{path}/_seen/statements"
-    seen = StoredTable(spark, seen_path, SEEN_STATEMENTS, _STATEMENT_KEY, "start_date", monthly)
+    by_statement = by_key(_STATEMENT_KEY, buckets)
+    table = StoredTable(spark, path, LINKED_LINEAGE, ["record_id"], by_date("event_date", monthly))
+    seen = StoredTable(spark, f"{path}/_state/seen", SEEN_STATEMENTS, _STATEMENT_KEY, by_statement)
+    waiting = StoredTable(spark, f"{path}/_state/waiting", LINKED_LINEAGE, table.keys, by_statement)
     own_columns = [name for name in table.columns if name not in _FROM_STATEMENT]
 
     def linked(records: DataFrame, known: DataFrame) -> DataFrame:
@@ -79,29 +81,27 @@ def link_lineage(
         found = {name: F.expr(value) for name, value in _FROM_STATEMENT.items()}
         return joined.withColumns(found).select(*table.columns)
 
-    def resolved(stored: DataFrame, known: DataFrame) -> DataFrame:
-        return linked(stored.where("NOT matched"), known).where("matched")
-
-    def sweep() -> None:
-        stragglers = materialize(resolved(table.read(), seen.read()))
-        if not stragglers.isEmpty():
-            table.upsert(stragglers)
+    def still_waiting(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """A record that was resolved is marked as matched, and goes with the next rewrite."""
+        return greatest_rows(stack([stored.where("NOT matched"), fresh]), table.keys, ["matched"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = days_in(batch, "coalesce(event_date, start_date)") - {None}
-        nearby = {day + timedelta(days=offset) for day in days for offset in (-1, 0, 1)}
         arrived = batch.where("is_statement").select(*seen.columns)
         seen.insert(arrived)
-        records = linked(batch.where("NOT is_statement"), seen.read_days(nearby))
-        table.upsert(records.unionByName(resolved(table.read_days(nearby), arrived)))
-        if (batch_id + 1) % BATCHES_PER_SWEEP == 0:
-            sweep()
+        waiting.recover()
+        records = batch.where("NOT is_statement")
+        landed = linked(records, seen.read_beside(records.dropna(subset=_STATEMENT_KEY)))
+        retried = linked(waiting.read_beside(arrived).where("NOT matched"), arrived)
+        resolved = retried.where("matched").selectExpr("*", "true AS waited")
+        news = materialize(stack([landed, resolved]))
+        table.upsert(news.drop("waited"))
+        changed = news.where("waited OR NOT matched").dropna(subset=_STATEMENT_KEY)
+        waiting.merge(changed.drop("waited"), still_waiting, batch_id)
 
-    dated = statements.selectExpr("*", f"{utc_day('start_time')} AS start_date")
     both = stack(
         [
             lineage.selectExpr(*own_columns, "false AS is_statement"),
-            dated.selectExpr(*seen.columns, "true AS is_statement"),
+            statements.selectExpr(*seen.columns, "true AS is_statement"),
         ]
     )
-    return StreamJob(both, table, apply, settle=sweep)
+    return StreamJob(both, table, apply)

@@ -26,13 +26,11 @@ class StreamJob:
 
     Progress is kept inside the table's folder, so the two cannot drift apart: a job built again
     for the same path goes on where the last one stopped, and loses or doubles no row.
-    ``settle`` is any work that is too wide to do for every batch.
     """
 
     stream: DataFrame
     table: StoredTable
     apply: Callable[[DataFrame, int], None]
-    settle: Callable[[], None] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
@@ -43,5 +41,3 @@ class StreamJob:
     def catch_up(self) -> None:
         """Process all that has landed, then stop."""
         self.start(availableNow=True).awaitTermination()
-        if self.settle:
-            self.settle()

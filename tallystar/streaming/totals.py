@@ -11,6 +11,8 @@ from tallystar.functions.calendar import hour_start, utc_day
 from tallystar.models.billing import BILLING_USAGE
 from tallystar.models.compute import NODE_TIMELINE
 from tallystar.operators.frames import summarize
+from tallystar.session import materialize
+from tallystar.sinks.layout import DEFAULT_BUCKETS, by_date, by_key
 from tallystar.sinks.stored_table import Combine, StoredTable
 from tallystar.sources.tables import Tables
 from tallystar.streaming.job import StreamJob
@@ -29,12 +31,13 @@ RUN_STATE = (
     "first_start_time timestamp, last_end_time timestamp, result_state string, "
     "failed_periods bigint, total_run_duration_s bigint, last_start_time timestamp, filed_on date"
 )
+FILED_RUNS = "workspace_id string, run_id string, filed_on date"
 
 
-def daily_cost(usage: DataFrame, tables: Tables, path: str) -> StreamJob:
+def daily_cost(usage: DataFrame, tables: Tables, path: str, monthly: bool = False) -> StreamJob:
     """Keep the billing model's additive measures current per day, workspace and product."""
     keys = ["usage_date", "workspace_id", "billing_origin_product"]
-    table = StoredTable(tables.spark, path, DAILY_COST, keys, "usage_date", monthly=True)
+    table = StoredTable(tables.spark, path, DAILY_COST, keys, by_date("usage_date", monthly))
     sums = {
         "usage_records": "sum(usage_records)",
         "usage_quantity": "CAST(sum(usage_quantity) AS DECIMAL(29,6))",
@@ -42,6 +45,7 @@ def daily_cost(usage: DataFrame, tables: Tables, path: str) -> StreamJob:
     }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        tables.reopen()
         totals = BILLING_USAGE.query(tables.replace(billing_usage=batch), keys, list(sums))
         table.merge(totals, _regrouped(keys, **sums), batch_id)
 
@@ -56,7 +60,8 @@ def cluster_utilization(
     The sum and count behind the mean are stored with it, so a late sample has its proper weight.
     """
     keys = ["workspace_id", "cluster_id", "hour_start"]
-    table = StoredTable(tables.spark, path, HOURLY_UTILIZATION, keys, "sample_date", monthly)
+    layout = by_date("sample_date", monthly)
+    table = StoredTable(tables.spark, path, HOURLY_UTILIZATION, keys, layout)
     combine = _regrouped(
         [*keys, "sample_date"],
         node_minutes="sum(node_minutes)",
@@ -68,6 +73,7 @@ def cluster_utilization(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        tables.reopen()
         hours = summarize(
             NODE_TIMELINE.joined(tables.replace(node_timeline=batch), ["node.core_count"]),
             ["workspace_id", "cluster_id", f"{hour_start('start_time')} AS hour_start"],
@@ -84,15 +90,19 @@ def cluster_utilization(
     return StreamJob(NODE_TIMELINE.narrowed(samples, [*sampled, "core_count"]), table, apply)
 
 
-def job_run_state(periods: DataFrame, path: str, monthly: bool = False) -> StreamJob:
+def job_run_state(
+    periods: DataFrame, path: str, monthly: bool = False, buckets: int = DEFAULT_BUCKETS
+) -> StreamJob:
     """Fold periods into one row per run, whose state is that of its latest period.
 
     A run stays filed under the day on which it was first stored, even if an earlier period
     turns up, so only the days of changed runs are rewritten. A repair can come at any time, so
-    finding those days takes a scan of the table's two key columns.
+    an index in ``buckets`` by run remembers those days.
     """
     keys = ["workspace_id", "run_id"]
-    table = StoredTable(periods.sparkSession, path, RUN_STATE, keys, "filed_on", monthly)
+    spark = periods.sparkSession
+    table = StoredTable(spark, path, RUN_STATE, keys, by_date("filed_on", monthly))
+    index = StoredTable(spark, f"{path}/_state/filed", FILED_RUNS, keys, by_key(keys, buckets))
     fold = {
         "job_id": "max_by(job_id, last_start_time)",
         "run_periods": "sum(run_periods)",
@@ -116,10 +126,9 @@ def job_run_state(periods: DataFrame, path: str, monthly: bool = False) -> Strea
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        runs = summarize(batch, keys, **fold)
-        known = table.read().select(*keys, "filed_on").join(runs, keys, "left_semi")
-        filed_on = F.expr(f"coalesce(filed_on, {utc_day('first_start_time')})")
-        filed = runs.join(known, keys, "left").withColumn("filed_on", filed_on)
+        runs = materialize(summarize(batch, keys, **fold))
+        index.insert(runs.selectExpr(*keys, f"{utc_day('first_start_time')} AS filed_on"))
+        filed = runs.join(index.read_beside(runs), keys, "left")
         table.merge(filed, _regrouped([*keys, "filed_on"], **fold), batch_id)
 
     return StreamJob(as_runs, table, apply)

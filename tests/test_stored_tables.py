@@ -7,13 +7,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.models.billing import BILLING_USAGE
 from tallystar.operators.frames import summarize
 from tallystar.operators.history import dedupe_versions, validity_windows
-from tallystar.sinks.refresh import PricedUsage, VersionWindows
+from tallystar.sinks.layout import by_date, by_key
+from tallystar.sinks.refresh import AttributedUsage, PricedUsage, VersionWindows
 from tallystar.sinks.stored_table import StoredTable
 from tests.comparing import rows_of
+from tests.spoiling import others_unreadable
 
 SCHEMA = "id string, value bigint, day date"
 MAY, JUNE = date(2026, 5, 9), date(2026, 6, 9)
@@ -22,7 +25,7 @@ MAY, JUNE = date(2026, 5, 9), date(2026, 6, 9)
 @pytest.fixture(params=["daily", "monthly"])
 def table(request, spark, tmp_path) -> StoredTable:
     monthly = request.param == "monthly"
-    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], "day", monthly)
+    return StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], by_date("day", monthly))
 
 
 def data_files(table: StoredTable, partitions: str = "*") -> set[Path]:
@@ -54,18 +57,26 @@ def test_upsert_appends_new_rows_and_rewrites_only_where_one_changed(spark, tabl
 
 def test_reading_some_days_lists_only_their_folders(table, frame):
     table.insert(frame(SCHEMA, ("a", 1, MAY), ("b", 2, JUNE)))
-    june = table.read_days([JUNE, date(2030, 1, 1)])
+    june = table.read_beside(frame("day date", (JUNE,), (date(2030, 1, 1),)))
     assert rows_of(june) == [("b", 2, JUNE)] and len(june.inputFiles()) == 1
-    assert table.read_days([]).isEmpty()
+    assert table.read_beside(frame("day date")).isEmpty()
 
 
 def test_insert_keeps_the_stored_row_and_the_stored_layout(table, frame):
     table.insert(frame(SCHEMA, ("a", 1, MAY), ("a", 1, MAY)))
-    reopened = replace(table, monthly=not table.monthly)
+    reopened = replace(table, layout=by_key(["id"]))
     reopened.insert(frame(SCHEMA, ("a", 9, MAY), ("b", 2, MAY)))
     assert rows_of(table.read()) == rows_of(reopened.read()) == [("a", 1, MAY), ("b", 2, MAY)]
 
 
+def test_appending_compacts_a_partition_with_many_small_files(table, frame, monkeypatch):
+    monkeypatch.setattr("tallystar.sinks.stored_table.SPARE_FILES", 2)
+    rows = [("a", 0, JUNE), *((name, 1, MAY) for name in "bcd")]
+    for row in rows:
+        table.insert(frame(SCHEMA, row))
+    assert rows_of(table.read()) == rows and len(data_files(table)) == 2
+
+
 def test_files_of_a_killed_append_are_never_committed(table, frame):
     table.insert(frame(SCHEMA, ("a", 1, MAY)))
     [written] = data_files(table)
@@ -144,3 +155,31 @@ def test_merged_windows_equal_those_built_at_once(spark, awkward, frame, tmp_pat
     files = set(tmp_path.rglob("*.parquet"))
     windows.merge(jobs)
     assert set(tmp_path.rglob("*.parquet")) == files
+
+
+def test_one_late_version_reads_only_the_bucket_of_its_entity(spark, awkward, tmp_path):
+    jobs, entity = awkward["jobs"], ["workspace_id", "job_id"]
+    windows = VersionWindows(spark, str(tmp_path), "jobs")
+    windows.merge(jobs)
+    late = jobs.limit(1).withColumn("change_time", F.expr("change_time + INTERVAL 1 SECOND"))
+    with others_unreadable(tmp_path, **late.select(*entity).first().asDict()):
+        windows.merge(late)
+    at_once = validity_windows(dedupe_versions(jobs.union(late), entity), entity)
+    assert rows_of(windows.read()) == rows_of(at_once)
+
+
+def test_a_restated_table_equals_one_built_from_the_whole_dimensions(spark, awkward, tmp_path):
+    usage, since = awkward["billing_usage"], date(2026, 6, 1)
+    times = dict(list_prices="price_start_time", clusters="change_time", pipelines="change_time")
+    known = {name: awkward[name].where(f"{time} < '{since}'") for name, time in times.items()}
+    restated, whole = (AttributedUsage(spark, f"{tmp_path}/{name}") for name in ("late", "whole"))
+    restated.add(usage, awkward.replace(**known))
+    whole.add(usage, awkward)
+    values = ("cost_usd", "owner", "flow_name")
+    before, after = (set(rows_of(t.read(), "record_id", *values)) for t in (restated, whole))
+
+    changes = restated.restate(awkward.without("billing_usage"), since)
+    assert rows_of(restated.read()) == rows_of(whole.read()) and before != after
+    assert set(rows_of(changes, "record_id", *(f"old_{name}" for name in values))) == before - after
+    assert set(rows_of(changes, "record_id", *(f"new_{name}" for name in values))) == after - before
+    assert restated.restate(awkward).isEmpty()

@@ -1,19 +1,41 @@
 """Streams end at the batch result, in any order of arrival and through a failed batch."""
 
 import random
+import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallystar import Tables
 from tallystar.models.billing import BILLING_USAGE
 from tallystar.streaming.enrichment import enrich_usage, link_lineage
 from tallystar.streaming.job import StreamJob, read_stream
 from tallystar.streaming.totals import cluster_utilization, daily_cost, job_run_state
 from tests.comparing import assert_matches_sql, rows_of
+from tests.spoiling import others_unreadable
+
+
+def land(rows, folder: Path) -> None:
+    """Add the rows to a folder as one file that appears at once."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(rows.toArrow(), folder / "_landing")
+    (folder / "_landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+
+@contextmanager
+def running(job: StreamJob):
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        yield query
+    finally:
+        query.stop()
 
 
 @pytest.fixture
@@ -23,7 +45,7 @@ def streamed(spark, awkward_folder, tmp_path):
     The failure strikes after the table was written and before the stream could note that.
     """
 
-    def land(logs: tuple[str, ...], *parts: int) -> None:
+    def deliver(logs: tuple[str, ...], *parts: int) -> None:
         for name in logs:
             table = pq.read_table(f"{awkward_folder}/{name}.parquet")
             order = random.Random(name).sample(range(table.num_rows), table.num_rows)
@@ -40,9 +62,9 @@ def streamed(spark, awkward_folder, tmp_path):
             restarted().apply(batch, batch_id)
             raise InterruptedError
 
-        land(logs, 0)
+        deliver(logs, 0)
         restarted().catch_up()
-        land(logs, 1, 2)
+        deliver(logs, 1, 2)
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             replace(restarted(), apply=write_then_fail).catch_up()
         restarted().catch_up()
@@ -100,27 +122,62 @@ def test_lineage_finds_its_statement_whichever_comes_first(streamed, awkward_fol
     )
 
 
-@pytest.mark.parametrize("batches_per_sweep, far_matched", [(100, False), (2, True)])
-def test_batches_link_nearby_days_and_sweeps_link_the_rest(
-    spark, frame, tmp_path, monkeypatch, batches_per_sweep, far_matched
+@pytest.mark.parametrize("monthly", [False, True])
+@pytest.mark.parametrize("statement_first", [False, True])
+def test_a_pair_months_apart_is_linked_by_the_batch_that_completes_it(
+    spark, frame, tmp_path, monthly, statement_first
 ):
-    monkeypatch.setattr("tallystar.streaming.enrichment.BATCHES_PER_SWEEP", batches_per_sweep)
     key = "workspace_id string, statement_id string"
     records = frame(
         f"record_id string, {key}, event_date date",
-        ("far", "w", "s", date(2026, 7, 1)),
+        ("far", "w", "s", date(2026, 11, 1)),
         ("near", "w", "s", date(2026, 5, 2)),
+        ("without", "w", None, date(2026, 5, 2)),
     )
     statement = frame(f"{key}, start_time timestamp", ("w", "s", datetime(2026, 5, 1, 23)))
-    folders = {log: str(tmp_path / log) for log in ("column_lineage", "query_history")}
-    for delivery in ((records, statement.limit(0)), (records.limit(0), statement)):
-        for rows, folder in zip(delivery, folders.values()):
-            rows.write.mode("append").parquet(folder)
-        logs = (read_stream(spark, log, folder) for log, folder in folders.items())
-        job = link_lineage(*logs, str(tmp_path / "stored"))
-        job.start(availableNow=True).awaitTermination()
-    stored = rows_of(job.table.read(), "record_id", "matched")
-    assert stored == [("far", far_matched), ("near", True)]
+    deliveries = {"column_lineage": records, "query_history": statement}
+    for log in deliveries:
+        (tmp_path / log).mkdir()
+    logs = (read_stream(spark, log, f"{tmp_path}/{log}") for log in deliveries)
+    job = link_lineage(*logs, f"{tmp_path}/stored", monthly)
+    with running(job) as query:
+        for log in sorted(deliveries, reverse=statement_first):
+            land(deliveries[log], tmp_path / log)
+            query.processAllAvailable()
+        stored = rows_of(job.table.read(), "record_id", "matched")
+    assert stored == [("far", True), ("near", True), ("without", False)]
+
+
+def test_a_price_added_while_the_stream_runs_is_used(spark, awkward, tmp_path):
+    prices, usage = awkward["list_prices"], awkward["billing_usage"]
+    land(prices.limit(0), tmp_path / "list_prices")
+    land(usage.withColumn("workspace_id", F.lit("early")), tmp_path / "landed")
+    tables = Tables.from_folder(spark, str(tmp_path)).without("clusters")
+    stream = read_stream(spark, "billing_usage", f"{tmp_path}/landed")
+    job = daily_cost(stream, tables, f"{tmp_path}/stored")
+    with running(job) as query:
+        query.processAllAvailable()
+        land(prices, tmp_path / "list_prices")
+        land(usage.withColumn("workspace_id", F.lit("late")), tmp_path / "landed")
+        query.processAllAvailable()
+    costed = job.table.read().where("list_cost_usd IS NOT NULL").select("workspace_id").distinct()
+    assert rows_of(costed) == [("late",)]
+
+
+def test_one_late_period_reads_only_the_bucket_and_day_of_its_run(spark, awkward, tmp_path):
+    def caught_up(periods) -> StreamJob:
+        land(periods, tmp_path / "landed")
+        stream = read_stream(spark, "job_run_timeline", f"{tmp_path}/landed")
+        job = job_run_state(stream, f"{tmp_path}/stored")
+        job.catch_up()
+        return job
+
+    table = caught_up(awkward["job_run_timeline"]).table
+    one_run = "workspace_id = 'w0' AND run_id = 'r0'"
+    [(periods,)] = rows_of(table.read().where(one_run), "run_periods")
+    with others_unreadable(tmp_path / "stored", workspace_id="w0", run_id="r0"):
+        caught_up(awkward["job_run_timeline"].where(one_run).limit(1))
+    assert rows_of(table.read().where(one_run), "run_periods") == [(periods + 1,)]
 
 
 def test_a_model_enriches_a_stream_directly(spark, awkward, tmp_path):
