@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from tallystar.audits.evidence import Relationship, edge_evidence
 from tallystar.functions.names import text
@@ -16,32 +16,30 @@ from tallystar.operators.matching import can_match
 from tallystar.plans.edges import Lookup
 from tallystar.sources.tables import Tables
 
-# Columns whose names end like this may refer to another table.
-KEY_SUFFIXES = ("_id", "_name", "_type")
-
 
 def candidate_foreign_keys(
     tables: Tables, facts: Sequence[str], dimension_ids: Mapping[str, str]
 ) -> DataFrame:
     """Which columns of the facts hold values of which ``{dimension: id column}``.
 
-    Every text column with a name like a key is tried, nested ones too, against every
-    dimension. A pair with anything in common gives a row: its ``filled_rows`` and
+    Every column of text or of lists of text is tried, nested ones too, against every dimension,
+    even the fact's own table. A list counts once per element. A pair of different columns with
+    anything in common gives a row: its ``filled_rows`` and
     ``distinct_values``, how many of each are ``known`` to the dimension, and the ``known_share``
     of rows. All values go through one join, once per column they occur in, so the work grows
     with the number of columns and not with the number of pairs.
     """
 
-    def values(name: str, columns: Sequence[str]) -> DataFrame:
-        cells = ", ".join(f"{text(column)}, {column}" for column in columns)
-        return tables[name].selectExpr(
-            f"{text(name)} AS table_name", f"stack({len(columns)}, {cells}) AS (column_name, value)"
-        )
+    def values(name: str, lists: Mapping[str, str]) -> DataFrame:
+        cells = ", ".join(f"{text(column)}, {listed}" for column, listed in lists.items())
+        stacked = tables[name].selectExpr(f"stack({len(lists)}, {cells}) AS (column_name, listed)")
+        named = stacked.withColumn("table_name", F.lit(name))
+        return named.selectExpr("table_name", "column_name", "explode(listed) AS value")
 
     column = ["table_name", "column_name"]
-    used = stack(values(name, list(_key_like_columns(tables[name].schema))) for name in facts)
+    used = stack(values(name, dict(_text_columns(tables[name].schema))) for name in facts)
     used = summarize(used.where("value IS NOT NULL"), [*column, "value"], uses="count(*)")
-    ids = stack(values(name, [key]) for name, key in dimension_ids.items())
+    ids = stack(values(name, {key: f"array({key})"}) for name, key in dimension_ids.items())
     # A value has at most one owner per dimension, so this list is as short as dimension_ids.
     owners = summarize(ids, ["value"], owners="collect_set(struct(table_name, column_name))")
     looked_up = used.join(owners, "value", "left")
@@ -63,7 +61,7 @@ def candidate_foreign_keys(
         "known_rows",
         "known_values",
     )
-    found = compared.where("dimension_table <> fact_table")
+    found = compared.where("dimension_table <> fact_table OR dimension_column <> fact_column")
     return found.withColumn("known_share", F.expr("known_rows / filled_rows"))
 
 
@@ -98,9 +96,14 @@ def orphan_causes(tables: Tables, candidates: Sequence[Relationship]) -> DataFra
     )
 
 
-def _key_like_columns(schema: StructType, prefix: str = "") -> Iterator[str]:
+def _text_columns(schema: StructType, prefix: str = "") -> Iterator[tuple[str, str]]:
+    """The path of each column that holds text, and an expression for its values as a list."""
     for field in schema:
-        if isinstance(field.dataType, StructType):
-            yield from _key_like_columns(field.dataType, f"{prefix}{field.name}.")
-        elif isinstance(field.dataType, StringType) and field.name.endswith(KEY_SUFFIXES):
-            yield prefix + field.name
+        path = prefix + field.name
+        match field.dataType:
+            case StructType():
+                yield from _text_columns(field.dataType, f"{path}.")
+            case StringType():
+                yield path, f"array({path})"
+            case ArrayType(elementType=StringType()):
+                yield path, path

@@ -14,7 +14,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from tallystar.functions.names import quoted, text
-from tallystar.operators.frames import fits_broadcast, stack, summarize
+from tallystar.operators.frames import estimated_rows, fits_broadcast, stack, summarize
 from tallystar.operators.matching import attach_matches, can_match
 from tallystar.plans.edges import Edge, Lookup, star_join
 from tallystar.sources.tables import Tables
@@ -57,7 +57,6 @@ class Relationship:
     @property
     def description(self) -> dict[str, str]:
         """The tables, keys and condition, in words."""
-        scope = f"; only where {self.edge.when}" if self.edge.when else ""
         return {
             "edge": self.name,
             "variant": self.variant,
@@ -65,7 +64,7 @@ class Relationship:
             "fact_key": ", ".join(self.edge.keys.values()),
             "dimension_table": self.edge.table,
             "dimension_key": ", ".join(self.edge.keys),
-            "condition": self.edge.rule + scope,
+            "condition": self.edge.condition,
         }
 
 
@@ -132,14 +131,14 @@ def _count_matches(
     edges = [candidate.edge for candidate in candidates]
     dimensions = [edge.dimension(tables) for edge in edges]
     coverages = [edge.coverage(dimension) for edge, dimension in zip(edges, dimensions)]
-    small = [fits_broadcast(coverage) for coverage in coverages]
+    sizes = [2 * estimated_rows(dimension) for dimension in dimensions]
 
     # Only keys, times and scopes matter. Before any shuffle, rows equal in those become one.
     used = dict.fromkeys(v for e in edges for v in (*e.keys.values(), e.time, e.when or "true"))
     probe = {value: f"_probe_{index}" for index, value in enumerate(used)}
     columns = [*map(quoted, by), *(f"{value} AS {name}" for value, name in probe.items())]
     fact = _fact_of(tables, candidates)
-    if all(small):
+    if all(map(fits_broadcast, coverages, sizes)):
         rows = fact.selectExpr(*columns, "1L AS _rows")
     else:
         rows = summarize(fact, columns, _rows="count(*)")
@@ -154,10 +153,11 @@ def _count_matches(
             found,
             keys,
             ["matches"],
-            broadcast=small[index],
+            most_rows=sizes[index],
             when=when,
             at=probe[edge.time],
-            slices=edge.coverage_slices(dimensions[index], fact),
+            slices=edge.coverage_slices(dimensions[index]),
+            spread_by=", ".join(probe.values()),
         )
         terms = {"keyed": can_match(keys, when), "matches": f"{found}.matches"}
         fields = {name: text(value) for name, value in candidate.description.items()}

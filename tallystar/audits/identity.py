@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.audits.joined import joined_counts
 from tallystar.functions.calendar import TimeWindow
-from tallystar.functions.names import names_in, text
+from tallystar.functions.names import text
 from tallystar.operators.combine import drill_across
-from tallystar.operators.frames import stack, summarize
-from tallystar.plans.edges import Edge, Interval, Lookup, walk
+from tallystar.operators.frames import stack
 from tallystar.plans.model import Model
 from tallystar.sources.tables import Tables
 
@@ -24,18 +23,13 @@ def row_identity(
 
     Every edge is joined whether or not a field uses it, and every match counts: overlapping
     windows and repeated lookup keys show up as ``extra_rows``. Use a closed ``window`` on
-    tables that are still growing.
+    tables that are still growing. The base count reads one column at most, apart from the joins
+    that it vouches for. A missing table is an error.
     """
 
     def joined_rows(label: str, model: Model) -> DataFrame:
-        strict = replace(model, edges=_every_match(model.edges_present(tables)))
-        paths = dict(walk(strict.edges))
-        counted = [path for path, edge in paths.items() if isinstance(edge, _CountedLookup)]
-        weight = " * ".join(["1L", *(f"coalesce({path}.copies, 1)" for path in counted)])
-        touched = [f"{path}.{edge.row_key[0]}" for path, edge in paths.items()]
-        return strict.joined(tables, [weight, *touched], window).selectExpr(
-            f"{text(label)} AS model", f"coalesce(sum({weight}), 0) AS joined_rows"
-        )
+        counts = joined_counts(tables, model, window, evidence=False)
+        return counts.selectExpr(f"{text(label)} AS model", "joined_rows")
 
     joined = stack(joined_rows(label, model) for label, model in models.items())
     return drill_across([_base_rows(tables, models, window), joined], ["model"]).selectExpr(
@@ -71,25 +65,3 @@ def _base_rows(tables: Tables, models: Mapping[str, Model], window: TimeWindow |
         model.fact(tables, window).selectExpr(f"{text(label)} AS model", "count(*) AS base_rows")
         for label, model in models.items()
     )
-
-
-@dataclass(frozen=True, kw_only=True)
-class _CountedLookup(Lookup):
-    """Yields the number of matches in place of the matches, so a broken edge cannot blow up."""
-
-    def dimension(self, tables: Tables) -> DataFrame:
-        return summarize(super().dimension(tables), self.keys, copies="count(*)")
-
-
-def _every_match(edges: Sequence[Edge]) -> tuple[Edge, ...]:
-    inputs = names_in(expression for edge in edges for expression in edge.inputs)
-    feeding = {name.partition(".")[0] for name in inputs}
-
-    def strict(edge: Edge) -> Edge:
-        if isinstance(edge, Lookup) and not edge.children and edge.name not in feeding:
-            return _CountedLookup(**vars(edge))
-        if isinstance(edge, Interval):
-            edge = replace(edge, every_match=True)
-        return replace(edge, children=_every_match(edge.children))
-
-    return tuple(map(strict, edges))

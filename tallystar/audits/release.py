@@ -7,51 +7,95 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tallystar.audits.evidence import edge_evidence, relationships
-from tallystar.audits.identity import row_identity
+from tallystar.audits.joined import joined_counts
 from tallystar.functions.calendar import TimeWindow
-from tallystar.operators.frames import literal_rows, no_rows, stack
+from tallystar.operators.frames import literal_rows
+from tallystar.plans.edges import Edge, feeders, walk
 from tallystar.plans.model import Model
-from tallystar.session import materialize, run_side_by_side
+from tallystar.session import run_side_by_side
 from tallystar.sources.schemas import SchemaMismatchError
 from tallystar.sources.tables import MissingTableError, Tables
 
 REPORT_SCHEMA = (
-    "model string, edge string, dimension_table string, condition string, keyed_rows bigint, "
-    "matched_rows bigint, orphan_rows bigint, keyed_match_rate double, max_matches bigint, "
-    "status string, base_rows bigint, joined_rows bigint, extra_rows bigint, passed boolean, "
-    "error string"
+    "model string, edge string, dimension_table string, condition string, reached_rows bigint, "
+    "keyed_rows bigint, matched_rows bigint, orphan_rows bigint, keyed_match_rate double, "
+    "max_matches bigint, status string, base_rows bigint, joined_rows bigint, extra_rows bigint, "
+    "passed boolean, error string"
 )
+NOT_CHECKED = "not checked"
 
 
 def validate_models(
     tables: Tables, models: Sequence[Model], window: TimeWindow | None = None, at_once: int = 8
 ) -> DataFrame:
-    """One row per model and edge; a model without edges has one row with a null edge.
+    """One row for every edge of every model, children included, or one with a null edge.
 
-    ``passed`` is the model's verdict: all its joins together, children included, neither add nor
-    drop a row. The other columns are the edge's own evidence, where a ``status`` of "invalid"
-    points to a join that keeps every row only because it never matches. A model whose tables
-    are missing or malformed does not pass, says why in ``error``, and stops no other.
+    ``passed`` is the model's verdict: its joins together neither add nor drop a row. The other
+    columns are the edge's own evidence from that same pass, where a ``status`` of "invalid" points
+    to a join that keeps every row only because it never matches.
+
+    An edge whose table, or that of an edge before it, is missing or malformed is "not checked",
+    with the reason in ``error``, and is never passed. It fails its model unless the model calls it
+    optional, in which case just its own ``passed`` is null. No model stops another.
     """
+    reports = run_side_by_side(tables.spark, lambda m: _report(tables, m, window), models, at_once)
+    return literal_rows(tables.spark, (row for rows in reports for row in rows), REPORT_SCHEMA)
+
+
+def _report(tables: Tables, model: Model, window: TimeWindow | None) -> list[dict]:
+    declared = dict(walk(model.edges))
+    verdict, evidence, faults = {"model": model.name, "passed": False}, {}, {}
+    if fault := _fault(tables, model.name):
+        verdict["error"], faults = fault, dict.fromkeys(declared, fault)
+    else:
+        checked = replace(model, edges=_checkable(tables, model.edges, faults))
+        counts = joined_counts(tables, checked, window, evidence=True).first()
+        evidence = {link.path: _evidence(link.asDict()) for link in counts.links}
+        base = model.fact(tables, window).count()
+        complete = all(path.partition(".")[0] in model.optional_edges for path in faults)
+        verdict |= {
+            "base_rows": base,
+            "joined_rows": counts.joined_rows,
+            "extra_rows": counts.joined_rows - base,
+            "passed": complete and counts.joined_rows == base,
+        }
+    for path, fault in faults.items():
+        passed = None if verdict["passed"] else False
+        evidence[path] = {"status": NOT_CHECKED, "error": fault, "passed": passed}
+    described = (
+        {"edge": path, "dimension_table": edge.table, "condition": edge.condition, **evidence[path]}
+        for path, edge in declared.items()
+    )
+    return [verdict | row for row in described] or [verdict]
+
+
+def _evidence(link: dict) -> dict:
+    keyed, matched = link["keyed_rows"], link["matched_rows"]
+    return link | {
+        "orphan_rows": keyed - matched,
+        "keyed_match_rate": matched / keyed if keyed else None,
+        "status": {0: "invalid", 1: "validated"}.get(link["max_matches"], "many-to-many"),
+    }
+
+
+def _checkable(
+    tables: Tables, edges: Sequence[Edge], faults: dict[str, str], prefix: str = ""
+) -> list[Edge]:
+    """The edges that can be joined. Why each other path cannot goes into ``faults``."""
+    sound = []
+    for edge in edges:
+        before = (faults.get(prefix + feeder.name) for feeder in feeders(edge, edges))
+        if fault := _fault(tables, edge.table) or next(filter(None, before), None):
+            faults |= dict.fromkeys(dict(walk([edge], prefix)), fault)
+        else:
+            children = _checkable(tables, edge.children, faults, f"{prefix}{edge.name}.")
+            sound.append(replace(edge, children=children))
+    return sound
+
 
-    def validate(model: Model) -> DataFrame:
-        try:
-            return materialize(_report(tables, model, window))
-        except (MissingTableError, SchemaMismatchError) as error:
-            failure = {"model": model.name, "passed": False, "error": str(error)}
-            return literal_rows(tables.spark, [failure], REPORT_SCHEMA)
-
-    reports = run_side_by_side(tables.spark, validate, models, at_once)
-    layout = no_rows(tables.spark, REPORT_SCHEMA)
-    return stack([layout, *reports]).select(*layout.columns)
-
-
-def _report(tables: Tables, model: Model, window: TimeWindow | None) -> DataFrame:
-    model = replace(model, edges=model.edges_present(tables))
-    identity = row_identity(tables, {model.name: model}, window)
-    if not model.edges:
-        return identity
-    in_window = tables.replace(**{model.name: model.fact(tables, window)})
-    evidence = edge_evidence(in_window, relationships(model.name, model.edges)).drop("extra_rows")
-    return evidence.withColumnRenamed("fact_table", "model").join(identity, "model")
+def _fault(tables: Tables, name: str) -> str | None:
+    try:
+        tables[name]
+    except (MissingTableError, SchemaMismatchError) as error:
+        return str(error)
+    return None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.audits import profiles
 from tallystar.audits.discovery import candidate_foreign_keys, orphan_causes
@@ -18,7 +19,7 @@ from tallystar.models.compute import NODE, NODE_TIMELINE, QUERY_HISTORY
 from tallystar.models.lineage import STATEMENT
 from tallystar.models.runs import PERIOD_START
 from tallystar.plans.edges import Lookup
-from tallystar.reports.periods import AUDIT_WINDOW
+from tallystar.plans.model import Model
 from tallystar.session import fresh_folder
 from tallystar.sinks.export import export_result
 from tallystar.sources.schemas import ENTITY_KEYS
@@ -61,6 +62,16 @@ CANDIDATE_EDGES = (
     Relationship("lineage_query", "column_lineage", STATEMENT),
 )
 
+_WORKER_LINKS = ("cluster.worker_node", "cluster.worker_pool", "cluster.worker_pool_node")
+
+# The links below a dimension that the models' own fields depend on.
+CHILD_LINKS = {
+    "billing_usage": (*_WORKER_LINKS, "cluster.driver_node", "pool.node"),
+    "node_timeline": _WORKER_LINKS,
+    "query_history": _WORKER_LINKS,
+    "run_metrics_history": ("run.experiment",),
+}
+
 _USAGE_HISTORIES = (billing.CLUSTER, billing.WAREHOUSE, billing.POOL, billing.JOB)
 _MATCH_COUNTS = ("fact_rows", "keyed_rows", "matched_rows", "orphan_rows")
 
@@ -173,20 +184,24 @@ def relationship_ledger(
 
 
 def row_identity_audit(
-    spark: SparkSession, source: Source, window: TimeWindow = AUDIT_WINDOW
+    spark: SparkSession, source: Source, window: TimeWindow | None = None
 ) -> DataFrame:
-    """Whether each core model's joins keep its rows.
+    """Whether the joins between the core tables keep each fact's rows.
 
     A control joins clusters without regard to time. It should fail, to show that the audit can.
     """
     workspace, cluster, node = NODE_TIMELINE.edges
     control = replace(NODE_TIMELINE, edges=(workspace, cluster.untimed(), node))
-    models = {**{model.name: model for model in CORE_MODELS}, "node_timeline_untimed": control}
+    models = {
+        model.name: replace(model, edges=[e for e in model.edges if e.table in CORE_TABLES])
+        for model in CORE_MODELS
+    }
+    models["node_timeline_untimed"] = control
     return row_identity(open_tables(spark, source), models, window)
 
 
 def grouped_identity_audit(
-    spark: SparkSession, source: Source, window: TimeWindow = AUDIT_WINDOW
+    spark: SparkSession, source: Source, window: TimeWindow | None = None
 ) -> DataFrame:
     """Whether grouping by the far end of the longest join chain keeps each model's row count."""
     groupings = [
@@ -197,6 +212,30 @@ def grouped_identity_audit(
     return grouped_identity(open_tables(spark, source), groupings, window)
 
 
+def child_edge_evidence(
+    spark: SparkSession, source: Source, window: TimeWindow | None = None
+) -> DataFrame:
+    """How many fact rows get through each link of the chains below a dimension.
+
+    A link whose table is absent has null counts. ``validate_all_models`` covers every link.
+    """
+
+    def chains(name: str) -> Model:
+        heads = {path.partition(".")[0] for path in CHILD_LINKS[name]}
+        return replace(MODELS[name], edges=[e for e in MODELS[name].edges if e.name in heads])
+
+    report = validate_models(open_tables(spark, source), list(map(chains, CHILD_LINKS)), window)
+    wanted = [f"{name}.{path}" for name, paths in CHILD_LINKS.items() for path in paths]
+    return report.where(F.concat_ws(".", "model", "edge").isin(wanted)).selectExpr(
+        "model",
+        "replace(edge, '_pool_node', '_pool.node') AS edge",
+        "reached_rows",
+        "keyed_rows",
+        "matched_rows",
+        "keyed_match_rate",
+    )
+
+
 def validate_all_models(
     spark: SparkSession,
     source: Source,
@@ -205,5 +244,4 @@ def validate_all_models(
 ) -> DataFrame:
     """Run the release check on all models, and record its evidence in a new ``folder``."""
     report = validate_models(open_tables(spark, source), list(MODELS.values()), window)
-    one_file = report.repartition(1)  # There is a row per declared edge, whatever the data.
-    return export_result(one_file, folder or fresh_folder(spark, "release-check"))
+    return export_result(report, folder or fresh_folder(spark, "release-check"))

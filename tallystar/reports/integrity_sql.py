@@ -2,7 +2,14 @@
 
 from collections.abc import Iterable
 
-from tallystar.reports.common_sql import FLAT_STATEMENTS, SCOPED_USAGE, join_cluster
+from tallystar.reports.common_sql import (
+    CLUSTER_VERSIONS,
+    FLAT_STATEMENTS,
+    POOL_VERSIONS,
+    SCOPED_USAGE,
+    in_force,
+    join_cluster,
+)
 
 _FACTS = {
     "billing_usage": f"(SELECT *, usage_start_time AS seen FROM {SCOPED_USAGE})",
@@ -205,7 +212,7 @@ _MODEL_JOINS = {
     ),
 }
 
-ROW_IDENTITY_AUDIT = _union(
+ROW_IDENTITY_SUMMER_2026 = _union(
     f"""SELECT '{model}' AS model, count(*) AS base_rows,
                coalesce(sum(copies), 0)::BIGINT AS joined_rows,
                joined_rows - base_rows AS extra_rows, extra_rows = 0 AS passed
@@ -214,7 +221,7 @@ ROW_IDENTITY_AUDIT = _union(
     for model, (fact, joins) in _MODEL_JOINS.items()
 )
 
-GROUPED_IDENTITY_AUDIT = _union(
+GROUPED_IDENTITY_SUMMER_2026 = _union(
     f"""SELECT *, base_rows = grouped_rows AS passed FROM (
             SELECT '{fact}' AS model,
                    (SELECT count(*) FROM {_FACTS[fact]} WHERE {_IN_WINDOW}) AS base_rows,
@@ -248,12 +255,11 @@ DAILY_USAGE_MATCH_RATES = _union(
     for dimension in _EDGES["billing_usage"]
 )
 
-_NESTED = {"billing_usage": ", usage_metadata.*", "query_history": ", compute.*"}
-
 _USED_VALUES = _union(
-    f"""SELECT '{fact}' AS fact_table, name, value
-        FROM (SELECT COLUMNS('_(id|name|type)$') FROM (SELECT *{_NESTED.get(fact, "")} FROM {fact}))
-        UNPIVOT (value FOR name IN (COLUMNS(*)))"""
+    f"""SELECT '{fact}' AS fact_table, value ->> '$' AS value,
+               replace(split_part(fullkey[3:], '[', 1), '"', '') AS fact_column
+        FROM {fact} f, json_tree(to_json(f)) t
+        WHERE t.type = 'VARCHAR' AND NOT contains(fullkey, 'custom_tags')"""
     for fact in _FACTS
 )
 _KNOWN_IDS = _union(
@@ -264,18 +270,57 @@ _KNOWN_IDS = _union(
 
 FOREIGN_KEY_CANDIDATES = f"""
 WITH used AS ({_USED_VALUES}), totals AS (
-    SELECT fact_table, name, count(*) AS filled_rows, count(DISTINCT value) AS distinct_values
+    SELECT fact_table, fact_column, count(*) AS filled_rows,
+           count(DISTINCT value) AS distinct_values
     FROM used GROUP BY ALL
 )
-SELECT fact_table,
-       CASE WHEN fact_table = 'query_history' AND name IN ('cluster_id', 'warehouse_id')
-            THEN 'compute.'
-            WHEN fact_table = 'billing_usage'
-             AND name NOT IN ('record_id', 'account_id', 'workspace_id', 'sku_name')
-            THEN 'usage_metadata.' ELSE '' END || name AS fact_column,
-       dimension_table, dimension_column, filled_rows, distinct_values, count(*) AS known_rows,
-       count(DISTINCT value) AS known_values, count(*) / max(filled_rows) AS known_share
-FROM used JOIN ({_KNOWN_IDS}) USING (value) JOIN totals USING (fact_table, name)
-WHERE dimension_table != fact_table
+SELECT fact_table, fact_column, dimension_table, dimension_column, filled_rows, distinct_values,
+       count(*) AS known_rows, count(DISTINCT value) AS known_values,
+       count(*) / max(filled_rows) AS known_share
+FROM used JOIN ({_KNOWN_IDS}) USING (value) JOIN totals USING (fact_table, fact_column)
+WHERE (dimension_table, dimension_column) != (fact_table, fact_column)
 GROUP BY ALL
 """
+
+_HARDWARE = "LEFT JOIN node_types {0} ON {0}.account_id = {1}.account_id AND {0}.node_type = {2}"
+_CHAINS = f"""
+{in_force(CLUSTER_VERSIONS, "c", "cluster_id", "f.cluster_id", "f.seen")}
+{in_force(POOL_VERSIONS, "wp", "instance_pool_id", "c.worker_instance_pool_id", "c.change_time")}
+{_HARDWARE.format("wn", "c", "c.worker_node_type")}
+{_HARDWARE.format("dn", "c", "c.driver_node_type")}
+{_HARDWARE.format("wpn", "c", "wp.node_type")}"""
+_POOL_CHAIN = f"""
+{in_force(POOL_VERSIONS, "p", "instance_pool_id", "f.instance_pool_id", "f.seen")}
+{_HARDWARE.format("pn", "p", "p.node_type")}"""
+_RUN_CHAIN = """
+LEFT JOIN runs_latest r ON r.workspace_id = f.workspace_id AND r.run_id = f.run_id
+LEFT JOIN experiments_latest e
+       ON e.workspace_id = f.workspace_id AND e.experiment_id = r.experiment_id"""
+
+# Per link: its model, its name, its joins, and values that are set once it is reached, has a key
+# and matches.
+_CHILD_LINKS = (
+    *(
+        (fact, f"cluster.{edge}", _CHAINS, *values)
+        for fact in ("billing_usage", "node_timeline", "query_history")
+        for edge, *values in (
+            ("worker_node", "c.cluster_id", "c.account_id || c.worker_node_type", "wn.node_type"),
+            ("worker_pool", "c.cluster_id", "c.worker_instance_pool_id", "wp.change_time"),
+            ("worker_pool.node", "wp.change_time", "c.account_id || wp.node_type", "wpn.node_type"),
+            ("driver_node", "c.cluster_id", "c.account_id || c.driver_node_type", "dn.node_type"),
+        )
+        if edge != "driver_node" or fact == "billing_usage"
+    ),
+    ("billing_usage", "pool.node", _POOL_CHAIN)
+    + ("p.change_time", "p.account_id || p.node_type", "pn.node_type"),
+    ("run_metrics_history", "run.experiment", _RUN_CHAIN)
+    + ("r.run_id", "r.experiment_id", "e.experiment_id"),
+)
+
+CHILD_EDGE_EVIDENCE = _union(
+    f"""SELECT '{model}' AS model, '{edge}' AS edge, count({reached}) AS reached_rows,
+               count({key}) AS keyed_rows, count({match}) AS matched_rows,
+               matched_rows / nullif(keyed_rows, 0) AS keyed_match_rate
+        FROM {_FACTS.get(model, model)} f {joins}"""
+    for model, edge, joins, reached, key, match in _CHILD_LINKS
+)

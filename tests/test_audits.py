@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from tallystar import MODELS, Latest, Tables, TimeWindow
+from tallystar.audits.discovery import candidate_foreign_keys
 from tallystar.audits.evidence import Relationship, edge_evidence, relationships
 from tallystar.audits.identity import grouped_identity, row_identity
 from tallystar.audits.ledger import write_ledger
@@ -96,10 +97,67 @@ def test_the_release_check_covers_every_model_and_edge(spark, awkward, tmp_path)
     folder = str(tmp_path / "evidence")
     integrity.validate_all_models(spark, awkward, folder)
     report = spark.read.parquet(folder)
-    assert rows_of(report, "count(DISTINCT model)", "count(edge)", "count(error)") == [(26, 46, 0)]
+    counts = ("count(DISTINCT model)", "count_if(edge NOT LIKE '%.%')", "count(edge)")
+    assert rows_of(report, *counts, "count(error)") == [(26, 46, 73, 0)]
     assert rows_of(report.where("NOT passed").select("model").distinct()) == [("billing_usage",)]
     doubtful = report.where("status <> 'validated'")
-    assert rows_of(doubtful, "edge", "status") == [("billing_usage.price", "many-to-many")]
+    assert rows_of(doubtful, "edge", "status") == [("price", "many-to-many")]
+
+
+def test_the_joined_pass_and_the_counted_evidence_agree(awkward):
+    model = MODELS["billing_usage"]
+    counts = ("dimension_table", "keyed_rows", "matched_rows", "max_matches")
+    broken = doubled(awkward, "workspaces_latest")
+    joined = validate_models(broken, [model]).where("edge NOT LIKE '%.%'")
+    counted = edge_evidence(broken, relationships(model.name, model.edges))
+    assert rows_of(joined, *counts) == rows_of(counted, *counts)
+
+
+def test_edges_without_their_table_are_listed_as_not_checked(spark, sample_folder):
+    tables = Tables.from_folder(spark, sample_folder).without("pipelines", "served_entities")
+    report = validate_models(tables, [MODELS["billing_usage"]]).where("edge NOT LIKE '%.%'")
+    assert rows_of(report, "edge", "status", "passed") == [
+        ("cluster", "validated", True),
+        ("job", "validated", True),
+        ("pipeline", "not checked", None),
+        ("pool", "validated", True),
+        ("price", "validated", True),
+        ("served", "not checked", None),
+        ("warehouse", "validated", True),
+        ("workspace", "validated", True),
+    ]
+    report = validate_models(tables.without("instance_pools"), [NODE_TIMELINE])
+    assert rows_of(report.where("status = 'not checked' AND edge LIKE '%worker%'"), "edge") == [
+        ("cluster.worker_pool",),
+        ("cluster.worker_pool_node",),
+    ]
+    assert rows_of(report, "any(passed)") == [(False,)]
+
+
+def test_each_link_from_points_through_runs_to_experiments_is_counted(awkward, frame):
+    columns = "workspace_id string, run_id string, experiment_id string"
+    runs = {"linked": "known", "dangling": "gone", "loose": None}
+    points = ["linked", "linked", "dangling", "loose", "unknown", None]
+    tables = awkward.replace(
+        run_metrics_history=frame(columns, *(("w", run, None) for run in points)).selectExpr(
+            "*", "timestamp_seconds(0) AS metric_time"
+        ),
+        runs_latest=frame(columns, *(("w", *run) for run in runs.items())),
+        experiments_latest=frame("workspace_id string, experiment_id string", ("w", "known")),
+    )
+    link = validate_models(tables, [MODELS["run_metrics_history"]]).where("edge = 'run.experiment'")
+    assert rows_of(link, "reached_rows", "keyed_rows", "matched_rows") == [(4, 3, 2)]
+
+
+def test_key_discovery_sees_lists_and_references_to_the_same_table(spark, awkward):
+    found = integrity.foreign_key_candidates(spark, awkward)
+    pairs = rows_of(found, "fact_table", "fact_column", "dimension_table")
+    assert ("job_run_timeline", "compute_ids", "clusters") in pairs
+    assert ("query_history", "cache_origin_statement_id", "query_history") in pairs
+    assert ("query_history", "statement_id", "query_history") not in pairs
+    renamed = awkward.replace(samples=awkward["node_timeline"].selectExpr("cluster_id AS host"))
+    found = candidate_foreign_keys(renamed, ["samples"], {"clusters": "cluster_id"})
+    assert rows_of(found, "fact_column") == [("host",)]
 
 
 @pytest.mark.parametrize("missing", ["audit", "workspaces_latest"])
