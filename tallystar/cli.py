@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -15,15 +16,13 @@ from tallystar.functions.calendar import TimeWindow
 from tallystar.models import MODELS
 from tallystar.models.platform import PLATFORM
 from tallystar.plans.edges import walk
+from tallystar.plans.model import Model
 from tallystar.reports.catalog import all_reports
 from tallystar.session import create_session
-from tallystar.sinks.publish import (
-    CatalogTarget,
-    FolderTarget,
-    PublishError,
-    publish,
-    select_models,
-)
+from tallystar.sinks.layout import DEFAULT_BUCKETS
+from tallystar.sinks.publish import PublishError, publish, select_models
+from tallystar.sinks.semantic import open_published, semantic_rows
+from tallystar.sinks.targets import CatalogTarget, FolderTarget
 from tallystar.sources.tables import MissingTableError, Tables
 from tallystar.streaming.catalog import STREAM_INPUTS, build_job
 
@@ -60,8 +59,12 @@ def _describe(options: argparse.Namespace) -> int:
 
 def _query(options: argparse.Namespace) -> int:
     model = PLATFORM if options.model == "platform" else MODELS[options.model]
+    tables = _tables(options)
+    if options.published:
+        target = FolderTarget(options.folder) if options.folder else CatalogTarget(options.catalog)
+        model, tables = open_published(tables.spark, target, options.model)
     result = model.query(
-        _tables(options),
+        tables,
         options.by,
         options.measures,
         where=options.where,
@@ -74,8 +77,13 @@ def _query(options: argparse.Namespace) -> int:
 
 
 def _report(options: argparse.Namespace) -> int:
+    report = all_reports()[options.name]
+    given = {"as_of": options.as_of, "window": _window(options)}
+    period = {name: value for name, value in given.items() if value}
+    if unknown := period.keys() - inspect.signature(report).parameters:
+        raise ValueError(f"{options.name} takes no {' or '.join(sorted(unknown))}")
     tables = _tables(options)
-    _deliver(all_reports()[options.name](tables.spark, tables), options)
+    _deliver(report(tables.spark, tables, **period), options)
     return 0
 
 
@@ -88,12 +96,17 @@ def _publish(options: argparse.Namespace) -> int:
         target = CatalogTarget(options.to_catalog)
     try:
         outcomes = publish(
-            _tables(options), MODELS.values(), target, only=options.only, dry_run=options.dry_run
+            _tables(options),
+            MODELS.values(),
+            target,
+            content=semantic_rows if options.semantic else Model.rows,
+            only=options.only,
+            dry_run=options.dry_run,
         )
     except PublishError as failure:
         outcomes = failure.outcomes
     for outcome in outcomes:
-        print(f"{outcome.status:8}{outcome.target_table} {outcome.error or ''}".rstrip())
+        print(f"{outcome.status:7} {outcome.target_table} {outcome.error or ''}".rstrip())
     return int(any(outcome.error for outcome in outcomes))
 
 
@@ -105,7 +118,8 @@ def _validate(options: argparse.Namespace) -> int:
 
 
 def _stream(options: argparse.Namespace) -> int:
-    job = build_job(options.name, _tables(options), options.landing, options.table, options.monthly)
+    layout = (options.monthly, options.buckets)
+    job = build_job(options.name, _tables(options), options.landing, options.table, *layout)
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -165,8 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--where", help="SQL condition on dimensions")
     query.add_argument("--highest", metavar="MEASURE", help="sort by this measure, descending")
     query.add_argument("--labels", action="store_true", help="name columns by their labels")
+    query.add_argument("--published", action="store_true", help="read a --semantic publication")
 
-    report = command(_report, "run a ready-made report", source, output)
+    report = command(_report, "run a ready-made report", source, window, output)
+    report.add_argument("--as-of", type=date.fromisoformat, help="day to count back from")
     report.add_argument("name", choices=all_reports(), metavar="NAME")
 
     publisher = command(_publish, "store each model's enriched rows", source, only)
@@ -174,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--to-folder", help="folder for Parquet tables")
     target.add_argument("--to-catalog", help="existing catalog namespace")
     publisher.add_argument("--since", type=date.fromisoformat, help="keep the days before this")
+    publisher.add_argument("--semantic", action="store_true", help="store all fields, defined")
     publisher.add_argument("--dry-run", action="store_true", help="only list the target tables")
 
     command(_validate, "check that joins keep every fact row once", source, only, window, output)
@@ -183,5 +200,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder for each log")
     stream.add_argument("--table", required=True, help="folder of the stored table")
     stream.add_argument("--monthly", action="store_true", help="partition a new table by month")
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for a new key index")
     stream.add_argument("--every", help="interval, such as '10 minutes'; default: catch up, stop")
     return parser

@@ -13,14 +13,17 @@ from tallystar.operators.combine import allocate, top_per_group
 from tallystar.operators.frames import summarize
 from tallystar.operators.joins import latest_version_join
 from tallystar.plans.fields import Dimension, attribute
+from tallystar.session import materialize
 from tallystar.sources.schemas import ENTITY_KEYS
-from tallystar.sources.tables import Source, open_tables
+from tallystar.sources.tables import Source, Tables, open_tables
 
 # The conformed models offer each entity's id as a dimension.
 _USAGE = PLATFORM.models["billing_usage"]
 _STATEMENTS = PLATFORM.models["query_history"]
 
 _OF_A_JOB = "workspace_id IS NOT NULL AND job_id IS NOT NULL"
+_ON_A_WAREHOUSE = "workspace_id IS NOT NULL AND warehouse_id IS NOT NULL"
+_WAREHOUSE_DAY = ("workspace_id", "warehouse_id", "activity_date")
 
 
 def cost_by_cluster_hardware(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,20 +99,17 @@ def warehouse_cost_by_user(spark: SparkSession, source: Source) -> DataFrame:
     A day without statements keeps its whole cost under a null user, so nothing goes missing.
     """
     tables = open_tables(spark, source)
-    day = ["workspace_id", "warehouse_id", "activity_date"]
-    on_warehouse = "workspace_id IS NOT NULL AND warehouse_id IS NOT NULL"
-    costs = _USAGE.query(tables, day, ["list_cost_usd"], where=on_warehouse)
     took_time = Dimension("took_time", "total_duration_ms > 0")
     durations = _STATEMENTS.extend(dimensions=[took_time]).query(
         tables,
-        [*day, attribute("executed_by_user_id", "User who submitted the statement.")],
+        [*_WAREHOUSE_DAY, attribute("executed_by_user_id", "User who submitted the statement.")],
         ["total_duration_ms"],
-        where=f"{on_warehouse} AND took_time",
+        where=f"{_ON_A_WAREHOUSE} AND took_time",
     )
     shares = allocate(
-        costs.where("list_cost_usd IS NOT NULL"),
+        _warehouse_costs(tables),
         durations.withColumnRenamed("total_duration_ms", "duration_ms"),
-        day,
+        _WAREHOUSE_DAY,
         amount="list_cost_usd",
         weight="duration_ms",
         share_as="allocated_cost_usd",
@@ -117,6 +117,36 @@ def warehouse_cost_by_user(spark: SparkSession, source: Source) -> DataFrame:
     return shares.withColumnRenamed("activity_date", "usage_date")
 
 
+def table_write_cost(spark: SparkSession, source: Source) -> DataFrame:
+    """What each table costs to maintain, carried from warehouses through the statements that wrote.
+
+    A warehouse's daily cost is shared among its statements by their time, and a statement's share
+    equally among the tables it wrote. ``cost_kind`` is "written", or "no_target" for statements
+    that wrote nothing, or "idle" for days without statements, so no cost is lost or doubled.
+    """
+    tables = open_tables(spark, source)
+    statement = ["workspace_id", "statement_id"]
+    timed = _STATEMENTS.rows(tables, [*_WAREHOUSE_DAY, "statement_id", "total_duration_ms"])
+    shares = allocate(
+        _warehouse_costs(tables),
+        timed.where(f"{_ON_A_WAREHOUSE} AND total_duration_ms > 0"),
+        _WAREHOUSE_DAY,
+        amount="list_cost_usd",
+        weight="total_duration_ms",
+        share_as="share",
+    )
+    lineage = tables["column_lineage"].selectExpr(*statement, "target_table_full_name table_name")
+    writes = lineage.dropna().distinct()
+    targets = writes.join(summarize(writes, statement, targets="count(*)"), statement)
+    kind = "nvl2(statement_id, nvl2(targets, 'written', 'no_target'), 'idle')"
+    return summarize(
+        shares.join(targets, statement, "left"),
+        ["workspace_id", f"{kind} AS cost_kind", "table_name"],
+        statement_count="count(statement_id)",
+        allocated_cost_usd="sum(share / nvl(targets, 1))",
+    )
+
+
 def job_run_cost(spark: SparkSession, source: Source) -> DataFrame:
     """The cost of each single run.
 
@@ -127,17 +157,19 @@ def job_run_cost(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     job = ENTITY_KEYS["jobs"]
     hour = Dimension("hour", f"unix_seconds({hour_start(BILLING_USAGE.time)})")
-    costs = _USAGE.query(tables, [*job, hour], ["list_cost_usd"], where=_OF_A_JOB)
+    costs = materialize(_USAGE.query(tables, [*job, hour], ["list_cost_usd"], where=_OF_A_JOB))
     periods = JOB_RUNS.fact(tables).where(f"{_OF_A_JOB} AND period_start_time < period_end_time")
-    spans = periods.selectExpr(
+    # Hours outside the job's billed span have no cost, so a wild start or end is clipped to it.
+    billed = summarize(costs, job, opens="min(hour)", closes=f"max(hour) + {SECONDS_PER_HOUR}")
+    spans = periods.join(billed, list(job)).selectExpr(
         *job,
         "run_id",
-        "unix_seconds(period_start_time) AS began",
-        "unix_seconds(period_end_time) AS ended",
-        f"unix_seconds({hour_start('period_start_time')}) AS first_hour",
+        "greatest(unix_seconds(period_start_time), opens) AS began",
+        "least(unix_seconds(period_end_time), closes) AS ended",
     )
+    hours = f"sequence(began - pmod(began, {SECONDS_PER_HOUR}), ended, {SECONDS_PER_HOUR})"
     claims = summarize(
-        spans.selectExpr("*", f"explode(sequence(first_hour, ended, {SECONDS_PER_HOUR})) AS hour"),
+        spans.where("began < ended").selectExpr("*", f"explode({hours}) AS hour"),
         [*job, "hour", "run_id"],
         seconds=f"sum(least(ended, hour + {SECONDS_PER_HOUR}) - greatest(began, hour))",
     )
@@ -152,3 +184,8 @@ def job_run_cost(spark: SparkSession, source: Source) -> DataFrame:
     return summarize(
         shares, [*job, "run_id"], costed_seconds="sum(seconds)", allocated_cost_usd="sum(share)"
     )
+
+
+def _warehouse_costs(tables: Tables) -> DataFrame:
+    costs = _USAGE.query(tables, _WAREHOUSE_DAY, ["list_cost_usd"], where=_ON_A_WAREHOUSE)
+    return costs.where("list_cost_usd IS NOT NULL")

@@ -91,3 +91,25 @@ FROM (
 )
 GROUP BY ALL
 """
+
+TABLE_WRITE_COST = f"""
+WITH days AS (
+    SELECT workspace_id, warehouse_id, usage_date, sum(cost)::DOUBLE AS cost FROM {PRICED_USAGE}
+    WHERE workspace_id IS NOT NULL AND warehouse_id IS NOT NULL
+    GROUP BY ALL HAVING sum(cost) IS NOT NULL
+), shares AS (
+    SELECT workspace_id, statement_id, cost * coalesce(total_duration_ms / sum(total_duration_ms)
+               OVER (PARTITION BY workspace_id, warehouse_id, usage_date), 1) AS share
+    FROM days LEFT JOIN (
+        SELECT *, start_time::DATE AS usage_date FROM {FLAT_STATEMENTS} WHERE total_duration_ms > 0
+    ) USING (workspace_id, warehouse_id, usage_date)
+), writes AS (
+    SELECT workspace_id, statement_id, target_table_full_name AS table_name,
+           count(*) OVER (PARTITION BY workspace_id, statement_id) AS targets
+    FROM column_lineage WHERE target_table_full_name IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT workspace_id, table_name, count(statement_id) AS statement_count,
+       IF(statement_id IS NULL, 'idle', IF(targets IS NULL, 'no_target', 'written')) AS cost_kind,
+       sum(share / coalesce(targets, 1)) AS allocated_cost_usd
+FROM shares LEFT JOIN writes USING (workspace_id, statement_id) GROUP BY ALL
+"""

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, trailing_days, utc_day
-from tallystar.models.billing import BILLING_USAGE, RECORD_COST
+from tallystar.models.billing import BILLING_USAGE, OPTIONAL_TABLES, RECORD_COST
 from tallystar.operators.forecast import weekly_trend_forecast
 from tallystar.operators.frames import summarize
 from tallystar.plans.fields import Dimension, row_count
-from tallystar.reports.periods import CLOSED_MONTH, REPORTING_DAY
 from tallystar.session import fresh_folder
-from tallystar.sinks.layout import daily_writer
+from tallystar.sinks.layout import partitioned_writer
 from tallystar.sources.tables import Source, Tables, open_tables
 
 ADDITIVE_MEASURES = ("usage_records", "usage_quantity", "list_cost_usd")
@@ -40,11 +39,6 @@ def list_cost_trailing_days(
     )
 
 
-def list_cost_trailing_week(spark: SparkSession, source: Source) -> DataFrame:
-    """Which products cost the most in the week up to the reporting day."""
-    return list_cost_trailing_days(spark, source, as_of=REPORTING_DAY, days=7)
-
-
 def billing_grand_total(spark: SparkSession, source: Source) -> DataFrame:
     """Every billing measure over all usage, in one row."""
     return BILLING_USAGE.query(open_tables(spark, source))
@@ -64,15 +58,17 @@ def billing_metrics_from_prejoined(
     once turns each later query into a scan of just the columns it names.
     """
     folder = folder or fresh_folder(spark, "prejoined-usage")
-    daily_writer(BILLING_USAGE.prejoin(open_tables(spark, source)), "usage_date").parquet(folder)
-    stored = Tables.from_frames(spark, billing_usage=spark.read.parquet(folder))
+    joined = BILLING_USAGE.prejoin(open_tables(spark, source))
+    partitioned_writer(joined, "usage_date").parquet(folder)
+    copy = spark.read.schema(joined.schema).parquet(folder)
+    stored = Tables.from_frames(spark, billing_usage=copy)
     return BILLING_USAGE.prejoined().query(stored, BY_CONFIGURATION)
 
 
 def billing_usage_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Each usage record with its price, cost, workspace, and its compute and job as they were."""
-    core = open_tables(spark, source).without("pipelines", "served_entities")
-    return BILLING_USAGE.rows(core).drop("cloud", "usage_metadata", "ingestion_date")
+    core = open_tables(spark, source).without(*OPTIONAL_TABLES)
+    return BILLING_USAGE.rows(core)
 
 
 def billing_etl_and_serving_usage(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,9 +83,9 @@ def billing_etl_and_serving_usage(spark: SparkSession, source: Source) -> DataFr
 
 
 def closed_month_cost(
-    spark: SparkSession, source: Source, window: TimeWindow = CLOSED_MONTH
+    spark: SparkSession, source: Source, window: TimeWindow | None = None
 ) -> DataFrame:
-    """The cost statement for a past window, with a count of the records that have no cost."""
+    """The cost statement for last month or another ``window``, counting records without a cost."""
     uncosted = row_count(
         "uncosted_records", "Records without price or quantity.", where=f"({RECORD_COST}) IS NULL"
     )
@@ -97,7 +93,7 @@ def closed_month_cost(
         open_tables(spark, source),
         ["workspace_id", "sku", "usage_unit", "workspace_name"],
         [*ADDITIVE_MEASURES, uncosted],
-        window=window,
+        window=window or TimeWindow.last_month(),
     )
     return statement.withColumnRenamed("sku", "sku_name")
 

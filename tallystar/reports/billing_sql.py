@@ -14,7 +14,7 @@ from tallystar.reports.common_sql import (
     month,
 )
 
-LIST_COST_TRAILING_WEEK = f"""
+LIST_COST_LATE_JULY_2026 = f"""
 SELECT billing_origin_product, sum(cost) AS list_cost_usd
 FROM {PRICED_USAGE} WHERE usage_date >= DATE '2026-07-24'
 GROUP BY ALL ORDER BY list_cost_usd DESC NULLS LAST
@@ -67,7 +67,7 @@ FROM (
 GROUP BY ALL
 """
 
-CLOSED_MONTH_COST = f"""
+COST_OF_JUNE_2026 = f"""
 SELECT f.workspace_id, sku_name, usage_unit, workspace_name, {USAGE_TOTALS},
        count(*) - count(cost) AS uncosted_records
 FROM {PRICED_USAGE} f {JOIN_WORKSPACE}

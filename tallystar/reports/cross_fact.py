@@ -10,7 +10,6 @@ from tallystar.models.billing import BILLING_USAGE
 from tallystar.models.platform import PLATFORM
 from tallystar.models.storage import INGEST_COMMITS, INGEST_STREAMS, TABLE_MAINTENANCE
 from tallystar.operators.combine import drill_across
-from tallystar.operators.frames import stack
 from tallystar.plans.edges import star_join
 from tallystar.plans.fields import USD, Field, Measure
 from tallystar.sources.tables import Source, open_tables
@@ -21,6 +20,12 @@ COST_PER_RUN = Field(
     "List cost divided by the runs that were active.",
     USD,
 )
+COST_PER_REQUEST = Field(
+    "cost_per_request",
+    "try_divide(CAST(list_cost_usd AS DOUBLE), requests)",
+    "List cost divided by the requests served.",
+    USD,
+)
 
 _JOB_RUNS = "job_run_timeline.distinct_runs"
 _LINEAGE = "column_lineage.lineage_events"
@@ -49,15 +54,11 @@ def multi_fact_metric_query(spark: SparkSession, source: Source) -> DataFrame:
     ``panel`` says by which shared dimensions a row is broken down. Every panel covers all rows
     of its facts. For any other choice of measures and dimensions, call ``PLATFORM.query``.
     """
-    tables = open_tables(spark, source)
-    panels = stack(
-        PLATFORM.query(tables, ["activity_month", *dimensions], measures).withColumn(
-            "panel", F.lit(panel)
-        )
+    monthly = {
+        panel: (["activity_month", *dimensions], measures)
         for panel, (dimensions, measures) in DASHBOARD_PANELS.items()
-    )
-    keys = ["panel", "activity_month", *(d for by, _ in DASHBOARD_PANELS.values() for d in by)]
-    return panels.select(*keys, *(name for name in panels.columns if name not in keys))
+    }
+    return PLATFORM.panels(open_tables(spark, source), monthly)
 
 
 def workspace_daily_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,7 +69,7 @@ def workspace_daily_overview(spark: SparkSession, source: Source) -> DataFrame:
     activity = [_JOB_RUNS, "node_minutes", "query_count", _LINEAGE]
     days = PLATFORM.query(tables, keys, usage + activity)
     name = shared.WORKSPACE_NAME
-    named = star_join(days, [shared.WORKSPACE], tables, [name.expression])
+    named = star_join(days, [shared.WORKSPACE], tables, [name.expression], "activity_date")
     return named.select(*keys, name.column(), *days.drop(*keys).columns)
 
 
@@ -103,6 +104,26 @@ def cluster_cost_and_utilization(spark: SparkSession, source: Source) -> DataFra
     return clusters.withColumnRenamed("total_vcpu_cores", "core_minutes")
 
 
+def endpoint_cost_per_request(spark: SparkSession, source: Source) -> DataFrame:
+    """Serving cost beside requests by endpoint, which a request reaches through its entity."""
+    tables = open_tables(spark, source)
+    serving = tables["billing_usage"].where("usage_metadata.endpoint_id IS NOT NULL")
+    return PLATFORM.query(
+        tables.replace(billing_usage=serving),
+        ["workspace_id", "endpoint_name"],
+        ["usage_records", "list_cost_usd", "endpoint_usage.requests"],
+        derived=[COST_PER_REQUEST],
+    )
+
+
+def queries_beside_lineage(spark: SparkSession, source: Source) -> DataFrame:
+    """Query work beside the lineage that it produced, by statement type and user."""
+    work = ["query_count", "failed_queries", "total_duration_ms", "total_read_bytes"]
+    lineage = [_LINEAGE, "distinct_source_columns", "distinct_target_columns"]
+    dimensions = ["statement_type", "executed_by"]
+    return PLATFORM.query(open_tables(spark, source), dimensions, work + lineage)
+
+
 def maintenance_usage_vs_billing(spark: SparkSession, source: Source) -> DataFrame:
     """The usage that table maintenance reports against what was billed for it, day by day."""
     tables = open_tables(spark, source)

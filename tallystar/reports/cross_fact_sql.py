@@ -1,10 +1,13 @@
 """The cross-fact reports in plain DuckDB SQL."""
 
 from tallystar.reports.common_sql import (
+    ENDPOINT_VERSIONS,
+    ENTITY_VERSIONS,
     FLAT_STATEMENTS,
     JOIN_NODE,
     JOIN_WORKSPACE,
     PRICED_USAGE,
+    in_force,
     join_cluster,
     join_job,
     join_warehouse,
@@ -120,3 +123,43 @@ FULL JOIN (
     FROM ingest_commits GROUP BY ALL
 ) USING (k)
 """
+
+_BILLED_ENDPOINT = "f.usage_metadata.endpoint_id"
+
+ENDPOINT_COST_PER_REQUEST = f"""
+SELECT coalesce(u.workspace_id, r.workspace_id) AS workspace_id,
+       coalesce(u.endpoint_name, r.endpoint_name) AS endpoint_name, usage_records, list_cost_usd,
+       requests, list_cost_usd::DOUBLE / requests AS cost_per_request
+FROM (
+    SELECT f.workspace_id, s.endpoint_name, count(*) AS usage_records, sum(cost) AS list_cost_usd
+    FROM {PRICED_USAGE} f
+    {in_force(ENDPOINT_VERSIONS, "s", "endpoint_id", _BILLED_ENDPOINT, "usage_start_time")}
+    WHERE {_BILLED_ENDPOINT} IS NOT NULL GROUP BY ALL
+) u FULL JOIN (
+    SELECT f.workspace_id, s.endpoint_name, count(*) AS requests FROM endpoint_usage f
+    {in_force(ENTITY_VERSIONS, "s", "served_entity_id", "f.served_entity_id", "request_time")}
+    GROUP BY ALL
+) r ON u.workspace_id IS NOT DISTINCT FROM r.workspace_id
+   AND u.endpoint_name IS NOT DISTINCT FROM r.endpoint_name
+"""
+
+QUERIES_BESIDE_LINEAGE = """
+SELECT coalesce(q.statement_type, l.statement_type) AS statement_type,
+       coalesce(q.executed_by, l.executed_by) AS executed_by,
+       q.* EXCLUDE (statement_type, executed_by), l.* EXCLUDE (statement_type, executed_by)
+FROM (
+    SELECT statement_type, executed_by, count(*) AS query_count,
+           count(*) FILTER (execution_status = 'FAILED') AS failed_queries,
+           sum(total_duration_ms)::BIGINT AS total_duration_ms,
+           sum(read_bytes)::BIGINT AS total_read_bytes
+    FROM query_history GROUP BY ALL
+) q FULL JOIN (
+    SELECT statement_type, executed_by, count(*) AS lineage_events,
+           count(DISTINCT source_table_full_name || '.' || source_column_name)
+               AS distinct_source_columns,
+           count(DISTINCT target_table_full_name || '.' || target_column_name)
+               AS distinct_target_columns
+    FROM column_lineage LEFT JOIN query_history USING (workspace_id, statement_id) GROUP BY ALL
+) l ON q.statement_type IS NOT DISTINCT FROM l.statement_type
+   AND q.executed_by IS NOT DISTINCT FROM l.executed_by
+"""

@@ -65,5 +65,5 @@ def cluster_hardware_history(spark: SparkSession, source: Source) -> DataFrame:
         "worker_pool.instance_pool_name AS worker_pool_name",
         "worker_pool_node.core_count AS worker_pool_core_count",
     ]
-    versions = star_join(tables["clusters"], CLUSTER_CHILDREN, tables, hardware)
+    versions = star_join(tables["clusters"], CLUSTER_CHILDREN, tables, hardware, "cluster_id")
     return versions.selectExpr(*_CLUSTER, "change_time", "cluster_name", *hardware)

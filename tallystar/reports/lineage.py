@@ -19,7 +19,7 @@ def column_lineage_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def column_lineage_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Each column lineage record with its workspace and the statement behind it."""
-    return COLUMN_LINEAGE.rows(open_tables(spark, source)).drop("event_date")
+    return COLUMN_LINEAGE.rows(open_tables(spark, source))
 
 
 def table_lineage_metrics(spark: SparkSession, source: Source) -> DataFrame:

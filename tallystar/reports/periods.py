@@ -1,9 +1,33 @@
-"""The reporting calendar: the periods that saved reports cover unless they are given others."""
+"""Reports on record for a named period. For any other, call the report that each one cites."""
+
+from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallystar.functions.calendar import TimeWindow
+from tallystar.reports import billing, integrity
+from tallystar.sources.tables import Source
+
+_SUMMER_2026 = TimeWindow(date(2026, 5, 1), date(2026, 7, 31))
+
+
+def list_cost_late_july_2026(spark: SparkSession, source: Source) -> DataFrame:
+    """``list_cost_trailing_days`` as of 31 July 2026."""
+    return billing.list_cost_trailing_days(spark, source, as_of=date(2026, 7, 31))
+
+
+def cost_of_june_2026(spark: SparkSession, source: Source) -> DataFrame:
+    """``closed_month_cost`` for June 2026."""
+    return billing.closed_month_cost(spark, source, TimeWindow(date(2026, 6, 1), date(2026, 7, 1)))
+
+
+def row_identity_summer_2026(spark: SparkSession, source: Source) -> DataFrame:
+    """``row_identity_audit`` from 1 May up to 31 July 2026."""
+    return integrity.row_identity_audit(spark, source, _SUMMER_2026)
+
 
-REPORTING_DAY = date(2026, 7, 31)
-CLOSED_MONTH = TimeWindow(date(2026, 6, 1), date(2026, 7, 1))
-AUDIT_WINDOW = TimeWindow(date(2026, 5, 1), REPORTING_DAY)
+def grouped_identity_summer_2026(spark: SparkSession, source: Source) -> DataFrame:
+    """``grouped_identity_audit`` from 1 May up to 31 July 2026."""
+    return integrity.grouped_identity_audit(spark, source, _SUMMER_2026)

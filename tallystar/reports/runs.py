@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.models.runs import JOB_RUNS, PERIOD_START, PIPELINE_UPDATES, TASK_RUNS
+from tallystar.models.shared import CLUSTER_NAME, cluster_at
+from tallystar.operators.episodes import number_streaks
+from tallystar.operators.frames import summarize
 from tallystar.operators.joins import array_bridge, point_in_time_join
+from tallystar.plans.edges import star_join
 from tallystar.plans.fields import Dimension, ratio
 from tallystar.sources.schemas import ENTITY_KEYS
 from tallystar.sources.tables import Source, open_tables
@@ -19,7 +23,7 @@ def job_run_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def job_run_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Each run period with its workspace and the job as it was defined when the period began."""
-    return JOB_RUNS.rows(open_tables(spark, source)).drop("compute_ids")
+    return JOB_RUNS.rows(open_tables(spark, source))
 
 
 def job_success_rate(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,6 +57,64 @@ def run_cluster_bridge(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def job_outages(spark: SparkSession, source: Source) -> DataFrame:
+    """Each job's streaks of failed runs, and how long it took until a run succeeded again.
+
+    A run's outcome is that of its last period, so a repaired run has not failed. Runs that neither
+    succeeded nor failed neither begin nor end an outage.
+    """
+    runs = summarize(
+        JOB_RUNS.fact(open_tables(spark, source)),
+        ["workspace_id", "run_id"],
+        began=f"min({PERIOD_START})",
+        last=f"max_by(struct(job_id, result_state, period_end_time), {PERIOD_START})",
+    ).select("workspace_id", "run_id", "began", "last.*")
+    decided = runs.where("job_id IS NOT NULL AND result_state IN ('SUCCEEDED', 'FAILED')")
+    job, recovers = ENTITY_KEYS["jobs"], "result_state = 'SUCCEEDED'"
+    streaks = summarize(
+        number_streaks(decided, job, ["began", "run_id"], closes=recovers),
+        [*job, "streak"],
+        first_run_id="min(struct(began, run_id)).run_id",
+        outage_start="min(began)",
+        failed_runs="count_if(result_state = 'FAILED')",
+        recovery_run_id=f"max(IF({recovers}, run_id, NULL))",
+        recovery_time=f"max(IF({recovers}, period_end_time, NULL))",
+    )
+    seconds = "(unix_micros(recovery_time) - unix_micros(outage_start)) / 1e6 AS outage_seconds"
+    return streaks.where("failed_runs > 0").selectExpr("* EXCEPT (streak)", seconds)
+
+
+def task_cluster_bridge(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per task period and different cluster that it used, with an equal share of its time.
+
+    A period without clusters has one row with a null cluster, so the shares add up to all time.
+    """
+    tables = open_tables(spark, source)
+    period = [*TASK_RUNS.grain, "job_id", "task_key", "result_state"]
+    listed = TASK_RUNS.fact(tables).selectExpr(
+        *period,
+        "array_distinct(array_compact(compute_ids)) AS used",
+        "execution_duration_seconds / greatest(array_size(used), 1) AS allocated_seconds",
+    )
+    links = array_bridge(listed, "used", "list_position", "cluster_id")
+    name = CLUSTER_NAME.expression
+    named = star_join(links, [cluster_at(PERIOD_START, keyed_share=0.3)], tables, [name])
+    return named.select(*period, "cluster_id", name, "allocated_seconds")
+
+
+def task_time_by_cluster(spark: SparkSession, source: Source) -> DataFrame:
+    """Task runs and their time per cluster and task, with no second counted twice."""
+    runs, failed = (TASK_RUNS.measure(f"{kind}_task_runs") for kind in ("distinct", "failed"))
+    return summarize(
+        task_cluster_bridge(spark, source),
+        ["workspace_id", "cluster_id", "cluster_name", "task_key"],
+        task_periods="count(*)",
+        distinct_task_runs=runs.expression,
+        failed_task_runs=failed.expression,
+        allocated_seconds="sum(allocated_seconds)",
+    )
+
+
 def task_run_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Task outcomes and durations by job, task and the timeout that applied."""
     timeout = Dimension("task_timeout_seconds", "task.timeout_seconds", "The task's limit then.")

@@ -91,3 +91,41 @@ SELECT f.*, workspace_name, flow.name AS pipeline_name, pipeline_type,
        created_by AS pipeline_created_by, run_as AS pipeline_run_as
 FROM {_UPDATE_PERIODS}
 """
+
+JOB_OUTAGES = """
+WITH runs AS (
+    SELECT *, min(period_start_time) OVER run AS began
+    FROM job_run_timeline WINDOW run AS (PARTITION BY workspace_id, run_id)
+    QUALIFY period_start_time = max(period_start_time) OVER run
+), followed AS (
+    SELECT *, first_value(
+        IF(result_state = 'SUCCEEDED', {id: run_id, ended: period_end_time}, NULL) IGNORE NULLS
+    ) OVER (
+        PARTITION BY workspace_id, job_id ORDER BY began, run_id
+        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+    ) AS recovery
+    FROM runs WHERE job_id IS NOT NULL
+)
+SELECT workspace_id, job_id, first(run_id ORDER BY began, run_id) AS first_run_id,
+       min(began) AS outage_start, count(*) AS failed_runs, recovery.id AS recovery_run_id,
+       recovery.ended AS recovery_time,
+       (epoch_us(recovery_time) - epoch_us(outage_start)) / 1e6 AS outage_seconds
+FROM followed WHERE result_state = 'FAILED' GROUP BY workspace_id, job_id, recovery
+"""
+
+TASK_CLUSTER_BRIDGE = f"""
+SELECT f.workspace_id, run_id, period_start_time, job_id, task_key, result_state, f.cluster_id,
+       cluster_name, execution_duration_seconds / greatest(len(used), 1) AS allocated_seconds
+FROM (
+    SELECT *, unnest(IF(len(used) > 0, used, [NULL])) AS cluster_id
+    FROM (SELECT *, list_distinct(compute_ids) AS used FROM job_task_run_timeline)
+) f {join_cluster("f.cluster_id", "period_start_time")}
+"""
+
+TASK_TIME_BY_CLUSTER = f"""
+SELECT workspace_id, cluster_id, cluster_name, task_key, count(*) AS task_periods,
+       count(DISTINCT run_id) AS distinct_task_runs,
+       count(DISTINCT run_id) FILTER (result_state = 'FAILED') AS failed_task_runs,
+       sum(allocated_seconds) AS allocated_seconds
+FROM ({TASK_CLUSTER_BRIDGE}) GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.calendar import month_start
 from tallystar.models import shared
 from tallystar.models.compute import QUERY_HISTORY
+from tallystar.operators.episodes import busy_spells
 from tallystar.operators.sketches import distinct_estimate, distinct_sketch, quantiles
 from tallystar.plans.edges import Lookup
 from tallystar.plans.fields import row_count, total
@@ -26,12 +27,7 @@ def query_history_metrics(spark: SparkSession, source: Source) -> DataFrame:
 
 def query_history_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Each statement with its workspace and its warehouse or cluster, as configured then."""
-    rows = QUERY_HISTORY.rows(open_tables(spark, source))
-    return (
-        rows.withColumn("compute", F.col("compute.type"))
-        .withColumnRenamed("compute", "compute_type")
-        .drop("from_result_cache", "cache_origin_statement_id")
-    )
+    return QUERY_HISTORY.rows(open_tables(spark, source))
 
 
 def query_slice_by_joined_filter(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,6 +44,22 @@ def query_slice_by_joined_filter(spark: SparkSession, source: Source) -> DataFra
     )
 
 
+def warehouse_busy_spells(
+    spark: SparkSession, source: Source, idle_seconds: int = 600
+) -> DataFrame:
+    """Each warehouse's spells of activity, with their peak load, to size it and set when it stops.
+
+    A spell ends when no statement starts within ``idle_seconds`` after the last one has ended.
+    """
+    warehouse = ["workspace_id", "warehouse_id"]
+    statements = QUERY_HISTORY.fact(open_tables(spark, source)).select(
+        "workspace_id", "compute.warehouse_id", "start_time", "end_time"
+    )
+    served = statements.where("warehouse_id IS NOT NULL")
+    spells = busy_spells(served, warehouse, "start_time", "end_time", idle_seconds)
+    return spells.withColumnRenamed("intervals", "statement_count")
+
+
 def result_cache_savings(spark: SparkSession, source: Source) -> DataFrame:
     """The time and I/O that cached results saved, going by the statements that filled the cache.
 

@@ -55,3 +55,27 @@ LEFT JOIN query_history o
 WHERE f.from_result_cache
 GROUP BY ALL
 """
+
+WAREHOUSE_BUSY_SPELLS = f"""
+WITH active AS (
+    SELECT workspace_id, warehouse_id, statement_id, start_time, end_time, max(end_time) OVER (
+        PARTITION BY workspace_id, warehouse_id ORDER BY start_time, statement_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS busy_until
+    FROM {FLAT_STATEMENTS} WHERE warehouse_id IS NOT NULL AND end_time > start_time
+), numbered AS (
+    SELECT *, count(*) FILTER (start_time > busy_until + INTERVAL 600 SECONDS) OVER (
+        PARTITION BY workspace_id, warehouse_id ORDER BY start_time, statement_id
+    ) AS spell, (
+        SELECT count(*) FROM active o
+        WHERE o.workspace_id = a.workspace_id AND o.warehouse_id = a.warehouse_id
+          AND o.start_time <= a.start_time AND a.start_time < o.end_time
+    ) AS running
+    FROM active a
+)
+SELECT workspace_id, warehouse_id, min(start_time) AS spell_start, max(end_time) AS spell_end,
+       count(*) AS statement_count, max(running) AS peak_concurrency,
+       sum(greatest(epoch_us(end_time) - epoch_us(greatest(start_time, busy_until)), 0)) / 1e6
+           AS busy_seconds
+FROM numbered GROUP BY workspace_id, warehouse_id, spell
+"""

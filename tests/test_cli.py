@@ -48,6 +48,21 @@ def test_query_across_facts_and_report_print_tables(run):
     assert "overlapping_windows" in run("report price_window_audit")[1]
 
 
+def test_reports_take_their_period(run):
+    assert "JOBS" in run("report list_cost_trailing_days --as-of 2026-06-01")[1]
+    assert "JOBS" not in run("report list_cost_trailing_days --as-of 2999-01-01")[1]
+    assert run("report closed_month_cost --window 2026-05-01 2026-06-01")[0] == 0
+    assert run("report price_window_audit --as-of 2026-06-01")[0] == 2
+
+
+def test_a_semantic_publication_can_be_queried_alone(run, tmp_path, capsys):
+    question = "query job_run_timeline --by job_name --measures failed_runs"
+    expected = run(question)[1]
+    assert run(f"publish --to-folder {tmp_path} --only job_run_timeline --semantic")[0] == 0
+    assert main([*question.split(), "--published", "--folder", str(tmp_path)]) == 0
+    assert capsys.readouterr().out == expected
+
+
 def test_exit_codes(run, tmp_path):
     assert run("query billing_usage --by colour")[0] == 2
     assert run(f"publish --to-folder {tmp_path} --only nothing")[0] == 2

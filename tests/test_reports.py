@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar import reports
+from tallystar.models.billing import USAGE_TIME
+from tallystar.operators.episodes import busy_spells
 from tallystar.reports import billing
 from tallystar.reports.catalog import all_reports
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 REPORTS = all_reports()
 TWINS = {
@@ -35,7 +37,12 @@ def test_only_estimates_and_writing_jobs_lack_a_twin():
         "export_annotated_metrics",
         "publish_models",
         "validate_all_models",
+        "publish_semantic_layer",
+        # These take their period as an argument, and have a twin for one period on record.
         "list_cost_trailing_days",
+        "closed_month_cost",
+        "row_identity_audit",
+        "grouped_identity_audit",
     }
 
 
@@ -44,7 +51,7 @@ def test_on_awkward_rows(spark, awkward_folder, name):
     assert assert_matches_sql(REPORTS[name](spark, awkward_folder), awkward_folder, TWINS[name])
 
 
-@pytest.mark.parametrize("name", [*CORE_MODEL_REPORTS, "list_cost_trailing_week", "job_run_cost"])
+@pytest.mark.parametrize("name", [*CORE_MODEL_REPORTS, "list_cost_late_july_2026", "job_run_cost"])
 def test_on_sample_tables(spark, sample_folder, name):
     assert assert_matches_sql(REPORTS[name](spark, sample_folder), sample_folder, TWINS[name])
 
@@ -62,8 +69,8 @@ def test_on_sample_tables(spark, sample_folder, name):
         "edge_match_rates",
         "children_per_parent",
         "relationship_ledger",
-        "row_identity_audit",
-        "grouped_identity_audit",
+        "row_identity_summer_2026",
+        "grouped_identity_summer_2026",
         "lineage_downstream_impact",
         "column_root_sources",
     ],
@@ -83,7 +90,7 @@ def test_on_the_paths_for_large_data(spark, awkward_folder, strategy, name):
 @pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
 @pytest.mark.parametrize(
     "name",
-    ["billing_usage_rows", "query_history_rows", "column_lineage_rows", "row_identity_audit"],
+    ["billing_usage_rows", "query_history_rows", "column_lineage_rows", "row_identity_summer_2026"],
 )
 def test_with_nothing_broadcast(spark, awkward_folder, strategy, name):
     assert_matches_sql(REPORTS[name](spark, awkward_folder), awkward_folder, TWINS[name])
@@ -91,7 +98,7 @@ def test_with_nothing_broadcast(spark, awkward_folder, strategy, name):
 
 @pytest.mark.parametrize("zone", ["Asia/Kathmandu", "America/Los_Angeles"])
 @pytest.mark.parametrize(
-    "name", ["closed_month_cost", "monthly_cost_change", "job_run_metrics", "job_run_cost"]
+    "name", ["cost_of_june_2026", "monthly_cost_change", "job_run_metrics", "job_run_cost"]
 )
 def test_session_time_zone_makes_no_difference(spark, awkward_folder, configure, zone, name):
     configure({"spark.sql.session.timeZone": zone})
@@ -118,6 +125,38 @@ def test_trailing_cost_counts_back_from_today_and_puts_the_highest_first(spark,
     assert billing.list_cost_trailing_days(spark, tables, date(2999, 1, 1), days=1).isEmpty()
 
 
+def test_no_default_period_is_tied_to_a_date(spark, awkward):
+    usage, later = awkward["billing_usage"], F.expr("usage_start_time + INTERVAL 20 YEARS")
+    tables = awkward.replace(billing_usage=usage.withColumn(USAGE_TIME, later))
+    audited = REPORTS["row_identity_audit"](spark, tables).where("model = 'billing_usage'")
+    assert rows_of(audited, "base_rows") == [(awkward["billing_usage"].count(),)]
+    last_month = F.expr("date_trunc('MONTH', current_timestamp()) - INTERVAL 1 DAY")
+    tables = awkward.replace(billing_usage=usage.withColumn(USAGE_TIME, last_month))
+    statement = billing.closed_month_cost(spark, tables)
+    assert rows_of(statement, "sum(usage_records)") == rows_of(audited, "base_rows")
+
+
+def test_a_run_that_ends_in_the_far_future_costs_as_much_as_one_that_outlasts_usage(spark, awkward):
+    def costs(year: int):
+        end = F.lit(f"{year}-01-01").cast("timestamp")
+        periods = awkward["job_run_timeline"].withColumn("period_end_time", end)
+        return rows_of(REPORTS["job_run_cost"](spark, awkward.replace(job_run_timeline=periods)))
+
+    assert_same_rows(costs(9999), costs(2027))
+
+
+def test_spells_bridge_exactly_the_idle_limit_and_count_overlaps_once(frame):
+    start = datetime(2026, 1, 1, 23, 59)
+    spans = [(0, 100), (0, 30), (30, 50), (700, 800), (1401, 1402), (1500, 1500), (1600, None)]
+    moments = (f"TIMESTAMP '{start}' + make_dt_interval(0, 0, 0, {end}) AS {end}" for end in "ab")
+    intervals = frame("a int, b int", *spans).selectExpr("'w' AS key", *moments)
+    spells = busy_spells(intervals, ["key"], "a", "b", 600)
+    assert rows_of(spells) == [
+        ("w", start, start + timedelta(seconds=800), 4, 2, 200.0),
+        ("w", start + timedelta(seconds=1401), start + timedelta(seconds=1402), 1, 1, 1.0),
+    ]
+
+
 def test_tiny_costs_keep_all_their_digits(spark, awkward):
     tiny = F.lit(Decimal("0.000001"))
     usage = awkward["billing_usage"].withColumn("usage_quantity", tiny.cast("decimal(19,6)"))
