@@ -68,6 +68,7 @@ class QualityPolicy:
         Rule("symbols", "n_symbols", "n_words", 0.03),
         Rule("capitals", "n_capitals", "word_chars", 0.07),
         Rule("non_letters", "n_non_letters", "word_chars", 0.07),
+        Rule("stutter", "n_stutters", "n_words", 0.05),
         Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
     )
     reach: float = 3.0
@@ -115,6 +116,7 @@ def _counts(text: Column, words: Column) -> Column:
         "n_symbols": _characters(text, "[#*$%&|<>]"),
         "n_capitals": _characters(text, r"\p{Lu}"),
         "n_non_letters": _characters(text, r"[^\p{L}\x20\x09-\x0D\p{M}]"),
+        "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": using(lines, _repeats),
         "n_repeat_words": _words_in_repeated_windows(words),

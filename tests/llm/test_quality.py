@@ -59,6 +59,7 @@ def test_what_is_usual_in_one_source_is_junk_in_another(documents, monkeypatch,
     tables = [(1000 + n, tabular(n), "en", None) for n in range(120)]
     strays = [(2000, tabular(0), "en", "essays"), (2001, tabular(0), "en", "tiny")]
     strays += [(2002, prose(1, 100).upper(), None, "tiny"), (2003, None, None, None)]
+    strays += [(2004, " ".join(f"{word} {word}" for word in words(prose(3, 50))), "en", "essays")]
     sound = [*essays, *tables, essays[0], (None, prose(2, 100), None, "tiny")]
     given = documents(*sound, *strays)
     kept = keep_good_documents(given)
