@@ -52,11 +52,15 @@ class CharacterGrams:
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. ``sample_per_language`` bounds the different texts that weights are fitted on."""
+    """How to fit. ``sample_per_language`` bounds the different texts that weights are fitted on.
+
+    ``most_languages`` bounds the size of the model, and more labels than that are an error.
+    """
 
     grams: CharacterGrams = CharacterGrams()
     optimizer: Ftrl = Ftrl()
     sample_per_language: int = 2000
+    most_languages: int = 256
     calibrate_on_one_in: int = 5
     shards: int = 4
     epochs: int = 3
@@ -87,7 +91,10 @@ class LanguageModel:
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the values of ``lang`` from ``text``."""
     labelled = documents.where(F.isnotnull("lang") & _has_letter()).select("lang", "text")
-    tallies = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).collect()
+    per_language = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    tallies = per_language.take(training.most_languages + 1)
+    if len(tallies) > training.most_languages:
+        raise ValueError(f"there are more than {training.most_languages} different labels")
     languages = tuple(sorted(lang for lang, _, _ in tallies))
     idf = _idf(labelled, sum(rows for _, rows, _ in tallies), training.grams)
     model = LanguageModel(languages, training.grams, idf, np.zeros((len(idf), len(languages)), "f"))
