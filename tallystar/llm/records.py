@@ -25,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm.framing import frame, unframe
+from tallystar.llm.framing import CorruptRecordError, frame, unframe
 from tallystar.llm.text import text_or_empty
 from tallystar.llm.tokens import Vocabulary
-from tallystar.llm.workers import binary_runs, map_partitions, offsets_of, text_slices
+from tallystar.llm.workers import binary_runs, byte_slices, map_partitions, offsets_of, text_slices
 from tallystar.operators.skew import with_sums_before
 from tallystar.session import materialize
 from tallystar.sources.files import Location
@@ -130,14 +130,24 @@ def _write_files(uri: str, records: Iterator[tuple]) -> Iterator[dict]:
 def _fetch(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, folder = FileSystem.from_uri(uri)
     for batch in batches:
-        for first in range(0, len(batch), RECORDS_PER_BATCH):
-            entries = batch.slice(first, RECORDS_PER_BATCH)
+        for entries in byte_slices(batch, batch["byte_length"]):
             records = []
             for name, of_file in groupby(entries.to_pylist(), itemgetter("file")):
                 with files.open_input_file(f"{folder}/{name}") as stream:
-                    for entry in of_file:
-                        (ids,) = unframe(stream.read_at(entry["byte_length"], entry["byte_offset"]))
-                        records.append(ids)
-            ids = np.concatenate(records, dtype="<u4")
-            runs = binary_runs(ids, offsets_of(list(map(len, records))))
+                    for start, end in _byte_ranges(of_file):
+                        records += unframe(stream.read_at(end - start, start))
+            lengths = list(map(len, records))
+            if lengths != entries["n_tokens"].to_pylist():
+                raise CorruptRecordError(f"the records in {uri} do not match their index")
+            runs = binary_runs(np.concatenate(records, dtype="<u4"), offsets_of(lengths))
             yield entries.select(["doc_id", "start"]).append_column("ids", runs)
+
+
+def _byte_ranges(entries: Iterator[dict]) -> list[list[int]]:
+    """One read for each run of records that follow each other in their file."""
+    ranges: list[list[int]] = []
+    for entry in entries:
+        if not ranges or ranges[-1][1] != entry["byte_offset"]:
+            ranges.append([entry["byte_offset"]] * 2)
+        ranges[-1][1] += entry["byte_length"]
+    return ranges

@@ -62,11 +62,14 @@ def map_cogroups(
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that working memory follows bytes rather than row counts."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts, rows = np.unique(
-            np.cumsum(lengths) // SLICE_BYTES, return_index=True, return_counts=True
-        )
-        yield from map(batch.slice, starts, rows)
+        yield from byte_slices(batch, pc.binary_length(batch["text"]).fill_null(0))
+
+
+def byte_slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Runs of rows whose ``sizes`` add up to about ``SLICE_BYTES``."""
+    numbers = np.cumsum(sizes.to_numpy()) // SLICE_BYTES
+    _, starts, rows = np.unique(numbers, return_index=True, return_counts=True)
+    return map(batch.slice, starts, rows)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
