@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, by exact complements.
 
-Pieces are hashed into shards of bounded size, and each shard is packed on its own, so the ids
-cross the network once and at most about one sequence per shard is lost to the split.
+Pieces are dealt into shards of bounded size, by hash or along a given order, and each shard is
+packed on its own. That takes one shuffle, and loses at most about one sequence per shard.
 
 Documents have ``doc_id`` and ``text``. A null or empty text is just the end id. A document is cut
 only if it is longer than a sequence. Every row is packed, so repeated rows are packed as often as
@@ -12,21 +12,32 @@ ignored.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.bins import pack_lengths
 from tallystar.llm.text import text_or_empty
 from tallystar.llm.tokens import Vocabulary
-from tallystar.llm.workers import binary_runs, map_groups, map_texts, offsets_of
+from tallystar.llm.workers import (
+    binary_runs,
+    map_groups,
+    map_partitions,
+    map_texts,
+    offsets_of,
+    text_slices,
+)
 
 TOKENS_PER_SHARD = 1 << 25
+PIECES_PER_BATCH = 1024
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+_PLACE_SCHEMA = "sequence_id long, offset long"
 
 
 def count_shards(
@@ -43,8 +54,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 
     ``start`` counts the document's ids before the piece. ``ids`` are little-endian 32-bit.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return map_texts(texts, partial(_cut, vocabulary, capacity), PIECE_SCHEMA)
+    return map_texts(_texts(documents), partial(_cut, vocabulary, capacity), PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
@@ -53,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     Within a partition, rows come in order of sequence and offset, ready to be written.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = f"{pieces.schema.toNullable().toDDL()}, sequence_id long, offset long"
+    schema = f"{pieces.schema.toNullable().toDDL()}, {_PLACE_SCHEMA}"
     shard = F.pmod(F.xxhash64("*"), F.lit(shards))
     sharded = pieces.withColumn("sequence_id", F.shiftleft(shard, 32))
     return map_groups(sharded, ["sequence_id"], partial(_pack_shard, capacity), schema)
@@ -65,6 +75,28 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int)
     return pack_pieces(pieces, capacity, count_shards(documents, capacity))
 
 
+def pack_in_order(
+    documents: DataFrame,
+    order: Column,
+    vocabulary: Vocabulary,
+    capacity: int,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+) -> DataFrame:
+    """As ``pack_documents``, but each shard is a stretch of ``order``, such as a curriculum.
+
+    Documents move only within their shard, and ``sequence_id`` rises from one shard to the next.
+    """
+    keys = ("place", "tie_break")
+    ordered = (
+        _texts(documents, order.alias("place"))
+        .withColumn("tie_break", F.xxhash64("doc_id", "text"))
+        .repartitionByRange(count_shards(documents, capacity, tokens_per_shard), *keys)
+        .sortWithinPartitions(*keys)
+    )
+    pack = partial(_pack_range, vocabulary, capacity, tokens_per_shard)
+    return map_partitions(ordered.drop(*keys), pack, f"{PIECE_SCHEMA}, {_PLACE_SCHEMA}")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
@@ -80,6 +112,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _texts(documents: DataFrame, *others: Column) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *others)
+
+
 def _cut(vocabulary: Vocabulary, capacity: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     ids, offsets = vocabulary.encode(batch["text"])
     sizes = np.diff(offsets)
@@ -100,14 +136,41 @@ def _cut(vocabulary: Vocabulary, capacity: int, batch: pa.RecordBatch) -> pa.Rec
 
 
 def _pack_shard(capacity: int, pieces: pa.Table) -> pa.Table:
-    """``sequence_id`` arrives as the shard's first id. Sorting makes a retried task agree."""
+    """``sequence_id`` arrives as the shard's first id."""
+    return _packed(pieces.drop_columns("sequence_id"), capacity, pieces["sequence_id"][0].as_py())
+
+
+def _pack_range(
+    vocabulary: Vocabulary, capacity: int, tokens_per_shard: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    first_id = TaskContext.get().partitionId() << 32
+    pieces = (_cut(vocabulary, capacity, batch) for batch in text_slices(batches))
+    for shard in _gathered(pieces, tokens_per_shard):
+        packed = _packed(shard, capacity, first_id)
+        first_id = packed["sequence_id"][-1].as_py() + 1
+        yield from packed.to_batches(PIECES_PER_BATCH)
+
+
+def _gathered(pieces: Iterator[pa.RecordBatch], tokens_per_shard: int) -> Iterator[pa.Table]:
+    """Ranges are even in rows only, so one with many long documents makes several shards."""
+    held, tokens = [], 0
+    for batch in pieces:
+        held.append(batch)
+        tokens += pc.sum(batch["length"]).as_py()
+        if tokens >= tokens_per_shard:
+            yield pa.Table.from_batches(held)
+            held, tokens = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _packed(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    """Sorting first makes a retried task agree with the one it replaces."""
     order = pc.sort_indices(pieces, [(name, "ascending") for name in pieces.column_names])
     numbers, offsets = pack_lengths(pieces["length"].take(order).to_numpy(), capacity)
     placed = np.lexsort((offsets, numbers))
-    sequence_ids = pieces["sequence_id"][0].as_py() + numbers[placed]
     return (
-        pieces.drop_columns("sequence_id")
-        .take(order.take(placed))
-        .append_column("sequence_id", pa.array(sequence_ids))
+        pieces.take(order.take(placed))
+        .append_column("sequence_id", pa.array(first_id + numbers[placed]))
         .append_column("offset", pa.array(offsets[placed]))
     )

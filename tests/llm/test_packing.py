@@ -8,9 +8,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallystar.llm.bins import ComplementIndex, best_fit, pack_lengths
-from tallystar.llm.packing import assemble_sequences, cut_pieces, pack_documents, pack_pieces
+from tallystar.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    pack_documents,
+    pack_in_order,
+    pack_pieces,
+)
 from tallystar.llm.queries import packed_pieces
 from tests.comparing import in_order, rows_of
 from tests.llm.by_hand import prose
@@ -79,5 +86,14 @@ def test_odd_rows_come_back_from_the_sequences(documents, vocabulary, encode, sh
     count_gapless(rows_of(packed, "sequence_id", "offset", "length"), 64)
 
 
+def test_packing_in_order_moves_documents_only_within_a_stretch(documents, vocabulary):
+    given = documents(*((n, prose(n, 1 + n % 9)) for n in range(2000)))
+    packed = pack_in_order(given, -F.col("doc_id"), vocabulary, 128, tokens_per_shard=200 * 128)
+    count_gapless(rows_of(packed, "sequence_id", "offset", "length"), 128)
+    seen = [row[2] for row in rows_of(packed, "sequence_id", "offset", "doc_id")]
+    assert sorted(seen) == list(range(2000))
+    assert max(abs(1999 - doc_id - place) for place, doc_id in enumerate(seen)) < 300
+
+
 def test_no_documents_give_no_pieces(documents, vocabulary):
     assert not rows_of(pack_documents(documents(), vocabulary, 64))
