@@ -7,17 +7,19 @@ columns are treated as the operator of each stage describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.exact_dedup import drop_exact_copies
 from tallystar.llm.jaccard import drop_near_copies
 from tallystar.llm.mixing import mix
-from tallystar.llm.packing import pack_documents
+from tallystar.llm.packing import pack_in_order
 from tallystar.llm.quality import keep_good_documents
 from tallystar.llm.queries import CURRICULUM, SEQUENCE_LENGTH, production_vocabulary
 from tallystar.llm.shingles import Similarity
-from tallystar.session import fresh_folder
+from tallystar.session import create_session, fresh_folder
 from tallystar.sources.tables import open_tables
 
 
@@ -42,8 +44,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every draw with their ids and checksum, placed in training sequences."""
-    packed = pack_documents(docs, production_vocabulary(spark), SEQUENCE_LENGTH)
+    """The pieces of every draw with their ids and checksum, placed in training sequences.
+
+    The files of the mix lie in training order, and so do the sequences packed from them.
+    """
+    stored_order = F.struct(F.input_file_name(), F.input_file_block_start())
+    packed = pack_in_order(docs, stored_order, production_vocabulary(spark), SEQUENCE_LENGTH)
     piece = ("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packed.select(*piece, "sequence_id", "offset", "ids")
 
@@ -57,11 +63,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    folder = fresh_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result in ``folder`` or the shared one."""
+    folder = folder or fresh_folder(spark, "corpus")
     docs = open_tables(spark, sf_dir)["documents"]
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(create_session(), options.source, options.output)
