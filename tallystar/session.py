@@ -72,9 +72,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, so that losing an executor loses nothing."""
+    """Compute ``frame`` once into the shared folder, so that losing an executor loses nothing.
+
+    Spark is then told that the shuffles behind it are done with. It would otherwise keep them on
+    the executors' disks until its next garbage collection.
+    """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    own_plan = frame.select("*")
+    stored = own_plan.checkpoint()
+    own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def run_side_by_side[Item, Result](
