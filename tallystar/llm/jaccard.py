@@ -86,7 +86,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, D
     texts = documents.select(
         F.col("doc_id").cast("long"), _text_key(), text_or_empty().cast("binary").alias("text")
     )
-    marked = salted_join(texts, _own_parts(texts, similarity), "text_key", "doc_id")
+    marked = salted_join(texts, materialize(_own_parts(texts, similarity)), "text_key", "doc_id")
     shingled = materialize(map_texts(marked, partial(_shingle, similarity), _SHINGLED_SCHEMA))
     classes = materialize(
         shingled.where("size > 0 AND doc_id IS NOT NULL")
