@@ -46,7 +46,8 @@ def salted_join(
         return marked.withColumn("_salt", salt).drop("_frequent", "_salts")
 
     shares = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), shares))
+    # A salt that cannot be null gets no filter, so two joins of the same rows share one shuffle.
+    dealt = salted(rows, F.coalesce(F.pmod(F.xxhash64(spread_by), shares), F.lit(0)))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
