@@ -122,7 +122,7 @@ class DigestIndex:
     def one_row_per_text(self, documents: DataFrame) -> DataFrame:
         """Of the live documents, given with all their columns, the row of each text that stays."""
         rows = self._keyed(documents, F.struct("*").alias("row"))
-        rank = F.struct("doc_id", row_digest(F.col("row")))
+        rank = F.struct("row.doc_id", row_digest(F.col("row")))
         winners = (
             self._on_repeated_keys(rows, "left_semi", "row")
             .groupBy(text_or_empty("row.text"))
