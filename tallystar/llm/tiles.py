@@ -24,6 +24,7 @@ from tallystar.session import materialize
 SHINGLES_PER_BLOCK = 1 << 20
 # What a set weighs beside its shingles, so that a block also holds a bounded number of sets.
 SET_WEIGHT = 512
+SMALLEST_BLOCK = 1 / 32
 PARTS_SCHEMA = "owner long, spare long, parts array<long>"
 
 _LINK_SCHEMA = "left_set long, right_set long, left_id long, right_id long, similarity double"
@@ -119,10 +120,13 @@ def _compare(
     """Links within each tile, two blocks at a time. Passive sets need not meet each other."""
     sized = materialize(members.join(sets.select("set_id", "size"), "set_id"))
     weight = (F.col("size") + SET_WEIGHT) / SHINGLES_PER_BLOCK
+    active, passive = (F.sum(F.when(F.col("passive") == p, weight)) for p in (False, True))
+    # Active sets go to every passive block, so where they are few those blocks can be small.
+    passive_block = F.least(F.greatest(active, F.lit(SMALLEST_BLOCK)), F.lit(1.0))
     tiles = sized.groupBy("tile").agg(
         F.count("*").alias("count"),
-        F.ceil(F.sum(F.when(~F.col("passive"), weight).otherwise(0))).alias("active_blocks"),
-        F.ceil(F.sum(F.when(F.col("passive"), weight).otherwise(0))).alias("passive_blocks"),
+        F.ceil(active).alias("active_blocks"),
+        F.coalesce(F.ceil(passive / passive_block), F.lit(0)).alias("passive_blocks"),
     )
     block = """if(passive, active_blocks + pmod(xxhash64(set_id), passive_blocks),
                   pmod(xxhash64(set_id), active_blocks))"""
