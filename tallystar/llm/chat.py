@@ -53,25 +53,26 @@ def format_chats(
     ``turns_per_part`` turn numbers, so no task ever holds an endless one whole.
     """
     cleaned = _cleaned(turns, turns_per_part)
-    steps = _hash_steps(cleaned)
+    steps = _hash_steps(_with_digest(cleaned))
     blocks = steps.select("conv_id", "block").distinct().join(_maximal(steps), "conv_id")
-    return _render(cleaned.join(blocks, ["conv_id", "block"]), template)
+    kept = cleaned.join(materialize(blocks), ["conv_id", "block"])
+    return _render(_with_digest(kept), template)
 
 
 def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    return (
-        turns.where(F.isnotnull("conv_id"))
-        .select(
-            "conv_id",
-            F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("block"),
-            "turn",
-            F.coalesce("role", F.lit("unknown")).alias("role"),
-            text_or_empty().alias("text"),
-        )
-        .withColumn("digest", row_digest(F.struct("role", "text")))
+    return turns.where(F.isnotnull("conv_id")).select(
+        "conv_id",
+        F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("block"),
+        "turn",
+        F.coalesce("role", F.lit("unknown")).alias("role"),
+        text_or_empty().alias("text"),
     )
 
 
+def _with_digest(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("digest", row_digest(F.struct("role", "text")))
+
+
 def _hash_steps(cleaned: DataFrame) -> DataFrame:
     """What each turn adds to the two 64-bit halves of its conversation's rolling hash.
 
