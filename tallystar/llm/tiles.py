@@ -8,6 +8,7 @@ the way. The sets that chose a part form a tile, and tiles with the same first s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.llm.components import connected_components
 from tallystar.llm.shingles import BAND_MASK, Similarity
 from tallystar.llm.workers import map_groups, map_partitions, offsets_of
 from tallystar.operators.skew import salted_join
@@ -25,6 +27,8 @@ SHINGLES_PER_BLOCK = 1 << 20
 # What a set weighs beside its shingles, so that a block also holds a bounded number of sets.
 SET_WEIGHT = 512
 SMALLEST_BLOCK = 1 / 32
+CROWDED_SETS = 4096
+PIVOTS = 128
 PARTS_SCHEMA = "owner long, spare long, parts array<long>"
 
 _LINK_SCHEMA = "left_set long, right_set long, left_id long, right_id long, similarity double"
@@ -48,29 +52,33 @@ def parts_batch(
 
 
 def spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links enough to connect whatever all links connect, in number linear in the sets.
+    """Links enough to connect whatever all links connect.
 
     Each set first meets just one other, the hub with which it shares most parts. That settles a
-    large group of near copies in linear time. Only tiles whose sets are then not known to be
-    connected are compared in full, and even there the largest connected share skips itself.
+    large group of near copies in linear time. Where a tile stays crowded, all its sets meet a few
+    random pivots, for as long as that halves the crowd. Only tiles whose sets are then not known to
+    be connected are compared in full, and even there the largest connected share skips itself.
     """
     shared = _shared_parts(sets, similarity)
-    spokes = (
-        shared.where("hub < set_id")
-        .groupBy("set_id", "hub")
-        .count()
-        .groupBy("set_id")
-        .agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("tile"))
-    )
-    hubs = spokes.selectExpr("tile AS set_id", "tile").distinct()
-    stars = spokes.union(hubs).selectExpr("*", "set_id AS label", "set_id != tile AS passive")
-    first = materialize(_compare(stars, sets, similarity, every_pair=False))
-
-    labels = first.groupBy(F.col("right_set").alias("set_id")).agg(F.min("left_set").alias("label"))
-    chosen = shared.where("chosen").join(labels, "set_id", "left")
-    members = _open_tiles(chosen.withColumn("label", F.coalesce("label", "set_id")))
-    rest = _compare(_largest_label_passive(members), sets, similarity, every_pair=False)
-    return first.union(rest)
+    links = materialize(_compare(_stars(shared), sets, similarity, every_pair=False))
+    labels = links.groupBy("right_set").agg(F.min("left_set"))
+    last_crowd = math.inf
+    while True:
+        chosen = shared.where("chosen").join(labels.toDF("set_id", "label"), "set_id", "left")
+        members = materialize(_open_tiles(chosen.withColumn("label", F.nvl("label", "set_id"))))
+        tiles = materialize(_largest_labels(members))
+        members = salted_join(members, tiles, "tile", "set_id", counts=tiles)
+        crowded = F.col("others") > CROWDED_SETS
+        (crowd,) = tiles.where(crowded).agg(F.sum("others")).first()
+        if not crowd or crowd > last_crowd / 2:
+            rest = members.selectExpr("set_id", "tile", "label", "label = largest AS passive")
+            return links.union(_compare(rest, sets, similarity, every_pair=False))
+        last_crowd = crowd
+        lot = F.pmod(F.xxhash64("set_id", F.lit(crowd)), "count")
+        drawn = members.where(crowded).select("set_id", "tile", "label", lot.alias("lot"))
+        pivots = drawn.withColumn("passive", F.col("lot") >= PIVOTS)
+        links = materialize(links.union(_compare(pivots, sets, similarity, every_pair=False)))
+        labels = connected_components(links, "left_set", "right_set")
 
 
 def all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -95,6 +103,15 @@ def _shared_parts(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(shared.select("set_id", "band", "part", "hub", chosen.alias("chosen")))
 
 
+def _stars(shared: DataFrame) -> DataFrame:
+    """A tile for each hub, in which the sets that chose it are passive."""
+    votes = shared.where("hub < set_id").groupBy("set_id", "hub").count()
+    best = F.max_by("hub", F.struct("count", -F.col("hub")))
+    spokes = votes.groupBy("set_id").agg(best.alias("tile"))
+    hubs = spokes.selectExpr("tile AS set_id", "tile").distinct()
+    return spokes.union(hubs).selectExpr("*", "set_id AS label", "set_id != tile AS passive")
+
+
 def _open_tiles(chosen: DataFrame) -> DataFrame:
     """``tile``, ``set_id`` and ``label`` for the parts chosen by sets of several labels."""
     unsettled = materialize(
@@ -106,12 +123,14 @@ def _open_tiles(chosen: DataFrame) -> DataFrame:
     return members.select(F.xxhash64("band", "hub").alias("tile"), "set_id", "label").distinct()
 
 
-def _largest_label_passive(members: DataFrame) -> DataFrame:
-    members = materialize(members)
-    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-    tiles = members.groupBy("tile", "label").count().groupBy("tile").agg(largest)
-    marked = salted_join(members, tiles, "tile", "set_id")
-    return marked.withColumn("passive", F.col("label") == F.col("largest"))
+def _largest_labels(members: DataFrame) -> DataFrame:
+    """Per tile: the ``count`` of its sets, its ``largest`` label, and the sets with ``others``."""
+    per_label = members.groupBy("tile", "label").count()
+    return per_label.groupBy("tile").agg(
+        F.sum("count").alias("count"),
+        F.max_by("label", F.struct("count", "label")).alias("largest"),
+        (F.sum("count") - F.max("count")).alias("others"),
+    )
 
 
 def _compare(
@@ -132,6 +151,7 @@ def _compare(
                   pmod(xxhash64(set_id), active_blocks))"""
     meetings = (
         salted_join(sized, tiles, "tile", "set_id", "inner", counts=tiles)
+        .where("active_blocks > 0")
         .selectExpr("*", f"{block} AS block", "active_blocks + passive_blocks AS blocks")
         .selectExpr("*", "explode(sequence(0L, if(passive, active_blocks, blocks) - 1)) AS other")
         .where("other != block OR blocks = 1")

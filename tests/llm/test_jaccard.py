@@ -48,6 +48,23 @@ def test_groups_equal_those_of_all_pairs(documents, monkeypatch, width, percent,
     assert rows_of(found) == groups_by_hand(rows, width, percent)
 
 
+def test_pivots_thin_out_a_crowd_that_its_hub_does_not_connect(documents, monkeypatch):
+    monkeypatch.setattr(tiles, "CROWDED_SETS", 40)
+    monkeypatch.setattr(tiles, "PIVOTS", 20)
+    active, compare = [], tiles._compare
+
+    def recorded(members, *others, **options):
+        active.append(members.where("NOT passive").select("set_id").distinct().count())
+        return compare(members, *others, **options)
+
+    monkeypatch.setattr(tiles, "_compare", recorded)
+    monkeypatch.setattr(tiles, "_stars", lambda shared, stars=tiles._stars: stars(shared).limit(0))
+    rows = [(n, edited(prose(0, 120), n, 1 + n % 3 // 2)) for n in range(900)]
+    found = near_copy_groups(documents(*rows), Similarity(3, 85))
+    assert rows_of(found) == groups_by_hand(rows, 3, 85)
+    assert len(active) > 2 and active[-1] < 300
+
+
 def test_pairs_and_classes_hold_every_link(documents, monkeypatch):
     monkeypatch.setattr(tiles, "SHINGLES_PER_BLOCK", 4000)
     rows = tangled_corpus()
