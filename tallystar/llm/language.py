@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.ftrl import Ftrl, fit_temperature, softmax
+from tallystar.llm.text import text_or_empty
 from tallystar.llm.workers import map_groups, map_partitions, map_texts, text_slices
 from tallystar.session import materialize
 
@@ -109,7 +110,7 @@ def train_language_model(documents: DataFrame, training: Training = Training())
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest language as ``lang_pred``, and its probability as ``score``."""
     texts = documents.select(
-        F.col("doc_id").cast("long"), F.when(_has_letter(), F.col("text")).alias("text")
+        F.col("doc_id").cast("long"), F.when(_has_letter(), text_or_empty()).alias("text")
     )
     predict = partial(_predict, _shared(documents, model))
     return map_texts(texts, predict, "doc_id long, lang_pred string, score double")
