@@ -63,36 +63,40 @@ def root_paths(edges: DataFrame) -> DataFrame:
 def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Offer the frontier's origins along its edges until no node sees a new one.
 
-    Only the frontier meets the edges, and a hub's edges are dealt out over many tasks. Where the
-    offers are few enough to broadcast, just the visited rows that they touch are shuffled.
+    Only the frontier meets the edges, and a hub's edges are dealt out over many tasks.
     """
     degrees = None if fits_broadcast(edges, edges.count()) else _out_degrees(edges)
     frontier = materialize(origins.selectExpr("*", "0 AS hops"))
-    visited = [frontier]
+    visited, visited_rows = [frontier], frontier.count()
     for hop in count(1):
         sending = frontier.selectExpr("node AS source", "block", "seen AS offered")
         if degrees is None:
             sent = sending.join(F.broadcast(edges), "source")
         else:
             sent = salted_join(edges, sending, "source", "target", "inner", counts=degrees)
-        offers = sent.selectExpr("target AS node", "block", "offered")
-        offer_count = offers.count()
-        if not offer_count:
-            return stack(visited)
-        known = stack(visited)
-        touched = offers.select(F.xxhash64("node", "block").alias("place"))
-        if fits_broadcast(touched, offer_count):
-            same_place = F.xxhash64("node", "block") == F.col("place")
-            known = known.join(F.broadcast(touched), same_place, "left_semi")
+        offers, known = sent.selectExpr("target AS node", "block", "offered"), stack(visited)
+        touched = known if fits_broadcast(known, visited_rows) else _touched(known, offers)
         news = "bit_or(offered) & ~nvl(bit_or(seen), 0)"
-        arrivals = summarize(stack([offers, known]), ["node", "block"], seen=news)
-        frontier = materialize(arrivals.where("seen <> 0")).withColumn("hops", F.lit(hop))
+        arrivals = summarize(stack([offers, touched]), ["node", "block"], seen=news)
+        frontier = materialize(arrivals.where("seen <> 0")).selectExpr("*", f"{hop} AS hops")
+        if not (arrived := frontier.count()):
+            return known
         visited.append(frontier)
+        visited_rows += arrived
         if hop % HOPS_PER_COMPACTION == 0:
             recent = stack(visited[-HOPS_PER_COMPACTION:])
             merged = summarize(recent, ["node", "block"], seen="bit_or(seen)", hops="max(hops)")
             visited[-HOPS_PER_COMPACTION:] = [materialize(merged)]
 
 
+def _touched(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """Where the offers are few enough to broadcast, only the rows they touch need a shuffle."""
+    place = F.xxhash64("node", "block")
+    places = offers.select(place.alias("place"))
+    if not fits_broadcast(places, places.count()):
+        return known
+    return known.join(F.broadcast(places), place == F.col("place"), "left_semi")
+
+
 def _out_degrees(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("source").count())

@@ -56,6 +56,13 @@ def test_root_paths(frame, pairs):
     assert rows_of(root_paths(edges)) == expected
 
 
+def test_a_small_frontier_over_many_visited_rows(frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "500"})
+    pairs = [(0, n) for n in range(1, 100)] + [(1, 2), (2, 100), (100, 101), (101, 1)]
+    paths = root_paths(distinct_edges(frame("source int, target int", *pairs)))
+    assert dict(rows_of(paths, "node", "hops")) == distances(pairs)[0]
+
+
 def test_origins_numbered_in_several_partitions_do_not_collide(frame, configure):
     configure(
         {
