@@ -66,10 +66,14 @@ def _counting(tables: Tables, edges: Sequence[Edge]) -> Iterator[Edge]:
     feeding = [feeder for edge in edges for feeder in feeders(edge, edges)]
     for edge in edges:
         rows, keys = edge.dimension(tables), list(edge.keys)
+        is_read = bool(edge.children) or edge in feeding
         if isinstance(edge, Interval):
-            depths = _fixed(window_depth(rows, keys, edge.start, edge.end))
-            yield PointInTime(f"{edge.name}_open", edge.table, edge.on, at=edge.at, source=depths)
-        elif isinstance(edge, Lookup) and (edge.children or edge in feeding):
+            options = {"source": _fixed(window_depth(rows, keys, edge.start, edge.end))}
+            options |= {"at": edge.at, "when": edge.when}
+            yield PointInTime(f"{edge.name}_open", edge.table, edge.on, **options)
+            if not is_read:
+                continue
+        elif isinstance(edge, Lookup) and is_read:
             rows = greatest_rows(rows, keys, count_as="copies")
         elif isinstance(edge, Lookup):
             rows = summarize(rows, keys, copies="count(*)")
@@ -92,11 +96,11 @@ def _links(
     for edge in edges:
         path = prefix + edge.name
         steps = [f"{prefix}{parent.row_key[0]} IS NOT NULL" if parent else "true"]
-        copies = {Lookup: f"{path}.copies", Interval: f"{path}_open.depth"}.get(type(edge), "1L")
+        counted = {Lookup: f"{path}.copies", Interval: f"{path}_open.depth"}.get(type(edge))
         yield _Link(
             path,
             reached=" AND ".join([*steps, *map(found, feeders(edge, edges))]),
             keyed=prefixed(can_match(edge.on, edge.when), prefix, visible),
-            matches=f"IF({found(edge)}, {copies}, 0L)",
+            matches=f"nvl({counted}, 0L)" if counted else f"IF({found(edge)}, 1L, 0L)",
         )
         yield from _links(tables, edge.children, edge, f"{path}.")
