@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns they were given. Null, empty, long and repeated rows, empty tables and extra
-columns are treated as the operator of each stage describes.
+last return the columns they were given, extra ones included, whatever their names. Every stage
+reads long texts whole, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -24,29 +24,42 @@ from tallystar.sources.tables import open_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules, null and empty texts included, or its group's fences."""
+    """Drop what fails the base rules or the fences of its language and source.
+
+    Null and empty texts go. A null language or source is a group, and repeated rows fare alike.
+    """
     return keep_good_documents(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, that with the largest id."""
+    """Keep one row of each text, that with the largest id.
+
+    A null text counts as empty, a null id ranks lowest, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles that are 80% alike."""
+    """Keep the smallest id of each group linked by five-word shingles that are 80% alike.
+
+    Rows without words or without an id link with nothing and stay. Of others with one id, one does.
+    """
     return drop_near_copies(docs, Similarity(words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the curriculum draws it, up to twice, in training order."""
+    """Each document as often as the curriculum draws it, up to twice, in training order.
+
+    Texts without words are never drawn. A null source is a source, and repeated rows each count.
+    """
     return mix(docs, CURRICULUM)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every draw with their ids and checksum, placed in training sequences.
 
-    The files of the mix lie in training order, and so do the sequences packed from them.
+    The files of the mix lie in training order, and so do the sequences packed from them. A null or
+    empty text is just the end id, and rows with a null or repeated id are all packed.
     """
     stored_order = F.struct(F.input_file_name(), F.input_file_block_start())
     packed = pack_in_order(docs, stored_order, production_vocabulary(spark), SEQUENCE_LENGTH)
