@@ -13,6 +13,7 @@ documents give an empty index. Other columns are ignored.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched, groupby, pairwise
@@ -59,7 +60,7 @@ def write_records(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    write = partial(_write_range, vocabulary, f"{location.uri()}/records", file_bytes)
+    write = partial(_write_range, vocabulary, _records_uri(location), file_bytes)
     entries = materialize(map_partitions(ordered, write, _ENTRY_SCHEMA))
     index = with_sums_before(entries, [], ["file", "byte_offset"], start=F.col("n_tokens"))
     index.drop("block").write.parquet(f"{folder}/index")
@@ -80,10 +81,15 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     # A set number of tasks, as Spark would otherwise size them by the index and not by the records.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = read_index(spark, folder).repartitionByRange(tasks, place).sortWithinPartitions(place)
-    fetch = partial(_fetch, f"{Location(spark, folder).uri()}/records")
+    fetch = partial(_fetch, _records_uri(Location(spark, folder)))
     return map_partitions(index, fetch, "doc_id long, start long, ids binary")
 
 
+def _records_uri(folder: Location) -> str:
+    """The address as Arrow spells it, which for S3 is not as Hadoop does."""
+    return re.sub("^s3a:", "s3:", (folder / "records").uri())
+
+
 def _write_range(
     vocabulary: Vocabulary, uri: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
