@@ -1,6 +1,7 @@
 """Preparing text for language model training: filtering, deduplicating, mixing and packing.
 
 Operators take DataFrames and read only the columns that they name, so any other column, whatever
-it is called, is either ignored or handed through unchanged. Intermediate results go to the shared
-folder in ``spark.checkpoint.dir``. The rest of the library does not depend on this package.
+it is called, is either ignored or handed through unchanged. ``doc_id`` is an integer. Intermediate
+results go to the shared folder in ``spark.checkpoint.dir``. The rest of the library does not depend
+on this package.
 """
