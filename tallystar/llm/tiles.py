@@ -27,6 +27,7 @@ SHINGLES_PER_BLOCK = 1 << 20
 # What a set weighs beside its shingles, so that a block also holds a bounded number of sets.
 SET_WEIGHT = 512
 SMALLEST_BLOCK = 1 / 32
+UNSHARED_SETS = 64
 CROWDED_SETS = 4096
 PIVOTS = 128
 PARTS_SCHEMA = "owner long, spare long, parts array<long>"
@@ -140,11 +141,13 @@ def _compare(
     sized = materialize(members.join(sets.select("set_id", "size"), "set_id"))
     weight = (F.col("size") + SET_WEIGHT) / SHINGLES_PER_BLOCK
     active, passive = (F.sum(F.when(F.col("passive") == p, weight)) for p in (False, True))
+    # Work grows with the square of the active sets, so a tile is shared before it fills a block.
+    sharing = F.sqrt(F.count_if(~F.col("passive")) / UNSHARED_SETS)
     # Active sets go to every passive block, so where they are few those blocks can be small.
     passive_block = F.least(F.greatest(active, F.lit(SMALLEST_BLOCK)), F.lit(1.0))
     tiles = sized.groupBy("tile").agg(
         F.count("*").alias("count"),
-        F.ceil(active).alias("active_blocks"),
+        F.ceil(F.greatest(active, sharing)).alias("active_blocks"),
         F.coalesce(F.ceil(passive / passive_block), F.lit(0)).alias("passive_blocks"),
     )
     block = """if(passive, active_blocks + pmod(xxhash64(set_id), passive_blocks),
