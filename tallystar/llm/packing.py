@@ -1,7 +1,7 @@
 """Best-fit packing of documents into training sequences, by exact complements.
 
 Pieces are dealt into shards of bounded size, by hash or along a given order, and each shard is
-packed on its own. That takes one shuffle, and loses at most about one sequence per shard.
+packed on its own. That takes one shuffle, and costs about one partly filled sequence per shard.
 
 Documents have ``doc_id`` and ``text``. A null or empty text is just the end id. A document is cut
 only if it is longer than a sequence. Every row is packed, so repeated rows are packed as often as
