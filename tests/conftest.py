@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
