@@ -46,8 +46,9 @@ def filter_urls(
     aliases = connected_components(hosted, "one", "other")
 
     located = pages.select("page_id", _address("url").alias("node"))
-    fitting = _rules_by_host(located.select("node").union(aliases.select("node")), rules)
-    judged = salted_join(_ruled(located, fitting), _inherited(aliases, fitting), "node", "page_id")
+    ruled = _ruled(located.select("node").union(aliases.select("node")), rules)
+    decided = ruled.join(_inherited(aliases, ruled), "node", "full")
+    judged = salted_join(located, decided, "node", "page_id")
     decisive = F.coalesce("ruling", "inherited")
     return judged.select(
         "page_id",
@@ -64,43 +65,54 @@ def _address(url: str) -> Column:
     return F.struct(ascii_lower(host).alias("host"), path.alias("path"), query.alias("query"))
 
 
-def _rules_by_host(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rules of each host and of the domains above it. The rule list may be of any length."""
-    suffix, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    ruling = F.struct(
-        F.length(F.concat(suffix, path)).alias("length"),
-        (F.col("verdict") == "allow").alias("allows"),
-        F.concat(suffix, path).alias("rule"),
-        path.alias("path"),
+def _ruled(nodes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``node`` that a rule fits, with the ``ruling`` of the longest.
+
+    An address is cut at the path lengths that the rules of its domains have, and each cut is looked
+    up. So the rule list may be of any length, and a single host may have most of it.
+    """
+    listed = _listed(rules)
+    (depth,) = listed.agg(F.max(F.size(F.split("prefix.domain", r"\.")))).first()
+    lengths = listed.groupBy("prefix.domain").agg(
+        F.collect_set(F.length("prefix.path")).alias("lengths")
     )
-    listed = rules.where("host != '' AND verdict IN ('allow', 'block')")
-    (depth,) = listed.agg(F.max(F.size(F.split("host", r"\.")))).first()
 
     def domains(labels: Column) -> Column:
         counts = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth or 1)))
         return F.transform(counts, lambda n: F.array_join(F.slice(labels, -n, n), "."))
 
-    return materialize(
-        nodes.select("node.host")
-        .distinct()
-        .withColumn("suffix", F.explode(using(F.split("host", r"\."), domains)))
-        .join(listed.select(suffix.alias("suffix"), ruling.alias("ruling")), "suffix")
-        .groupBy("host")
-        .agg(F.collect_set("ruling").alias("rulings"))
+    above = F.explode(using(F.split("node.host", r"\."), domains))
+    under = materialize(nodes.distinct()).withColumn("domain", above)
+    within = F.filter("lengths", lambda length: length <= F.length("node.path"))
+    prefix = F.struct("domain", F.left("node.path", "length").alias("path"))
+    cuts = materialize(
+        salted_join(under, lengths, "domain", "node", "inner")
+        .withColumn("length", F.explode(within))
+        .select("node", prefix.alias("prefix"))
     )
+    fitting = salted_join(cuts, listed, "prefix", "node", "inner")
+    return materialize(fitting.groupBy("node").agg(F.max("ruling").alias("ruling")))
 
 
-def _ruled(nodes: DataFrame, fitting: DataFrame) -> DataFrame:
-    joined = salted_join(nodes.withColumn("host", F.col("node.host")), fitting, "host", "node")
-    fits = F.filter("rulings", lambda ruling: F.startswith("node.path", ruling["path"]))
-    return joined.select(*nodes.columns, F.array_max(fits).alias("ruling"))
+def _listed(rules: DataFrame) -> DataFrame:
+    """One ``ruling`` for each ``prefix``, a domain with a path, that the rules name."""
+    domain, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    ruling = F.struct(
+        F.length(F.concat(domain, path)).alias("length"),
+        (F.col("verdict") == "allow").alias("allows"),
+        F.concat(domain, path).alias("rule"),
+    )
+    return (
+        rules.where("host != '' AND verdict IN ('allow', 'block')")
+        .groupBy(F.struct(domain.alias("domain"), path.alias("path")).alias("prefix"))
+        .agg(F.max(ruling).alias("ruling"))
+    )
 
 
-def _inherited(aliases: DataFrame, fitting: DataFrame) -> DataFrame:
+def _inherited(aliases: DataFrame, ruled: DataFrame) -> DataFrame:
     """For each alias, an allowing rule of its component if there is one, or else a blocking one."""
     verdicts = (
-        _ruled(aliases, fitting)
-        .where(F.isnotnull("ruling"))
+        aliases.join(ruled, "node")
         .groupBy("component")
         .agg(F.max_by("ruling", F.struct("ruling.allows", "ruling")).alias("inherited"))
     )

@@ -1,5 +1,7 @@
 """URL rules and their spread to aliases. All addresses and pages are made up for the tests."""
 
+import random
+
 import pytest
 
 from tallystar import Tables
@@ -48,6 +50,30 @@ def test_hosts_paths_and_the_longest_rule(spark, pages):
     assert rows_of(found) == in_order((n, *cases[url]) for n, url, _ in rows)
 
 
+def test_a_host_with_most_of_a_long_rule_list_equals_trying_every_rule(frame, pages):
+    chance = random.Random(3)
+
+    def address(longest: int) -> tuple[str, str]:
+        host = chance.choice(["big.test"] * 6 + ["a.big.test", "b.a.big.test", "test", "abig.test"])
+        return host, "/" + "".join(chance.choices("abé😀/", k=chance.randint(2, longest)))
+
+    listed = [(*address(7), chance.choice(["allow", "block"])) for _ in range(1500)]
+    visited = [address(9) for _ in range(1500)]
+
+    def by_hand(host: str, path: str) -> tuple[str | None, str]:
+        fitting = [
+            (len(domain + start), verdict == "allow", domain + start, verdict)
+            for domain, start, verdict in listed
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        return max(fitting)[2:] if fitting else (None, "allow")
+
+    given = pages(*((n, f"http://{host}{path}", None) for n, (host, path) in enumerate(visited)))
+    found = filter_urls(given, frame("host string, path string, verdict string", *listed))
+    expected = [(n, *by_hand(*place)) for n, place in enumerate(visited)]
+    assert rows_of(found, "page_id", "rule", "verdict") == expected
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(frame, pages, rules):
     given = pages(
         (1, "http://a.test/1", canonical("https://HOP.test/x#top")),
