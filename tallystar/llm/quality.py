@@ -170,17 +170,18 @@ def _sketches(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
 
 def _usual_ranges(sketches: DataFrame, policy: QualityPolicy) -> DataFrame:
     """Per group, each rule's quartiles from the narrowest sketch that has enough documents."""
-    sketches = materialize(sketches.withColumn("language", F.struct("lang")))
+    sketches = materialize(sketches.withColumn("language_rule", F.struct("lang", "rule")))
 
     def level(name: str, least: int, *keys: str) -> DataFrame:
         found = quantiles(sketches, [*keys, "rule"], low=0.25, high=0.75)
         trusted = F.when(F.col("count") >= least, F.struct("low", "high"))
         return found.select(*keys, "rule", trusted.alias(name))
 
-    levels = (
-        level("of_group", policy.least_documents, "language", "lang", "source")
-        .join(level("of_language", policy.least_documents, "language"), ["language", "rule"])
-        .join(level("of_corpus", 0), "rule")
+    groups = level("of_group", policy.least_documents, "language_rule", "lang", "source")
+    languages = level("of_language", policy.least_documents, "language_rule").drop("rule")
+    # One language may have most of the sources. The corpus has just one row per rule.
+    levels = salted_join(materialize(groups), languages, "language_rule", "source").join(
+        F.broadcast(level("of_corpus", 0)), "rule"
     )
     narrowest = F.coalesce("of_group", "of_language", "of_corpus")
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", narrowest)))
