@@ -4,6 +4,9 @@ Sets have ``set_id``, ``doc_id``, ``size`` and ``shingles``. Within a size band
 more parts than it can differ in from a set that is alike, so two such sets agree on a whole part.
 Indeed they agree on one of their ``parts_needed`` rarest parts, which keeps common passages out of
 the way. The sets that chose a part form a tile, and tiles with the same first set are merged.
+
+Pages made from one template agree on many parts without being alike. Where they crowd a tile, they
+are tiled again by their rarest single shingles, which lie outside the template.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ CROWDED_SETS = 4096
 PIVOTS = 128
 PARTS_SCHEMA = "owner long, spare long, parts array<long>"
 
+# A side below every label, since set ids are never negative.
+_ONLY_LARGER = -1
+_MEMBER = ("set_id", "tile", "label", "passive")
+_LISTED_SCHEMA = "set_id long, label long, size long, parts array<long>"
 _LINK_SCHEMA = "left_set long, right_set long, left_id long, right_id long, similarity double"
 
 
@@ -66,18 +73,14 @@ def spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     last_crowd = math.inf
     while True:
         chosen = shared.where("chosen").join(labels.toDF("set_id", "label"), "set_id", "left")
-        members = materialize(_open_tiles(chosen.withColumn("label", F.nvl("label", "set_id"))))
-        tiles = materialize(_largest_labels(members))
-        members = salted_join(members, tiles, "tile", "set_id", counts=tiles)
-        crowded = F.col("others") > CROWDED_SETS
-        (crowd,) = tiles.where(crowded).agg(F.sum("others")).first()
+        labelled = chosen.withColumn("label", F.nvl("label", "set_id"))
+        members, crowd = _with_passive(_open_tiles(labelled), "label")
         if not crowd or crowd > last_crowd / 2:
-            rest = members.selectExpr("set_id", "tile", "label", "label = largest AS passive")
+            rest = _retiled(members, sets, similarity) if crowd else members
             return links.union(_compare(rest, sets, similarity, every_pair=False))
         last_crowd = crowd
         lot = F.pmod(F.xxhash64("set_id", F.lit(crowd)), "count")
-        drawn = members.where(crowded).select("set_id", "tile", "label", lot.alias("lot"))
-        pivots = drawn.withColumn("passive", F.col("lot") >= PIVOTS)
+        pivots = members.where("crowded").withColumn("passive", lot >= PIVOTS)
         links = materialize(links.union(_compare(pivots, sets, similarity, every_pair=False)))
         labels = connected_components(links, "left_set", "right_set")
 
@@ -85,7 +88,8 @@ def spanning_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def all_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair of sets that are alike."""
     chosen = _shared_parts(sets, similarity).where("chosen").withColumn("label", F.col("set_id"))
-    members = _open_tiles(chosen).withColumn("passive", F.lit(False))
+    members, crowd = _with_passive(_open_tiles(chosen), "label")
+    members = _retiled(members, sets, similarity) if crowd else members
     return _compare(members, sets, similarity, every_pair=True).distinct()
 
 
@@ -96,12 +100,17 @@ def _shared_parts(sets: DataFrame, similarity: Similarity) -> DataFrame:
     parts = owned.selectExpr(
         "owner AS set_id", f"parts[0] & {BAND_MASK} AS band", "spare", "explode(parts) AS part"
     )
+    shared = _ranked(parts).selectExpr("set_id", "band", "part", "hub", "rank > spare AS chosen")
+    return materialize(shared)
+
+
+def _ranked(parts: DataFrame) -> DataFrame:
+    """The parts that several sets have, with their ``hub`` and their ``rank``, commonest first."""
     tallies = parts.groupBy("part").agg(F.count("*").alias("count"), F.min("set_id").alias("hub"))
     common = materialize(tallies.where("count > 1"))
     commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("count"), "part")
-    chosen = F.row_number().over(commonest_first) > F.col("spare")
     shared = salted_join(parts, common, "part", "set_id", "inner", counts=common)
-    return materialize(shared.select("set_id", "band", "part", "hub", chosen.alias("chosen")))
+    return shared.withColumn("rank", F.row_number().over(commonest_first))
 
 
 def _stars(shared: DataFrame) -> DataFrame:
@@ -113,7 +122,7 @@ def _stars(shared: DataFrame) -> DataFrame:
     return spokes.union(hubs).selectExpr("*", "set_id AS label", "set_id != tile AS passive")
 
 
-def _open_tiles(chosen: DataFrame) -> DataFrame:
+def _open_tiles(chosen: DataFrame, *carried: str) -> DataFrame:
     """``tile``, ``set_id`` and ``label`` for the parts chosen by sets of several labels."""
     unsettled = materialize(
         chosen.groupBy("part")
@@ -121,24 +130,67 @@ def _open_tiles(chosen: DataFrame) -> DataFrame:
         .where("mixed")
     )
     members = salted_join(chosen, unsettled, "part", "set_id", "left_semi", counts=unsettled)
-    return members.select(F.xxhash64("band", "hub").alias("tile"), "set_id", "label").distinct()
+    tile = F.xxhash64("band", "hub").alias("tile")
+    return members.select(tile, "set_id", "label", *carried).distinct()
 
 
-def _largest_labels(members: DataFrame) -> DataFrame:
-    """Per tile: the ``count`` of its sets, its ``largest`` label, and the sets with ``others``."""
-    per_label = members.groupBy("tile", "label").count()
-    return per_label.groupBy("tile").agg(
-        F.sum("count").alias("count"),
-        F.max_by("label", F.struct("count", "label")).alias("largest"),
-        (F.sum("count") - F.max("count")).alias("others"),
-    )
+def _with_passive(members: DataFrame, side: str) -> tuple[DataFrame, int]:
+    """Sets of one ``side`` need not meet, so each tile's largest side becomes ``passive``.
+
+    Also adds the ``count`` of the tile's sets and whether it is ``crowded`` with active ones, and
+    returns how many active sets the crowded tiles have in all.
+    """
+    members = materialize(members)
+    per_side = members.groupBy("tile", side).count()
+    tiles = materialize(
+        per_side.groupBy("tile").agg(
+            F.sum("count").alias("count"),
+            F.max_by(side, F.struct("count", side)).alias("largest"),
+            (F.sum("count") - F.max("count")).alias("others"),
+        )
+    ).withColumn("crowded", F.col("others") > CROWDED_SETS)
+    (crowd,) = tiles.where("crowded").agg(F.sum("others")).first()
+    joined = salted_join(members, tiles, "tile", "set_id", counts=tiles)
+    return joined.withColumn("passive", F.col(side) == F.col("largest")), crowd or 0
+
+
+def _retiled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Swap the crowded tiles for those of rare shingles, if these leave fewer pairs to compare."""
+    crowd = members.where("crowded")
+    cheaper = min(crowd, _rare_shingle_tiles(crowd, sets, similarity), key=_count_pairs)
+    return members.where("NOT crowded").select(*_MEMBER).union(cheaper.select(*_MEMBER))
+
+
+def _rare_shingle_tiles(crowd: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles of single shingles that hold every link among the crowd (Xiao and others, 2008).
+
+    The rarest shingle that two sets share ranks at least as high in each as their overlap. So a
+    set passes over the shingles that rank below any overlap it could link by. Up to the overlap
+    that it needs with a set of its own size it can only be the larger of a pair, and such sets
+    form a side.
+    """
+    labelled = sets.join(crowd.select("set_id", "label").distinct(), "set_id")
+    stored = labelled.select("set_id", "label", "size", "shingles")
+    listed = materialize(map_partitions(stored, _list_shingles, _LISTED_SCHEMA))
+    parts = listed.selectExpr("set_id", "label", "size", "0L AS band", "explode(parts) AS part")
+    rank, size = F.col("rank"), F.col("size")
+    side = F.when(similarity.reached(rank, 2 * size), F.col("label")).otherwise(_ONLY_LARGER)
+    chosen = _ranked(parts).where(similarity.reached(rank, size + rank)).withColumn("side", side)
+    members = _open_tiles(materialize(chosen.drop("size", "count", "rank")), "side")
+    merged = members.groupBy("tile", "set_id", "label").agg(F.max("side").alias("side"))
+    return _with_passive(merged, "side")[0]
+
+
+def _count_pairs(members: DataFrame) -> float:
+    (pairs,) = members.where("NOT passive").agg(F.sum(F.col("count").cast("double"))).first()
+    return pairs or 0.0
 
 
 def _compare(
     members: DataFrame, sets: DataFrame, similarity: Similarity, every_pair: bool
 ) -> DataFrame:
     """Links within each tile, two blocks at a time. Passive sets need not meet each other."""
-    sized = materialize(members.join(sets.select("set_id", "size"), "set_id"))
+    sized = materialize(members.select(*_MEMBER).join(sets.select("set_id", "size"), "set_id"))
     weight = (F.col("size") + SET_WEIGHT) / SHINGLES_PER_BLOCK
     active, passive = (F.sum(F.when(F.col("passive") == p, weight)) for p in (False, True))
     # Work grows with the square of the active sets, so a tile is shared before it fills a block.
@@ -178,6 +230,12 @@ def _cut_sets(
         yield parts_batch(similarity, batch["set_id"].to_pylist(), _arrays(batch["shingles"]))
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = [shingles.view(np.int64) for shingles in _arrays(batch["shingles"])]
+        yield batch.drop_columns("shingles").append_column("parts", pa.array(parts))
+
+
 def _link_blocks(similarity: Similarity, every_pair: bool, blocks: pa.Table) -> pa.Table:
     blocks = blocks.sort_by("set_id")
     found = similarity.links(_arrays(blocks["shingles"]), blocks["label"].to_numpy(), every_pair)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallystar.llm import tiles
 from tallystar.llm.jaccard import drop_near_copies, near_copy_groups, similar_pairs
@@ -38,6 +39,12 @@ def groups_by_hand(rows, width: int, percent: int) -> list[tuple]:
     return in_order((n, len(by_hand.shingles(text, width)), component[n]) for n, text in rows)
 
 
+def pairs_by_hand(rows, members, width: int, percent: int) -> list[tuple]:
+    class_of = dict(rows_of(members, "doc_id", "class_id"))
+    ends = (sorted((class_of[a], class_of[b])) for a, b in by_hand.links(rows, width, percent))
+    return sorted({(a, b) for a, b in ends if a != b})
+
+
 @pytest.mark.parametrize(
     ("width", "percent", "block"), [(3, 90, 1 << 20), (5, 80, 4000), (1, 50, 4000), (2, 100, 4000)]
 )
@@ -65,13 +72,37 @@ def test_pivots_thin_out_a_crowd_that_its_hub_does_not_connect(documents, monkey
     assert len(active) > 2 and active[-1] < 300
 
 
+def test_pages_of_one_template_are_not_compared_all_with_all(documents, monkeypatch):
+    monkeypatch.setattr(tiles, "CROWDED_SETS", 40)
+    pairs, compare = [], tiles._compare
+
+    def recorded(members, *others, **options):
+        per_tile = members.groupBy("tile").agg(F.expr("count_if(NOT passive) * count(*) AS pairs"))
+        pairs.append(sum(row["pairs"] for row in per_tile.collect()))
+        return compare(members, *others, **options)
+
+    monkeypatch.setattr(tiles, "_compare", recorded)
+    texts = [f"{prose(0, 150)} {prose(1 + n, 22 + n % 40)}" for n in range(800)]
+    texts += [edited(text, 1, 1) for text in texts[:30]] + [prose(0, 150)]
+    rows = list(enumerate(texts))
+    assert rows_of(near_copy_groups(documents(*rows))) == groups_by_hand(rows, 5, 80)
+    assert pairs[-1] < 10 * len(rows)
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (1, 50)])
+def test_tiles_of_rare_shingles_hold_every_link(documents, monkeypatch, width, percent):
+    monkeypatch.setattr(tiles, "CROWDED_SETS", 0)
+    monkeypatch.setattr(tiles, "_retiled", tiles._rare_shingle_tiles)
+    rows = tangled_corpus()
+    pairs, members = similar_pairs(documents(*rows), Similarity(width, percent))
+    assert rows_of(pairs, "left_id", "right_id") == pairs_by_hand(rows, members, width, percent)
+
+
 def test_pairs_and_classes_hold_every_link(documents, monkeypatch):
     monkeypatch.setattr(tiles, "SHINGLES_PER_BLOCK", 4000)
     rows = tangled_corpus()
     pairs, members = similar_pairs(documents(*rows))
-    class_of = dict(rows_of(members, "doc_id", "class_id"))
-    ends = (sorted((class_of[a], class_of[b])) for a, b in by_hand.links(rows, 5, 80))
-    assert rows_of(pairs, "left_id", "right_id") == sorted({(a, b) for a, b in ends if a != b})
+    assert rows_of(pairs, "left_id", "right_id") == pairs_by_hand(rows, members, 5, 80)
 
 
 @settings(max_examples=300, deadline=None, database=None)
