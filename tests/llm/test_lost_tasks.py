@@ -1,4 +1,4 @@
-"""Jobs give the same results when their tasks are lost part of the way through and run again."""
+"""Jobs give the same results when running tasks or finished shuffle output are lost."""
 
 from itertools import islice
 
@@ -29,10 +29,44 @@ def lose_tasks(spark, monkeypatch):
     return lambda: monkeypatch.setattr(frames, "mapInArrow", losing)
 
 
-def test_the_pipeline_packs_the_same_sequences(spark, sample_folder, lose_tasks):
-    undisturbed = rows_of(run(spark, sample_folder))
+@pytest.fixture
+def lost_shuffles(spark, monkeypatch) -> list[int]:
+    """Between a step's shuffles and its checkpoint, the only executor's shuffle output is lost.
+
+    The list gets the number of map outputs that each step lost.
+    """
+    frames, lost = type(spark.range(0)), []
+    plain = frames.checkpoint
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    context = spark._jsc.sc()
+
+    def losing(frame):
+        first = context.newShuffleId()
+        frame._jdf.queryExecution().toRdd()
+        own = range(first, context.newShuffleId())
+        before = sum(map(tracker.getNumAvailableOutputs, own))
+        tracker.removeOutputsOnExecutor(context.env().executorId())
+        lost.append(before - sum(map(tracker.getNumAvailableOutputs, own)))
+        return plain(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", losing)
+    return lost
+
+
+@pytest.fixture(scope="module")
+def sequences(spark, sample_folder) -> list[tuple]:
+    """What the pipeline gives when nothing is lost."""
+    return rows_of(run(spark, sample_folder))
+
+
+def test_the_pipeline_packs_the_same_sequences(spark, sample_folder, sequences, lose_tasks):
     lose_tasks()
-    assert rows_of(run(spark, sample_folder)) == undisturbed != []
+    assert rows_of(run(spark, sample_folder)) == sequences != []
+
+
+def test_lost_shuffle_output_is_made_again(spark, sample_folder, sequences, lost_shuffles):
+    assert rows_of(run(spark, sample_folder)) == sequences != []
+    assert sum(lost_shuffles) > len(lost_shuffles)
 
 
 def test_half_written_record_files_never_show(spark, documents, vocabulary, lose_tasks, tmp_path):
