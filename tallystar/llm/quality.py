@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # A group's fences take a hash and two doubles per rule, so this many make a few megabytes.
 MOST_BROADCAST_GROUPS = 50_000
 
+# No rule counts these characters, so one pass removes them before the others are classified.
+_PLAIN_RUN = "[a-z ]+"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,20 +106,21 @@ def quality_sketches(documents: DataFrame, policy: QualityPolicy = QualityPolicy
 
 def _measured(documents: DataFrame, carried: Column) -> DataFrame:
     text = text_or_empty()
-    counts = using(words_of(text), lambda words: _counts(text, words))
+    unusual = F.regexp_replace(text, _PLAIN_RUN, "")
+    counts = using(words_of(text), lambda words: using(unusual, partial(_counts, text, words)))
     too_repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     measured = documents.select(carried, "lang", "source", F.inline(F.array(counts)))
     return measured.withColumn("base_failed", (F.col("n_words") < FEWEST_WORDS) | too_repetitive)
 
 
-def _counts(text: Column, words: Column) -> Column:
+def _counts(text: Column, words: Column, unusual: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _characters(text, "[#*$%&|<>]"),
-        "n_capitals": _characters(text, r"\p{Lu}"),
-        "n_non_letters": _characters(text, r"[^\p{L}\x20\x09-\x0D\p{M}]"),
+        "n_symbols": _characters(unusual, "[#*$%&|<>]"),
+        "n_capitals": _characters(unusual, r"\p{Lu}"),
+        "n_non_letters": _characters(unusual, r"[^\p{L}\x20\x09-\x0D\p{M}]"),
         "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": using(lines, _repeats),
@@ -132,10 +137,21 @@ def _repeats(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
+def _window_hashes(word_hashes: Column) -> Column:
+    """A number for each window, which equal windows share. Each word is hashed only once."""
+
+    def combined(value: Column, start: Column) -> Column:
+        for offset in range(1, WINDOW_WORDS):
+            value = F.shiftleft(value, 1).bitwiseXOR(F.get(word_hashes, start + offset))
+        return value
+
+    return F.transform(F.slice(word_hashes, 1, F.size(word_hashes) - (WINDOW_WORDS - 1)), combined)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """Hashes clear most texts. The others have their windows sorted, so that equal ones meet."""
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    hashes = using(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
 
     def window(start: Column) -> Column:
         content = F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
