@@ -210,11 +210,12 @@ def _compare(
         .selectExpr("*", f"{block} AS block", "active_blocks + passive_blocks AS blocks")
         .selectExpr("*", "explode(sequence(0L, if(passive, active_blocks, blocks) - 1)) AS other")
         .where("other != block OR blocks = 1")
-        .selectExpr(
-            "set_id", "label", "tile", "least(block, other) low", "greatest(block, other) high"
-        )
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        .select("set_id", "label", "tile", "other", "low", "high")
     )
-    loaded = meetings.join(sets.select("set_id", "doc_id", "shingles"), "set_id")
+    # A hub goes to every block of its group, so no single task may make all its copies.
+    stored = sets.select("set_id", "doc_id", "shingles")
+    loaded = salted_join(materialize(meetings), stored, "set_id", "other", "inner").drop("other")
     link = partial(_link_blocks, similarity, every_pair)
     return map_groups(loaded, ["tile", "low", "high"], link, _LINK_SCHEMA)
 

@@ -12,6 +12,7 @@ from tallystar.llm import tiles
 from tallystar.llm.jaccard import drop_near_copies, near_copy_groups, similar_pairs
 from tallystar.llm.queries import near_copies
 from tallystar.llm.shingles import Similarity
+from tallystar.operators import skew
 from tests.comparing import in_order, rows_of
 from tests.llm import by_hand
 from tests.llm.by_hand import edited, prose
@@ -144,5 +145,31 @@ def test_a_large_group_of_near_copies_leaves_one(documents):
     assert rows_of(drop_near_copies(documents(*rows)), "doc_id") == [(0,)]
 
 
+def test_salting_the_sets_that_meet_many_blocks_loses_no_link(documents, monkeypatch):
+    monkeypatch.setattr(tiles, "SHINGLES_PER_BLOCK", 4000)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    rows = tangled_corpus()
+    pairs, members = similar_pairs(documents(*rows), Similarity(3, 90))
+    assert rows_of(pairs, "left_id", "right_id") == pairs_by_hand(rows, members, 3, 90)
+
+
+def test_many_tasks_send_a_hub_to_the_blocks_of_its_group(spark, configure, monkeypatch):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    monkeypatch.setattr(tiles, "map_groups", lambda loaded, *_: loaded)
+    group = spark.range(30_000).toDF("set_id")
+    sets = group.selectExpr("set_id", "set_id AS doc_id", "8000 AS size", "X'00' AS shingles")
+    star = group.selectExpr("set_id", "0L AS tile", "set_id AS label", "set_id > 0 AS passive")
+    sent = tiles._compare(star, sets, Similarity(), every_pair=False)
+    per_task = sent.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("set_id") == 0))
+    copies = [count for _, count in per_task.collect()]
+    assert sum(copies) > 5000 and max(copies) < sum(copies) / 4
+
+
 def test_no_documents_give_no_rows(documents):
     assert not rows_of(near_copy_groups(documents()))
