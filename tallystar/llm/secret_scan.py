@@ -2,8 +2,8 @@
 
 A string near a word like "credential" or "bearer" is compressed with Zstandard, primed with a
 dictionary of identifiers, once with and once without it. Names and words repeat the dictionary or
-their surroundings and cost next to nothing. Keys cost nearly their full length, and are reported.
-The scan is one pass with no shuffle.
+their surroundings and cost next to nothing. Keys cost at least the entropy of their alphabet, and
+are reported. The scan is one pass with no shuffle.
 
 Documents have ``doc_id`` and ``text``. A null or empty text has no secrets, and long texts are
 scanned whole. Every row gets its own result, whether its ``doc_id`` is null or repeated. No
@@ -12,10 +12,12 @@ documents give no rows. Other columns are ignored.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -64,6 +66,14 @@ IDENTIFIERS = (
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 _CLASS_CHANGE = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])")
+_HEX_RUN = re.compile(r"[0-9a-f-]{16,}|[0-9A-F-]{16,}")
+# Each class of characters, and how many of them the alphabet of a key has.
+_CLASS_SIZES = {
+    re.compile("[a-z]"): 26,
+    re.compile("[A-Z]"): 26,
+    re.compile("[0-9]"): 10,
+    re.compile("[+/_-]"): 2,
+}
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
@@ -73,8 +83,9 @@ class NoveltyPolicy:
 
     A candidate starts within ``reach`` characters after a sensitive word, has ``shortest``
     characters or more, and changes at least twice between letters and digits or from lower to upper
-    case, as no word of any language does. It is reported if it adds ``least_novelty`` compressed
-    bytes per character to the ``context`` characters on either side.
+    case, as no word of any language does. It is compressed with the ``context`` characters on
+    either side that belong to no candidate, and reported if it adds ``least_entropy_share`` of the
+    bytes that a random string of its alphabet needs.
     """
 
     sensitive_words: Sequence[str] = SENSITIVE_WORDS
@@ -82,7 +93,7 @@ class NoveltyPolicy:
     reach: int = 40
     shortest: int = 16
     context: int = 1024
-    least_novelty: float = 0.8
+    least_entropy_share: float = 0.9
 
 
 def find_secrets(documents: DataFrame, policy: NoveltyPolicy = NoveltyPolicy()) -> DataFrame:
@@ -122,16 +133,41 @@ def _scan(text: str, policy: NoveltyPolicy) -> list[Span]:
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= shortest
     ]
+    candidates = list(_candidates(text, policy))
+    rest, places = _cut_out(text, candidates)
     spans, covered_to = [], 0
-    for kind, start, end in sorted([*known, *_candidates(text, policy)], key=lambda span: span[1]):
+    for kind, start, end in sorted([*known, *candidates], key=lambda span: span[1]):
         if kind != NOVEL or (
-            end > covered_to and novelty(text, start, end, policy) >= policy.least_novelty
+            end > covered_to and _is_random(text[start:end], rest, places[start], policy)
         ):
             spans.append((kind, start, end))
             covered_to = max(covered_to, end)
     return spans
 
 
+def _cut_out(text: str, candidates: list[Span]) -> tuple[str, dict[int, int]]:
+    """The text without its candidates, which would hide each other, and where each start falls."""
+    starts = [start for _, start, _ in candidates]
+    ends = [end for _, _, end in candidates]
+    between = [text[end:start] for end, start in zip([0, *ends], [*starts, len(text)])]
+    return "".join(between), dict(zip(starts, accumulate(map(len, between))))
+
+
+def _is_random(candidate: str, rest: str, place: int, policy: NoveltyPolicy) -> bool:
+    before = rest[max(place - policy.context, 0) : place]
+    alone = before + candidate + rest[place : place + policy.context]
+    added = novelty(alone, len(before), len(before) + len(candidate), policy)
+    return added >= policy.least_entropy_share * _entropy(candidate)
+
+
+def _entropy(candidate: str) -> float:
+    """The bytes per character of a random string of this alphabet. Hex may follow a prefix."""
+    alphabet = sum(size for pattern, size in _CLASS_SIZES.items() if pattern.search(candidate))
+    hex_digits = sum(map(len, _HEX_RUN.findall(candidate)))
+    bits = 4 * hex_digits + math.log2(alphabet) * (len(candidate) - hex_digits)
+    return bits / 8 / len(candidate)
+
+
 def _candidates(text: str, policy: NoveltyPolicy) -> Iterator[Span]:
     """One walk along the text, which skips ahead to each sensitive word."""
     match = _CANDIDATE.search(text)

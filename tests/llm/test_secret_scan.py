@@ -1,9 +1,11 @@
 """Known shapes and compression novelty. Every credential here is made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
 import string
+import textwrap
 
 from tallystar import Tables
 from tallystar.llm.queries import secret_report
@@ -19,6 +21,10 @@ def made_up_key(seed: int, length: int) -> str:
     return "".join(random.Random(seed).choices(string.ascii_letters + string.digits, k=length))
 
 
+def made_up_lines(seed: int, size: int) -> list[str]:
+    return textwrap.wrap(base64.b64encode(random.Random(seed).randbytes(size)).decode(), 64)
+
+
 def known_by_hand(doc_id, text):
     spans = sorted(
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
@@ -73,6 +79,26 @@ def test_a_key_pasted_twice_does_not_hide_itself(documents):
     assert novel_strings(documents, [f"bearer {key} and again bearer {key}"]) == [[key, key]]
 
 
+def test_different_keys_do_not_hide_each_other(documents):
+    lists = [[made_up_key(seed, 40) for seed in range(10)], made_up_lines(1, 1200)]
+    texts = ["\n".join(f"Authorization: Bearer {key}" for key in keys) for keys in lists]
+    assert novel_strings(documents, texts) == lists
+
+
+def test_the_body_of_a_private_key_does_not_hide_its_first_line(documents):
+    lines = made_up_lines(2, 1200)
+    (found,) = novel_strings(documents, ["\n".join(["-----BEGIN PRIVATE KEY-----", *lines])])
+    assert found[:1] == lines[:1]
+
+
+def test_keys_are_held_against_the_entropy_of_their_own_alphabet(documents):
+    noise = random.Random(3).randbytes(80)
+    upper_hex = noise.hex().upper()
+    keys = [upper_hex[:64], upper_hex, f"app_{upper_hex}", base64.b32encode(noise).decode()]
+    keys.append(made_up_key(3, 2000))
+    assert novel_strings(documents, [f"bearer {key}" for key in keys]) == [[key] for key in keys]
+
+
 def test_names_words_and_keys_out_of_context_are_left_alone(documents):
     texts = [
         "auth = DefaultCredentialsProviderFactory()",
