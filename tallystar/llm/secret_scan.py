@@ -66,6 +66,18 @@ IDENTIFIERS = (
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 _CLASS_CHANGE = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])")
+# A line break, also as a string literal spells it, with the next line's indent.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+# The header lines between the BEGIN line of an armored key and its body.
+_ARMOR_HEADERS = re.compile(rf"(?: BLOCK)?-----(?:{_BREAK}[\w-]+: (?:(?!-----)[^\r\n\\])*)+")
+# What goes on a candidate but may be too short to judge: a token's middle, or a block's last line.
+_REMAINDER = re.compile(
+    r"\.[\w-]+(?=\.[\w-]{16})"
+    rf"|{_BREAK}[A-Za-z0-9+/=]+(?=(?:{_BREAK}=\S{{4}})?(?:{_BREAK})?-----END)"
+    rf"""|{_BREAK}(?:[A-Za-z0-9+/]{{2}}[A-Za-z0-9+/=]{{2}})+(?={_BREAK}|["']|\Z)""",
+    re.ASCII,
+)
+_NARROWEST_BLOCK = 60
 _HEX_RUN = re.compile(r"[0-9a-f-]{16,}|[0-9A-F-]{16,}")
 # Each class of characters, and how many of them the alphabet of a key has.
 _CLASS_SIZES = {
@@ -86,6 +98,9 @@ class NoveltyPolicy:
     case, as no word of any language does. It is compressed with the ``context`` characters on
     either side that belong to no candidate, and reported if it adds ``least_entropy_share`` of the
     bytes that a random string of its alphabet needs.
+
+    Each candidate renews the reach, so a dotted token, a wrapped block or a list is followed to its
+    end. A short segment or last line is reported with the candidate before it.
     """
 
     sensitive_words: Sequence[str] = SENSITIVE_WORDS
@@ -140,6 +155,8 @@ def _scan(text: str, policy: NoveltyPolicy) -> list[Span]:
         if kind != NOVEL or (
             end > covered_to and _is_random(text[start:end], rest, places[start], policy)
         ):
+            if kind == NOVEL:
+                end = _end_of_remainder(text, start, end, policy)
             spans.append((kind, start, end))
             covered_to = max(covered_to, end)
     return spans
@@ -170,16 +187,32 @@ def _entropy(candidate: str) -> float:
 
 def _candidates(text: str, policy: NoveltyPolicy) -> Iterator[Span]:
     """One walk along the text, which skips ahead to each sensitive word."""
-    match = _CANDIDATE.search(text)
+    match, reach_to = _CANDIDATE.search(text), 0
     for word in _sensitive(tuple(policy.sensitive_words)).finditer(text):
         if match and match.end() <= word.end():
             match = _CANDIDATE.search(text, word.end())
-        while match and match.start() <= word.end() + policy.reach:
-            if len(match[0]) >= policy.shortest and len(_CLASS_CHANGE.findall(match[0])) >= 2:
+        reach_from = (_ARMOR_HEADERS.match(text, word.end()) or word).end()
+        reach_to = max(reach_to, reach_from + policy.reach)
+        while match and match.start() <= reach_to:
+            if _is_key_like(match[0], policy):
                 yield NOVEL, *match.span()
+                reach_to = max(reach_to, match.end() + policy.reach)
             match = _CANDIDATE.search(text, match.end())
 
 
+def _is_key_like(run: str, policy: NoveltyPolicy) -> bool:
+    return len(run) >= policy.shortest and len(_CLASS_CHANGE.findall(run)) >= 2
+
+
+def _end_of_remainder(text: str, start: int, end: int, policy: NoveltyPolicy) -> int:
+    """Where a reported string ends, with any remainder that is no candidate of its own."""
+    may_go_on = text.startswith(".", end) or end - start >= _NARROWEST_BLOCK
+    remainder = may_go_on and _REMAINDER.match(text, end)
+    if not remainder or any(_is_key_like(run, policy) for run in _CANDIDATE.findall(remainder[0])):
+        return end
+    return remainder.end()
+
+
 @lru_cache(maxsize=4)
 def _sensitive(words: tuple[str, ...]) -> re.Pattern:
     return re.compile("|".join(map(re.escape, words)) or "(?!)", re.ASCII | re.IGNORECASE)

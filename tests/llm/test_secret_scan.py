@@ -7,6 +7,8 @@ import re
 import string
 import textwrap
 
+import pytest
+
 from tallystar import Tables
 from tallystar.llm.queries import secret_report
 from tallystar.llm.secret_scan import find_secrets
@@ -99,6 +101,33 @@ def test_keys_are_held_against_the_entropy_of_their_own_alphabet(documents):
     assert novel_strings(documents, [f"bearer {key}" for key in keys]) == [[key] for key in keys]
 
 
+def test_every_segment_of_a_dotted_token_is_covered(documents):
+    header = base64.b64encode(b'{"alg":"HS256","typ":"JWT"}').decode()
+    payload = base64.b64encode(b'{"sub":"made-up-user","iat":1700000000}').decode()
+    signature = made_up_key(4, 43)
+    texts = [f"Bearer {header}.{middle}.{signature}. Next" for middle in (payload, "e30")]
+    expected = [[header, payload, signature], [f"{header}.e30", signature]]
+    assert novel_strings(documents, texts) == expected
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n"])
+def test_the_whole_body_of_a_private_key_is_covered(documents, line_break):
+    bodies = [made_up_lines(size, size) for size in range(1200, 1248)]
+    headers = ([], ["Comment: made up for this test, and longer than the reach", ""])
+    begin, end = (f"-----{edge} PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    texts = [line_break.join([begin, *headers[n % 2], *body, end]) for n, body in enumerate(bodies)]
+    for body, strings in zip(bodies, novel_strings(documents, texts), strict=True):
+        covered = " ".join(strings)
+        assert all(line in covered for line in body) and covered.endswith(body[-1])
+
+
+def test_a_list_of_keys_is_followed_to_its_end_and_no_further(documents):
+    keys = [made_up_key(seed, 40) for seed in range(300)]
+    listed = "".join(f"  - {key}\n" for key in keys)
+    text = f"credentials:\n{listed}Done\n{'and so on ' * 5}the checksum is {made_up_key(300, 40)}"
+    assert novel_strings(documents, [text]) == [keys]
+
+
 def test_names_words_and_keys_out_of_context_are_left_alone(documents):
     texts = [
         "auth = DefaultCredentialsProviderFactory()",
