@@ -1,7 +1,8 @@
 """Best-fit packing of documents into training sequences, by exact complements.
 
 Pieces are dealt into shards of bounded size, by hash or along a given order, and each shard is
-packed on its own. That takes one shuffle, and costs about one partly filled sequence per shard.
+packed on its own. What the shards leave partly filled is then packed together, so that they do not
+cost a sequence each.
 
 Documents have ``doc_id`` and ``text``. A null or empty text is just the end id. A document is cut
 only if it is longer than a sequence. Every row is packed, so repeated rows are packed as often as
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +34,17 @@ from tallystar.llm.workers import (
     offsets_of,
     text_slices,
 )
+from tallystar.session import materialize
 
 TOKENS_PER_SHARD = 1 << 25
+PIECES_PER_SHARD = 1 << 18
+RANGES_PER_CHAIN = 256
 PIECES_PER_BATCH = 1024
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE_SCHEMA = "sequence_id long, offset long"
+# The room left in a piece's sequence, and the last and emptiest sequence of its shard.
+_MARKS = ("_room", "_last_id")
+_MARK_SCHEMA = "_room long, _last_id long"
 
 
 def count_shards(
@@ -60,13 +67,23 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
 def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there. Further columns ride along.
 
+    The pieces of unfilled sequences are packed again in ever fewer shards, and at last in one.
     Within a partition, rows come in order of sequence and offset, ready to be written.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    schema = f"{pieces.schema.toNullable().toDDL()}, {_PLACE_SCHEMA}"
-    shard = F.pmod(F.xxhash64("*"), F.lit(shards))
-    sharded = pieces.withColumn("sequence_id", F.shiftleft(shard, 32))
-    return map_groups(sharded, ["sequence_id"], partial(_pack_shard, capacity), schema)
+    schema = f"{pieces.schema.toNullable().toDDL()}, {_PLACE_SCHEMA}, {_MARK_SCHEMA}"
+    numbers = range(shards)
+    sharded = _dealt(pieces, "*", numbers)
+    packed = map_groups(sharded, ["_first_id"], partial(_pack_shard, capacity), schema)
+    settled = []
+    while len(numbers) > 1:
+        packed = materialize(packed)
+        loose, fewer = _left_to_pack(packed, len(numbers))
+        settled.append(packed.where(~loose))
+        numbers = range(numbers.stop, numbers.stop + fewer)
+        sharded = _dealt(packed.where(loose), "sequence_id", numbers)
+        packed = map_groups(sharded, ["_first_id"], partial(_repack_shard, capacity), schema)
+    return reduce(DataFrame.unionByName, [*settled, packed]).drop(*_MARKS)
 
 
 def pack_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
@@ -84,17 +101,36 @@ def pack_in_order(
 ) -> DataFrame:
     """As ``pack_documents``, but each shard is a stretch of ``order``, such as a curriculum.
 
-    Documents move only within their shard, and ``sequence_id`` rises from one shard to the next.
+    Documents move only within their shard, or into the last sequence of the one before it to fill
+    that up. ``sequence_id`` rises from one shard to the next, and rows come in that order.
     """
+    ranges = count_shards(documents, capacity, tokens_per_shard)
     keys = ("place", "tie_break")
     ordered = (
         _texts(documents, order.alias("place"))
         .withColumn("tie_break", F.xxhash64("doc_id", "text"))
-        .repartitionByRange(count_shards(documents, capacity, tokens_per_shard), *keys)
+        .repartitionByRange(ranges, *keys)
         .sortWithinPartitions(*keys)
     )
     pack = partial(_pack_range, vocabulary, capacity, tokens_per_shard)
-    return map_partitions(ordered.drop(*keys), pack, f"{PIECE_SCHEMA}, {_PLACE_SCHEMA}")
+    schema = f"{PIECE_SCHEMA}, {_PLACE_SCHEMA}, {_MARK_SCHEMA}"
+    packed = map_partitions(ordered.drop(*keys), pack, schema)
+    if ranges == 1:
+        return packed.drop(*_MARKS)
+
+    packed = materialize(packed)
+    # Two sequences hold enough to fill any gap, so no piece has to pass a whole shard.
+    at_end = F.col("sequence_id") >= F.col("_last_id") - 1
+    number = F.shiftright("sequence_id", 32).cast("int")
+    ends = packed.where(at_end).withColumn("_chain", F.floor(number / RANGES_PER_CHAIN))
+    chained = map_groups(ends, ["_chain"], partial(_chain_ends, capacity), schema)
+    return (
+        packed.where(~at_end)
+        .unionByName(chained)
+        .drop(*_MARKS)
+        .repartitionById(ranges, number)
+        .sortWithinPartitions("sequence_id", "offset")
+    )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -135,9 +171,62 @@ def _cut(vocabulary: Vocabulary, capacity: int, batch: pa.RecordBatch) -> pa.Rec
     )
 
 
+def _dealt(pieces: DataFrame, by: str, numbers: range) -> DataFrame:
+    """Add the first sequence id of each piece's shard, which is one of ``numbers``."""
+    shard = F.pmod(F.xxhash64(by), F.lit(len(numbers))) + numbers.start
+    return pieces.withColumn("_first_id", F.shiftleft(shard, 32))
+
+
+def _left_to_pack(packed: DataFrame, shards: int) -> tuple[Column, int]:
+    """Which pieces are packed again, and in how many shards: half as many as before at most.
+
+    Unfilled sequences that need more than that have gaps for which there are too few short pieces,
+    and would come back as they are. Then the emptiest sequence of each shard goes on.
+    """
+    half = math.ceil(shards / 2)
+    unfilled = F.col("_room") > 0
+    for loose in (unfilled, unfilled & (F.col("sequence_id") == F.col("_last_id"))):
+        pieces, tokens = packed.where(loose).agg(F.count("*"), F.sum("length")).first()
+        needed = math.ceil(max(pieces / PIECES_PER_SHARD, (tokens or 1) / TOKENS_PER_SHARD))
+        if needed <= half:
+            break
+    return loose, min(needed, half)
+
+
 def _pack_shard(capacity: int, pieces: pa.Table) -> pa.Table:
-    """``sequence_id`` arrives as the shard's first id."""
-    return _packed(pieces.drop_columns("sequence_id"), capacity, pieces["sequence_id"][0].as_py())
+    return _packed(pieces.drop_columns("_first_id"), capacity, pieces["_first_id"][0].as_py())
+
+
+def _repack_shard(capacity: int, placed: pa.Table) -> pa.Table:
+    return _repacked(placed.drop_columns("_first_id"), capacity, placed["_first_id"][0].as_py())
+
+
+def _chain_ends(capacity: int, ends: pa.Table) -> pa.Table:
+    """Fill each shard's last sequence from the end of the next, and pack what is left of that."""
+    ends = ends.drop_columns("_chain")
+    ends = ends.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    _, starts, rows = np.unique(ends["_last_id"].to_numpy(), return_index=True, return_counts=True)
+    chained, open_id, room = [], 0, 0
+    for end in map(ends.slice, starts, rows):
+        lengths = end["length"].to_numpy()
+        moving = _best_filling(lengths, room)
+        bounds = capacity - room + offsets_of(lengths[moving])
+        room = capacity - int(bounds[-1])
+        chained.append(_placed(_unplaced(end.filter(moving)), open_id, bounds[:-1], room, open_id))
+        if not moving.all():
+            rest = _repacked(end.filter(~moving), capacity, end["sequence_id"][0].as_py())
+            open_id, room = rest["sequence_id"][-1].as_py(), rest["_room"][-1].as_py()
+            chained.append(rest)
+    return pa.concat_tables(chained)
+
+
+def _best_filling(lengths: np.ndarray, room: int) -> np.ndarray:
+    """Which lengths to put into ``room``: those of the fullest bin of that size."""
+    chosen = lengths <= room
+    if chosen.any():
+        bins, _ = pack_lengths(lengths[chosen], room)
+        chosen[chosen] = bins == np.bincount(bins, lengths[chosen]).argmax()
+    return chosen
 
 
 def _pack_range(
@@ -166,11 +255,43 @@ def _gathered(pieces: Iterator[pa.RecordBatch], tokens_per_shard: int) -> Iterat
 
 def _packed(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:
     """Sorting first makes a retried task agree with the one it replaces."""
-    order = pc.sort_indices(pieces, [(name, "ascending") for name in pieces.column_names])
-    numbers, offsets = pack_lengths(pieces["length"].take(order).to_numpy(), capacity)
-    placed = np.lexsort((offsets, numbers))
-    return (
-        pieces.take(order.take(placed))
-        .append_column("sequence_id", pa.array(first_id + numbers[placed]))
-        .append_column("offset", pa.array(offsets[placed]))
-    )
+    order = _sorted_rows(pieces)
+    bins, _ = pack_lengths(pieces["length"].take(order).to_numpy(), capacity)
+    return _laid_out(pieces, order, bins, capacity, first_id)
+
+
+def _repacked(placed: pa.Table, capacity: int, first_id: int) -> pa.Table:
+    """As ``_packed``, but the pieces stay together as they were if that takes fewer sequences."""
+    order = _sorted_rows(placed)
+    new, _ = pack_lengths(placed["length"].take(order).to_numpy(), capacity)
+    _, old = np.unique(placed["sequence_id"].take(order).to_numpy(), return_inverse=True)
+    return _laid_out(_unplaced(placed), order, min(new, old, key=np.max), capacity, first_id)
+
+
+def _sorted_rows(pieces: pa.Table) -> pa.Array:
+    return pc.sort_indices(pieces, [(name, "ascending") for name in pieces.column_names])
+
+
+def _laid_out(
+    pieces: pa.Table, order: pa.Array, bins: np.ndarray, capacity: int, first_id: int
+) -> pa.Table:
+    """Make a sequence of each bin, the fullest first. ``bins`` go with the rows in ``order``."""
+    lengths = pieces["length"].take(order).to_numpy()
+    fills = np.bincount(bins, lengths).astype(np.int64)
+    fullest = np.argsort(-fills, kind="stable")
+    numbers, fills = np.argsort(fullest)[bins], fills[fullest]
+    rows = np.argsort(numbers, kind="stable")
+    numbers = numbers[rows]
+    offsets = offsets_of(lengths[rows])[:-1] - offsets_of(fills)[numbers]
+    ids = first_id + numbers
+    return _placed(pieces.take(order.take(rows)), ids, offsets, capacity - fills[numbers], ids[-1])
+
+
+def _placed(pieces: pa.Table, *columns: np.ndarray | int) -> pa.Table:
+    for name, values in zip(("sequence_id", "offset", *_MARKS), columns, strict=True):
+        pieces = pieces.append_column(name, pa.array(np.full(len(pieces), values, np.int64)))
+    return pieces
+
+
+def _unplaced(placed: pa.Table) -> pa.Table:
+    return placed.drop_columns(["sequence_id", "offset", *_MARKS])

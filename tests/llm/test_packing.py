@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallystar.llm import packing
 from tallystar.llm.bins import ComplementIndex, best_fit, pack_lengths
 from tallystar.llm.packing import (
     assemble_sequences,
@@ -95,5 +96,28 @@ def test_packing_in_order_moves_documents_only_within_a_stretch(documents, vocab
     assert max(abs(1999 - doc_id - place) for place, doc_id in enumerate(seen)) < 300
 
 
+@pytest.mark.parametrize("length, pieces_per_shard", [(8, 10_000), (8, 100), (10, 100), (128, 100)])
+def test_what_shards_leave_unfilled_is_packed_together(
+    spark, monkeypatch, length, pieces_per_shard
+):
+    monkeypatch.setattr(packing, "PIECES_PER_SHARD", pieces_per_shard)
+    pieces = spark.range(2400).withColumn("length", F.lit(length).cast("long"))
+    rows = rows_of(pack_pieces(pieces, 128, 40), "sequence_id", "offset", "length", "id")
+    assert sorted(row[3] for row in rows) == list(range(2400))
+    assert count_gapless([row[:3] for row in rows], 128) == 2400 // (128 // length)
+
+
+def test_packing_in_order_fills_the_end_of_a_stretch_from_the_next(documents, vocabulary, encode):
+    texts = [prose(n, 1 + n % 9) for n in range(2000)]
+    given = documents(*enumerate(texts))
+    rows = pack_in_order(given, F.col("doc_id"), vocabulary, 128, 100 * 128).collect()
+    expected = [(n, np.array(encode(text), "<u4").tobytes()) for n, text in enumerate(texts)]
+    assert sorted((row.doc_id, row.ids) for row in rows) == expected
+    places = [(row.sequence_id, row.offset, row.length) for row in rows]
+    assert places == sorted(places)
+    assert max(abs(row.doc_id - place) for place, row in enumerate(rows)) < 150
+    assert count_gapless(places, 128) <= math.ceil(sum(row.length for row in rows) / 128) + 1
+
+
 def test_no_documents_give_no_pieces(documents, vocabulary):
     assert not rows_of(pack_documents(documents(), vocabulary, 64))
