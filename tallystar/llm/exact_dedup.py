@@ -213,11 +213,14 @@ def _filter_of(state: pa.Table) -> CuckooFilter:
 
 
 def _update_shard(sign: int, tallies: pa.Table, state: pa.Table) -> pa.Table:
+    """One copy of each key goes ahead, so that the others of its step meet it in the filter."""
     shard = _Shard(state)
     for first in range(0, len(tallies), KEYS_PER_STEP):
         step = tallies.slice(first, KEYS_PER_STEP)
         keys, places = np.unique(step["key"].to_numpy(), return_inverse=True)
-        shard.apply(keys, sign * np.bincount(places, step["copies"].to_numpy()).astype(np.int64))
+        further = np.bincount(places, step["copies"].to_numpy()).astype(np.int64) - 1
+        shard.apply(keys, np.full(len(keys), sign))
+        shard.apply(keys[further > 0], sign * further[further > 0])
     return pa.table(
         {
             "shard": (tallies if len(tallies) else state)["shard"][:1],

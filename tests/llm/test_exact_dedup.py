@@ -3,9 +3,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.llm import exact_dedup
 from tallystar.llm.cuckoo import CuckooFilter
 from tallystar.llm.exact_dedup import DigestIndex, drop_exact_copies, find_exact_copies
 from tallystar.llm.queries import exact_copies
@@ -41,6 +43,21 @@ def test_the_filter_grows_forgets_and_never_misses_a_live_key():
     assert cuckoo.hits(live[60_000:]).all() and np.count_nonzero(cuckoo.slots) == 40_000
 
 
+def test_repeats_hit_the_filter_even_in_a_small_shard(monkeypatch):
+    hit, probe = [], CuckooFilter.hits
+
+    def recorded(cuckoo, keys):
+        found = probe(cuckoo, keys)
+        hit.extend(keys[found])
+        return found
+
+    monkeypatch.setattr(CuckooFilter, "hits", recorded)
+    tallies = pa.table({"key": [7, 8, 9, 7], "copies": [1, 1, 3, 1], "shard": [0] * 4})
+    (state,) = exact_dedup._update_shard(1, tallies, pa.table({})).to_pylist()
+    assert hit == [7, 9]
+    assert (state["keys"], state["copies"]) == ([7, 8, 9], [2, 1, 3])
+
+
 def test_the_sample_matches_sql(spark, sample_folder):
     assert_matches_sql(exact_copies(spark, sample_folder), sample_folder, EXACT_COPIES)
 
