@@ -1,4 +1,4 @@
-"""Proof, by running the joins, that a model has exactly as many rows as its fact."""
+"""Proof, by running the joins, that a model has exactly the rows of its fact."""
 
 from __future__ import annotations
 
@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.audits.joined import joined_counts
+from tallystar.audits.joined import RowCounter
 from tallystar.functions.calendar import TimeWindow
 from tallystar.functions.names import text
 from tallystar.operators.combine import drill_across
 from tallystar.operators.frames import stack
 from tallystar.plans.model import Model
+from tallystar.session import run_side_by_side
 from tallystar.sources.tables import Tables
 
 
@@ -22,18 +23,23 @@ def row_identity(
     """Count each model's rows before and after all of its joins, children included.
 
     Every edge is joined whether or not a field uses it, and every match counts: overlapping
-    windows and repeated lookup keys show up as ``extra_rows``. Use a closed ``window`` on
-    tables that are still growing. The base count reads one column at most, apart from the joins
-    that it vouches for. A missing table is an error.
+    windows and repeated lookup keys show up as ``extra_rows``. A model has ``passed`` if there are
+    none and the checksums of its row identities agree, so a lost row cannot hide behind a doubled
+    one. Use a closed ``window`` on tables that are still growing. A missing table is an error.
     """
-
-    def joined_rows(label: str, model: Model) -> DataFrame:
-        counts = joined_counts(tables, model, window, evidence=False)
-        return counts.selectExpr(f"{text(label)} AS model", "joined_rows")
-
-    joined = stack(joined_rows(label, model) for label, model in models.items())
-    return drill_across([_base_rows(tables, models, window), joined], ["model"]).selectExpr(
-        "*", "joined_rows - base_rows AS extra_rows", "joined_rows = base_rows AS passed"
+    counter = RowCounter(tables, window)
+
+    def counts(label: str) -> list[DataFrame]:
+        sides = (counter.base(models[label]), counter.joined(models[label]))
+        return [side.selectExpr(f"{text(label)} AS model", "*") for side in sides]
+
+    before_and_after = zip(*run_side_by_side(tables.spark, counts, models, at_once=8))
+    return drill_across(list(map(stack, before_and_after)), ["model"]).selectExpr(
+        "model",
+        "base_rows",
+        "joined_rows",
+        "joined_rows - base_rows AS extra_rows",
+        "joined_rows = base_rows AND joined_checksum = base_checksum AS passed",
     )
 
 
@@ -54,14 +60,11 @@ def grouped_identity(
             f"coalesce(sum(IF({group.name} IS NULL, 0, {count.name})), 0) AS resolved_rows",
         )
 
-    base = _base_rows(tables, {model.name: model for model, _ in groupings}, window)
+    facts = {model.name: model.fact(tables, window) for model, _ in groupings}
+    base = stack(
+        fact.selectExpr(f"{text(name)} AS model", "count(*) AS base_rows")
+        for name, fact in facts.items()
+    )
     grouped = stack(grouped_rows(model, dimension) for model, dimension in groupings)
     compared = drill_across([base, grouped], ["model"])
     return compared.withColumn("passed", F.expr("grouped_rows = base_rows"))
-
-
-def _base_rows(tables: Tables, models: Mapping[str, Model], window: TimeWindow | None) -> DataFrame:
-    return stack(
-        model.fact(tables, window).selectExpr(f"{text(label)} AS model", "count(*) AS base_rows")
-        for label, model in models.items()
-    )

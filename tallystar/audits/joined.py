@@ -1,18 +1,22 @@
-"""One pass through all of a model's joins that counts its rows and every link of every chain.
+"""One pass through a model's own joins that counts and checksums its rows, link by link.
 
-Each join really runs, so a row that it loses or repeats shows. But where a dimension may offer
-several rows for one key, the number of them is carried in place of the rows themselves, so a broken
-edge costs no more than a sound one and does not distort the evidence of the others.
+The plan is the one that answers the model's queries, with its price join, its broadcasts and its
+bypass, so a row that any of them loses or repeats shows. Two things are added to count every match.
+Beside an interval join, which picks one window, stands a lookup of how many were open. And a lookup
+table that repeats keys, and so is broken anyway, is folded to one row per key with the number of
+its ``copies``, so that it cannot blow up the audit or distort the evidence of the other edges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from tallystar.functions.calendar import TimeWindow
+from tallystar.functions.checksums import checksum, row_hash
 from tallystar.functions.names import prefixed, text
 from tallystar.operators.frames import summarize
 from tallystar.operators.history import greatest_rows
@@ -44,63 +48,85 @@ class _Link:
         return f"struct({', '.join(f'{value} AS {name}' for name, value in counts.items())})"
 
 
-def joined_counts(
-    tables: Tables, model: Model, window: TimeWindow | None, evidence: bool
-) -> DataFrame:
-    """One row: the ``joined_rows`` if every match counts, and with ``evidence`` the ``links``.
-
-    A link has its ``path``, the ``reached_rows`` that got as far as the step before it, the
-    ``keyed_rows`` and ``matched_rows`` among those, and the ``max_matches`` of any row.
-    """
-    links = list(_links(tables, model.edges))
-    weight = " * ".join(["1L", *(f"greatest({link.matches}, 1)" for link in links)])
-    counts = [f"nvl(sum({weight}), 0) AS joined_rows"]
-    if evidence:
-        counts.append(f"array({', '.join(link.evidence() for link in links)}) AS links")
-    counting = replace(model, edges=tuple(_counting(tables, model.edges)))
-    return counting.joined(tables, counts, window).selectExpr(*counts)
-
-
-def _counting(tables: Tables, edges: Sequence[Edge]) -> Iterator[Edge]:
-    """The edges with their counts of matches. Only keys are shuffled, so none is bypassed."""
-    feeding = [feeder for edge in edges for feeder in feeders(edge, edges)]
-    for edge in edges:
-        rows, keys = edge.dimension(tables), list(edge.keys)
-        is_read = bool(edge.children) or edge in feeding
-        if isinstance(edge, Interval):
-            options = {"source": _fixed(window_depth(rows, keys, edge.start, edge.end))}
-            options |= {"at": edge.at, "when": edge.when}
-            yield PointInTime(f"{edge.name}_open", edge.table, edge.on, **options)
-            if not is_read:
-                continue
-        elif isinstance(edge, Lookup) and is_read:
-            rows = greatest_rows(rows, keys, count_as="copies")
-        elif isinstance(edge, Lookup):
-            rows = summarize(rows, keys, copies="count(*)")
-        children = tuple(_counting(tables, edge.children))
-        yield replace(edge, source=_fixed(rows), children=children, keyed_share=1.0)
+class RowCounter:
+    """Counts the rows of models within one ``window``, before and after their joins."""
+
+    def __init__(self, tables: Tables, window: TimeWindow | None = None):
+        self.tables, self.window = tables, window
+        self._repeats_keys = cache(partial(_repeats_keys, tables))
+
+    def base(self, model: Model) -> DataFrame:
+        """One row: the fact's ``base_rows`` and ``base_checksum``, from a scan of its own."""
+        fact = model.fact(self.tables, self.window)
+        return fact.selectExpr("count(*) AS base_rows", f"{self._checksum(model)} AS base_checksum")
+
+    def joined(self, model: Model, evidence: bool = False) -> DataFrame:
+        """One row: ``joined_rows`` if every match counts, and the plan's ``joined_checksum``.
+
+        ``evidence`` adds the ``links``. Each has its ``path``, the ``reached_rows`` that got as far
+        as the step before it, the ``keyed_rows`` and ``matched_rows`` among those, and the
+        ``max_matches`` of any row.
+        """
+        links = list(self._links(model.edges))
+        weight = " * ".join(["1L", *(f"greatest({link.matches}, 1)" for link in links)])
+        counts = [f"nvl(sum({weight}), 0) AS joined_rows"]
+        counts.append(f"{self._checksum(model)} AS joined_checksum")
+        if evidence:
+            counts.append(f"array({', '.join(link.evidence() for link in links)}) AS links")
+        counting = replace(model, edges=tuple(self._counting(model.edges)))
+        return counting.fully_joined(self.tables, self.window, counts).selectExpr(*counts)
+
+    def _checksum(self, model: Model) -> str:
+        fact = self.tables[model.name]
+        return checksum(row_hash(fact, model.identity(fact)))
+
+    def _is_broken(self, edge: Edge) -> bool:
+        keys = tuple(edge.keys)
+        return isinstance(edge, Lookup) and self._repeats_keys(edge.table, keys, edge.source)
+
+    def _counting(self, edges: Sequence[Edge]) -> Iterator[Edge]:
+        for edge in edges:
+            rows, keys = edge.dimension(self.tables), list(edge.keys)
+            if isinstance(edge, Interval):
+                options = {"source": _fixed(window_depth(rows, keys, edge.start, edge.end))}
+                options |= {"at": edge.at, "when": edge.when}
+                yield PointInTime(f"{edge.name}_open", edge.table, edge.on, **options)
+            elif self._is_broken(edge):
+                edge = replace(edge, source=_fixed(greatest_rows(rows, keys, count_as="copies")))
+            yield replace(edge, children=tuple(self._counting(edge.children)))
+
+    def _links(
+        self, edges: Sequence[Edge], parent: Edge | None = None, prefix: str = ""
+    ) -> Iterator[_Link]:
+        siblings = (edge.name for edge in edges)
+        visible = {*parent.dimension(self.tables).columns, *siblings} if parent else set()
+
+        def found(edge: Edge) -> str:
+            return f"{prefix}{edge.name}.{edge.row_key[0]} IS NOT NULL"
+
+        for edge in edges:
+            path = prefix + edge.name
+            steps = [f"{prefix}{parent.row_key[0]} IS NOT NULL" if parent else "true"]
+            offered = f"{path}.copies" if self._is_broken(edge) else "1L"
+            if isinstance(edge, Interval):
+                offered = f"{path}_open.depth"
+            yield _Link(
+                path,
+                reached=" AND ".join([*steps, *map(found, feeders(edge, edges))]),
+                keyed=prefixed(can_match(edge.on, edge.when), prefix, visible),
+                matches=f"IF({found(edge)}, {offered}, 0L)",
+            )
+            yield from self._links(edge.children, edge, f"{path}.")
+
+
+def _repeats_keys(
+    tables: Tables, table: str, keys: tuple[str, ...], source: Transform | None
+) -> bool:
+    """Only hashes are shuffled. If two keys share one, a sound table is folded, to no effect."""
+    rows = (source(tables[table]) if source else tables[table]).dropna(subset=keys)
+    uses = summarize(rows, [f"{row_hash(rows, keys)} AS key"], copies="count(*)")
+    return not uses.where("copies > 1").isEmpty()
 
 
 def _fixed(rows: DataFrame) -> Transform:
     return lambda table: rows
-
-
-def _links(
-    tables: Tables, edges: Sequence[Edge], parent: Edge | None = None, prefix: str = ""
-) -> Iterator[_Link]:
-    visible = {*parent.dimension(tables).columns, *(e.name for e in edges)} if parent else set()
-
-    def found(edge: Edge) -> str:
-        return f"{prefix}{edge.name}.{edge.row_key[0]} IS NOT NULL"
-
-    for edge in edges:
-        path = prefix + edge.name
-        steps = [f"{prefix}{parent.row_key[0]} IS NOT NULL" if parent else "true"]
-        counted = {Lookup: f"{path}.copies", Interval: f"{path}_open.depth"}.get(type(edge))
-        yield _Link(
-            path,
-            reached=" AND ".join([*steps, *map(found, feeders(edge, edges))]),
-            keyed=prefixed(can_match(edge.on, edge.when), prefix, visible),
-            matches=f"nvl({counted}, 0L)" if counted else f"IF({found(edge)}, 1L, 0L)",
-        )
-        yield from _links(tables, edge.children, edge, f"{path}.")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallystar.audits.joined import joined_counts
+from tallystar.audits.joined import RowCounter
+from tallystar.audits.steps import trace_joins
 from tallystar.functions.calendar import TimeWindow
 from tallystar.operators.frames import literal_rows
 from tallystar.plans.edges import Edge, feeders, walk
@@ -30,7 +32,8 @@ def validate_models(
 ) -> DataFrame:
     """One row for every edge of every model, children included, or one with a null edge.
 
-    ``passed`` is the model's verdict: its joins together neither add nor drop a row. The other
+    ``passed`` is the model's verdict: no edge matches twice, and by count and checksum its joins
+    give back each fact row once. If they do not, ``error`` names the steps at fault. The other
     columns are the edge's own evidence from that same pass, where a ``status`` of "invalid" points
     to a join that keeps every row only because it never matches.
 
@@ -38,27 +41,33 @@ def validate_models(
     with the reason in ``error``, and is never passed. It fails its model unless the model calls it
     optional, in which case just its own ``passed`` is null. No model stops another.
     """
-    reports = run_side_by_side(tables.spark, lambda m: _report(tables, m, window), models, at_once)
+    report = partial(_report, RowCounter(tables, window))
+    reports = run_side_by_side(tables.spark, report, models, at_once)
     return literal_rows(tables.spark, (row for rows in reports for row in rows), REPORT_SCHEMA)
 
 
-def _report(tables: Tables, model: Model, window: TimeWindow | None) -> list[dict]:
-    declared = dict(walk(model.edges))
+def _report(counter: RowCounter, model: Model) -> list[dict]:
+    tables, declared = counter.tables, dict(walk(model.edges))
     verdict, evidence, faults = {"model": model.name, "passed": False}, {}, {}
     if fault := _fault(tables, model.name):
         verdict["error"], faults = fault, dict.fromkeys(declared, fault)
     else:
         checked = replace(model, edges=_checkable(tables, model.edges, faults))
-        counts = joined_counts(tables, checked, window, evidence=True).first()
+        counts = counter.joined(checked, evidence=True).first()
         evidence = {link.path: _evidence(link.asDict()) for link in counts.links}
-        base = model.fact(tables, window).count()
+        base, base_checksum = counter.base(model).first()
+        intact = counts.joined_checksum == base_checksum
         complete = all(path.partition(".")[0] in model.optional_edges for path in faults)
         verdict |= {
             "base_rows": base,
             "joined_rows": counts.joined_rows,
             "extra_rows": counts.joined_rows - base,
-            "passed": complete and counts.joined_rows == base,
+            "passed": complete and intact and counts.joined_rows == base,
         }
+        if not intact:
+            steps = trace_joins(tables, checked, counter.window)
+            culprits = ", ".join(step.step for step in steps if not step.passed)
+            verdict["error"] = f"rows are lost or repeated by: {culprits or 'a changing source'}"
     for path, fault in faults.items():
         passed = None if verdict["passed"] else False
         evidence[path] = {"status": NOT_CHECKED, "error": fault, "passed": passed}

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
-from functools import partial, reduce
+from functools import partial
 from math import prod
 
 from pyspark.sql import DataFrame
@@ -210,12 +210,17 @@ class Interval(Edge):
         return TimeSlices.find(dimension, list(self.keys), self.start)
 
 
+# Applies an edge's join to the rows that reach it, and may watch them on their way.
+Around = Callable[[Edge, Transform, DataFrame], DataFrame]
+
+
 def star_join(
     fact: DataFrame,
     edges: Sequence[Edge],
     tables: Tables,
     expressions: Iterable[str],
     spread_by: str | None = None,
+    around: Around | None = None,
 ) -> DataFrame:
     """Join just the edges, children and columns that ``expressions`` mention.
 
@@ -245,7 +250,10 @@ def star_join(
             large.append(edge)
 
     def joined(rows: DataFrame, some: Iterable[Edge]) -> DataFrame:
-        return reduce(lambda left, edge: joins.pop(edge.name)(left), some, rows)
+        for edge in some:
+            join = joins.pop(edge.name)
+            rows = around(edge, join, rows) if around else join(rows)
+        return rows
 
     chosen = [edge for edge, _ in used]
     if bypassed := _worth_bypassing([edge for edge in large if not feeders(edge, chosen)]):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.functions.names import names_in, quoted, text, without_literals
-from tallystar.plans.edges import Edge, columns_read, star_join
+from tallystar.plans.edges import Around, Edge, columns_read, star_join, walk
 from tallystar.plans.fields import Dimension, Field, Measure
 from tallystar.sources.tables import Tables
 
@@ -113,9 +113,12 @@ class Model:
         known = {dimension.name: dimension for dimension in (*self.dimensions, *groups)}
         filtered = {} if where is None else _mentioned(where, known.values())
         expressions = [*(chosen.expression for chosen in groups + values), *filtered.values()]
-        rows = self.joined(tables, expressions, window)
-        if where is not None:
-            rows = _keep_rows(rows, where, filtered)
+
+        def selection(source: Tables) -> DataFrame:
+            joined = self.joined(source, expressions, window)
+            return joined if where is None else _keep_rows(joined, where, filtered)
+
+        rows = tables.filtered(self.name, selection)
         return present(_aggregate(rows, groups, values), groups + values, order_by, labels)
 
     def panels(self, tables: Tables, panels: Mapping[str, Panel]) -> DataFrame:
@@ -192,9 +195,26 @@ class Model:
 
     def prejoin(self, tables: Tables) -> DataFrame:
         """The fact with everything joined that any field or detail reads, for storing."""
-        fields = (*self.dimensions, *self.measures)
-        wanted = [*(member.expression for member in fields), *self.details.values()]
-        return self.joined(tables, [value for value in wanted if self.can_read(tables, value)])
+        return self.joined(tables, self._readable(tables))
+
+    def fully_joined(
+        self,
+        tables: Tables,
+        window: TimeWindow | None = None,
+        expressions: Iterable[str] = (),
+        around: Around | None = None,
+    ) -> DataFrame:
+        """The fact after every join, used by a field or not, planned as a query of all fields is.
+
+        ``expressions`` may read further columns of the dimensions.
+        """
+        links = (f"{path}.{edge.row_key[0]}" for path, edge in walk(self.edges))
+        return self.joined(tables, [*self._readable(tables, *links), *expressions], window, around)
+
+    def identity(self, fact: DataFrame) -> list[str]:
+        """The columns that tell the rows of ``fact`` apart: its time and grain, or else all."""
+        declared = list(dict.fromkeys((self.time, *self.grain)))
+        return declared if self.grain and set(declared) <= set(fact.columns) else fact.columns
 
     def prejoined(self) -> Model:
         """This model for a fact that ``prejoin`` has produced: the same fields, with no join."""
@@ -210,12 +230,16 @@ class Model:
         return fact.where(window.holds(self.time)) if window else fact
 
     def joined(
-        self, tables: Tables, expressions: Iterable[str], window: TimeWindow | None = None
+        self,
+        tables: Tables,
+        expressions: Iterable[str],
+        window: TimeWindow | None = None,
+        around: Around | None = None,
     ) -> DataFrame:
         """The fact with a struct column for each edge that ``expressions`` use."""
         fact = self.fact(tables, window)
         spread_by = self.time if self.time in fact.columns else None
-        return star_join(fact, self.edges, tables, expressions, spread_by)
+        return star_join(fact, self.edges, tables, expressions, spread_by, around)
 
     def narrowed(self, fact: DataFrame, names: Sequence[str]) -> DataFrame:
         """``fact`` with only the columns that the named columns, details or fields depend on.
@@ -232,6 +256,11 @@ class Model:
         used = columns_read(self.edges, names_in([expression])) & set(self.optional_edges)
         return all(edge.table in tables for edge in self.edges if edge.name in used)
 
+    def _readable(self, tables: Tables, *others: str) -> list[str]:
+        fields = (member.expression for member in (*self.dimensions, *self.measures))
+        wanted = (*fields, *self.details.values(), *others)
+        return [value for value in wanted if self.can_read(tables, value)]
+
 
 def find_field[Kind: Field](name: str | Kind, fields: Sequence[Kind], role: str) -> Kind:
     """The field with this name or label. A field object stands for itself."""

@@ -12,7 +12,9 @@ from tallystar.audits.discovery import candidate_foreign_keys, orphan_causes
 from tallystar.audits.evidence import Relationship, edge_evidence, parent_load, relationships
 from tallystar.audits.identity import grouped_identity, row_identity
 from tallystar.audits.ledger import write_ledger
+from tallystar.audits.reconcile import reconcile_models
 from tallystar.audits.release import validate_models
+from tallystar.audits.steps import join_steps
 from tallystar.functions.calendar import TimeWindow
 from tallystar.models import CORE_MODELS, MODELS, billing, shared
 from tallystar.models.compute import NODE, NODE_TIMELINE, QUERY_HISTORY
@@ -200,6 +202,25 @@ def row_identity_audit(
     return row_identity(open_tables(spark, source), models, window)
 
 
+def join_step_audit(
+    spark: SparkSession, source: Source, window: TimeWindow | None = None
+) -> DataFrame:
+    """Whether each single join of the core models gives back the very rows that reach it."""
+    steps = join_steps(open_tables(spark, source), CORE_MODELS, window)
+    return steps.selectExpr("model", "step", "rows_out - rows_in AS extra_rows", "passed")
+
+
+def daily_row_reconciliation(
+    spark: SparkSession,
+    source: Source,
+    folder: str | None = None,
+    window: TimeWindow | None = None,
+) -> DataFrame:
+    """The rows that the core models' joins lose or double, by day; ``folder`` gets each of them."""
+    folder = folder or fresh_folder(spark, "row-differences")
+    return reconcile_models(open_tables(spark, source), CORE_MODELS, folder, window)
+
+
 def grouped_identity_audit(
     spark: SparkSession, source: Source, window: TimeWindow | None = None
 ) -> DataFrame:

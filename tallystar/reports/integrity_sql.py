@@ -221,6 +221,25 @@ ROW_IDENTITY_SUMMER_2026 = _union(
     for model, (fact, joins) in _MODEL_JOINS.items()
 )
 
+JOIN_STEP_AUDIT = _union(
+    f"""SELECT '{fact}' AS model, unnest({["(routing)", "workspace", *steps.split()]}) AS step,
+               0 AS extra_rows, true AS passed"""
+    for fact, steps in {
+        "billing_usage": "price cluster warehouse pool job pipeline served",
+        "job_run_timeline": "job",
+        "node_timeline": "cluster node",
+        "query_history": "warehouse cluster",
+        "column_lineage": "query",
+    }.items()
+)
+
+DAILY_ROW_RECONCILIATION = _union(
+    f"""SELECT '{fact}' AS model, seen::DATE AS activity_date, count(*) AS base_rows,
+               count(*) AS joined_rows, 0 AS lost_rows, 0 AS surplus_rows, true AS passed
+        FROM {rows} GROUP BY activity_date"""
+    for fact, rows in _FACTS.items()
+)
+
 GROUPED_IDENTITY_SUMMER_2026 = _union(
     f"""SELECT *, base_rows = grouped_rows AS passed FROM (
             SELECT '{fact}' AS model,

@@ -86,6 +86,13 @@ class Tables:
         """These tables as if the named ones did not exist."""
         return self._view(lambda name: None if name in names else self._find(name))
 
+    def filtered(self, name: str, selection: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Apply a ``selection``, which filters the rows of the table ``name`` and may add columns.
+
+        Tables that know what each of their folders holds take the chance to leave some out.
+        """
+        return selection(self)
+
     def reopen(self) -> None:
         """Open each table afresh on its next use, so that rows added meanwhile are seen."""
         self._find.cache_clear()

@@ -71,14 +71,18 @@ def test_joins_are_keyed_native_and_broadcast_only_within_the_threshold(
 
 
 @pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
-@pytest.mark.parametrize(
-    "report",
-    [billing.billing_usage_rows, cross_fact.multi_fact_metric_query, integrity.row_identity_audit],
-)
+@pytest.mark.parametrize("report", [billing.billing_usage_rows, cross_fact.multi_fact_metric_query])
 def test_usage_is_scanned_twice_at_most(spark, awkward, plan_of, strategy, report):
     assert plan_of(report(spark, awkward)).count("/billing_usage.parquet") <= 2
 
 
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+def test_the_audit_runs_the_bypass_and_adds_one_narrow_scan(spark, awkward, plan_of, strategy):
+    plan = plan_of(integrity.row_identity_audit(spark, awkward))
+    base, *joined = (line for line in plan.splitlines() if "/billing_usage.parquet" in line)
+    assert base.endswith("struct<record_id:string,usage_start_time:timestamp>") and len(joined) == 2
+
+
 def test_usage_is_folded_before_it_is_copied_for_distinct_counts(awkward, plan_of):
     below_the_copying = plan_of(MODELS["billing_usage"].query(awkward)).partition("Expand")[2]
     assert "HashAggregate" in below_the_copying.partition("Join")[0]
