@@ -1,4 +1,4 @@
-"""The command line: describe, query, report, publish, validate and stream."""
+"""The command line: ask the models, check and publish them, and keep stored tables current."""
 
 from __future__ import annotations
 
@@ -20,9 +20,10 @@ from tallystar.plans.model import Model
 from tallystar.reports.catalog import all_reports
 from tallystar.session import create_session
 from tallystar.sinks.layout import DEFAULT_BUCKETS
-from tallystar.sinks.publish import PublishError, publish, select_models
-from tallystar.sinks.semantic import open_published, semantic_rows
+from tallystar.sinks.publish import PublishError, publish, select_models, target_table
+from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
 from tallystar.sinks.targets import CatalogTarget, FolderTarget
+from tallystar.sinks.versions import KEPT_VERSIONS
 from tallystar.sources.tables import MissingTableError, Tables
 from tallystar.streaming.catalog import STREAM_INPUTS, build_job
 
@@ -62,7 +63,10 @@ def _query(options: argparse.Namespace) -> int:
     tables = _tables(options)
     if options.published:
         target = FolderTarget(options.folder) if options.folder else CatalogTarget(options.catalog)
-        model, tables = open_published(tables.spark, target, options.model)
+        if model is PLATFORM:
+            model, tables = open_platform(tables.spark, target)
+        else:
+            model, tables = open_published(tables.spark, target, options.model)
     result = model.query(
         tables,
         options.by,
@@ -89,11 +93,11 @@ def _report(options: argparse.Namespace) -> int:
 
 def _publish(options: argparse.Namespace) -> int:
     if options.to_folder:
-        target = FolderTarget(options.to_folder, options.since)
+        target = FolderTarget(options.to_folder, options.since, options.keep)
     elif options.since:
         raise ValueError("--since needs --to-folder")
     else:
-        target = CatalogTarget(options.to_catalog)
+        target = CatalogTarget(options.to_catalog, keep=options.keep)
     try:
         outcomes = publish(
             _tables(options),
@@ -110,6 +114,21 @@ def _publish(options: argparse.Namespace) -> int:
     return int(any(outcome.error for outcome in outcomes))
 
 
+def _versions(options: argparse.Namespace) -> int:
+    target = FolderTarget(options.folder, keep=options.keep)
+    table = target.table(_session(), target_table(MODELS[options.model]))
+    if options.roll_back:
+        table.roll_back(options.roll_back)
+    versions = table.kept()
+    for version in versions:
+        state = "live" if version is versions[-1] else "kept"
+        rows = sum(day.rows for day in version.days)
+        print(f"{state:7} version {version.number}: {rows} rows in {len(version.days)} days")
+    for address in table.log.leftovers():
+        print(f"expired {address}")
+    return 0
+
+
 def _validate(options: argparse.Namespace) -> int:
     models = select_models(MODELS.values(), options.only)
     report = validate_models(_tables(options), models, _window(options))
@@ -127,11 +146,14 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or create_session()
+
+
 def _tables(options: argparse.Namespace) -> Tables:
-    spark = SparkSession.getActiveSession() or create_session()
     if options.folder:
-        return Tables.from_folder(spark, options.folder)
-    return Tables.from_catalog(spark, options.catalog)
+        return Tables.from_folder(_session(), options.folder)
+    return Tables.from_catalog(_session(), options.catalog)
 
 
 def _window(options: argparse.Namespace) -> TimeWindow | None:
@@ -146,7 +168,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, output, window, only = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, output, window, only, keep = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--folder", help="folder that holds the source tables as Parquet")
     origin.add_argument("--catalog", help="catalog namespace that holds the source tables")
@@ -160,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         help="only fact rows from START up to but excluding END, in UTC",
     )
     only.add_argument("--only", help="models to work on, separated by commas")
+    keep.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="versions that stay readable")
 
     parser = argparse.ArgumentParser(prog="tallystar", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -185,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--as-of", type=date.fromisoformat, help="day to count back from")
     report.add_argument("name", choices=all_reports(), metavar="NAME")
 
-    publisher = command(_publish, "store each model's enriched rows", source, only)
+    publisher = command(_publish, "store each model's enriched rows", source, only, keep)
     target = publisher.add_mutually_exclusive_group(required=True)
     target.add_argument("--to-folder", help="folder for Parquet tables")
     target.add_argument("--to-catalog", help="existing catalog namespace")
@@ -193,6 +216,11 @@ def _parser() -> argparse.ArgumentParser:
     publisher.add_argument("--semantic", action="store_true", help="store all fields, defined")
     publisher.add_argument("--dry-run", action="store_true", help="only list the target tables")
 
+    versions = command(_versions, "list a published model's versions and expired data", keep)
+    versions.add_argument("model", choices=MODELS, metavar="MODEL")
+    versions.add_argument("--folder", required=True, help="folder that it was published to")
+    versions.add_argument("--roll-back", type=int, metavar="VERSION", help="make it live again")
+
     command(_validate, "check that joins keep every fact row once", source, only, window, output)
 
     stream = command(_stream, "keep a stored table current from landing files", source)

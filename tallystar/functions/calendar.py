@@ -44,14 +44,14 @@ class TimeWindow:
     """The half-open range ``[start, end)``. Dates mean midnight UTC; naive times mean UTC.
 
     Checks and statements use a window that lies wholly in the past, so that rows landing while
-    they run cannot change the answer.
+    they run cannot change the answer. Without an ``end``, the window trails up to the newest row.
     """
 
     start: date
-    end: date
+    end: date | None = None
 
     def __post_init__(self) -> None:
-        if _instant(self.end) < _instant(self.start):
+        if self.end and _instant(self.end) < _instant(self.start):
             raise ValueError(f"the window ends ({self.end}) before it starts ({self.start})")
 
     @classmethod
@@ -62,8 +62,11 @@ class TimeWindow:
 
     def holds(self, timestamp: str) -> str:
         """True where the timestamp lies inside the window."""
-        start, end = (f"TIMESTAMP '{_instant(at).isoformat()}'" for at in (self.start, self.end))
-        return f"{timestamp} >= {start} AND {timestamp} < {end}"
+        return " AND ".join(
+            f"{timestamp} {comparison} TIMESTAMP '{_instant(bound).isoformat()}'"
+            for comparison, bound in ((">=", self.start), ("<", self.end))
+            if bound
+        )
 
 
 def _instant(moment: date) -> datetime:

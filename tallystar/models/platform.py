@@ -76,7 +76,8 @@ _THROUGH_STATEMENT = (
 def conform(model: Model) -> Model:
     """The model with the platform's shared dimensions in place of its own."""
     if STATEMENT in model.edges:
-        model = model.extend(edges=_THROUGH_STATEMENT)
+        optional = (*model.optional_edges, *(edge.name for edge in _THROUGH_STATEMENT))
+        model = replace(model.extend(edges=_THROUGH_STATEMENT), optional_edges=optional)
     dimensions = [
         Dimension("activity_date", model.day, "Day of the activity.", DAY),
         Dimension("activity_month", month_start(model.day), "Month of the activity.", MONTH),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.calendar import TimeWindow
-from tallystar.reports import billing, integrity
+from tallystar.reports import billing, integrity, publishing
 from tallystar.sources.tables import Source
 
 _SUMMER_2026 = TimeWindow(date(2026, 5, 1), date(2026, 7, 31))
@@ -31,3 +31,13 @@ def row_identity_summer_2026(spark: SparkSession, source: Source) -> DataFrame:
 def grouped_identity_summer_2026(spark: SparkSession, source: Source) -> DataFrame:
     """``grouped_identity_audit`` from 1 May up to 31 July 2026."""
     return integrity.grouped_identity_audit(spark, source, _SUMMER_2026)
+
+
+def published_windows_late_july_2026(spark: SparkSession, source: Source) -> DataFrame:
+    """``published_window_metrics`` from 24 July 2026 on, and for the day and night of 20 July."""
+    windows = {
+        "trailing_week": TimeWindow(date(2026, 7, 24)),
+        "closed_day": TimeWindow(date(2026, 7, 20), date(2026, 7, 21)),
+        "overnight": TimeWindow(datetime(2026, 7, 20, 18), datetime(2026, 7, 21, 6)),
+    }
+    return publishing.published_window_metrics(spark, source, windows)

@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.functions.names import text
 from tallystar.models import CORE_MODELS, MODELS
 from tallystar.models.billing import BILLING_USAGE, OPTIONAL_TABLES
 from tallystar.models.governance import DATA_CLASSIFICATION, TABLE_HEALTH
 from tallystar.operators.combine import drill_across
-from tallystar.operators.frames import literal_rows, no_rows, stack
+from tallystar.operators.frames import literal_rows, no_rows, stack, summarize
 from tallystar.plans.model import Model
 from tallystar.session import fresh_folder, run_side_by_side
 from tallystar.sinks.export import describe_columns, export_result
 from tallystar.sinks.publish import Content, Outcome, PublishError, publish, target_table
-from tallystar.sinks.semantic import open_published, semantic_rows
-from tallystar.sinks.targets import DAY_COLUMN, FolderTarget, Target
+from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
+from tallystar.sinks.targets import FolderTarget, Target
 from tallystar.sources.tables import Source, Tables, open_tables
 
 PUBLISHED_MODELS = (*CORE_MODELS, TABLE_HEALTH, DATA_CLASSIFICATION)
 
+# For each core model, the distinct count that says most about how widely it was in use.
+_HEADLINE_COUNTS = {
+    "billing_usage": "distinct_skus",
+    "job_run_timeline": "distinct_runs",
+    "node_timeline": "distinct_clusters",
+    "query_history": "distinct_users",
+    "column_lineage": "distinct_statements",
+}
+
 _OUTCOMES = "model string, target_table string, status string, error string"
 _CONTENTS = "target_table string, row_count bigint, named_rows bigint, day_count bigint"
 _LIVE = "model string, row_count bigint, last_time timestamp"
@@ -41,7 +51,7 @@ def publish_models(spark: SparkSession, source: Source, folder: str | None = Non
     core = open_tables(spark, source).without(*OPTIONAL_TABLES)
     outcomes = _outcomes(core, PUBLISHED_MODELS, target, Model.rows)
     statuses = literal_rows(spark, map(asdict, outcomes), _OUTCOMES)
-    stored = [outcome.target_table for outcome in outcomes if outcome.status == "ok"]
+    stored = [MODELS[outcome.model] for outcome in outcomes if outcome.status == "ok"]
     report = drill_across([statuses, published_contents(spark, target, stored)], ["target_table"])
     return report.select(
         "model", "target_table", "status", "row_count", "named_rows", "day_count", "error"
@@ -96,20 +106,75 @@ def release_models(
     return report.select("model", "status", "row_count", "last_time", "error")
 
 
-def published_contents(spark: SparkSession, target: Target, names: Sequence[str]) -> DataFrame:
+def published_contents(spark: SparkSession, target: Target, models: Sequence[Model]) -> DataFrame:
     """Read published tables back: their rows, those with a workspace name, and their days."""
 
-    def contents(name: str) -> DataFrame:
-        table = target.read(spark, name)
+    def contents(model: Model) -> DataFrame:
+        table = target.read(spark, target_table(model))
         named = "count(workspace_name)" if "workspace_name" in table.columns else "0L"
         return table.selectExpr(
-            f"{text(name)} AS target_table",
+            f"{text(target_table(model))} AS target_table",
             "count(*) AS row_count",
             f"{named} AS named_rows",
-            f"count(DISTINCT {DAY_COLUMN}) AS day_count",
+            f"count(DISTINCT {utc_day(model.time)}) AS day_count",
+        )
+
+    return stack([no_rows(spark, _CONTENTS), *map(contents, models)])
+
+
+def cost_by_version(spark: SparkSession, target: FolderTarget) -> DataFrame:
+    """Each day's records and cost in every kept version of published usage, to see what moved."""
+    versions = target.table(spark, target_table(BILLING_USAGE)).kept()
+    return stack(
+        summarize(
+            version.read(),
+            [f"{version.number} AS version", "usage_date", f"{version is versions[-1]} AS is_live"],
+            usage_records="count(*)",
+            list_cost_usd="sum(list_cost_usd)",
+        )
+        for version in versions
+    )
+
+
+def published_cross_fact_metrics(
+    spark: SparkSession, source: Source, folder: str | None = None
+) -> DataFrame:
+    """Publish the core models; from the copy alone, set cost, load and queries side by side."""
+    target = _publish_core_models(spark, source, folder)
+    platform, stored = open_platform(spark.newSession(), target)
+    measures = ["usage_records", "list_cost_usd", "node_minutes", "avg_cpu_user_percent"]
+    measures += ["query_count", "query_history.distinct_users"]
+    return _handed_to(spark, platform.query(stored, ["workspace_name", "cluster_name"], measures))
+
+
+def published_window_metrics(
+    spark: SparkSession,
+    source: Source,
+    windows: Mapping[str, TimeWindow] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Publish the core models; from the copy alone, give each workspace's activity per window.
+
+    ``windows`` are named, and default to the last whole month. Each opens only its own days.
+    """
+    windows = windows or {"last_month": TimeWindow.last_month()}
+    target, reader = _publish_core_models(spark, source, folder), spark.newSession()
+
+    def activity(name: str) -> DataFrame:
+        model, stored = open_published(reader, target, name)
+        measures = [
+            replace(model.measures[0], name="row_count"),
+            replace(model.measure(_HEADLINE_COUNTS[name]), name="distinct_count"),
+            *(measure for measure in model.measures if measure.name == "list_cost_usd"),
+        ]
+        return stack(
+            model.query(stored, ["workspace_name"], measures, window=window).selectExpr(
+                f"{text(name)} AS model", f"{text(label)} AS window_name", "*"
+            )
+            for label, window in windows.items()
         )
 
-    return stack([no_rows(spark, _CONTENTS), *map(contents, names)])
+    return _handed_to(spark, stack(run_side_by_side(spark, activity, _HEADLINE_COUNTS, at_once=5)))
 
 
 def export_annotated_metrics(
@@ -125,6 +190,19 @@ def export_annotated_metrics(
     return describe_columns(export_result(costs, folder or fresh_folder(spark, "export")))
 
 
+def _publish_core_models(spark: SparkSession, source: Source, folder: str | None) -> FolderTarget:
+    target = FolderTarget(folder or fresh_folder(spark, "semantic-layer"))
+    publish(open_tables(spark, source), CORE_MODELS, target, content=semantic_rows, at_once=5)
+    return target
+
+
+def _handed_to(spark: SparkSession, answer: DataFrame) -> DataFrame:
+    """Have the session of ``answer`` compute it, and open the result in ``spark``."""
+    path = fresh_folder(spark, "answer")
+    answer.write.parquet(path)
+    return spark.read.schema(answer.schema).parquet(path)
+
+
 def _outcomes(
     tables: Tables, models: Sequence[Model], target: Target, content: Content
 ) -> list[Outcome]:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallystar.functions.calendar import utc_day
 from tallystar.plans.model import Model
 from tallystar.session import run_side_by_side
-from tallystar.sinks.targets import DAY_COLUMN, RejectedCopyError, Target
+from tallystar.sinks.targets import RejectedCopyError, Target
+from tallystar.sinks.versions import DAY_COLUMN
 from tallystar.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
@@ -20,6 +21,7 @@ logger = logging.getLogger(__name__)
 TABLE_SUFFIX = "_metrics"
 
 # What is stored for a model: one row per fact row, with the model's time column among the rest.
+# Rows are filed under the model's date column if they have that too, and else under their time.
 Content = Callable[[Model, Tables], DataFrame]
 
 
@@ -85,9 +87,10 @@ def publish(
     def publish_one(model: Model) -> Outcome:
         name = target_table(model)
         try:
-            day = F.expr(utc_day(model.time))
-            frames = (content(model, tables), model.fact(tables))
-            target.release(name, *(frame.withColumn(DAY_COLUMN, day) for frame in frames))
+            rows = content(model, tables)
+            day = F.expr(model.day if model.date in rows.columns else utc_day(model.time))
+            dated = (frame.withColumn(DAY_COLUMN, day) for frame in (rows, model.fact(tables)))
+            target.release(name, *dated, model.time)
         except RejectedCopyError as error:
             return Outcome(model.name, name, "rejected", str(error))
         except Exception as error:

@@ -1,68 +1,155 @@
 """Models published with their definitions, so that the copy alone answers any metric query.
 
 Every dimension is a column with its label, comment and format, which any SQL tool can group by.
-One struct column holds what the measures read, and its metadata the measures themselves. Data and
-definitions therefore go live in the same step and cannot drift apart.
+One struct column holds what the measures read and the dimensions shared with other facts, and its
+metadata holds the definitions. Data and definitions therefore go live in the same step and cannot
+drift apart. A query opens only the stored days that its window and filters can touch.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.functions.calendar import month_start
 from tallystar.functions.names import names_in, quoted
+from tallystar.models import MODELS, platform
 from tallystar.plans.fields import Dimension, Field, Format, Measure
 from tallystar.plans.model import Model
+from tallystar.plans.multi_fact import MultiFactModel
+from tallystar.sinks.periods import Period
 from tallystar.sinks.publish import TABLE_SUFFIX
-from tallystar.sinks.targets import Target
+from tallystar.sinks.targets import CatalogCopy, Target
+from tallystar.sinks.versions import DAY_COLUMN, Version
 from tallystar.sources.tables import MissingTableError, Tables
 
 INPUTS_COLUMN = "measure_inputs"
 _DEFINITION = "model"
 
+Copy = Version | CatalogCopy
 
-def semantic_rows(model: Model, tables: Tables) -> DataFrame:
-    """One row per fact row, for ``publish``, less the fields of absent optional tables."""
-    dimensions, measures = (
-        [field for field in fields if model.can_read(tables, field.expression)]
-        for fields in (model.dimensions, model.measures)
+
+def semantic_rows(
+    model: Model, tables: Tables, conform: Callable[[Model], Model] = platform.conform
+) -> DataFrame:
+    """One row per fact row, for ``publish``, less the fields of absent optional tables.
+
+    ``conform`` gives the model the dimensions that it shares with other facts.
+    """
+    conformed = conform(model)
+    own, shared, measures = (
+        [field for field in fields if conformed.can_read(tables, field.expression)]
+        for fields in (model.dimensions, conformed.dimensions, model.measures)
     )
-    joined = model.joined(tables, [field.expression for field in (*dimensions, *measures)])
+    joined = conformed.joined(tables, [field.expression for field in (*own, *shared, *measures)])
     read = names_in([model.time, *(measure.expression for measure in measures)])
-    inputs = sorted({name.partition(".")[0] for name in read} & set(joined.columns))
-    stored = (replace(d, expression=f"stored.{quoted(d.name)}") for d in dimensions)
+    inputs = list(map(F.col, sorted({n.partition(".")[0] for n in read} & set(joined.columns))))
+
+    # Calendar dimensions are answered from the folders' day, so a filter on them picks folders.
+    places = {dimension.expression: f"stored.{quoted(dimension.name)}" for dimension in own}
+    places |= {model.time: model.time, model.day: DAY_COLUMN}
+    places[month_start(model.day)] = month_start(DAY_COLUMN)
+    for dimension in shared:
+        if dimension.expression not in places:
+            places[dimension.expression] = f"shared_{dimension.name}"
+            inputs.append(F.expr(dimension.expression).alias(places[dimension.expression]))
+
+    def as_stored(dimensions: Iterable[Dimension]) -> list[dict]:
+        return [asdict(replace(d, expression=places[d.expression])) for d in dimensions]
+
     definition = {
         "comment": model.comment,
         "time": model.time,
-        "dimensions": list(map(asdict, stored)),
+        "dimensions": as_stored(own),
+        "shared": as_stored(shared),
         "measures": list(map(asdict, measures)),
     }
-    metadata = {"comment": "What the measures read.", _DEFINITION: json.dumps(definition)}
-    columns = {model.time: F.col(model.time)} | {d.name: d.column() for d in dimensions}
+    comment = "What the measures and the shared dimensions read."
+    metadata = {"comment": comment, _DEFINITION: json.dumps(definition)}
+    columns = {name: F.col(name) for name in (model.time, model.date) if name}
+    columns |= {dimension.name: dimension.column() for dimension in own}
     columns[INPUTS_COLUMN] = F.struct(*inputs).alias(INPUTS_COLUMN, metadata=metadata)
     return joined.select(*columns.values())
 
 
+class PublishedTables(Tables):
+    """The facts of published models, each fixed at the copy that was live when it was opened."""
+
+    def __init__(self, spark: SparkSession, copies: Mapping[str, Copy]):
+        def whole(name: str) -> DataFrame | None:
+            return _as_fact(copies[name].read()) if name in copies else None
+
+        super().__init__(spark, whole)
+        self._copies = copies
+
+    def filtered(self, name: str, selection: Callable[[Tables], DataFrame]) -> DataFrame:
+        """The selection is first planned over no files at all, to learn which days it can touch."""
+        copy = self._copies[name]
+        trial = selection(self.replace(**{name: _without_files(self.spark, copy)}))
+        period = Period.of(trial, DAY_COLUMN, _definition(copy)["time"])
+        return selection(self.replace(**{name: _as_fact(copy.read(period))}))
+
+
 def open_published(spark: SparkSession, target: Target, name: str) -> tuple[Model, Tables]:
     """The model ``name`` as it was published with ``semantic_rows``, and the tables to query."""
-    table = name + TABLE_SUFFIX
-    stored = target.read(spark, table) if target.has(spark, table) else None
-    if stored is None or INPUTS_COLUMN not in stored.columns:
-        raise MissingTableError(f"{table} has not been published with its definitions")
-    definition = json.loads(stored.schema[INPUTS_COLUMN].metadata[_DEFINITION])
-    model = Model(
+    copies = _live_copies(spark, target, [name], required=True)
+    return _model(name, copies[name], "dimensions"), PublishedTables(spark, copies)
+
+
+def open_platform(
+    spark: SparkSession, target: Target, names: Iterable[str] | None = None
+) -> tuple[MultiFactModel, Tables]:
+    """Published models side by side on the dimensions they share, and the tables to query.
+
+    Without ``names``, these are all the built-in models that the target holds.
+    """
+    copies = _live_copies(spark, target, names or MODELS, required=bool(names))
+    models = [_model(name, copy, "shared") for name, copy in copies.items()]
+    return MultiFactModel(models, conform=lambda model: model), PublishedTables(spark, copies)
+
+
+def _live_copies(
+    spark: SparkSession, target: Target, names: Iterable[str], required: bool
+) -> dict[str, Copy]:
+    copies = {}
+    for name in names:
+        copy = target.live(spark, name + TABLE_SUFFIX)
+        if copy and INPUTS_COLUMN in copy.schema.names:
+            copies[name] = copy
+        elif required:
+            raise MissingTableError(f"{name} has not been published with its definitions")
+    return copies
+
+
+def _definition(copy: Copy) -> dict:
+    return json.loads(copy.schema[INPUTS_COLUMN].metadata[_DEFINITION])
+
+
+def _model(name: str, copy: Copy, dimensions: str) -> Model:
+    definition = _definition(copy)
+    return Model(
         name=name,
         comment=definition["comment"],
         time=definition["time"],
-        dimensions=[_field(Dimension, entry) for entry in definition["dimensions"]],
+        date=DAY_COLUMN,
+        dimensions=[_field(Dimension, entry) for entry in definition[dimensions]],
         measures=[_field(Measure, entry) for entry in definition["measures"]],
     )
-    values = F.struct(*(quoted(dimension.name) for dimension in model.dimensions))
-    fact = stored.select(values.alias("stored"), f"{INPUTS_COLUMN}.*")
-    return model, Tables.from_frames(spark, **{name: fact})
+
+
+def _as_fact(stored: DataFrame) -> DataFrame:
+    values = (quoted(name) for name in stored.columns if name not in (INPUTS_COLUMN, DAY_COLUMN))
+    return stored.select(F.struct(*values).alias("stored"), f"{INPUTS_COLUMN}.*", DAY_COLUMN)
+
+
+def _without_files(spark: SparkSession, copy: Copy) -> DataFrame:
+    """A table with the fact's columns, on which Spark plans filters as it would on the real one."""
+    fact = _as_fact(spark.read.schema(copy.schema).parquet())
+    return spark.read.schema(fact.schema).parquet()
 
 
 def _field[Kind: Field](kind: type[Kind], entry: dict) -> Kind:

@@ -1,159 +1,195 @@
 """Places to publish tables to, where a new copy replaces the old only once it is proven whole.
 
 Every target follows one rule: the new copy is written aside, its rows are counted against the
-fact's, and only then does it go live. Whatever goes wrong before that, readers keep the last good
-copy, and a table that never succeeded does not exist. Superseded copies are kept for rolling back.
+fact's, and only then does it go live, in one step. Whatever goes wrong before that, readers keep
+the last good copy, and a table that never succeeded does not exist.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+import logging
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
-from typing import Protocol
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallystar.functions.calendar import SECONDS_PER_DAY
 from tallystar.sinks.layout import partitioned_writer
-from tallystar.sources.files import Location
+from tallystar.sinks.manifests import unique_name
+from tallystar.sinks.periods import Period, Span
+from tallystar.sinks.versions import (
+    DAY_COLUMN,
+    KEPT_VERSIONS,
+    Version,
+    VersionedTable,
+    within_days,
+)
+from tallystar.sources.tables import MissingTableError
 
-DAY_COLUMN = "activity_date"
+logger = logging.getLogger(__name__)
+
+_LAG_PROPERTY = "days_after_time"
+
+# For each published name, the catalog tables that this run has made and not dropped, oldest first.
+_made_in_this_run: dict[str, list[str]] = defaultdict(list)
 
 
 class RejectedCopyError(RuntimeError):
-    """A new copy does not have as many rows as its fact."""
+    """A new copy was written in full and found wanting, so it does not go live."""
 
 
-class Target(Protocol):
+@dataclass(frozen=True)
+class CatalogCopy:
+    """A table or view. ``lag`` bounds how far a row's day lies after the day of its time."""
+
+    rows: DataFrame
+    lag: Span | None = None
+
+    @property
+    def schema(self) -> StructType:
+        """The columns, with their metadata."""
+        return self.rows.schema
+
+    def read(self, period: Period = Period()) -> DataFrame:
+        """At least the rows of ``period``, with its times turned into a filter on the day."""
+        if self.lag is None:
+            return within_days(self.rows, period.days)
+        first, last = (
+            time // (SECONDS_PER_DAY * 10**6) if isinstance(time, int) else time
+            for time in (period.times.low, period.times.high)
+        )
+        by_time = Span(first + self.lag.low, last + self.lag.high)
+        return within_days(self.rows, period.days & by_time)
+
+
+class Target(ABC):
     """Where published tables go."""
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame) -> None:
-        """Make ``rows`` the table ``name`` if they are as many as ``fact``. Both have a day."""
+    @abstractmethod
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
+        """Make ``rows`` the table ``name`` if they are as many as ``fact``.
+
+        Both have the ``DAY_COLUMN``, and ``time`` is the column that says when a row happened.
+        """
+
+    @abstractmethod
+    def live(self, spark: SparkSession, name: str) -> Version | CatalogCopy | None:
+        """The copy of the table ``name`` that is live now, if any."""
 
     def has(self, spark: SparkSession, name: str) -> bool:
         """Whether the table ``name`` is live."""
+        return self.live(spark, name) is not None
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """The live copy of the table ``name``."""
+        """All rows of the live copy of the table ``name``."""
+        if (copy := self.live(spark, name)) is None:
+            raise MissingTableError(f"{name} has not been published")
+        return copy.read()
 
 
 @dataclass(frozen=True)
-class FolderTarget:
-    """Parquet tables in subfolders of ``folder``, at every size with a folder per day.
+class FolderTarget(Target):
+    """Versioned Parquet tables in subfolders of ``folder``, at every size with a folder per day.
 
     With ``since``, only the days from then on are read, joined and replaced in a table that is
-    already live. Copies go live by renaming folders, and superseded ones are kept in
-    ``_history``. A proven copy waits in ``_ready``, so the next run finishes a swap that was cut
-    short.
+    already live, and a replaced day without new rows disappears. The newest ``keep`` versions stay
+    readable. ``approve`` sees each whole new version just before it goes live, and stops it by
+    raising ``RejectedCopyError``.
     """
 
     folder: str
     since: date | None = None
+    keep: int = KEPT_VERSIONS
+    approve: Callable[[DataFrame], None] | None = None
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame) -> None:
-        spark = rows.sparkSession
-        self._go_live(spark, name)
-        partial = self.since is not None and self.has(spark, name)
-        if partial:
-            self._check_extendable(name, rows)
-            rows, fact = (frame.where(F.col(DAY_COLUMN) >= self.since) for frame in (rows, fact))
-        path = f"{self.folder}/_staging/{name}-{_version()}"
-        with Location(spark, path).made_for_now() as staged:
-            _write_days(rows, path)
-            _check_count(spark.read.schema(rows.schema).parquet(path), fact)
-            if partial:
-                for day in Location(spark, f"{self.folder}/{name}").names(f"{DAY_COLUMN}=[0-9]*"):
-                    if day >= f"{DAY_COLUMN}={self.since}":
-                        (staged / day).make_folder()  # A day without rows now is replaced too.
-            staged.move_to(self._ready(spark, name, partial))
-        self._go_live(spark, name)
+    def table(self, spark: SparkSession, name: str) -> VersionedTable:
+        """The table ``name`` with its versions."""
+        return VersionedTable(spark, f"{self.folder}/{name}", self.keep)
 
-    def has(self, spark: SparkSession, name: str) -> bool:
-        return Location(spark, f"{self.folder}/{name}").exists()
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
+        table = self.table(rows.sparkSession, name)
+        since = self.since if self.since and table.live() else None
+        if since:
+            rows, fact = (frame.where(F.col(DAY_COLUMN) >= since) for frame in (rows, fact))
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        stored = spark.read.parquet(f"{self.folder}/{name}")
-        return stored.withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("date"))
-
-    def _check_extendable(self, name: str, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        if not Location(spark, f"{self.folder}/{name}").has(f"{DAY_COLUMN}=*"):
-            raise ValueError(f"{name} has no folders by day, so its earlier days cannot be kept")
-        if self.read(spark, name).dtypes != rows.dtypes:
-            raise ValueError(f"the columns of {name} have changed, so it has to be published whole")
-
-    def _ready(self, spark: SparkSession, name: str, partial: bool) -> Location:
-        return Location(spark, f"{self.folder}/_ready/{name}-{'days' if partial else 'whole'}")
-
-    def _go_live(self, spark: SparkSession, name: str) -> None:
-        live = Location(spark, f"{self.folder}/{name}")
-        history = Location(spark, f"{self.folder}/_history/{name}-{_version()}")
-        whole, days = (self._ready(spark, name, partial) for partial in (False, True))
-        swaps = [(whole, live, history)] if whole.exists() else []
-        swaps += [(days / d, live / d, history / d) for d in days.names(f"{DAY_COLUMN}=[0-9]*")]
-        for new, current, kept in swaps:
-            if current.exists():
-                current.move_to(kept)
-            new.move_to(current)
-        if days.exists():
-            days.move_to(history / "_release")
+        def approve(version: Version, new_rows: int) -> None:
+            _check_count(new_rows, fact)
+            if self.approve:
+                self.approve(version.read())
+
+        table.write(rows, time, since, approve)
+
+    def live(self, spark: SparkSession, name: str) -> Version | None:
+        return self.table(spark, name).live()
 
 
 @dataclass(frozen=True)
-class CatalogTarget:
+class CatalogTarget(Target):
     """Tables in an existing catalog namespace, partitioned by day.
 
-    Each copy is a table of its own, and the published name is a view that is pointed at it in one
-    step.
+    Each copy is a table of its own, and the published name is a view that is pointed at it. Of the
+    copies that one run makes, the newest ``keep`` stay. Those of earlier runs are never dropped.
     """
 
     namespace: str
     table_format: str = "parquet"
+    keep: int = KEPT_VERSIONS
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame) -> None:
-        spark, copy = rows.sparkSession, f"{self.namespace}.{name}_{_version()}"
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
+        spark, view = rows.sparkSession, f"{self.namespace}.{name}"
+        copy = f"{view}_{unique_name()}"
         try:
             partitioned_writer(rows, DAY_COLUMN).format(self.table_format).saveAsTable(copy)
-            _check_count(spark.table(copy), fact)
+            count, lag = _count_and_lag(spark.table(copy), time)
+            _check_count(count, fact)
         except Exception:
             spark.sql(f"DROP TABLE IF EXISTS {copy}")
             raise
-        spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS SELECT * FROM {copy}")
-
-    def has(self, spark: SparkSession, name: str) -> bool:
-        return spark.catalog.tableExists(f"{self.namespace}.{name}")
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.table(f"{self.namespace}.{name}")
-
-
-class ViewTarget:
+        properties = f"TBLPROPERTIES ({_LAG_PROPERTY} = '{json.dumps(lag)}')"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} {properties} AS SELECT * FROM {copy}")
+        own = _made_in_this_run[view]
+        own.append(copy)
+        try:
+            while len(own) > max(self.keep, 1):
+                spark.sql(f"DROP TABLE IF EXISTS {own[0]}")
+                del own[0]
+        except Exception as error:
+            logger.warning("an expired copy of %s stays for now: %s", view, error)
+
+    def live(self, spark: SparkSession, name: str) -> CatalogCopy | None:
+        view = f"{self.namespace}.{name}"
+        if not spark.catalog.tableExists(view):
+            return None
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect())
+        lag = json.loads(properties.get(_LAG_PROPERTY, "null"))
+        return CatalogCopy(spark.table(view), lag and Span(*lag))
+
+
+class ViewTarget(Target):
     """Views of the current session, for SQL over the models without storing anything."""
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame) -> None:
-        _check_count(rows, fact)
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
+        _check_count(rows.count(), fact)
         rows.createOrReplaceTempView(name)
 
-    def has(self, spark: SparkSession, name: str) -> bool:
-        return spark.catalog.tableExists(name)
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.table(name)
-
-
-def _version() -> str:
-    return f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
+    def live(self, spark: SparkSession, name: str) -> CatalogCopy | None:
+        return CatalogCopy(spark.table(name)) if spark.catalog.tableExists(name) else None
 
 
-def _write_days(rows: DataFrame, path: str) -> None:
-    partitioned_writer(rows, DAY_COLUMN).mode("append").parquet(path)
-    if not Location(rows.sparkSession, path).has(f"{DAY_COLUMN}=*"):
-        # Without rows there are no partitions, and no file would record the table's columns.
-        rows.where("false").drop(DAY_COLUMN).write.parquet(f"{path}/{DAY_COLUMN}={date.max}")
+def _count_and_lag(copy: DataFrame, time: str) -> tuple[int, list[int] | None]:
+    """There is no lag to go by if a row has a time but no day, or if none has a time."""
+    lag = f"unix_date({DAY_COLUMN}) - floor(unix_seconds({time}) / {SECONDS_PER_DAY})"
+    figures = ("count(*)", f"count({time}) > count({lag})", f"min({lag})", f"max({lag})")
+    count, undated, *bounds = copy.selectExpr(*figures).first()
+    return count, None if undated or None in bounds else bounds
 
 
-def _check_count(copy: DataFrame, fact: DataFrame) -> None:
-    found, expected = copy.count(), fact.count()
-    if found != expected:
+def _check_count(found: int, fact: DataFrame) -> None:
+    if found != (expected := fact.count()):
         raise RejectedCopyError(f"the new copy has {found} rows and its fact has {expected}")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -51,16 +49,9 @@ class Location:
         """Create this folder and those above it, unless they exist."""
         self._files.mkdirs(self._path)
 
-    @contextmanager
-    def made_for_now(self) -> Iterator[Location]:
-        """Create this folder, which must be new, and remove it again unless it has been moved."""
-        if self.exists():
-            raise FileExistsError(self.uri())
-        self.make_folder()
-        try:
-            yield self
-        finally:
-            self._files.delete(self._path, True)
+    def remove(self) -> None:
+        """Remove this file or folder, which the caller has to have made itself in this run."""
+        self._files.delete(self._path, True)
 
     def read(self) -> bytes:
         """The content of a small file."""

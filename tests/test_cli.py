@@ -55,14 +55,25 @@ def test_reports_take_their_period(run):
     assert run("report price_window_audit --as-of 2026-06-01")[0] == 2
 
 
-def test_a_semantic_publication_can_be_queried_alone(run, tmp_path, capsys):
-    question = "query job_run_timeline --by job_name --measures failed_runs"
-    expected = run(question)[1]
-    assert run(f"publish --to-folder {tmp_path} --only job_run_timeline --semantic")[0] == 0
+@pytest.mark.parametrize("model", ["job_run_timeline", "platform"])
+def test_a_semantic_publication_can_be_queried_alone(run, tmp_path, capsys, model):
+    question = f"query {model} --by job_name --measures failed_runs"
+    code, expected = run(question)
+    assert run(f"publish --to-folder {tmp_path} --only job_run_timeline --semantic")[0] == code == 0
     assert main([*question.split(), "--published", "--folder", str(tmp_path)]) == 0
     assert capsys.readouterr().out == expected
 
 
+def test_versions_are_listed_and_rolled_back(run, tmp_path, capsys):
+    for _ in range(2):
+        run(f"publish --to-folder {tmp_path} --only job_run_timeline --since 2026-07-30")
+    listing = ["versions", "job_run_timeline", "--folder", str(tmp_path), "--roll-back", "1"]
+    assert main(listing) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.partition(":")[0] for line in lines] == ["kept    version 2", "live    version 3"]
+    assert main(listing) == 2
+
+
 def test_exit_codes(run, tmp_path):
     assert run("query billing_usage --by colour")[0] == 2
     assert run(f"publish --to-folder {tmp_path} --only nothing")[0] == 2

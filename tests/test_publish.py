@@ -82,23 +82,15 @@ def test_a_selection_replaces_its_tables_and_touches_no_other(spark, awkward, tm
     assert data_files(tmp_path / "job_run_timeline_metrics") == untouched
 
 
-@pytest.mark.parametrize("moves_before_a_stop", [None, 1, 2, 3])
-def test_since_keeps_earlier_days_that_the_source_no_longer_has(
-    spark, awkward, tmp_path, monkeypatch, moves_before_a_stop
-):
+def test_since_keeps_earlier_days_that_the_source_no_longer_has(spark, awkward, tmp_path):
     target, audit = FolderTarget(str(tmp_path), since=JULY), awkward["audit"]
     publish(awkward, SOME, target, only="audit")
-    june = set(tmp_path.glob("*/activity_date=2026-06*/*.parquet"))
-    recent = awkward.replace(audit=audit.where("event_time >= '2026-07-20'"))
-    if moves_before_a_stop:
-        moves = iter([Location.move_to] * moves_before_a_stop)
-        with monkeypatch.context() as patch, pytest.raises(PublishError):
-            patch.setattr(Location, "move_to", lambda *places: next(moves)(*places))
-            publish(recent, SOME, target, only="audit")
+    june = set(tmp_path.rglob("activity_date=2026-06*/*.parquet"))
+    recent = awkward.replace(audit=audit.where("event_date >= '2026-07-20'"))
     publish(recent, SOME, target, only="audit")
 
-    assert june and june < data_files(tmp_path)
-    left = audit.where("(event_time >= '2026-07-01' AND event_time < '2026-07-20') IS NOT TRUE")
+    assert june and june == set(tmp_path.rglob("activity_date=2026-06*/*.parquet"))
+    left = audit.where("(event_date >= '2026-07-01' AND event_date < '2026-07-20') IS NOT TRUE")
     stored = target.read(spark, "audit_metrics").drop("activity_date")
     assert rows_of(stored) == rows_of(MODELS["audit"].rows(awkward.replace(audit=left)))
 
@@ -108,7 +100,7 @@ def test_since_refuses_a_table_that_it_cannot_extend(awkward, tmp_path):
     before = data_files(tmp_path)
     with pytest.raises(PublishError) as failure:
         publish(awkward, SOME, FolderTarget(str(tmp_path), since=JULY), only="audit")
-    assert "no folders by day" in failure.value.outcomes[0].error and data_files(tmp_path) == before
+    assert "no versions" in failure.value.outcomes[0].error and data_files(tmp_path) == before
 
 
 @pytest.mark.parametrize("only", ["unknown", "", " , "])
@@ -129,7 +121,7 @@ def test_failures_leave_no_table_and_are_raised_after_all_were_tried(awkward, tm
         publish(broken, SOME, FolderTarget(str(tmp_path)), at_once=1)
     audit, runs, health = failure.value.outcomes
     assert "bad block" in audit.error and "jobs" in runs.error and health.status == "ok"
-    assert {path.parents[1].name for path in data_files(tmp_path)} == {"dq_monitoring_metrics"}
+    assert data_files(tmp_path) == data_files(tmp_path / "dq_monitoring_metrics") != set()
     assert {o.status for o in publish(awkward, SOME, FolderTarget(str(tmp_path)))} == {"ok"}
 
 
@@ -180,7 +172,7 @@ def test_the_status_report_describes_what_was_stored(spark, sample_folder, tmp_p
         lineage.column_lineage_rows,
     )
     for fact, row_report in zip(times, row_reports):
-        stored = spark.read.parquet(f"{tmp_path}/{fact}_metrics").drop("activity_date")
+        stored = FolderTarget(str(tmp_path)).read(spark, f"{fact}_metrics").drop("activity_date")
         reported = row_report(spark, sample_folder)
         assert stored.dtypes == reported.dtypes and rows_of(stored) == rows_of(reported)
 

@@ -43,6 +43,7 @@ def test_only_estimates_and_writing_jobs_lack_a_twin():
         "closed_month_cost",
         "row_identity_audit",
         "grouped_identity_audit",
+        "published_window_metrics",
     }
 
 
@@ -71,6 +72,8 @@ def test_on_sample_tables(spark, sample_folder, name):
         "relationship_ledger",
         "row_identity_summer_2026",
         "grouped_identity_summer_2026",
+        "daily_row_reconciliation",
+        "published_cross_fact_metrics",
         "lineage_downstream_impact",
         "column_root_sources",
     ],
