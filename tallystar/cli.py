@@ -19,13 +19,13 @@ from tallystar.plans.edges import walk
 from tallystar.plans.model import Model
 from tallystar.reports.catalog import all_reports
 from tallystar.session import create_session
-from tallystar.sinks.layout import DEFAULT_BUCKETS
+from tallystar.sinks.layered_table import LayeredTable
 from tallystar.sinks.publish import PublishError, publish, select_models, target_table
 from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
 from tallystar.sinks.targets import CatalogTarget, FolderTarget
 from tallystar.sinks.versions import KEPT_VERSIONS
 from tallystar.sources.tables import MissingTableError, Tables
-from tallystar.streaming.catalog import STREAM_INPUTS, build_job
+from tallystar.streaming.catalog import STREAM_INPUTS, STREAM_TABLES, build_job
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -146,6 +146,19 @@ def _stream(options: argparse.Namespace) -> int:
     return 0
 
 
+def _table(options: argparse.Namespace) -> int:
+    table = STREAM_TABLES[options.name](_session(), options.table, options.monthly)
+    if options.compact:
+        if not isinstance(table, LayeredTable):
+            raise ValueError(f"the table of {options.name} has no layers")
+        table.compact()
+        for address in table.log.leftovers():
+            print(f"expired {address}")
+    else:
+        _deliver(table.read(), options)
+    return 0
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or create_session()
 
@@ -168,7 +181,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, output, window, only, keep = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    source, output, window, only, keep = shared_options
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--folder", help="folder that holds the source tables as Parquet")
     origin.add_argument("--catalog", help="catalog namespace that holds the source tables")
@@ -228,6 +242,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder with a subfolder for each log")
     stream.add_argument("--table", required=True, help="folder of the stored table")
     stream.add_argument("--monthly", action="store_true", help="partition a new table by month")
-    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for a new key index")
+    stream.add_argument("--buckets", type=int, help="parts of new keyed state; default: the cores")
     stream.add_argument("--every", help="interval, such as '10 minutes'; default: catch up, stop")
+
+    table = command(_table, "read or compact the table that a stream keeps", output)
+    table.add_argument("name", choices=STREAM_TABLES)
+    table.add_argument("--table", required=True, help="folder of the stored table")
+    table.add_argument("--compact", action="store_true", help="merge its layers, between runs")
+    table.add_argument("--monthly", action="store_true", help="partition it by month then")
     return parser

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-DEFAULT_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -18,17 +17,16 @@ class Layout:
     folder: str
     value: str
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that puts each row into its folder."""
+        return partitioned_writer(rows.withColumn(self.folder, F.expr(self.value)), self.folder)
+
 
 def by_date(day: str, monthly: bool = False) -> Layout:
     """A folder for each value of a date column or, if ``monthly``, for each of its months."""
     return Layout("filed_month", f"trunc({day}, 'MONTH')") if monthly else Layout(day, day)
 
 
-def by_key(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Layout:
-    """A fixed number of folders, so that a key says which one to read whatever its dates are."""
-    return Layout("key_bucket", f"pmod(hash({', '.join(keys)}), {buckets})")
-
-
 def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
     """A writer in which small partitions share a task and large ones are split among many."""
     return rows.hint("rebalance", partition).write.partitionBy(partition)

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import utc_day
+from tallystar.functions.checksums import checksum, row_hash
 from tallystar.models.billing import BILLING_USAGE, USAGE_TIME
 from tallystar.operators.frames import days_in
-from tallystar.operators.history import (
-    CHANGE_TIME,
-    NEXT_CHANGE_TIME,
-    dedupe_versions,
-    validity_windows,
-)
+from tallystar.operators.history import CHANGE_TIME, NEXT_CHANGE_TIME, version_windows
+from tallystar.operators.slices import TimeSlices
 from tallystar.session import materialize
-from tallystar.sinks.layout import DEFAULT_BUCKETS, by_date, by_key
+from tallystar.sinks.layered_table import LayeredTable
+from tallystar.sinks.layout import by_date
 from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.schemas import DIMENSION_TABLES, ENTITY_KEYS, declared_schema
 from tallystar.sources.tables import Tables
@@ -139,28 +137,28 @@ def _attributed(usage: DataFrame, tables: Tables) -> DataFrame:
 class VersionWindows:
     """The validity windows of one of the declared histories, one row per entity and instant."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, history: str, buckets: int = DEFAULT_BUCKETS
-    ):
-        self._entity = list(ENTITY_KEYS[history])
+    def __init__(self, spark: SparkSession, path: str, history: str):
+        entity = list(ENTITY_KEYS[history])
         schema = f"{DIMENSION_TABLES[history]}, {NEXT_CHANGE_TIME} timestamp"
-        keys = [*self._entity, CHANGE_TIME]
-        self._table = StoredTable(spark, path, schema, keys, by_key(self._entity, buckets))
+
+        def windows(rows: DataFrame) -> DataFrame:
+            versions = rows.drop(NEXT_CHANGE_TIME)
+            slices = TimeSlices.find(versions, entity, CHANGE_TIME)
+            return version_windows(versions, entity, CHANGE_TIME, slices)
+
+        self.table = LayeredTable(spark, path, schema, entity, fold=windows)
 
     def merge(self, versions: DataFrame) -> None:
         """Add versions of any age, shortening the stored windows that they fall into.
 
-        Only the buckets of the entities in ``versions`` are read. Whole rows are stored, so a tie
-        with a stored version ends as it would have if both had come together.
+        Only ``versions`` are read and written. The windows of their entities are corrected when
+        the table is read, and for good when it is compacted. Whole rows are stored, so a tie with
+        a stored version ends as it would have if both had come together. Versions that come again
+        change no row, and the same delivery twice in a row is not even stored.
         """
-        self._table.recover()
-        stored = self._table.read_beside(versions).drop(NEXT_CHANGE_TIME)
-        arrived = versions.select(*stored.columns)
-        entities = arrived.select(*self._entity).distinct()
-        affected = arrived.unionByName(stored.join(entities, self._entity, "left_semi"))
-        windows = validity_windows(dedupe_versions(affected, self._entity), self._entity)
-        self._table.upsert(materialize(windows))
+        (delivery,) = versions.selectExpr(checksum(row_hash(versions, versions.columns))).first()
+        self.table.append(versions, batch=str(delivery))
 
     def read(self) -> DataFrame:
         """The stored versions with their ``next_change_time``."""
-        return self._table.read()
+        return self.table.read()

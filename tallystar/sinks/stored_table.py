@@ -3,28 +3,29 @@
 Any Spark job can read the folder directly. Parquet has no MERGE, so changing a row means
 overwriting its partition, and a stop at that moment could lose the rest of the partition. The
 new contents are therefore staged in full first, and the next run finishes what was begun.
+
+This suits records that are added under their date and seldom change. Rows that change often, or
+all over the history, belong in a ``LayeredTable``.
 """
 
 from __future__ import annotations
 
 import json
 import secrets
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.operators.frames import no_rows
 from tallystar.operators.history import greatest_rows
 from tallystar.session import materialize
-from tallystar.sinks.layout import NULL_FOLDER, Layout, partitioned_writer
+from tallystar.sinks.layout import NULL_FOLDER, Layout
 from tallystar.sources.files import Location
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 # A partition is rewritten once it has this many more files than its size calls for.
 SPARE_FILES = 32
 FULL_FILE_BYTES = 16 << 20
@@ -92,24 +93,10 @@ class StoredTable:
         if not added.isEmpty():
             self._append(added, touched)
 
-    def merge(self, rows: DataFrame, combine: Combine, batch_id: int) -> None:
-        """Replace the partitions that ``rows`` fall into with ``combine(stored, rows)``.
-
-        A batch that is offered again straight away, as a restarted stream does, is not applied
-        twice, so ``combine`` may add to what is stored.
-        """
-        if self.recover() != str(batch_id):
-            rows = materialize(rows)
-            self._overwrite(combine(self.read_beside(rows), rows), str(batch_id))
-
-    def recover(self) -> str | None:
-        """Finish an overwrite that was cut short, and return the id of the last one applied."""
-        staging = Location(self.spark, self._staging_path)
-        applied = [name.removeprefix(_APPLIED) for name in staging.names(f"{_APPLIED}*")]
-        staged = [name.removeprefix(_STAGED) for name in staging.names(f"{_STAGED}*")]
-        if staged and not applied:
-            self._apply(staged[0])
-        return next(iter(applied + staged), None)
+    def recover(self) -> None:
+        """Finish an overwrite that was cut short."""
+        for name in Location(self.spark, self._staging_path).names(f"{_STAGED}*"):
+            self._apply(name.removeprefix(_STAGED))
 
     @cached_property
     def _layout(self) -> Layout:
@@ -125,10 +112,6 @@ class StoredTable:
     def _staging_path(self) -> str:
         return f"{self.path}/_merge/staged"
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        filed = rows.withColumn(self._layout.folder, F.expr(self._layout.value))
-        return partitioned_writer(filed, self._layout.folder)
-
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         """The calendar or the number of buckets bounds these, whatever the data."""
         values = rows.selectExpr(f"CAST({self._layout.value} AS STRING)").distinct()
@@ -149,7 +132,7 @@ class StoredTable:
         grown = folder.names(self._pattern(touched))
         # Under the default id, files left by a killed job would be committed with this one's.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**30)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        self._layout.writer(rows).options(**attempt).mode("append").parquet(self.path)
         if crowded := [name.partition("=")[2] for name in grown if _is_crowded(folder / name)]:
             self._overwrite(self._read_partitions(crowded), "compaction")
 
@@ -160,7 +143,7 @@ class StoredTable:
 
     def _apply(self, change_id: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staging_path)
-        writer = self._writer(staged).mode("overwrite")
+        writer = self._layout.writer(staged).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         Location(self.spark, self._staging_path).rename(_STAGED + change_id, _APPLIED + change_id)
 

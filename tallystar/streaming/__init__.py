@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Operational logs arrive weeks late, and every record must count. A watermark would drop the
-stragglers, and streaming state without one would grow for ever. So the stored table is the
-state: each micro-batch is reduced on its own and merged into just the partitions it touches.
-Every job takes the ``path`` of its table, and ``monthly`` where that may be too small for a
-folder per day (see ``StoredTable``). Dimensions are opened afresh for every batch.
+Operational logs arrive weeks late, and every record must count, so no job has a watermark unless
+it is given one. Totals by day need no state: each micro-batch is reduced on its own and added to
+the table as a layer (see ``LayeredTable``). Runs and statements have to be found by id, whatever
+their age. They are kept in Spark's keyed state store, on disk, where a batch looks up just its own
+keys. Every job takes the ``path`` of its table, and ``monthly`` where that may be too small for a
+folder per day. Dimensions are opened afresh for every batch.
 """

@@ -1,11 +1,10 @@
-"""Building the streaming jobs by name."""
+"""Building the streaming jobs, and opening their tables, by name."""
 
 from __future__ import annotations
 
 from tallystar.sources.tables import Tables
-from tallystar.streaming.enrichment import enrich_usage, link_lineage
+from tallystar.streaming import enrichment, totals
 from tallystar.streaming.job import StreamJob, read_stream
-from tallystar.streaming.totals import cluster_utilization, daily_cost, job_run_state
 
 # The logs that each job reads as streams.
 STREAM_INPUTS = {
@@ -16,17 +15,26 @@ STREAM_INPUTS = {
     "link_lineage": ["column_lineage", "query_history"],
 }
 
+# The table that each job keeps, as a function of the session, its path and ``monthly``.
+STREAM_TABLES = {
+    "enrich_usage": enrichment.enriched_usage_table,
+    "daily_cost": totals.daily_cost_table,
+    "cluster_utilization": totals.utilization_table,
+    "job_run_state": totals.run_state_table,
+    "link_lineage": enrichment.linked_lineage_table,
+}
+
 
 def build_job(
-    name: str, tables: Tables, landing: str, path: str, monthly: bool, buckets: int
+    name: str, tables: Tables, landing: str, path: str, monthly: bool, buckets: int | None
 ) -> StreamJob:
     """The named job, fed from ``<landing>/<log>`` and storing its table at ``path``."""
     logs = [read_stream(tables.spark, log, f"{landing}/{log}") for log in STREAM_INPUTS[name]]
     builders = {
-        "enrich_usage": lambda: enrich_usage(*logs, tables, path, monthly),
-        "daily_cost": lambda: daily_cost(*logs, tables, path, monthly),
-        "cluster_utilization": lambda: cluster_utilization(*logs, tables, path, monthly),
-        "job_run_state": lambda: job_run_state(*logs, path, monthly, buckets),
-        "link_lineage": lambda: link_lineage(*logs, path, monthly, buckets),
+        "enrich_usage": lambda: enrichment.enrich_usage(*logs, tables, path, monthly),
+        "daily_cost": lambda: totals.daily_cost(*logs, tables, path, monthly),
+        "cluster_utilization": lambda: totals.cluster_utilization(*logs, tables, path, monthly),
+        "job_run_state": lambda: totals.job_run_state(*logs, path, monthly, buckets),
+        "link_lineage": lambda: enrichment.link_lineage(*logs, path, monthly, buckets),
     }
     return builders[name]()

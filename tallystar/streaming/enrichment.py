@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.models.billing import BILLING_USAGE
 from tallystar.operators.frames import stack
-from tallystar.operators.history import greatest_rows
-from tallystar.operators.joins import lookup_join
-from tallystar.session import materialize
-from tallystar.sinks.layout import DEFAULT_BUCKETS, by_date, by_key
+from tallystar.sinks.layered_table import LayeredTable
+from tallystar.sinks.layout import by_date
 from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.tables import Tables
-from tallystar.streaming.job import StreamJob
+from tallystar.streaming.job import StreamJob, state_buckets
 
 ENRICHED_USAGE = (
     "record_id string, workspace_id string, usage_start_time timestamp, "
     "billing_origin_product string, usage_quantity decimal(19,6), workspace_name string, "
     "list_cost_usd decimal(38,12), cluster_owner string, usage_date date"
 )
-SEEN_STATEMENTS = (
-    "workspace_id string, statement_id string, statement_type string, executed_by string"
-)
 LINKED_LINEAGE = (
     "record_id string, workspace_id string, statement_id string, source_table_full_name string, "
     "target_table_full_name string, matched boolean, query_statement_type string, "
@@ -30,11 +27,17 @@ LINKED_LINEAGE = (
 )
 
 _STATEMENT_KEY = ["workspace_id", "statement_id"]
-_FROM_STATEMENT = {
-    "matched": "query IS NOT NULL",
-    "query_statement_type": "query.statement_type",
-    "query_executed_by": "query.executed_by",
-}
+_FROM_STATEMENT = ["statement_type", "executed_by"]
+
+
+def enriched_usage_table(spark: SparkSession, path: str, monthly: bool = False) -> StoredTable:
+    """The table that ``enrich_usage`` keeps."""
+    return StoredTable(spark, path, ENRICHED_USAGE, ["record_id"], by_date("usage_date", monthly))
+
+
+def linked_lineage_table(spark: SparkSession, path: str, monthly: bool = False) -> LayeredTable:
+    """The table that ``link_lineage`` keeps."""
+    return LayeredTable(spark, path, LINKED_LINEAGE, ["record_id"], by_date("event_date", monthly))
 
 
 def enrich_usage(usage: DataFrame, tables: Tables, path: str, monthly: bool = False) -> StreamJob:
@@ -43,8 +46,7 @@ def enrich_usage(usage: DataFrame, tables: Tables, path: str, monthly: bool = Fa
     Copies of a record share its usage date, so a batch is compared with those days only, and a
     repeat is caught however late it comes.
     """
-    layout = by_date("usage_date", monthly)
-    table = StoredTable(tables.spark, path, ENRICHED_USAGE, ["record_id"], layout)
+    table = enriched_usage_table(tables.spark, path, monthly)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tables.reopen()
@@ -58,50 +60,35 @@ def link_lineage(
     statements: DataFrame,
     path: str,
     monthly: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
+    horizon: timedelta | None = None,
 ) -> StreamJob:
     """Attach its statement to each lineage record, in the batch that brings the later of the two.
 
-    A record is stored at once, matched or not. The statements seen and the records that still wait
-    for one are kept in ``buckets`` by statement, so dates play no part and a batch reads only the
-    buckets of its own keys. Both logs run as one query, so there is one writer and one record of
-    progress.
+    A record is stored at once as unmatched, and again by the join of the two streams, whose row
+    replaces that. The join looks each new row up in the keyed state of the other side, so a batch
+    costs the same however much is stored. Records without a statement id never enter the state.
+
+    By default any margin between the two is bridged, and the state grows with the logs. A
+    ``horizon`` lets it forget: a pair is then linked if their times lie within the horizon of each
+    other, and neither lands later than that behind the newest rows. Other records stay unmatched.
     """
     spark = lineage.sparkSession
-    by_statement = by_key(_STATEMENT_KEY, buckets)
-    table = StoredTable(spark, path, LINKED_LINEAGE, ["record_id"], by_date("event_date", monthly))
-    seen = StoredTable(spark, f"{path}/_state/seen", SEEN_STATEMENTS, _STATEMENT_KEY, by_statement)
-    waiting = StoredTable(spark, f"{path}/_state/waiting", LINKED_LINEAGE, table.keys, by_statement)
-    own_columns = [name for name in table.columns if name not in _FROM_STATEMENT]
-
-    def linked(records: DataFrame, known: DataFrame) -> DataFrame:
-        joined = lookup_join(
-            records.select(*own_columns), known, "query", _STATEMENT_KEY, spread_by="record_id"
-        )
-        found = {name: F.expr(value) for name, value in _FROM_STATEMENT.items()}
-        return joined.withColumns(found).select(*table.columns)
-
-    def still_waiting(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        """A record that was resolved is marked as matched, and goes with the next rewrite."""
-        return greatest_rows(stack([stored.where("NOT matched"), fresh]), table.keys, ["matched"])
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("is_statement").select(*seen.columns)
-        seen.insert(arrived)
-        waiting.recover()
-        records = batch.where("NOT is_statement")
-        landed = linked(records, seen.read_beside(records.dropna(subset=_STATEMENT_KEY)))
-        retried = linked(waiting.read_beside(arrived).where("NOT matched"), arrived)
-        resolved = retried.where("matched").selectExpr("*", "true AS waited")
-        news = materialize(stack([landed, resolved]))
-        table.upsert(news.drop("waited"))
-        changed = news.where("waited OR NOT matched").dropna(subset=_STATEMENT_KEY)
-        waiting.merge(changed.drop("waited"), still_waiting, batch_id)
-
-    both = stack(
-        [
-            lineage.selectExpr(*own_columns, "false AS is_statement"),
-            statements.selectExpr(*seen.columns, "true AS is_statement"),
-        ]
+    table = linked_lineage_table(spark, path, monthly)
+    records = lineage.select(*(n for n in table.columns if n in lineage.columns), "event_time")
+    waiting = records.dropna(subset=_STATEMENT_KEY)
+    seen = statements.selectExpr(
+        *(f"{name} AS query_{name}" for name in (*_STATEMENT_KEY, *_FROM_STATEMENT)), "start_time"
+    )
+    conditions = [f"{name} = query_{name}" for name in _STATEMENT_KEY]
+    if horizon:
+        delay = f"{horizon.total_seconds():.0f} seconds"
+        waiting = waiting.withWatermark("event_time", delay)
+        seen = seen.withWatermark("start_time", delay)
+        conditions.append(f"event_time >= start_time - INTERVAL {delay}")
+        conditions.append(f"event_time <= start_time + INTERVAL {delay}")
+    linked = waiting.join(seen, F.expr(" AND ".join(conditions))).withColumn("matched", F.lit(True))
+    both = stack([linked, records.withColumn("matched", F.lit(False))]).select(*table.columns)
+    return StreamJob(
+        both, table, lambda batch, _: table.append(batch), buckets=state_buckets(spark, buckets)
     )
-    return StreamJob(both, table, apply)

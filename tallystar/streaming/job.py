@@ -8,9 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallystar.session import with_settings
+from tallystar.sinks.layered_table import LayeredTable
 from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.schemas import declared_schema
 
+# Keyed state lives on the executors' disks, and a batch saves only its own changes to it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000
@@ -25,19 +35,31 @@ class StreamJob:
     """A stream, the table it feeds, and how one numbered batch gets into that table.
 
     Progress is kept inside the table's folder, so the two cannot drift apart: a job built again
-    for the same path goes on where the last one stopped, and loses or doubles no row.
+    for the same path goes on where the last one stopped, and loses or doubles no row. Keyed state
+    is kept there too, in ``buckets`` parts. Their number is fixed by the first start.
     """
 
     stream: DataFrame
-    table: StoredTable
+    table: StoredTable | LayeredTable
     apply: Callable[[DataFrame, int], None]
+    output_mode: str = "append"
+    buckets: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime``."""
-        self.table.recover()
-        writer = self.stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.table.path}/_progress").start()
+        spark = self.stream.sparkSession
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = writer.option("checkpointLocation", f"{self.table.path}/_progress")
+        state = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.buckets)}
+        # A stream copies the session's settings as it starts.
+        with with_settings(spark, state if self.buckets else {}):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process all that has landed, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+
+def state_buckets(spark: SparkSession, wanted: int | None) -> int:
+    """Into how many parts keyed state is cut: as many as ``wanted``, or else one for each core."""
+    return wanted or spark.sparkContext.defaultParallelism

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import hour_start, utc_day
 from tallystar.models.billing import BILLING_USAGE
 from tallystar.models.compute import NODE_TIMELINE
 from tallystar.operators.frames import summarize
-from tallystar.session import materialize
-from tallystar.sinks.layout import DEFAULT_BUCKETS, by_date, by_key
-from tallystar.sinks.stored_table import Combine, StoredTable
+from tallystar.sinks.layered_table import LayeredTable
+from tallystar.sinks.layout import by_date
 from tallystar.sources.tables import Tables
-from tallystar.streaming.job import StreamJob
+from tallystar.streaming.job import StreamJob, state_buckets
 
 DAILY_COST = (
     "usage_date date, workspace_id string, billing_origin_product string, usage_records bigint, "
@@ -31,23 +30,53 @@ RUN_STATE = (
     "first_start_time timestamp, last_end_time timestamp, result_state string, "
     "failed_periods bigint, total_run_duration_s bigint, last_start_time timestamp, filed_on date"
 )
-FILED_RUNS = "workspace_id string, run_id string, filed_on date"
+
+
+def daily_cost_table(spark: SparkSession, path: str, monthly: bool = False) -> LayeredTable:
+    """The table that ``daily_cost`` keeps."""
+    keys = ["usage_date", "workspace_id", "billing_origin_product"]
+    fold = partial(
+        _regrouped,
+        keys,
+        usage_records="sum(usage_records)",
+        usage_quantity="CAST(sum(usage_quantity) AS DECIMAL(29,6))",
+        list_cost_usd="sum(list_cost_usd)",
+    )
+    return LayeredTable(spark, path, DAILY_COST, keys, by_date("usage_date", monthly), fold)
+
+
+def utilization_table(spark: SparkSession, path: str, monthly: bool = False) -> LayeredTable:
+    """The table that ``cluster_utilization`` keeps."""
+    keys = ["workspace_id", "cluster_id", "hour_start", "sample_date"]
+    fold = partial(
+        _regrouped,
+        keys,
+        node_minutes="sum(node_minutes)",
+        core_minutes="sum(core_minutes)",
+        avg_cpu_user_percent="try_divide(sum(cpu_total), sum(cpu_readings))",
+        max_mem_used_percent="max(max_mem_used_percent)",
+        cpu_total="sum(cpu_total)",
+        cpu_readings="sum(cpu_readings)",
+    )
+    layout = by_date("sample_date", monthly)
+    return LayeredTable(spark, path, HOURLY_UTILIZATION, keys, layout, fold)
+
+
+def run_state_table(spark: SparkSession, path: str, monthly: bool = False) -> LayeredTable:
+    """The table that ``job_run_state`` keeps. A run is ``filed_on`` the day that it began."""
+    keys = ["workspace_id", "run_id"]
+    return LayeredTable(spark, path, RUN_STATE, keys, by_date("filed_on", monthly))
 
 
 def daily_cost(usage: DataFrame, tables: Tables, path: str, monthly: bool = False) -> StreamJob:
     """Keep the billing model's additive measures current per day, workspace and product."""
-    keys = ["usage_date", "workspace_id", "billing_origin_product"]
-    table = StoredTable(tables.spark, path, DAILY_COST, keys, by_date("usage_date", monthly))
-    sums = {
-        "usage_records": "sum(usage_records)",
-        "usage_quantity": "CAST(sum(usage_quantity) AS DECIMAL(29,6))",
-        "list_cost_usd": "sum(list_cost_usd)",
-    }
+    table = daily_cost_table(tables.spark, path, monthly)
+    sums = [name for name in table.columns if name not in table.keys]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tables.reopen()
-        totals = BILLING_USAGE.query(tables.replace(billing_usage=batch), keys, list(sums))
-        table.merge(totals, _regrouped(keys, **sums), batch_id)
+        totals = BILLING_USAGE.query(tables.replace(billing_usage=batch), table.keys, sums)
+        table.append(totals, batch_id)
 
     return StreamJob(BILLING_USAGE.narrowed(usage, table.columns), table, apply)
 
@@ -59,18 +88,7 @@ def cluster_utilization(
 
     The sum and count behind the mean are stored with it, so a late sample has its proper weight.
     """
-    keys = ["workspace_id", "cluster_id", "hour_start"]
-    layout = by_date("sample_date", monthly)
-    table = StoredTable(tables.spark, path, HOURLY_UTILIZATION, keys, layout)
-    combine = _regrouped(
-        [*keys, "sample_date"],
-        node_minutes="sum(node_minutes)",
-        core_minutes="sum(core_minutes)",
-        avg_cpu_user_percent="try_divide(sum(cpu_total), sum(cpu_readings))",
-        max_mem_used_percent="max(max_mem_used_percent)",
-        cpu_total="sum(cpu_total)",
-        cpu_readings="sum(cpu_readings)",
-    )
+    table = utilization_table(tables.spark, path, monthly)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         tables.reopen()
@@ -83,26 +101,22 @@ def cluster_utilization(
             cpu_total="sum(cpu_user_percent)",
             cpu_readings="count(cpu_user_percent)",
         )
-        filed = hours.withColumn("sample_date", F.expr(utc_day("hour_start")))
-        table.merge(filed, combine, batch_id)
+        table.append(hours.withColumn("sample_date", F.expr(utc_day("hour_start"))), batch_id)
 
     sampled = ["workspace_id", "cluster_id", "start_time", "cpu_user_percent", "mem_used_percent"]
     return StreamJob(NODE_TIMELINE.narrowed(samples, [*sampled, "core_count"]), table, apply)
 
 
 def job_run_state(
-    periods: DataFrame, path: str, monthly: bool = False, buckets: int = DEFAULT_BUCKETS
+    periods: DataFrame, path: str, monthly: bool = False, buckets: int | None = None
 ) -> StreamJob:
     """Fold periods into one row per run, whose state is that of its latest period.
 
-    A run stays filed under the day on which it was first stored, even if an earlier period
-    turns up, so only the days of changed runs are rewritten. A repair can come at any time, so
-    an index in ``buckets`` by run remembers those days.
+    A repair can come at any time, so every run stays in the keyed state. A batch looks up the runs
+    that it has periods of, and their new rows replace the stored ones.
     """
-    keys = ["workspace_id", "run_id"]
     spark = periods.sparkSession
-    table = StoredTable(spark, path, RUN_STATE, keys, by_date("filed_on", monthly))
-    index = StoredTable(spark, f"{path}/_state/filed", FILED_RUNS, keys, by_key(keys, buckets))
+    table = run_state_table(spark, path, monthly)
     fold = {
         "job_id": "max_by(job_id, last_start_time)",
         "run_periods": "sum(run_periods)",
@@ -114,7 +128,7 @@ def job_run_state(
         "last_start_time": "max(last_start_time)",
     }
     as_runs = periods.selectExpr(
-        *keys,
+        *table.keys,
         "job_id",
         "1L AS run_periods",
         "period_start_time AS first_start_time",
@@ -124,20 +138,12 @@ def job_run_state(
         "run_duration_seconds AS total_run_duration_s",
         "period_start_time AS last_start_time",
     )
+    runs = summarize(as_runs, table.keys, **fold)
+    filed = runs.withColumn("filed_on", F.expr(utc_day("first_start_time")))
+    return StreamJob(
+        filed, table, lambda batch, _: table.append(batch), "update", state_buckets(spark, buckets)
+    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        runs = materialize(summarize(batch, keys, **fold))
-        index.insert(runs.selectExpr(*keys, f"{utc_day('first_start_time')} AS filed_on"))
-        filed = runs.join(index.read_beside(runs), keys, "left")
-        table.merge(filed, _regrouped([*keys, "filed_on"], **fold), batch_id)
-
-    return StreamJob(as_runs, table, apply)
-
-
-def _regrouped(keys: Sequence[str], **aggregates: str) -> Combine:
-    """Combine stored and new totals by aggregating both together."""
-
-    def combine(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return summarize(stored.unionByName(fresh, allowMissingColumns=True), keys, **aggregates)
 
-    return combine
+def _regrouped(keys: list[str], totals: DataFrame, /, **aggregates: str) -> DataFrame:
+    return summarize(totals, keys, **aggregates)

@@ -1,21 +1,23 @@
-"""Proving that a job leaves most of a stored table alone."""
+"""Proving that a job leaves a stored table alone."""
 
 from contextlib import contextmanager
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 
 @contextmanager
-def others_unreadable(table: Path, **key: str):
-    """Spoil every partition without this key, so that reading one fails and rewriting one shows."""
-    files = list(table.glob("**/*=*/*.parquet"))
-    own = {f.parent for f in files if key in pq.ParquetFile(f).read(list(key)).to_pylist()}
-    saved = {file: file.read_bytes() for file in files if file.parent not in own}
-    assert len(saved) > len(own)
+def unreadable(table: Path):
+    """Spoil every data file of a table, so that reading one fails and rewriting one shows."""
+    saved = {file: file.read_bytes() for file in table.rglob("*.parquet")}
+    assert saved
     for file in saved:
         file.write_bytes(b"spoiled")  # Damage made up for the test.
     yield
     for file, content in saved.items():
         assert file.read_bytes() == b"spoiled"
         file.write_bytes(content)
+
+
+def bytes_read(spark) -> int:
+    """All that the local session has read from files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")

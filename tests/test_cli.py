@@ -91,4 +91,7 @@ def test_stream_catches_up_and_stops(run, spark, sample_folder, tmp_path, name):
         (tmp_path / log).mkdir()
         shutil.copy(f"{sample_folder}/{log}.parquet", tmp_path / log)
     assert run(f"stream {name} --landing {tmp_path} --table {tmp_path}/stored --monthly")[0] == 0
-    assert spark.read.parquet(f"{tmp_path}/stored").count() > 0
+    table = ["table", name, "--table", f"{tmp_path}/stored"]
+    assert main([*table, "--compact", "--monthly"]) == (2 if name == "enrich_usage" else 0)
+    assert main([*table, "--output", f"{tmp_path}/rows"]) == 0
+    assert any(tmp_path.rglob("filed_month=*")) and spark.read.parquet(f"{tmp_path}/rows").count()

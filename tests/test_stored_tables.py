@@ -1,22 +1,17 @@
 """Tables kept current by batches: late rows, replays, and stops at the worst moment."""
 
-import random
 import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallystar.models.billing import BILLING_USAGE
-from tallystar.operators.frames import summarize
-from tallystar.operators.history import dedupe_versions, validity_windows
-from tallystar.sinks.layout import by_date, by_key
-from tallystar.sinks.refresh import AttributedUsage, PricedUsage, VersionWindows
+from tallystar.sinks.layout import Layout, by_date
+from tallystar.sinks.refresh import AttributedUsage, PricedUsage
 from tallystar.sinks.stored_table import StoredTable
 from tests.comparing import rows_of
-from tests.spoiling import others_unreadable
 
 SCHEMA = "id string, value bigint, day date"
 MAY, JUNE = date(2026, 5, 9), date(2026, 6, 9)
@@ -32,10 +27,6 @@ def data_files(table: StoredTable, partitions: str = "*") -> set[Path]:
     return set(Path(table.path).glob(f"*={partitions}/*.parquet"))
 
 
-def added_up(stored, fresh):
-    return summarize(stored.unionByName(fresh), ["id", "day"], value="sum(value)")
-
-
 def test_upsert_appends_new_rows_and_rewrites_only_where_one_changed(spark, table, frame):
     assert table.read().dtypes == frame(SCHEMA).dtypes and table.read().isEmpty()
     first = [("a", 1, MAY), ("b", 2, JUNE), ("c", 3, JUNE), (None, 4, None)]
@@ -64,7 +55,7 @@ def test_reading_some_days_lists_only_their_folders(table, frame):
 
 def test_insert_keeps_the_stored_row_and_the_stored_layout(table, frame):
     table.insert(frame(SCHEMA, ("a", 1, MAY), ("a", 1, MAY)))
-    reopened = replace(table, layout=by_key(["id"]))
+    reopened = replace(table, layout=Layout("initial", "left(id, 1)"))
     reopened.insert(frame(SCHEMA, ("a", 9, MAY), ("b", 2, MAY)))
     assert rows_of(table.read()) == rows_of(reopened.read()) == [("a", 1, MAY), ("b", 2, MAY)]
 
@@ -87,19 +78,12 @@ def test_files_of_a_killed_append_are_never_committed(table, frame):
     assert rows_of(table.read(), "id") == [("a",), ("b",)]
 
 
-def test_a_batch_offered_again_is_added_once(table, frame):
-    for batch_id in (0, 0, 1, 1):
-        table.merge(frame(SCHEMA, ("a", 1, MAY)), added_up, batch_id)
-    table.merge(frame(SCHEMA), added_up, 2)
-    assert rows_of(table.read()) == [("a", 2, MAY)]
-
-
 @pytest.mark.parametrize("moment", ["before", "halfway", "after"])
 def test_a_stop_while_partitions_are_swapped_loses_and_doubles_nothing(
     table, frame, monkeypatch, moment
 ):
-    table.merge(frame(SCHEMA, ("a", 1, MAY), ("bystander", 7, MAY), ("b", 1, JUNE)), added_up, 0)
-    batch = frame(SCHEMA, ("a", 10, MAY), ("b", 10, JUNE))
+    table.upsert(frame(SCHEMA, ("a", 1, MAY), ("bystander", 7, MAY), ("b", 1, JUNE)))
+    batch = frame(SCHEMA, ("a", 11, MAY), ("b", 11, JUNE))
 
     def stop(*_):
         if moment == "halfway":
@@ -112,9 +96,9 @@ def test_a_stop_while_partitions_are_swapped_loses_and_doubles_nothing(
             patch.setattr("tallystar.sources.files.Location.rename", stop)
         else:
             patch.setattr(StoredTable, "_apply", stop)
-        table.merge(batch, added_up, 1)
+        table.upsert(batch)
 
-    replace(table).merge(batch, added_up, 1)
+    replace(table).upsert(batch)
     assert rows_of(table.read()) == [("a", 11, MAY), ("b", 11, JUNE), ("bystander", 7, MAY)]
 
 
@@ -143,31 +127,6 @@ def test_catching_up_resumes_with_the_batch_that_was_cut_short(spark, awkward, t
     assert rows_of(stopped.read(), "record_id") == rows_of(usage.select("record_id").distinct())
 
 
-def test_merged_windows_equal_those_built_at_once(spark, awkward, frame, tmp_path):
-    jobs, entity = awkward["jobs"], ["workspace_id", "job_id"]
-    versions = rows_of(jobs)
-    random.Random(4).shuffle(versions)
-    windows = VersionWindows(spark, str(tmp_path), "jobs")
-    for delivery in (versions[:15], versions[15:35], versions[35:]):
-        windows.merge(frame(jobs.schema.toDDL(), *delivery))
-    at_once = validity_windows(dedupe_versions(jobs, entity), entity)
-    assert rows_of(windows.read()) == rows_of(at_once)
-    files = set(tmp_path.rglob("*.parquet"))
-    windows.merge(jobs)
-    assert set(tmp_path.rglob("*.parquet")) == files
-
-
-def test_one_late_version_reads_only_the_bucket_of_its_entity(spark, awkward, tmp_path):
-    jobs, entity = awkward["jobs"], ["workspace_id", "job_id"]
-    windows = VersionWindows(spark, str(tmp_path), "jobs")
-    windows.merge(jobs)
-    late = jobs.limit(1).withColumn("change_time", F.expr("change_time + INTERVAL 1 SECOND"))
-    with others_unreadable(tmp_path, **late.select(*entity).first().asDict()):
-        windows.merge(late)
-    at_once = validity_windows(dedupe_versions(jobs.union(late), entity), entity)
-    assert rows_of(windows.read()) == rows_of(at_once)
-
-
 def test_a_restated_table_equals_one_built_from_the_whole_dimensions(spark, awkward, tmp_path):
     usage, since = awkward["billing_usage"], date(2026, 6, 1)
     times = dict(list_prices="price_start_time", clusters="change_time", pipelines="change_time")

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +19,7 @@ from tallystar.streaming.enrichment import enrich_usage, link_lineage
 from tallystar.streaming.job import StreamJob, read_stream
 from tallystar.streaming.totals import cluster_utilization, daily_cost, job_run_state
 from tests.comparing import assert_matches_sql, rows_of
-from tests.spoiling import others_unreadable
+from tests.spoiling import bytes_read, unreadable
 
 
 def land(rows, folder: Path) -> None:
@@ -164,7 +164,7 @@ def test_a_price_added_while_the_stream_runs_is_used(spark, awkward, tmp_path):
     assert rows_of(costed) == [("late",)]
 
 
-def test_one_late_period_reads_only_the_bucket_and_day_of_its_run(spark, awkward, tmp_path):
+def test_one_late_period_reads_nothing_of_the_table(spark, awkward, tmp_path):
     def caught_up(periods) -> StreamJob:
         land(periods, tmp_path / "landed")
         stream = read_stream(spark, "job_run_timeline", f"{tmp_path}/landed")
@@ -175,11 +175,77 @@ def test_one_late_period_reads_only_the_bucket_and_day_of_its_run(spark, awkward
     table = caught_up(awkward["job_run_timeline"]).table
     one_run = "workspace_id = 'w0' AND run_id = 'r0'"
     [(periods,)] = rows_of(table.read().where(one_run), "run_periods")
-    with others_unreadable(tmp_path / "stored", workspace_id="w0", run_id="r0"):
+    with unreadable(tmp_path / "stored"):
         caught_up(awkward["job_run_timeline"].where(one_run).limit(1))
     assert rows_of(table.read().where(one_run), "run_periods") == [(periods + 1,)]
 
 
+def made_up_log(spark, log: str, ids: range, month: int):
+    """One row for each id, on some day of a month of 2026."""
+    time = f"TIMESTAMP '2026-{month:02}-01' + id % 28 * INTERVAL 1 DAY"
+    columns = {
+        "job_run_timeline": ["md5(string(id)) AS run_id", f"{time} AS period_start_time"],
+        "query_history": ["md5(string(id)) AS statement_id", f"{time} AS start_time"],
+        "column_lineage": [
+            "string(id) AS record_id",
+            "md5(string(id)) AS statement_id",
+            f"{time} AS event_time",
+        ],
+    }
+    return spark.range(ids.start, ids.stop, ids.step).selectExpr("'w' workspace_id", *columns[log])
+
+
+@pytest.mark.parametrize(
+    ("make_job", "logs", "changed"),
+    [
+        (job_run_state, ["job_run_timeline"], "run_periods = 2"),
+        (link_lineage, ["column_lineage", "query_history"], "matched"),
+    ],
+)
+def test_a_thousand_keys_cost_the_same_against_ten_times_the_history(
+    spark, tmp_path, make_job, logs, changed
+):
+    def cost(history: int) -> tuple[int, int]:
+        folder = tmp_path / str(history)
+        for log in logs:
+            (folder / log).mkdir(parents=True)
+        streams = (read_stream(spark, log, f"{folder}/{log}") for log in logs)
+        job = make_job(*streams, f"{folder}/stored", buckets=2)
+        land(made_up_log(spark, logs[0], range(history), month=5), folder / logs[0])
+        late = made_up_log(spark, logs[-1], range(0, history, history // 1000), month=9)
+        with running(job) as query:
+            query.processAllAvailable()
+            before = bytes_read(spark)
+            with unreadable(folder / "stored"):
+                land(late, folder / logs[-1])
+                query.processAllAvailable()
+            read = bytes_read(spark) - before
+            (progress,) = (p for p in query.recentProgress if p.batchId == 1 and p.numInputRows)
+        assert rows_of(job.table.read(), "count(*)", f"count_if({changed})") == [(history, 1000)]
+        state = progress.stateOperators[0].customMetrics
+        written = job.table.layers()[-1].bytes + state["rocksdbTotalBytesWritten"]
+        return read + state["rocksdbTotalBytesRead"], written
+
+    assert cost(100_000) == pytest.approx(cost(10_000), rel=0.15)
+
+
+def test_a_horizon_lets_the_state_forget_and_still_stores_every_record(spark, tmp_path):
+    logs = ("column_lineage", "query_history")
+    for log in logs:
+        (tmp_path / log).mkdir()
+    streams = (read_stream(spark, log, f"{tmp_path}/{log}") for log in logs)
+    job = link_lineage(*streams, f"{tmp_path}/stored", buckets=2, horizon=timedelta(days=30))
+    deliveries = [(range(100), range(50), 1), (range(100, 110), range(100, 110), 9)]
+    deliveries.append((range(110, 115), range(50, 115), 1))
+    for records, statements, month in deliveries:
+        for log, ids in zip(logs, (records, statements)):
+            land(made_up_log(spark, log, ids, month), tmp_path / log)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 20
+    assert rows_of(job.table.read(), "count(*)", "count_if(matched)") == [(115, 60)]
+
+
 def test_a_model_enriches_a_stream_directly(spark, awkward, tmp_path):
     awkward["billing_usage"].write.parquet(str(tmp_path / "landed"))
     usage = read_stream(spark, "billing_usage", str(tmp_path / "landed"))
