@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.chat import format_chats
+from tallystar.llm.collocations import best_collocations, mine_collocations
 from tallystar.llm.exact_dedup import find_exact_copies
 from tallystar.llm.jaccard import near_copy_groups
 from tallystar.llm.language import identify_language, train_language_model
@@ -119,5 +120,10 @@ def language_predictions(spark: SparkSession, source: Source) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def top_collocations(spark: SparkSession, source: Source) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two to four words that occur 30 times or more."""
+    return best_collocations(mine_collocations(_documents(spark, source)), 2000)
+
+
 def _documents(spark: SparkSession, source: Source) -> DataFrame:
     return open_tables(spark, source)["documents"]
