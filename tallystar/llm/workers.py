@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.session import fresh_folder
 from tallystar.sources.files import Location
@@ -38,6 +39,16 @@ def map_texts(
     return map_partitions(frame, lambda batches: map(function, text_slices(batches)), schema)
 
 
+def map_values(texts: Column, function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
+    """Apply ``function`` to arrays of about ``SLICE_BYTES`` from a column of texts without nulls."""
+    _ship_package(SparkSession.active())
+
+    def in_slices(values):
+        return pa.concat_arrays(list(map(function, byte_slices(values, pc.binary_length(values)))))
+
+    return F.arrow_udf(in_slices, data_type)(texts)
+
+
 def map_groups(
     frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
@@ -65,7 +76,7 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from byte_slices(batch, pc.binary_length(batch["text"]).fill_null(0))
 
 
-def byte_slices(batch: pa.RecordBatch, sizes: pa.Array) -> Iterator[pa.RecordBatch]:
+def byte_slices[Rows: (pa.RecordBatch, pa.Array)](batch: Rows, sizes: pa.Array) -> Iterator[Rows]:
     """Runs of rows whose ``sizes`` add up to about ``SLICE_BYTES``."""
     numbers = np.cumsum(sizes.to_numpy()) // SLICE_BYTES
     _, starts, rows = np.unique(numbers, return_index=True, return_counts=True)
