@@ -8,37 +8,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import quoted
+from tallystar.operators.frames import stack, summarize
 from tallystar.operators.history import NEXT_CHANGE_TIME, greatest_rows, version_windows
 from tallystar.operators.matching import VALID_FROM, VALID_TO, attach_matches
+from tallystar.operators.skew import in_range_blocks, with_sums_before
 from tallystar.operators.slices import SLICE, TimeSlices
+from tallystar.session import materialize
+
+
+def bound_slices(
+    windows: DataFrame, keys: Sequence[str], start: str, end: str
+) -> TimeSlices | None:
+    """Slices for the keys with many windows. Nested windows end long after the last has begun."""
+    return TimeSlices.find(_bounds(windows, keys, start, end), keys, "_bound")
 
 
 def resolve_overlaps(
-    windows: DataFrame, keys: Sequence[str], *, most_rows: int, slices: TimeSlices | None
+    windows: DataFrame, keys: Sequence[str], *, most_rows: int, many_per_key: bool
 ) -> DataFrame:
     """Cut overlapping windows into disjoint pieces, each held by the window that started last.
 
     An earlier window resumes when a later one ends before it. Gaps stay gaps. There are at
-    most twice as many pieces as windows.
+    most twice as many pieces as windows. While every key has few, each piece just meets all the
+    windows of its key. With ``many_per_key`` that would be quadratic, and a segment tree is used.
     """
-    if slices:
-        windows = _close_superseded(windows, keys, slices)
-    bounds = windows.selectExpr(*keys, f"explode(array({VALID_FROM}, {VALID_TO})) AS _bound")
-    pieces = version_windows(bounds.where("_bound IS NOT NULL"), keys, "_bound", slices)
     values = [name for name in windows.columns if name not in (*keys, VALID_FROM, VALID_TO)]
-    covering = attach_matches(
-        pieces,
-        windows,
-        "_window",
-        keys,
-        [VALID_FROM, *values],
-        most_rows=most_rows,
-        at="_bound",
-        slices=slices,
-        overlapping=True,
-    )
-    piece = [*keys, "_bound", NEXT_CHANGE_TIME]
-    candidates = covering.where("_window IS NOT NULL").selectExpr(*piece, "_window.*")
+    piece, fields = [*keys, "_bound", NEXT_CHANGE_TIME], [VALID_FROM, *values]
+    if many_per_key:
+        offers = _offers_from_tree(windows, keys, fields)
+    else:
+        pieces = version_windows(_bounds(windows, keys, VALID_FROM, VALID_TO), keys, "_bound", None)
+        options = {"most_rows": most_rows, "at": "_bound"}
+        offers = attach_matches(pieces, windows, "_window", keys, fields, **options)
+    candidates = offers.where("_window IS NOT NULL").selectExpr(*piece, "_window.*")
     return greatest_rows(candidates, piece, first_by=[VALID_FROM]).selectExpr(
         *keys, f"_bound AS {VALID_FROM}", f"{NEXT_CHANGE_TIME} AS {VALID_TO}", *map(quoted, values)
     )
@@ -91,11 +93,48 @@ def over_earlier_rows(
     )
 
 
-def _close_superseded(windows: DataFrame, keys: Sequence[str], slices: TimeSlices) -> DataFrame:
-    """End each open window where the next open one starts, since it can never win again.
+def _bounds(windows: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    bounds = windows.selectExpr(*keys, f"explode(array({start}, {end})) AS _bound")
+    return bounds.where("_bound IS NOT NULL")
+
 
-    In a long history whose windows are never closed, all would otherwise overlap each other.
+def _offers_from_tree(windows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """Each piece with its winning ``_window``, found through a segment tree over the key's pieces.
+
+    A window is handed to the few largest nodes that make up its run of pieces, at most two a level,
+    and a node keeps the best one that it gets. A piece then only asks the nodes above it. Both
+    steps are aggregates of n log n rows, so no task has to hold all windows of a key.
     """
-    unending = version_windows(windows.where(f"{VALID_TO} IS NULL"), keys, VALID_FROM, slices)
-    closed = unending.withColumn(VALID_TO, F.col(NEXT_CHANGE_TIME)).drop(NEXT_CHANGE_TIME)
-    return windows.where(f"{VALID_TO} IS NOT NULL").unionByName(closed)
+    spans = windows.selectExpr(
+        f"struct({', '.join(keys)}) AS _key",
+        f"{VALID_FROM} AS _start",
+        f"{VALID_TO} AS _end",
+        f"struct({', '.join(map(quoted, fields))}) AS _window",
+    )
+    bounds = _bounds(spans, ["_key"], "_start", "_end").distinct()
+    blocks = in_range_blocks(bounds, "_key", "_bound")
+    leaves = materialize(with_sums_before(blocks, ["_key"], ["_bound"], _leaf=F.lit(1)))
+    (last_leaf,) = leaves.agg(F.max("_leaf")).first()
+    height = (last_leaf or 0).bit_length()
+    levels = f"explode(sequence(0, {height})) AS _level"
+
+    for bound, leaf in (("_start", "_low"), ("_end", "_high")):
+        numbered = leaves.selectExpr("_key", f"_bound AS {bound}", f"_leaf AS {leaf}")
+        spans = spans.join(numbered, ["_key", bound], "left")
+    # On each level, the nodes from ``_first`` up to ``_past`` lie wholly inside the window. Those
+    # at its edges are needed if their parents reach outside.
+    inside = spans.selectExpr("*", levels).selectExpr(
+        "*",
+        "-shiftright(-_low, _level) AS _first",
+        f"shiftright(nvl(_high, {2**height}L), _level) AS _past",
+    )
+    edges = "array(IF(_first % 2 = 1, _first, NULL), IF(_past % 2 = 1, _past - 1, NULL))"
+    handed = inside.where("_first < _past").selectExpr("*", f"explode({edges}) AS _node")
+    node = ["_key", "_level", "_node"]
+    kept = summarize(handed.where("_node IS NOT NULL"), node, _window="max(_window)")
+
+    above = leaves.selectExpr("*", levels).selectExpr("*", "shiftright(_leaf, _level) AS _node")
+    offers = above.join(kept, node).select("_key", "_leaf", "_bound", "_window")
+    following = leaves.selectExpr("_key", "_leaf - 1 AS _leaf", f"_bound AS {NEXT_CHANGE_TIME}")
+    best = {name: f"max({name})" for name in ("_bound", NEXT_CHANGE_TIME, "_window")}
+    return summarize(stack([offers, following]), ["_key", "_leaf"], **best).select("_key.*", *best)

@@ -35,7 +35,7 @@ from tallystar.operators.history import (
     latest_versions,
     version_windows,
 )
-from tallystar.operators.intervals import resolve_overlaps
+from tallystar.operators.intervals import bound_slices, resolve_overlaps
 from tallystar.operators.matching import VALID_FROM, VALID_TO, Keys, attach_matches, key_pairs
 from tallystar.operators.slices import TimeSlices
 
@@ -113,17 +113,17 @@ def interval_join(
     """Attach the row whose own window ``[start, end)`` holds ``at``; a null end is open.
 
     Where windows overlap, the one that started last wins. ``every_match`` repeats the fact row
-    for each of them instead, which is how an audit exposes overlaps.
+    for each of them instead, as a plain range join would.
     """
     keys = list(key_pairs(on))
     carried = _carried(dimension, columns)
-    slices = TimeSlices.find(dimension, keys, start)
+    slices = bound_slices(dimension, keys, start, end)
     most_rows = estimated_rows(dimension)
     windows = _deciding_columns(dimension, [*keys, start, end], carried).selectExpr(
         "*", f"{start} AS {VALID_FROM}", f"{end} AS {VALID_TO}"
     )
     if not every_match:
-        windows = resolve_overlaps(windows, keys, most_rows=most_rows, slices=slices)
+        windows = resolve_overlaps(windows, keys, most_rows=most_rows, many_per_key=bool(slices))
         most_rows *= 2
     rows, fields = _extended(windows, carried, extend)
     options = {"most_rows": most_rows, "when": when, "spread_by": spread_by}

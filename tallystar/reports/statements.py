@@ -10,8 +10,8 @@ from tallystar.models import shared
 from tallystar.models.compute import QUERY_HISTORY
 from tallystar.operators.episodes import busy_spells
 from tallystar.operators.sketches import distinct_estimate, distinct_sketch, quantiles
-from tallystar.plans.edges import Lookup
-from tallystar.plans.fields import row_count, total
+from tallystar.plans.edges import Interval, Lookup
+from tallystar.plans.fields import Dimension, average, row_count, total
 from tallystar.session import fresh_folder
 from tallystar.sinks.export import export_result
 from tallystar.sources.tables import Source, Tables, open_tables
@@ -119,3 +119,34 @@ def approx_distinct_rollup(
     """
     summaries = daily_activity_summaries(open_tables(spark, source))
     return monthly_activity(export_result(summaries, folder or fresh_folder(spark, "summaries")))
+
+
+def statement_contention(spark: SparkSession, source: Source) -> DataFrame:
+    """How long statements take, by the kind of statement that their warehouse was already running.
+
+    Of several that were running, the one that began last counts. Unfinished ones do not count.
+    """
+
+    def finished(statements: DataFrame) -> DataFrame:
+        return statements.where("end_time IS NOT NULL").select(
+            "workspace_id", "compute.warehouse_id", "start_time", "end_time", "statement_type"
+        )
+
+    running = Interval(
+        "running",
+        QUERY_HISTORY.name,
+        shared.in_workspace(warehouse_id="compute.warehouse_id"),
+        at="start_time - INTERVAL 1 MICROSECOND",
+        start="start_time",
+        end="end_time",
+        source=finished,
+    )
+    return QUERY_HISTORY.extend(edges=[running]).query(
+        open_tables(spark, source),
+        [
+            "statement_type",
+            Dimension("contended", "running.start_time IS NOT NULL", "Whether any was running."),
+            Dimension("running_statement_type", "running.statement_type", "Its SQL verb."),
+        ],
+        ["query_count", average("avg_duration_ms", "total_duration_ms", "Mean time taken.")],
+    )

@@ -79,3 +79,18 @@ SELECT workspace_id, warehouse_id, min(start_time) AS spell_start, max(end_time)
            AS busy_seconds
 FROM numbered GROUP BY workspace_id, warehouse_id, spell
 """
+
+STATEMENT_CONTENTION = f"""
+SELECT statement_type, running IS NOT NULL AS contended, running[1] AS running_statement_type,
+       count(*) AS query_count, avg(total_duration_ms) AS avg_duration_ms
+FROM (
+    SELECT *, (
+        SELECT [r.statement_type] FROM {FLAT_STATEMENTS} r
+        WHERE r.workspace_id = f.workspace_id AND r.warehouse_id = f.warehouse_id
+          AND r.start_time < f.start_time AND f.start_time <= r.end_time
+        ORDER BY r.start_time DESC, r.end_time DESC, r.statement_type DESC NULLS LAST LIMIT 1
+    ) AS running
+    FROM {FLAT_STATEMENTS} f
+)
+GROUP BY ALL
+"""

@@ -143,6 +143,31 @@ def test_interval_join_equals_brute_force(frame, strategy, left_open):
     assert joined(every_match=True) == every_match
 
 
+@pytest.mark.parametrize("count", [40, 600], ids=["pairs", "segment tree"])
+def test_nested_tied_and_repeated_windows_equal_brute_force(frame, count):
+    chance = random.Random(count)
+
+    def window() -> tuple:
+        start = chance.randrange(count // 2)
+        end = chance.choice([count - start, count - start, start + chance.randint(-1, 5)])
+        return chance.choice("aaab"), day(start), day(end), chance.choice([None, 1, 2])
+
+    windows = [("b", day(3), None, 7), ("a", None, day(9), 8), (None, day(0), None, 9)]
+    windows += [window() for _ in range(count)]
+    windows += windows[:5]
+    facts = [(key, day(number / 2)) for key in "abc" for number in range(-2, 2 * count + 4)]
+
+    def winner(key: str, at: datetime) -> tuple:
+        own = (row[1:] for row in windows if row[0] == key and row[1])
+        return [(None,) * 3, *in_order(w for w in own if w[0] <= at < (w[1] or datetime.max))][-1]
+
+    prices = frame("id string, opens timestamp, closes timestamp, price int", *windows)
+    options = {"at": "at", "start": "opens", "end": "closes"}
+    joined = interval_join(frame("id string, at timestamp", *facts), prices, "p", ["id"], **options)
+    found = rows_of(joined, "id", "at", "p.opens", "p.closes", "p.price")
+    assert found == [(*fact, *winner(*fact)) for fact in facts]
+
+
 def test_lookup_does_not_hide_a_repeated_key(frame):
     fact = frame("id string", ("a",))
     dimension = frame("id string, name string", ("a", "one"), ("a", "two"))
