@@ -19,6 +19,10 @@ from tallystar.session import materialize
 BLOCK_BITS = 64
 HOPS_PER_COMPACTION = 16
 
+# How what a node has ``seen`` adds up, and what is new to it among the ``offered``, or else null.
+_ALL_BITS = ("bit_or(seen)", "nullif(bit_or(offered) & ~nvl(bit_or(seen), 0), 0)")
+_GREATEST = ("max(seen)", "IF(max(offered) <= max(seen), NULL, max(offered))")
+
 
 def distinct_edges(pairs: DataFrame) -> DataFrame:
     """The different edges between different nodes, stored once for all the hops that use them."""
@@ -60,11 +64,22 @@ def root_paths(edges: DataFrame) -> DataFrame:
     return reached.where("hops > 0").selectExpr("node", "block AS root", "hops")
 
 
-def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
+def greatest_reachable(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Per ``node``, the greatest ``value`` among itself and all that it reaches, if there is any.
+
+    Values travel up the edges, and only as far as they beat what a node already has.
+    """
+    origins = values.where("value IS NOT NULL").selectExpr("node", "0 AS block", "value AS seen")
+    reached = _search(origins, edges.selectExpr("target AS source", "source AS target"), _GREATEST)
+    return summarize(reached, ["node"], value="max(seen)")
+
+
+def _search(origins: DataFrame, edges: DataFrame, rule: tuple[str, str] = _ALL_BITS) -> DataFrame:
     """Offer the frontier's origins along its edges until no node sees a new one.
 
     Only the frontier meets the edges, and a hub's edges are dealt out over many tasks.
     """
+    together, news = rule
     degrees = None if fits_broadcast(edges, edges.count()) else _out_degrees(edges)
     frontier = materialize(origins.selectExpr("*", "0 AS hops"))
     visited, visited_rows = [frontier], frontier.count()
@@ -76,16 +91,15 @@ def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
             sent = salted_join(edges, sending, "source", "target", "inner", counts=degrees)
         offers, known = sent.selectExpr("target AS node", "block", "offered"), stack(visited)
         touched = known if fits_broadcast(known, visited_rows) else _touched(known, offers)
-        news = "bit_or(offered) & ~nvl(bit_or(seen), 0)"
         arrivals = summarize(stack([offers, touched]), ["node", "block"], seen=news)
-        frontier = materialize(arrivals.where("seen <> 0")).selectExpr("*", f"{hop} AS hops")
+        frontier = materialize(arrivals.dropna(subset="seen")).selectExpr("*", f"{hop} AS hops")
         if not (arrived := frontier.count()):
             return known
         visited.append(frontier)
         visited_rows += arrived
         if hop % HOPS_PER_COMPACTION == 0:
             recent = stack(visited[-HOPS_PER_COMPACTION:])
-            merged = summarize(recent, ["node", "block"], seen="bit_or(seen)", hops="max(hops)")
+            merged = summarize(recent, ["node", "block"], seen=together, hops="max(hops)")
             visited[-HOPS_PER_COMPACTION:] = [materialize(merged)]
 
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.calendar import TimeWindow
-from tallystar.reports import billing, integrity, publishing
+from tallystar.reports import billing, integrity, publishing, savings
 from tallystar.sources.tables import Source
 
 _SUMMER_2026 = TimeWindow(date(2026, 5, 1), date(2026, 7, 31))
@@ -41,3 +41,8 @@ def published_windows_late_july_2026(spark: SparkSession, source: Source) -> Dat
         "overnight": TimeWindow(datetime(2026, 7, 20, 18), datetime(2026, 7, 21, 6)),
     }
     return publishing.published_window_metrics(spark, source, windows)
+
+
+def unused_tables_july_2026(spark: SparkSession, source: Source) -> DataFrame:
+    """``unused_tables`` since 1 July 2026."""
+    return savings.unused_tables(spark, source, as_of=date(2026, 7, 31))

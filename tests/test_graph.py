@@ -6,7 +6,7 @@ from itertools import pairwise
 
 import pytest
 
-from tallystar.operators.graph import distinct_edges, reach_counts, root_paths
+from tallystar.operators.graph import distinct_edges, greatest_reachable, reach_counts, root_paths
 from tallystar.operators.skew import salted_join
 from tests.comparing import in_order, rows_of
 
@@ -94,3 +94,14 @@ def test_the_edges_of_a_hub_are_spread_over_tasks(spark, configure, monkeypatch)
     assert rows_of(root_paths(edges), "count(*)", "max(hops)") == [(32_000, 1)]
     sizes = joins[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert rows_of(sizes, "sum(count)", "max(count) < 6000") == [(32_000, True)]
+
+
+@pytest.mark.parametrize("name", ["random", "cycles"])
+def test_greatest_reachable(frame, name):
+    chance, reach = random.Random(3), distances(GRAPHS[name])
+    values = {node: chance.choice([None, chance.randrange(50)]) for node in range(150)}
+    within = ((node, [values[n] for n in (node, *reach.get(node, ()))]) for node in values)
+    expected = [(node, max(set(found) - {None})) for node, found in within if set(found) != {None}]
+    edges = distinct_edges(frame("source int, target int", *GRAPHS[name]))
+    found = greatest_reachable(edges, frame("node int, value int", *values.items()))
+    assert rows_of(found) == expected
