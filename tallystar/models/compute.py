@@ -78,8 +78,8 @@ INSTANCE_EVENTS = Model(
     time="event_time",
     edges=(
         shared.WORKSPACE,
-        shared.pool_at("event_time", keyed_share=0.5),
-        shared.cluster_at("event_time", keyed_share=0.5),
+        shared.pool_at("event_time"),
+        shared.cluster_at("event_time"),
         NODE,
     ),
     dimensions=(
@@ -154,7 +154,7 @@ QUERY_HISTORY = Model(
     edges=(
         shared.WORKSPACE,
         shared.warehouse_at("start_time", "compute.warehouse_id"),
-        shared.cluster_at("start_time", "compute.cluster_id", keyed_share=0.2),
+        shared.cluster_at("start_time", "compute.cluster_id"),
     ),
     dimensions=(
         attribute("start_time", "When the statement was submitted."),

@@ -9,7 +9,7 @@ from tallystar.plans.fields import Dimension, attribute, distinct_count, row_cou
 from tallystar.plans.model import Model
 
 # One large fact enriches another here, and about half of all lineage has no statement.
-STATEMENT = Lookup("query", "query_history", ["workspace_id", "statement_id"], keyed_share=0.5)
+STATEMENT = Lookup("query", "query_history", ["workspace_id", "statement_id"])
 
 _EVENT_FIELDS = (
     shared.EVENT_TIME,

@@ -6,7 +6,8 @@
   scope) are scattered over slots instead of piling up on the null key. The slot also gives the
   dimension a shuffle of its own, without which adaptive execution would not split the
   partition of a hot key.
-* Either way, a key with very many versions is matched slice by slice (see ``slices``).
+* Tables that are stored in the same buckets bring their slots along, and neither side is shuffled.
+* In any case, a key with very many versions is matched slice by slice (see ``slices``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
 
 UNMATCHED_SLOTS = 2**20
+STORED_SLOT = "_slot_of_"
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -41,6 +43,16 @@ def can_match(on: Keys, when: str | None) -> str:
     return " AND ".join([*conditions, f"({when})"] if when else conditions)
 
 
+def slot_column(on: Keys) -> str:
+    """The name under which bucketed tables store their slots for these key columns of the fact."""
+    return STORED_SLOT + "_".join(key_pairs(on).values())
+
+
+def share_buckets(fact: DataFrame, dimension: DataFrame, on: Keys) -> bool:
+    """Whether both sides were stored with their slots for this join."""
+    return slot_column(on) in set(fact.columns) & set(dimension.columns)
+
+
 def attach_matches(
     fact: DataFrame,
     rows: DataFrame,
@@ -85,7 +97,10 @@ def attach_matches(
         fact = slices.place(fact, pairs.values(), at)
         rows = slices.cover(rows, pairs, VALID_FROM, VALID_TO)
         slot = SLICE
-    if slices or not broadcast:
+    if not slices and share_buckets(fact, rows, on):
+        sent.append(f"{slot_column(on)} AS _slot")
+        conditions.append(f"{slot_column(on)} = _slot")
+    elif slices or not broadcast:
         varied = ", ".join(filter(None, (at, spread_by))) or "0"
         scattered = f"-1 - pmod(hash({varied}), {UNMATCHED_SLOTS})"
         # This adds zero, but a bare constant would be folded and so drop out of the join key.

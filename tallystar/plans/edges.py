@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
 from functools import partial
-from math import prod
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,7 @@ from tallystar.operators.history import (
     current_snapshot,
     validity_windows,
 )
-from tallystar.operators.intervals import window_depth
+from tallystar.operators.intervals import bound_slices, window_depth
 from tallystar.operators.joins import (
     Transform,
     interval_join,
@@ -27,8 +26,16 @@ from tallystar.operators.joins import (
     lookup_join,
     point_in_time_join,
 )
-from tallystar.operators.matching import VALID_FROM, VALID_TO, Keys, can_match, key_pairs
+from tallystar.operators.matching import (
+    VALID_FROM,
+    VALID_TO,
+    Keys,
+    can_match,
+    key_pairs,
+    share_buckets,
+)
 from tallystar.operators.slices import TimeSlices
+from tallystar.plans.statistics import measure_patterns, worth_bypassing
 from tallystar.sources.tables import Tables
 
 # The one instant at which edges without a time are matched and at which their rows begin.
@@ -41,8 +48,7 @@ class Edge(ABC):
 
     ``when`` limits the fact rows that may match. ``children`` are edges from this dimension to
     further ones. ``source`` reshapes the table first, in place of a helper view. An edge may use
-    the columns of the edges declared before it. ``keyed_share`` is roughly the share of fact
-    rows that have a key for this edge; it guides the plan and changes no result.
+    the columns of the edges declared before it.
     """
 
     name: str
@@ -52,7 +58,6 @@ class Edge(ABC):
     when: str | None = None
     children: Sequence[Edge] = ()
     source: Transform | None = None
-    keyed_share: float = 1.0
 
     @property
     def keys(self) -> dict[str, str]:
@@ -69,6 +74,11 @@ class Edge(ABC):
         """The expressions that this edge evaluates on the fact."""
         return [*self.keys.values(), self.time, self.when or ""]
 
+    @property
+    def keyed(self) -> str:
+        """True for the fact rows that are in scope and have a whole key."""
+        return can_match(self.on, self.when)
+
     @property
     def rule(self) -> str:
         """In words, which of the rows with an equal key match."""
@@ -207,7 +217,7 @@ class Interval(Edge):
         return self._covered(depths, "depth", CHANGE_TIME, NEXT_CHANGE_TIME)
 
     def coverage_slices(self, dimension: DataFrame) -> TimeSlices | None:
-        return TimeSlices.find(dimension, list(self.keys), self.start)
+        return bound_slices(dimension, list(self.keys), self.start, self.end)
 
 
 # Applies an edge's join to the rows that reach it, and may watch them on their way.
@@ -221,6 +231,7 @@ def star_join(
     expressions: Iterable[str],
     spread_by: str | None = None,
     around: Around | None = None,
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """Join just the edges, children and columns that ``expressions`` mention.
 
@@ -229,10 +240,12 @@ def star_join(
 
     Each large dimension means shuffling the fact. So the fact is split once, and the rows that
     have no key for the sparsest such edges bypass them all: a second scan costs far less than
-    those shuffles. Small dimensions come last, so that their columns are not shuffled along.
+    those shuffles. Which edges these are is measured on the fact, or on ``measured_on`` if that has
+    the same keys and is cheaper to read. Lookups stored in the fact's own buckets come first, while
+    it still lies in them. Small dimensions come last, so that their columns are not shuffled along.
     """
     used = _in_use(edges, names_in(expressions))
-    joins, large = {}, []
+    joins, in_place, large = {}, [], []
     for edge, paths in used:
         dimension = edge.dimension(tables)
         read = columns_read(edge.children, paths)
@@ -243,11 +256,12 @@ def star_join(
             dimension=dimension,
             when=edge.when,
             columns=columns,
-            extend=partial(star_join, tables=tables, **below),
+            extend=partial(star_join, tables=tables, measured_on=dimension, **below),
             spread_by=spread_by,
         )
         if not fits_broadcast(dimension.selectExpr(*map(quoted, {*edge.row_key, *columns}))):
-            large.append(edge)
+            together = isinstance(edge, Lookup) and share_buckets(fact, dimension, edge.on)
+            (in_place if together else large).append(edge)
 
     def joined(rows: DataFrame, some: Iterable[Edge]) -> DataFrame:
         for edge in some:
@@ -256,8 +270,11 @@ def star_join(
         return rows
 
     chosen = [edge for edge, _ in used]
-    if bypassed := _worth_bypassing([edge for edge in large if not feeders(edge, chosen)]):
-        keyed = " OR ".join(can_match(edge.on, edge.when) for edge in bypassed)
+    direct = {edge.name: edge.keyed for edge in large if not feeders(edge, chosen)}
+    sparse = worth_bypassing(measure_patterns(measured_on or fact, direct), direct)
+    fact = joined(fact, in_place)
+    if bypassed := [edge for edge in large if edge.name in sparse]:
+        keyed = " OR ".join(edge.keyed for edge in bypassed)
         matched = joined(fact.where(keyed), _with_dependents(bypassed, chosen))
         fact = stack([matched, fact.where(f"({keyed}) IS NOT TRUE")])
     early = [edge for edge, _ in _in_use(chosen, {edge.name for edge in large})]
@@ -295,13 +312,6 @@ def _in_use(edges: Sequence[Edge], names: set[str]) -> list[tuple[Edge, set[str]
     return used[::-1]
 
 
-def _worth_bypassing(edges: Sequence[Edge]) -> list[Edge]:
-    """As many of the sparsest edges as save most: their number times the rows that skip them."""
-    ranked = sorted(edges, key=lambda edge: edge.keyed_share)
-    choices = (ranked[:count] for count in range(len(ranked) + 1))
-    return max(choices, key=lambda some: len(some) * prod(1 - edge.keyed_share for edge in some))
-
-
 def _with_dependents(bypassed: Sequence[Edge], edges: Sequence[Edge]) -> list[Edge]:
     """Add the edges that have a column of a bypassed one as a key, and so cannot match without."""
     names = {edge.name for edge in bypassed}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.functions.names import names_in, quoted, text, without_literals
+from tallystar.operators.matching import STORED_SLOT
 from tallystar.plans.edges import Around, Edge, columns_read, star_join, walk
 from tallystar.plans.fields import Dimension, Field, Measure
 from tallystar.sources.tables import Tables
@@ -156,7 +157,8 @@ class Model:
         columns as ``reshaped`` and all details, less those of optional edges whose table is absent.
         A column that equals a dimension carries its label, comment and format.
         """
-        own = {name: quoted(name) for name in (*self.grain, *tables[self.name].columns)}
+        stored = (name for name in tables[self.name].columns if not name.startswith(STORED_SLOT))
+        own = {name: quoted(name) for name in (*self.grain, *stored)}
         if columns is None:
             details = [n for n, value in self.details.items() if self.can_read(tables, value)]
             columns = [*filter(None, (self.reshaped.get(name, name) for name in own)), *details]

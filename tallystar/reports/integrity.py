@@ -22,6 +22,7 @@ from tallystar.models.lineage import STATEMENT
 from tallystar.models.runs import PERIOD_START
 from tallystar.plans.edges import Lookup
 from tallystar.plans.model import Model
+from tallystar.plans.statistics import key_patterns
 from tallystar.session import fresh_folder
 from tallystar.sinks.export import export_result
 from tallystar.sources.schemas import ENTITY_KEYS
@@ -185,6 +186,14 @@ def relationship_ledger(
     return ledger.select("edge", "fact_rows", "matched_rows", "match_rate", "max_matches", "status")
 
 
+def usage_key_patterns(spark: SparkSession, source: Source) -> DataFrame:
+    """Which joins' keys usage records carry together: the figures that decide the bypass."""
+    model = billing.BILLING_USAGE
+    keyed = {edge.name: edge.keyed for edge in model.edges}
+    patterns = key_patterns(model.fact(open_tables(spark, source)), keyed)
+    return patterns.withColumn("keyed_edges", F.array_join("keyed_edges", ", "))
+
+
 def row_identity_audit(
     spark: SparkSession, source: Source, window: TimeWindow | None = None
 ) -> DataFrame:

@@ -204,6 +204,24 @@ RELATIONSHIP_LEDGER = _union(
     }.items()
 )
 
+_USAGE_IDS = {
+    "cluster": "cluster_id",
+    "warehouse": "warehouse_id",
+    "pool": "instance_pool_id",
+    "job": "job_id",
+    "pipeline": "IF(billing_origin_product = 'DLT', usage_metadata.dlt_pipeline_id, NULL)",
+    "served": "usage_metadata.endpoint_id",
+}
+_USAGE_KEYS = {"workspace": "workspace_id", "price": "sku_name"} | {
+    edge: f"workspace_id || {value}" for edge, value in _USAGE_IDS.items()
+}
+_KEYED_EDGES = ", ".join(f"IF({key} IS NULL, NULL, '{edge}')" for edge, key in _USAGE_KEYS.items())
+
+USAGE_KEY_PATTERNS = f"""
+SELECT concat_ws(', ', {_KEYED_EDGES}) AS keyed_edges, count(*) AS fact_rows
+FROM {SCOPED_USAGE} GROUP BY ALL
+"""
+
 _MODEL_JOINS = {
     **{fact: (fact, [_hits(dimension) for dimension in _EDGES[fact]]) for fact in _FACTS},
     "node_timeline_untimed": (

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.models.lineage import COLUMN_LINEAGE, TABLE_LINEAGE
+from tallystar.models.lineage import COLUMN_LINEAGE, STATEMENT, TABLE_LINEAGE
 from tallystar.operators.graph import distinct_edges, reach_counts, root_paths
+from tallystar.session import fresh_folder
+from tallystar.sinks.buckets import BucketedFolder
 from tallystar.sources.tables import Source, open_tables
 
 
@@ -17,6 +19,21 @@ def column_lineage_metrics(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def lineage_metrics_from_buckets(
+    spark: SparkSession, source: Source, folder: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """``column_lineage_metrics`` after storing lineage and statements in the same buckets.
+
+    That takes the one shuffle of both logs, which no later query on the new ``folder`` repeats.
+    """
+    tables = open_tables(spark, source)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = BucketedFolder(spark, folder or fresh_folder(spark, "buckets"), STATEMENT.on, buckets)
+    for name in (COLUMN_LINEAGE.name, STATEMENT.table):
+        stored.append(name, tables[name])
+    return column_lineage_metrics(spark, stored.over(tables))
+
+
 def column_lineage_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Each column lineage record with its workspace and the statement behind it."""
     return COLUMN_LINEAGE.rows(open_tables(spark, source))

@@ -17,6 +17,8 @@ FROM column_lineage f {JOIN_WORKSPACE} {JOIN_STATEMENT}
 GROUP BY ALL
 """
 
+LINEAGE_METRICS_FROM_BUCKETS = COLUMN_LINEAGE_METRICS
+
 COLUMN_LINEAGE_ROWS = f"""
 SELECT f.* EXCLUDE (event_date), workspace_name, statement_type,
        execution_status AS query_execution_status, executed_by AS query_executed_by,

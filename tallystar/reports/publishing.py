@@ -140,7 +140,7 @@ def published_cross_fact_metrics(
     spark: SparkSession, source: Source, folder: str | None = None
 ) -> DataFrame:
     """Publish the core models; from the copy alone, set cost, load and queries side by side."""
-    target = _publish_core_models(spark, source, folder)
+    target = _publish_core_models(open_tables(spark, source), folder)
     platform, stored = open_platform(spark.newSession(), target)
     measures = ["usage_records", "list_cost_usd", "node_minutes", "avg_cpu_user_percent"]
     measures += ["query_count", "query_history.distinct_users"]
@@ -158,7 +158,7 @@ def published_window_metrics(
     ``windows`` are named, and default to the last whole month. Each opens only its own days.
     """
     windows = windows or {"last_month": TimeWindow.last_month()}
-    target, reader = _publish_core_models(spark, source, folder), spark.newSession()
+    target, reader = _publish_core_models(open_tables(spark, source), folder), spark.newSession()
 
     def activity(name: str) -> DataFrame:
         model, stored = open_published(reader, target, name)
@@ -190,9 +190,9 @@ def export_annotated_metrics(
     return describe_columns(export_result(costs, folder or fresh_folder(spark, "export")))
 
 
-def _publish_core_models(spark: SparkSession, source: Source, folder: str | None) -> FolderTarget:
-    target = FolderTarget(folder or fresh_folder(spark, "semantic-layer"))
-    publish(open_tables(spark, source), CORE_MODELS, target, content=semantic_rows, at_once=5)
+def _publish_core_models(tables: Tables, folder: str | None) -> FolderTarget:
+    target = FolderTarget(folder or fresh_folder(tables.spark, "semantic-layer"))
+    publish(tables, CORE_MODELS, target, content=semantic_rows, at_once=5)
     return target
 
 

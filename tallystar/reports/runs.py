@@ -98,7 +98,7 @@ def task_cluster_bridge(spark: SparkSession, source: Source) -> DataFrame:
     )
     links = array_bridge(listed, "used", "list_position", "cluster_id")
     name = CLUSTER_NAME.expression
-    named = star_join(links, [cluster_at(PERIOD_START, keyed_share=0.3)], tables, [name])
+    named = star_join(links, [cluster_at(PERIOD_START)], tables, [name])
     return named.select(*period, "cluster_id", name, "allocated_seconds")
 
 

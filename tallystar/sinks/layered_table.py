@@ -85,7 +85,7 @@ class LayeredTable:
             self.compact(start)
 
     def compact(self, start: int = 0) -> None:
-        """Merge the layers from ``start`` on into one. After all of them, reading is a plain scan."""
+        """Merge the layers from ``start`` on into one. With one layer, reading is a plain scan."""
         base = self.log.latest()
         if layers := _layers_of(base):
             merged, layout = self._merged(layers[start:]), None if start else self.layout

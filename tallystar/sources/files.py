@@ -20,6 +20,9 @@ class Location:
         entry._path = self._path_type(self._path, name)
         return entry
 
+    def __str__(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def uri(self) -> str:
         """The full address, which means the same place in every process."""
         return self._files.makeQualified(self._path).toUri().toString()

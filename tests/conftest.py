@@ -78,6 +78,18 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """The physical plan of a frame as text; after it has run, the final one."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def explain(frame) -> str:
+        frame.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return explain
+
+
 @pytest.fixture(params=["broadcast", "shuffled", "broadcast and sliced", "shuffled and sliced"])
 def strategy(request, configure, monkeypatch) -> str:
     """Run a test once for each way in which a join may be carried out."""

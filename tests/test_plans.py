@@ -1,13 +1,12 @@
 """What the physical plans must look like for the library to hold up on large tables."""
 
 import re
-from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tallystar import MODELS, PLATFORM, TimeWindow
+from tallystar import MODELS, PLATFORM, Tables, TimeWindow
 from tallystar.models import CORE_MODELS
 from tallystar.operators import slices
 from tallystar.operators.joins import (
@@ -16,21 +15,11 @@ from tallystar.operators.joins import (
     lookup_join,
     point_in_time_join,
 )
+from tallystar.plans import statistics
 from tallystar.reports import attribution, billing, cross_fact, integrity
 from tests.comparing import rows_of
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
-
-    def explain(frame) -> str:
-        frame.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-    return explain
-
-
 def scan_of(plan: str, table: str) -> str:
     return next(line for line in plan.splitlines() if f"/{table}.parquet" in line)
 
@@ -60,9 +49,10 @@ def test_day_filters_and_windows_reach_the_fact_but_not_the_history(awkward, pla
 @pytest.mark.parametrize("strategy", ["broadcast", "shuffled"], indirect=True)
 @pytest.mark.parametrize("model", CORE_MODELS, ids=lambda model: model.name)
 def test_joins_are_keyed_native_and_broadcast_only_within_the_threshold(
-    awkward, plan_of, strategy, model
+    spark, sample_folder, awkward, plan_of, strategy, model
 ):
-    plan = plan_of(model.query(awkward, model.dimensions))
+    usual_keys = Tables.from_folder(spark, sample_folder)[model.name]
+    plan = plan_of(model.query(awkward.replace(**{model.name: usual_keys}), model.dimensions))
     assert not re.search("NestedLoop|Cartesian|Python|SinglePartition", plan)
     with_bypasses = {"billing_usage": 2, "query_history": 2, "column_lineage": 2}
     scans = with_bypasses.get(model.name, 1) if strategy == "shuffled" else 1
@@ -152,8 +142,9 @@ def test_rows_without_a_key_are_spread_even_without_adaptive_execution(spark, co
     assert rows_of(sizes, "sum(count)", "max(count) < 11000") == [(40_000, True)]
 
 
-@pytest.mark.parametrize("keyed_share", [0.5, 1.0])
-def test_lineage_without_statements_is_spread(spark, awkward, configure, keyed_share):
+@pytest.mark.parametrize("scan_cost", [0, 9], ids=["bypassed", "not bypassed"])
+def test_lineage_without_statements_is_spread(spark, awkward, configure, monkeypatch, scan_cost):
+    monkeypatch.setattr(statistics, "SCAN_COST", scan_cost)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -176,7 +167,6 @@ def test_lineage_without_statements_is_spread(spark, awkward, configure, keyed_s
         ),
     )
     model = PLATFORM.models["column_lineage"]
-    model = replace(model, edges=[replace(edge, keyed_share=keyed_share) for edge in model.edges])
     tasks = model.rows(tables, ["warehouse_size"]).selectExpr("spark_partition_id() AS task")
     sizes = tasks.groupBy("task").count()
     assert rows_of(sizes, "sum(count)", "max(count) < 4000") == [(32_000, True)]
@@ -202,6 +192,17 @@ def test_windows_that_are_never_closed_are_not_paired_with_each_other(spark):
     assert rows_of(joined, "count(*)", "count_if(p.price = id DIV 3)") == [(300_000, 300_000)]
 
 
+def test_a_hundred_thousand_nested_windows_are_not_paired_with_each_other(spark):
+    last = 2 * 100_000 - 1
+    fact = spark.range(last + 1).selectExpr("'sku' AS key", "id", "timestamp_seconds(id) AS at")
+    prices = spark.range(100_000).selectExpr(
+        "'sku' key", "id price", "timestamp_seconds(id) a", f"timestamp_seconds({last} + 1 - id) b"
+    )
+    joined = interval_join(fact, prices, "p", ["key"], at="at", start="a", end="b")
+    innermost = f"count_if(p.price = least(id, {last} - id))"
+    assert rows_of(joined, "count(*)", innermost) == [(last + 1, last + 1)]
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(attribution.top_jobs_by_cost(spark, awkward))
     assert re.search(r"WindowGroupLimit .*Partial", plan)

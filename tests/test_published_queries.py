@@ -1,4 +1,4 @@
-"""A published copy answers as the sources do, across facts too, and opens only the days it needs."""
+"""A published copy answers as the sources do, across facts too, from just the days it needs."""
 
 import re
 from datetime import date, datetime
@@ -135,8 +135,8 @@ def test_facts_meet_on_every_dimension_that_they_share(spark, sources, layer, me
 
 def test_a_question_across_facts_is_pruned_in_each(spark, layer):
     platform, stored = open_platform(spark, layer, ["billing_usage", "node_timeline"])
-    measures = ["usage_records", "node_minutes"]
-    answer = platform.query(stored, ["cluster_name"], measures, where="activity_date = '2026-06-01'")
+    measures, one_day = ["usage_records", "node_minutes"], "activity_date = '2026-06-01'"
+    answer = platform.query(stored, ["cluster_name"], measures, where=one_day)
     assert days_listed(answer) == {"06-01"} and len(answer.inputFiles()) == 2
 
 

@@ -44,6 +44,7 @@ def test_only_estimates_and_writing_jobs_lack_a_twin():
         "row_identity_audit",
         "grouped_identity_audit",
         "published_window_metrics",
+        "unused_tables",
     }
 
 
@@ -73,6 +74,10 @@ def test_on_sample_tables(spark, sample_folder, name):
         "row_identity_summer_2026",
         "grouped_identity_summer_2026",
         "daily_row_reconciliation",
+        "lineage_metrics_from_buckets",
+        "workspace_cost_spikes",
+        "cluster_rightsizing",
+        "unused_tables_july_2026",
         "published_cross_fact_metrics",
         "lineage_downstream_impact",
         "column_root_sources",

@@ -26,7 +26,7 @@ def may(day: int) -> date:
 
 @pytest.fixture
 def release(spark, frame, tmp_path):
-    """Publish one row with this label for each of some days of May; None is a row without a time."""
+    """Publish a row with this label for each of some days of May; None gives it no time."""
 
     def run(label: str, *days: int | None, target=None, **options) -> None:
         rows = ((day and datetime(2026, 5, day, 12), label) for day in days)
