@@ -149,7 +149,7 @@ class _Forest:
         self.roots = nodes
 
     def descend(self, at_roots: DataFrame, leaves: DataFrame) -> DataFrame:
-        """The reversed sweep: bring each ``tree``'s ``top`` and ``proof`` down to its ``leaves``."""
+        """The reversed sweep: bring each tree's ``top`` and ``proof`` down to its ``leaves``."""
         reached = at_roots.withColumn("index", F.lit(0).cast("long"))
         for band in reversed([leaves, *self.bands[1:]]):
             suffixes = reached.selectExpr("struct(tree, index) AS region", "top", "proof")

@@ -40,7 +40,7 @@ def map_texts(
 
 
 def map_values(texts: Column, function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
-    """Apply ``function`` to arrays of about ``SLICE_BYTES`` from a column of texts without nulls."""
+    """Apply ``function`` to arrays of about ``SLICE_BYTES`` from a text column without nulls."""
     _ship_package(SparkSession.active())
 
     def in_slices(values):

@@ -1,4 +1,4 @@
-"""Manifests against trees built level by level in memory. The tampering is made up for the tests."""
+"""Manifests against trees built level by level. The tampering is made up for the tests."""
 
 from hashlib import sha256
 from itertools import batched
