@@ -27,8 +27,10 @@ def ascii_lower(text: Column) -> Column:
 
 
 def row_digest(row: Column) -> Column:
-    """A digest of a struct with fields of any type, maps included."""
-    return F.unhex(F.sha2(F.to_json(row), 256))
+    """A digest of a struct with fields of any type, maps included, and times to the microsecond."""
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    formats = {"timestampFormat": f"{exact}XXXXX", "timestampNTZFormat": exact}
+    return F.unhex(F.sha2(F.to_json(row, formats), 256))
 
 
 def using(value: Column, body: Callable[[Column], Column]) -> Column:

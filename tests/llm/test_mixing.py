@@ -76,6 +76,13 @@ def test_the_mix_is_the_plan_in_order_with_all_columns(documents):
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in sorted(draws)]
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_rows_that_differ_by_a_microsecond_stay_distinct(spark, kind):
+    seen = f"CAST(timestamp_micros(id) AS {kind}) AS seen"
+    given = spark.range(4).selectExpr("1L AS doc_id", "'one two' AS text", "'web' AS source", seen)
+    assert rows_of(mix(given, Curriculum(schedules_in_turn((1,))))) == rows_of(given)
+
+
 def test_sources_without_weight_are_not_drawn(documents, frame):
     table = frame(
         "source string, schedule array<int>", ("a", [1]), ("b", [None, -1]), ("c", []), (None, [3])
