@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.text import row_digest, text_or_empty
+from tallystar.operators.frames import fits_broadcast, summarize
 from tallystar.operators.skew import with_sums_before
 from tallystar.session import materialize
 
-TURNS_PER_PART = 4096
+# Running sums are taken in blocks of this many turn numbers. That changes no result.
+TURNS_PER_BLOCK = 4096
 _TURN_ORDER = ("turn", "digest")
 
 
@@ -42,27 +44,38 @@ class ChatTemplate:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), exchanges_per_part: int | None = None
 ) -> DataFrame:
     """Render each conversation that is not the beginning of a longer one.
 
     Conversations are compared by their roles and texts in order, whatever their turn numbers. Of
     equal ones the smallest ``conv_id`` stays, and ``copies`` counts them. Returns ``conv_id``,
     ``part``, ``n_turns``, ``copies``, ``text`` and ``loss_spans``: the code points, end exclusive,
-    that trained roles wrote, closing marker included. A conversation takes one row for every
-    ``turns_per_part`` turn numbers, so no task ever holds an endless one whole.
+    that trained roles wrote, closing marker included.
+
+    A conversation is one row, unless ``exchanges_per_part`` asks for a new part after so many
+    exchanges, so that no task holds an endless one whole. An exchange runs from a prompt to the end
+    of the trained turns that answer it, and is never cut.
     """
-    cleaned = _cleaned(turns, turns_per_part)
-    steps = _hash_steps(_with_digest(cleaned))
-    blocks = steps.select("conv_id", "block").distinct().join(_maximal(steps), "conv_id")
-    kept = cleaned.join(materialize(blocks), ["conv_id", "block"])
+    cleaned = _cleaned(turns)
+    trained = F.col("role").isin(*template.trained_roles)
+    steps = _hash_steps(_with_digest(cleaned).withColumn("trained", trained))
+    maximal = _maximal(steps)
+    if exchanges_per_part:
+        cuts = materialize(_cuts(steps, exchanges_per_part))
+        parts = cuts.selectExpr("conv_id", "explode(sequence(first, first + size(cuts))) AS part")
+        maximal = maximal.join(parts.distinct(), "conv_id", "left").fillna(0, "part")
+        cleaned = _in_parts(cleaned, cuts)
+    else:
+        maximal, cleaned = (rows.withColumn("part", F.expr("0L")) for rows in (maximal, cleaned))
+    kept = cleaned.join(materialize(maximal), ["conv_id", "part"])
     return _render(_with_digest(kept), template)
 
 
-def _cleaned(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _cleaned(turns: DataFrame) -> DataFrame:
     return turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("block"),
+        F.expr(f"greatest(turn, 0) DIV {TURNS_PER_BLOCK}").alias("block"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         text_or_empty().alias("text"),
@@ -79,7 +92,7 @@ def _hash_steps(cleaned: DataFrame) -> DataFrame:
     A step hashes the turn with its position, so a sum of steps names one sequence of turns and can
     still be added up block by block.
     """
-    narrow = materialize(cleaned.select("conv_id", "block", *_TURN_ORDER).distinct())
+    narrow = materialize(cleaned.select("conv_id", "block", *_TURN_ORDER, "trained").distinct())
     placed = with_sums_before(narrow, ["conv_id"], _TURN_ORDER, position=F.lit(1))
     halves = {
         half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(28, 0)")
@@ -104,8 +117,33 @@ def _maximal(steps: DataFrame) -> DataFrame:
     )
 
 
+def _cuts(steps: DataFrame, exchanges_per_part: int) -> DataFrame:
+    """Per block of a long conversation: the ``first`` part in it, and the turns that open more."""
+    long = steps.where(F.col("position") == 2 * exchanges_per_part - 1).select("conv_id")
+    turns = materialize(steps.join(long, "conv_id", "left_semi"))
+    before = turns.selectExpr("conv_id", "position + 1 AS position", "trained AS answered")
+    opens = "IF(answered AND NOT trained, 1, 0)"
+    marked = turns.join(before, ["conv_id", "position"], "left")
+    counted = with_sums_before(marked, ["conv_id"], _TURN_ORDER, earlier=F.expr(opens))
+    is_cut = f"{opens} = 1 AND (earlier + 1) % {exchanges_per_part} = 0"
+    return summarize(
+        counted,
+        ["conv_id", "block"],
+        first=f"min(earlier) DIV {exchanges_per_part}",
+        cuts=f"collect_list(struct(turn, digest)) FILTER (WHERE {is_cut})",
+    )
+
+
+def _in_parts(turns: DataFrame, cuts: DataFrame) -> DataFrame:
+    (entries,) = cuts.selectExpr("nvl(sum(1 + size(cuts)), 0)").first()
+    lookup = F.broadcast(cuts) if fits_broadcast(cuts, entries) else cuts
+    passed = "size(filter(cuts, cut -> cut <= struct(turn, digest)))"
+    placed = _with_digest(turns.join(lookup, ["conv_id", "block"], "left"))
+    return placed.selectExpr(*turns.columns, f"nvl(first + {passed}, 0) AS part")
+
+
 def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    in_order = Window.partitionBy("conv_id", "block").orderBy(*_TURN_ORDER)
+    in_order = Window.partitionBy("conv_id", "part").orderBy(*_TURN_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     identity = F.struct(*_TURN_ORDER)
     header = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit("\n"))
@@ -119,13 +157,9 @@ def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     trained = F.col("role").isin(*template.trained_roles)
     rendered = F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"]
-    return (
-        placed.groupBy("conv_id", "block")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.max("copies").alias("copies"),
-            F.array_join(rendered, "").alias("text"),
-            F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_spans"),
-        )
-        .withColumnRenamed("block", "part")
+    return placed.groupBy("conv_id", "part").agg(
+        F.count("*").alias("n_turns"),
+        F.max("copies").alias("copies"),
+        F.array_join(rendered, "").alias("text"),
+        F.sort_array(F.collect_list(F.when(trained, span))).alias("loss_spans"),
     )

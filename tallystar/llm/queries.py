@@ -44,7 +44,7 @@ def production_vocabulary(spark: SparkSession) -> Vocabulary:
 
 def formatted_chats(spark: SparkSession, source: Source) -> DataFrame:
     """Every conversation that no other one continues, rendered with its loss spans."""
-    return format_chats(open_tables(spark, source)["conversations"])
+    return format_chats(open_tables(spark, source)["conversations"], exchanges_per_part=2048)
 
 
 def source_mix(spark: SparkSession, source: Source) -> DataFrame:

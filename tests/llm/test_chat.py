@@ -18,8 +18,9 @@ def turns(frame, cluttered):
     return lambda *rows: cluttered(frame(schema, *rows))
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 4096])
-def test_only_maximal_conversations_stay(turns, turns_per_part):
+@pytest.mark.parametrize(("turns_per_block", "exchanges_per_part"), [(2, 1), (4096, None)])
+def test_only_maximal_conversations_stay(turns, monkeypatch, turns_per_block, exchanges_per_part):
+    monkeypatch.setattr("tallystar.llm.chat.TURNS_PER_BLOCK", turns_per_block)
     chance = random.Random(3)
     talks = {
         conv: [(chance.choice("ua"), chance.choice("xy")) for _ in range(chance.randint(1, 5))]
@@ -33,12 +34,25 @@ def test_only_maximal_conversations_stay(turns, turns_per_part):
         if conv == equal[0] and not continued:
             expected[conv, len(equal)] = "".join(f"<s>{role}\n{text}</s>\n" for role, text in talk)
     found = {}
-    formatted = format_chats(turns(*rows), SHORT, turns_per_part)
+    formatted = format_chats(turns(*rows), SHORT, exchanges_per_part)
     for conv, _, copies, text in rows_of(formatted, "conv_id", "part", "copies", "text"):
         found[conv, copies] = found.get((conv, copies), "") + text
     assert found == expected
 
 
+@pytest.mark.parametrize("exchanges_per_part", [None, 2])
+def test_parts_go_by_whole_exchanges_and_never_by_turn_numbers(turns, exchanges_per_part):
+    roles = {"s": "system", "u": "user", "a": "assistant"}
+    talks = {1: ("ua", [4095, 4096]), 2: ("ua", [0, 10_000])}
+    talks[3] = ("suaauuauauaau", range(-3000, 36_000, 3000))
+    rows = [(n, turn, roles[who], f"{n}") for n in talks for who, turn in zip(*talks[n])]
+    formatted = format_chats(turns(*rows), SHORT, exchanges_per_part)
+    found = rows_of(formatted, "conv_id", "part", "text")
+    spoken = [(*key, "".join(turn[0] for turn in text.split("<s>")[1:])) for *key, text in found]
+    long = ["suaauua", "uauaa", "u"] if exchanges_per_part else [talks[3][0]]
+    assert spoken == [(1, 0, "ua"), (2, 0, "ua"), *((3, *part) for part in enumerate(long))]
+
+
 def test_loss_spans_cover_just_what_the_assistant_wrote(turns):
     said = [("user", "größe 😀?"), ("assistant", "42 😀"), ("user", "ok"), ("assistant", "")]
     (chat,) = format_chats(turns(*[(1, n, *turn) for n, turn in enumerate(said)]), SHORT).collect()
