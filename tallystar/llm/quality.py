@@ -3,7 +3,7 @@
 Two base rules hold everywhere: a document needs ten words, and at most a fifth of them may lie in
 repeated five-word windows. Every other rule compares a ratio with fences around the quartiles of
 the document's own language and source. Fences, unlike a fixed percentile, reject nothing where all
-documents are sound.
+documents are sound. No rule has a cutoff or a width of its own: both come from the sketches.
 
 Documents have ``doc_id``, ``text``, ``lang`` and ``source``.
 
@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.quantiles import quantiles, sketch
+from tallystar.llm.quantiles import RELATIVE_ERROR, quantiles, sketch
 from tallystar.llm.text import WORD, text_or_empty, using, words_of
 from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
@@ -32,8 +32,8 @@ WINDOW_WORDS = 5
 MOST_REPEATED_PERCENT = 20
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# A group's fences take a hash and two doubles per rule, so this many make a few megabytes.
-MOST_BROADCAST_GROUPS = 50_000
+# A group's fences take a hash and three doubles per sketch, so this many make some megabytes.
+MOST_BROADCAST_GROUPS = 20_000
 
 # No rule counts these characters, so one pass removes them before the others are classified.
 _PLAIN_RUN = "[a-z ]+"
@@ -41,16 +41,11 @@ _PLAIN_RUN = "[a-z ]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """The ratio of two counts may not lie far above, or if ``two_sided`` below, its usual range.
-
-    ``least_spread`` stands in for the distance between the quartiles where that is smaller, as it
-    is when nearly all documents score 0.
-    """
+    """The ratio of two counts may not lie far above, or if ``two_sided`` below, its usual range."""
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
     two_sided: bool = False
 
     def ratio(self) -> Column:
@@ -62,22 +57,23 @@ class Rule:
 class QualityPolicy:
     """The rules, and how far beyond the quartiles their fences stand, in spreads.
 
-    A group with fewer than ``least_documents`` borrows the merged sketch of its language, or else
-    that of the corpus. Ratios of documents under ``steady_words`` are noisier, so their fences
-    widen with the standard error.
+    A spread is the distance between the group's quartiles. Where nearly all score 0 that says only
+    that a thing is rarer than once per document, so the spread is at least one count in the group's
+    median document. Ratios of documents smaller than that are noisier, and their fences widen with
+    the standard error. A group with fewer than ``least_documents`` borrows the merged sketch of its
+    language, or else that of the corpus.
     """
 
     rules: Sequence[Rule] = (
-        Rule("word_length", "word_chars", "n_words", 0.6, two_sided=True),
-        Rule("symbols", "n_symbols", "n_words", 0.03),
-        Rule("capitals", "n_capitals", "word_chars", 0.07),
-        Rule("non_letters", "n_non_letters", "word_chars", 0.07),
-        Rule("stutter", "n_stutters", "n_words", 0.05),
-        Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
+        Rule("word_length", "word_chars", "n_words", two_sided=True),
+        Rule("symbols", "n_symbols", "n_words"),
+        Rule("capitals", "n_capitals", "word_chars"),
+        Rule("non_letters", "n_non_letters", "word_chars"),
+        Rule("stutter", "n_stutters", "n_words"),
+        Rule("duplicate_lines", "n_dup_lines", "n_lines"),
     )
-    reach: float = 3.0
+    reach: float = 8.0
     least_documents: int = 100
-    steady_words: int = 80
 
 
 def judge_quality(
@@ -100,7 +96,7 @@ def keep_good_documents(
 
 
 def quality_sketches(documents: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
-    """A sketch per language, source and rule, over the documents that pass the base rules."""
+    """Sketches of each ratio and denominator per language and source, where the base rules pass."""
     return _sketches(_measured(documents, F.col("doc_id")), policy)
 
 
@@ -176,10 +172,9 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
 
 def _sketches(measured: DataFrame, policy: QualityPolicy) -> DataFrame:
-    ratios = (
-        F.struct(F.lit(rule.name).alias("rule"), rule.ratio().alias("value"))
-        for rule in policy.rules
-    )
+    sketched = {rule.denominator: F.col(rule.denominator).cast("double") for rule in policy.rules}
+    sketched |= {rule.name: rule.ratio() for rule in policy.rules}
+    ratios = (F.struct(F.lit(name).alias("rule"), v.alias("value")) for name, v in sketched.items())
     values = measured.where("NOT base_failed").select("lang", "source", F.inline(F.array(*ratios)))
     return sketch(values, ["lang", "source", "rule"])
 
@@ -189,8 +184,8 @@ def _usual_ranges(sketches: DataFrame, policy: QualityPolicy) -> DataFrame:
     sketches = materialize(sketches.withColumn("language_rule", F.struct("lang", "rule")))
 
     def level(name: str, least: int, *keys: str) -> DataFrame:
-        found = quantiles(sketches, [*keys, "rule"], low=0.25, high=0.75)
-        trusted = F.when(F.col("count") >= least, F.struct("low", "high"))
+        found = quantiles(sketches, [*keys, "rule"], low=0.25, median=0.5, high=0.75)
+        trusted = F.when(F.col("count") >= least, F.struct("low", "median", "high"))
         return found.select(*keys, "rule", trusted.alias(name))
 
     groups = level("of_group", policy.least_documents, "language_rule", "lang", "source")
@@ -224,7 +219,10 @@ def _judged(measured: DataFrame, policy: QualityPolicy, history: DataFrame | Non
 
 def _is_outlier(rule: Rule, policy: QualityPolicy) -> Column:
     low, high = (F.col("usual")[rule.name][quartile] for quartile in ("low", "high"))
-    noise = F.sqrt(F.greatest(F.try_divide(F.lit(policy.steady_words), "n_words"), F.lit(1.0)))
-    margin = policy.reach * F.greatest(high - low, F.lit(rule.least_spread)) * noise
+    usual_size = F.col("usual")[rule.denominator]["median"]
+    # The quartiles are known no better than the width of their bucket.
+    spread = F.greatest(high - low, F.try_divide(F.lit(1), usual_size), 2 * RELATIVE_ERROR * high)
+    noise = F.sqrt(F.greatest(F.try_divide(usual_size, rule.denominator), F.lit(1.0)))
+    margin = policy.reach * spread * noise
     too_high = rule.ratio() > high + margin
     return too_high | (rule.ratio() < low - margin) if rule.two_sided else too_high

@@ -1,6 +1,7 @@
 """Base counts, quantile sketches and adaptive fences. The junk here is made up for the tests."""
 
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,56 @@ def test_what_is_usual_in_one_source_is_junk_in_another(documents, monkeypatch,
     assert rows_of(kept, "doc_id", "text", "lang", "source") == in_order(sound)
 
 
+def test_equal_medians_with_different_spreads_give_different_fences(documents):
+    def with_capitals(seed: int, count: int) -> str:
+        found = words(prose(seed, 200))
+        return " ".join([*map(str.title, found[:count]), *found[count:]])
+
+    steady = [(n, with_capitals(n, 19 + n % 3), "en", "steady") for n in range(150)]
+    varied = [(n, with_capitals(n, 10 + n % 21), "en", "varied") for n in range(150)]
+    probes = [(999, with_capitals(0, 70), "en", source) for source in ("steady", "varied")]
+    kept = keep_good_documents(documents(*steady, *varied, *probes))
+    assert rows_of(kept.groupBy("source").count()) == [("steady", 150), ("varied", 151)]
+
+
+def test_verdicts_equal_exact_quartiles_within_the_error_of_the_sketch(spark, larger_folder):
+    policy, groups = quality.QualityPolicy(least_documents=20), {}
+    table = spark.read.parquet(f"{larger_folder}/documents.parquet")
+    for doc_id, text, language, source in rows_of(table, "doc_id", "text", "lang", "source"):
+        _, *counts, failed = counts_by_hand(doc_id, text)
+        found, kinds = words(text), list(map(unicodedata.category, "".join(words(text))))
+        measured = dict(zip(COUNTS, counts), doc_id=doc_id, n_capitals=kinds.count("Lu")) | {
+            "n_non_letters": sum(kind[0] not in "LM" for kind in kinds),
+            "n_stutters": sum(a == b for a, b in zip(found, found[1:])),
+            "n_lines": sum(bool(words(line)) for line in text.split("\n")),
+        }
+        for level in () if failed else ((), (language,), (language, source)):
+            groups.setdefault(level, []).append(measured)
+
+    def kept_by_hand(error: float):
+        for key in (key for key in groups if len(key) == 2):
+            usual = next(groups[key[:n]] for n in (2, 1, 0) if len(groups[key[:n]]) >= 20)
+            passing = groups[key]
+            for rule in policy.rules:
+                tops, sizes = np.array([(m[rule.numerator], m[rule.denominator]) for m in usual]).T
+                low, high = np.quantile(tops / sizes, [0.25, 0.75], method="inverted_cdf")
+                low, high = low * (1 - error), high * (1 + error)
+                size = np.quantile(sizes, 0.5, method="inverted_cdf")
+                reach = policy.reach * max(high - low, 1 / size, 0.02 * high) * (1 + 2 * error)
+
+                def is_inside(m: dict) -> bool:
+                    ratio = m[rule.numerator] / m[rule.denominator]
+                    beyond = max(ratio - high, low - ratio if rule.two_sided else 0)
+                    return beyond <= reach * max(size / m[rule.denominator], 1) ** 0.5
+
+                passing = list(filter(is_inside, passing))
+            yield from ((m["doc_id"],) for m in passing)
+
+    surely, at_most = set(kept_by_hand(-0.01)), set(kept_by_hand(0.01))
+    assert surely <= set(rows_of(judge_quality(table, policy).where("kept"), "doc_id")) <= at_most
+    assert len(at_most) - 10 < len(surely) and len(at_most) < len(groups[()]) - 10
+
+
 def test_history_sets_the_fences_for_a_small_batch(documents):
     history = quality_sketches(documents(*((n, prose(n, 100)) for n in range(200))))
     batch = documents((1, tabular(1)), (2, tabular(2)))
