@@ -1,9 +1,9 @@
 """Finding secrets: known shapes by pattern, and unknown ones by how badly they compress.
 
-A string near a word like "credential" or "bearer" is compressed with Zstandard, primed with a
-dictionary of identifiers, once with and once without it. Names and words repeat the dictionary or
-their surroundings and cost next to nothing. Keys cost at least the entropy of their alphabet, and
-are reported. The scan is one pass with no shuffle.
+Every long string near a word like "credential" or "bearer" is compressed with its surroundings by
+Zstandard, primed with a dictionary of identifiers (see ``novelty``). Names and words repeat the
+dictionary or their surroundings, and cost far less than their own characters in another order do.
+Keys of any alphabet cost as much, and are reported. The scan is one pass with no shuffle.
 
 Documents have ``doc_id`` and ``text``. A null or empty text has no secrets, and long texts are
 scanned whole. Every row gets its own result, whether its ``doc_id`` is null or repeated. No
@@ -13,17 +13,18 @@ documents give no rows. Other columns are ignored.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 from itertools import accumulate
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystar.llm.novelty import added_bytes, dictionary_of, plain, vocabulary_words
 from tallystar.llm.text import text_or_empty
 from tallystar.llm.workers import map_texts
 
@@ -64,8 +65,8 @@ IDENTIFIERS = (
     "user", "value", "variable", "version", "your", "0123456789", "abcdefghijklmnopqrstuvwxyz",
 )
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]+=*")
-_CLASS_CHANGE = re.compile(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_!@#$%^&*~?-]+=*")
+_UNPUNCTUATED = re.compile(r"[A-Za-z0-9+/_-]+=*")
 # A line break, also as a string literal spells it, with the next line's indent.
 _BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 # The header lines between the BEGIN line of an armored key and its body.
@@ -85,7 +86,10 @@ _CLASS_SIZES = {
     re.compile("[A-Z]"): 26,
     re.compile("[0-9]"): 10,
     re.compile("[+/_-]"): 2,
+    re.compile("[!@#$%^&*~?]"): 10,
 }
+# Even a string that repeats one character adds about this many bytes.
+_LEAST_BYTES = 6
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
@@ -94,21 +98,24 @@ class NoveltyPolicy:
     """What counts as an incompressible string in a sensitive context.
 
     A candidate starts within ``reach`` characters after a sensitive word, has ``shortest``
-    characters or more, and changes at least twice between letters and digits or from lower to upper
-    case, as no word of any language does. It is compressed with the ``context`` characters on
-    either side that belong to no candidate, and reported if it adds ``least_entropy_share`` of the
-    bytes that a random string of its alphabet needs.
+    characters or more, and is no mere number. It is compressed with the ``context`` characters on
+    either side that belong to no candidate. It is reported if it adds ``least_share`` of the bytes
+    that its characters add when shuffled, and of those that a random string of its alphabet needs.
+    One with punctuation that falls short is tried again part by part.
+
+    The ``dictionary`` comes from ``dictionary_of``, for code best with ``learn_identifiers``. The
+    default holds the ``IDENTIFIERS`` and the words of a many-language vocabulary.
 
     Each candidate renews the reach, so a dotted token, a wrapped block or a list is followed to its
     end. A short segment or last line is reported with the candidate before it.
     """
 
     sensitive_words: Sequence[str] = SENSITIVE_WORDS
-    identifiers: Sequence[str] = IDENTIFIERS
+    dictionary: str | None = None
     reach: int = 40
     shortest: int = 16
     context: int = 1024
-    least_entropy_share: float = 0.9
+    least_share: float = 0.8
 
 
 def find_secrets(documents: DataFrame, policy: NoveltyPolicy = NoveltyPolicy()) -> DataFrame:
@@ -118,23 +125,13 @@ def find_secrets(documents: DataFrame, policy: NoveltyPolicy = NoveltyPolicy())
     and its matches are leftmost and do not overlap. ``novel`` is added where no known kind covers
     the string already.
     """
+    if policy.dictionary is None:
+        policy = replace(policy, dictionary=dictionary_of([*IDENTIFIERS, *vocabulary_words()]))
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     schema = "doc_id long, secrets array<struct<kind: string, start: long, end: long>>"
     return map_texts(texts, partial(_scan_batch, policy), schema)
 
 
-def novelty(text: str, start: int, end: int, policy: NoveltyPolicy = NoveltyPolicy()) -> float:
-    """The compressed bytes per character that ``text[start:end]`` adds to its surroundings.
-
-    Other occurrences of the string are left out of these, or a key pasted twice would hide itself.
-    """
-    candidate = text[start:end]
-    around = text[max(start - policy.context, 0) : end + policy.context].replace(candidate, "")
-    compress = _compressor(tuple(policy.identifiers)).compress
-    sizes = [len(compress(f"{around}\n{last}".encode())) for last in ("", candidate)]
-    return (sizes[1] - sizes[0]) / len(candidate)
-
-
 def _scan_batch(policy: NoveltyPolicy, batch: pa.RecordBatch) -> pa.RecordBatch:
     found = [_scan(text, policy) for text in batch["text"].to_pylist()]
     secrets = pa.array(found, pa.list_(_SPAN_TYPE))
@@ -152,14 +149,14 @@ def _scan(text: str, policy: NoveltyPolicy) -> list[Span]:
     rest, places = _cut_out(text, candidates)
     spans, covered_to = [], 0
     for kind, start, end in sorted([*known, *candidates], key=lambda span: span[1]):
-        if kind != NOVEL or (
-            end > covered_to and _is_random(text[start:end], rest, places[start], policy)
-        ):
-            if kind == NOVEL:
-                end = _end_of_remainder(text, start, end, policy)
+        if kind != NOVEL:
             spans.append((kind, start, end))
-            covered_to = max(covered_to, end)
-    return spans
+        elif end > covered_to:
+            around = rest[max(places[start] - policy.context, 0) : places[start] + policy.context]
+            for part in _random_parts(text, start, end, plain(around), policy):
+                spans.append((kind, part[0], _end_of_remainder(text, *part, policy)))
+        covered_to = max(covered_to, spans[-1][2] if spans else 0)
+    return sorted(spans, key=lambda span: (span[1], span[0] == NOVEL))
 
 
 def _cut_out(text: str, candidates: list[Span]) -> tuple[str, dict[int, int]]:
@@ -170,19 +167,29 @@ def _cut_out(text: str, candidates: list[Span]) -> tuple[str, dict[int, int]]:
     return "".join(between), dict(zip(starts, accumulate(map(len, between))))
 
 
-def _is_random(candidate: str, rest: str, place: int, policy: NoveltyPolicy) -> bool:
-    before = rest[max(place - policy.context, 0) : place]
-    alone = before + candidate + rest[place : place + policy.context]
-    added = novelty(alone, len(before), len(before) + len(candidate), policy)
-    return added >= policy.least_entropy_share * _entropy(candidate)
+def _random_parts(
+    text: str, start: int, end: int, around: str, policy: NoveltyPolicy
+) -> list[tuple[int, int]]:
+    if _is_random(text[start:end], around, policy):
+        return [(start, end)]
+    runs = _UNPUNCTUATED.finditer(text, start, end)
+    shorter = (run for run in runs if _is_candidate(run[0], policy) and run.span() != (start, end))
+    return [run.span() for run in shorter if _is_random(run[0], around, policy)]
+
+
+def _is_random(candidate: str, around: str, policy: NoveltyPolicy) -> bool:
+    """Its other occurrences are left out, or a key pasted twice would hide itself."""
+    letters = plain(candidate)
+    shuffled = "".join(random.Random(letters).sample(letters, len(letters)))
+    added, control = added_bytes(policy.dictionary, around.replace(letters, ""), letters, shuffled)
+    return added >= policy.least_share * max(control, _LEAST_BYTES + _entropy(candidate))
 
 
 def _entropy(candidate: str) -> float:
-    """The bytes per character of a random string of this alphabet. Hex may follow a prefix."""
+    """The bytes of a random string of this length and alphabet. Hex may follow a prefix."""
     alphabet = sum(size for pattern, size in _CLASS_SIZES.items() if pattern.search(candidate))
     hex_digits = sum(map(len, _HEX_RUN.findall(candidate)))
-    bits = 4 * hex_digits + math.log2(alphabet) * (len(candidate) - hex_digits)
-    return bits / 8 / len(candidate)
+    return (4 * hex_digits + math.log2(alphabet) * (len(candidate) - hex_digits)) / 8
 
 
 def _candidates(text: str, policy: NoveltyPolicy) -> Iterator[Span]:
@@ -194,21 +201,22 @@ def _candidates(text: str, policy: NoveltyPolicy) -> Iterator[Span]:
         reach_from = (_ARMOR_HEADERS.match(text, word.end()) or word).end()
         reach_to = max(reach_to, reach_from + policy.reach)
         while match and match.start() <= reach_to:
-            if _is_key_like(match[0], policy):
+            if _is_candidate(match[0], policy):
                 yield NOVEL, *match.span()
                 reach_to = max(reach_to, match.end() + policy.reach)
             match = _CANDIDATE.search(text, match.end())
 
 
-def _is_key_like(run: str, policy: NoveltyPolicy) -> bool:
-    return len(run) >= policy.shortest and len(_CLASS_CHANGE.findall(run)) >= 2
+def _is_candidate(run: str, policy: NoveltyPolicy) -> bool:
+    """Times and serial numbers do not compress either, so a candidate needs a letter."""
+    return len(run) >= policy.shortest and any(map(str.isalpha, run))
 
 
 def _end_of_remainder(text: str, start: int, end: int, policy: NoveltyPolicy) -> int:
     """Where a reported string ends, with any remainder that is no candidate of its own."""
     may_go_on = text.startswith(".", end) or end - start >= _NARROWEST_BLOCK
     remainder = may_go_on and _REMAINDER.match(text, end)
-    if not remainder or any(_is_key_like(run, policy) for run in _CANDIDATE.findall(remainder[0])):
+    if not remainder or any(_is_candidate(run, policy) for run in _CANDIDATE.findall(remainder[0])):
         return end
     return remainder.end()
 
@@ -216,13 +224,3 @@ def _end_of_remainder(text: str, start: int, end: int, policy: NoveltyPolicy) ->
 @lru_cache(maxsize=4)
 def _sensitive(words: tuple[str, ...]) -> re.Pattern:
     return re.compile("|".join(map(re.escape, words)) or "(?!)", re.ASCII | re.IGNORECASE)
-
-
-@lru_cache(maxsize=4)
-def _compressor(identifiers: tuple[str, ...]) -> zstandard.ZstdCompressor:
-    snake_case = "_".join(identifiers)
-    styles = (snake_case, snake_case.upper(), snake_case.title().replace("_", ""))
-    primer = zstandard.ZstdCompressionDict(
-        "\n".join(styles).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
-    )
-    return zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)

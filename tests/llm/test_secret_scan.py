@@ -6,12 +6,15 @@ import random
 import re
 import string
 import textwrap
+from pathlib import Path
 
+import pyspark.ml
 import pytest
 
 from tallystar import Tables
+from tallystar.llm.novelty import dictionary_of, learn_identifiers
 from tallystar.llm.queries import secret_report
-from tallystar.llm.secret_scan import find_secrets
+from tallystar.llm.secret_scan import NoveltyPolicy, find_secrets
 from tests.comparing import in_order, rows_of
 from tests.llm.by_hand import prose
 
@@ -39,8 +42,8 @@ def known_by_hand(doc_id, text):
     return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0
 
 
-def novel_strings(documents, texts) -> list[list[str]]:
-    found = sorted(find_secrets(documents(*enumerate(texts))).collect())
+def novel_strings(documents, texts, policy=NoveltyPolicy()) -> list[list[str]]:
+    found = sorted(find_secrets(documents(*enumerate(texts)), policy).collect())
     return [[texts[n][s.start : s.end] for s in spans if s.kind == "novel"] for n, spans in found]
 
 
@@ -76,6 +79,43 @@ def test_random_keys_near_sensitive_words_are_found(documents):
     assert sum(strings == [key] for strings, key in zip(found, keys)) >= 196
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_lowercase,
+        string.ascii_uppercase,
+        string.ascii_lowercase + string.digits,
+        string.ascii_letters + string.digits + "!@#$%^&*",
+    ],
+    ids=["lower", "upper", "lower and digits", "punctuated"],
+)
+def test_keys_of_any_alphabet_are_found_whole(documents, alphabet):
+    keys = ["".join(random.Random(seed).choices(alphabet, k=32)) for seed in range(200)]
+    found = novel_strings(documents, [f"Authorization: Bearer {key}" for key in keys])
+    assert sum(strings == [key] for strings, key in zip(found, keys)) >= 190
+
+
+def test_a_key_among_names_in_an_address_is_found(documents):
+    key = made_up_key(7, 24)
+    text = f"signature={key}&response_content_disposition_and_other_optional_parameters"
+    assert novel_strings(documents, [text]) == [[key]]
+
+
+def test_real_names_that_played_no_part_in_the_dictionary_are_seldom_reported(documents):
+    source = "".join(path.read_text() for path in Path(pyspark.ml.__file__).parent.glob("*.py"))
+    names = sorted(set(re.findall(r"\b[A-Za-z_]\w{15,}", source, re.ASCII)))
+    found = novel_strings(documents, [f"auth = {name}()" for name in names])
+    assert len(names) > 500 and sum(map(bool, found)) < 0.05 * len(names)
+
+
+def test_a_dictionary_learned_from_the_corpus_knows_its_names(documents):
+    code = documents((1, "class QzvkXwjpfBqqh"), (2, "BQQH_QZVK = xwjpf(lone)"), (3, None))
+    assert learn_identifiers(code) == ["bqqh", "qzvk", "xwjpf"]
+    texts = ["key = XwjpfQzvkBqqhXwjpf"]
+    policy = NoveltyPolicy(dictionary=dictionary_of(learn_identifiers(code)))
+    assert novel_strings(documents, texts, policy) == [[]]
+
+
 def test_a_key_pasted_twice_does_not_hide_itself(documents):
     key = made_up_key(1, 32)
     assert novel_strings(documents, [f"bearer {key} and again bearer {key}"]) == [[key, key]]
@@ -137,6 +177,7 @@ def test_names_words_and_keys_out_of_context_are_left_alone(documents):
         "the secret Donaudampfschifffahrtsgesellschaft",
         f"the checksum is {made_up_key(2, 40)}",
         "key" * 100_000,
+        f"password {'x' * 16} {'*' * 20} {'-' * 40} {'12' * 9}",
     ]
     assert novel_strings(documents, texts) == [[]] * len(texts)
 
