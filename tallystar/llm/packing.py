@@ -1,13 +1,14 @@
 """Best-fit packing of documents into training sequences, by exact complements.
 
 Pieces are dealt into shards of bounded size, by hash or along a given order, and each shard is
-packed on its own. What the shards leave partly filled is then packed together, so that they do not
-cost a sequence each.
+packed on its own: at once, or to keep the order, through a short sliding window. What the shards
+leave partly filled is then packed together, so that they do not cost a sequence each.
 
 Documents have ``doc_id`` and ``text``. A null or empty text is just the end id. A document is cut
 only if it is longer than a sequence. Every row is packed, so repeated rows are packed as often as
-they occur, and a null ``doc_id`` is handed through. No documents give no rows. Other columns are
-ignored.
+they occur, and a null ``doc_id`` is handed through. Pieces of equal length are placed by ``doc_id``
+and content, and documents tied in a given order by a hash of those. No documents give no rows.
+Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,9 @@ from tallystar.session import materialize
 TOKENS_PER_SHARD = 1 << 25
 PIECES_PER_SHARD = 1 << 18
 RANGES_PER_CHAIN = 256
-PIECES_PER_BATCH = 1024
+# Packing in order looks this many sequences ahead, and lets a piece wait for so many such windows.
+WINDOW_SEQUENCES = 32
+MOST_WAITS = 3
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _PLACE_SCHEMA = "sequence_id long, offset long"
 # The room left in a piece's sequence, and the last and emptiest sequence of its shard.
@@ -94,16 +98,20 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, capacity: int)
 
 def pack_in_order(
     documents: DataFrame,
-    order: Column,
+    order: Column | None,
     vocabulary: Vocabulary,
     capacity: int,
     tokens_per_shard: int = TOKENS_PER_SHARD,
 ) -> DataFrame:
-    """As ``pack_documents``, but each shard is a stretch of ``order``, such as a curriculum.
+    """As ``pack_documents``, but sequences follow ``order``, such as a curriculum's positions.
 
-    Documents move only within their shard, or into the last sequence of the one before it to fill
-    that up. ``sequence_id`` rises from one shard to the next, and rows come in that order.
+    Without one, they follow the rows as they are: a Parquet table by file name and row, and any
+    other frame by partition and row. At every size, a document moves by no more than a few windows
+    of ``WINDOW_SEQUENCES``, unless it is one of the few that fill up the end of the shard before
+    its own. ``sequence_id`` rises along the order, and rows come in that order.
     """
+    if order is None:
+        documents, order = _as_they_lie(documents), F.col("place")
     ranges = count_shards(documents, capacity, tokens_per_shard)
     keys = ("place", "tie_break")
     ordered = (
@@ -112,7 +120,7 @@ def pack_in_order(
         .repartitionByRange(ranges, *keys)
         .sortWithinPartitions(*keys)
     )
-    pack = partial(_pack_range, vocabulary, capacity, tokens_per_shard)
+    pack = partial(_pack_range, vocabulary, capacity)
     schema = f"{PIECE_SCHEMA}, {_PLACE_SCHEMA}, {_MARK_SCHEMA}"
     packed = map_partitions(ordered.drop(*keys), pack, schema)
     if ranges == 1:
@@ -120,7 +128,7 @@ def pack_in_order(
 
     packed = materialize(packed)
     # Two sequences hold enough to fill any gap, so no piece has to pass a whole shard.
-    at_end = F.col("sequence_id") >= F.col("_last_id") - 1
+    at_end = F.expr("(sequence_id >= _last_id - 1) IS TRUE")
     number = F.shiftright("sequence_id", 32).cast("int")
     ends = packed.where(at_end).withColumn("_chain", F.floor(number / RANGES_PER_CHAIN))
     chained = map_groups(ends, ["_chain"], partial(_chain_ends, capacity), schema)
@@ -152,6 +160,15 @@ def _texts(documents: DataFrame, *others: Column) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *others)
 
 
+def _as_they_lie(documents: DataFrame) -> DataFrame:
+    """Add each row's ``place``. Spark reads files by size, so theirs cannot come from counting."""
+    try:
+        file = documents.metadataColumn("_metadata")
+        return _texts(documents, F.struct(file["file_path"], file["row_index"]).alias("place"))
+    except AnalysisException:
+        return materialize(_texts(documents, F.monotonically_increasing_id().alias("place")))
+
+
 def _cut(vocabulary: Vocabulary, capacity: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     ids, offsets = vocabulary.encode(batch["text"])
     sizes = np.diff(offsets)
@@ -230,27 +247,48 @@ def _best_filling(lengths: np.ndarray, room: int) -> np.ndarray:
 
 
 def _pack_range(
-    vocabulary: Vocabulary, capacity: int, tokens_per_shard: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    first_id = TaskContext.get().partitionId() << 32
     pieces = (_cut(vocabulary, capacity, batch) for batch in text_slices(batches))
-    for shard in _gathered(pieces, tokens_per_shard):
-        packed = _packed(shard, capacity, first_id)
-        first_id = packed["sequence_id"][-1].as_py() + 1
-        yield from packed.to_batches(PIECES_PER_BATCH)
-
-
-def _gathered(pieces: Iterator[pa.RecordBatch], tokens_per_shard: int) -> Iterator[pa.Table]:
-    """Ranges are even in rows only, so one with many long documents makes several shards."""
-    held, tokens = [], 0
+    for packed in _pack_sliding(pieces, capacity, TaskContext.get().partitionId() << 32):
+        yield from packed.combine_chunks().to_batches()
+
+
+def _pack_sliding(
+    pieces: Iterator[pa.RecordBatch], capacity: int, first_id: int
+) -> Iterator[pa.Table]:
+    """Pack window by window. Sequences that are not full wait for the next one to complete them."""
+    waiting, waits = [], np.zeros(0, np.int64)
+    for window, is_last in _windows(pieces, WINDOW_SEQUENCES * capacity):
+        pool = pa.concat_tables([*waiting, window])
+        if is_last:
+            yield _packed(pool, capacity, first_id)
+            return
+        lengths, waits = pool["length"].to_numpy(), np.pad(waits, (0, len(window)))
+        bins, _ = pack_lengths(lengths, capacity)
+        is_due = np.bincount(bins, waits == MOST_WAITS) > 0
+        done = (is_due | (np.bincount(bins, lengths) == capacity))[bins]
+        waiting, waits = [pool.filter(~done)], waits[~done] + 1
+        if done.any():
+            used, numbers = np.unique(bins[done], return_inverse=True)
+            packed = _laid_out(pool, pa.array(np.flatnonzero(done)), numbers, capacity, first_id)
+            first_id += len(used)
+            no_end = pa.nulls(len(packed), pa.int64())
+            yield packed.drop_columns("_last_id").append_column("_last_id", no_end)
+
+
+def _windows(pieces: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Runs of about so many ``tokens``, and whether each is the last, which may be twice that."""
+    held = []
     for batch in pieces:
-        held.append(batch)
-        tokens += pc.sum(batch["length"]).as_py()
-        if tokens >= tokens_per_shard:
-            yield pa.Table.from_batches(held)
-            held, tokens = [], 0
+        table = pa.concat_tables([*held, pa.Table.from_batches([batch])])
+        numbers = offsets_of(table["length"].to_numpy())[:-1] // tokens
+        _, starts, rows = np.unique(numbers, return_index=True, return_counts=True)
+        runs = list(map(table.slice, starts, rows))
+        yield from ((run, False) for run in runs[:-2])
+        held = runs[-2:]
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.concat_tables(held), True
 
 
 def _packed(pieces: pa.Table, capacity: int, first_id: int) -> pa.Table:

@@ -119,5 +119,24 @@ def test_packing_in_order_fills_the_end_of_a_stretch_from_the_next(documents, vo
     assert count_gapless(places, 128) <= math.ceil(sum(row.length for row in rows) / 128) + 1
 
 
+def test_packing_in_order_takes_joined_rows_with_odd_texts(spark, frame, vocabulary, tmp_path):
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, " a" * 9000)]
+    frame("doc_id long, text string", *rows).write.parquet(f"{tmp_path}/texts")
+    frame("doc_id long, place string", (3, "x")).write.parquet(f"{tmp_path}/labels")
+    texts, labels = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("texts", "labels"))
+    packed = pack_in_order(texts.join(labels, "doc_id", "left"), None, vocabulary, 64)
+    piece = ("doc_id", "piece", "ids")
+    assert rows_of(packed, *piece) == rows_of(cut_pieces(texts, vocabulary, 64), *piece)
+    count_gapless(rows_of(packed, "sequence_id", "offset", "length"), 64)
+
+
+def test_pieces_that_nothing_completes_wait_only_so_long(documents, vocabulary):
+    given = documents(*((n, " a" * 39) for n in range(1500)))
+    packed = pack_in_order(given, F.col("doc_id"), vocabulary, 64)
+    seen = [doc_id for _, doc_id in rows_of(packed, "sequence_id", "doc_id")]
+    assert sorted(seen) == list(range(1500))
+    assert max(abs(doc_id - place) for place, doc_id in enumerate(seen)) < 300
+
+
 def test_no_documents_give_no_pieces(documents, vocabulary):
     assert not rows_of(pack_documents(documents(), vocabulary, 64))

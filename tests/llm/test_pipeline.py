@@ -2,9 +2,10 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, mix_sources, pack_sequences, run
 from tallystar.llm import queries
 from tests.comparing import rows_of
 from tests.llm.by_hand import edited, prose
@@ -33,6 +34,19 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, documents, encode, tm
     assert dict(rows_of(docs.groupBy("doc_id").sum("length"))) == tokens
 
 
+@pytest.mark.parametrize("stored", [True, False], ids=["from files", "chained"])
+def test_sequences_follow_the_curriculum_and_are_full(spark, larger_folder, tmp_path, stored):
+    mixed = mix_sources(spark, spark.read.parquet(f"{larger_folder}/documents.parquet"), "")
+    if stored:
+        mixed.write.option("maxRecordsPerFile", 200).parquet(f"{tmp_path}/mixed")
+        mixed = spark.read.parquet(f"{tmp_path}/mixed")
+    packed = rows_of(pack_sequences(spark, mixed, ""), "piece", "doc_id", "sequence_id", "length")
+    planned = rows_of(queries.source_mix(spark, larger_folder), "doc_id", "explode(positions)")
+    places = ([row[2] for row in packed if row[0] == 0], [position for _, position in planned])
+    assert np.corrcoef(*(np.argsort(np.argsort(values)) for values in places))[0, 1] > 0.95
+    assert len({row[2] for row in packed}) <= sum(row[3] for row in packed) / 2048 * 1.005 + 1
+
+
 def test_no_documents_pass_through_every_stage(spark, documents, tmp_path):
     documents().write.parquet(f"{tmp_path}/documents.parquet")
     packed = run(spark, str(tmp_path))
