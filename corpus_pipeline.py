@@ -58,11 +58,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every draw with their ids and checksum, placed in training sequences.
 
-    The files of the mix lie in training order, and so do the sequences packed from them. A null or
-    empty text is just the end id, and rows with a null or repeated id are all packed.
+    The rows of the mix lie in training order, stored or not, and so do the sequences packed from
+    them. A null or empty text is just the end id. Rows with a null or repeated id are all packed.
     """
-    stored_order = F.struct(F.input_file_name(), F.input_file_block_start())
-    packed = pack_in_order(docs, stored_order, production_vocabulary(spark), SEQUENCE_LENGTH)
+    packed = pack_in_order(docs, None, production_vocabulary(spark), SEQUENCE_LENGTH)
     piece = ("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packed.select(*piece, "sequence_id", "offset", "ids")
 
