@@ -37,10 +37,13 @@ from tallystar.llm.text import text_or_empty
 from tallystar.llm.workers import map_cogroups, map_groups, map_partitions, text_slices
 from tallystar.operators.combine import top_per_group
 from tallystar.operators.frames import stack, summarize
+from tallystar.operators.skew import salted_join
 from tallystar.session import materialize
 
 # A bucket of phrases is counted in one task, and gets the tallies of at most about this many words.
 WORDS_PER_BUCKET = 1 << 21
+# Buckets are dealt out by hash, which is even only if each task gets several.
+BUCKETS_PER_TASK = 4
 # How many partial top lists of a language meet in one task.
 LISTS_PER_MERGE = 64
 
@@ -79,13 +82,14 @@ def mine_collocations(documents: DataFrame, rules: PhraseRules = PhraseRules())
     runs = materialize(words.withColumn("run", F.monotonically_increasing_id()))
     totals = materialize(summarize(runs, ["lang"], n="sum(size)"))
     (most,) = totals.agg(F.max("n")).first()
-    buckets = math.ceil((most or 1) / WORDS_PER_BUCKET)
+    buckets = max(math.ceil((most or 1) / WORDS_PER_BUCKET), BUCKETS_PER_TASK * _partitions(runs))
 
     levels = []
-    for frequent in _frequent_phrases(runs, rules, max(buckets, _partitions(runs))):
+    for frequent in _frequent_phrases(runs, rules, buckets):
         levels.append(materialize(_spelled_out(frequent, levels[-1] if levels else None)))
     scored = (_scored(*pair, rules) for pair in zip_longest(levels[1:], levels[2:]))
-    return stack(scored).join(totals, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
+    counted = salted_join(materialize(stack(scored)), totals, "lang", "phrase")
+    return counted.select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def best_collocations(collocations: DataFrame, count: int) -> DataFrame:
