@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import fits_broadcast, stack, summarize
 from tallystar.operators.skew import salted_join
-from tallystar.session import materialize
+from tallystar.session import materialize, with_settings
 
 BLOCK_BITS = 64
 HOPS_PER_COMPACTION = 16
 
+_PLACE = ["node", "block"]
 # How what a node has ``seen`` adds up, and what is new to it among the ``offered``, or else null.
 _ALL_BITS = ("bit_or(seen)", "nullif(bit_or(offered) & ~nvl(bit_or(seen), 0), 0)")
 _GREATEST = ("max(seen)", "IF(max(offered) <= max(seen), NULL, max(offered))")
@@ -77,39 +78,36 @@ def greatest_reachable(edges: DataFrame, values: DataFrame) -> DataFrame:
 def _search(origins: DataFrame, edges: DataFrame, rule: tuple[str, str] = _ALL_BITS) -> DataFrame:
     """Offer the frontier's origins along its edges until no node sees a new one.
 
-    Only the frontier meets the edges, and a hub's edges are dealt out over many tasks.
+    Only the frontier meets the edges, and a hub's edges are dealt out over many tasks. All that was
+    visited is stored in the same hash partitions, so a hop shuffles nothing but its own offers.
     """
     together, news = rule
     degrees = None if fits_broadcast(edges, edges.count()) else _out_degrees(edges)
-    frontier = materialize(origins.selectExpr("*", "0 AS hops"))
-    visited, visited_rows = [frontier], frontier.count()
+    frontier = _in_place(summarize(materialize(origins), _PLACE, seen=together, hops="0"))
+    visited = [frontier]
     for hop in count(1):
-        sending = frontier.selectExpr("node AS source", "block", "seen AS offered")
+        sending = frontier.selectExpr("node AS source", "block", "seen")
         if degrees is None:
             sent = sending.join(F.broadcast(edges), "source")
         else:
             sent = salted_join(edges, sending, "source", "target", "inner", counts=degrees)
-        offers, known = sent.selectExpr("target AS node", "block", "offered"), stack(visited)
-        touched = known if fits_broadcast(known, visited_rows) else _touched(known, offers)
-        arrivals = summarize(stack([offers, touched]), ["node", "block"], seen=news)
-        frontier = materialize(arrivals.dropna(subset="seen")).selectExpr("*", f"{hop} AS hops")
-        if not (arrived := frontier.count()):
+        offers = summarize(sent.withColumnRenamed("target", "node"), _PLACE, offered=together)
+        known = stack(visited)
+        arrivals = summarize(stack([offers, known]), _PLACE, seen=news, hops=str(hop))
+        frontier = _in_place(arrivals.dropna(subset="seen"))
+        if frontier.isEmpty():
             return known
         visited.append(frontier)
-        visited_rows += arrived
         if hop % HOPS_PER_COMPACTION == 0:
             recent = stack(visited[-HOPS_PER_COMPACTION:])
-            merged = summarize(recent, ["node", "block"], seen=together, hops="max(hops)")
-            visited[-HOPS_PER_COMPACTION:] = [materialize(merged)]
+            merged = summarize(recent, _PLACE, seen=together, hops="max(hops)")
+            visited[-HOPS_PER_COMPACTION:] = [_in_place(merged)]
 
 
-def _touched(known: DataFrame, offers: DataFrame) -> DataFrame:
-    """Where the offers are few enough to broadcast, only the rows they touch need a shuffle."""
-    place = F.xxhash64("node", "block")
-    places = offers.select(place.alias("place"))
-    if not fits_broadcast(places, places.count()):
-        return known
-    return known.join(F.broadcast(places), place == F.col("place"), "left_semi")
+def _in_place(grouped: DataFrame) -> DataFrame:
+    """Store grouped rows. Spark remembers their partitions only if it may not merge any."""
+    with with_settings(grouped.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(grouped)
 
 
 def _out_degrees(edges: DataFrame) -> DataFrame:

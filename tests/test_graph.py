@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import pytest
 
+from tallystar.operators import graph
 from tallystar.operators.graph import distinct_edges, greatest_reachable, reach_counts, root_paths
 from tallystar.operators.skew import salted_join
 from tests.comparing import in_order, rows_of
@@ -105,3 +106,23 @@ def test_greatest_reachable(frame, name):
     edges = distinct_edges(frame("source int, target int", *GRAPHS[name]))
     found = greatest_reachable(edges, frame("node int, value int", *values.items()))
     assert rows_of(found) == expected
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffled"], indirect=True)
+def test_a_hop_shuffles_its_offers_and_nothing_that_was_visited(
+    frame, plan_of, monkeypatch, strategy
+):
+    edges = distinct_edges(frame("source int, target int", *pairwise(range(5))))
+    plans, store = [], graph.materialize
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    monkeypatch.setattr(graph, "HOPS_PER_COMPACTION", 2)
+    monkeypatch.setattr(graph, "materialize", watched)
+    assert rows_of(root_paths(edges)) == [(node, 0, node) for node in range(1, 5)]
+    hops = [plan for plan in plans if "offered" in plan]
+    assert len(hops) == 5
+    for above_the_union, _, below in (plan.partition("Union") for plan in hops):
+        assert "Exchange" not in above_the_union and below.count("hashpartitioning(node#") == 1
