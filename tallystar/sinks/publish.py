@@ -6,15 +6,16 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.calendar import utc_day
+from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.plans.model import Model
 from tallystar.session import run_side_by_side
+from tallystar.sinks.periods import Period
 from tallystar.sinks.targets import RejectedCopyError, Target
 from tallystar.sinks.versions import DAY_COLUMN
-from tallystar.sources.tables import Tables
+from tallystar.sources.tables import MissingTableError, Tables
 
 logger = logging.getLogger(__name__)
 
@@ -103,3 +104,14 @@ def publish(
     if any(outcome.error for outcome in outcomes):
         raise PublishError(outcomes)
     return outcomes
+
+
+def read_published(
+    spark: SparkSession, target: Target, model: Model, window: TimeWindow
+) -> DataFrame:
+    """A model's published rows within a window, from just the stored days that can hold any."""
+    if (copy := target.live(spark, target_table(model))) is None:
+        raise MissingTableError(f"{model.name} has not been published")
+    within = window.holds(model.time)
+    trial = spark.read.schema(copy.schema).parquet().where(within)
+    return copy.read(Period.of(trial, DAY_COLUMN, model.time)).where(within)

@@ -88,7 +88,8 @@ class PublishedTables(Tables):
 
     def filtered(self, name: str, selection: Callable[[Tables], DataFrame]) -> DataFrame:
         """The selection is first planned over no files at all, to learn which days it can touch."""
-        copy = self._copies[name]
+        if (copy := self._copies.get(name)) is None:
+            return selection(self)
         trial = selection(self.replace(**{name: _without_files(self.spark, copy)}))
         period = Period.of(trial, DAY_COLUMN, _definition(copy)["time"])
         return selection(self.replace(**{name: _as_fact(copy.read(period))}))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallystar import MODELS, PLATFORM, Tables, TimeWindow
 from tallystar.models import CORE_MODELS
-from tallystar.sinks.publish import publish
+from tallystar.sinks.publish import publish, read_published
 from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
 from tallystar.sinks.targets import CatalogTarget, FolderTarget
 from tallystar.sources.tables import MissingTableError
@@ -133,6 +133,14 @@ def test_facts_meet_on_every_dimension_that_they_share(spark, sources, layer, me
     assert rows_of(answer) == rows_of(PLATFORM.query(sources, dimensions, measures, where=where))
 
 
+def test_row_level_copies_are_read_by_window_too(spark, sources, tmp_path):
+    model, target = MODELS["job_run_timeline"], FolderTarget(str(tmp_path))
+    publish(sources, [model], target)
+    rows = read_published(spark, target, model, OVERNIGHT).drop("activity_date")
+    assert days_listed(rows) == {"07-23", "07-24"}
+    assert rows_of(rows) == rows_of(model.rows(sources, window=OVERNIGHT))
+
+
 def test_a_question_across_facts_is_pruned_in_each(spark, layer):
     platform, stored = open_platform(spark, layer, ["billing_usage", "node_timeline"])
     measures, one_day = ["usage_records", "node_minutes"], "activity_date = '2026-06-01'"
