@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tallystar import Tables
 from tallystar.llm.ftrl import Ftrl, fit_temperature, softmax
-from tallystar.llm.language import Training, identify_language, train_language_model
+from tallystar.llm.language import (
+    CharacterGrams,
+    Training,
+    identify_language,
+    train_language_model,
+)
 from tallystar.llm.queries import language_predictions
 from tests.comparing import rows_of
 from tests.llm.by_hand import prose
@@ -43,6 +48,28 @@ def test_odd_rows_and_a_rare_language_under_a_small_sample(documents):
     assert all(score == 0 if lang == "und" else 1 / 3 < score <= 1 for _, lang, score in found)
 
 
+def test_idf_and_weights_equal_a_plain_dense_version(documents):
+    grams, ftrl, languages = CharacterGrams(bits=10), Ftrl(), sorted(LETTERS)
+    given = documents(*((n, prose(n, 9, LETTERS[k]), k) for n in range(12) for k in languages))
+    model = train_language_model(given, Training(grams, calibrate_on_one_in=99, shards=1, epochs=1))
+
+    examples = rows_of(given, "xxhash64(0, lang, xxhash64(text))", "text", "lang")
+    counts = np.zeros((len(examples), 1024))
+    for row, (_, text, _) in zip(counts, examples):
+        np.put(row, *grams.count(text))
+    idf = 1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    z, n, weights = np.zeros((3, 1024, len(languages)))
+    for vector, (_, _, language) in zip(vectors, examples):
+        gradient = np.outer(vector, softmax(vector @ weights) - (np.array(languages) == language))
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ftrl.rate * weights
+        n += gradient**2
+        shrunk = np.sign(z) * np.maximum(abs(z) - ftrl.l1, 0)
+        weights = -shrunk / ((ftrl.smoothing + np.sqrt(n)) / ftrl.rate + ftrl.l2)
+    assert model.idf == pytest.approx(idf) and model.weights == pytest.approx(weights, abs=1e-4)
+
+
 def test_without_labels_every_text_is_undetermined(documents):
     model = train_language_model(documents())
     assert rows_of(identify_language(documents((1, "text")), model)) == [(1, "und", 0.0)]

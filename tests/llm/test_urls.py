@@ -74,6 +74,29 @@ def test_a_host_with_most_of_a_long_rule_list_equals_trying_every_rule(frame, pa
     assert rows_of(found, "page_id", "rule", "verdict") == expected
 
 
+def test_verdicts_on_a_random_graph_of_aliases_equal_brute_force(frame, pages, rules):
+    chance = random.Random(8)
+    hosts = chance.choices(["a.test", "bad.test", "good.test"], [30, 4, 1], k=400)
+    urls = [f"http://{host}/{number}" for number, host in enumerate(hosts)]
+    declared = {n: chance.randrange(400) for n in chance.sample(range(300), 110)}
+    logged = [(chance.randrange(400), chance.randrange(400)) for _ in range(70)]
+    group = [{number} for number in range(400)]
+    for one, other in (*declared.items(), *logged):
+        merged = group[one] | group[other]
+        group = [merged if number in merged else own for number, own in enumerate(group)]
+
+    def by_hand(number: int) -> str:
+        ruled = {hosts[number]} - {"a.test"} or {hosts[n] for n in group[number]} - {"a.test"}
+        return "block" if ruled == {"bad.test"} else "allow"
+
+    html = {number: canonical(urls[target]) for number, target in declared.items()}
+    given = pages(*((number, urls[number], html.get(number)) for number in range(300)))
+    redirects = frame("url string, target string", *((urls[a], urls[b]) for a, b in logged))
+    found = filter_urls(given, rules, redirects)
+    assert rows_of(found, "page_id", "verdict") == [(n, by_hand(n)) for n in range(300)]
+    assert found.where("alias_rule IS NOT NULL AND verdict = 'block'").count() > 10
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(frame, pages, rules):
     given = pages(
         (1, "http://a.test/1", canonical("https://HOP.test/x#top")),
