@@ -11,14 +11,17 @@ from datetime import date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.audits.reconcile import reconcile_models
 from tallystar.audits.release import validate_models
 from tallystar.functions.calendar import TimeWindow
 from tallystar.models import MODELS
+from tallystar.models.lineage import STATEMENT
 from tallystar.models.platform import PLATFORM
 from tallystar.plans.edges import walk
 from tallystar.plans.model import Model
 from tallystar.reports.catalog import all_reports
 from tallystar.session import create_session
+from tallystar.sinks.buckets import BucketedFolder
 from tallystar.sinks.layered_table import LayeredTable
 from tallystar.sinks.publish import PublishError, publish, select_models, target_table
 from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
@@ -136,6 +139,23 @@ def _validate(options: argparse.Namespace) -> int:
     return int(not report.where("NOT passed").isEmpty())
 
 
+def _reconcile(options: argparse.Namespace) -> int:
+    models = select_models(MODELS.values(), options.only)
+    report = reconcile_models(_tables(options), models, options.differences, _window(options))
+    _deliver(report.orderBy("passed", "model", "activity_date"), options)
+    return int(not report.where("NOT passed").isEmpty())
+
+
+def _bucket(options: argparse.Namespace) -> int:
+    tables = _tables(options)
+    stored = BucketedFolder.create(tables.spark, options.to_folder, STATEMENT.on, options.buckets)
+    logs = [STATEMENT.table, *(name for name in MODELS if STATEMENT in MODELS[name].edges)]
+    for name in filter(tables.__contains__, logs):
+        stored.append(name, tables[name])
+        print(f"added   {name}")
+    return 0
+
+
 def _stream(options: argparse.Namespace) -> int:
     layout = (options.monthly, options.buckets)
     job = build_job(options.name, _tables(options), options.landing, options.table, *layout)
@@ -165,8 +185,10 @@ def _session() -> SparkSession:
 
 def _tables(options: argparse.Namespace) -> Tables:
     if options.folder:
-        return Tables.from_folder(_session(), options.folder)
-    return Tables.from_catalog(_session(), options.catalog)
+        tables = Tables.from_folder(_session(), options.folder)
+    else:
+        tables = Tables.from_catalog(_session(), options.catalog)
+    return BucketedFolder(_session(), options.bucketed).over(tables) if options.bucketed else tables
 
 
 def _window(options: argparse.Namespace) -> TimeWindow | None:
@@ -186,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--folder", help="folder that holds the source tables as Parquet")
     origin.add_argument("--catalog", help="catalog namespace that holds the source tables")
+    source.add_argument("--bucketed", help="folder of bucketed tables to read in place of those")
     output.add_argument("--output", help="new folder for the whole result; otherwise it is printed")
     output.add_argument("--show", type=int, default=100, help="how many rows to print")
     window.add_argument(
@@ -235,7 +258,15 @@ def _parser() -> argparse.ArgumentParser:
     versions.add_argument("--folder", required=True, help="folder that it was published to")
     versions.add_argument("--roll-back", type=int, metavar="VERSION", help="make it live again")
 
-    command(_validate, "check that joins keep every fact row once", source, only, window, output)
+    checking = (source, only, window, output)
+    command(_validate, "check that joins keep every fact row once", *checking)
+
+    reconcile = command(_reconcile, "list the rows that joins lose or double", *checking)
+    reconcile.add_argument("--differences", required=True, help="new folder for those rows")
+
+    bucket = command(_bucket, "add lineage and statements to tables with common buckets", source)
+    bucket.add_argument("--to-folder", required=True, help="folder of the bucketed tables")
+    bucket.add_argument("--buckets", type=int, required=True, help="how many, if it is new")
 
     stream = command(_stream, "keep a stored table current from landing files", source)
     stream.add_argument("name", choices=STREAM_INPUTS)

@@ -28,7 +28,8 @@ def lineage_metrics_from_buckets(
     """
     tables = open_tables(spark, source)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = BucketedFolder(spark, folder or fresh_folder(spark, "buckets"), STATEMENT.on, buckets)
+    folder = folder or fresh_folder(spark, "buckets")
+    stored = BucketedFolder.create(spark, folder, STATEMENT.on, buckets)
     for name in (COLUMN_LINEAGE.name, STATEMENT.table):
         stored.append(name, tables[name])
     return column_lineage_metrics(spark, stored.over(tables))

@@ -17,33 +17,37 @@ from tallystar.functions.checksums import row_hash
 from tallystar.functions.names import text
 from tallystar.operators.matching import UNMATCHED_SLOTS, can_match, slot_column
 from tallystar.sources.files import Location
-from tallystar.sources.tables import Tables
+from tallystar.sources.tables import MissingTableError, Tables
 
 
 class BucketedFolder:
     """Parquet tables in subfolders of ``folder``, all in the same ``buckets`` of their ``keys``.
 
-    A bucket is joined in one task, so choose about one per gigabyte that the largest table will
-    reach. A folder keeps the keys and buckets that it was made with. Spark knows buckets only
-    through its catalog, so each table is entered in ``namespace`` when a session first opens it.
-    Views that change a key column have to drop the slot column.
+    Spark knows buckets only through its catalog, so each table is entered in ``namespace`` when a
+    session first opens it. Views that change a key column have to drop the slot column.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: Sequence[str],
-        buckets: int,
-        namespace: str = "default",
-    ):
+    def __init__(self, spark: SparkSession, folder: str, namespace: str = "default"):
         self._spark, self._folder, self._namespace = spark, Location(spark, folder), namespace
         if not self._folder.has("_buckets"):
-            (self._folder / "_buckets.new").write(json.dumps([list(keys), buckets]).encode())
-            self._folder.rename("_buckets.new", "_buckets")
+            raise MissingTableError(f"{folder} holds no bucketed tables")
         self.keys, self.buckets = json.loads((self._folder / "_buckets").read())
         self._columns = [*self.keys, slot_column(self.keys)]
 
+    @classmethod
+    def create(
+        cls, spark: SparkSession, folder: str, keys: Sequence[str], buckets: int
+    ) -> BucketedFolder:
+        """Set a folder up, unless it is already: then it keeps its own keys and buckets.
+
+        A bucket is joined in one task, so choose about one per gigabyte that a table will reach.
+        """
+        place = Location(spark, folder)
+        if not place.has("_buckets"):
+            (place / "_buckets.new").write(json.dumps([list(keys), buckets]).encode())
+            place.rename("_buckets.new", "_buckets")
+        return cls(spark, folder)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to the table ``name``, in one shuffle and with one new file per bucket."""
         scattered = f"-1 - pmod({row_hash(rows, rows.columns)}, {UNMATCHED_SLOTS})"

@@ -15,9 +15,9 @@ LINEAGE = ("column_lineage", "table_lineage")
 def folder(spark, awkward_folder, tmp_path_factory) -> str:
     """Both lineage logs and the statements, each delivered in two parts."""
     tables, path = Tables.from_folder(spark, awkward_folder), str(tmp_path_factory.mktemp("logs"))
-    stored = BucketedFolder(spark, path, STATEMENT.on, 5)
-    for name in (*LINEAGE, STATEMENT.table):
-        for side in ("", "NOT"):
+    for side, keys, buckets in (("", STATEMENT.on, 5), ("NOT", ["overruled"], 99)):
+        stored = BucketedFolder.create(spark, path, keys, buckets)
+        for name in (*LINEAGE, STATEMENT.table):
             early = f"({MODELS[name].time} < '2026-06-01') IS {side} TRUE"
             stored.append(name, tables[name].where(early))
     return path
@@ -28,7 +28,7 @@ def bucketed(request, spark, awkward, folder, configure) -> Tables:
     """The folder as its writer knows it, and as a session finds it whose catalog does not."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {request.param}")
-    return BucketedFolder(spark, folder, ["overruled"], 99, request.param).over(awkward)
+    return BucketedFolder(spark, folder, request.param).over(awkward)
 
 
 @pytest.mark.parametrize("name", LINEAGE)
@@ -54,7 +54,7 @@ def test_rows_without_a_key_fill_all_buckets_evenly(spark, tmp_path):
     rows = spark.range(40_000).selectExpr(
         "id", "'w' AS workspace_id", "IF(id % 2 = 0, NULL, string(id)) AS statement_id"
     )
-    stored = BucketedFolder(spark, str(tmp_path), STATEMENT.on, 8)
+    stored = BucketedFolder.create(spark, str(tmp_path), STATEMENT.on, 8)
     stored.append("lineage", rows)
     files = stored.read("lineage").groupBy("_metadata.file_name").count()
     assert rows_of(files, "count(*)", "sum(count)", "max(count) < 5500") == [(8, 40_000, True)]

@@ -74,6 +74,16 @@ def test_versions_are_listed_and_rolled_back(run, tmp_path, capsys):
     assert main(listing) == 2
 
 
+def test_bucketed_logs_are_queried_and_reconciled_like_the_sources(run, tmp_path):
+    assert run(f"bucket --to-folder {tmp_path}/logs --buckets 3")[0] == 0
+    question = "query column_lineage --by query_statement_type --measures lineage_events"
+    assert run(f"{question} --bucketed {tmp_path}/logs") == run(question)
+    assert run(f"{question} --bucketed {tmp_path}/nowhere")[0] == 2
+    options = f"--bucketed {tmp_path}/logs --differences {tmp_path}/differences"
+    code, text = run(f"reconcile --only column_lineage {options}")
+    assert code == 0 and "surplus_rows" in text
+
+
 def test_exit_codes(run, tmp_path):
     assert run("query billing_usage --by colour")[0] == 2
     assert run(f"publish --to-folder {tmp_path} --only nothing")[0] == 2
