@@ -13,13 +13,8 @@ from tallystar.sinks.layered_table import LayeredTable
 from tallystar.sinks.stored_table import StoredTable
 from tallystar.sources.schemas import declared_schema
 
-# Keyed state lives on the executors' disks, and a batch saves only its own changes to it.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(
@@ -36,7 +31,8 @@ class StreamJob:
 
     Progress is kept inside the table's folder, so the two cannot drift apart: a job built again
     for the same path goes on where the last one stopped, and loses or doubles no row. Keyed state
-    is kept there too, in ``buckets`` parts. Their number is fixed by the first start.
+    is kept there too, in ``buckets`` parts. Their number is fixed by the first start. Each start
+    copies it to the executors' disks once, so a job with much of it should be left running.
     """
 
     stream: DataFrame
@@ -50,7 +46,14 @@ class StreamJob:
         spark = self.stream.sparkSession
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", f"{self.table.path}/_progress")
-        state = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.buckets)}
+        # A running job logs its changes and takes snapshots in the background. One that only
+        # catches up may stop before it takes any, and each restart would replay a longer log.
+        logs_changes = not trigger.get("availableNow")
+        state = {
+            f"{_STATE_STORE}.providerClass": _ON_DISK,
+            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": str(logs_changes),
+            "spark.sql.shuffle.partitions": str(self.buckets),
+        }
         # A stream copies the session's settings as it starts.
         with with_settings(spark, state if self.buckets else {}):
             return writer.trigger(**trigger).start()
