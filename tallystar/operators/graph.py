@@ -7,6 +7,7 @@ one ``block``, as bits, that were first ``seen`` at a ``node`` after so many ``h
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from tallystar.session import materialize, with_settings
 
 BLOCK_BITS = 64
 HOPS_PER_COMPACTION = 16
+ROWS_PER_PARTITION = 1 << 23
 
 _PLACE = ["node", "block"]
 # How what a node has ``seen`` adds up, and what is new to it among the ``offered``, or else null.
@@ -82,8 +84,11 @@ def _search(origins: DataFrame, edges: DataFrame, rule: tuple[str, str] = _ALL_B
     visited is stored in the same hash partitions, so a hop shuffles nothing but its own offers.
     """
     together, news = rule
-    degrees = None if fits_broadcast(edges, edges.count()) else _out_degrees(edges)
-    frontier = _in_place(summarize(materialize(origins), _PLACE, seen=together, hops="0"))
+    size = edges.count()
+    degrees = None if fits_broadcast(edges, size) else _out_degrees(edges)
+    origins = materialize(origins)
+    in_place = partial(_in_place, most_rows=origins.count() + size * size)
+    frontier = in_place(summarize(origins, _PLACE, seen=together, hops="0"))
     visited = [frontier]
     for hop in count(1):
         sending = frontier.selectExpr("node AS source", "block", "seen")
@@ -94,19 +99,24 @@ def _search(origins: DataFrame, edges: DataFrame, rule: tuple[str, str] = _ALL_B
         offers = summarize(sent.withColumnRenamed("target", "node"), _PLACE, offered=together)
         known = stack(visited)
         arrivals = summarize(stack([offers, known]), _PLACE, seen=news, hops=str(hop))
-        frontier = _in_place(arrivals.dropna(subset="seen"))
+        frontier = in_place(arrivals.dropna(subset="seen"))
         if frontier.isEmpty():
             return known
         visited.append(frontier)
         if hop % HOPS_PER_COMPACTION == 0:
             recent = stack(visited[-HOPS_PER_COMPACTION:])
             merged = summarize(recent, _PLACE, seen=together, hops="max(hops)")
-            visited[-HOPS_PER_COMPACTION:] = [_in_place(merged)]
+            visited[-HOPS_PER_COMPACTION:] = [in_place(merged)]
 
 
-def _in_place(grouped: DataFrame) -> DataFrame:
-    """Store grouped rows. Spark remembers their partitions only if it may not merge any."""
-    with with_settings(grouped.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+def _in_place(grouped: DataFrame, most_rows: int) -> DataFrame:
+    """Store grouped rows, in no more partitions than a search of ``most_rows`` could fill.
+
+    Spark remembers their partitions only if adaptive execution may not merge any.
+    """
+    spark, setting = grouped.sparkSession, "spark.sql.shuffle.partitions"
+    partitions = min(int(spark.conf.get(setting)), 2 + most_rows // ROWS_PER_PARTITION)
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false", setting: str(partitions)}):
         return materialize(grouped)
 
 
