@@ -64,5 +64,10 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def count_files(frame: DataFrame) -> int:
+    """How many files ``frame`` reads. Their names, which may be millions, stay in the JVM."""
+    return len(frame._jdf.inputFiles())
+
+
 def _row_bytes(frame: DataFrame) -> int:
     return 8 + frame._jdf.schema().defaultSize()

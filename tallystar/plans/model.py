@@ -241,7 +241,8 @@ class Model:
         """The fact with a struct column for each edge that ``expressions`` use."""
         fact = self.fact(tables, window)
         spread_by = self.time if self.time in fact.columns else None
-        return star_join(fact, self.edges, tables, expressions, spread_by, around)
+        options = {"around": around, "measured_on": tables[self.name]}
+        return star_join(fact, self.edges, tables, expressions, spread_by, **options)
 
     def narrowed(self, fact: DataFrame, names: Sequence[str]) -> DataFrame:
         """``fact`` with only the columns that the named columns, details or fields depend on.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import text
-from tallystar.operators.frames import input_bytes, summarize
+from tallystar.operators.frames import count_files, input_bytes, summarize
 
 SAMPLED_FILES = 64
 MOST_PATTERNS = 4096
@@ -54,7 +54,7 @@ def sample_of_files(fact: DataFrame) -> DataFrame:
 
     A frame with few files, or one that is not a plain scan, is its own sample.
     """
-    one_in = len(fact.inputFiles()) // SAMPLED_FILES
+    one_in = count_files(fact) // SAMPLED_FILES
     if one_in < 2:
         return fact
     try:
