@@ -96,9 +96,9 @@ def _report(options: argparse.Namespace) -> int:
 
 def _publish(options: argparse.Namespace) -> int:
     if options.to_folder:
-        target = FolderTarget(options.to_folder, options.since, options.keep)
-    elif options.since:
-        raise ValueError("--since needs --to-folder")
+        target = FolderTarget(options.to_folder, options.since, options.keep, options.changed_only)
+    elif options.since or options.changed_only:
+        raise ValueError("--since and --changed-only need --to-folder")
     else:
         target = CatalogTarget(options.to_catalog, keep=options.keep)
     try:
@@ -250,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--to-folder", help="folder for Parquet tables")
     target.add_argument("--to-catalog", help="existing catalog namespace")
     publisher.add_argument("--since", type=date.fromisoformat, help="keep the days before this")
+    publisher.add_argument("--changed-only", action="store_true", help="keep days with no new row")
     publisher.add_argument("--semantic", action="store_true", help="store all fields, defined")
     publisher.add_argument("--dry-run", action="store_true", help="only list the target tables")
 

@@ -77,9 +77,9 @@ def publish(
     """Write the row-level output of the selected models, and leave all other tables alone.
 
     Rows are stored, not totals, because distinct counts and means cannot be summed later. A model
-    that cannot be read or written has "failed", and one whose new copy does not have its fact's
-    number of rows is "rejected". Either way its table stays as it was, or absent. Every model is
-    tried before ``PublishError`` is raised for those. After a stop it is safe to simply run again.
+    that cannot be read or written has "failed", and one whose new copy does not have just its
+    fact's rows is "rejected". Either way its table stays as it was, or absent. Every model is tried
+    before ``PublishError`` is raised for those. After a stop it is safe to simply run again.
     """
     chosen = select_models(models, only)
     if dry_run:
@@ -88,10 +88,11 @@ def publish(
     def publish_one(model: Model) -> Outcome:
         name = target_table(model)
         try:
-            rows = content(model, tables)
+            rows, fact = content(model, tables), model.fact(tables)
             day = F.expr(model.day if model.date in rows.columns else utc_day(model.time))
-            dated = (frame.withColumn(DAY_COLUMN, day) for frame in (rows, model.fact(tables)))
-            target.release(name, *dated, model.time)
+            dated = (frame.withColumn(DAY_COLUMN, day) for frame in (rows, fact))
+            grain = (key for key in model.grain if key in rows.columns and key in fact.columns)
+            target.release(name, *dated, list(dict.fromkeys([model.time, *grain])))
         except RejectedCopyError as error:
             return Outcome(model.name, name, "rejected", str(error))
         except Exception as error:

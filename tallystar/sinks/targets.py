@@ -1,8 +1,8 @@
 """Places to publish tables to, where a new copy replaces the old only once it is proven whole.
 
-Every target follows one rule: the new copy is written aside, its rows are counted against the
-fact's, and only then does it go live, in one step. Whatever goes wrong before that, readers keep
-the last good copy, and a table that never succeeded does not exist.
+Every target follows one rule: the new copy is written aside, each day's rows are compared with the
+fact's by count and checksum, and only then does it go live, in one step. Whatever goes wrong before
+that, readers keep the last good copy, and a table that never succeeded does not exist.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,8 +26,10 @@ from tallystar.sinks.periods import Period, Span
 from tallystar.sinks.versions import (
     DAY_COLUMN,
     KEPT_VERSIONS,
+    Day,
     Version,
     VersionedTable,
+    days_of,
     within_days,
 )
 from tallystar.sources.tables import MissingTableError
@@ -35,6 +37,7 @@ from tallystar.sources.tables import MissingTableError
 logger = logging.getLogger(__name__)
 
 _LAG_PROPERTY = "days_after_time"
+_MICROSECONDS_PER_DAY = SECONDS_PER_DAY * 10**6
 
 # For each published name, the catalog tables that this run has made and not dropped, oldest first.
 _made_in_this_run: dict[str, list[str]] = defaultdict(list)
@@ -61,7 +64,7 @@ class CatalogCopy:
         if self.lag is None:
             return within_days(self.rows, period.days)
         first, last = (
-            time // (SECONDS_PER_DAY * 10**6) if isinstance(time, int) else time
+            time // _MICROSECONDS_PER_DAY if isinstance(time, int) else time
             for time in (period.times.low, period.times.high)
         )
         by_time = Span(first + self.lag.low, last + self.lag.high)
@@ -72,10 +75,10 @@ class Target(ABC):
     """Where published tables go."""
 
     @abstractmethod
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
-        """Make ``rows`` the table ``name`` if they are as many as ``fact``.
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
+        """Make ``rows`` the table ``name`` if they are those of ``fact``.
 
-        Both have the ``DAY_COLUMN``, and ``time`` is the column that says when a row happened.
+        Both have the ``DAY_COLUMN`` and the ``identity`` columns, of which the first is the time.
         """
 
     @abstractmethod
@@ -98,32 +101,42 @@ class FolderTarget(Target):
     """Versioned Parquet tables in subfolders of ``folder``, at every size with a folder per day.
 
     With ``since``, only the days from then on are read, joined and replaced in a table that is
-    already live, and a replaced day without new rows disappears. The newest ``keep`` versions stay
-    readable. ``approve`` sees each whole new version just before it goes live, and stops it by
-    raising ``RejectedCopyError``.
+    already live, and a replaced day without new rows disappears. ``changed_only`` also leaves the
+    days that still have the same fact rows, with their dimensions as they were published, so late
+    rows of any age cost one narrow scan and the rewriting of their own days.
+
+    The newest ``keep`` versions stay readable. ``approve`` sees each whole new version just before
+    it goes live, and stops it by raising ``RejectedCopyError``.
     """
 
     folder: str
     since: date | None = None
     keep: int = KEPT_VERSIONS
+    changed_only: bool = False
     approve: Callable[[DataFrame], None] | None = None
 
     def table(self, spark: SparkSession, name: str) -> VersionedTable:
         """The table ``name`` with its versions."""
         return VersionedTable(spark, f"{self.folder}/{name}", self.keep)
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
         table = self.table(rows.sparkSession, name)
-        since = self.since if self.since and table.live() else None
-        if since:
-            rows, fact = (frame.where(F.col(DAY_COLUMN) >= since) for frame in (rows, fact))
-
-        def approve(version: Version, new_rows: int) -> None:
-            _check_count(new_rows, fact)
+        live, earlier, unchanged = table.live(), [], []
+        if live and self.since:
+            rows, fact = (frame.where(F.col(DAY_COLUMN) >= self.since) for frame in (rows, fact))
+            replaced = Period(days=Span(low=(self.since - date(1970, 1, 1)).days))
+            earlier = [day for day in live.days if not day.meets(replaced)]
+        expected = days_of(fact, identity)
+        if live and self.changed_only:
+            unchanged = [day for day in expected if day in live.days]
+            rows = _on_days(rows, [day.day for day in expected if day not in live.days])
+
+        def approve(version: Version) -> None:
+            _check_days(version.days, earlier + expected)
             if self.approve:
                 self.approve(version.read())
 
-        table.write(rows, time, since, approve)
+        table.write(rows, identity, earlier + unchanged, approve)
 
     def live(self, spark: SparkSession, name: str) -> Version | None:
         return self.table(spark, name).live()
@@ -141,17 +154,17 @@ class CatalogTarget(Target):
     table_format: str = "parquet"
     keep: int = KEPT_VERSIONS
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
         spark, view = rows.sparkSession, f"{self.namespace}.{name}"
         copy = f"{view}_{unique_name()}"
         try:
             partitioned_writer(rows, DAY_COLUMN).format(self.table_format).saveAsTable(copy)
-            count, lag = _count_and_lag(spark.table(copy), time)
-            _check_count(count, fact)
+            days = days_of(spark.table(copy), identity)
+            _check_days(days, days_of(fact, identity))
         except Exception:
             spark.sql(f"DROP TABLE IF EXISTS {copy}")
             raise
-        properties = f"TBLPROPERTIES ({_LAG_PROPERTY} = '{json.dumps(lag)}')"
+        properties = f"TBLPROPERTIES ({_LAG_PROPERTY} = '{json.dumps(_lag(days))}')"
         spark.sql(f"CREATE OR REPLACE VIEW {view} {properties} AS SELECT * FROM {copy}")
         own = _made_in_this_run[view]
         own.append(copy)
@@ -174,22 +187,32 @@ class CatalogTarget(Target):
 class ViewTarget(Target):
     """Views of the current session, for SQL over the models without storing anything."""
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, time: str) -> None:
-        _check_count(rows.count(), fact)
+    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
+        _check_days(days_of(rows, identity), days_of(fact, identity))
         rows.createOrReplaceTempView(name)
 
     def live(self, spark: SparkSession, name: str) -> CatalogCopy | None:
         return CatalogCopy(spark.table(name)) if spark.catalog.tableExists(name) else None
 
 
-def _count_and_lag(copy: DataFrame, time: str) -> tuple[int, list[int] | None]:
-    """There is no lag to go by if a row has a time but no day, or if none has a time."""
-    lag = f"unix_date({DAY_COLUMN}) - floor(unix_seconds({time}) / {SECONDS_PER_DAY})"
-    figures = ("count(*)", f"count({time}) > count({lag})", f"min({lag})", f"max({lag})")
-    count, undated, *bounds = copy.selectExpr(*figures).first()
-    return count, None if undated or None in bounds else bounds
+def _on_days(rows: DataFrame, days: Sequence[int | None]) -> DataFrame:
+    dates = [F.date_from_unix_date(F.lit(day)) for day in days if day is not None]
+    return rows.where(F.col(DAY_COLUMN).isin(dates) | (F.isnull(DAY_COLUMN) & F.lit(None in days)))
 
 
-def _check_count(found: int, fact: DataFrame) -> None:
-    if found != (expected := fact.count()):
-        raise RejectedCopyError(f"the new copy has {found} rows and its fact has {expected}")
+def _lag(days: Sequence[Day]) -> list[int] | None:
+    """There is no lag to go by if a row has a time but no day, or if none has a time."""
+    timed = [day for day in days if day.first_time is not None]
+    if not timed or any(day.day is None for day in timed):
+        return None
+    lags = [d.day - t // _MICROSECONDS_PER_DAY for d in timed for t in (d.first_time, d.last_time)]
+    return [min(lags), max(lags)]
+
+
+def _check_days(found: Collection[Day], expected: Collection[Day]) -> None:
+    if differing := {day.folder_name for day in set(found) ^ set(expected)}:
+        copied, original = (sum(day.rows for day in days) for days in (found, expected))
+        raise RejectedCopyError(
+            f"the new copy has {copied} rows and its fact has {original}; they differ on "
+            f"{len(differing)} days, first in {min(differing)}"
+        )

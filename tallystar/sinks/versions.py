@@ -1,18 +1,19 @@
 """A published table in versions, each a list of day folders that it may share with the others.
 
 A manifest also records the first and last time in each day's folder. A row's day need not be that
-of its time, and yet a filter on either one opens only the folders that can hold a match.
+of its time, and yet a filter on either one opens only the folders that can hold a match. And it
+records a checksum of each day's row identities, which tells the days that late rows have changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallystar.functions.checksums import checksum, row_hash
 from tallystar.operators.frames import summarize
 from tallystar.sinks.layout import NULL_FOLDER, partitioned_writer
 from tallystar.sinks.manifests import Manifest, ManifestLog
@@ -23,39 +24,44 @@ KEPT_VERSIONS = 2
 
 
 @dataclass(frozen=True)
-class StoredDay:
-    """One folder of a version. Its day and times count from 1970, as those of a ``Period`` do."""
+class Day:
+    """What one day holds. The day and its times count from 1970, as those of a ``Period`` do."""
 
-    folder: str
     day: int | None
+    folder_name: str
     rows: int
+    checksum: str
     first_time: int | None
     last_time: int | None
 
     def meets(self, period: Period) -> bool:
-        """Whether the folder may hold a row of the period."""
+        """Whether the day may hold a row of the period."""
         in_days = period.days.meets(self.day, self.day)
         return in_days and period.times.meets(self.first_time, self.last_time)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One whole state of a table. It reads the same for as long as it is kept."""
+    """One whole state of a table, with the copy that holds each day. It never changes."""
 
     log: ManifestLog
     number: int
     schema: StructType
-    days: list[StoredDay]
+    days: dict[Day, str]
 
     def read(self, period: Period = Period()) -> DataFrame:
         """At least the rows of ``period``. The folders of other days are not even listed."""
         touched = [stored for stored in self.days if stored.meets(period)]
-        rows = self.log.read((stored.folder for stored in touched), self.schema)
+        rows = self.log.read(map(self.folder, touched), self.schema)
         days = [stored.day for stored in touched]
         if period == Period() or not days or None in days:
             return rows
         return within_days(rows, Span(min(days), max(days)))
 
+    def folder(self, day: Day) -> str:
+        """Where a day's rows lie, relative to the table."""
+        return f"{self.days[day]}/{day.folder_name}"
+
 
 class VersionedTable:
     """The table at ``path``, of which the newest ``keep`` versions stay readable."""
@@ -75,23 +81,25 @@ class VersionedTable:
     def write(
         self,
         rows: DataFrame,
-        time: str,
-        since: date | None,
-        approve: Callable[[Version, int], None],
+        identity: Sequence[str],
+        staying: Sequence[Day],
+        approve: Callable[[Version], None],
     ) -> None:
-        """Make ``rows``, with their ``DAY_COLUMN``, the next version.
+        """Make the next version of ``rows``, with their ``DAY_COLUMN``, and the ``staying`` days.
 
-        With ``since``, they are just those of the days from then on. Earlier days and the null day
-        are taken over from the live version without being read or written. ``approve`` gets the
-        version before any reader does, with the number of new rows, and may raise to stop it.
+        Those are taken over from the live version without being read or written. ``approve`` gets
+        the version, as found in its files, before any reader does, and may raise to stop it.
         """
         base, schema = self.log.latest(), rows.schema.toNullable()
-        staying = _days_before(self._version(base), since, schema) if base and since else []
+        live = base and self._version(base)
+        if staying and live.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"the columns of {self.log.path} have changed; publish it whole")
+        days = {day: live.days[day] for day in staying}
         with self.log.new_copy() as copy:
             partitioned_writer(rows, DAY_COLUMN).mode("append").parquet(f"{self.log.path}/{copy}")
-            written = self._days_in(copy, schema, time)
-            version = Version(self.log, base.number + 1 if base else 1, schema, staying + written)
-            approve(version, sum(day.rows for day in written))
+            days |= dict.fromkeys(days_of(self.log.read([copy], schema), identity), copy)
+            version = Version(self.log, base.number + 1 if base else 1, schema, days)
+            approve(version)
             self._commit(copy, base, version)
 
     def roll_back(self, number: int) -> None:
@@ -103,40 +111,35 @@ class VersionedTable:
         with self.log.new_copy() as copy:
             self._commit(copy, manifests[-1], self._version(*wanted))
 
-    def _days_in(self, copy: str, schema: StructType, time: str) -> list[StoredDay]:
-        """Taken from the files, to prove them whole. The calendar bounds the result."""
-        folder = f"concat('{copy}/{DAY_COLUMN}=', nvl(string({DAY_COLUMN}), '{NULL_FOLDER}'))"
-        days = summarize(
-            self.log.read([copy], schema),
-            [DAY_COLUMN],
-            folder=folder,
-            day=f"unix_date({DAY_COLUMN})",
-            rows="count(*)",
-            first_time=f"unix_micros(min({time}))",
-            last_time=f"unix_micros(max({time}))",
-        )
-        return [StoredDay(*day) for day in sorted(days.drop(DAY_COLUMN).collect())]
-
     def _commit(self, copy: str, base: Manifest | None, version: Version) -> None:
-        content = {"schema": version.schema.jsonValue(), "days": list(map(asdict, version.days))}
-        self.log.commit(copy, base, [day.folder for day in version.days], content, self.keep)
+        days = [(asdict(day), holder) for day, holder in version.days.items()]
+        content = {"schema": version.schema.jsonValue(), "days": days}
+        self.log.commit(copy, base, list(map(version.folder, version.days)), content, self.keep)
 
     def _version(self, manifest: Manifest) -> Version:
         schema = StructType.fromJson(manifest.content["schema"])
-        days = [StoredDay(**day) for day in manifest.content["days"]]
+        days = {Day(**day): holder for day, holder in manifest.content["days"]}
         return Version(self.log, manifest.number, schema, days)
 
 
+def days_of(rows: DataFrame, identity: Sequence[str]) -> list[Day]:
+    """The days of rows whose ``identity`` begins with their time. The calendar bounds them."""
+    days = summarize(
+        rows,
+        [DAY_COLUMN],
+        day=f"unix_date({DAY_COLUMN})",
+        folder_name=f"'{DAY_COLUMN}=' || nvl(string({DAY_COLUMN}), '{NULL_FOLDER}')",
+        rows="count(*)",
+        checksum=f"string({checksum(row_hash(rows, identity))})",
+        first_time=f"unix_micros(timestamp(min({identity[0]})))",
+        last_time=f"unix_micros(timestamp(max({identity[0]})))",
+    )
+    return sorted((Day(*day[1:]) for day in days.collect()), key=lambda day: day.folder_name)
+
+
 def within_days(rows: DataFrame, days: Span) -> DataFrame:
     """Filter on the day, which Spark turns into a choice of partitions."""
     for comparison, bound in ((">=", days.low), ("<=", days.high)):
         if isinstance(bound, int):
             rows = rows.where(f"{DAY_COLUMN} {comparison} date_from_unix_date({bound})")
     return rows
-
-
-def _days_before(version: Version, since: date, schema: StructType) -> list[StoredDay]:
-    if version.schema.simpleString() != schema.simpleString():
-        raise ValueError(f"the columns of {version.log.path} have changed; publish it whole")
-    first_replaced = (since - date(1970, 1, 1)).days
-    return [stored for stored in version.days if stored.day is None or stored.day < first_replaced]

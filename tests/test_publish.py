@@ -58,6 +58,19 @@ def test_every_kind_of_failure_keeps_the_last_good_copy(spark, awkward, target):
         assert rows_of(target.read(spark, "audit_metrics")) == good
 
 
+@pytest.mark.parametrize("target", ["folder", "catalog", "views"], indirect=True)
+def test_a_copy_that_lost_one_row_and_doubled_another_is_rejected(spark, awkward, target):
+    model = MODELS["query_history"]
+    (lost,), (doubled,), *_ = rows_of(awkward[model.name], "statement_id")
+
+    def swapped(model, tables):
+        rows = model.rows(tables).where(F.col("statement_id") != lost)
+        return rows.union(rows.where(F.col("statement_id") == doubled))
+
+    report = publishing.release_models(awkward, [model], target, swapped)
+    assert rows_of(report, "status", "row_count") == [("rejected", None)]
+
+
 @pytest.mark.parametrize("name", ["billing_usage", "audit"])
 def test_a_new_session_answers_from_the_published_definitions(spark, awkward, target, name):
     publish(awkward, [MODELS[name]], target, content=semantic_rows)

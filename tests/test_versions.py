@@ -93,6 +93,17 @@ def test_a_refresh_shares_earlier_days_and_only_needed_files_stay(release, table
     assert table.log.leftovers() == []
 
 
+def test_only_the_days_whose_rows_changed_are_written_again(release, table):
+    release("a", None, 1, 2, 3, 4, changed_only=True)
+    release("b", None, None, 1, 2, 2, 4, 5, changed_only=True)
+    expected = [(None, "b"), (None, "b"), (1, "a"), (2, "b"), (2, "b"), (4, "a"), (5, "b")]
+    assert labels(table.live()) == expected
+    files = files_of(table.live())
+    release("c", 1, 1, 4, 5, since=may(4), changed_only=True)
+    assert table.live().number == 3 and files_of(table.live()) == files
+    assert table.log.leftovers() == []
+
+
 def test_what_an_earlier_run_left_is_listed_and_never_removed(release, table):
     release("a", 1, 2)
     earlier = files_of(table.live())
