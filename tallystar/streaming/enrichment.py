@@ -62,6 +62,7 @@ def link_lineage(
     monthly: bool = False,
     buckets: int | None = None,
     horizon: timedelta | None = None,
+    salts: int = 1,
 ) -> StreamJob:
     """Attach its statement to each lineage record, in the batch that brings the later of the two.
 
@@ -72,15 +73,21 @@ def link_lineage(
     By default any margin between the two is bridged, and the state grows with the logs. A
     ``horizon`` lets it forget: a pair is then linked if their times lie within the horizon of each
     other, and neither lands later than that behind the newest rows. Other records stay unmatched.
+
+    Where one statement can have a large share of all lineage, ``salts`` deals its records out over
+    that many keys, for as many copies of each statement. It must not change between starts.
     """
     spark = lineage.sparkSession
     table = linked_lineage_table(spark, path, monthly)
     records = lineage.select(*(n for n in table.columns if n in lineage.columns), "event_time")
-    waiting = records.dropna(subset=_STATEMENT_KEY)
+    salt = f"pmod(hash(record_id), {salts}) AS salt"
+    waiting = records.dropna(subset=_STATEMENT_KEY).selectExpr("*", salt)
     seen = statements.selectExpr(
-        *(f"{name} AS query_{name}" for name in (*_STATEMENT_KEY, *_FROM_STATEMENT)), "start_time"
+        *(f"{name} AS query_{name}" for name in (*_STATEMENT_KEY, *_FROM_STATEMENT)),
+        f"explode(sequence(0, {salts - 1})) AS query_salt",
+        "start_time",
     )
-    conditions = [f"{name} = query_{name}" for name in _STATEMENT_KEY]
+    conditions = [f"{name} = query_{name}" for name in (*_STATEMENT_KEY, "salt")]
     if horizon:
         delay = f"{horizon.total_seconds():.0f} seconds"
         waiting = waiting.withWatermark("event_time", delay)

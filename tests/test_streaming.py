@@ -229,6 +229,22 @@ def test_a_thousand_keys_cost_the_same_against_ten_times_the_history(
     assert cost(100_000) == pytest.approx(cost(10_000), rel=0.15)
 
 
+def test_salts_spread_the_lineage_of_one_statement_over_the_state(spark, tmp_path):
+    statement = made_up_log(spark, "query_history", range(1), month=5)
+    records = made_up_log(spark, "column_lineage", range(6000), month=5)
+    land(records.withColumn("statement_id", F.md5(F.lit("0"))), tmp_path / "column_lineage")
+    land(statement, tmp_path / "query_history")
+    logs = (read_stream(spark, n, f"{tmp_path}/{n}") for n in ("column_lineage", "query_history"))
+    job, shares = link_lineage(*logs, f"{tmp_path}/stored", buckets=3, salts=32), []
+
+    def count_by_task(batch, batch_id: int) -> None:
+        tasks = batch.where("matched").groupBy(F.spark_partition_id()).count()
+        shares.extend(rows for (rows,) in rows_of(tasks, "count"))
+
+    replace(job, apply=count_by_task).catch_up()
+    assert sum(shares) == 6000 and max(shares) < 3000
+
+
 def test_a_horizon_lets_the_state_forget_and_still_stores_every_record(spark, tmp_path):
     logs = ("column_lineage", "query_history")
     for log in logs:
