@@ -6,9 +6,13 @@ import pytest
 from pyspark import TaskContext
 
 from corpus_pipeline import run
+from tallystar.llm.collocations import PhraseRules, mine_collocations
+from tallystar.llm.merkle import Manifest, TreeShape
 from tallystar.llm.records import read_records, write_records
 from tests.comparing import rows_of
 from tests.llm.by_hand import prose
+from tests.llm.test_collocations import collocations_by_hand, odd_corpus
+from tests.llm.test_merkle import FIELDS, leaf_by_hand, manifest_by_hand
 
 
 @pytest.fixture
@@ -69,6 +73,21 @@ def test_lost_shuffle_output_is_made_again(spark, sample_folder, sequences, lost
     assert sum(lost_shuffles) > len(lost_shuffles)
 
 
+def test_phrases_are_counted_once_through_both_losses(documents, lose_tasks, lost_shuffles):
+    lose_tasks()
+    rows, rules = odd_corpus(), PhraseRules(3, 5)
+    assert rows_of(mine_collocations(documents(*rows), rules)) == collocations_by_hand(rows, rules)
+    assert sum(lost_shuffles)
+
+
+def test_a_manifest_keeps_its_order_through_lost_shuffles(documents, lost_shuffles):
+    rows = [(n % 40, prose(n % 60, 3), ("en", None)[n % 2], "web") for n in range(150)]
+    proofs = Manifest.of(documents(*rows), TreeShape(FIELDS, levels_per_band=4)).proofs()
+    expected = manifest_by_hand([(row[2], row[0], leaf_by_hand(row)) for row in rows])
+    assert rows_of(proofs, "doc_id", "leaf", "subroot", "root", "proof") == expected
+    assert sum(lost_shuffles)
+
+
 def test_half_written_record_files_never_show(spark, documents, vocabulary, lose_tasks, tmp_path):
     given = documents(*((n, prose(n, 12)) for n in range(4000)))
 
