@@ -81,11 +81,9 @@ def mine_collocations(documents: DataFrame, rules: PhraseRules = PhraseRules())
     words = map_partitions(texts, _word_runs, f"{_RUN_SCHEMA}, word array<binary>")
     runs = materialize(words.withColumn("run", F.monotonically_increasing_id()))
     totals = materialize(summarize(runs, ["lang"], n="sum(size)"))
-    (most,) = totals.agg(F.max("n")).first()
-    buckets = max(math.ceil((most or 1) / WORDS_PER_BUCKET), BUCKETS_PER_TASK * _partitions(runs))
 
     levels = []
-    for frequent in _frequent_phrases(runs, rules, buckets):
+    for frequent in _frequent_phrases(runs, rules, _buckets(totals)):
         levels.append(materialize(_spelled_out(frequent, levels[-1] if levels else None)))
     scored = (_scored(*pair, rules) for pair in zip_longest(levels[1:], levels[2:]))
     counted = salted_join(materialize(stack(scored)), totals, "lang", "phrase")
@@ -112,7 +110,16 @@ def _partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _frequent_phrases(runs: DataFrame, rules: PhraseRules, buckets: int) -> Iterator[DataFrame]:
+def _buckets(totals: DataFrame) -> dict[str, int]:
+    """How many buckets of about equal size each language needs, if that is more than one."""
+    (words,) = totals.selectExpr("nvl(sum(n), 0)").first()
+    size = min(WORDS_PER_BUCKET, 1 + words // (BUCKETS_PER_TASK * _partitions(totals)))
+    return dict(totals.where(f"n > {size}").selectExpr("lang", f"ceil(n / {size})").collect())
+
+
+def _frequent_phrases(
+    runs: DataFrame, rules: PhraseRules, buckets: dict[str, int]
+) -> Iterator[DataFrame]:
     """For each length from 1, the frequent phrases: ``lang``, their keys, ``id`` and ``count``."""
     for length in range(1, rules.most_words + 1):
         keys = {"word": "binary"} if length == 1 else {"first": "long", "second": "long"}
@@ -147,12 +154,12 @@ def _candidates(row: pa.Table | pa.RecordBatch) -> Run:
     return Run.unpacked(row, "word") if is_of_words else Run.unpacked(row, "id").extended()
 
 
-def _tally(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(buckets: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A run's groups with their keys and counts, in one row for each bucket that they fall into."""
     for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-        run = _candidates(row)
+        run, count = _candidates(row), buckets.get(row["lang"][0].as_py(), 1)
         hashes = hash_pandas_object(run.keys.to_pandas(), index=False, categorize=False)
-        bucket = (hashes.to_numpy() % buckets).astype(np.min_scalar_type(buckets))
+        bucket = (hashes.to_numpy() % count).astype(np.min_scalar_type(count))
         order = np.argsort(bucket, kind="stable").astype(np.int32)
         used, lengths = np.unique(bucket, return_counts=True)
         tallies = run.keys.append_column("count", pa.array(np.bincount(run.groups))).take(order)
