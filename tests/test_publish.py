@@ -12,7 +12,6 @@ from tallystar.reports import billing, compute, lineage, publishing, runs, state
 from tallystar.sinks.publish import Outcome, PublishError, publish
 from tallystar.sinks.semantic import open_published, semantic_rows
 from tallystar.sinks.targets import CatalogTarget, FolderTarget, ViewTarget
-from tallystar.sources.files import Location
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 JULY = date(2026, 7, 1)
