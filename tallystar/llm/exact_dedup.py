@@ -3,7 +3,8 @@
 Each text has a 64-bit digest, its key. A shard holds a cuckoo filter and the stored keys from which
 the filter is rebuilt when it overflows. A key that misses is new, and its text is compared with no
 other. Hits are verified against the content in the key's bucket, so neither a false hit nor two
-texts with one key can ever merge different documents.
+texts with one key can ever merge different documents. Rows probe filters of the repeated keys while
+they are scanned (see ``sieve``), so only the hits have their text shuffled.
 
 Documents have ``doc_id`` and ``text``.
 
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.cuckoo import CuckooFilter
+from tallystar.llm.sieve import may_be_among
 from tallystar.llm.text import row_digest, text_or_empty
 from tallystar.llm.workers import map_cogroups, map_partitions
 from tallystar.operators.frames import literal_rows, no_rows
@@ -94,7 +96,8 @@ class DigestIndex:
 
     def copies(self) -> DataFrame:
         """Per live document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
-        groups = materialize(_verified_groups(self._on_repeated_keys(self.content, "left_semi")))
+        hits = self.content.where(self._may_repeat())
+        groups = materialize(_verified_groups(hits).where("group_size > 1"))
         hashed = self.content.select("doc_id", _sha256())
         counts = groups.withColumnRenamed("group_size", "count")
         joined = salted_join(hashed, groups, "text_sha256", "doc_id", counts=counts)
@@ -123,13 +126,9 @@ class DigestIndex:
         """Of the live documents, given with all their columns, the row of each text that stays."""
         rows = self._keyed(documents, F.struct("*").alias("row"))
         rank = F.struct("row.doc_id", row_digest(F.col("row")))
-        winners = (
-            self._on_repeated_keys(rows, "left_semi", "row")
-            .groupBy(text_or_empty("row.text"))
-            .agg(F.max_by("row", rank).alias("row"))
-        )
-        unique = self._on_repeated_keys(rows, "left_anti", "row")
-        return unique.select("row").union(winners.select("row")).select("row.*")
+        hit = self._may_repeat()
+        winners = rows.where(hit).groupBy("key", "text").agg(F.max_by("row", rank).alias("row"))
+        return rows.where(~hit).select("row").union(winners.select("row")).select("row.*")
 
     def _keyed(self, documents: DataFrame, *carried: Column) -> DataFrame:
         text = text_or_empty()
@@ -146,11 +145,9 @@ class DigestIndex:
         tallies = self._tallied(keyed)
         return materialize(map_cogroups(tallies, self.state, "shard", update, _STATE_SCHEMA))
 
-    def _on_repeated_keys(self, keyed: DataFrame, how: str, payload: str = "text") -> DataFrame:
-        entries = self.state.select(F.inline(F.arrays_zip("keys", "copies"))).toDF("key", "count")
-        repeated = entries.where("count > 1")
-        rows = keyed.select("doc_id", "key", payload)
-        return salted_join(rows, repeated.select("key"), "key", "doc_id", how, counts=repeated)
+    def _may_repeat(self) -> Column:
+        entries = self.state.select(F.inline(F.arrays_zip("keys", "copies")))
+        return may_be_among(F.col("key"), entries.where("copies > 1").select("keys"))
 
 
 def find_exact_copies(documents: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def map_values(texts: Column, function: Callable[[pa.Array], pa.Array], data_typ
     return F.arrow_udf(in_slices, data_type)(texts)
 
 
+def map_columns(function: Callable[..., pa.Array], data_type: str, *columns: Column) -> Column:
+    """Apply ``function`` to arrays of some columns. The rest of each row stays in the JVM."""
+    _ship_package(SparkSession.active())
+    return F.arrow_udf(lambda *arrays: function(*arrays), data_type)(*columns)
+
+
 def map_groups(
     frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -89,5 +89,17 @@ def test_one_whole_row_of_each_text_stays(documents):
     assert [row[0] for row in rows_of(kept, "doc_id")] == [None, 2, 3, 4, 6, 8, 9, 10, 10, 1099]
 
 
+def test_only_hits_reach_the_comparison_of_texts(documents, monkeypatch):
+    compared, verify = [], exact_dedup._verified_groups
+
+    def recorded(hits):
+        compared.extend(doc_id for (doc_id,) in rows_of(hits, "doc_id"))
+        return verify(hits)
+
+    monkeypatch.setattr(exact_dedup, "_verified_groups", recorded)
+    find_exact_copies(documents(*((n, f"text {n % 2000}") for n in range(2020))))
+    assert {*range(20), *range(2000, 2020)} <= set(compared) and len(compared) < 45
+
+
 def test_no_documents_give_no_rows(documents):
     assert not rows_of(find_exact_copies(documents())) + rows_of(drop_exact_copies(documents()))
