@@ -280,6 +280,6 @@ def _parser() -> argparse.ArgumentParser:
     table = command(_table, "read or compact the table that a stream keeps", output)
     table.add_argument("name", choices=STREAM_TABLES)
     table.add_argument("--table", required=True, help="folder of the stored table")
-    table.add_argument("--compact", action="store_true", help="merge its layers, between runs")
+    table.add_argument("--compact", action="store_true", help="merge its layers, even while it runs")
     table.add_argument("--monthly", action="store_true", help="partition it by month then")
     return parser

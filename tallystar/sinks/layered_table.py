@@ -5,13 +5,17 @@ the history is, and wherever in it the batch's keys lie. Layers are compacted li
 counter: once the newer ones together outweigh an older one, they all become one. A row is thus
 rewritten about once for each doubling of the table, and there are about as many layers. Every
 change goes live through a manifest (see ``manifests``), so readers never see half of one.
+
+Several jobs may append and compact at once, such as a stream, a backfill and a nightly compaction.
+One that is overtaken keeps the files it wrote, and only makes a new manifest on top of the winner's.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from tallystar.operators.frames import no_rows, stack
 from tallystar.operators.history import greatest_rows
 from tallystar.operators.joins import Transform
 from tallystar.sinks.layout import Layout
-from tallystar.sinks.manifests import Manifest, ManifestLog
+from tallystar.sinks.manifests import Manifest, ManifestLog, OvertakenError
 
 # Fewer layers than this are not worth a compaction.
 FEWEST_MERGED = 4
@@ -35,6 +39,37 @@ class Layer:
     bytes: int
 
 
+@dataclass(frozen=True)
+class _Stack:
+    """What a manifest says: the layers, oldest first, and the last batch of each writer."""
+
+    layers: list[Layer]
+    batches: dict[str, int | str]
+
+    @classmethod
+    def of(cls, manifest: Manifest | None) -> _Stack:
+        content = manifest.content if manifest else {"layers": [], "batches": {}}
+        return cls([Layer(**layer) for layer in content["layers"]], content["batches"])
+
+    def has(self, writer: str, batch: int | str | None) -> bool:
+        return batch is not None and self.batches.get(writer) == batch
+
+    def topped(self, layer: Layer, writer: str, batch: int | str | None) -> _Stack | None:
+        """With one more layer, or None if its batch is in already."""
+        if self.has(writer, batch):
+            return None
+        noted = {} if batch is None else {writer: batch}
+        return _Stack([*self.layers, layer], self.batches | noted)
+
+    def compacted(self, layer: Layer, merged: list[Layer]) -> _Stack | None:
+        """With one layer in place of the ``merged``, or None if any of those has gone."""
+        if not set(merged) <= set(self.layers):
+            return None
+        start = self.layers.index(merged[0])
+        below, above = self.layers[:start], self.layers[start + len(merged) :]
+        return replace(self, layers=[*below, layer, *above])
+
+
 @dataclass(frozen=True)
 class LayeredTable:
     """The rows of ``schema`` in the folder ``path``, merged by ``keys``. Null is a key too.
@@ -43,6 +78,7 @@ class LayeredTable:
     ``fold`` may instead turn any rows of some keys into the rows to keep for them. It has to give
     the same result however those rows were grouped into layers, as a sum does. A compaction of the
     whole table files it by ``layout``. A frame from ``read`` stays good for ``keep`` changes.
+    Without ``compacts_itself`` no append waits for a compaction, and another job calls ``tidy``.
     """
 
     spark: SparkSession
@@ -52,6 +88,7 @@ class LayeredTable:
     layout: Layout | None = None
     fold: Transform | None = None
     keep: int = 8
+    compacts_itself: bool = True
 
     @cached_property
     def columns(self) -> list[str]:
@@ -65,31 +102,38 @@ class LayeredTable:
 
     def layers(self) -> list[Layer]:
         """The live layers, oldest first."""
-        return _layers_of(self.log.latest())
+        return _Stack.of(self.log.latest()).layers
 
     def read(self) -> DataFrame:
         """All current rows; none before the first write."""
         return self._merged(self.layers())
 
-    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | str | None = None, writer: str = "") -> None:
         """Add a layer. Columns that ``rows`` lack are null.
 
         A ``batch`` that is offered again straight away, as a restarted stream does, is left out, so
-        ``fold`` may add rows up.
+        ``fold`` may add rows up. Jobs that number their batches apart each need a ``writer`` name.
         """
-        base = self.log.latest()
-        if batch is None or base is None or base.content["batch"] != batch:
+        if not _Stack.of(self.log.latest()).has(writer, batch):
             complete = stack([no_rows(self.spark, self.schema), rows]).select(*self.columns)
-            self._commit(base, _layers_of(base), self._settled([complete]), batch)
+            topped = partial(_Stack.topped, writer=writer, batch=batch)
+            self._commit(self._settled([complete]), topped)
+        if self.compacts_itself:
+            self.tidy()
+
+    def tidy(self) -> None:
+        """Compact from the oldest layer that the newer ones together outweigh, if there is one."""
         if (start := _first_outweighed(self.layers())) is not None:
             self.compact(start)
 
     def compact(self, start: int = 0) -> None:
-        """Merge the layers from ``start`` on into one. With one layer, reading is a plain scan."""
-        base = self.log.latest()
-        if layers := _layers_of(base):
-            merged, layout = self._merged(layers[start:]), None if start else self.layout
-            self._commit(base, layers[:start], merged, base.content["batch"], layout)
+        """Merge the layers from ``start`` on into one. With one layer, reading is a plain scan.
+
+        Layers that arrive meanwhile stay on top. Of two compactions of a layer, the first counts.
+        """
+        if merged := self.layers()[start:]:
+            compacted = partial(_Stack.compacted, merged=merged)
+            self._commit(self._merged(merged), compacted, None if start else self.layout)
 
     @cached_property
     def _struct(self) -> StructType:
@@ -97,19 +141,20 @@ class LayeredTable:
 
     def _commit(
         self,
-        base: Manifest | None,
-        below: list[Layer],
         rows: DataFrame,
-        batch: int | str | None,
+        place: Callable[[_Stack, Layer], _Stack | None],
         layout: Layout | None = None,
     ) -> None:
+        """Write a layer once, then offer it until it is live or no longer wanted."""
         typed = rows.to(self._struct)
         writer = layout.writer(typed) if layout else typed.write
         with self.log.new_copy() as copy:
             writer.mode("append").parquet(f"{self.path}/{copy}")
-            layers = [*below, Layer(copy, (self.log.root / copy).files_and_bytes()[1])]
-            content = {"layers": list(map(asdict, layers)), "batch": batch}
-            self.log.commit(copy, base, [layer.folder for layer in layers], content, self.keep)
+            layer = Layer(copy, (self.log.root / copy).files_and_bytes()[1])
+            while placed := place(_Stack.of(base := self.log.latest()), layer):
+                folders = [live.folder for live in placed.layers]
+                with suppress(OvertakenError):
+                    return self.log.commit(copy, base, folders, asdict(placed), self.keep)
 
     def _merged(self, layers: Sequence[Layer]) -> DataFrame:
         """The oldest layer is the largest, so only those of its rows are regrouped that must be."""
@@ -130,10 +175,6 @@ class LayeredTable:
         return greatest_rows(numbered, self.keys, first_by=["_layer"]).drop("_layer")
 
 
-def _layers_of(manifest: Manifest | None) -> list[Layer]:
-    return [Layer(**layer) for layer in manifest.content["layers"]] if manifest else []
-
-
 def _first_outweighed(layers: Sequence[Layer]) -> int | None:
     sizes = [layer.bytes for layer in layers]
     starts = range(len(sizes) - FEWEST_MERGED + 1)

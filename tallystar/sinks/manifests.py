@@ -1,8 +1,9 @@
 """A table as unchanging folders of Parquet, and numbered manifests that say which of them count.
 
-New data is written to a new folder that nobody reads. It goes live when one small manifest is moved
-into place, so a reader sees the table wholly before or wholly after a change, wherever that fails.
-A table has one writer at a time: one that finds itself overtaken gives up.
+New data is written to a new folder that nobody reads. It goes live when one small manifest is put
+in place, so a reader sees the table wholly before or wholly after a change, wherever that fails.
+Of writers that want the same version number one gets it, and the others learn that they were
+overtaken (see ``Location.claim``). Object stores cannot promise that, so give them one writer.
 
 What no kept version needs any more is removed if this run wrote it. Nothing else is ever removed:
 ``leftovers`` lists what earlier runs left, for whoever looks after the storage.
@@ -99,10 +100,12 @@ class ManifestLog:
         manifest = Manifest(number, max(oldest_kept, number - keep + 1), folders, content)
         draft, name = self.root / f"{copy}/_manifest", _manifest_name(number)
         draft.write(json.dumps(asdict(manifest)).encode())
-        if self._last_number() != number - 1:
+        if self._last_number() != number - 1 or not draft.claim(self.root / name):
             raise OvertakenError(f"{self.path} has got version {number} from another writer")
-        draft.move_to(self.root / name)
         self._own()[name] = self.root / name
+        # A number is free again once it has expired, so a writer that stalled can win it too late.
+        if self._last_number() > number and self.latest().oldest_kept > number:
+            raise RuntimeError(f"version {number} of {self.path} may never have been live")
 
     def leftovers(self) -> list[str]:
         """The addresses of all that no kept version needs, a write in progress included."""
@@ -112,12 +115,13 @@ class ManifestLog:
         return sorted((self.root / part).uri() for part in spare)
 
     def _remove_expired(self) -> None:
-        needed, own = self._needed(), self._own()
-        for entry, location in list(own.items()):
+        # In this order, what another thread commits meanwhile is never taken for expired.
+        own, needed = self._own().copy(), self._needed()
+        for entry, location in own.items():
             for part in self._spare_parts(entry, needed):
                 if part == entry:
                     location.remove()
-                    del own[entry]
+                    self._own().pop(entry, None)
                 else:
                     (location / part.rpartition("/")[2]).remove()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from contextlib import suppress
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -86,5 +88,25 @@ class Location:
         if other.exists() or not self._files.rename(self._path, other._path):
             raise OSError(f"could not move {self.uri()} to {other.uri()}")
 
+    def claim(self, other: Location) -> bool:
+        """Make this file appear whole at ``other`` unless that is taken, and say whether it did.
+
+        Of several claims at once, one wins wherever a rename refuses a used name, as on HDFS. A
+        local rename would overwrite it, so a hard link stands in where the disk has those.
+        """
+        ends = [self._files.makeQualified(place._path).toUri() for place in (self, other)]
+        if ends[0].getScheme() == "file":
+            self._files.mkdirs(other._path.getParent())
+            with suppress(OSError):
+                os.link(*(end.getPath() for end in ends))
+                return True
+        try:
+            self.move_to(other)
+        except OSError:
+            if self.exists() and other.exists():
+                return False
+            raise
+        return True
+
     def _matching(self, pattern: str):
         return self._files.globStatus(self._path_type(self._path, pattern)) or ()

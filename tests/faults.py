@@ -11,7 +11,7 @@ from tallystar.sinks.publish import PublishError
 from tallystar.sources.files import Location
 
 READS = [(Location, name) for name in ("exists", "has", "names", "read", "files_and_bytes")]
-CHANGES = [(Location, name) for name in ("make_folder", "write", "move_to", "remove")]
+CHANGES = [(Location, name) for name in ("make_folder", "write", "move_to", "claim", "remove")]
 CHANGES.append((DataFrameWriter, "parquet"))
 
 
