@@ -8,6 +8,27 @@ from dataclasses import dataclass
 import numpy as np
 
 TEMPERATURES = np.geomspace(0.02, 20, 121)
+# Losses are whole numbers of this unit, so that their sum is the same in any order.
+LOSS_UNIT = 1e-6
+
+
+@dataclass(frozen=True)
+class SparseCells:
+    """Matrices of one ``shape`` that are 0 but for the same ``cells``, numbered row by row.
+
+    The last axis of ``values`` goes with the cells, and any before it with the matrices.
+    """
+
+    shape: tuple[int, int]
+    cells: np.ndarray
+    values: np.ndarray
+
+    def dense(self) -> np.ndarray:
+        """The matrices written out."""
+        stacked = self.values.shape[:-1]
+        flat = np.zeros((*stacked, self.shape[0] * self.shape[1]), np.float32)
+        flat[..., self.cells] = self.values
+        return flat.reshape(*stacked, *self.shape)
 
 
 @dataclass(frozen=True)
@@ -51,15 +72,22 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=-1, keepdims=True)
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least log loss on examples that training did not see.
+def temperature_losses(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The log loss of these examples at each of the ``TEMPERATURES``, in ``LOSS_UNIT``."""
 
-    A weak prior around 1 keeps a sample without a single error from asking for infinite
-    confidence, and decides where there is no sample at all.
-    """
-
-    def loss(temperature: float) -> float:
+    def loss(temperature: float) -> int:
         right = softmax(logits / temperature)[np.arange(len(labels)), labels]
-        return np.log(temperature) ** 2 / 2 - np.log(right + 1e-300).sum()
+        return np.rint(-np.log(right + 1e-300) / LOSS_UNIT).astype(np.int64).sum()
+
+    return np.array(list(map(loss, TEMPERATURES)))
+
 
-    return float(min(TEMPERATURES, key=loss)) if len(labels) else 1.0
+def best_temperature(losses: np.ndarray) -> float:
+    """The divisor of the logits with the least loss on examples that training did not see.
+
+    A weak prior around 1 keeps a sample without a single error from asking for infinite
+    confidence, and decides where there are no losses at all.
+    """
+    if not len(losses):
+        return 1.0
+    return float(TEMPERATURES[np.argmin(np.log(TEMPERATURES) ** 2 / 2 + losses * LOSS_UNIT)])

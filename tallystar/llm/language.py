@@ -4,6 +4,10 @@ Document frequencies are counted over all labelled documents. The weights are fi
 sample of them: in each epoch Spark runs follow-the-regularised-leader on several shards and
 averages their steps. A part of the sample is kept out of that and calibrates the temperature.
 
+Only weights that the lasso penalty has let go of 0 are shuffled, collected and broadcast. The sums
+of the others start afresh in each epoch. A task writes the matrices out for its own use, which
+takes eight bytes per feature and language at most, or 256 MiB at the default bounds.
+
 Training reads ``text`` and ``lang``, and prediction ``doc_id`` and ``text``.
 
 - Rows with a null ``lang`` or without a letter teach nothing. Repeated rows are sampled once.
@@ -15,9 +19,11 @@ Training reads ``text`` and ``lang``, and prediction ``doc_id`` and ``text``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +31,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.ftrl import Ftrl, fit_temperature, softmax
+from tallystar.llm.ftrl import Ftrl, SparseCells, best_temperature, softmax, temperature_losses
 from tallystar.llm.text import text_or_empty
 from tallystar.llm.workers import map_groups, map_partitions, map_texts, text_slices
 from tallystar.session import materialize
@@ -55,7 +61,8 @@ class CharacterGrams:
 class Training:
     """How to fit. ``sample_per_language`` bounds the different texts that weights are fitted on.
 
-    ``most_languages`` bounds the size of the model, and more labels than that are an error.
+    ``most_languages`` bounds the size of the model, and more labels than that are an error. There
+    are at least ``shards`` shards, and more where each would get over ``examples_per_shard``.
     """
 
     grams: CharacterGrams = CharacterGrams()
@@ -65,18 +72,24 @@ class Training:
     calibrate_on_one_in: int = 5
     shards: int = 4
     epochs: int = 3
+    examples_per_shard: int = 20_000
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. Its size is set by the hash bits and the languages, not by the corpus."""
+    """A fitted model. Its size is bounded by the hash bits and the languages, not by the corpus."""
 
     languages: tuple[str, ...]
     grams: CharacterGrams
     idf: np.ndarray
-    weights: np.ndarray
+    sparse_weights: SparseCells
     temperature: float = 1.0
 
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """A row per feature and a column per language, written out where it is first used."""
+        return self.sparse_weights.dense()
+
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Features and their values: logarithmic term frequency times IDF, at unit length."""
         features, counts = self.grams.count(text)
@@ -98,12 +111,13 @@ def train_language_model(documents: DataFrame, training: Training = Training())
         raise ValueError(f"there are more than {training.most_languages} different labels")
     languages = tuple(sorted(lang for lang, _, _ in tallies))
     idf = _idf(labelled, sum(rows for _, rows, _ in tallies), training.grams)
-    model = LanguageModel(languages, training.grams, idf, np.zeros((len(idf), len(languages)), "f"))
+    zeros = SparseCells((len(idf), len(languages)), np.zeros(0, np.int64), np.zeros(0, np.float32))
+    model = LanguageModel(languages, training.grams, idf, zeros)
     if not languages:
         return model
     sample = _sample(labelled, {lang: texts for lang, _, texts in tallies}, training)
     calibrates = F.col("rank") % training.calibrate_on_one_in == 0
-    model = replace(model, weights=_fit(sample.where(~calibrates), model, training))
+    model = replace(model, sparse_weights=_fit(sample.where(~calibrates), model, training))
     return replace(model, temperature=_calibrate(sample.where(calibrates), model))
 
 
@@ -112,7 +126,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     texts = documents.select(
         F.col("doc_id").cast("long"), F.when(_has_letter(), text_or_empty()).alias("text")
     )
-    predict = partial(_predict, _shared(documents, model))
+    # A copy leaves behind the dense weights, in case the caller has looked at them.
+    predict = partial(_predict, documents.sparkSession.sparkContext.broadcast(replace(model)))
     return map_texts(texts, predict, "doc_id long, lang_pred string, score double")
 
 
@@ -120,8 +135,13 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _shared[Value](frame: DataFrame, value: Value) -> Broadcast[Value]:
-    return frame.sparkSession.sparkContext.broadcast(value)
+@contextmanager
+def _shared[Value](frame: DataFrame, value: Value) -> Iterator[Broadcast[Value]]:
+    shared = frame.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
 
 
 def _idf(labelled: DataFrame, documents: int, grams: CharacterGrams) -> np.ndarray:
@@ -148,24 +168,35 @@ def _sample(labelled: DataFrame, texts: dict[str, int], training: Training) -> D
     )
 
 
-def _fit(examples: DataFrame, model: LanguageModel, training: Training) -> np.ndarray:
-    state = np.zeros((2, *model.weights.shape), np.float32)
+def _fit(examples: DataFrame, model: LanguageModel, training: Training) -> SparseCells:
+    shards = max(training.shards, math.ceil(examples.count() / training.examples_per_shard))
+    state = replace(model.sparse_weights, values=np.zeros((2, 0), np.float32))
     for epoch in range(training.epochs):
         order = F.xxhash64(F.lit(epoch), "lang", "lot")
-        shard = F.pmod(order, F.lit(training.shards))
-        dealt = examples.withColumns({"order": order, "shard": shard})
-        learn = partial(_learn_shard, training.optimizer, _shared(examples, (model, state)))
-        steps = map_groups(dealt, ["shard"], learn, "cell long, step float")
-        totals = steps.groupBy("cell").sum("step").toArrow()
-        state.flat[totals[0].to_numpy()] += totals[1].to_numpy() / training.shards
-    return training.optimizer.weights(*state)
+        dealt = examples.withColumns({"order": order, "shard": F.pmod(order, F.lit(shards))})
+        with _shared(examples, (model, state)) as shared:
+            learn = partial(_learn_shard, training.optimizer, shared)
+            steps = map_groups(dealt, ["shard"], learn, "cell long, pull float, squares float")
+            means = ((F.sum(name) / shards).cast("float") for name in ("pull", "squares"))
+            state = _stepped(state, steps.groupBy("cell").agg(*means).toArrow())
+    weights = training.optimizer.weights(*state.values)
+    return replace(state, cells=state.cells[weights != 0], values=weights[weights != 0])
+
+
+def _stepped(state: SparseCells, steps: pa.Table) -> SparseCells:
+    moved, *changes = (column.to_numpy() for column in steps.columns)
+    cells = np.union1d(state.cells, moved)
+    values = np.zeros((2, len(cells)), np.float32)
+    values[:, np.searchsorted(cells, state.cells)] = state.values
+    values[:, np.searchsorted(cells, moved)] += changes
+    return replace(state, cells=cells, values=values)
 
 
 def _calibrate(examples: DataFrame, model: LanguageModel) -> float:
-    score = partial(_score, _shared(examples, model))
-    scored = sorted(map_texts(examples, score, "lang string, logits array<double>").collect())
-    labels = np.array([model.languages.index(lang) for lang, _ in scored], int)
-    return fit_temperature(np.array([logits for _, logits in scored]), labels)
+    with _shared(examples, model) as shared:
+        losses = map_texts(examples, partial(_losses, shared), "place long, loss long")
+        totals = sorted(losses.groupBy("place").sum("loss").collect())
+    return best_temperature(np.array([loss for _, loss in totals]))
 
 
 def _count_documents(
@@ -180,20 +211,28 @@ def _count_documents(
 
 
 def _learn_shard(optimizer: Ftrl, shared: Broadcast, examples: pa.Table) -> pa.Table:
+    """The steps of the cells that had a state before, or that end with a weight."""
     model, start = shared.value
-    state = start.copy()
-    rows = examples.sort_by("order").to_pylist()
+    state = start.dense()
+    batches = text_slices(examples.sort_by("order").to_batches())
+    rows = (row for batch in batches for row in batch.to_pylist())
     optimizer.learn(
         *state, ((*model.vector(row["text"]), model.languages.index(row["lang"])) for row in rows)
     )
-    steps = (state - start).ravel()
-    cells = np.flatnonzero(steps)
-    return pa.table({"cell": cells, "step": steps[cells]})
+    flat = state.reshape(2, -1)
+    live = (flat[0] > optimizer.l1) | (flat[0] < -optimizer.l1)
+    flat[:, start.cells] -= start.values
+    live[start.cells] = flat[:, start.cells].any(axis=0)
+    cells = np.flatnonzero(live)
+    return pa.table({"cell": cells, "pull": flat[0, cells], "squares": flat[1, cells]})
 
 
-def _score(model: Broadcast[LanguageModel], batch: pa.RecordBatch) -> pa.RecordBatch:
-    logits = list(map(model.value.logits, batch["text"].to_pylist()))
-    return pa.record_batch({"lang": batch["lang"], "logits": logits})
+def _losses(shared: Broadcast[LanguageModel], batch: pa.RecordBatch) -> pa.RecordBatch:
+    model = shared.value
+    logits = np.array(list(map(model.logits, batch["text"].to_pylist())))
+    labels = np.array(list(map(model.languages.index, batch["lang"].to_pylist())))
+    losses = temperature_losses(logits, labels)
+    return pa.record_batch({"place": np.arange(len(losses)), "loss": losses})
 
 
 def _predict(shared: Broadcast[LanguageModel], batch: pa.RecordBatch) -> pa.RecordBatch:

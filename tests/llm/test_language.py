@@ -1,5 +1,7 @@
 """Held-out accuracy, sparsity and calibration. The languages built here are made up."""
 
+import pickle
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar import Tables
-from tallystar.llm.ftrl import Ftrl, fit_temperature, softmax
+from tallystar.llm.ftrl import Ftrl, best_temperature, softmax, temperature_losses
 from tallystar.llm.language import (
     CharacterGrams,
     Training,
@@ -48,26 +50,60 @@ def test_odd_rows_and_a_rare_language_under_a_small_sample(documents):
     assert all(score == 0 if lang == "und" else 1 / 3 < score <= 1 for _, lang, score in found)
 
 
-def test_idf_and_weights_equal_a_plain_dense_version(documents):
+@pytest.mark.parametrize(("shards", "epochs"), [(1, 1), (3, 2)])
+def test_idf_and_weights_equal_a_plain_dense_version(documents, shards, epochs):
     grams, ftrl, languages = CharacterGrams(bits=10), Ftrl(), sorted(LETTERS)
     given = documents(*((n, prose(n, 9, LETTERS[k]), k) for n in range(12) for k in languages))
-    model = train_language_model(given, Training(grams, calibrate_on_one_in=99, shards=1, epochs=1))
+    training = Training(grams, calibrate_on_one_in=99, shards=shards, epochs=epochs)
+    model = train_language_model(given, training)
 
-    examples = rows_of(given, "xxhash64(0, lang, xxhash64(text))", "text", "lang")
-    counts = np.zeros((len(examples), 1024))
-    for row, (_, text, _) in zip(counts, examples):
+    lots = (f"xxhash64({epoch}, lang, xxhash64(text))" for epoch in range(epochs))
+    texts, labels, *orders = zip(*rows_of(given, "text", "lang", *lots))
+    counts = np.zeros((len(texts), 1024))
+    for row, text in zip(counts, texts):
         np.put(row, *grams.count(text))
     idf = 1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    z, n, weights = np.zeros((3, 1024, len(languages)))
-    for vector, (_, _, language) in zip(vectors, examples):
-        gradient = np.outer(vector, softmax(vector @ weights) - (np.array(languages) == language))
-        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ftrl.rate * weights
-        n += gradient**2
+
+    def weights_of(z, n):
         shrunk = np.sign(z) * np.maximum(abs(z) - ftrl.l1, 0)
-        weights = -shrunk / ((ftrl.smoothing + np.sqrt(n)) / ftrl.rate + ftrl.l2)
-    assert model.idf == pytest.approx(idf) and model.weights == pytest.approx(weights, abs=1e-4)
+        return -shrunk / ((ftrl.smoothing + np.sqrt(n)) / ftrl.rate + ftrl.l2)
+
+    def learned(start, order, shard):
+        z, n = start.copy()
+        for row in (row for row in np.argsort(order) if order[row] % shards == shard):
+            vector, weights = vectors[row], weights_of(z, n)
+            error = softmax(vector @ weights) - (np.array(languages) == labels[row])
+            gradient = np.outer(vector, error)
+            z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ftrl.rate * weights
+            n += gradient**2
+        return np.array([z, n]) * ((weights_of(z, n) != 0) | start.any(axis=0))
+
+    state = np.zeros((2, 1024, len(languages)))
+    for order in orders:
+        state = np.mean([learned(state, order, shard) for shard in range(shards)], axis=0)
+    assert model.idf == pytest.approx(idf)
+    assert model.weights == pytest.approx(weights_of(*state), abs=1e-4)
+
+
+def test_two_hundred_languages_are_learned_without_a_dense_broadcast(spark, documents, monkeypatch):
+    pool = "abcdefghijklmnopqrstuvwxyzабвгдежзиклмнопрстуф"
+    letters = {f"x{n}": "".join(random.Random(n).sample(pool, 7)) for n in range(200)}
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    rows = [(n, prose(n, 30, letters[lang]), lang) for n in range(20) for lang in letters]
+    model = train_language_model(documents(*rows))
+    dense_bytes = model.weights.nbytes
+    unseen = documents(*((n, prose(99, 30, letters[f"x{n}"])) for n in range(200)))
+    found = rows_of(identify_language(unseen, model))
+    assert sum(lang == f"x{n}" for n, lang, _ in found) >= 196
+    assert max(sizes) < dense_bytes / 5
 
 
 def test_without_labels_every_text_is_undetermined(documents):
@@ -95,4 +131,7 @@ def test_the_temperature_undoes_overconfidence():
     chance = np.random.default_rng(2)
     logits = chance.normal(0, 2, (5000, 3))
     labels = np.array([chance.choice(3, p=row) for row in softmax(logits)])
-    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.1)
+    losses = temperature_losses(3 * logits, labels)
+    assert best_temperature(losses) == pytest.approx(3, rel=0.1)
+    halves = map(temperature_losses, np.split(3 * logits, 2), np.split(labels, 2))
+    assert (sum(halves) == losses).all()
