@@ -18,13 +18,14 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallystar.llm import tiles
 from tallystar.llm.components import connected_components
 from tallystar.llm.shingles import BAND_MASK, Similarity
+from tallystar.llm.sieve import may_be_among
 from tallystar.llm.text import WORD, row_digest, text_or_empty
 from tallystar.llm.workers import map_texts
 from tallystar.operators.skew import salted_join
@@ -63,22 +64,24 @@ def similar_pairs(
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, that with the smallest ``doc_id``, with all its columns."""
-    groups = near_copy_groups(documents, similarity)
-    dropped = groups.where("component_id < doc_id").selectExpr("doc_id", "0L AS apart").distinct()
-    linkable = F.isnotnull("doc_id") & text_or_empty().rlike(WORD)
-    rows = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
-        F.when(linkable, 0).otherwise(F.xxhash64(row_digest(F.struct("*")))).alias("apart"),
-        F.struct("*").alias("row"),
-    )
-    same_id = Window.partitionBy("doc_id", "apart").orderBy(row_digest(F.col("row")))
-    return (
-        rows.join(dropped, ["doc_id", "apart"], "left_anti")
-        .withColumn("first", F.row_number().over(same_id) == 1)
-        .where("first OR apart != 0")
-        .select("row.*")
+    """One row of each group, that with the smallest ``doc_id``, with all its columns.
+
+    Rows whose id neither goes nor repeats are sieved out in the scan, and are not moved again.
+    """
+    linkable = near_copy_groups(documents, similarity).where("n_shingles > 0").dropna()
+    goes = F.bool_or(F.col("component_id") < F.col("doc_id")).alias("goes")
+    tallies = linkable.groupBy("doc_id").agg(goes, F.count("*").alias("count"))
+    contested = materialize(tallies.where("goes OR count > 1"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    hit = may_be_among(F.col("doc_id"), contested.select("doc_id"))
+    hit &= text_or_empty("row.text").rlike(WORD)
+    winners = (
+        rows.where(hit)
+        .groupBy("doc_id")
+        .agg(F.min_by("row", row_digest(F.col("row"))).alias("row"))
+        .join(contested.where("goes"), "doc_id", "left_anti")
     )
+    return rows.where(~hit).select("row").union(winners.select("row")).select("row.*")
 
 
 def _classes(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
