@@ -30,6 +30,7 @@ from tallystar.llm.text import text_or_empty
 from tallystar.llm.tokens import Vocabulary
 from tallystar.llm.workers import (
     binary_runs,
+    byte_slices,
     map_groups,
     map_partitions,
     map_texts,
@@ -45,6 +46,7 @@ RANGES_PER_CHAIN = 256
 WINDOW_SEQUENCES = 32
 MOST_WAITS = 3
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+_ID_TYPE = np.dtype("<u4")
 _PLACE_SCHEMA = "sequence_id long, offset long"
 # The room left in a piece's sequence, and the last and emptiest sequence of its shard.
 _MARKS = ("_room", "_last_id")
@@ -120,7 +122,9 @@ def pack_in_order(
         .repartitionByRange(ranges, *keys)
         .sortWithinPartitions(*keys)
     )
-    pack = partial(_pack_range, vocabulary, capacity)
+    # Mending the ends of several ranges stores and moves all ids, so until then they stay narrow.
+    id_type = vocabulary.narrowest_id_type() if ranges > 1 else _ID_TYPE
+    pack = partial(_pack_range, vocabulary, capacity, id_type)
     schema = f"{PIECE_SCHEMA}, {_PLACE_SCHEMA}, {_MARK_SCHEMA}"
     packed = map_partitions(ordered.drop(*keys), pack, schema)
     if ranges == 1:
@@ -132,13 +136,15 @@ def pack_in_order(
     number = F.shiftright("sequence_id", 32).cast("int")
     ends = packed.where(at_end).withColumn("_chain", F.floor(number / RANGES_PER_CHAIN))
     chained = map_groups(ends, ["_chain"], partial(_chain_ends, capacity), schema)
-    return (
+    mended = (
         packed.where(~at_end)
         .unionByName(chained)
         .drop(*_MARKS)
         .repartitionById(ranges, number)
         .sortWithinPartitions("sequence_id", "offset")
     )
+    widen = partial(_with_ids_as, id_type, _ID_TYPE)
+    return map_partitions(mended, widen, f"{PIECE_SCHEMA}, {_PLACE_SCHEMA}")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -247,13 +253,24 @@ def _best_filling(lengths: np.ndarray, room: int) -> np.ndarray:
 
 
 def _pack_range(
-    vocabulary: Vocabulary, capacity: int, batches: Iterator[pa.RecordBatch]
+    vocabulary: Vocabulary, capacity: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    pieces = (_cut(vocabulary, capacity, batch) for batch in text_slices(batches))
+    cut = (_cut(vocabulary, capacity, batch) for batch in text_slices(batches))
+    pieces = _with_ids_as(_ID_TYPE, id_type, cut)
     for packed in _pack_sliding(pieces, capacity, TaskContext.get().partitionId() << 32):
         yield from packed.combine_chunks().to_batches()
 
 
+def _with_ids_as(
+    given: np.dtype, wanted: np.dtype, pieces: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in pieces:
+        for part in byte_slices(batch, pc.binary_length(batch["ids"])):
+            ids = np.frombuffer(b"".join(part["ids"].to_pylist()), given).astype(wanted)
+            runs = binary_runs(ids, offsets_of(part["length"].to_numpy()))
+            yield part.set_column(part.schema.get_field_index("ids"), "ids", runs)
+
+
 def _pack_sliding(
     pieces: Iterator[pa.RecordBatch], capacity: int, first_id: int
 ) -> Iterator[pa.Table]:

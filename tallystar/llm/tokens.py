@@ -46,6 +46,11 @@ class Vocabulary:
         path = Path(folder or os.environ["TOKENIZER_DIR"], file_name)
         return cls(spark.sparkContext.broadcast(path.read_text(encoding="utf-8")), end_id)
 
+    def narrowest_id_type(self) -> np.dtype:
+        """The smallest unsigned little-endian type that holds every id."""
+        ids = Tokenizer.from_str(self.definition.value).get_vocab().values()
+        return np.min_scalar_type(max(self.end_id, max(ids))).newbyteorder("<")
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, each with its end id, and the texts' offsets."""
         ids, offsets = _encoder(self.definition.value).encode(texts.cast(pa.string()))

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from dataclasses import replace
 from collections import defaultdict
 
 import numpy as np
@@ -119,6 +120,16 @@ def test_packing_in_order_fills_the_end_of_a_stretch_from_the_next(documents, vo
     assert count_gapless(places, 128) <= math.ceil(sum(row.length for row in rows) / 128) + 1
 
 
+@pytest.mark.parametrize(("end_id", "id_bytes"), [(65_535, 2), (65_536, 4)])
+def test_ids_travel_no_narrower_than_the_largest_needs(documents, vocabulary, end_id, id_bytes):
+    vocabulary = replace(vocabulary, end_id=end_id)
+    given = documents((None, None), *((n, prose(n, n % 70)) for n in range(200)))
+    packed = pack_in_order(given, F.col("doc_id"), vocabulary, 64, 200 * 64)
+    piece = ("doc_id", "piece", "ids")
+    assert vocabulary.narrowest_id_type().itemsize == id_bytes
+    assert rows_of(packed, *piece) == rows_of(cut_pieces(given, vocabulary, 64), *piece)
+
+
 def test_packing_in_order_takes_joined_rows_with_odd_texts(spark, frame, vocabulary, tmp_path):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, " a" * 9000)]
     frame("doc_id long, text string", *rows).write.parquet(f"{tmp_path}/texts")
