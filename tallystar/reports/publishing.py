@@ -19,7 +19,7 @@ from tallystar.session import fresh_folder, run_side_by_side
 from tallystar.sinks.export import describe_columns, export_result
 from tallystar.sinks.publish import Content, Outcome, PublishError, publish, target_table
 from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
-from tallystar.sinks.targets import FolderTarget, Target
+from tallystar.sinks.targets import FolderTarget, Target, VersionedTarget
 from tallystar.sources.tables import Source, Tables, open_tables
 
 PUBLISHED_MODELS = (*CORE_MODELS, TABLE_HEALTH, DATA_CLASSIFICATION)
@@ -122,7 +122,7 @@ def published_contents(spark: SparkSession, target: Target, models: Sequence[Mod
     return stack([no_rows(spark, _CONTENTS), *map(contents, models)])
 
 
-def cost_by_version(spark: SparkSession, target: FolderTarget) -> DataFrame:
+def cost_by_version(spark: SparkSession, target: VersionedTarget) -> DataFrame:
     """Each day's records and cost in every kept version of published usage, to see what moved."""
     versions = target.table(spark, target_table(BILLING_USAGE)).kept()
     return stack(

@@ -30,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 # Spark skips names with an underscore, so reading the table's folder cannot mix up its versions.
 DATA, VERSIONS = "_data", "_versions"
+COPY_COLUMN = "copy_id"
+UNIQUE_NAME_PATTERN = r"\d{8}_\d{6}_\d{6}_[0-9a-f]{8}"
 
 # For each table, the copies and manifests that this run has made there and not yet removed.
 _made_in_this_run: dict[str, dict[str, Location]] = defaultdict(dict)
@@ -79,7 +81,7 @@ class ManifestLog:
         """A new folder to write into and to ``commit``. Afterwards, what has expired is removed."""
         if self.root.has("[!_.]*"):
             raise ValueError(f"{self.path} holds a table with no versions; choose a new folder")
-        copy = f"{DATA}/copy_id={unique_name()}"
+        copy = f"{DATA}/{COPY_COLUMN}={unique_name()}"
         try:
             (self.root / copy).make_folder()
             yield copy

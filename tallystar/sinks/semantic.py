@@ -23,15 +23,13 @@ from tallystar.plans.model import Model
 from tallystar.plans.multi_fact import MultiFactModel
 from tallystar.sinks.periods import Period
 from tallystar.sinks.publish import TABLE_SUFFIX
-from tallystar.sinks.targets import CatalogCopy, Target
-from tallystar.sinks.versions import DAY_COLUMN, Version
+from tallystar.sinks.targets import Copy, Target
+from tallystar.sinks.versions import DAY_COLUMN
 from tallystar.sources.tables import MissingTableError, Tables
 
 INPUTS_COLUMN = "measure_inputs"
 _DEFINITION = "model"
 
-Copy = Version | CatalogCopy
-
 
 def semantic_rows(
     model: Model, tables: Tables, conform: Callable[[Model], Model] = platform.conform

@@ -7,10 +7,7 @@ that, readers keep the last good copy, and a table that never succeeded does not
 
 from __future__ import annotations
 
-import json
-import logging
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallystar.functions.calendar import SECONDS_PER_DAY
-from tallystar.sinks.layout import partitioned_writer
-from tallystar.sinks.manifests import unique_name
+from tallystar.sinks.catalog_versions import CatalogTable, CatalogVersion
 from tallystar.sinks.periods import Period, Span
 from tallystar.sinks.versions import (
     DAY_COLUMN,
@@ -30,29 +25,21 @@ from tallystar.sinks.versions import (
     Version,
     VersionedTable,
     days_of,
+    on_days,
     within_days,
 )
 from tallystar.sources.tables import MissingTableError
 
-logger = logging.getLogger(__name__)
-
-_LAG_PROPERTY = "days_after_time"
-_MICROSECONDS_PER_DAY = SECONDS_PER_DAY * 10**6
-
-# For each published name, the catalog tables that this run has made and not dropped, oldest first.
-_made_in_this_run: dict[str, list[str]] = defaultdict(list)
-
 
 class RejectedCopyError(RuntimeError):
     """A new copy was written in full and found wanting, so it does not go live."""
 
 
 @dataclass(frozen=True)
-class CatalogCopy:
-    """A table or view. ``lag`` bounds how far a row's day lies after the day of its time."""
+class ViewCopy:
+    """A view of the current session. Nothing is known of its days until it is read."""
 
     rows: DataFrame
-    lag: Span | None = None
 
     @property
     def schema(self) -> StructType:
@@ -60,15 +47,11 @@ class CatalogCopy:
         return self.rows.schema
 
     def read(self, period: Period = Period()) -> DataFrame:
-        """At least the rows of ``period``, with its times turned into a filter on the day."""
-        if self.lag is None:
-            return within_days(self.rows, period.days)
-        first, last = (
-            time // _MICROSECONDS_PER_DAY if isinstance(time, int) else time
-            for time in (period.times.low, period.times.high)
-        )
-        by_time = Span(first + self.lag.low, last + self.lag.high)
-        return within_days(self.rows, period.days & by_time)
+        """At least the rows of ``period``."""
+        return within_days(self.rows, period.days)
+
+
+Copy = Version | CatalogVersion | ViewCopy
 
 
 class Target(ABC):
@@ -82,7 +65,7 @@ class Target(ABC):
         """
 
     @abstractmethod
-    def live(self, spark: SparkSession, name: str) -> Version | CatalogCopy | None:
+    def live(self, spark: SparkSession, name: str) -> Copy | None:
         """The copy of the table ``name`` that is live now, if any."""
 
     def has(self, spark: SparkSession, name: str) -> bool:
@@ -96,9 +79,8 @@ class Target(ABC):
         return copy.read()
 
 
-@dataclass(frozen=True)
-class FolderTarget(Target):
-    """Versioned Parquet tables in subfolders of ``folder``, at every size with a folder per day.
+class VersionedTarget(Target):
+    """Tables that are stored by day at every size, in versions that share their unchanged days.
 
     With ``since``, only the days from then on are read, joined and replaced in a table that is
     already live, and a replaced day without new rows disappears. ``changed_only`` also leaves the
@@ -109,15 +91,14 @@ class FolderTarget(Target):
     it goes live, and stops it by raising ``RejectedCopyError``.
     """
 
-    folder: str
-    since: date | None = None
-    keep: int = KEPT_VERSIONS
-    changed_only: bool = False
-    approve: Callable[[DataFrame], None] | None = None
+    since: date | None
+    keep: int
+    changed_only: bool
+    approve: Callable[[DataFrame], None] | None
 
-    def table(self, spark: SparkSession, name: str) -> VersionedTable:
+    @abstractmethod
+    def table(self, spark: SparkSession, name: str) -> VersionedTable | CatalogTable:
         """The table ``name`` with its versions."""
-        return VersionedTable(spark, f"{self.folder}/{name}", self.keep)
 
     def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
         table = self.table(rows.sparkSession, name)
@@ -129,59 +110,46 @@ class FolderTarget(Target):
         expected = days_of(fact, identity)
         if live and self.changed_only:
             unchanged = [day for day in expected if day in live.days]
-            rows = _on_days(rows, [day.day for day in expected if day not in live.days])
+            rows = rows.where(on_days([day.day for day in expected if day not in live.days]))
 
-        def approve(version: Version) -> None:
+        def approve(version: Version | CatalogVersion) -> None:
             _check_days(version.days, earlier + expected)
             if self.approve:
                 self.approve(version.read())
 
         table.write(rows, identity, earlier + unchanged, approve)
 
-    def live(self, spark: SparkSession, name: str) -> Version | None:
+    def live(self, spark: SparkSession, name: str) -> Version | CatalogVersion | None:
         return self.table(spark, name).live()
 
 
 @dataclass(frozen=True)
-class CatalogTarget(Target):
-    """Tables in an existing catalog namespace, partitioned by day.
+class FolderTarget(VersionedTarget):
+    """Parquet tables in subfolders of ``folder``, each behind its manifests."""
 
-    Each copy is a table of its own, and the published name is a view that is pointed at it. Of the
-    copies that one run makes, the newest ``keep`` stay. Those of earlier runs are never dropped.
-    """
+    folder: str
+    since: date | None = None
+    keep: int = KEPT_VERSIONS
+    changed_only: bool = False
+    approve: Callable[[DataFrame], None] | None = None
+
+    def table(self, spark: SparkSession, name: str) -> VersionedTable:
+        return VersionedTable(spark, f"{self.folder}/{name}", self.keep)
+
+
+@dataclass(frozen=True)
+class CatalogTarget(VersionedTarget):
+    """Views in an existing catalog namespace, each over the tables that hold its days."""
 
     namespace: str
-    table_format: str = "parquet"
+    since: date | None = None
     keep: int = KEPT_VERSIONS
+    changed_only: bool = False
+    approve: Callable[[DataFrame], None] | None = None
+    table_format: str = "parquet"
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
-        spark, view = rows.sparkSession, f"{self.namespace}.{name}"
-        copy = f"{view}_{unique_name()}"
-        try:
-            partitioned_writer(rows, DAY_COLUMN).format(self.table_format).saveAsTable(copy)
-            days = days_of(spark.table(copy), identity)
-            _check_days(days, days_of(fact, identity))
-        except Exception:
-            spark.sql(f"DROP TABLE IF EXISTS {copy}")
-            raise
-        properties = f"TBLPROPERTIES ({_LAG_PROPERTY} = '{json.dumps(_lag(days))}')"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} {properties} AS SELECT * FROM {copy}")
-        own = _made_in_this_run[view]
-        own.append(copy)
-        try:
-            while len(own) > max(self.keep, 1):
-                spark.sql(f"DROP TABLE IF EXISTS {own[0]}")
-                del own[0]
-        except Exception as error:
-            logger.warning("an expired copy of %s stays for now: %s", view, error)
-
-    def live(self, spark: SparkSession, name: str) -> CatalogCopy | None:
-        view = f"{self.namespace}.{name}"
-        if not spark.catalog.tableExists(view):
-            return None
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect())
-        lag = json.loads(properties.get(_LAG_PROPERTY, "null"))
-        return CatalogCopy(spark.table(view), lag and Span(*lag))
+    def table(self, spark: SparkSession, name: str) -> CatalogTable:
+        return CatalogTable(spark, self.namespace, name, self.table_format, self.keep)
 
 
 class ViewTarget(Target):
@@ -191,22 +159,8 @@ class ViewTarget(Target):
         _check_days(days_of(rows, identity), days_of(fact, identity))
         rows.createOrReplaceTempView(name)
 
-    def live(self, spark: SparkSession, name: str) -> CatalogCopy | None:
-        return CatalogCopy(spark.table(name)) if spark.catalog.tableExists(name) else None
-
-
-def _on_days(rows: DataFrame, days: Sequence[int | None]) -> DataFrame:
-    dates = [F.date_from_unix_date(F.lit(day)) for day in days if day is not None]
-    return rows.where(F.col(DAY_COLUMN).isin(dates) | (F.isnull(DAY_COLUMN) & F.lit(None in days)))
-
-
-def _lag(days: Sequence[Day]) -> list[int] | None:
-    """There is no lag to go by if a row has a time but no day, or if none has a time."""
-    timed = [day for day in days if day.first_time is not None]
-    if not timed or any(day.day is None for day in timed):
-        return None
-    lags = [d.day - t // _MICROSECONDS_PER_DAY for d in timed for t in (d.first_time, d.last_time)]
-    return [min(lags), max(lags)]
+    def live(self, spark: SparkSession, name: str) -> ViewCopy | None:
+        return ViewCopy(spark.table(name)) if spark.catalog.tableExists(name) else None
 
 
 def _check_days(found: Collection[Day], expected: Collection[Day]) -> None:

@@ -7,7 +7,7 @@ records a checksum of each day's row identities, which tells the days that late
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +52,7 @@ class Version:
     def read(self, period: Period = Period()) -> DataFrame:
         """At least the rows of ``period``. The folders of other days are not even listed."""
         touched = [stored for stored in self.days if stored.meets(period)]
-        rows = self.log.read(map(self.folder, touched), self.schema)
-        days = [stored.day for stored in touched]
-        if period == Period() or not days or None in days:
-            return rows
-        return within_days(rows, Span(min(days), max(days)))
+        return narrowed(self.log.read(map(self.folder, touched), self.schema), touched, period)
 
     def folder(self, day: Day) -> str:
         """Where a day's rows lie, relative to the table."""
@@ -111,6 +107,10 @@ class VersionedTable:
         with self.log.new_copy() as copy:
             self._commit(copy, manifests[-1], self._version(*wanted))
 
+    def leftovers(self) -> list[str]:
+        """The addresses of all that no kept version needs, a write in progress included."""
+        return self.log.leftovers()
+
     def _commit(self, copy: str, base: Manifest | None, version: Version) -> None:
         days = [(asdict(day), holder) for day, holder in version.days.items()]
         content = {"schema": version.schema.jsonValue(), "days": days}
@@ -137,6 +137,23 @@ def days_of(rows: DataFrame, identity: Sequence[str]) -> list[Day]:
     return sorted((Day(*day[1:]) for day in days.collect()), key=lambda day: day.folder_name)
 
 
+def narrowed(rows: DataFrame, stored: Iterable[Day], period: Period) -> DataFrame:
+    """Filter on the ``stored`` days that can hold a row of ``period``, be it by date or by time."""
+    if period == Period():
+        return rows
+    days = [day.day for day in stored if day.meets(period)]
+    if not days or None in days:
+        return rows.where(on_days(days))
+    return within_days(rows, Span(min(days), max(days)))
+
+
+def on_days(days: Sequence[int | None]) -> str:
+    """True for the rows of these days, where None stands for the rows without one."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    listed = f"{DAY_COLUMN} IN ({dates})" if dates else "false"
+    return f"({listed} OR {DAY_COLUMN} IS NULL)" if None in days else listed
+
+
 def within_days(rows: DataFrame, days: Span) -> DataFrame:
     """Filter on the day, which Spark turns into a choice of partitions."""
     for comparison, bound in ((">=", days.low), ("<=", days.high)):

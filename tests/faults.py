@@ -1,11 +1,11 @@
-"""Making each file call of a job fail in turn."""
+"""Making each file or catalog call of a job fail in turn."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from itertools import count
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallystar.sinks.publish import PublishError
 from tallystar.sources.files import Location
@@ -13,9 +13,14 @@ from tallystar.sources.files import Location
 READS = [(Location, name) for name in ("exists", "has", "names", "read", "files_and_bytes")]
 CHANGES = [(Location, name) for name in ("make_folder", "write", "move_to", "claim", "remove")]
 CHANGES.append((DataFrameWriter, "parquet"))
+CATALOG_CHANGES = [(DataFrameWriter, "saveAsTable"), (SparkSession, "sql")]
 
+Calls = Sequence[tuple[type, str]]
 
-def with_each_fault(job: Callable[[], object], lasting: bool) -> Iterator[None]:
+
+def with_each_fault(
+    job: Callable[[], object], lasting: bool, reads: Calls = READS, changing: Calls = CHANGES
+) -> Iterator[None]:
     """Run ``job`` again and again, failing one step later each time, and yield after each run.
 
     A change can fail before or after it takes effect. A ``lasting`` fault also fails all later
@@ -40,8 +45,8 @@ def with_each_fault(job: Callable[[], object], lasting: bool) -> Iterator[None]:
             return run
 
         with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError, PublishError):
-            for owner, name in READS + CHANGES:
-                patch.setattr(owner, name, guarded(getattr(owner, name), (owner, name) in CHANGES))
+            for owner, name in (*reads, *changing):
+                patch.setattr(owner, name, guarded(getattr(owner, name), (owner, name) in changing))
             job()
         yield
         if next(steps) <= failing:
