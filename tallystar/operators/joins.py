@@ -36,7 +36,15 @@ from tallystar.operators.history import (
     version_windows,
 )
 from tallystar.operators.intervals import bound_slices, resolve_overlaps
-from tallystar.operators.matching import VALID_FROM, VALID_TO, Keys, attach_matches, key_pairs
+from tallystar.operators.matching import (
+    VALID_FROM,
+    VALID_TO,
+    Keys,
+    attach_in_place,
+    attach_matches,
+    key_pairs,
+    share_buckets,
+)
 from tallystar.operators.slices import TimeSlices
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -61,7 +69,8 @@ def lookup_join(
     carried = _carried(dimension, columns)
     rows, fields = _extended(dimension, carried, extend)
     options = {"most_rows": estimated_rows(dimension), "when": when, "spread_by": spread_by}
-    return attach_matches(fact, rows, name, on, fields, **options)
+    attach = attach_in_place if share_buckets(fact, rows, on) else attach_matches
+    return attach(fact, rows, name, on, fields, **options)
 
 
 def point_in_time_join(

@@ -7,12 +7,14 @@
   dimension a shuffle of its own, without which adaptive execution would not split the
   partition of a hot key.
 * Tables that are stored in the same buckets bring their slots along, and neither side is shuffled.
+  The rows of a hot key lie in all buckets, and its matches are sent to them.
 * In any case, a key with very many versions is matched slice by slice (see ``slices``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,15 @@ from pyspark.sql import functions as F
 from tallystar.functions.names import quoted
 from tallystar.operators.frames import fits_broadcast
 from tallystar.operators.slices import SLICE, TimeSlices
+from tallystar.session import materialize
 
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
 
 UNMATCHED_SLOTS = 2**20
 STORED_SLOT = "_slot_of_"
+# In the metadata of a stored slot: the hashes of the keys whose rows were scattered.
+HOT_KEYS = "hot_keys"
 
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -50,7 +55,48 @@ def slot_column(on: Keys) -> str:
 
 def share_buckets(fact: DataFrame, dimension: DataFrame, on: Keys) -> bool:
     """Whether both sides were stored with their slots for this join."""
-    return slot_column(on) in set(fact.columns) & set(dimension.columns)
+    slot, schemas = slot_column(on), (fact.schema, dimension.schema)
+    return all(slot in side.names and HOT_KEYS in side[slot].metadata for side in schemas)
+
+
+def key_hash(columns: Iterable[str]) -> str:
+    """A hash of a key that does not depend on how wide a table stores its parts."""
+    return f"xxhash64({', '.join(f'string({column})' for column in columns)})"
+
+
+def key_among(columns: Iterable[str], hashes: Collection[int]) -> str:
+    """True for the rows whose ``key_hash`` is one of these."""
+    listed = ", ".join(f"{value}L" for value in sorted(hashes))
+    return f"({key_hash(columns)} IN ({listed}))" if hashes else "false"
+
+
+def attach_in_place(
+    fact: DataFrame,
+    rows: DataFrame,
+    name: str,
+    on: Keys,
+    fields: Sequence[str],
+    *,
+    most_rows: int,
+    when: str | None = None,
+    spread_by: str | None = None,
+) -> DataFrame:
+    """``attach_matches`` for two sides that ``share_buckets``.
+
+    A key that is hot on either side cannot be matched within a bucket. Its ``rows`` are set aside
+    and counted, and get a join of their own, which is a broadcast unless they are too many.
+    """
+    attach = partial(attach_matches, on=on, fields=fields, when=when, spread_by=spread_by)
+    keys, slot = list(key_pairs(on)), slot_column(on)
+    hot = {key for side in (fact, rows) for key in side.schema[slot].metadata[HOT_KEYS]}
+    ordinary = rows.where(f"NOT {key_among(keys, hot)}")
+    joined = attach(fact, ordinary, name, most_rows=most_rows, stored_slot=slot)
+    if not hot:
+        return joined
+    wanted = map(quoted, dict.fromkeys([*keys, *fields]))
+    aside = materialize(rows.where(key_among(keys, hot)).select(*wanted))
+    joined = attach(joined, aside, "_of_hot_key", most_rows=aside.count())
+    return joined.withColumn(name, F.coalesce(quoted(name), "_of_hot_key")).drop("_of_hot_key")
 
 
 def attach_matches(
@@ -66,13 +112,15 @@ def attach_matches(
     slices: TimeSlices | None = None,
     overlapping: bool = False,
     spread_by: str | None = None,
+    stored_slot: str | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` and add their ``fields`` as one struct column, null without a match.
 
     With ``at``, a row matches only while ``[_valid_from, _valid_to)`` holds that time, and
     ``overlapping`` says that several rows of a key may do so at once.
     ``most_rows`` estimates the length of ``rows``, which Spark cannot do once they come from a
-    join. Rows that cannot match are scattered by ``at`` and by the fact columns ``spread_by``.
+    join. Rows that cannot match are scattered by ``at`` and by the fact columns ``spread_by``,
+    unless both sides have a ``stored_slot``.
     """
     if name in fact.columns:
         raise ValueError(f"the join {name} needs another name: the fact has such a column")
@@ -97,9 +145,9 @@ def attach_matches(
         fact = slices.place(fact, pairs.values(), at)
         rows = slices.cover(rows, pairs, VALID_FROM, VALID_TO)
         slot = SLICE
-    if not slices and share_buckets(fact, rows, on):
-        sent.append(f"{slot_column(on)} AS _slot")
-        conditions.append(f"{slot_column(on)} = _slot")
+    if stored_slot:
+        sent.append(f"{stored_slot} AS _slot")
+        conditions.append(f"{stored_slot} = _slot")
     elif slices or not broadcast:
         varied = ", ".join(filter(None, (at, spread_by))) or "0"
         scattered = f"-1 - pmod(hash({varied}), {UNMATCHED_SLOTS})"

@@ -1,38 +1,122 @@
 """Large tables stored in the same buckets of their join key, so that joining them shuffles nothing.
 
-Half of all lineage names no statement, and would pile up in a few buckets. So the buckets also go
-by a stored slot, which is 0 for rows with a key and scatters the others. A lookup that finds this
-column on both sides joins on it (see ``matching``), so every model query gains without a change.
+Half of all lineage names no statement, and one statement may have much of the rest. Those rows
+would pile up in a few buckets. So the buckets also go by a stored slot, which is 0 for the rows of
+ordinary keys and scatters the others. A lookup that finds this column on both sides joins on it,
+and sends the few matches of hot keys to every task (see ``matching``). So every model query gains
+without a change.
+
+A delivery is a layer that goes live in one step, and layers are compacted as they pile up (see
+``layered_table``). Hot keys are looked for in each delivery, and again in each compaction.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.functions.checksums import row_hash
-from tallystar.functions.names import text
-from tallystar.operators.matching import UNMATCHED_SLOTS, can_match, slot_column
+from tallystar.functions.names import quoted, text
+from tallystar.operators.frames import fits_broadcast, no_rows, stack, summarize
+from tallystar.operators.matching import (
+    HOT_KEYS,
+    UNMATCHED_SLOTS,
+    can_match,
+    key_among,
+    key_hash,
+    slot_column,
+)
+from tallystar.session import materialize
+from tallystar.sinks.layered_table import Layer, LayeredTable
+from tallystar.sinks.layout import Layout
+from tallystar.sinks.manifests import COPY_COLUMN, DATA, unique_name
 from tallystar.sources.files import Location
 from tallystar.sources.tables import MissingTableError, Tables
 
+# A key is hot if it has more rows than an average bucket, unless even those are this few.
+HARMLESS_ROWS = 10_000
 
-class BucketedFolder:
-    """Parquet tables in subfolders of ``folder``, all in the same ``buckets`` of their ``keys``.
+_BUCKETS_FILE, _SCHEMA_FILE, _HOT_KEYS_FILE = "_buckets", "_schema", "_hot_keys"
+
+
+@dataclass(frozen=True, kw_only=True)
+class BucketedTable(LayeredTable):
+    """A log whose layers all have the same ``buckets`` of its ``keys``. It keeps every row.
 
-    Spark knows buckets only through its catalog, so each table is entered in ``namespace`` when a
-    session first opens it. Views that change a key column have to drop the slot column.
+    Spark knows buckets only through its catalog, so the table is entered in ``namespace`` when a
+    session first reads it. Views that change keys or add rows have to drop the slot column.
     """
 
+    buckets: int
+    namespace: str = "default"
+
+    def _settled(self, frames: Sequence[DataFrame]) -> DataFrame:
+        return stack(frames)
+
+    def _write(self, rows: DataFrame, copy: str, layout: Layout | None) -> None:
+        hot, columns = self._hot_keys(rows), self._bucket_columns()
+        ordinary = f"{can_match(self.keys, None)} AND NOT {key_among(self.keys, hot)}"
+        scattered = f"-1 - pmod({row_hash(rows, rows.columns)}, {UNMATCHED_SLOTS})"
+        slotted = rows.selectExpr("*", f"IF({ordinary}, 0, {scattered}) AS {columns[-1]}")
+        writer = slotted.repartition(self.buckets, *columns).write
+        path = str(self.log.root / copy)
+        try:
+            writer.bucketBy(self.buckets, *columns).sortBy(*columns).saveAsTable(
+                self._entry(path), "parquet", "append", path=path
+            )
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._entry(path)}")
+        (self.log.root / copy / _HOT_KEYS_FILE).write(json.dumps(hot).encode())
+
+    def _merged(self, layers: Sequence[Layer]) -> DataFrame:
+        """The layers are partitions of one table, so a task reads its bucket from each of them."""
+        if not layers:
+            return no_rows(self.spark, self.schema)
+        path, columns = str(self.log.root / DATA), ", ".join(self._bucket_columns())
+        table, copies = self._entry(path), [layer.folder.partition("=")[2] for layer in layers]
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} "
+            f"({self.schema}, {slot_column(self.keys)} bigint, {COPY_COLUMN} string) "
+            f"USING parquet PARTITIONED BY ({COPY_COLUMN}) CLUSTERED BY ({columns}) "
+            f"SORTED BY ({columns}) INTO {self.buckets} BUCKETS LOCATION {text(path)}"
+        )
+        partitions = " ".join(f"PARTITION ({COPY_COLUMN} = {text(copy)})" for copy in copies)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        lists = ((self.log.root / layer.folder / _HOT_KEYS_FILE).read() for layer in layers)
+        hot = sorted({key for listed in lists for key in json.loads(listed)})
+        live = self.spark.table(table).where(F.col(COPY_COLUMN).isin(copies)).drop(COPY_COLUMN)
+        return live.withMetadata(slot_column(self.keys), {HOT_KEYS: hot})
+
+    def _hot_keys(self, rows: DataFrame) -> list[int]:
+        """Their hashes. Each has more than a bucket's share, so they are fewer than the buckets."""
+        total = rows.count()
+        most = max(HARMLESS_ROWS, total // self.buckets)
+        if total <= most:
+            return []
+        keyed = rows.where(can_match(self.keys, None))
+        tallies = summarize(keyed, [key_hash(self.keys)], rows="count(*)")
+        return [key for key, _ in tallies.where(f"rows > {most}").collect()]
+
+    def _bucket_columns(self) -> list[str]:
+        return [*self.keys, slot_column(self.keys)]
+
+    def _entry(self, path: str) -> str:
+        return f"{self.namespace}.bucketed_{sha256(path.encode()).hexdigest()[:16]}"
+
+
+class BucketedFolder:
+    """Tables in subfolders of ``folder``, all in the same ``buckets`` of their ``keys``."""
+
     def __init__(self, spark: SparkSession, folder: str, namespace: str = "default"):
         self._spark, self._folder, self._namespace = spark, Location(spark, folder), namespace
-        if not self._folder.has("_buckets"):
+        if not self._folder.has(_BUCKETS_FILE):
             raise MissingTableError(f"{folder} holds no bucketed tables")
-        self.keys, self.buckets = json.loads((self._folder / "_buckets").read())
-        self._columns = [*self.keys, slot_column(self.keys)]
+        self.keys, self.buckets = json.loads((self._folder / _BUCKETS_FILE).read())
 
     @classmethod
     def create(
@@ -42,41 +126,63 @@ class BucketedFolder:
 
         A bucket is joined in one task, so choose about one per gigabyte that a table will reach.
         """
-        place = Location(spark, folder)
-        if not place.has("_buckets"):
-            (place / "_buckets.new").write(json.dumps([list(keys), buckets]).encode())
-            place.rename("_buckets.new", "_buckets")
+        _write_once(Location(spark, folder), _BUCKETS_FILE, json.dumps([list(keys), buckets]))
         return cls(spark, folder)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to the table ``name``, in one shuffle and with one new file per bucket."""
-        scattered = f"-1 - pmod({row_hash(rows, rows.columns)}, {UNMATCHED_SLOTS})"
-        slot = f"IF({can_match(self.keys, None)}, 0, {scattered}) AS {self._columns[-1]}"
-        if (self._folder / name).exists():
-            self.read(name)
-        writer = rows.selectExpr("*", slot).repartition(self.buckets, *self._columns).write
-        writer.bucketBy(self.buckets, *self._columns).sortBy(*self._columns).saveAsTable(
-            self._table(name), "parquet", "append", path=self._path(name)
-        )
+    def table(self, name: str) -> BucketedTable:
+        """The table ``name`` with its layers."""
+        place = self._folder / name
+        if not place.has(_SCHEMA_FILE):
+            raise MissingTableError(f"{self._folder} holds no table {name}")
+        schema = (place / _SCHEMA_FILE).read().decode()
+        layout = {"buckets": self.buckets, "namespace": self._namespace}
+        return BucketedTable(self._spark, str(place), schema, self.keys, **layout)
+
+    def append(self, name: str, rows: DataFrame, batch: int | str | None = None) -> None:
+        """Add all of ``rows`` to the table ``name``, or after a fault none of them.
+
+        A ``batch`` that is offered again straight away is left out. The first delivery decides the
+        table's columns. Later ones may lack some, but may not have others.
+        """
+        _write_once(self._folder / name, _SCHEMA_FILE, rows.schema.toNullable().toDDL())
+        table = self.table(name)
+        if unknown := set(rows.columns) - set(table.columns):
+            raise ValueError(f"the bucketed table {name} has no {', '.join(sorted(unknown))}")
+        table.append(rows, batch)
+
+    def catch_up(self, name: str, log: DataFrame, identity: Sequence[str]) -> int:
+        """Add the rows of ``log`` whose ``identity`` is not stored yet, and say how many they were.
+
+        So it is safe to run again, one run at a time, on a log that has grown or on deliveries that
+        overlap. Only identities are shuffled to find what is new.
+        """
+        if name in self:
+            own = F.struct(*map(quoted, identity))
+            landed, stored = (rows.select(own.alias("_new")) for rows in (log, self.read(name)))
+            new = materialize(landed.subtract(stored))
+            if not (count := new.count()):
+                return 0
+            new = F.broadcast(new) if fits_broadcast(new, count) else new
+            log = materialize(log.join(new, own == F.col("_new"), "left_semi"))
+        self.append(name, log)
+        return log.count()
 
     def read(self, name: str) -> DataFrame:
-        """The table ``name``, with its buckets known to Spark."""
-        spark, table = self._spark, self._table(name)
-        if not spark.catalog.tableExists(table):
-            schema, columns = spark.read.parquet(self._path(name)).schema, ", ".join(self._columns)
-            spark.sql(
-                f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet CLUSTERED BY ({columns}) "
-                f"SORTED BY ({columns}) INTO {self.buckets} BUCKETS "
-                f"LOCATION {text(self._path(name))}"
-            )
-        return spark.table(table)
+        """The table ``name`` as it is now, with its buckets known to Spark."""
+        return self.table(name).read()
 
     def over(self, tables: Tables) -> Tables:
         """``tables``, with those that are stored here read from here."""
-        return tables.replace(**{name: self.read(name) for name in self._folder.names("[!_.]*")})
+        stored = filter(self.__contains__, self._folder.names("[!_.]*"))
+        return tables.replace(**{name: self.read(name) for name in stored})
+
+    def __contains__(self, name: str) -> bool:
+        return (self._folder / name).has(_SCHEMA_FILE) and bool(self.table(name).layers())
 
-    def _path(self, name: str) -> str:
-        return str(self._folder / name)
 
-    def _table(self, name: str) -> str:
-        return f"{self._namespace}.{name}_{sha256(self._path(name).encode()).hexdigest()[:16]}"
+def _write_once(folder: Location, name: str, content: str) -> None:
+    if not folder.has(name):
+        draft = folder / f"{name}.{unique_name()}"
+        draft.write(content.encode())
+        draft.claim(folder / name)
+        draft.remove()

@@ -147,15 +147,18 @@ class LayeredTable:
     ) -> None:
         """Write a layer once, then offer it until it is live or no longer wanted."""
         typed = rows.to(self._struct)
-        writer = layout.writer(typed) if layout else typed.write
         with self.log.new_copy() as copy:
-            writer.mode("append").parquet(f"{self.path}/{copy}")
+            self._write(typed, copy, layout)
             layer = Layer(copy, (self.log.root / copy).files_and_bytes()[1])
             while placed := place(_Stack.of(base := self.log.latest()), layer):
                 folders = [live.folder for live in placed.layers]
                 with suppress(OvertakenError):
                     return self.log.commit(copy, base, folders, asdict(placed), self.keep)
 
+    def _write(self, rows: DataFrame, copy: str, layout: Layout | None) -> None:
+        writer = layout.writer(rows) if layout else rows.write
+        writer.mode("append").parquet(f"{self.path}/{copy}")
+
     def _merged(self, layers: Sequence[Layer]) -> DataFrame:
         """The oldest layer is the largest, so only those of its rows are regrouped that must be."""
         frames = [self.log.read([layer.folder], self._struct) for layer in layers]

@@ -1,12 +1,19 @@
 """Facts stored in the same buckets are joined where they lie."""
 
+from itertools import count
+
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallystar import MODELS, PLATFORM, Tables
 from tallystar.audits.identity import row_identity
 from tallystar.models.lineage import STATEMENT
+from tallystar.operators.joins import lookup_join
 from tallystar.sinks.buckets import BucketedFolder
+from tallystar.sources.files import Location
 from tests.comparing import rows_of
+from tests.faults import with_each_fault
 
 LINEAGE = ("column_lineage", "table_lineage")
 
@@ -58,3 +65,79 @@ def test_rows_without_a_key_fill_all_buckets_evenly(spark, tmp_path):
     stored.append("lineage", rows)
     files = stored.read("lineage").groupBy("_metadata.file_name").count()
     assert rows_of(files, "count(*)", "sum(count)", "max(count) < 5500") == [(8, 40_000, True)]
+
+
+@pytest.fixture
+def stored(spark, tmp_path) -> BucketedFolder:
+    return BucketedFolder.create(spark, str(tmp_path), ["key"], 8)
+
+
+def looked_up(events, names):
+    joined = lookup_join(events, names, "named", ["key"], columns=["name"])
+    return joined.select("id", "key", "named.name")
+
+
+def test_a_key_with_a_third_of_the_rows_is_joined_in_all_tasks(spark, stored, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1000"})
+    events = spark.range(48_000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    names = spark.range(40_000).selectExpr("id AS key", "string(id) AS name")
+    stored.append("events", events)
+    stored.append("names", names)
+    joined = looked_up(stored.read("events"), stored.read("names"))
+    plan = plan_of(joined)
+    assert "Exchange hashpartitioning" not in plan and plan.count("Bucketed: true") == 2
+    assert rows_of(joined) == rows_of(looked_up(events, names))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("name").alias("matches"))
+    assert rows_of(tasks, "count(*)", "max(matches) < 1.1 * min(matches)") == [(8, True)]
+
+
+def test_keys_that_are_hot_in_one_layer_or_on_one_side_lose_no_match(
+    stored, frame, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tallystar.sinks.buckets.HARMLESS_ROWS", 2)
+    events = frame("id int, key int", *enumerate([1, 1, 1, 9, 9, 9, None, None, None, 1, 2, 3, 4]))
+    names = frame("key long, name string", *zip([1, 2, 2, 2, 3, None], "abcdef"))
+    stored.append("events", events.where("id < 9"))
+    stored.append("events", events.where("id >= 9"))
+    stored.append("names", names)
+    expected = rows_of(looked_up(events, names))
+    assert rows_of(looked_up(stored.read("events"), stored.read("names"))) == expected
+    unmarked = stored.read("events").withColumn("_slot_of_key", F.col("_slot_of_key") + 0)
+    assert rows_of(looked_up(unmarked, stored.read("names"))) == expected
+
+
+def test_a_compaction_spreads_a_key_that_grew_hot_over_many_deliveries(spark, stored, monkeypatch):
+    monkeypatch.setattr("tallystar.sinks.buckets.HARMLESS_ROWS", 100)
+    for start in range(0, 400, 100):
+        if start == 300:
+            before = stored.read("events")
+        stored.append("events", spark.range(start, start + 100).selectExpr("id", "7 AS key"))
+    assert len(stored.table("events").layers()) == 1
+    spread = ("count(DISTINCT id)", "count(*)", "count(DISTINCT _metadata.file_name)")
+    assert rows_of(stored.read("events"), *spread) == [(400, 400, 8)]
+    assert rows_of(before, *spread) == [(300, 300, 3)]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_catching_up_adds_only_what_is_new(stored, frame, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = [(None, 5), (1, 5), (2, None), (3, 6), (3, 6)]
+    logs = (frame("id int, key int", *part) for part in ([], rows[:3], rows[1:], rows))
+    assert [stored.catch_up("events", log, ["id"]) for log in logs] == [0, 3, 2, 0]
+    assert rows_of(stored.read("events"), "id", "key") == rows
+    with pytest.raises(ValueError, match="has no colour"):
+        stored.append("events", frame("id int, key int, colour string"))
+
+
+def test_a_delivery_that_fails_anywhere_is_stored_once_when_offered_again(spark, stored):
+    def deliver(batch: int) -> None:
+        stored.append("events", spark.range(2).selectExpr(f"{batch} AS batch", "id AS key"), batch)
+
+    batches = count()
+    steps = [(DataFrameWriter, "saveAsTable"), (Location, "claim")]
+    for batch, _ in enumerate(with_each_fault(lambda: deliver(next(batches)), True, [], steps)):
+        assert ("events" in stored) == (batch > 0)
+        deliver(batch)
+    expected = [(number, key) for number in range(batch + 1) for key in range(2)]
+    assert batch > 3 and rows_of(stored.read("events"), "batch", "key") == expected
