@@ -25,7 +25,7 @@ from tallystar.sinks.buckets import BucketedFolder
 from tallystar.sinks.layered_table import LayeredTable
 from tallystar.sinks.publish import PublishError, publish, select_models, target_table
 from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
-from tallystar.sinks.targets import CatalogTarget, FolderTarget
+from tallystar.sinks.targets import CatalogTarget, FolderTarget, VersionedTarget
 from tallystar.sinks.versions import KEPT_VERSIONS
 from tallystar.sources.tables import MissingTableError, Tables
 from tallystar.streaming.catalog import STREAM_INPUTS, STREAM_TABLES, build_job
@@ -65,7 +65,7 @@ def _query(options: argparse.Namespace) -> int:
     model = PLATFORM if options.model == "platform" else MODELS[options.model]
     tables = _tables(options)
     if options.published:
-        target = FolderTarget(options.folder) if options.folder else CatalogTarget(options.catalog)
+        target = _target(options.folder, options.catalog)
         if model is PLATFORM:
             model, tables = open_platform(tables.spark, target)
         else:
@@ -95,12 +95,8 @@ def _report(options: argparse.Namespace) -> int:
 
 
 def _publish(options: argparse.Namespace) -> int:
-    if options.to_folder:
-        target = FolderTarget(options.to_folder, options.since, options.keep, options.changed_only)
-    elif options.since or options.changed_only:
-        raise ValueError("--since and --changed-only need --to-folder")
-    else:
-        target = CatalogTarget(options.to_catalog, keep=options.keep)
+    refresh = {"since": options.since, "changed_only": options.changed_only, "keep": options.keep}
+    target = _target(options.to_folder, options.to_catalog, **refresh)
     try:
         outcomes = publish(
             _tables(options),
@@ -118,7 +114,7 @@ def _publish(options: argparse.Namespace) -> int:
 
 
 def _versions(options: argparse.Namespace) -> int:
-    target = FolderTarget(options.folder, keep=options.keep)
+    target = _target(options.folder, options.catalog, keep=options.keep)
     table = target.table(_session(), target_table(MODELS[options.model]))
     if options.roll_back:
         table.roll_back(options.roll_back)
@@ -127,7 +123,7 @@ def _versions(options: argparse.Namespace) -> int:
         state = "live" if version is versions[-1] else "kept"
         rows = sum(day.rows for day in version.days)
         print(f"{state:7} version {version.number}: {rows} rows in {len(version.days)} days")
-    for address in table.log.leftovers():
+    for address in table.leftovers():
         print(f"expired {address}")
     return 0
 
@@ -151,8 +147,8 @@ def _bucket(options: argparse.Namespace) -> int:
     stored = BucketedFolder.create(tables.spark, options.to_folder, STATEMENT.on, options.buckets)
     logs = [STATEMENT.table, *(name for name in MODELS if STATEMENT in MODELS[name].edges)]
     for name in filter(tables.__contains__, logs):
-        stored.append(name, tables[name])
-        print(f"added   {name}")
+        added = stored.catch_up(name, tables[name], MODELS[name].grain)
+        print(f"added   {added} rows to {name}")
     return 0
 
 
@@ -191,6 +187,10 @@ def _tables(options: argparse.Namespace) -> Tables:
     return BucketedFolder(_session(), options.bucketed).over(tables) if options.bucketed else tables
 
 
+def _target(folder: str | None, namespace: str | None, **options) -> VersionedTarget:
+    return FolderTarget(folder, **options) if folder else CatalogTarget(namespace, **options)
+
+
 def _window(options: argparse.Namespace) -> TimeWindow | None:
     return TimeWindow(*options.window) if options.window else None
 
@@ -256,7 +256,9 @@ def _parser() -> argparse.ArgumentParser:
 
     versions = command(_versions, "list a published model's versions and expired data", keep)
     versions.add_argument("model", choices=MODELS, metavar="MODEL")
-    versions.add_argument("--folder", required=True, help="folder that it was published to")
+    published = versions.add_mutually_exclusive_group(required=True)
+    published.add_argument("--folder", help="folder that it was published to")
+    published.add_argument("--catalog", help="catalog namespace that it was published to")
     versions.add_argument("--roll-back", type=int, metavar="VERSION", help="make it live again")
 
     checking = (source, only, window, output)
@@ -265,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     reconcile = command(_reconcile, "list the rows that joins lose or double", *checking)
     reconcile.add_argument("--differences", required=True, help="new folder for those rows")
 
-    bucket = command(_bucket, "add lineage and statements to tables with common buckets", source)
+    bucket = command(_bucket, "add new lineage and statements to their common buckets", source)
     bucket.add_argument("--to-folder", required=True, help="folder of the bucketed tables")
     bucket.add_argument("--buckets", type=int, required=True, help="how many, if it is new")
 

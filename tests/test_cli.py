@@ -74,8 +74,18 @@ def test_versions_are_listed_and_rolled_back(run, tmp_path, capsys):
     assert main(listing) == 2
 
 
+def test_a_catalog_is_refreshed_by_day_and_rolled_back(run, spark, capsys):
+    spark.sql("CREATE NAMESPACE from_a_shell")
+    for refresh in ("--since 2026-07-30", "--changed-only"):
+        assert run(f"publish --to-catalog from_a_shell --only job_run_timeline {refresh}")[0] == 0
+    assert main("versions job_run_timeline --catalog from_a_shell --roll-back 1".split()) == 0
+    states, sizes = zip(*(line.split(":") for line in capsys.readouterr().out.splitlines()))
+    assert states == ("kept    version 2", "live    version 3") and len(set(sizes)) == 1
+
+
 def test_bucketed_logs_are_queried_and_reconciled_like_the_sources(run, tmp_path):
     assert run(f"bucket --to-folder {tmp_path}/logs --buckets 3")[0] == 0
+    assert run(f"bucket --to-folder {tmp_path}/logs --buckets 3")[1].count(" 0 rows") == 2
     question = "query column_lineage --by query_statement_type --measures lineage_events"
     assert run(f"{question} --bucketed {tmp_path}/logs") == run(question)
     assert run(f"{question} --bucketed {tmp_path}/nowhere")[0] == 2
