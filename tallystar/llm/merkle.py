@@ -17,21 +17,24 @@ stays small however large a language is. Proofs come from sweeping the bands in
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import quoted
 from tallystar.llm.sweeps import sweep_down, sweep_up
 from tallystar.llm.workers import map_cogroups, map_groups, offsets_of
+from tallystar.operators.frames import stack, summarize
 from tallystar.operators.skew import in_range_blocks, salted_join, with_sums_before
 from tallystar.session import materialize
+from tallystar.sources.files import Location
 
 _PROOF = "array<struct<left: string, right: string>>"
 _STEP = pa.struct([("left", pa.string()), ("right", pa.string())])
@@ -68,8 +71,12 @@ class TreeShape:
         )
 
 
+class WrongRootError(ValueError):
+    """A stored manifest does not lead to the root that it has to."""
+
+
 class Manifest:
-    """The trees over some ``leaves``. Store those and the ``root`` to build the same one again."""
+    """The trees over some ``leaves``, and their ``root``."""
 
     def __init__(self, leaves: DataFrame, shape: TreeShape = TreeShape()):
         self.shape = shape
@@ -84,6 +91,24 @@ class Manifest:
         """Hash every document once. From then on only digests are moved."""
         return cls(shape.leaves(documents), shape)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, root: str | None = None) -> Manifest:
+        """Build the trees again from what ``write`` stored, and check that they give ``root``.
+
+        Without one, the folder's own is taken. That catches damage, but not a forged folder.
+        """
+        described = json.loads((Location(spark, folder) / "manifest.json").read())
+        manifest = cls(spark.read.parquet(f"{folder}/leaves"), TreeShape(**described["shape"]))
+        if manifest.root != (expected := root or described["root"]):
+            raise WrongRootError(f"{folder} leads to the root {manifest.root}, not to {expected}")
+        return manifest
+
+    def write(self, folder: str) -> None:
+        """Store the leaves in a new ``folder``, and last of all the shape and the root."""
+        self.leaves.drop("index").write.parquet(f"{folder}/leaves")
+        described = json.dumps({"root": self.root, "shape": asdict(self.shape)})
+        (Location(self.leaves.sparkSession, folder) / "manifest.json").write(described.encode())
+
     def proofs(self) -> DataFrame:
         """Per leaf: ``doc_id``, ``leaf``, ``subroot``, ``root`` and the ``proof`` for ``fold``.
 
@@ -91,6 +116,42 @@ class Manifest:
         """
         return self._proved(self.leaves)
 
+    def proofs_for(self, wanted: DataFrame) -> DataFrame:
+        """The ``proofs`` of the leaves whose ``doc_id`` is in ``wanted``, where null is an id too.
+
+        Of the lowest band, which is nearly all of the work, only their own regions are swept.
+        """
+        ids = materialize(wanted.selectExpr("bigint(doc_id) AS wanted").distinct())
+        is_wanted = F.expr("doc_id <=> wanted")
+        regions = self._languages.regions_around(self.leaves.join(ids, is_wanted, "left_semi"))
+        return self._proved(regions).join(ids, is_wanted, "left_semi")
+
+    def changes(self, newer: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ in ``newer``, and its ``change``. No text is needed.
+
+        ``rows_removed`` and ``rows_added`` count its leaves that went and came, repeats included.
+        With both the change is "edited", and otherwise "removed" or "added". The leaves of a
+        language whose subroot is the same are not compared.
+        """
+        if tuple(self.shape.fields) != tuple(newer.shape.fields):
+            raise ValueError("manifests of different fields cannot be compared")
+
+        def differing(own: Manifest, other: Manifest, step: int) -> DataFrame:
+            trees = own._languages.roots.subtract(other._languages.roots)
+            changed = materialize(trees.selectExpr("struct(tree) AS key"))
+            leaves = own.leaves.selectExpr("*", "struct(tree) AS key", f"{step} AS step")
+            return salted_join(leaves, changed, "key", "index", "left_semi")
+
+        both = stack([differing(self, newer, -1), differing(newer, self, 1)])
+        surplus = summarize(both, ["doc_id", "digest"], more="sum(step)").where("more <> 0")
+        return summarize(
+            surplus,
+            ["doc_id"],
+            change="IF(max(more) < 0, 'removed', IF(min(more) > 0, 'added', 'edited'))",
+            rows_removed="sum(greatest(-more, 0))",
+            rows_added="sum(greatest(more, 0))",
+        )
+
     def verify(self, documents: DataFrame) -> DataFrame:
         """The ``proofs``, each folded from the row that ``documents`` now has for its ``doc_id``.
 
@@ -158,6 +219,11 @@ class _Forest:
             reached = map_cogroups(self._in_regions(band), suffixes, "region", sweep, schema)
         return reached
 
+    def regions_around(self, some: DataFrame) -> DataFrame:
+        """All leaves that share a region with any of ``some``."""
+        regions = materialize(self._in_regions(some).select("region").distinct())
+        return self._in_regions(self.bands[0]).join(regions, "region", "left_semi").drop("region")
+
     def _in_regions(self, nodes: DataFrame) -> DataFrame:
         """A region is named after the node at its top."""
         width = self._shape.arity**self._shape.levels_per_band
@@ -187,6 +253,8 @@ def _climb(shape: TreeShape, nodes: pa.Table) -> pa.Table:
 
 def _hand_down(shape: TreeShape, nodes: pa.Table, above: pa.Table) -> pa.Table:
     """Inner digests take less time to compute again than to store and shuffle."""
+    if not len(nodes):
+        return pa.table({})
     nodes = nodes.drop_columns("region").sort_by("index")
     height = _height(shape, nodes)
     _, families = sweep_up(nodes["digest"].to_pylist(), shape.arity, height)

@@ -1,12 +1,13 @@
 """Manifests against trees built level by level. The tampering is made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.llm.merkle import Manifest, TreeShape, fold
+from tallystar.llm.merkle import Manifest, TreeShape, WrongRootError, fold
 from tallystar.llm.sweeps import sweep_down, sweep_up
 from tests.comparing import in_order, rows_of
 from tests.llm.by_hand import prose
@@ -85,6 +86,40 @@ def test_changed_missing_and_added_rows_are_caught_with_stored_leaves(spark, doc
     assert rows_of(manifest.unlisted(now)) == [(0,), (1,), (99,)]
 
 
+def test_chosen_rows_get_the_same_proofs_from_their_own_regions(documents, frame, cluttered):
+    rows = [(n, prose(n, 3), "en" if n % 5 else None, "web") for n in range(50)]
+    rows += [(None, None, "de", None), rows[7]]
+    manifest = Manifest.of(documents(*rows), TreeShape(FIELDS, levels_per_band=3))
+    wanted = cluttered(frame("doc_id int", (7,), (7,), (45,), (None,), (999,)))
+    found = rows_of(manifest.proofs_for(wanted), "doc_id", "leaf", "subroot", "root", "proof")
+    expected = manifest_by_hand([(row[2], row[0], leaf_by_hand(row)) for row in rows])
+    assert found == [row for row in expected if row[0] in (7, 45, None)] and len(found) == 4
+    assert not rows_of(manifest.proofs_for(wanted.limit(0)))
+
+
+def test_changes_between_manifests_equal_comparing_the_rows(documents):
+    same = [(100 + n, prose(n, 3), "fr", "web") for n in range(5)]
+    same += [(50, "one of many copies", "en", "web")] * 600
+    old = [(1, "moves", "en", "web"), (2, None, None, None), (3, "goes", "de", "web"), same[-1]]
+    new = [(1, "moves", "it", "web"), (2, "", None, None), *[(None, "no id", "en", "web")] * 2]
+    before, after = (Manifest.of(documents(*same, *own), TreeShape(FIELDS)) for own in (old, new))
+    went, came = (Counter(row[0] for row in own) for own in (old, new))
+    kinds = {None: "added", 1: "edited", 2: "edited", 3: "removed", 50: "removed"}
+    expected = [(doc_id, kind, went[doc_id], came[doc_id]) for doc_id, kind in kinds.items()]
+    assert rows_of(before.changes(after)) == expected and not rows_of(after.changes(after))
+
+
+def test_a_stored_manifest_has_to_lead_to_the_trusted_root(spark, documents, tmp_path):
+    given = documents(*((n, prose(n, 3)) for n in range(7)))
+    manifest = Manifest.of(given, TreeShape(FIELDS, arity=3))
+    manifest.write(str(tmp_path))
+    assert not rows_of(Manifest.read(spark, str(tmp_path)).unlisted(given))
+
+    manifest.leaves.drop("index").limit(1).write.mode("append").parquet(f"{tmp_path}/leaves")
+    with pytest.raises(WrongRootError, match=manifest.root):
+        Manifest.read(spark, str(tmp_path), manifest.root)
+
+
 def test_a_lone_document_is_the_root(documents):
     row = (1, "alone", "en", "web")
     leaf, manifest = leaf_by_hand(row), Manifest.of(documents(row), TreeShape(FIELDS))
