@@ -142,8 +142,10 @@ class BucketedFolder:
         """Add all of ``rows`` to the table ``name``, or after a fault none of them.
 
         A ``batch`` that is offered again straight away is left out. The first delivery decides the
-        table's columns. Later ones may lack some, but may not have others.
+        table's columns. Later ones may lack some, but may not have others. The rows may come
+        from another bucketed folder, which is how a table moves to more buckets.
         """
+        rows = rows.drop(slot_column(self.keys))
         _write_once(self._folder / name, _SCHEMA_FILE, rows.schema.toNullable().toDDL())
         table = self.table(name)
         if unknown := set(rows.columns) - set(table.columns):

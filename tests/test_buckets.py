@@ -91,6 +91,25 @@ def test_a_key_with_a_third_of_the_rows_is_joined_in_all_tasks(spark, stored, co
     assert rows_of(tasks, "count(*)", "max(matches) < 1.1 * min(matches)") == [(8, True)]
 
 
+def test_a_model_keeps_its_rows_with_a_hot_statement_and_in_more_buckets(
+    spark, awkward, folder, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tallystar.sinks.buckets.HARMLESS_ROWS", 2)
+    model, narrow = MODELS["column_lineage"], BucketedFolder(spark, folder)
+    hot = awkward[STATEMENT.table].select(*STATEMENT.on).dropna().first()
+    a_third = F.crc32("record_id") % 3 == 0
+    keys = {key: F.when(a_third, hot[key]).otherwise(F.col(key)) for key in STATEMENT.on}
+    skewed = awkward.replace(column_lineage=awkward[model.name].withColumns(keys))
+
+    wide = BucketedFolder.create(spark, str(tmp_path), STATEMENT.on, 9)
+    wide.append(model.name, skewed[model.name])
+    wide.append(STATEMENT.table, narrow.read(STATEMENT.table))
+    assert wide.read(model.name).schema[-1].metadata["hot_keys"]
+    assert rows_of(model.rows(wide.over(awkward))) == rows_of(model.rows(skewed))
+    assert rows_of(row_identity(wide.over(awkward), {model.name: model}), "passed") == [(True,)]
+
+
 def test_keys_that_are_hot_in_one_layer_or_on_one_side_lose_no_match(
     stored, frame, configure, monkeypatch
 ):
