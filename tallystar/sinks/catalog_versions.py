@@ -145,12 +145,13 @@ class CatalogTable:
 
     @contextmanager
     def _new_copy(self, rows: DataFrame) -> Iterator[str]:
-        """Store ``rows`` for a commit. Afterwards, what has expired or never went live is dropped."""
+        """Store ``rows`` for a commit. Then drop what has expired or never went live."""
         if self.keep < 1:
             raise ValueError("at least the live version has to be kept")
         copy, own = unique_name(), _made_in_this_run[self.view]
         marked = F.col(DAY_COLUMN).alias(DAY_COLUMN, metadata={_COPY_MARK: copy})
-        writer = partitioned_writer(rows.select(*map(quoted, rows.columns[:-1]), marked), DAY_COLUMN)
+        rows = rows.select(*map(quoted, rows.columns[:-1]), marked)
+        writer = partitioned_writer(rows, DAY_COLUMN)
         try:
             writer.format(self.table_format).saveAsTable(self.name_of(copy))
             yield copy
@@ -166,8 +167,10 @@ class CatalogTable:
     def _following(
         self, base: CatalogVersion | None, copy: str, days: dict[Day, str]
     ) -> CatalogVersion:
-        number, copies = (base.number + 1, [*base.earlier, base.copy, copy]) if base else (1, [copy])
-        return CatalogVersion(self, copy, number, copies[-self.keep : -1], days)
+        if base is None:
+            return CatalogVersion(self, copy, 1, [], days)
+        *earlier, _ = [*base.earlier, base.copy, copy][-self.keep :]
+        return CatalogVersion(self, copy, base.number + 1, earlier, days)
 
     def _commit(self, base: CatalogVersion | None, version: CatalogVersion) -> None:
         properties = {_VERSION_PROPERTY: [version.number, version.earlier]}
@@ -176,7 +179,7 @@ class CatalogTable:
         listed = ", ".join(f"{text(k)} = {text(json.dumps(v))}" for k, v in properties.items())
         self.spark.sql(f"ALTER TABLE {self.name_of(version.copy)} SET TBLPROPERTIES ({listed})")
         if self._live_copy() != (base and base.copy):
-            raise OvertakenError(f"{self.view} has got version {version.number} from another writer")
+            raise OvertakenError(f"{self.view} has got a new version from another writer")
         verb = "ALTER" if self.spark.catalog.tableExists(self.view) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.view} AS {version.sql()}")
 
