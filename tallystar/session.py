@@ -41,6 +41,9 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
+# The size that Spark assumes for rows of which it knows nothing.
+UNKNOWN_BYTES = 2**63 - 1
+
 _changing_settings = threading.RLock()
 
 
@@ -102,7 +105,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     own_plan = frame.select("*")
     stored = own_plan.checkpoint()
     own_plan._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return stored
+    return _with_bounded_estimate(stored)
 
 
 def run_side_by_side[Item, Result](
@@ -114,5 +117,22 @@ def run_side_by_side[Item, Result](
         return [future.result() for future in running]
 
 
+def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint whose size counts as unknown if Spark has estimated it at more than that.
+
+    A join's estimate is the product of its sides', in an integer of any length. Handed on from one
+    checkpoint to the next, its digits multiply in each step of a loop until they fill the driver.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.logicalPlan()
+    if plan.stats().sizeInBytes() <= UNKNOWN_BYTES:
+        return stored
+    session, option = spark._jsparkSession, getattr(spark._jvm, "scala.Option")
+    rows = plan.output(), plan.rdd(), plan.outputPartitioning(), plan.outputOrdering()
+    estimate, constraints = option.empty(), option.apply(plan.constraints())
+    plan = plan.copy(*rows, plan.isStreaming(), plan.stream(), session, estimate, constraints)
+    frames = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(frames.ofRows(session, plan), spark)
+
+
 def _is_local(master: str) -> bool:
     return master.partition("[")[0] == "local"

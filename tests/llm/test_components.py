@@ -4,6 +4,7 @@ import random
 from itertools import pairwise
 
 from tallystar.llm.components import connected_components
+from tallystar.operators.frames import input_bytes
 from tests.comparing import rows_of
 from tests.llm import by_hand
 
@@ -18,5 +19,11 @@ def test_components_of_a_long_path_a_hub_and_random_links(frame):
     assert dict(rows_of(found)) == by_hand.components({n for link in links for n in link}, links)
 
 
+def test_the_size_estimate_does_not_grow_from_step_to_step(spark):
+    found = connected_components(spark.range(32).selectExpr("id", "id + 1 AS next"), "id", "next")
+    assert input_bytes(found).bit_length() < 64
+    assert rows_of(found) == [(node, 0) for node in range(33)]
+
+
 def test_no_links_give_no_components(frame):
     assert not rows_of(connected_components(frame("a string, b string"), "a", "b"))
