@@ -11,7 +11,7 @@ from tallystar.functions.names import quoted
 from tallystar.operators.frames import stack, summarize
 from tallystar.operators.history import NEXT_CHANGE_TIME, greatest_rows, version_windows
 from tallystar.operators.matching import VALID_FROM, VALID_TO, attach_matches
-from tallystar.operators.skew import in_range_blocks, with_sums_before
+from tallystar.operators.skew import in_range_blocks, salted_join, with_sums_before
 from tallystar.operators.slices import SLICE, TimeSlices
 from tallystar.session import materialize
 
@@ -102,8 +102,12 @@ def _offers_from_tree(windows: DataFrame, keys: Sequence[str], fields: Sequence[
     """Each piece with its winning ``_window``, found through a segment tree over the key's pieces.
 
     A window is handed to the few largest nodes that make up its run of pieces, at most two a level,
-    and a node keeps the best one that it gets. A piece then only asks the nodes above it. Both
-    steps are aggregates of n log n rows, so no task has to hold all windows of a key.
+    and a node keeps the best one that it gets. A piece then only asks the nodes above it, up to the
+    highest level in use for its key. Both steps are aggregates of at most n log n rows, so no task
+    has to hold all windows of a key.
+
+    Spark's estimates ignore that ``explode`` multiplies rows, so it would take the pieces for few
+    enough to broadcast. Their joins are therefore told to merge.
     """
     spans = windows.selectExpr(
         f"struct({', '.join(keys)}) AS _key",
@@ -116,14 +120,13 @@ def _offers_from_tree(windows: DataFrame, keys: Sequence[str], fields: Sequence[
     leaves = materialize(with_sums_before(blocks, ["_key"], ["_bound"], _leaf=F.lit(1)))
     (last_leaf,) = leaves.agg(F.max("_leaf")).first()
     height = (last_leaf or 0).bit_length()
-    levels = f"explode(sequence(0, {height})) AS _level"
 
     for bound, leaf in (("_start", "_low"), ("_end", "_high")):
         numbered = leaves.selectExpr("_key", f"_bound AS {bound}", f"_leaf AS {leaf}")
-        spans = spans.join(numbered, ["_key", bound], "left")
+        spans = spans.join(numbered.hint("merge"), ["_key", bound], "left")
     # On each level, the nodes from ``_first`` up to ``_past`` lie wholly inside the window. Those
     # at its edges are needed if their parents reach outside.
-    inside = spans.selectExpr("*", levels).selectExpr(
+    inside = spans.selectExpr("*", f"explode(sequence(0, {height})) AS _level").selectExpr(
         "*",
         "-shiftright(-_low, _level) AS _first",
         f"shiftright(nvl(_high, {2**height}L), _level) AS _past",
@@ -131,10 +134,15 @@ def _offers_from_tree(windows: DataFrame, keys: Sequence[str], fields: Sequence[
     edges = "array(IF(_first % 2 = 1, _first, NULL), IF(_past % 2 = 1, _past - 1, NULL))"
     handed = inside.where("_first < _past").selectExpr("*", f"explode({edges}) AS _node")
     node = ["_key", "_level", "_node"]
-    kept = summarize(handed.where("_node IS NOT NULL"), node, _window="max(_window)")
+    kept = materialize(summarize(handed.where("_node IS NOT NULL"), node, _window="max(_window)"))
 
-    above = leaves.selectExpr("*", levels).selectExpr("*", "shiftright(_leaf, _level) AS _node")
-    offers = above.join(kept, node).select("_key", "_leaf", "_bound", "_window")
+    in_use = summarize(kept, ["_key"], _top="max(_level)")
+    above = (
+        salted_join(leaves, in_use, "_key", "_leaf")
+        .selectExpr("*", "explode(sequence(0, _top)) AS _level")
+        .selectExpr("*", "shiftright(_leaf, _level) AS _node")
+    )
+    offers = above.join(kept.hint("merge"), node).select("_key", "_leaf", "_bound", "_window")
     following = leaves.selectExpr("_key", "_leaf - 1 AS _leaf", f"_bound AS {NEXT_CHANGE_TIME}")
     best = {name: f"max({name})" for name in ("_bound", NEXT_CHANGE_TIME, "_window")}
     return summarize(stack([offers, following]), ["_key", "_leaf"], **best).select("_key.*", *best)

@@ -9,6 +9,7 @@ import pytest
 from tallystar import MODELS, PLATFORM, Tables, TimeWindow
 from tallystar.models import CORE_MODELS
 from tallystar.operators import slices
+from tallystar.operators.intervals import resolve_overlaps
 from tallystar.operators.joins import (
     interval_join,
     latest_version_join,
@@ -203,6 +204,14 @@ def test_a_hundred_thousand_nested_windows_are_not_paired_with_each_other(spark)
     assert rows_of(joined, "count(*)", innermost) == [(last + 1, last + 1)]
 
 
+def test_the_pieces_of_many_windows_are_not_broadcast_level_by_level(spark, plan_of):
+    windows = spark.range(2000).selectExpr("id % 2 key", "id", "id _valid_from", "id + 3 _valid_to")
+    pieces = resolve_overlaps(windows, ["key"], most_rows=2000, many_per_key=True)
+    assert re.findall(r"(\w+)Join .*_node", plan_of(pieces)) == ["SortMerge"]
+    latest = "count_if(id = least(_valid_from - (_valid_from - key) % 2, 1998 + key))"
+    assert rows_of(pieces, "count(*)", latest) == [(3998, 3998)]
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, awkward, plan_of):
     plan = plan_of(attribution.top_jobs_by_cost(spark, awkward))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
