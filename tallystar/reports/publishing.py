@@ -83,7 +83,7 @@ def publish_semantic_layer(
             for field in (*model.dimensions, *model.measures)
         ]
 
-    described = run_side_by_side(spark, offered, outcomes, at_once=4)
+    described = run_side_by_side(spark, offered, outcomes, at_once=8)
     return literal_rows(spark, (row for rows in described for row in rows), _FIELDS)
 
 

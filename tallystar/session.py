@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -45,6 +46,8 @@ LOCAL_SETTINGS = {
 UNKNOWN_BYTES = 2**63 - 1
 
 _changing_settings = threading.RLock()
+# For each session and setting that ``with_defaults`` has filled in, how many callers still need it.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def create_session(
@@ -74,6 +77,32 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                     spark.conf.set(name, value)
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, until the last thread is done with them.
+
+    Other threads see them meanwhile, so they must change no result.
+    """
+    held = []
+    try:
+        with _changing_settings:
+            for name, value in settings.items():
+                if spark.conf.get(name, None) is None:
+                    spark.conf.set(name, value)
+                elif not _default_users[spark, name]:
+                    continue
+                _default_users[spark, name] += 1
+                held.append(name)
+        yield
+    finally:
+        with _changing_settings:
+            for name in held:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar.functions.names import quoted
+from tallystar.session import with_defaults
 from tallystar.sources.files import Location
 
 logger = logging.getLogger(__name__)
@@ -73,7 +74,11 @@ class ManifestLog:
         """The rows of folders that are all cut up alike. No other folder is listed."""
         paths = [f"{self.path}/{folder}" for folder in folders]
         options = {"basePath": f"{self.path}/{DATA}"} if paths else {}
-        stored = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        # Spark would start a task for each folder, which takes longer than listing it.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with with_defaults(self.spark, listing):
+            stored = self.spark.read.schema(schema).options(**options).parquet(*paths)
         return stored.select(*map(quoted, schema.names))
 
     @contextmanager

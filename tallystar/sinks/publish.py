@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.plans.model import Model
-from tallystar.session import run_side_by_side
+from tallystar.session import DEFAULT_SETTINGS, run_side_by_side, with_defaults
 from tallystar.sinks.periods import Period
 from tallystar.sinks.targets import RejectedCopyError, Target
 from tallystar.sinks.versions import DAY_COLUMN
@@ -21,6 +21,19 @@ logger = logging.getLogger(__name__)
 
 TABLE_SUFFIX = "_metrics"
 
+# What writing whole facts gains most from, also in a session that the library did not start.
+WRITE_SETTINGS = {
+    name: DEFAULT_SETTINGS[name]
+    for name in (
+        "spark.sql.adaptive.forceOptimizeSkewedJoin",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold",
+        "spark.sql.codegen.hugeMethodLimit",
+        "spark.sql.codegen.useIdInClassName",
+    )
+}
+# By default, Spark stores each time as twelve bytes of binary, which is slow and has no statistics.
+WRITE_SETTINGS["spark.sql.parquet.outputTimestampType"] = "TIMESTAMP_MICROS"
+
 # What is stored for a model: one row per fact row, with the model's time column among the rest.
 # Rows are filed under the model's date column if they have that too, and else under their time.
 Content = Callable[[Model, Tables], DataFrame]
@@ -72,7 +85,7 @@ def publish(
     content: Content = Model.rows,
     only: str | None = None,
     dry_run: bool = False,
-    at_once: int = 4,
+    at_once: int = 8,
 ) -> list[Outcome]:
     """Write the row-level output of the selected models, and leave all other tables alone.
 
@@ -101,7 +114,8 @@ def publish(
             return Outcome(model.name, name, "failed", f"{type(error).__name__}: {reason}")
         return Outcome(model.name, name, "ok")
 
-    outcomes = run_side_by_side(tables.spark, publish_one, chosen, at_once)
+    with with_defaults(tables.spark, WRITE_SETTINGS):
+        outcomes = run_side_by_side(tables.spark, publish_one, chosen, at_once)
     if any(outcome.error for outcome in outcomes):
         raise PublishError(outcomes)
     return outcomes

@@ -1,9 +1,9 @@
 """Models published with their definitions, so that the copy alone answers any metric query.
 
 Every dimension is a column with its label, comment and format, which any SQL tool can group by.
-One struct column holds what the measures read and the dimensions shared with other facts, and its
-metadata holds the definitions. Data and definitions therefore go live in the same step and cannot
-drift apart. A query opens only the stored days that its window and filters can touch.
+One struct column holds what else the measures read and the dimensions shared with other facts, and
+its metadata holds the definitions. Data and definitions therefore go live in the same step and
+cannot drift apart. A query opens only the stored days that its window and filters can touch.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from tallystar.sources.tables import MissingTableError, Tables
 
 INPUTS_COLUMN = "measure_inputs"
 _DEFINITION = "model"
+# In a definition: the inputs that are not stored again, each with the column that equals it.
+_INPUTS_BESIDE = "inputs_beside"
 
 
 def semantic_rows(
@@ -45,7 +47,11 @@ def semantic_rows(
     )
     joined = conformed.joined(tables, [field.expression for field in (*own, *shared, *measures)])
     read = names_in([model.time, *(measure.expression for measure in measures)])
-    inputs = list(map(F.col, sorted({n.partition(".")[0] for n in read} & set(joined.columns))))
+    needed = sorted({name.partition(".")[0] for name in read} & set(joined.columns))
+    shown = {name: name for name in (model.time, model.date) if name}
+    shown |= {dimension.name: dimension.expression.strip("`") for dimension in own}
+    beside = {value: name for name, value in shown.items() if value in needed}
+    inputs = [F.col(name) for name in needed if name not in beside]
 
     # Calendar dimensions are answered from the folders' day, so a filter on them picks folders.
     places = {dimension.expression: f"stored.{quoted(dimension.name)}" for dimension in own}
@@ -65,11 +71,14 @@ def semantic_rows(
         "dimensions": as_stored(own),
         "shared": as_stored(shared),
         "measures": list(map(asdict, measures)),
+        _INPUTS_BESIDE: beside,
     }
     comment = "What the measures and the shared dimensions read."
     metadata = {"comment": comment, _DEFINITION: json.dumps(definition)}
     columns = {name: F.col(name) for name in (model.time, model.date) if name}
     columns |= {dimension.name: dimension.column() for dimension in own}
+    # Parquet cannot store a struct without fields.
+    inputs = inputs or [F.lit(True).alias("_present")]
     columns[INPUTS_COLUMN] = F.struct(*inputs).alias(INPUTS_COLUMN, metadata=metadata)
     return joined.select(*columns.values())
 
@@ -124,7 +133,7 @@ def _live_copies(
     return copies
 
 
-def _definition(copy: Copy) -> dict:
+def _definition(copy: Copy | DataFrame) -> dict:
     return json.loads(copy.schema[INPUTS_COLUMN].metadata[_DEFINITION])
 
 
@@ -142,7 +151,9 @@ def _model(name: str, copy: Copy, dimensions: str) -> Model:
 
 def _as_fact(stored: DataFrame) -> DataFrame:
     values = (quoted(name) for name in stored.columns if name not in (INPUTS_COLUMN, DAY_COLUMN))
-    return stored.select(F.struct(*values).alias("stored"), f"{INPUTS_COLUMN}.*", DAY_COLUMN)
+    beside = _definition(stored).get(_INPUTS_BESIDE, {})
+    inputs = [f"{INPUTS_COLUMN}.*", *(F.col(quoted(beside[name])).alias(name) for name in beside)]
+    return stored.select(F.struct(*values).alias("stored"), *inputs, DAY_COLUMN)
 
 
 def _without_files(spark: SparkSession, copy: Copy) -> DataFrame:
