@@ -26,5 +26,11 @@ def checksum(hashed: str) -> str:
 
     A lost row and a doubled one cancel in a count, but here only with a chance of 2^-64. Checksums
     of parts add up to that of the whole.
+
+    Wide decimals are slow to add, so each third of the bits is summed as a plain integer, which
+    has room for 2^42 rows.
     """
-    return f"nvl(sum(CAST({hashed} AS DECIMAL(28, 0))), 0)"
+    low, middle, high = (f"shiftright(BIGINT({hashed}), {bits})" for bits in (0, 21, 42))
+    thirds = {1: f"{low} & {2**21 - 1}", 2**21: f"{middle} & {2**21 - 1}", 2**42: high}
+    sums = (f"CAST(sum({third}) AS DECIMAL(20, 0)) * {unit}" for unit, third in thirds.items())
+    return f"nvl(CAST({' + '.join(sums)} AS DECIMAL(38, 0)), 0)"

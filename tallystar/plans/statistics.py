@@ -6,6 +6,7 @@ These figures only choose between plans with equal results, so a sample of files
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from itertools import compress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -37,12 +38,14 @@ def measure_patterns(fact: DataFrame, keyed: Mapping[str, str]) -> Patterns:
     """The commonest patterns in a sample. They are remembered until the fact's size changes."""
     if not keyed or fact.isStreaming:
         return {}
-    counted = key_patterns(sample_of_files(fact), keyed)
+    # Flags are grouped in generated code, which lists of names are not.
+    flags = [f"({test}) IS TRUE AS _keyed_{index}" for index, test in enumerate(keyed.values())]
+    counted = summarize(sample_of_files(fact), flags, fact_rows="count(*)")
     session = fact.sparkSession.sparkContext.applicationId
-    identity = (session, counted.semanticHash(), input_bytes(counted))
+    identity = (session, counted.semanticHash(), input_bytes(counted), *keyed)
     if (patterns := _remembered.get(identity)) is None:
         commonest = counted.orderBy(F.desc("fact_rows")).take(MOST_PATTERNS)
-        patterns = {frozenset(names): rows for names, rows in commonest}
+        patterns = {frozenset(compress(keyed, found)): rows for *found, rows in commonest}
         if len(_remembered) >= REMEMBERED_FACTS:
             _remembered.clear()
         _remembered[identity] = patterns

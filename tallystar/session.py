@@ -146,6 +146,15 @@ def run_side_by_side[Item, Result](
         return [future.result() for future in running]
 
 
+@contextmanager
+def meanwhile[Result](
+    spark: SparkSession, job: Callable[[], Result]
+) -> Iterator[Callable[[], Result]]:
+    """Run ``job`` beside the block, which gets a function that waits for its result."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(job)).result
+
+
 def _with_bounded_estimate(stored: DataFrame) -> DataFrame:
     """A checkpoint whose size counts as unknown if Spark has estimated it at more than that.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystar.session import meanwhile
 from tallystar.sinks.catalog_versions import CatalogTable, CatalogVersion
 from tallystar.sinks.periods import Period, Span
 from tallystar.sinks.versions import (
@@ -107,17 +108,18 @@ class VersionedTarget(Target):
             rows, fact = (frame.where(F.col(DAY_COLUMN) >= self.since) for frame in (rows, fact))
             replaced = Period(days=Span(low=(self.since - date(1970, 1, 1)).days))
             earlier = [day for day in live.days if not day.meets(replaced)]
-        expected = days_of(fact, identity)
-        if live and self.changed_only:
-            unchanged = [day for day in expected if day in live.days]
-            rows = rows.where(on_days([day.day for day in expected if day not in live.days]))
 
         def approve(version: Version | CatalogVersion) -> None:
-            _check_days(version.days, earlier + expected)
+            _check_days(version.days, earlier + expected())
             if self.approve:
                 self.approve(version.read())
 
-        table.write(rows, identity, earlier + unchanged, approve)
+        # The fact is counted by the cores that would idle while the dimensions are prepared.
+        with meanwhile(rows.sparkSession, lambda: days_of(fact, identity)) as expected:
+            if live and self.changed_only:
+                unchanged = [day for day in expected() if day in live.days]
+                rows = rows.where(on_days([day.day for day in expected() if day not in live.days]))
+            table.write(rows, identity, earlier + unchanged, approve)
 
     def live(self, spark: SparkSession, name: str) -> Version | CatalogVersion | None:
         return self.table(spark, name).live()

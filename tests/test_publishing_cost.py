@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from tallystar import Model, Tables
+from tallystar.functions.checksums import checksum
 from tallystar.plans.fields import Dimension, row_count, total
 from tallystar.session import with_defaults
 from tallystar.sinks.publish import publish
@@ -37,3 +38,11 @@ def test_defaults_yield_to_the_session_and_last_until_their_last_user_is_done(sp
         first.__exit__(None, None, None)
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("4", "7")
     assert spark.conf.get(unset, None) is None
+
+
+def test_checksums_are_exact_without_adding_a_decimal_for_each_row(frame, plan_of):
+    for hashes in ([], [2**63 - 1] * 5 + [2**21, 2**42 - 1], [-(2**63)] * 5 + [-1, 7]):
+        summed = frame("hash long", *((value,) for value in hashes)).selectExpr(checksum("hash"))
+        assert summed.first()[0] == sum(hashes) and summed.dtypes[0][1] == "decimal(38,0)"
+    (per_row,) = (line for line in plan_of(summed).splitlines() if "partial_sum" in line)
+    assert "decimal" not in per_row
