@@ -17,6 +17,8 @@ share these arguments:
 ``spread_by``
     Fact columns whose values vary, separated by commas. Where the fact has to be shuffled, rows
     without a key are scattered by them instead of piling up in one task.
+``lanes``
+    If the fact lies in lanes and should stay there: its rows before they were moved and joined.
 """
 
 from __future__ import annotations
@@ -60,6 +62,7 @@ def lookup_join(
     when: str | None = None,
     extend: Transform | None = None,
     spread_by: str | None = None,
+    lanes: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the dimension row with the same key. The dimension may be another large fact.
 
@@ -69,8 +72,9 @@ def lookup_join(
     carried = _carried(dimension, columns)
     rows, fields = _extended(dimension, carried, extend)
     options = {"most_rows": estimated_rows(dimension), "when": when, "spread_by": spread_by}
-    attach = attach_in_place if share_buckets(fact, rows, on) else attach_matches
-    return attach(fact, rows, name, on, fields, **options)
+    if lanes is None and share_buckets(fact, rows, on):
+        return attach_in_place(fact, rows, name, on, fields, **options)
+    return attach_matches(fact, rows, name, on, fields, lanes=lanes, **options)
 
 
 def point_in_time_join(
@@ -86,6 +90,7 @@ def point_in_time_join(
     when: str | None = None,
     extend: Transform | None = None,
     spread_by: str | None = None,
+    lanes: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the version in force at the fact's time ``at``: the last change at or before it.
 
@@ -101,7 +106,9 @@ def point_in_time_join(
     )
     rows, fields = _extended(windows, carried, extend)
     options = {"most_rows": estimated_rows(history), "when": when, "spread_by": spread_by}
-    return attach_matches(fact, rows, name, on, fields, at=at, slices=slices, **options)
+    return attach_matches(
+        fact, rows, name, on, fields, at=at, slices=slices, lanes=lanes, **options
+    )
 
 
 def interval_join(
@@ -118,6 +125,7 @@ def interval_join(
     when: str | None = None,
     extend: Transform | None = None,
     spread_by: str | None = None,
+    lanes: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the row whose own window ``[start, end)`` holds ``at``; a null end is open.
 
@@ -135,7 +143,7 @@ def interval_join(
         windows = resolve_overlaps(windows, keys, most_rows=most_rows, many_per_key=bool(slices))
         most_rows *= 2
     rows, fields = _extended(windows, carried, extend)
-    options = {"most_rows": most_rows, "when": when, "spread_by": spread_by}
+    options = {"most_rows": most_rows, "when": when, "spread_by": spread_by, "lanes": lanes}
     return attach_matches(
         fact, rows, name, on, fields, at=at, slices=slices, overlapping=every_match, **options
     )
@@ -153,6 +161,7 @@ def latest_version_join(
     when: str | None = None,
     extend: Transform | None = None,
     spread_by: str | None = None,
+    lanes: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the entity's current version: the fallback for facts without a usable time.
 
@@ -168,7 +177,7 @@ def latest_version_join(
         newest = latest_versions(versions, keys, change_time)
     rows, fields = _extended(newest, carried, extend)
     options = {"most_rows": estimated_rows(history), "when": when, "spread_by": spread_by}
-    return attach_matches(fact, rows, name, on, fields, **options)
+    return attach_matches(fact, rows, name, on, fields, lanes=lanes, **options)
 
 
 def array_bridge(fact: DataFrame, ids: str, position_as: str, id_as: str) -> DataFrame:

@@ -8,6 +8,7 @@
   partition of a hot key.
 * Tables that are stored in the same buckets bring their slots along, and neither side is shuffled.
   The rows of a hot key lie in all buckets, and its matches are sent to them.
+* A fact that lies in ``lanes`` stays there, and each lane is sent the rows that it can match.
 * In any case, a key with very many versions is matched slice by slice (see ``slices``).
 """
 
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import quoted
-from tallystar.operators.frames import fits_broadcast
+from tallystar.operators.frames import fits_broadcast, summarize
+from tallystar.operators.lanes import LANE, in_lanes
 from tallystar.operators.slices import SLICE, TimeSlices
 from tallystar.session import materialize
 
@@ -113,6 +115,7 @@ def attach_matches(
     overlapping: bool = False,
     spread_by: str | None = None,
     stored_slot: str | None = None,
+    lanes: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` and add their ``fields`` as one struct column, null without a match.
 
@@ -120,7 +123,8 @@ def attach_matches(
     ``overlapping`` says that several rows of a key may do so at once.
     ``most_rows`` estimates the length of ``rows``, which Spark cannot do once they come from a
     join. Rows that cannot match are scattered by ``at`` and by the fact columns ``spread_by``,
-    unless both sides have a ``stored_slot``.
+    unless both sides have a ``stored_slot``. For a fact that lies in lanes, ``lanes`` is that fact
+    as it was before it was moved and joined.
     """
     if name in fact.columns:
         raise ValueError(f"the join {name} needs another name: the fact has such a column")
@@ -140,11 +144,19 @@ def attach_matches(
     most_rows += slices.most_repeats(most_rows if overlapping else 1) if slices else 0
     broadcast = fits_broadcast(rows.selectExpr(*sent), most_rows)
 
-    slot = "0"
+    slot, keyed = "0", can_match(pairs, when)
     if slices:
         fact = slices.place(fact, pairs.values(), at)
         rows = slices.cover(rows, pairs, VALID_FROM, VALID_TO)
         slot = SLICE
+    if lanes is not None and not broadcast:
+        asking = (slices.place(lanes, pairs.values(), at) if slices else lanes).where(keyed)
+        keys = [*reversed(pairs.values()), slot]
+        right = rows.selectExpr(*sent, f"{slot} AS _key_{len(pairs)}")
+        right = _asked_for(right, asking, keys, at).withColumnRenamed(LANE, "_asker")
+        conditions += [f"{slot} = _key_{len(pairs)}", f"{LANE} = _asker"]
+        joined = fact.join(right.hint("shuffle_hash"), F.expr(" AND ".join(conditions)), "left")
+        return joined.drop(*helpers, f"_key_{len(pairs)}", "_asker", SLICE)
     if stored_slot:
         sent.append(f"{stored_slot} AS _slot")
         conditions.append(f"{stored_slot} = _slot")
@@ -153,9 +165,24 @@ def attach_matches(
         scattered = f"-1 - pmod(hash({varied}), {UNMATCHED_SLOTS})"
         # This adds zero, but a bare constant would be folded and so drop out of the join key.
         sent.append(f"{slot} + pmod(hash({', '.join(pairs)}), 1) AS _slot")
-        conditions.append(f"IF({can_match(pairs, when)}, {slot}, {scattered}) = _slot")
+        conditions.append(f"IF({keyed}, {slot}, {scattered}) = _slot")
 
     right = rows.selectExpr(*sent)
     condition = F.expr(" AND ".join(conditions))
     joined = fact.join(F.broadcast(right) if broadcast else right, condition, "left")
     return joined.drop(*helpers, "_slot", SLICE)
+
+
+def _asked_for(
+    rows: DataFrame, asking: DataFrame, keys: Sequence[str], at: str | None
+) -> DataFrame:
+    """``rows``, once in each lane that has their keys at some time within their window."""
+    asked = [f"{key} AS _asked_{index}" for index, key in enumerate(keys)]
+    conditions = [f"_asked_{index} = _key_{index}" for index in range(len(keys))]
+    if at:
+        wanted = summarize(asking, [LANE, *asked], _first=f"min({at})", _last=f"max({at})")
+        conditions.append("_last >= _from AND (_first < _to OR _to IS NULL)")
+    else:
+        wanted = asking.selectExpr(LANE, *asked).distinct()
+    found = wanted.join(rows.hint("merge"), F.expr(" AND ".join(conditions)))
+    return in_lanes(found.select(LANE, *map(quoted, rows.columns)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.functions.names import names_in, quoted, text, without_literals
+from tallystar.operators.lanes import LANE
 from tallystar.operators.matching import STORED_SLOT
 from tallystar.plans.edges import Around, Edge, columns_read, star_join, walk
 from tallystar.plans.fields import Dimension, Field, Measure
@@ -150,12 +151,14 @@ class Model:
         columns: Sequence[str] | None = None,
         *,
         window: TimeWindow | None = None,
+        by_day: bool = False,
     ) -> DataFrame:
         """The row-level output: exactly one row per fact row.
 
         ``columns`` may name fact columns, details and dimensions. The default is the fact's
         columns as ``reshaped`` and all details, less those of optional edges whose table is absent.
-        A column that equals a dimension carries its label, comment and format.
+        A column that equals a dimension carries its label, comment and format. ``by_day`` plans
+        the joins for a write by day, and may add the lane column for the writer (see ``lanes``).
         """
         stored = (name for name in tables[self.name].columns if not name.startswith(STORED_SLOT))
         own = {name: quoted(name) for name in (*self.grain, *stored)}
@@ -164,7 +167,8 @@ class Model:
             columns = [*filter(None, (self.reshaped.get(name, name) for name in own)), *details]
         plain = {**own, **self.details}
         chosen = {name: plain.get(name) or self.dimension(name).expression for name in columns}
-        joined = self.joined(tables, chosen.values(), window)
+        joined = self.joined(tables, chosen.values(), window, by_day=by_day)
+        chosen |= {LANE: LANE} if LANE in joined.columns else {}
         described = {dimension.expression: dimension.metadata for dimension in self.dimensions}
         return joined.select(
             [
@@ -237,12 +241,14 @@ class Model:
         expressions: Iterable[str],
         window: TimeWindow | None = None,
         around: Around | None = None,
+        by_day: bool = False,
     ) -> DataFrame:
         """The fact with a struct column for each edge that ``expressions`` use."""
         fact = self.fact(tables, window)
         spread_by = self.time if self.time in fact.columns else None
         options = {"around": around, "measured_on": tables[self.name]}
-        return star_join(fact, self.edges, tables, expressions, spread_by, **options)
+        day = self.day if by_day else None
+        return star_join(fact, self.edges, tables, expressions, spread_by, day=day, **options)
 
     def narrowed(self, fact: DataFrame, names: Sequence[str]) -> DataFrame:
         """``fact`` with only the columns that the named columns, details or fields depend on.

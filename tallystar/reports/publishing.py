@@ -17,7 +17,14 @@ from tallystar.operators.frames import literal_rows, no_rows, stack, summarize
 from tallystar.plans.model import Model
 from tallystar.session import fresh_folder, run_side_by_side
 from tallystar.sinks.export import describe_columns, export_result
-from tallystar.sinks.publish import Content, Outcome, PublishError, publish, target_table
+from tallystar.sinks.publish import (
+    Content,
+    Outcome,
+    PublishError,
+    enriched_rows,
+    publish,
+    target_table,
+)
 from tallystar.sinks.semantic import open_platform, open_published, semantic_rows
 from tallystar.sinks.targets import FolderTarget, Target, VersionedTarget
 from tallystar.sources.tables import Source, Tables, open_tables
@@ -88,7 +95,7 @@ def publish_semantic_layer(
 
 
 def release_models(
-    tables: Tables, models: Sequence[Model], target: Target, content: Content = Model.rows
+    tables: Tables, models: Sequence[Model], target: Target, content: Content = enriched_rows
 ) -> DataFrame:
     """Publish over live tables; report each model's status, and the rows and last time now live."""
     spark, outcomes = tables.spark, _outcomes(tables, models, target, content)

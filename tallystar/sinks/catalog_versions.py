@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallystar.functions.names import quoted, text
+from tallystar.operators.lanes import LANE
 from tallystar.sinks.layout import partitioned_writer
 from tallystar.sinks.manifests import UNIQUE_NAME_PATTERN, OvertakenError, unique_name
 from tallystar.sinks.periods import Period
@@ -115,11 +116,11 @@ class CatalogTable:
         """
         live = self.live()
         rows = rows.select(*(quoted(n) for n in rows.columns if n != DAY_COLUMN), DAY_COLUMN)
-        if staying and live.schema.simpleString() != rows.schema.simpleString():
+        if staying and live.schema.simpleString() != rows.drop(LANE).schema.simpleString():
             raise ValueError(f"the columns of {self.view} have changed; publish it whole")
         days = {day: live.days[day] for day in staying}
         if moving := _scattered(days):
-            rows = rows.union(live.read().where(on_days([day.day for day in moving])))
+            rows = rows.drop(LANE).union(live.read().where(on_days([day.day for day in moving])))
             days = {day: holder for day, holder in days.items() if day not in moving}
         with self._new_copy(rows) as copy:
             days |= dict.fromkeys(days_of(self.spark.table(self.name_of(copy)), identity), copy)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallystar.operators.lanes import LANE, in_lanes
+
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -29,4 +31,6 @@ def by_date(day: str, monthly: bool = False) -> Layout:
 
 def partitioned_writer(rows: DataFrame, partition: str) -> DataFrameWriter:
     """A writer in which small partitions share a task and large ones are split among many."""
+    if LANE in rows.columns:
+        return in_lanes(rows).drop(LANE).write.partitionBy(partition)
     return rows.hint("rebalance", partition).write.partitionBy(partition)

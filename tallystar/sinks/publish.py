@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
+from tallystar.operators.lanes import LANE, LANE_SETTINGS
 from tallystar.plans.model import Model
 from tallystar.session import DEFAULT_SETTINGS, run_side_by_side, with_defaults
 from tallystar.sinks.periods import Period
-from tallystar.sinks.targets import RejectedCopyError, Target
+from tallystar.sinks.targets import RejectedCopyError, Target, VersionedTarget
 from tallystar.sinks.versions import DAY_COLUMN
 from tallystar.sources.tables import MissingTableError, Tables
 
@@ -22,14 +23,9 @@ logger = logging.getLogger(__name__)
 TABLE_SUFFIX = "_metrics"
 
 # What writing whole facts gains most from, also in a session that the library did not start.
-WRITE_SETTINGS = {
+WRITE_SETTINGS = LANE_SETTINGS | {
     name: DEFAULT_SETTINGS[name]
-    for name in (
-        "spark.sql.adaptive.forceOptimizeSkewedJoin",
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold",
-        "spark.sql.codegen.hugeMethodLimit",
-        "spark.sql.codegen.useIdInClassName",
-    )
+    for name in ("spark.sql.codegen.hugeMethodLimit", "spark.sql.codegen.useIdInClassName")
 }
 # By default, Spark stores each time as twelve bytes of binary, which is slow and has no statistics.
 WRITE_SETTINGS["spark.sql.parquet.outputTimestampType"] = "TIMESTAMP_MICROS"
@@ -63,6 +59,11 @@ def target_table(model: Model) -> str:
     return model.name + TABLE_SUFFIX
 
 
+def enriched_rows(model: Model, tables: Tables) -> DataFrame:
+    """The model's whole row-level output, planned so that storing it shuffles the fact once."""
+    return model.rows(tables, by_day=True)
+
+
 def select_models(models: Iterable[Model], only: str | None) -> list[Model]:
     """The models that a comma-separated list names, with or without the table suffix.
 
@@ -82,7 +83,7 @@ def publish(
     models: Iterable[Model],
     target: Target,
     *,
-    content: Content = Model.rows,
+    content: Content = enriched_rows,
     only: str | None = None,
     dry_run: bool = False,
     at_once: int = 8,
@@ -102,8 +103,9 @@ def publish(
         name = target_table(model)
         try:
             rows, fact = content(model, tables), model.fact(tables)
-            day = F.expr(model.day if model.date in rows.columns else utc_day(model.time))
-            dated = (frame.withColumn(DAY_COLUMN, day) for frame in (rows, fact))
+            day = model.day if model.date in rows.columns else utc_day(model.time)
+            rows = rows if day == model.day else rows.drop(LANE)
+            dated = (frame.withColumn(DAY_COLUMN, F.expr(day)) for frame in (rows, fact))
             grain = (key for key in model.grain if key in rows.columns and key in fact.columns)
             target.release(name, *dated, list(dict.fromkeys([model.time, *grain])))
         except RejectedCopyError as error:
@@ -114,7 +116,7 @@ def publish(
             return Outcome(model.name, name, "failed", f"{type(error).__name__}: {reason}")
         return Outcome(model.name, name, "ok")
 
-    with with_defaults(tables.spark, WRITE_SETTINGS):
+    with with_defaults(tables.spark, WRITE_SETTINGS if isinstance(target, VersionedTarget) else {}):
         outcomes = run_side_by_side(tables.spark, publish_one, chosen, at_once)
     if any(outcome.error for outcome in outcomes):
         raise PublishError(outcomes)

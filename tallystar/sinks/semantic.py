@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.calendar import month_start
 from tallystar.functions.names import names_in, quoted
 from tallystar.models import MODELS, platform
+from tallystar.operators.lanes import LANE
 from tallystar.plans.fields import Dimension, Field, Format, Measure
 from tallystar.plans.model import Model
 from tallystar.plans.multi_fact import MultiFactModel
@@ -45,7 +46,8 @@ def semantic_rows(
         [field for field in fields if conformed.can_read(tables, field.expression)]
         for fields in (model.dimensions, conformed.dimensions, model.measures)
     )
-    joined = conformed.joined(tables, [field.expression for field in (*own, *shared, *measures)])
+    expressions = [field.expression for field in (*own, *shared, *measures)]
+    joined = conformed.joined(tables, expressions, by_day=True)
     read = names_in([model.time, *(measure.expression for measure in measures)])
     needed = sorted({name.partition(".")[0] for name in read} & set(joined.columns))
     shown = {name: name for name in (model.time, model.date) if name}
@@ -80,7 +82,7 @@ def semantic_rows(
     # Parquet cannot store a struct without fields.
     inputs = inputs or [F.lit(True).alias("_present")]
     columns[INPUTS_COLUMN] = F.struct(*inputs).alias(INPUTS_COLUMN, metadata=metadata)
-    return joined.select(*columns.values())
+    return joined.select(*columns.values(), *({LANE} & set(joined.columns)))
 
 
 class PublishedTables(Tables):

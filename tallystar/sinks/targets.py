@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystar.operators.lanes import LANE, lanes_since
 from tallystar.session import meanwhile
 from tallystar.sinks.catalog_versions import CatalogTable, CatalogVersion
 from tallystar.sinks.periods import Period, Span
@@ -63,6 +64,7 @@ class Target(ABC):
         """Make ``rows`` the table ``name`` if they are those of ``fact``.
 
         Both have the ``DAY_COLUMN`` and the ``identity`` columns, of which the first is the time.
+        A lane column in ``rows`` has to follow that day, and is not part of the table.
         """
 
     @abstractmethod
@@ -86,7 +88,8 @@ class VersionedTarget(Target):
     With ``since``, only the days from then on are read, joined and replaced in a table that is
     already live, and a replaced day without new rows disappears. ``changed_only`` also leaves the
     days that still have the same fact rows, with their dimensions as they were published, so late
-    rows of any age cost one narrow scan and the rewriting of their own days.
+    rows of any age cost one narrow scan and the rewriting of their own days. With dimensions too
+    large to broadcast, the earlier days' dates and join keys are scanned as well, but not moved.
 
     The newest ``keep`` versions stay readable. ``approve`` sees each whole new version just before
     it goes live, and stops it by raising ``RejectedCopyError``.
@@ -106,6 +109,7 @@ class VersionedTarget(Target):
         live, earlier, unchanged = table.live(), [], []
         if live and self.since:
             rows, fact = (frame.where(F.col(DAY_COLUMN) >= self.since) for frame in (rows, fact))
+            rows = lanes_since(rows, self.since)
             replaced = Period(days=Span(low=(self.since - date(1970, 1, 1)).days))
             earlier = [day for day in live.days if not day.meets(replaced)]
 
@@ -159,7 +163,7 @@ class ViewTarget(Target):
 
     def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
         _check_days(days_of(rows, identity), days_of(fact, identity))
-        rows.createOrReplaceTempView(name)
+        rows.drop(LANE).createOrReplaceTempView(name)
 
     def live(self, spark: SparkSession, name: str) -> ViewCopy | None:
         return ViewCopy(spark.table(name)) if spark.catalog.tableExists(name) else None

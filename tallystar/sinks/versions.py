@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallystar.functions.checksums import checksum, row_hash
 from tallystar.operators.frames import summarize
+from tallystar.operators.lanes import LANE
 from tallystar.sinks.layout import NULL_FOLDER, partitioned_writer
 from tallystar.sinks.manifests import Manifest, ManifestLog
 from tallystar.sinks.periods import Period, Span
@@ -86,7 +87,7 @@ class VersionedTable:
         Those are taken over from the live version without being read or written. ``approve`` gets
         the version, as found in its files, before any reader does, and may raise to stop it.
         """
-        base, schema = self.log.latest(), rows.schema.toNullable()
+        base, schema = self.log.latest(), rows.drop(LANE).schema.toNullable()
         live = base and self._version(base)
         if staying and live.schema.simpleString() != schema.simpleString():
             raise ValueError(f"the columns of {self.log.path} have changed; publish it whole")

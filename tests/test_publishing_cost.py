@@ -1,14 +1,20 @@
 """Publishing stores, scans and shuffles no more than it has to."""
 
+import re
+from datetime import date
+
 import pyarrow.parquet as pq
+import pytest
 
-from tallystar import Model, Tables
+from tallystar import MODELS, Model, Tables
 from tallystar.functions.checksums import checksum
+from tallystar.operators import lanes
 from tallystar.plans.fields import Dimension, row_count, total
 from tallystar.session import with_defaults
+from tallystar.sinks import versions
 from tallystar.sinks.publish import publish
 from tallystar.sinks.semantic import open_published, semantic_rows
-from tallystar.sinks.targets import FolderTarget
+from tallystar.sinks.targets import CatalogTarget, FolderTarget
 from tests.comparing import rows_of
 
 
@@ -46,3 +52,43 @@ def test_checksums_are_exact_without_adding_a_decimal_for_each_row(frame, plan_o
         assert summed.first()[0] == sum(hashes) and summed.dtypes[0][1] == "decimal(38,0)"
     (per_row,) = (line for line in plan_of(summed).splitlines() if "partial_sum" in line)
     assert "decimal" not in per_row
+
+
+def as_text(rows) -> list[tuple]:
+    return rows_of(rows.drop(versions.DAY_COLUMN), "to_json(struct(*))")
+
+
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+def test_one_shuffle_of_the_fact_serves_all_joins_and_the_write(
+    spark, awkward, tmp_path, monkeypatch, plan_of, strategy
+):
+    model, target, plans = MODELS["job_run_timeline"], FolderTarget(str(tmp_path)), []
+    plain = versions.partitioned_writer
+
+    def watched(rows, partition):
+        writer = plain(rows, partition)
+        # Spark keeps a repartitioning at the very top of a plan, but not one below a consumer.
+        plans.append(plan_of(writer._df.coalesce(1000)))
+        return writer
+
+    monkeypatch.setattr(versions, "partitioned_writer", watched)
+    publish(awkward, [model], target)
+    above_the_fact = plans[0].partition(f"/{model.name}.parquet")[0]
+    assert len(re.findall("Join ", above_the_fact)) == 2 and above_the_fact.count("Exchange") == 1
+    stored = target.live(spark, "job_run_timeline_metrics")
+    assert len(stored.read().inputFiles()) == len(stored.days)
+    assert as_text(stored.read()) == as_text(model.rows(awkward))
+
+
+@pytest.mark.parametrize(
+    ("name", "strategy"),
+    [("billing_usage", "shuffled"), ("job_run_timeline", "shuffled and sliced")],
+    indirect=["strategy"],
+)
+def test_days_in_several_lanes_keep_every_match(spark, awkward, monkeypatch, name, strategy):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", 8)
+    spark.sql("CREATE DATABASE IF NOT EXISTS in_lanes")
+    target, expected = CatalogTarget("in_lanes"), as_text(MODELS[name].rows(awkward))
+    for since in (None, date(2026, 6, 15)):
+        publish(awkward, [MODELS[name]], CatalogTarget("in_lanes", since=since))
+        assert as_text(target.read(spark, f"{name}_metrics")) == expected
