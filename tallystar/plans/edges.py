@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallystar.functions.names import names_in, quoted
-from tallystar.operators.frames import fits_broadcast, stack, summarize
+from tallystar.operators.frames import estimated_rows, fits_broadcast, stack, summarize
 from tallystar.operators.history import (
     CHANGE_TIME,
     DELETE_TIME,
@@ -100,6 +100,10 @@ class Edge(ABC):
         table = tables[self.table]
         return self.source(table) if self.source else table
 
+    def most_rows(self, dimension: DataFrame) -> int:
+        """An estimate of the rows that the join makes of ``dimension``."""
+        return estimated_rows(dimension)
+
     def untimed(self) -> Lookup:
         """The same keys without any choice by time: every version matches."""
         return Lookup(self.name, self.table, self.on, when=self.when, source=self.source)
@@ -178,6 +182,10 @@ class PointInTime(Edge):
     def row_key(self) -> list[str]:
         return [*self.keys, self.change_time]
 
+    def most_rows(self, dimension: DataFrame) -> int:
+        slices = TimeSlices.find(dimension, list(self.keys), self.change_time)
+        return estimated_rows(dimension) + (slices.most_repeats(1) if slices else 0)
+
     def join(self, fact: DataFrame, dimension: DataFrame, **options) -> DataFrame:
         options |= {"at": self.at, "change_time": self.change_time, "tie_break": self.tie_break}
         return point_in_time_join(fact, dimension, self.name, self.on, **options)
@@ -208,6 +216,11 @@ class Interval(Edge):
     def row_key(self) -> list[str]:
         return [*self.keys, self.start]
 
+    def most_rows(self, dimension: DataFrame) -> int:
+        rows = estimated_rows(dimension) * (1 if self.every_match else 2)
+        slices = self.coverage_slices(dimension)
+        return rows + (slices.most_repeats(rows if self.every_match else 1) if slices else 0)
+
     def join(self, fact: DataFrame, dimension: DataFrame, **options) -> DataFrame:
         options |= {"start": self.start, "end": self.end, "every_match": self.every_match}
         return interval_join(fact, dimension, self.name, self.on, at=self.at, **options)
@@ -264,7 +277,7 @@ def star_join(
             extend=partial(star_join, tables=tables, measured_on=dimension, **below),
             spread_by=spread_by,
         )
-        if not fits_broadcast(dimension.selectExpr(*map(quoted, {*edge.row_key, *columns}))):
+        if not _is_small(edge, dimension, columns, paths):
             together = isinstance(edge, Lookup) and share_buckets(fact, dimension, edge.on)
             (in_place if together else large).append(edge)
 
@@ -326,6 +339,14 @@ def _in_use(edges: Sequence[Edge], names: set[str]) -> list[tuple[Edge, set[str]
     return used[::-1]
 
 
+def _is_small(edge: Edge, dimension: DataFrame, columns: Sequence[str], paths: set[str]) -> bool:
+    """Whether all that the join would send can be broadcast, with windows, slices and children."""
+    window = () if edge.time == TIMELESS else (TIMELESS, TIMELESS)
+    nested = ("''" for _, below in _in_use(edge.children, paths) for _ in below)
+    sent = dimension.selectExpr(*edge.keys, *window, *map(quoted, columns), *nested)
+    return fits_broadcast(sent, edge.most_rows(dimension))
+
+
 def _with_dependents(bypassed: Sequence[Edge], edges: Sequence[Edge]) -> list[Edge]:
     """Add the edges that have a column of a bypassed one as a key, and so cannot match without."""
     names = {edge.name for edge in bypassed}

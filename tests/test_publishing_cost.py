@@ -9,6 +9,7 @@ import pytest
 from tallystar import MODELS, Model, Tables
 from tallystar.functions.checksums import checksum
 from tallystar.operators import lanes
+from tallystar.plans.edges import PointInTime, star_join
 from tallystar.plans.fields import Dimension, row_count, total
 from tallystar.session import with_defaults
 from tallystar.sinks import versions
@@ -92,3 +93,15 @@ def test_days_in_several_lanes_keep_every_match(spark, awkward, monkeypatch, nam
     for since in (None, date(2026, 6, 15)):
         publish(awkward, [MODELS[name]], CatalogTarget("in_lanes", since=since))
         assert as_text(target.read(spark, f"{name}_metrics")) == expected
+
+
+@pytest.mark.parametrize("threshold", range(30_000, 50_000, 4_000))
+def test_a_history_is_either_broadcast_or_bypassed(spark, configure, plan_of, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(threshold)})
+    fact = spark.range(1000).selectExpr("IF(id < 100, id, NULL) AS key", "timestamp(id) AS at")
+    history = spark.range(1000).selectExpr("id AS key", "timestamp(id) AS change_time", "id")
+    edge = PointInTime("version", "history", ["key"], at="at")
+    joined = star_join(fact, [edge], Tables.from_frames(spark, history=history), ["version.id"])
+    plan = plan_of(joined)
+    assert ("BroadcastHashJoin" in plan) != ("Union" in plan)
+    assert rows_of(joined, "count(*)", "count(version)") == [(1000, 100)]
