@@ -8,7 +8,8 @@ The rows are then joined and written where they lie. Lanes only place rows, and
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,16 @@ ROWS_PER_LANE = 250_000
 LANE_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _SHARE_BITS = 30
-# In the metadata of the lane column: the number of partitions that hold the lanes.
-_PARTITIONS = "partitions"
+# In the metadata of the lane column: the number of partitions that hold the lanes, and their day.
+_PARTITIONS, _DAY = "partitions", "day"
+
+
+@dataclass(frozen=True)
+class DayWrite:
+    """A write that files rows under ``day``. If its writer counts them anyway, it has ``sizes``."""
+
+    day: str
+    sizes: Callable[[], Sequence[int]] | None = None
 
 
 def lanes_enabled(fact: DataFrame) -> bool:
@@ -32,16 +41,21 @@ def lanes_enabled(fact: DataFrame) -> bool:
     return not fact.isStreaming and all(settings.get(k) == v for k, v in LANE_SETTINGS.items())
 
 
-def with_lanes(fact: DataFrame, day: str, spread_by: Sequence[str]) -> DataFrame:
+def with_lanes(fact: DataFrame, write: DayWrite, spread_by: Sequence[str]) -> DataFrame:
     """Add each row's lane, without moving it. Large days are shared out by ``spread_by``."""
-    days = summarize(fact, [day], _rows="count(*)")
-    rows, busiest = days.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
-    shares = math.ceil(busiest / ROWS_PER_LANE)
+    day = write.day
+    sizes = write.sizes() if write.sizes else _day_sizes(fact, day)
+    shares = math.ceil(max(sizes, default=0) / ROWS_PER_LANE)
     share = f"pmod(xxhash64({', '.join(spread_by)}), {shares})" if shares > 1 else "0"
     lane = f"shiftleft(nvl(BIGINT(unix_date({day})), {-(2**31)}), {_SHARE_BITS}) + {share}"
     cores = fact.sparkSession.sparkContext.defaultParallelism
-    partitions = 2 * max(cores, math.ceil(rows / ROWS_PER_LANE))
-    return fact.select("*", F.expr(lane).alias(LANE, metadata={_PARTITIONS: partitions}))
+    partitions = 2 * max(cores, math.ceil(sum(sizes) / ROWS_PER_LANE))
+    return fact.select("*", F.expr(lane).alias(LANE, metadata={_PARTITIONS: partitions, _DAY: day}))
+
+
+def lanes_follow(rows: DataFrame, day: str) -> bool:
+    """Whether the rows have lanes, and these were made from this expression for their day."""
+    return LANE in rows.columns and rows.schema[LANE].metadata.get(_DAY) == day
 
 
 def in_lanes(rows: DataFrame) -> DataFrame:
@@ -53,3 +67,7 @@ def lanes_since(rows: DataFrame, day: date) -> DataFrame:
     """Leave out the lanes of earlier days, if there are lanes, so that nothing is sent to them."""
     first = (day - date(1970, 1, 1)).days << _SHARE_BITS
     return rows.where(F.col(LANE) >= first) if LANE in rows.columns else rows
+
+
+def _day_sizes(fact: DataFrame, day: str) -> list[int]:
+    return [size for _, size in summarize(fact, [day], _rows="count(*)").collect()]

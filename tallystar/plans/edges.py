@@ -26,7 +26,7 @@ from tallystar.operators.joins import (
     lookup_join,
     point_in_time_join,
 )
-from tallystar.operators.lanes import in_lanes, lanes_enabled, with_lanes
+from tallystar.operators.lanes import DayWrite, in_lanes, lanes_enabled, with_lanes
 from tallystar.operators.matching import (
     VALID_FROM,
     VALID_TO,
@@ -246,7 +246,7 @@ def star_join(
     spread_by: str | None = None,
     around: Around | None = None,
     measured_on: DataFrame | None = None,
-    day: str | None = None,
+    write: DayWrite | None = None,
 ) -> DataFrame:
     """Join just the edges, children and columns that ``expressions`` mention.
 
@@ -259,7 +259,7 @@ def star_join(
     the same keys and is cheaper to read. Lookups stored in the fact's own buckets come first, while
     it still lies in them. Small dimensions come last, so that their columns are not shuffled along.
 
-    Rows that will be stored by ``day`` need a shuffle anyway. If the session allows it, they are
+    Rows for a ``write`` by day need a shuffle anyway. If the session allows it, they are
     moved to their lanes first instead, meet all large dimensions there, and keep the lane column.
     """
     used = _in_use(edges, names_in(expressions))
@@ -289,10 +289,10 @@ def star_join(
 
     chosen = [edge for edge, _ in used]
     direct = {edge.name: edge.keyed for edge in large if not feeders(edge, chosen)}
-    if day and direct and lanes_enabled(fact):
+    if write and direct and lanes_enabled(fact):
         # Every edge reads these columns anyway, so its scan for what the lanes need stays narrow.
         common = set.intersection(*(set(e.keys.values()) for e in large if e.name in direct))
-        lanes = with_lanes(fact, day, [spread_by or day, *sorted(common)])
+        lanes = with_lanes(fact, write, [spread_by or write.day, *sorted(common)])
         fact = in_lanes(joined(lanes, in_place))
         for edge in chosen:
             if edge.name in joins and not feeders(edge, chosen):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.functions.names import names_in, quoted, text, without_literals
-from tallystar.operators.lanes import LANE
+from tallystar.operators.lanes import LANE, DayWrite
 from tallystar.operators.matching import STORED_SLOT
 from tallystar.plans.edges import Around, Edge, columns_read, star_join, walk
 from tallystar.plans.fields import Dimension, Field, Measure
@@ -39,7 +39,7 @@ class Model:
     they lead the row-level output, and ``details`` are its joined columns. ``reshaped`` maps the
     fact columns that it leaves out to the dimension shown in their place, if any.
     ``optional_edges`` name edges whose table a platform may not have. The first measure counts
-    fact rows.
+    fact rows. A publisher sets ``writer``, which describes its write of rows with given columns.
     """
 
     name: str
@@ -53,6 +53,7 @@ class Model:
     reshaped: Mapping[str, str | None] = field(default_factory=dict)
     details: Mapping[str, str] = field(default_factory=dict)
     optional_edges: Sequence[str] = ()
+    writer: Callable[[Collection[str]], DayWrite] | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         for members in ([*self.dimensions, *self.measures], self.edges):
@@ -66,6 +67,14 @@ class Model:
         """The expression for the UTC day that a row belongs to."""
         return self.date or utc_day(self.time)
 
+    def filed_day(self, columns: Collection[str]) -> str:
+        """The day to store rows with these columns under: their date, or else their time's."""
+        return self.day if self.date in columns else utc_day(self.time)
+
+    def day_write(self, columns: Collection[str]) -> DayWrite:
+        """The write by day of rows with these columns."""
+        return self.writer(columns) if self.writer else DayWrite(self.filed_day(columns))
+
     def dimension(self, name: str | Dimension) -> Dimension:
         """The dimension with this name or label."""
         return find_field(name, self.dimensions, f"dimension of {self.name}")
@@ -167,7 +176,8 @@ class Model:
             columns = [*filter(None, (self.reshaped.get(name, name) for name in own)), *details]
         plain = {**own, **self.details}
         chosen = {name: plain.get(name) or self.dimension(name).expression for name in columns}
-        joined = self.joined(tables, chosen.values(), window, by_day=by_day)
+        write = self.day_write(list(chosen)) if by_day else None
+        joined = self.joined(tables, chosen.values(), window, write=write)
         chosen |= {LANE: LANE} if LANE in joined.columns else {}
         described = {dimension.expression: dimension.metadata for dimension in self.dimensions}
         return joined.select(
@@ -241,14 +251,13 @@ class Model:
         expressions: Iterable[str],
         window: TimeWindow | None = None,
         around: Around | None = None,
-        by_day: bool = False,
+        write: DayWrite | None = None,
     ) -> DataFrame:
         """The fact with a struct column for each edge that ``expressions`` use."""
         fact = self.fact(tables, window)
         spread_by = self.time if self.time in fact.columns else None
-        options = {"around": around, "measured_on": tables[self.name]}
-        day = self.day if by_day else None
-        return star_join(fact, self.edges, tables, expressions, spread_by, day=day, **options)
+        options = {"around": around, "measured_on": tables[self.name], "write": write}
+        return star_join(fact, self.edges, tables, expressions, spread_by, **options)
 
     def narrowed(self, fact: DataFrame, names: Sequence[str]) -> DataFrame:
         """``fact`` with only the columns that the named columns, details or fields depend on.

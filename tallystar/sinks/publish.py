@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.calendar import TimeWindow, utc_day
-from tallystar.operators.lanes import LANE, LANE_SETTINGS
+from tallystar.functions.calendar import TimeWindow
+from tallystar.operators.lanes import LANE, LANE_SETTINGS, DayWrite, lanes_follow
 from tallystar.plans.model import Model
 from tallystar.session import DEFAULT_SETTINGS, run_side_by_side, with_defaults
 from tallystar.sinks.periods import Period
 from tallystar.sinks.targets import RejectedCopyError, Target, VersionedTarget
-from tallystar.sinks.versions import DAY_COLUMN
+from tallystar.sinks.versions import DAY_COLUMN, Day, days_of
 from tallystar.sources.tables import MissingTableError, Tables
 
 logger = logging.getLogger(__name__)
@@ -102,12 +104,7 @@ def publish(
     def publish_one(model: Model) -> Outcome:
         name = target_table(model)
         try:
-            rows, fact = content(model, tables), model.fact(tables)
-            day = model.day if model.date in rows.columns else utc_day(model.time)
-            rows = rows if day == model.day else rows.drop(LANE)
-            dated = (frame.withColumn(DAY_COLUMN, F.expr(day)) for frame in (rows, fact))
-            grain = (key for key in model.grain if key in rows.columns and key in fact.columns)
-            target.release(name, *dated, list(dict.fromkeys([model.time, *grain])))
+            _release(tables, model, target, content)
         except RejectedCopyError as error:
             return Outcome(model.name, name, "rejected", str(error))
         except Exception as error:
@@ -132,3 +129,28 @@ def read_published(
     within = window.holds(model.time)
     trial = spark.read.schema(copy.schema).parquet().where(within)
     return copy.read(Period.of(trial, DAY_COLUMN, model.time)).where(within)
+
+
+def _release(tables: Tables, model: Model, target: Target, content: Content) -> None:
+    """Hand a model's rows to the target. One count of its fact sizes the lanes and checks them."""
+    name, fact = target_table(model), model.fact(tables)
+
+    def filing(columns: Collection[str]) -> tuple[str, tuple[str, ...]]:
+        grain = (key for key in model.grain if key in columns and key in fact.columns)
+        return model.filed_day(columns), tuple(dict.fromkeys([model.time, *grain]))
+
+    @cache
+    def fact_days(day: str, identity: tuple[str, ...], since: date | None) -> list[Day]:
+        dated = fact.withColumn(DAY_COLUMN, F.expr(day))
+        return days_of(dated.where(F.col(DAY_COLUMN) >= since) if since else dated, identity)
+
+    def writer(columns: Collection[str]) -> DayWrite:
+        day, identity = filing(columns)
+        since = target.first_replaced_day(tables.spark, name)
+        return DayWrite(day, lambda: [found.rows for found in fact_days(day, identity, since)])
+
+    rows = content(replace(model, writer=writer), tables)
+    day, identity = filing(rows.columns)
+    rows = rows if lanes_follow(rows, day) else rows.drop(LANE)
+    dated = rows.withColumn(DAY_COLUMN, F.expr(day))
+    target.release(name, dated, partial(fact_days, day, identity), identity)

@@ -47,11 +47,11 @@ def semantic_rows(
         for fields in (model.dimensions, conformed.dimensions, model.measures)
     )
     expressions = [field.expression for field in (*own, *shared, *measures)]
-    joined = conformed.joined(tables, expressions, by_day=True)
-    read = names_in([model.time, *(measure.expression for measure in measures)])
-    needed = sorted({name.partition(".")[0] for name in read} & set(joined.columns))
     shown = {name: name for name in (model.time, model.date) if name}
     shown |= {dimension.name: dimension.expression.strip("`") for dimension in own}
+    joined = conformed.joined(tables, expressions, write=model.day_write(shown))
+    read = names_in([model.time, *(measure.expression for measure in measures)])
+    needed = sorted({name.partition(".")[0] for name in read} & set(joined.columns))
     beside = {value: name for name, value in shown.items() if value in needed}
     inputs = [F.col(name) for name in needed if name not in beside]
 

@@ -55,15 +55,18 @@ class ViewCopy:
 
 Copy = Version | CatalogVersion | ViewCopy
 
+# What a fact holds on each day, from the given one on or else on all.
+FactDays = Callable[[date | None], list[Day]]
+
 
 class Target(ABC):
     """Where published tables go."""
 
     @abstractmethod
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
+    def release(self, name: str, rows: DataFrame, fact: FactDays, identity: Sequence[str]) -> None:
         """Make ``rows`` the table ``name`` if they are those of ``fact``.
 
-        Both have the ``DAY_COLUMN`` and the ``identity`` columns, of which the first is the time.
+        They have the ``DAY_COLUMN`` and the ``identity`` columns, of which the first is the time.
         A lane column in ``rows`` has to follow that day, and is not part of the table.
         """
 
@@ -71,6 +74,10 @@ class Target(ABC):
     def live(self, spark: SparkSession, name: str) -> Copy | None:
         """The copy of the table ``name`` that is live now, if any."""
 
+    def first_replaced_day(self, spark: SparkSession, name: str) -> date | None:
+        """The day before which a release would leave the table ``name`` as it is, if any."""
+        return None
+
     def has(self, spark: SparkSession, name: str) -> bool:
         """Whether the table ``name`` is live."""
         return self.live(spark, name) is not None
@@ -104,13 +111,15 @@ class VersionedTarget(Target):
     def table(self, spark: SparkSession, name: str) -> VersionedTable | CatalogTable:
         """The table ``name`` with its versions."""
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
+    def first_replaced_day(self, spark: SparkSession, name: str) -> date | None:
+        return self.since if self.since and self.has(spark, name) else None
+
+    def release(self, name: str, rows: DataFrame, fact: FactDays, identity: Sequence[str]) -> None:
         table = self.table(rows.sparkSession, name)
         live, earlier, unchanged = table.live(), [], []
-        if live and self.since:
-            rows, fact = (frame.where(F.col(DAY_COLUMN) >= self.since) for frame in (rows, fact))
-            rows = lanes_since(rows, self.since)
-            replaced = Period(days=Span(low=(self.since - date(1970, 1, 1)).days))
+        if since := self.since if live else None:
+            rows = lanes_since(rows.where(F.col(DAY_COLUMN) >= since), since)
+            replaced = Period(days=Span(low=(since - date(1970, 1, 1)).days))
             earlier = [day for day in live.days if not day.meets(replaced)]
 
         def approve(version: Version | CatalogVersion) -> None:
@@ -118,8 +127,8 @@ class VersionedTarget(Target):
             if self.approve:
                 self.approve(version.read())
 
-        # The fact is counted by the cores that would idle while the dimensions are prepared.
-        with meanwhile(rows.sparkSession, lambda: days_of(fact, identity)) as expected:
+        # A fact not yet counted takes the cores that would idle while the dimensions are prepared.
+        with meanwhile(rows.sparkSession, lambda: fact(since)) as expected:
             if live and self.changed_only:
                 unchanged = [day for day in expected() if day in live.days]
                 rows = rows.where(on_days([day.day for day in expected() if day not in live.days]))
@@ -161,8 +170,8 @@ class CatalogTarget(VersionedTarget):
 class ViewTarget(Target):
     """Views of the current session, for SQL over the models without storing anything."""
 
-    def release(self, name: str, rows: DataFrame, fact: DataFrame, identity: Sequence[str]) -> None:
-        _check_days(days_of(rows, identity), days_of(fact, identity))
+    def release(self, name: str, rows: DataFrame, fact: FactDays, identity: Sequence[str]) -> None:
+        _check_days(days_of(rows, identity), fact(None))
         rows.drop(LANE).createOrReplaceTempView(name)
 
     def live(self, spark: SparkSession, name: str) -> ViewCopy | None:

@@ -1,7 +1,7 @@
 """Publishing stores, scans and shuffles no more than it has to."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +9,11 @@ import pytest
 from tallystar import MODELS, Model, Tables
 from tallystar.functions.checksums import checksum
 from tallystar.operators import lanes
-from tallystar.plans.edges import PointInTime, star_join
+from tallystar.plans.edges import Lookup, PointInTime, star_join
 from tallystar.plans.fields import Dimension, row_count, total
 from tallystar.session import with_defaults
 from tallystar.sinks import versions
-from tallystar.sinks.publish import publish
+from tallystar.sinks.publish import enriched_rows, publish
 from tallystar.sinks.semantic import open_published, semantic_rows
 from tallystar.sinks.targets import CatalogTarget, FolderTarget
 from tests.comparing import rows_of
@@ -95,6 +95,69 @@ def test_days_in_several_lanes_keep_every_match(spark, awkward, monkeypatch, nam
         assert as_text(target.read(spark, f"{name}_metrics")) == expected
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of) -> list[str]:
+    """The plan of the rows of each write, as the writer gets them."""
+    plans, plain = [], versions.partitioned_writer
+
+    def watched(rows, partition):
+        writer = plain(rows, partition)
+        plans.append(plan_of(writer._df.coalesce(1000)))
+        return writer
+
+    monkeypatch.setattr(versions, "partitioned_writer", watched)
+    return plans
+
+
+@pytest.mark.parametrize("content", [enriched_rows, semantic_rows])
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+def test_one_count_of_the_fact_sizes_the_lanes_and_checks_the_copy(
+    awkward, tmp_path, monkeypatch, content, strategy
+):
+    counted, plain = [], versions.summarize
+
+    def watched(rows, keys, /, **aggregates):
+        counted.extend(file for file in rows.inputFiles()[:1] if "/job_run_timeline." in file)
+        return plain(rows, keys, **aggregates)
+
+    for module in (lanes, versions):
+        monkeypatch.setattr(module, "summarize", watched)
+    for since in (None, date(2026, 6, 15)):
+        counted.clear()
+        target = FolderTarget(str(tmp_path), since=since)
+        publish(awkward, [MODELS["job_run_timeline"]], target, content=content)
+        assert len(counted) == 1
+
+
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+def test_lanes_follow_the_time_of_rows_that_are_stored_without_their_date(
+    spark, frame, tmp_path, written_plans, strategy
+):
+    model = Model(
+        name="log",
+        comment="",
+        time="at",
+        date="booked",
+        edges=[Lookup("user", "users", ["key"])],
+        dimensions=[],
+        measures=[row_count("rows", "")],
+        reshaped={"booked": None},
+        details={"login": "user.login"},
+    )
+    booked, at = date(2026, 6, 1), datetime(2026, 7, 2)
+    odd = [(1, at, booked), (1, at, booked), (None, at, None), (2, None, booked), (3, at, booked)]
+    tables = Tables.from_frames(
+        spark,
+        log=frame("key long, at timestamp, booked date", *odd),
+        users=frame("key long, login string", (1, "one"), (2, None), (None, "nobody")),
+    )
+    for since in (None, date(2026, 7, 1)):
+        target = FolderTarget(str(tmp_path), since=since)
+        publish(tables, [model], target)
+        assert as_text(target.read(spark, "log_metrics")) == as_text(model.rows(tables))
+    assert not any("REBALANCE" in plan for plan in written_plans)
+
+
 @pytest.mark.parametrize("threshold", range(30_000, 50_000, 4_000))
 def test_a_history_is_either_broadcast_or_bypassed(spark, configure, plan_of, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": str(threshold)})
