@@ -18,7 +18,7 @@ share these arguments:
     Fact columns whose values vary, separated by commas. Where the fact has to be shuffled, rows
     without a key are scattered by them instead of piling up in one task.
 ``lanes``
-    If the fact lies in lanes and should stay there: its rows before they were moved and joined.
+    If the fact lies in lanes and should stay there: what they ask of this join (see ``demand``).
 """
 
 from __future__ import annotations

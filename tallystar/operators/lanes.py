@@ -29,10 +29,16 @@ _PARTITIONS, _DAY = "partitions", "day"
 
 @dataclass(frozen=True)
 class DayWrite:
-    """A write that files rows under ``day``. If its writer counts them anyway, it has ``sizes``."""
+    """A write that files rows under ``day``, with what its writer can offer the joins.
+
+    ``sizes`` gives the rows of each day. Only rows for which ``wanted`` holds can be stored, so no
+    other needs its matches. ``scratch`` gives a new folder that lasts as long as the write.
+    """
 
     day: str
     sizes: Callable[[], Sequence[int]] | None = None
+    wanted: str = "true"
+    scratch: Callable[[], str] | None = None
 
 
 def lanes_enabled(fact: DataFrame) -> bool:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.names import quoted
-from tallystar.operators.frames import fits_broadcast, summarize
+from tallystar.operators.frames import fits_broadcast
 from tallystar.operators.lanes import LANE, in_lanes
 from tallystar.operators.slices import SLICE, TimeSlices
 from tallystar.session import materialize
@@ -123,8 +123,8 @@ def attach_matches(
     ``overlapping`` says that several rows of a key may do so at once.
     ``most_rows`` estimates the length of ``rows``, which Spark cannot do once they come from a
     join. Rows that cannot match are scattered by ``at`` and by the fact columns ``spread_by``,
-    unless both sides have a ``stored_slot``. For a fact that lies in lanes, ``lanes`` is that fact
-    as it was before it was moved and joined.
+    unless both sides have a ``stored_slot``. For a fact that lies in lanes, ``lanes`` is what they
+    ask of this join (see ``demand``).
     """
     if name in fact.columns:
         raise ValueError(f"the join {name} needs another name: the fact has such a column")
@@ -150,10 +150,8 @@ def attach_matches(
         rows = slices.cover(rows, pairs, VALID_FROM, VALID_TO)
         slot = SLICE
     if lanes is not None and not broadcast:
-        asking = (slices.place(lanes, pairs.values(), at) if slices else lanes).where(keyed)
-        keys = [*reversed(pairs.values()), slot]
         right = rows.selectExpr(*sent, f"{slot} AS _key_{len(pairs)}")
-        right = _asked_for(right, asking, keys, at).withColumnRenamed(LANE, "_asker")
+        right = _asked_for(right, lanes, len(pairs) + 1, at).withColumnRenamed(LANE, "_asker")
         conditions += [f"{slot} = _key_{len(pairs)}", f"{LANE} = _asker"]
         joined = fact.join(right.hint("shuffle_hash"), F.expr(" AND ".join(conditions)), "left")
         return joined.drop(*helpers, f"_key_{len(pairs)}", "_asker", SLICE)
@@ -173,16 +171,10 @@ def attach_matches(
     return joined.drop(*helpers, "_slot", SLICE)
 
 
-def _asked_for(
-    rows: DataFrame, asking: DataFrame, keys: Sequence[str], at: str | None
-) -> DataFrame:
+def _asked_for(rows: DataFrame, wanted: DataFrame, keys: int, at: str | None) -> DataFrame:
     """``rows``, once in each lane that has their keys at some time within their window."""
-    asked = [f"{key} AS _asked_{index}" for index, key in enumerate(keys)]
-    conditions = [f"_asked_{index} = _key_{index}" for index in range(len(keys))]
+    conditions = [f"_asked_{index} = _key_{index}" for index in range(keys)]
     if at:
-        wanted = summarize(asking, [LANE, *asked], _first=f"min({at})", _last=f"max({at})")
         conditions.append("_last >= _from AND (_first < _to OR _to IS NULL)")
-    else:
-        wanted = asking.selectExpr(LANE, *asked).distinct()
     found = wanted.join(rows.hint("merge"), F.expr(" AND ".join(conditions)))
     return in_lanes(found.select(LANE, *map(quoted, rows.columns)))

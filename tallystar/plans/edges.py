@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallystar.functions.names import names_in, quoted
+from tallystar.operators.demand import Probe, demands
 from tallystar.operators.frames import estimated_rows, fits_broadcast, stack, summarize
 from tallystar.operators.history import (
     CHANGE_TIME,
@@ -104,6 +105,10 @@ class Edge(ABC):
         """An estimate of the rows that the join makes of ``dimension``."""
         return estimated_rows(dimension)
 
+    def slices(self, dimension: DataFrame) -> TimeSlices | None:
+        """The slices in which the join matches the keys that have very many rows, if any."""
+        return None
+
     def untimed(self) -> Lookup:
         """The same keys without any choice by time: every version matches."""
         return Lookup(self.name, self.table, self.on, when=self.when, source=self.source)
@@ -183,9 +188,12 @@ class PointInTime(Edge):
         return [*self.keys, self.change_time]
 
     def most_rows(self, dimension: DataFrame) -> int:
-        slices = TimeSlices.find(dimension, list(self.keys), self.change_time)
+        slices = self.slices(dimension)
         return estimated_rows(dimension) + (slices.most_repeats(1) if slices else 0)
 
+    def slices(self, dimension: DataFrame) -> TimeSlices | None:
+        return TimeSlices.find(dimension, list(self.keys), self.change_time)
+
     def join(self, fact: DataFrame, dimension: DataFrame, **options) -> DataFrame:
         options |= {"at": self.at, "change_time": self.change_time, "tie_break": self.tie_break}
         return point_in_time_join(fact, dimension, self.name, self.on, **options)
@@ -221,6 +229,9 @@ class Interval(Edge):
         slices = self.coverage_slices(dimension)
         return rows + (slices.most_repeats(rows if self.every_match else 1) if slices else 0)
 
+    def slices(self, dimension: DataFrame) -> TimeSlices | None:
+        return self.coverage_slices(dimension)
+
     def join(self, fact: DataFrame, dimension: DataFrame, **options) -> DataFrame:
         options |= {"start": self.start, "end": self.end, "every_match": self.every_match}
         return interval_join(fact, dimension, self.name, self.on, at=self.at, **options)
@@ -263,9 +274,9 @@ def star_join(
     moved to their lanes first instead, meet all large dimensions there, and keep the lane column.
     """
     used = _in_use(edges, names_in(expressions))
-    joins, in_place, large = {}, [], []
+    joins, in_place, large, dimensions = {}, [], [], {}
     for edge, paths in used:
-        dimension = edge.dimension(tables)
+        dimension = dimensions[edge.name] = edge.dimension(tables)
         read = columns_read(edge.children, paths)
         columns = [name for name in dimension.columns if name in read or "" in paths]
         below = {"edges": edge.children, "expressions": paths, "spread_by": ", ".join(edge.row_key)}
@@ -294,9 +305,16 @@ def star_join(
         common = set.intersection(*(set(e.keys.values()) for e in large if e.name in direct))
         lanes = with_lanes(fact, write, [spread_by or write.day, *sorted(common)])
         fact = in_lanes(joined(lanes, in_place))
-        for edge in chosen:
-            if edge.name in joins and not feeders(edge, chosen):
-                joins[edge.name] = partial(joins[edge.name], lanes=lanes)
+        probes = {
+            e.name: Probe(list(e.keys.values()), e.keyed, e.time, e.slices(dimensions[e.name]))
+            for e in chosen
+            if e.name in joins and not feeders(e, chosen)
+        }
+        # A join that looked small may yet prove too large. Its demand is only computed if so.
+        for sent, scratch in ((probes.keys() - direct, None), (direct, write.scratch)):
+            some = {name: probe for name, probe in probes.items() if name in sent}
+            for name, demand in demands(lanes.where(write.wanted), some, scratch).items():
+                joins[name] = partial(joins[name], lanes=demand)
         return joined(fact, (edge for edge in chosen if edge.name in joins))
     sparse = worth_bypassing(measure_patterns(measured_on or fact, direct), direct)
     fact = joined(fact, in_place)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, partial
@@ -11,13 +12,14 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.calendar import TimeWindow
+from tallystar.functions.calendar import TimeWindow, utc_day
 from tallystar.operators.lanes import LANE, LANE_SETTINGS, DayWrite, lanes_follow
 from tallystar.plans.model import Model
-from tallystar.session import DEFAULT_SETTINGS, run_side_by_side, with_defaults
+from tallystar.session import DEFAULT_SETTINGS, fresh_folder, run_side_by_side, with_defaults
 from tallystar.sinks.periods import Period
 from tallystar.sinks.targets import RejectedCopyError, Target, VersionedTarget
 from tallystar.sinks.versions import DAY_COLUMN, Day, days_of
+from tallystar.sources.files import Location
 from tallystar.sources.tables import MissingTableError, Tables
 
 logger = logging.getLogger(__name__)
@@ -147,10 +149,33 @@ def _release(tables: Tables, model: Model, target: Target, content: Content) ->
     def writer(columns: Collection[str]) -> DayWrite:
         day, identity = filing(columns)
         since = target.first_replaced_day(tables.spark, name)
-        return DayWrite(day, lambda: [found.rows for found in fact_days(day, identity, since)])
-
-    rows = content(replace(model, writer=writer), tables)
-    day, identity = filing(rows.columns)
-    rows = rows if lanes_follow(rows, day) else rows.drop(LANE)
-    dated = rows.withColumn(DAY_COLUMN, F.expr(day))
-    target.release(name, dated, partial(fact_days, day, identity), identity)
+        # The content may yet drop or add the date column, and so be filed under the other day.
+        recent = (f"{either} >= DATE '{since}'" for either in (model.day, utc_day(model.time)))
+        return DayWrite(
+            day,
+            sizes=lambda: [found.rows for found in fact_days(day, identity, since)],
+            wanted=" OR ".join(recent) if since else "true",
+            # A view runs its joins whenever it is read, so it cannot rest on temporary files.
+            scratch=scratch if isinstance(target, VersionedTarget) else None,
+        )
+
+    def scratch() -> str:
+        path = fresh_folder(tables.spark, "demand")
+        folder = Location(tables.spark, path)
+        folder.make_folder()
+        cleanup.callback(_remove_scratch, folder)
+        return path
+
+    with ExitStack() as cleanup:
+        rows = content(replace(model, writer=writer), tables)
+        day, identity = filing(rows.columns)
+        rows = rows if lanes_follow(rows, day) else rows.drop(LANE)
+        dated = rows.withColumn(DAY_COLUMN, F.expr(day))
+        target.release(name, dated, partial(fact_days, day, identity), identity)
+
+
+def _remove_scratch(folder: Location) -> None:
+    try:
+        folder.remove()
+    except Exception as error:
+        logger.warning("temporary files stay in %s: %s", folder, error)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from tallystar.functions.checksums import checksum
 from tallystar.operators import lanes
 from tallystar.plans.edges import Lookup, PointInTime, star_join
 from tallystar.plans.fields import Dimension, row_count, total
-from tallystar.session import with_defaults
+from tallystar.session import shared_folder, with_defaults
 from tallystar.sinks import versions
 from tallystar.sinks.publish import enriched_rows, publish
 from tallystar.sinks.semantic import open_published, semantic_rows
@@ -158,6 +159,44 @@ def test_lanes_follow_the_time_of_rows_that_are_stored_without_their_date(
     assert not any("REBALANCE" in plan for plan in written_plans)
 
 
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+def test_large_joins_share_one_scan_for_their_keys(spark, frame, tmp_path, written_plans, strategy):
+    roles = ["owner", "payer", "runner"]
+    model = Model(
+        name="log",
+        comment="",
+        time="at",
+        edges=[
+            PointInTime(f"as_{role}", "users", {"key": role}, at="at", when="id <> 6")
+            for role in roles
+        ],
+        dimensions=[],
+        measures=[row_count("rows", "")],
+        details={f"{role}_login": f"as_{role}.login" for role in roles},
+    )
+    june, july, later = datetime(2026, 6, 1), datetime(2026, 7, 2), datetime(2026, 7, 2, 0, 0, 0, 1)
+    log = frame(
+        "id long, at timestamp, owner string, payer string, runner string",
+        *[(1, july, "a", "a", None)] * 2,
+        (2, later, "a", "b", ""),
+        (3, june, "b", "unknown", "a"),
+        (4, None, "a", "b", ""),
+        (5, july, None, None, None),
+        (6, july, "a", "a", "a"),
+    )
+    log.write.parquet(f"{tmp_path}/log")
+    changes = [("a", june, "old"), ("a", later, "new"), ("b", june, None), ("", july, "blank")]
+    users = frame("key string, change_time timestamp, login string", *changes * 2, (None, june, ""))
+    tables = Tables.from_frames(spark, log=spark.read.parquet(f"{tmp_path}/log"), users=users)
+    expected = as_text(model.rows(tables))
+    for since in (None, date(2026, 7, 2), date(2027, 1, 1)):
+        target = FolderTarget(f"{tmp_path}/published", since=since)
+        publish(tables, [model], target)
+        assert as_text(target.read(spark, "log_metrics")) == expected
+    assert [plan.count(f"{tmp_path}/log]") for plan in written_plans] == [1, 1, 1]
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("demand-*"))
+
+
 @pytest.mark.parametrize("threshold", range(30_000, 50_000, 4_000))
 def test_a_history_is_either_broadcast_or_bypassed(spark, configure, plan_of, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": str(threshold)})
