@@ -171,6 +171,15 @@ def attach_matches(
     return joined.drop(*helpers, "_slot", SLICE)
 
 
+def attach_resolved(fact: DataFrame, resolved: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give a fact that lies in lanes what was joined to the distinct ``keys`` of each lane."""
+    helpers = {key: f"_key_{index}" for index, key in enumerate(keys)}
+    right = in_lanes(resolved).withColumnsRenamed(helpers | {LANE: "_asker"})
+    conditions = [f"{LANE} = _asker", *(f"{quoted(k)} <=> {h}" for k, h in helpers.items())]
+    joined = fact.join(right.hint("shuffle_hash"), F.expr(" AND ".join(conditions)), "left")
+    return joined.drop(*helpers.values(), "_asker")
+
+
 def _asked_for(rows: DataFrame, wanted: DataFrame, keys: int, at: str | None) -> DataFrame:
     """``rows``, once in each lane that has their keys at some time within their window."""
     conditions = [f"_asked_{index} = _key_{index}" for index in range(keys)]

@@ -27,11 +27,12 @@ from tallystar.operators.joins import (
     lookup_join,
     point_in_time_join,
 )
-from tallystar.operators.lanes import DayWrite, in_lanes, lanes_enabled, with_lanes
+from tallystar.operators.lanes import LANE, DayWrite, in_lanes, lanes_enabled, with_lanes
 from tallystar.operators.matching import (
     VALID_FROM,
     VALID_TO,
     Keys,
+    attach_resolved,
     can_match,
     key_pairs,
     share_buckets,
@@ -272,6 +273,7 @@ def star_join(
 
     Rows for a ``write`` by day need a shuffle anyway. If the session allows it, they are
     moved to their lanes first instead, meet all large dimensions there, and keep the lane column.
+    A chain of large edges, each keyed by one before it, is joined to the lanes' distinct keys.
     """
     used = _in_use(edges, names_in(expressions))
     joins, in_place, large, dimensions = {}, [], [], {}
@@ -305,6 +307,15 @@ def star_join(
         common = set.intersection(*(set(e.keys.values()) for e in large if e.name in direct))
         lanes = with_lanes(fact, write, [spread_by or write.day, *sorted(common)])
         fact = in_lanes(joined(lanes, in_place))
+        asking = lanes.where(write.wanted)
+        for head in (edge for edge in large if edge.name in direct):
+            chain = _with_dependents([head], chosen)
+            if any(edge in large for edge in chain[1:]) and (keys := _chain_keys(chain, lanes)):
+                names = list(map(quoted, keys))
+                for edge in chain:
+                    joins[edge.name] = partial(joins[edge.name], spread_by=", ".join(names))
+                distinct = asking.where(head.keyed).select(LANE, *names).distinct()
+                fact = attach_resolved(fact, joined(distinct, chain), keys)
         probes = {
             e.name: Probe(list(e.keys.values()), e.keyed, e.time, e.slices(dimensions[e.name]))
             for e in chosen
@@ -313,7 +324,7 @@ def star_join(
         # A join that looked small may yet prove too large. Its demand is only computed if so.
         for sent, scratch in ((probes.keys() - direct, None), (direct, write.scratch)):
             some = {name: probe for name, probe in probes.items() if name in sent}
-            for name, demand in demands(lanes.where(write.wanted), some, scratch).items():
+            for name, demand in demands(asking, some, scratch).items():
                 joins[name] = partial(joins[name], lanes=demand)
         return joined(fact, (edge for edge in chosen if edge.name in joins))
     sparse = worth_bypassing(measure_patterns(measured_on or fact, direct), direct)
@@ -365,6 +376,13 @@ def _is_small(edge: Edge, dimension: DataFrame, columns: Sequence[str], paths: s
     return fits_broadcast(sent, edge.most_rows(dimension))
 
 
+def _chain_keys(chain: Sequence[Edge], fact: DataFrame) -> list[str]:
+    """The fact columns that decide all matches of a chain; none if Spark cannot group by them."""
+    read = columns_read(chain, {edge.name for edge in chain})
+    types = {name: kind for name, kind in fact.dtypes if name in read}
+    return [] if any("map<" in kind or "variant" in kind for kind in types.values()) else [*types]
+
+
 def _with_dependents(bypassed: Sequence[Edge], edges: Sequence[Edge]) -> list[Edge]:
     """Add the edges that have a column of a bypassed one as a key, and so cannot match without."""
     names = {edge.name for edge in bypassed}

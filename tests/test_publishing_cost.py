@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar import MODELS, Model, Tables
 from tallystar.functions.checksums import checksum
@@ -197,6 +198,25 @@ def test_large_joins_share_one_scan_for_their_keys(spark, frame, tmp_path, writt
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("demand-*"))
 
 
+@pytest.mark.parametrize("strategy", ["shuffled"], indirect=True)
+def test_joins_through_another_join_do_not_move_the_fact_again(
+    spark, awkward, tmp_path, written_plans, strategy
+):
+    model, target = MODELS["column_lineage"], FolderTarget(str(tmp_path))
+    lineage = awkward[model.name]
+    unnamed = lineage.withColumn("statement_id", lineage["statement_id"].substr(1, 0))
+    unplaced = lineage.withColumn("workspace_id", F.lit(None).cast("string"))
+    log = lineage.union(lineage).union(unnamed).union(unplaced)
+    log.write.parquet(f"{tmp_path}/log")
+    tables = awkward.replace(column_lineage=spark.read.parquet(f"{tmp_path}/log"))
+    publish(tables, [model], target, content=semantic_rows)
+
+    assert written_plans[0].partition(f"{tmp_path}/log]")[0].count("Exchange") == 1
+    stored = target.read(spark, "column_lineage_metrics")
+    assert as_text(stored) == as_text(semantic_rows(model, tables))
+    assert not stored.where("measure_inputs.shared_warehouse_name IS NOT NULL").isEmpty()
+
+
 @pytest.mark.parametrize("threshold", range(30_000, 50_000, 4_000))
 def test_a_history_is_either_broadcast_or_bypassed(spark, configure, plan_of, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": str(threshold)})
